@@ -1,0 +1,74 @@
+"""The tables of a domain as attributes that are built on first use."""
+
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from threading import Lock
+from typing import Any, Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallywright.session import in_parallel
+from tallywright.sources.raw import RawTables
+from tallywright.sources.scratch import materialize, store
+
+
+class TableSet:
+    """The tables derived from one delivery of raw data.
+
+    A table is a lazy DataFrame unless it was named in :meth:`keeping` or :meth:`storing`. Then it is
+    written the first time it is needed, and whatever depends on it scans the written copy.
+    """
+
+    def __init__(self, raw: RawTables):
+        self.raw = raw
+        self.spark = raw.spark
+        self._tables: dict[str, DataFrame] = {}
+        self._locations: dict[str, str | None] = {}
+        self._building: dict[str, Lock] = defaultdict(Lock)
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, *settings: Any) -> Self:
+        """The tables derived from a folder of raw Parquet tables."""
+        return cls(RawTables.from_parquet(spark, data_dir), *settings)
+
+    def keeping(self, *names: str) -> Self:
+        """Have these tables computed only once, in scratch space."""
+        self._locations = {**dict.fromkeys(names), **self._locations}
+        return self
+
+    def storing(self, locations: Mapping[str, str]) -> Self:
+        """Have these tables written to the given locations."""
+        self._locations.update(locations)
+        return self
+
+    def using(self, tables: Mapping[str, DataFrame]) -> Self:
+        """Take these tables as given, for instance from a published release."""
+        self._tables.update(tables)
+        return self
+
+    def is_written(self, name: str) -> bool:
+        """Whether the table is, or will be, computed once and then scanned."""
+        return name in self._locations
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    def together(self, *names: str) -> list[DataFrame]:
+        """Several tables, with any writes that they need running side by side."""
+        in_parallel(self.spark, self.__getitem__, [name for name in names if name not in self._tables])
+        return [self[name] for name in names]
+
+    def _resolve(self, name: str, define: Callable[[Self], DataFrame]) -> DataFrame:
+        with self._building[name]:
+            if name not in self._tables:
+                rows = define(self)
+                if self.is_written(name):
+                    location = self._locations[name]
+                    rows = store(rows, location) if location else materialize(rows, name)
+                self._tables[name] = rows
+        return self._tables[name]
+
+
+def table(define: Callable[[Any], DataFrame]) -> property:
+    """Declare a method of a :class:`TableSet` to be the definition of the table of that name."""
+    return property(lambda tables: tables._resolve(define.__name__, define), doc=define.__doc__)

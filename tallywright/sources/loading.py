@@ -1,0 +1,133 @@
+"""Loading folders of CSV files into stored tables, all or nothing."""
+
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallywright.functions.literals import array, literal, record
+from tallywright.functions.parsing import flag, integer, rate
+from tallywright.operators.frames import project, stack, summarize
+from tallywright.operators.joins import look_up
+from tallywright.quality.extracts import per_column
+from tallywright.retail.staging import SYSTEM_CODES, store_dimension
+from tallywright.session import in_parallel
+from tallywright.sources.csv_files import BadExtract, plain_name, read_extract
+from tallywright.sources.files import Folder
+from tallywright.sources.raw import RawTables
+from tallywright.sources.releases import Releases
+from tallywright.sources.schemas import Reader
+from tallywright.sources.scratch import store
+
+log = logging.getLogger(__name__)
+
+LOAD_TIME = "_load_ts"
+
+
+def load_extracts(spark: SparkSession, domain: str, folder: str, warehouse: str) -> dict[str, DataFrame]:
+    """Replace a domain's raw tables with the CSV extracts in a folder, and return the stored tables.
+
+    Each ``*.csv`` becomes an all-text table of that name with a ``_load_ts`` column. The tables are
+    published together under ``<warehouse>/raw/<domain>``, so one bad file leaves all earlier ones in place.
+    """
+    extracts = Folder(spark, folder)
+    names = extracts.names("*.[cC][sS][vV]")
+    files = {plain_name(name[: -len(".csv")]): name for name in names}
+    if not files:
+        raise BadExtract(f"{folder} holds no CSV extracts")
+    if len(files) < len(names):
+        raise BadExtract(f"Several extracts in {folder} would load into the same table: {names}")
+
+    releases = Releases(spark, f"{warehouse}/raw/{plain_name(domain)}")
+    run = releases.new_run()
+    locations = {table: f"{run}/raw_{table}" for table in files}
+    loaded_at = F.lit(datetime.now(timezone.utc))
+
+    def load(table: str) -> DataFrame:
+        rows = read_extract(spark, extracts, files[table])
+        return store(rows.select("*", loaded_at.alias(LOAD_TIME)), locations[table])
+
+    tables = dict(zip(files, in_parallel(spark, load, files), strict=True))
+    releases.publish(locations, source=str(folder))
+    return tables
+
+
+def load_report(domain: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What landed: for every column of every loaded table, its rows, nulls, empty values and characters."""
+
+    def measures(position: int, column: str) -> dict[str, str]:
+        return {
+            "position": str(position),
+            "row_count": "count(*)",
+            "null_count": f"count_if(`{column}` IS NULL)",
+            "empty_count": f"count_if(`{column}` = '')",
+            "char_count": f"coalesce(sum(length(`{column}`)), 0)",
+        }
+
+    def describe(table: str, rows: DataFrame) -> DataFrame:
+        header = [column for column in rows.columns if column != LOAD_TIME]
+        return per_column(rows, table, {column: measures(place, column) for place, column in enumerate(header, 1)})
+
+    report = stack(describe(table, rows) for table, rows in tables.items())
+    return report.selectExpr(f"{literal(domain)} AS domain", "*")
+
+
+@dataclass(frozen=True)
+class ReferenceTable:
+    """A hand-kept list: the raw table whose columns it has, its key, and the columns that are not text."""
+
+    source: str
+    key: str
+    types: Mapping[str, Reader] = field(default_factory=dict)
+
+
+REFERENCE_TABLES = {
+    "store_xref": ReferenceTable("store_xref", "store_id", {"sales_tax_rate": rate}),
+    "diagnoses": ReferenceTable("diagnosis", "code", {"is_influenza": flag}),
+    "accounts": ReferenceTable("account", "code", {"is_revenue": flag}),
+    "processors": ReferenceTable("processor", "code", {"contract_fee_rate": rate, "usual_lag_business_days": integer}),
+}
+
+
+def load_reference_lists(spark: SparkSession, folder: str, warehouse: str) -> dict[str, DataFrame]:
+    """Replace the typed store crosswalk and code lists with the folder's files, and return the stored tables.
+
+    They are published under ``<warehouse>/reference`` together with ``store_dimension`` and ``key_problems``,
+    which lists each null or repeated key. Codes stay text, exactly as they were written.
+    """
+    files = Folder(spark, folder)
+    releases = Releases(spark, f"{warehouse}/reference")
+    run = releases.new_run()
+
+    def load(name: str) -> DataFrame:
+        declared = REFERENCE_TABLES[name]
+        text = RawTables.from_frames(spark, {name: read_extract(spark, files, f"{name}.csv")})[declared.source]
+        typed = {column: F.expr(read(column)) for column, read in declared.types.items()}
+        return store(text.withColumns(typed), f"{run}/{name}")
+
+    tables = dict(zip(REFERENCE_TABLES, in_parallel(spark, load, REFERENCE_TABLES), strict=True))
+    derived = {"store_dimension": store_dimension(tables["store_xref"]), "key_problems": _key_problems(tables)}
+    tables |= zip(derived, in_parallel(spark, lambda name: store(derived[name], f"{run}/{name}"), derived), strict=True)
+    if problems := tables["key_problems"].count():
+        log.warning("%d keys of the hand-kept lists are null or repeated; see key_problems", problems)
+    releases.publish({name: f"{run}/{name}" for name in tables}, source=str(folder))
+    return tables
+
+
+def _key_problems(tables: Mapping[str, DataFrame]) -> DataFrame:
+    keys = stack(
+        project(rows, table_name=literal(name), key=REFERENCE_TABLES[name].key) for name, rows in tables.items()
+    )
+    return summarize(keys, ["table_name", "key"], row_count="count(*)").where("key IS NULL OR row_count > 1")
+
+
+def flag_shared_codes(store_xref: DataFrame) -> DataFrame:
+    """Add ``shares_code``: whether some system knows another store by the same code, and so mixes them up."""
+    own = array(record(system=literal(system), code=system) for system in SYSTEM_CODES)
+    codes = store_xref.selectExpr("store_id", f"inline({own})")
+    shared = summarize(codes, ["system", "code"], stores="count(*)").where("stores > 1")
+    sharing = summarize(look_up(codes, shared, ["system", "code"], "semi"), ["store_id"], shared="count(*)")
+    return project(look_up(store_xref, sharing, ["store_id"]), "* EXCEPT (shared)", shares_code="shared IS NOT NULL")
