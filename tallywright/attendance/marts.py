@@ -92,7 +92,7 @@ def student_summary(fact: DataFrame, roster: DataFrame, schools: DataFrame) -> D
     students = look_up(roster, schools, ["school_code"], "inner")
     counts = ("enrolled", "present", "absent", "tardy", "unexcused")
     return project(
-        students.join(years, "student_id", "left"),
+        look_up(students, years, ["student_id"]),
         "student_id",
         "school_code",
         "school_name",

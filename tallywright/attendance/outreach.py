@@ -27,6 +27,26 @@ def absence_spells(fact: DataFrame, days: DataFrame, min_days: int = 3) -> DataF
     return spells.where(f"school_days >= {min_days}").drop("spell")
 
 
+def missing_marks(fact: DataFrame, roster: DataFrame, days: DataFrame) -> DataFrame:
+    """The students who lack an accepted mark for some school day of their enrolment.
+
+    Absence rates count only marked days, so these gaps can hide a student who has stopped coming.
+    """
+    marked = summarize(fact, ["student_id"], days="count(DISTINCT attendance_date)", last="max(attendance_date)")
+    calendar = days.selectExpr("collect_list(attendance_date)").scalar()
+    enrolled = "day -> (day < enrollment_date OR day > withdrawal_date) IS NOT TRUE"
+    students = project(
+        look_up(roster, marked, ["student_id"]).withColumn("calendar", calendar),
+        "student_id",
+        "school_code",
+        days_expected=f"CAST(size(filter(calendar, {enrolled})) AS BIGINT)",
+        days_marked="coalesce(days, 0)",
+        days_missing="days_expected - days_marked",
+        last_marked_date="last",
+    )
+    return students.where("days_missing > 0")
+
+
 def absence_beside_flu(daily: DataFrame, schools: DataFrame, flu_alerts: DataFrame) -> DataFrame:
     """Weekly absence per school level beside the clinics' flu share, with the correlation of the two."""
     weeks = summarize(

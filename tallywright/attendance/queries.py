@@ -87,6 +87,12 @@ def absence_spells(spark: SparkSession, data_dir: str, min_days: int = 3) -> Dat
     return outreach.absence_spells(tables.attendance_daily_fact, tables.school_days, min_days)
 
 
+def attendance_missing_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students with school days for which no accepted mark exists."""
+    tables = Attendance.read(spark, data_dir)
+    return outreach.missing_marks(tables.attendance_daily_fact, tables.student_roster_clean, tables.school_days)
+
+
 def absence_vs_flu(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely weekly school absence follows the clinics' flu share."""
     tables = Attendance.read(spark, data_dir)

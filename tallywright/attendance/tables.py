@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from tallywright.attendance import marts, staging
 from tallywright.functions.parsing import iso_date
 from tallywright.functions.text import upper_code
+from tallywright.operators.duplicates import collapse_copies, flag_copies
 from tallywright.operators.frames import extend, project
 from tallywright.operators.statuses import IS_VALID, status_profile
-from tallywright.plans.tables import TableSet, table
 from tallywright.sources.raw import RawTables
+from tallywright.table_set import TableSet, table
 
 
 class Attendance(TableSet):
@@ -18,6 +19,11 @@ class Attendance(TableSet):
         super().__init__(raw)
         self.reject_null_status = reject_null_status
 
+    def judge(self, marks: DataFrame) -> DataFrame:
+        """Label cleaned marks against this roster and calendar."""
+        lists = self.together("student_roster_clean", "school_days")
+        return staging.judge_marks(marks, *lists, self.reject_null_status)
+
     @table
     def school(self) -> DataFrame:
         """Every entry of the school list, cleaned but not merged, so that checks can see clashes."""
@@ -46,16 +52,15 @@ class Attendance(TableSet):
 
     @table
     def attendance_label_rows(self) -> DataFrame:
-        inputs = self.together("marks", "student_roster_clean", "school_days")
-        return staging.label_rows(*inputs, self.reject_null_status)
+        """Every cleaned row with exactly one ``dq_status``; of equal marks, all but the first are duplicates."""
+        return self.judge(flag_copies(self.marks, staging.MARK_KEY, staging.SENDING_ORDER))
 
     @table
     def labelled_marks(self) -> DataFrame:
         """What the marts read: the labelled rows if they are written anyway, else the distinct marks."""
         if self.is_written("attendance_label_rows"):
             return extend(self.attendance_label_rows, copies="1L")
-        inputs = self.together("marks", "student_roster_clean", "school_days")
-        return staging.label_distinct(*inputs, self.reject_null_status)
+        return self.judge(collapse_copies(self.marks, staging.MARK_KEY))
 
     @table
     def school_dimension(self) -> DataFrame:

@@ -47,10 +47,15 @@ _SHORTHAND = re.compile(r"@(\w+)\(")
 _TABLE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
-def statements(*more_folders: Path) -> dict[str, str]:
-    """A self-contained statement for every SQL file of this package, and of any further folders, by name."""
+def read_selects(*more_folders: Path) -> dict[str, str]:
+    """The SELECT of every SQL file of this package, and of any further folders, by name."""
     files = [file for folder in (Path(__file__).parent, *more_folders) for file in sorted(folder.rglob("*.sql"))]
-    selects = {file.stem: _expand(file.read_text(encoding="utf-8")) for file in files}
+    return {file.stem: _expand(file.read_text(encoding="utf-8")) for file in files}
+
+
+def statements(*more_folders: Path) -> dict[str, str]:
+    """Each of :func:`read_selects` together with the others that it needs, so that it reads only raw tables."""
+    selects = read_selects(*more_folders)
 
     def needs(name: str) -> list[str]:
         direct = dict.fromkeys(table for table in _TABLE.findall(selects[name]) if table in selects)

@@ -8,7 +8,7 @@ from tallywright.functions.labels import band
 from tallywright.operators.frames import ALL, project, summarize, summarize_with_all
 from tallywright.operators.joins import look_up
 from tallywright.operators.ranking import monthly_leaders
-from tallywright.operators.statuses import IS_VALID
+from tallywright.operators.statuses import DUPLICATE, IS_VALID
 
 # Each age group with the age at which the next one starts. The oldest group also takes unknown ages.
 _AGE_LIMITS = {"0-4": 5, "5-17": 18, "18-44": 45, "45-64": 65}
@@ -58,3 +58,17 @@ def leading_diagnoses(counts: DataFrame, top: int = LEADERS) -> DataFrame:
         prior_month_encounters="prior",
         pct_change_vs_prior=rounded_ratio("encounters - prior", "prior", precision=18),
     )
+
+
+def lost_visits(labelled: DataFrame) -> DataFrame:
+    """The visits of which no sending was accepted, and which the counts lack until the facility corrects them."""
+    visits = summarize(
+        labelled.where(f"dq_status <> '{DUPLICATE}'"),
+        ["encounter_id"],
+        facility_id="min(facility_id)",
+        encounter_date="min(encounter_date)",
+        versions_sent="count(*)",
+        reasons="array_join(sort_array(collect_set(dq_status)), ', ')",
+        accepted=f"bool_or({IS_VALID})",
+    )
+    return visits.where("NOT accepted").drop("accepted")

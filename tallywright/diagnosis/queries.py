@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.diagnosis import explorer, flu, surveillance
+from tallywright.diagnosis import explorer, flu, marts, surveillance
 from tallywright.diagnosis.explorer import Filters
 from tallywright.diagnosis.staging import ReportingWindow
 from tallywright.diagnosis.tables import Diagnosis
@@ -48,6 +48,11 @@ def encounter_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return Diagnosis.read(spark, data_dir).encounter_data_quality
 
 
+def unresolved_visit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected visits that were never sent again in an acceptable form."""
+    return marts.lost_visits(Diagnosis.read(spark, data_dir).labelled_visits)
+
+
 def explore_top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading diagnoses for every choice of facility, month, age group and category."""
     tables = Diagnosis.read(spark, data_dir)

@@ -11,7 +11,8 @@ WITH cleaned AS (
            icd10_code IS DISTINCT FROM @trim(primary_dx_code) AS code_was_normalized,
            @time(extract_ts) AS sent_at,
            row_number() OVER (
-               PARTITION BY [e.encounter_id, e.facility_id, e.encounter_date, primary_dx_code, e.patient_age, e.patient_sex]
+               PARTITION BY [e.encounter_id, e.facility_id, e.encounter_date, primary_dx_code, e.patient_age,
+                   e.patient_sex]
                ORDER BY sent_at, @trim(e.encounter_type)
            ) AS sending
     FROM encounters e

@@ -8,8 +8,8 @@ from tallywright.functions.literals import literal
 from tallywright.functions.text import upper_code
 from tallywright.operators.frames import extend, project
 from tallywright.operators.statuses import status_profile
-from tallywright.plans.tables import TableSet, table
 from tallywright.sources.raw import RawTables
+from tallywright.table_set import TableSet, table
 
 
 class Diagnosis(TableSet):

@@ -9,13 +9,21 @@ def as_total(amount: str) -> str:
 
 
 def cents(amount: str) -> str:
-    """An amount as a whole number of cents."""
+    """An amount with at most two decimals as a whole number of cents."""
     return f"CAST(({amount}) * 100 AS BIGINT)"
 
 
+def from_cents(whole_cents: str) -> str:
+    """A whole number of cents as a total."""
+    return as_total(f"({whole_cents}) * 0.01")
+
+
 def total(amount: str, where: str | None = None) -> str:
-    """The sum of an amount over the rows that meet a condition; null if there is nothing to sum."""
-    return as_total(f"sum(if({where}, {amount}, NULL))" if where else f"sum({amount})")
+    """The sum of an amount with at most two decimals over the rows that meet a condition; null for none.
+
+    It is added up in cents. That is as exact as a wide decimal sum, and faster and smaller to shuffle.
+    """
+    return from_cents(f"sum(if({where}, {cents(amount)}, NULL))" if where else f"sum({cents(amount)})")
 
 
 def total_or_zero(amount: str, where: str | None = None) -> str:

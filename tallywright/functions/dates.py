@@ -1,7 +1,5 @@
 """Calendars: months, retail weeks (from Monday), surveillance weeks (from Sunday) and business days."""
 
-from tallywright.functions.parsing import compact_date
-
 
 def month_start(day: str) -> str:
     """The first day of the date's month."""
@@ -30,11 +28,12 @@ def season_start_year(sunday: str) -> str:
 
 
 def latest_month_day(month_day: str, anchor: str) -> str:
-    """The latest date written ``MMDD`` that is not after the anchor, looking back one year at most."""
+    """The latest date with the four digits ``MMDD`` that is not after the anchor, looking back one year at most."""
     this_year, last_year = (
-        compact_date(f"concat(lpad(year({anchor}) - {back}, 4, '0'), {month_day})") for back in (0, 1)
+        f"try_cast(concat(lpad(year({anchor}) - {back}, 4, '0'), '-', overlay({month_day}, '-', 3, 0)) AS DATE)"
+        for back in (0, 1)
     )
-    return f"if({this_year} <= {anchor}, {this_year}, {last_year})"
+    return f"CASE WHEN {this_year} <= {anchor} THEN {this_year} WHEN year({anchor}) > 1 THEN {last_year} END"
 
 
 def business_days_after(start: str, end: str) -> str:

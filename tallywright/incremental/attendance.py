@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tallywright.attendance.staging import clean_marks, judge_marks
+from tallywright.attendance.staging import clean_marks
 from tallywright.attendance.tables import Attendance
 from tallywright.incremental.merged import Delivery, MergedTable, MergeRule, by_month
 from tallywright.operators.duplicates import earliest
 from tallywright.operators.frames import project, summarize
 from tallywright.operators.statuses import IS_VALID
+from tallywright.sources.scratch import briefly_stored
 
 _KEY = ("student_id", "attendance_date")
 _MARK = ("school_code", "attendance_status", "absence_type", "extract_ts")
@@ -39,6 +40,7 @@ def merge_marks(table: MergedTable, delivery: Delivery, rows: DataFrame, known:
 
     Rejected rows never replace a mark; they go to the log ``rejected`` with their ``dq_status``.
     """
-    if not table.has(delivery):
-        lists = known.together("student_roster_clean", "school_days")
-        table.merge(delivery, judge_marks(clean_marks(rows), *lists, known.reject_null_status), _RULE)
+    if table.has(delivery):
+        return
+    with briefly_stored(table.spark, known.judge(clean_marks(rows))) as labelled:
+        table.merge(delivery, labelled, _RULE)

@@ -10,22 +10,24 @@ from tallywright.functions.literals import literal
 from tallywright.incremental.merged import Delivery, MergedTable, MergeRule
 from tallywright.operators.frames import extend, project, summarize
 from tallywright.retail.deposits import BATCH, reconcile_cards
-from tallywright.retail.findings import CARD_CHECK, findings
+from tallywright.retail.findings import CARD_CHECK, exceptions
 from tallywright.retail.tables import Retail
+from tallywright.sources.scratch import briefly_stored
 
 
 def card_exceptions(tables: Retail, as_of: date | None = None) -> DataFrame:
     """The card exceptions that a run would find with the batches and bank lines known on a day, or with all."""
+    tables.keeping("card_batches_expected", "bank_deposits")
     batches, bank_lines, processors = tables.together("card_batches_expected", "bank_deposits", "processors")
     if as_of:
         batches = batches.where(f"batch_date <= {literal(as_of)}")
         bank_lines = bank_lines.where(f"post_date <= {literal(as_of)}")
     compared = reconcile_cards(batches, bank_lines, processors, tables.policy)
-    found = findings(CARD_CHECK, compared, tables.policy, processor="processor", batch_date="batch_date")
-    return found.where("is_exception").selectExpr("exception_id", *BATCH, "exception_type", "amount")
+    found = exceptions(CARD_CHECK, compared, tables.policy, processor="processor", batch_date="batch_date")
+    return found.selectExpr("exception_id", *BATCH, "exception_type", "amount")
 
 
-def merge_run(table: MergedTable, run: Delivery, exceptions: DataFrame) -> None:
+def merge_run(table: MergedTable, run: Delivery, found: DataFrame) -> None:
     """Merge all exceptions of a run into the table, which compares the latest run with the first.
 
     An exception that the run no longer finds stays as ``cleared``. Those without an id cannot be followed,
@@ -33,9 +35,8 @@ def merge_run(table: MergedTable, run: Delivery, exceptions: DataFrame) -> None:
     """
     if table.has(run):
         return
-    first = {"first_type": "exception_type", "first_amount": "amount"}
-    if table.last_delivery() is not None:
-        first = {name: f"if(false, {column}, NULL)" for name, column in first.items()}
+    is_first = literal(table.last_delivery() is None)
+    first = {"first_type": f"if({is_first}, exception_type, NULL)", "first_amount": f"if({is_first}, amount, NULL)"}
 
     def combine(rows: DataFrame) -> DataFrame:
         # Stored rows have no exception_type or amount, so only this run sets the current columns.
@@ -59,4 +60,5 @@ def merge_run(table: MergedTable, run: Delivery, exceptions: DataFrame) -> None:
         combine=combine,
         logs={"without_id": lambda rows: rows.where("exception_id IS NULL")},
     )
-    table.merge(run, exceptions, rule)
+    with briefly_stored(table.spark, found) as stored:
+        table.merge(run, stored, rule)

@@ -9,6 +9,7 @@ from tallywright.incremental.merged import MergedTable, MergeRule, by_month
 from tallywright.operators.frames import extend, summarize
 from tallywright.operators.joins import look_up
 from tallywright.operators.statuses import IS_VALID
+from tallywright.sources.scratch import briefly_stored
 
 # Visits are remembered by a digest, which is narrow and keeps ages and ids out of the table's folder.
 _DIGEST = f"unhex(sha2(to_json(array({', '.join(VISIT_KEY)})), 256))"
@@ -45,5 +46,6 @@ def merge_visits(table: MergedTable, delivery: int, rows: DataFrame, known: Diag
             last_delivery="max(last_delivery)",
         )
 
-    logs = {"received": lambda labelled: labelled.where(IS_VALID).selectExpr("digest")}
-    table.merge(delivery, known.judge(visits), MergeRule(new_counts, add_up, by_month("month_start"), logs))
+    logs = {"received": lambda accepted: accepted.selectExpr("digest")}
+    with briefly_stored(table.spark, known.judge(visits).where(IS_VALID)) as accepted:
+        table.merge(delivery, accepted, MergeRule(new_counts, add_up, by_month("month_start"), logs))

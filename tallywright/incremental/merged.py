@@ -69,22 +69,22 @@ class MergedTable:
         return any(release["delivery"] == delivery for release in self._releases.history())
 
     def merge(self, delivery: Delivery, rows: DataFrame, rule: MergeRule) -> None:
-        """Apply one delivery. The caller decides, with :meth:`has`, whether it is new."""
+        """Apply a delivery that the caller knows to be new. Its rows are read several times, so store them."""
         before, run = self._releases.current(), self._releases.new_run()
-        rows = rows.persist()
-        try:
-            changes = rule.changes(rows)
-            touched = _partitions_of(changes, rule.partition)
-            if existing := [before["tables"][part] for part in touched if part in before["tables"]]:
-                changes = stack([changes, self._scan(existing, before["schema"])])
-            merged = rule.combine(changes)
-            writers = {name: select(rows).write for name, select in rule.logs.items()}
-            writers["table"] = extend(merged, part=rule.partition or "0").write.partitionBy("part")
-            in_parallel(self.spark, lambda name: writers[name].parquet(f"{run}/{name}"), writers)
-        finally:
-            rows.unpersist()
+        changes = rule.changes(rows)
+        touched = _partitions_of(changes, rule.partition)
+        if existing := [before["tables"][part] for part in touched if part in before["tables"]]:
+            changes = stack([changes, self._scan(existing, before["schema"])])
+        merged = rule.combine(changes)
+        writers = {name: select(rows).write for name, select in rule.logs.items()}
+        if rule.partition:
+            writers["table"] = extend(merged, part=rule.partition).write.partitionBy("part")
+        else:
+            writers["table"] = merged.write
+        in_parallel(self.spark, lambda name: writers[name].parquet(f"{run}/{name}"), writers)
         self._releases.publish(
-            {**before["tables"], **{part: f"{run}/table/part={part}" for part in touched}},
+            {**before["tables"], **{part: f"{run}/{part}" for part in touched}},
+            succeeding=before,
             delivery=delivery,
             schema=merged.schema.jsonValue(),
             run=run.removeprefix(f"{self._releases.root}/"),
@@ -96,6 +96,7 @@ class MergedTable:
 
 
 def _partitions_of(changes: DataFrame, partition: str | None) -> list[str]:
+    """The folders, within a run, of the partitions that the changes touch."""
     if partition is None:
-        return ["0"]
-    return [str(row.part) for row in changes.selectExpr(f"{partition} AS part").distinct().collect()]
+        return ["table"]
+    return [f"table/part={row.part}" for row in changes.selectExpr(f"{partition} AS part").distinct().collect()]

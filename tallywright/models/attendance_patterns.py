@@ -1,16 +1,17 @@
 """Groups of students with a similar mix of unexcused absence, other absence and lateness."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallywright.attendance.marts import IS_RATED
 from tallywright.functions.literals import array, literal, literal_array
 from tallywright.models.fitted import Fitted, parameter_table
-from tallywright.operators.frames import extend, project, summarize
+from tallywright.operators.frames import descending, extend, project, summarize
 from tallywright.sources.scratch import materialize
 
 SHARES = {
@@ -19,6 +20,8 @@ SHARES = {
     "tardy_share": "days_tardy / days_enrolled",
 }
 
+_AT_REST = 1e-6
+
 Point = Sequence[float]
 
 
@@ -36,14 +39,7 @@ def group_students(summary: DataFrame, groups: int = 4) -> Fitted:
     else:
         groups = len(seeds)
 
-    cells = _cells(students, seeds)
-    while len(cells) < groups:
-        # k-means may end with an empty group. The student who is worst served starts a new one.
-        seeds = [seeds[cell.seed] for cell in cells]
-        farthest = students.orderBy(F.expr(f"array_min({_distances(seeds)})").desc()).selectExpr(*SHARES).first()
-        seeds.append(tuple(farthest))
-        cells = _cells(students, seeds)
-
+    seeds, cells = _settle(students, seeds, groups)
     cells.sort(key=lambda cell: (sum(cell.centre), cell.centre))
     # The seed numbers are listed in group order, so a seed's place in the list is its group.
     ranked = f"CAST({literal_array(cell.seed for cell in cells)} AS ARRAY<BIGINT>)"
@@ -62,10 +58,26 @@ def group_students(summary: DataFrame, groups: int = 4) -> Fitted:
 
 def _k_means(points: DataFrame, groups: int) -> list[Point]:
     weighted = points.select(array_to_vector(F.expr(array(SHARES))).alias("features"), "students")
-    model = KMeans(k=groups, weightCol="students", maxIter=300, tol=1e-6, seed=1).fit(weighted)
+    model = KMeans(k=groups, weightCol="students", maxIter=300, tol=_AT_REST, seed=1).fit(weighted)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
+def _settle(students: DataFrame, seeds: list[Point], groups: int) -> tuple[list[Point], list[Row]]:
+    """Seeds that all have students and lie at their means, with their :func:`_cells`.
+
+    Those from k-means nearly always do. If it left a group empty, the student who is worst served starts
+    a new one, and the seeds move until they are at rest again.
+    """
+    while True:
+        cells = _cells(students, seeds)
+        if len(cells) == groups and all(math.dist(seeds[cell.seed], cell.centre) <= _AT_REST for cell in cells):
+            return seeds, cells
+        seeds = [cell.centre for cell in cells]
+        if len(seeds) < groups:
+            worst_served = students.orderBy(*descending(f"array_min({_distances(seeds)})"))
+            seeds.append(tuple(worst_served.selectExpr(*SHARES).first()))
+
+
 def _distances(centres: Sequence[Point]) -> str:
     def distance(centre: Point) -> str:
         squares = (f"pow({share} - {literal(value)}, 2)" for share, value in zip(SHARES, centre, strict=True))
@@ -78,7 +90,7 @@ def _nearest(seeds: Sequence[Point]) -> str:
     return f"array_position({_distances(seeds)}, array_min({_distances(seeds)})) - 1"
 
 
-def _cells(students: DataFrame, seeds: Sequence[Point]) -> list:
+def _cells(students: DataFrame, seeds: Sequence[Point]) -> list[Row]:
     """For each seed that is nearest to someone: its number, and the size and mean of those students."""
     centre = array(f"avg({share})" for share in SHARES)
     return summarize(students, [f"{_nearest(seeds)} AS seed"], students="count(*)", centre=centre).collect()

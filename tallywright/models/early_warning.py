@@ -52,7 +52,7 @@ def early_features(fact: DataFrame, summary: DataFrame, schools: DataFrame, befo
         early_unexcused="count_if(is_unexcused_absence = 1)",
         early_tardies="count_if(is_tardy = 1)",
     )
-    students = summary.join(early.where(f"early_days >= {MIN_RATED_DAYS}"), "student_id")
+    students = look_up(summary, early.where(f"early_days >= {MIN_RATED_DAYS}"), ["student_id"], "inner")
     students = look_up(students, schools.selectExpr("school_code", "is_title_i"), ["school_code"])
     return project(extend(students, fold=f"CAST(pmod(student_id, {FOLDS}) AS INT)"), *_IDENTITY, **FEATURES)
 

@@ -49,7 +49,7 @@ def attendance_pattern_groups(
 
 def store_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store-weeks ranked for audit by cash shortages, refunds, off-price sales and manual postings."""
-    tables = Retail.read(spark, data_dir).keeping("cash_expected", "bank_deposits")
+    tables = Retail.read(spark, data_dir).keeping("bank_deposits")
     lines, periods, cash, journal = tables.together(
         "register_lines", "price_periods", "recon_cash_vs_bank", "journal_lines_clean"
     )

@@ -105,4 +105,5 @@ def score_store_weeks(signals: DataFrame) -> Fitted:
     )
     ranked = number_rows(scored, "audit_rank", [*descending("anomaly_score"), *ascending(*_STORE_WEEK)])
     learnt = [(signal, *norm) for signal, norm in norms.items()]
-    return Fitted(ranked, {"norms": parameter_table(weeks.sparkSession, learnt, "signal STRING, centre DOUBLE, spread DOUBLE")})
+    schema = "signal STRING, centre DOUBLE, spread DOUBLE"
+    return Fitted(ranked, {"norms": parameter_table(weeks.sparkSession, learnt, schema)})

@@ -26,15 +26,16 @@ def look_up(
     ``on`` lists key columns that both sides share, or maps each key of the table to an expression over
     the rows. ``where`` is a further condition on the pair, such as a period of validity.
 
-    Keys are compared null-safely even when nulls are not to match. That gives the table a shuffle of its
-    own where it was just grouped on the same key, without which Spark would not split a hot key, and it
-    keeps Spark from evaluating the key expressions a second time in inferred not-null filters.
+    Keys are compared null-safely, and nulls are then ruled out on the pair. Unlike plain equality, this
+    gives a table that was just grouped on the key a shuffle of its own, without which Spark does not split
+    a hot key. It also pushes no not-null filters into the scans, where they would parse the key columns a
+    second time and keep two branches of a plan from sharing one shuffle.
     """
     keys = on if isinstance(on, Mapping) else {key: key for key in on}
     hidden = {key: f"_key_{key}" for key in keys}
     conditions = [f"({expression}) <=> {hidden[key]}" for key, expression in keys.items()]
     if not match_nulls:
-        conditions += [f"{name} IS NOT NULL" for name in hidden.values()]
+        conditions += [f"coalesce({hidden[key]}, {expression}) IS NOT NULL" for key, expression in keys.items()]
     if where:
         conditions.append(f"({where})")
     joined = rows.join(table.withColumnsRenamed(hidden), F.expr(" AND ".join(conditions)), how)

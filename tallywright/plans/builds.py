@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.attendance.tables import Attendance
 from tallywright.diagnosis.surveillance import warn_about
@@ -12,7 +12,6 @@ from tallywright.diagnosis.tables import Diagnosis
 from tallywright.functions.arithmetic import TOTAL
 from tallywright.functions.literals import literal
 from tallywright.operators.frames import extend, project, stack
-from tallywright.plans.tables import TableSet
 from tallywright.quality import suites
 from tallywright.quality.extracts import unreadable_values
 from tallywright.quality.rules import Check, run_checks
@@ -21,6 +20,7 @@ from tallywright.session import in_parallel
 from tallywright.sources.raw import RawTables
 from tallywright.sources.releases import Releases
 from tallywright.sources.scratch import store
+from tallywright.table_set import TableSet
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,7 @@ class Domain:
     """What a build of one domain reads, stores and tests.
 
     ``marts`` gives each mart the expression whose sum is its control total, of type ``total_type``.
+    ``kept`` tables are intermediate steps that are worth computing only once, but are not published.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Domain:
     marts: Mapping[str, str]
     checks: Sequence[Check]
     total_type: str = "BIGINT"
+    kept: Sequence[str] = ()
 
 
 ATTENDANCE = Domain(
@@ -75,7 +77,7 @@ DIAGNOSIS = Domain(
 
 RETAIL = Domain(
     "retail",
-    lambda raw: Retail(raw).reconciling().keeping("weekly_tally"),
+    Retail,
     sources=(
         "retail_pos_lines",
         "cafe_shifts",
@@ -111,6 +113,7 @@ RETAIL = Domain(
     },
     checks=(*suites.RETAIL_SOURCE_CHECKS, *suites.RETAIL_MART_CHECKS),
     total_type=TOTAL,
+    kept=(*Retail.SHARED_STEPS, "weekly_tally"),
 )
 
 DOMAINS = {domain.name: domain for domain in (ATTENDANCE, DIAGNOSIS, RETAIL)}
@@ -140,7 +143,7 @@ def build(domain: Domain, raw: RawTables, folder: str) -> Build:
         "audit": ("control_totals", "check_results", "unreadable_values"),
     }
     locations = {name: f"{folder}/{layer}/{name}" for layer, names in layers.items() for name in names}
-    tables = domain.tables(raw).storing(locations)
+    tables = domain.tables(raw).keeping(*domain.kept).storing(locations)
 
     def control_totals() -> DataFrame:
         tables.together(*domain.staged, *domain.marts)
@@ -184,10 +187,10 @@ def build_and_publish(domain: Domain, raw: RawTables, output_dir: str) -> Build:
     return built
 
 
-def build_report(built: Build, raw: RawTables) -> DataFrame:
+def build_report(spark: SparkSession, built: Build) -> DataFrame:
     """One row per mart of a :func:`build_and_publish` run, with its size, control total and the verdict."""
     return extend(
-        raw.spark.read.parquet(built.locations["control_totals"]),
+        spark.read.parquet(built.locations["control_totals"]),
         failed_checks=f"{built.failed_checks}L",
         unreadable_values=f"{built.unreadable_values}L",
         published=literal(built.passed),

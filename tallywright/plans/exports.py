@@ -141,7 +141,8 @@ def export_weekly_report(tables: Retail, folder: str) -> dict[str, str]:
         reported = look_up(tables.explained_exceptions, tables.report_weeks, ["week_start"], "semi")
         write_exception_files(reported, location)
 
-    writers = {**dict.fromkeys(REPORT_TABLES, write_figures), "report_weeks": write_weeks, "exceptions": write_exceptions}
+    writers = dict.fromkeys(REPORT_TABLES, write_figures)
+    writers |= {"report_weeks": write_weeks, "exceptions": write_exceptions}
     return _write_all(tables.spark, folder, writers)
 
 

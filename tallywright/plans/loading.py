@@ -1,13 +1,14 @@
 """Loading folders of CSV files into stored tables, all or nothing."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.diagnosis.surveillance import read_responses
 from tallywright.functions.literals import array, literal, record
 from tallywright.functions.parsing import flag, integer, rate
 from tallywright.operators.frames import project, stack, summarize
@@ -25,6 +26,7 @@ from tallywright.sources.scratch import store
 log = logging.getLogger(__name__)
 
 LOAD_TIME = "_load_ts"
+REFERENCE = "reference"
 
 
 def load_extracts(spark: SparkSession, domain: str, folder: str, warehouse: str) -> dict[str, DataFrame]:
@@ -75,6 +77,36 @@ def load_report(domain: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return report.selectExpr(f"{literal(domain)} AS domain", "*")
 
 
+def open_input(spark: SparkSession, input_dir: str, domains: Sequence[str], warehouse: str) -> RawTables:
+    """The raw tables of some domains, from any of three kinds of input location.
+
+    * A folder of ``<table>.parquet`` is read as it is.
+    * So is a warehouse that :func:`load_extracts` and :func:`load_reference_lists` have filled.
+    * Otherwise it has a folder of CSV extracts for each domain, and perhaps one named ``reference`` with the
+      hand-kept lists. These are loaded into ``warehouse`` first.
+
+    In the last two, surveillance responses are the JSON files of the subfolder ``surveillance``, if any.
+    """
+    inputs = Folder(spark, input_dir)
+    present = inputs.names("*")
+    if any(name.endswith(".parquet") for name in present):
+        return RawTables.from_parquet(spark, input_dir)
+    if "raw" in present:
+        loaded = [Releases(spark, inputs / name).read_all() for name in (REFERENCE, *(f"raw/{d}" for d in domains))]
+    else:
+        folders = [REFERENCE, *domains] if REFERENCE in present else domains
+        loaded = in_parallel(spark, lambda name: load_extracts(spark, name, inputs / name, warehouse), folders)
+
+    frames = {table: rows for tables in loaded for table, rows in tables.items()}
+    if stacked := [tables["lookups"] for tables in loaded if "lookups" in tables]:
+        frames["lookups"] = stack(stacked).drop(LOAD_TIME).distinct()
+    if "surveillance" in present:
+        frames["surveillance"] = read_responses(spark, inputs / "surveillance")
+    elif not stacked:
+        frames.setdefault("surveillance", spark.createDataFrame([], "code STRING, body STRING"))
+    return RawTables.from_frames(spark, frames)
+
+
 @dataclass(frozen=True)
 class ReferenceTable:
     """A hand-kept list: the raw table whose columns it has, its key, and the columns that are not text."""
@@ -99,7 +131,7 @@ def load_reference_lists(spark: SparkSession, folder: str, warehouse: str) -> di
     which lists each null or repeated key. Codes stay text, exactly as they were written.
     """
     files = Folder(spark, folder)
-    releases = Releases(spark, f"{warehouse}/reference")
+    releases = Releases(spark, f"{warehouse}/{REFERENCE}")
     run = releases.new_run()
 
     def load(name: str) -> DataFrame:

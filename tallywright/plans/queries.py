@@ -14,17 +14,17 @@ from tallywright.diagnosis.tables import Diagnosis
 from tallywright.plans import exports
 from tallywright.plans.builds import ATTENDANCE, DIAGNOSIS, RETAIL, Domain, build_and_publish, build_report
 from tallywright.plans.refresh import RefreshBlocked, build_domains, refresh
-from tallywright.plans.tables import TableSet
 from tallywright.retail.explanations import Wording
 from tallywright.retail.tables import Retail
 from tallywright.sources.raw import RawTables
 from tallywright.sources.releases import Releases
 from tallywright.sources.scratch import scratch_location
+from tallywright.table_set import TableSet
 
 
 def _build(domain: Domain, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     raw = RawTables.from_parquet(spark, data_dir)
-    return build_report(build_and_publish(domain, raw, output_dir or scratch_location(spark, domain.name)), raw)
+    return build_report(spark, build_and_publish(domain, raw, output_dir or scratch_location(spark, domain.name)))
 
 
 def _export(export: Callable[[Any, str], dict[str, str]], tables: TableSet, output_dir: str | None) -> dict[str, str]:

@@ -6,14 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.diagnosis.surveillance import read_responses
 from tallywright.functions.literals import literal
 from tallywright.operators.frames import project, stack
 from tallywright.plans import exports
 from tallywright.plans.builds import DOMAINS, Build, Domain, build
+from tallywright.plans.loading import open_input
 from tallywright.session import in_parallel
-from tallywright.sources.files import Folder
-from tallywright.sources.loading import load_extracts
 from tallywright.sources.raw import RawTables
 from tallywright.sources.releases import Releases
 from tallywright.sources.scratch import store
@@ -56,7 +54,7 @@ def refresh(
     """
     releases = Releases(spark, output_dir)
     run = releases.new_run()
-    raw = open_input(spark, input_dir, run, domains)
+    raw = open_input(spark, input_dir, [domain.name for domain in domains], warehouse=run)
     builds = build_domains(raw, output_dir, domains, run_id or run.rpartition("/")[2])
     blocked = [name for name, built in builds.items() if not built.passed]
 
@@ -67,30 +65,13 @@ def refresh(
     if blocked:
         raise RefreshBlocked(blocked, run_record)
 
-    untouched = {name: path for name, path in releases.locations().items() if name.partition("/")[0] not in groups}
+    before = releases.current()
+    untouched = {name: path for name, path in before["tables"].items() if name.partition("/")[0] not in groups}
     fresh = {f"{group}/{name}": path for group, tables in groups.items() for name, path in tables.items()}
-    releases.publish({**untouched, **fresh, "run_record": f"{run}/run_record"}, run_id=run_id)
+    releases.publish({**untouched, **fresh, "run_record": f"{run}/run_record"}, succeeding=before, run_id=run_id)
     return run_record
 
 
-def open_input(spark: SparkSession, input_dir: str, warehouse: str, domains: Sequence[Domain]) -> RawTables:
-    """The raw tables of an input location, loaded into the warehouse first if they come as CSV extracts.
-
-    Extracts lie in one folder per domain. Surveillance responses are JSON files in the diagnosis folder.
-    """
-    inputs = Folder(spark, input_dir)
-    if inputs.last_name("*.parquet"):
-        return RawTables.from_parquet(spark, input_dir)
-    names = [domain.name for domain in domains]
-    loaded = in_parallel(spark, lambda name: load_extracts(spark, name, inputs / name, warehouse), names)
-    frames = {table: rows for tables in loaded for table, rows in tables.items()}
-    if stacked := [tables["lookups"] for tables in loaded if "lookups" in tables]:
-        frames["lookups"] = stack(stacked).drop("_load_ts").distinct()
-    if "diagnosis" in names and (inputs.last_name("diagnosis/*.json") or not stacked):
-        frames.setdefault("surveillance", read_responses(spark, inputs / "diagnosis"))
-    return RawTables.from_frames(spark, frames)
-
-
 def build_domains(raw: RawTables, output_dir: str, domains: Sequence[Domain], run_id: str) -> dict[str, Build]:
     """Build and test those of the domains that this run has not finished yet. Nothing is published."""
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tallywright.functions.literals import array, literal, record
 from tallywright.operators.frames import project, stack
-from tallywright.plans.tables import TableSet
 from tallywright.quality.rules import Check, violations
+from tallywright.table_set import TableSet
 
 _KEY_PLACES = 3
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from tallywright.functions.literals import Value, array, literal, one_of, record
 from tallywright.operators.frames import extend, stack, summarize
 from tallywright.operators.joins import look_up
-from tallywright.plans.tables import TableSet
 from tallywright.session import in_parallel
+from tallywright.table_set import TableSet
 
 Evidence = Callable[[TableSet], DataFrame]
 

@@ -32,7 +32,8 @@ WITH school AS (
     FROM school_dimension
     UNION ALL
     SELECT 'unique', 'attendance_daily_fact.attendance_key', count(*),
-        (SELECT count(*) FROM (SELECT 1 FROM attendance_daily_fact GROUP BY attendance_key HAVING count(attendance_key) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM attendance_daily_fact
+            GROUP BY attendance_key HAVING count(attendance_key) > 1))
     FROM attendance_daily_fact
     UNION ALL
     SELECT 'not_null', 'attendance_daily_fact.attendance_key', count(*),
@@ -40,7 +41,8 @@ WITH school AS (
     FROM attendance_daily_fact
     UNION ALL
     SELECT 'unique', 'student_attendance_summary.student_id', count(*),
-        (SELECT count(*) FROM (SELECT 1 FROM student_attendance_summary GROUP BY student_id HAVING count(student_id) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM student_attendance_summary
+            GROUP BY student_id HAVING count(student_id) > 1))
     FROM student_attendance_summary
     UNION ALL
     SELECT 'not_null', 'student_attendance_summary.student_id', count(*),
@@ -48,7 +50,8 @@ WITH school AS (
     FROM student_attendance_summary
     UNION ALL
     SELECT 'unique', 'attendance_data_quality.dq_status', count(*),
-        (SELECT count(*) FROM (SELECT 1 FROM attendance_data_quality_figures GROUP BY dq_status HAVING count(dq_status) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM attendance_data_quality_figures
+            GROUP BY dq_status HAVING count(dq_status) > 1))
     FROM attendance_data_quality_figures
     UNION ALL
     SELECT 'not_null', 'attendance_data_quality.dq_status', count(*),
@@ -81,7 +84,8 @@ WITH school AS (
     UNION ALL
     SELECT 'accepted', 'attendance_label_rows.dq_status', count(*),
         count(DISTINCT dq_status) FILTER (
-            dq_status NOT IN ('valid', 'duplicate', 'invalid_status', 'non_school_day', 'unknown_student', 'outside_enrollment'))
+            dq_status NOT IN ('valid', 'duplicate', 'invalid_status', 'non_school_day', 'unknown_student',
+                'outside_enrollment'))
     FROM attendance_label_rows
     UNION ALL
     SELECT 'accepted', 'attendance_daily_fact.attendance_status', count(*),

@@ -21,7 +21,8 @@ WITH typed_columns(table_name, names) AS (
     UNION ALL
     SELECT 'attendance_daily', 'extract_ts', extract_ts, @time(extract_ts) IS NULL FROM attendance_daily
     UNION ALL
-    SELECT 'students', 'grade_level', grade_level, @int(grade_level) IS NULL AND @upper(grade_level) <> 'K' FROM students
+    SELECT 'students', 'grade_level', grade_level, @int(grade_level) IS NULL
+        AND @upper(grade_level) <> 'K' FROM students
     UNION ALL
     SELECT 'students', 'enrollment_date', enrollment_date, @date(enrollment_date) IS NULL FROM students
     UNION ALL

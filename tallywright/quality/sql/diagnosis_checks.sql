@@ -50,7 +50,8 @@ WITH facility AS (
     FROM surveillance_series
     UNION ALL
     SELECT 'unique', 'encounter_data_quality.dq_status', count(*),
-        (SELECT count(*) FROM (SELECT 1 FROM encounter_data_quality_figures GROUP BY dq_status HAVING count(dq_status) > 1))
+        (SELECT count(*) FROM (SELECT 1 FROM encounter_data_quality_figures
+            GROUP BY dq_status HAVING count(dq_status) > 1))
     FROM encounter_data_quality_figures
     UNION ALL
     SELECT 'not_null', 'encounter_data_quality.dq_status', count(*),

@@ -30,7 +30,8 @@ WITH results(rule, target, rows_checked, failures) AS (
     UNION ALL
     SELECT 'accepted', 'recon_card_vs_bank.match_status', count(*),
         count(DISTINCT match_status) FILTER (
-            match_status NOT IN ('unexpected_deposit', 'missing', 'late', 'matched', 'fee_above_contract', 'short', 'over'))
+            match_status NOT IN ('unexpected_deposit', 'missing', 'late', 'matched', 'fee_above_contract', 'short',
+                'over'))
     FROM recon_card_vs_bank
     UNION ALL
     SELECT 'accepted', 'recon_cash_vs_bank.match_status', count(*),

@@ -8,8 +8,8 @@ from tallywright.functions.arithmetic import as_total, total
 from tallywright.functions.literals import literal
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.statuses import IS_VALID
-from tallywright.plans.tables import TableSet
 from tallywright.retail.policy import AUTO_CENTER, CAFE, RETAIL
+from tallywright.table_set import TableSet
 
 MAX_REJECTED_PCT = Decimal("2")
 CONSERVATION_TOLERANCE = Decimal("0.01")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallywright.functions.arithmetic import as_total, cents, rounded_ratio
+from tallywright.functions.arithmetic import as_total, cents, from_cents, rounded_ratio, total
 from tallywright.functions.dates import monday_week
 from tallywright.functions.labels import all_present, variance_status
 from tallywright.functions.literals import literal, one_of, record
@@ -10,7 +10,7 @@ from tallywright.operators.amounts import search_amounts
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.joins import look_up, pair_up
 from tallywright.operators.series import count_nearby
-from tallywright.retail.bank import IS_UNTRACED
+from tallywright.retail.bank import IS_DEPOSIT, IS_UNTRACED
 from tallywright.retail.policy import RetailPolicy
 from tallywright.retail.sales import STORE_DAY
 
@@ -83,9 +83,9 @@ def reconcile_cash(expected: DataFrame, bank_lines: DataFrame, policy: RetailPol
     )
 
 
-def open_batches(batches: DataFrame, cash: DataFrame, bank_lines: DataFrame, policy: RetailPolicy) -> DataFrame:
-    """The card batches and cash bags of a known store, date and ``expected`` amount that no deposit names."""
-    due = stack(
+def amounts_due(batches: DataFrame, cash: DataFrame, policy: RetailPolicy) -> DataFrame:
+    """Card batches and cash bags in one shape, with the amount ``expected`` at the bank."""
+    return stack(
         [
             project(batches, *BATCH, expected="expected_deposit"),
             project(
@@ -97,12 +97,30 @@ def open_batches(batches: DataFrame, cash: DataFrame, bank_lines: DataFrame, pol
             ),
         ]
     )
-    named = bank_lines.selectExpr(*BATCH).distinct()
-    return look_up(due.where(all_present([*BATCH, "expected"])), named, BATCH, "anti")
 
 
-def suggest_batches(bank_lines: DataFrame, unpaid: DataFrame, policy: RetailPolicy, max_days: int = 14) -> DataFrame:
-    """For each untraced deposit, the open batch that it most likely pays, and how many it could.
+def split_payments(due: DataFrame, bank_lines: DataFrame, policy: RetailPolicy) -> DataFrame:
+    """The batches and bags that several deposits name, judged by the sum of those deposits.
+
+    The line-by-line checks report each instalment as short and each repeat of a full payment as matched.
+    """
+    paid = summarize(
+        bank_lines.where(f"{IS_DEPOSIT} AND {all_present(BATCH)}"),
+        BATCH,
+        deposits="count(*)",
+        last_deposit_date="max(post_date)",
+        deposited=total("amount"),
+    )
+    one_sided = {"unexpected_deposit": "expected IS NULL", "missing": "deposited IS NULL"}
+    return extend(
+        look_up(paid.where("deposits > 1"), due, BATCH),
+        difference=as_total("deposited - expected"),
+        match_status=variance_status("difference", policy.tolerance, one_sided),
+    )
+
+
+def suggest_batches(bank_lines: DataFrame, due: DataFrame, policy: RetailPolicy, max_days: int = 14) -> DataFrame:
+    """For each untraced deposit, which of the batches that no deposit names it most likely pays.
 
     A candidate has the deposit's processor and amount, is at most ``max_days`` older, and agrees with any
     store or date that the memo did give. The closest amount wins, then the latest date.
@@ -111,6 +129,8 @@ def suggest_batches(bank_lines: DataFrame, unpaid: DataFrame, policy: RetailPoli
     def pool(day: str, store: str) -> str:
         return record(processor="processor", day=day, store_id=store)
 
+    named = bank_lines.selectExpr(*BATCH).distinct()
+    unpaid = look_up(due.where(all_present([*BATCH, "expected"])), named, BATCH, "anti")
     # A batch is offered twice: to deposits that name its store, and to those that name none.
     pools = f"explode(array({pool('batch_date', 'store_id')}, {pool('batch_date', 'NULL')}))"
     offers = project(unpaid, pool=pools, cents=cents("expected"), offer="store_id")
@@ -143,5 +163,5 @@ def suggest_batches(bank_lines: DataFrame, unpaid: DataFrame, policy: RetailPoli
         "candidates",
         suggested_store="best.store_id",
         suggested_date="best.day",
-        gap=as_total("best.gap * 0.01"),
+        gap=from_cents("best.gap"),
     )

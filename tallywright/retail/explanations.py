@@ -1,14 +1,13 @@
 """Exceptions in plain words: what happened, which system is probably wrong, and what to do."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallywright.functions.formatting import date_text, money_text, sentence
 from tallywright.functions.labels import choose
-from tallywright.operators.frames import project, stack
-from tallywright.retail.findings import CARD_CHECK, CASH_CHECK, PARTS_CHECK, PRODUCT_CHECK, SALES_CHECK, findings
+from tallywright.operators.frames import project
+from tallywright.retail.findings import CARD_CHECK, CASH_CHECK, PARTS_CHECK, PRODUCT_CHECK, SALES_CHECK, exceptions
 from tallywright.retail.policy import RetailPolicy
 
 
@@ -170,17 +169,14 @@ WORDINGS = {
 _CASES = {SALES_CHECK: "if(match_status = 'unexplained' AND difference > 0, 'unexplained_excess', match_status)"}
 
 
-def explained_findings(checks: Mapping[str, DataFrame], policy: RetailPolicy) -> DataFrame:
-    """The findings of several checks, given by check name, with the four fields of their wording."""
-
-    def sentences(check: str) -> dict[str, str]:
-        case, wordings = _CASES.get(check, "match_status"), WORDINGS[check]
-        return {
-            field: choose(case, {status: sentence(getattr(words, field)) for status, words in wordings.items()})
-            for field in Wording._fields
-        }
-
-    return stack(findings(check, rows, policy, **sentences(check)) for check, rows in checks.items())
+def explained_exceptions(check: str, rows: DataFrame, policy: RetailPolicy) -> DataFrame:
+    """The exceptions among the rows of one check, with the four fields of their wording."""
+    case, wordings = _CASES.get(check, "match_status"), WORDINGS[check]
+    sentences = {
+        field: choose(case, {status: sentence(getattr(words, field)) for status, words in wordings.items()})
+        for field in Wording._fields
+    }
+    return exceptions(check, rows, policy, **sentences)
 
 
 def for_readers(explained: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The five reconciliations in one shape, and the ledger of their exceptions."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from tallywright.functions.dates import monday_week
 from tallywright.functions.labels import first_match
 from tallywright.functions.literals import literal
 from tallywright.functions.text import stable_id
-from tallywright.operators.frames import project, stack, summarize
+from tallywright.operators.frames import project, summarize
 from tallywright.operators.joins import look_up
 from tallywright.retail.policy import AUTO_CENTER, CAFE, RETAIL, RetailPolicy
 
@@ -118,19 +117,24 @@ def findings(check: str, rows: DataFrame, policy: RetailPolicy, **extra: str) ->
     )
 
 
-def all_findings(checks: Mapping[str, DataFrame], policy: RetailPolicy) -> DataFrame:
-    """The :func:`findings` of several checks, given by check name."""
-    return stack(findings(check, rows, policy) for check, rows in checks.items())
+def exceptions(check: str, rows: DataFrame, policy: RetailPolicy, **extra: str) -> DataFrame:
+    """The :func:`findings` of one check that are problems."""
+    return findings(check, rows, policy, **extra).where("is_exception")
 
 
-def exception_ledger(found: DataFrame, store_xref: DataFrame, *extra: str) -> DataFrame:
-    """One row per problem among the findings, with the store's city and any ``extra`` columns."""
+def exception_ledger(problems: DataFrame, store_xref: DataFrame, *extra: str) -> DataFrame:
+    """The :func:`exceptions` of any checks as ledger rows, with the store's city and any ``extra`` columns."""
     cities = store_xref.selectExpr("store_id", "city AS store")
-    return look_up(found.where("is_exception"), cities, ["store_id"]).selectExpr(*LEDGER_COLUMNS, *extra)
+    return look_up(problems, cities, ["store_id"]).selectExpr(*LEDGER_COLUMNS, *extra)
 
 
-def weekly_tally(found: DataFrame) -> DataFrame:
-    """Dated findings counted and summed at the finest grain that any weekly figure needs."""
+def weekly_tally(check: str, rows: DataFrame, policy: RetailPolicy) -> DataFrame:
+    """The dated :func:`findings` of one check, counted and summed at the finest grain that a report needs."""
     grain = ("week_start", "check_name", "exception_type", "store_id", "department", "severity")
-    tally = summarize(found, [*grain, "is_exception", "is_timing"], items="count(week_start)", amount=total("amount"))
+    tally = summarize(
+        findings(check, rows, policy),
+        [*grain, "is_exception", "is_timing"],
+        items="count(week_start)",
+        amount=total("amount"),
+    )
     return tally.where("items > 0")

@@ -52,6 +52,34 @@ def reconcile_parts(bill_lines: DataFrame, movements: DataFrame, master: DataFra
     )
 
 
+def unbilled_issues(bill_lines: DataFrame, movements: DataFrame, master: DataFrame) -> DataFrame:
+    """The other direction of :func:`reconcile_parts`: stock issued to a work order beyond what it billed.
+
+    ``has_unmapped_part`` tells a part that was probably billed under a mistyped number from one given away.
+    """
+    parts = bill_lines.where(_IS_PART)
+    sides = [
+        project(movements.where(_IS_ISSUE), "sku", "store_id", "movement_date", wo_number="reference", moved="qty"),
+        project(parts, "wo_number", "sku", billed="qty"),
+    ]
+    orders = summarize(
+        stack(sides),
+        ["wo_number", "sku"],
+        store_id="min(store_id)",
+        first_issued="min(movement_date)",
+        qty_issued="-sum(moved)",
+        qty_billed="coalesce(sum(billed), 0)",
+    )
+    excess = orders.where(f"{all_present(['wo_number', 'sku'])} AND qty_issued > greatest(qty_billed, 0)")
+    mistyped = summarize(parts.where("sku IS NULL"), ["wo_number"], unmapped_lines="count(*)")
+    return project(
+        look_up(look_up(excess, master.selectExpr("sku", "unit_cost"), ["sku"]), mistyped, ["wo_number"]),
+        "* EXCEPT (unit_cost, unmapped_lines)",
+        cost_unbilled=as_total("(qty_issued - qty_billed) * unit_cost"),
+        has_unmapped_part="unmapped_lines IS NOT NULL",
+    )
+
+
 def reconcile_units(register_lines: DataFrame, movements: DataFrame) -> DataFrame:
     """The store, SKU and day combinations on which registers and inventory disagree about units sold."""
     keys = ("store_id", "sku", "business_date")
@@ -60,7 +88,9 @@ def reconcile_units(register_lines: DataFrame, movements: DataFrame) -> DataFram
         project(register_lines, *keys, sold="qty"),
         project(relieved, "store_id", "sku", business_date="movement_date", moved="qty"),
     ]
-    units = summarize(stack(sides), keys, units_sold="coalesce(sum(sold), 0)", units_relieved="-coalesce(sum(moved), 0)")
+    units = summarize(
+        stack(sides), keys, units_sold="coalesce(sum(sold), 0)", units_relieved="-coalesce(sum(moved), 0)"
+    )
     return extend(
         units.where(f"if({all_present(keys)}, units_sold <> units_relieved, false)"),
         difference="units_relieved - units_sold",

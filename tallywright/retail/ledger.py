@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tallywright.functions.arithmetic import as_total, cents, total, total_or_zero
+from tallywright.functions.arithmetic import as_total, cents, from_cents, total, total_or_zero
 from tallywright.functions.dates import monday_week
 from tallywright.functions.labels import all_present, decode
 from tallywright.functions.literals import array, literal, record
@@ -127,7 +127,7 @@ def pair_differences(rows: DataFrame, tolerance: Decimal, block_rows: int = BLOC
         partner_store="partner.store_id",
         partner_date="partner.business_date",
         partner_department="partner.department",
-        residual=as_total("residual_cents * 0.01"),
+        residual=from_cents("residual_cents"),
     )
 
 

@@ -67,17 +67,17 @@ def card_batches_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_sales_vs_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales against booked revenue, with each difference traced to another day, store or department."""
-    return Retail.read(spark, data_dir).keeping("ledger_differences").recon_sales_vs_ledger
+    return Retail.read(spark, data_dir).recon_sales_vs_ledger
 
 
 def recon_card_vs_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card batches against deposits: missing, late, short and overcharged settlements."""
-    return Retail.read(spark, data_dir).keeping("card_batches_expected").recon_card_vs_bank
+    return Retail.read(spark, data_dir).recon_card_vs_bank
 
 
 def recon_cash_vs_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-day's cash against what reached the bank."""
-    return Retail.read(spark, data_dir).keeping("cash_expected").recon_cash_vs_bank
+    return Retail.read(spark, data_dir).recon_cash_vs_bank
 
 
 def recon_parts_vs_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +120,21 @@ def unmapped_part_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untraced_deposit_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpaid batch that each untraced deposit probably pays."""
-    tables = Retail.read(spark, data_dir).keeping("register_takings", "workshop_takings")
-    batches, cash, statement = tables.together("card_batches_expected", "cash_expected", "bank_lines_parse")
-    unpaid = deposits.open_batches(batches, cash, statement, tables.policy)
-    return deposits.suggest_batches(statement, unpaid, tables.policy)
+    tables = Retail.read(spark, data_dir)
+    return deposits.suggest_batches(*tables.together("bank_lines_parse", "amounts_due"), tables.policy)
+
+
+def split_deposit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the batches that were paid in several deposits were paid in full, or more than once."""
+    tables = Retail.read(spark, data_dir)
+    return deposits.split_payments(*tables.together("amounts_due", "bank_lines"), tables.policy)
+
+
+def unbilled_part_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock that was issued to a work order but not billed on it."""
+    tables = Retail.read(spark, data_dir)
+    inputs = tables.together("work_order_lines_clean", "inventory_movements_clean", "product_master")
+    return inventory.unbilled_issues(*inputs)
 
 
 def offset_pairs_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ all derive from those rows, so a full reconciliation needs a single pass over th
 
 from pyspark.sql import DataFrame
 
-from tallywright.functions.arithmetic import as_total, total
+from tallywright.functions.arithmetic import as_total, cents, from_cents, total
 from tallywright.functions.dates import monday_week
 from tallywright.functions.literals import literal
 from tallywright.operators.frames import extend, project, stack, summarize
@@ -56,11 +56,13 @@ def workshop_takings(lines: DataFrame, store_xref: DataFrame, **summed: str) ->
 
 def register_days(lines: DataFrame, store_xref: DataFrame, policy: RetailPolicy) -> DataFrame:
     """The registers' takings, sales, cost and baskets per store and day."""
+    known = from_cents(f"sum({cents('unit_cost')} * qty)")
+    estimated = f"{total('line_amount', 'unit_cost IS NULL OR qty IS NULL')} * {literal(policy.retail_cost_share)}"
     return register_takings(
         lines,
         store_xref,
-        net_sales="sum(line_amount)",
-        cost=f"sum(coalesce(unit_cost * qty, line_amount * {literal(policy.retail_cost_share)}))",
+        net_sales=total("line_amount"),
+        cost=f"coalesce({known} + {estimated}, {known}, {estimated})",
         transactions="count(DISTINCT txn_id)",
         uncosted_lines="count_if(unit_cost IS NULL)",
     )
@@ -133,7 +135,7 @@ def card_batches(
         ),
         project(tenders, "store_id", "batch_date", gross="card_total", processor=literal(policy.cafe_card_processor)),
     ]
-    batches = summarize(stack(sales), ["processor", "store_id", "batch_date"], card_gross=total("gross"))
+    batches = summarize(stack(sales), ["processor", "store_id", "batch_date"], card_gross=as_total("sum(gross)"))
     return project(
         look_up(batches, processors, ["processor"]),
         "* EXCEPT (usual_lag)",
@@ -144,4 +146,4 @@ def card_batches(
 def expected_cash(registers: DataFrame, workshops: DataFrame, tenders: DataFrame) -> DataFrame:
     """The cash of all three departments per store and day, which goes to the bank in one bag."""
     cash = [_store_takings(registers, workshops, "cash"), project(tenders, *STORE_DAY, gross="cash_total")]
-    return summarize(stack(cash), STORE_DAY, expected_cash=total("gross"))
+    return summarize(stack(cash), STORE_DAY, expected_cash=as_total("sum(gross)"))

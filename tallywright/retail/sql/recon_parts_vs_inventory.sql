@@ -12,6 +12,7 @@ SELECT *,
                    WHEN qty_issued IS NULL
                        THEN {match_status: 'not_issued', amount_at_risk: @total(unit_cost * qty_billed::BIGINT)}
                    WHEN qty_issued <> qty_billed
-                       THEN {match_status: 'qty_mismatch', amount_at_risk: @total(unit_cost * abs(qty_issued - qty_billed))}
+                       THEN {match_status: 'qty_mismatch',
+                           amount_at_risk: @total(unit_cost * abs(qty_issued - qty_billed))}
                    ELSE {match_status: 'matched', amount_at_risk: @total(0)} END)
 FROM billed

@@ -3,12 +3,14 @@ WITH departments AS (
            s.transactions, s.open_exceptions, s.open_amount
     FROM weekly_scorecard s
     JOIN report_weeks w ON w.week_start = s.week_start
-    LEFT JOIN weekly_scorecard p ON p.week_start = prior_week AND p.store_id = s.store_id AND p.department = s.department
+    LEFT JOIN weekly_scorecard p ON p.week_start = prior_week AND p.store_id = s.store_id
+        AND p.department = s.department
     WHERE s.store_id IS NOT NULL
 ), store_sales AS (
     SELECT week_start, store_id, 'Total' AS department, @total(coalesce(sum(d.net_sales), 0)) AS net_sales,
            @total(coalesce(sum(d.cost), 0)) AS cost, @total(coalesce(sum(d.prior_sales), 0)) AS prior_sales
-    FROM (SELECT week_start, store_id FROM report_weeks, store_xref) LEFT JOIN departments d USING (week_start, store_id)
+    FROM (SELECT week_start, store_id FROM report_weeks, store_xref)
+        LEFT JOIN departments d USING (week_start, store_id)
     GROUP BY week_start, store_id
 ), totals AS (
     SELECT s.*, count(amount) AS open_exceptions, @total(coalesce(sum(amount), 0)) AS open_amount,

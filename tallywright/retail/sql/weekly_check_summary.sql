@@ -1,5 +1,6 @@
 WITH items AS (
-    SELECT check_name, week_start, count(*) AS items_checked, count(*) FILTER (match_status = 'matched') AS items_matched
+    SELECT check_name, week_start, count(*) AS items_checked,
+        count(*) FILTER (match_status = 'matched') AS items_matched
     FROM compared_items
     WHERE week_start IS NOT NULL
     GROUP BY ALL

@@ -10,7 +10,7 @@ from tallywright.functions.arithmetic import as_total
 from tallywright.functions.parsing import decimal, flag, integer, rate
 from tallywright.functions.text import alphanumeric_key, lower_code, padded_sku, upper_code
 from tallywright.operators.duplicates import master_list
-from tallywright.operators.frames import project, summarize
+from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.joins import look_up
 from tallywright.operators.series import validity_periods
 from tallywright.sources.schemas import SOURCES
@@ -34,12 +34,11 @@ def with_store(rows: DataFrame, store_xref: DataFrame, system: str, code: str, n
 
 
 def product_master(products: DataFrame) -> DataFrame:
-    """One row per padded SKU. Of products that pad to the same SKU, the smallest ``stored_sku`` counts."""
+    """One row per padded SKU. Of products that pad to the same SKU, the smallest as stored counts."""
     return master_list(
         products,
         f"{padded_sku('sku')} AS sku",
         "sku",
-        stored_sku="sku",
         description="trim(description)",
         category="trim(category)",
         unit_cost=SOURCES["products"].typed("unit_cost"),
@@ -47,16 +46,23 @@ def product_master(products: DataFrame) -> DataFrame:
     )
 
 
-def price_periods(price_book: DataFrame, master: DataFrame) -> DataFrame:
+def price_periods(price_book: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's price changes as periods without gaps. Of changes on one date, the last listed counts."""
     typed = SOURCES["price_book"].typed
-    changes = summarize(
-        look_up(price_book, master.selectExpr("stored_sku"), {"stored_sku": "sku"}, "semi"),
-        [f"{padded_sku('sku')} AS sku", f"{typed('effective_date')} AS effective_from"],
-        price=f"max_by({typed('price')}, entry_no)",
+    # Every product takes part, since the one that owns a padded SKU may have no price book at all.
+    entries = project(
+        stack([price_book, products.selectExpr("sku")]),
+        "entry_no",
+        "sku AS stored_sku",
+        sku=padded_sku("sku"),
+        effective_from=typed("effective_date"),
+        price=typed("price"),
     )
-    periods = validity_periods(changes.where("effective_from IS NOT NULL"), ["sku"])
-    return periods.selectExpr("sku", "effective_from", "effective_to", "price")
+    in_order = "OVER (PARTITION BY sku ORDER BY stored_sku, effective_from, entry_no)"
+    change = "struct(stored_sku, effective_from)"
+    ranked = extend(entries, owner=f"first(stored_sku) {in_order}", replaced=f"lead({change}) {in_order} <=> {change}")
+    changes = ranked.where("stored_sku = owner AND effective_from IS NOT NULL AND NOT replaced")
+    return validity_periods(changes, ["sku"]).selectExpr("sku", "effective_from", "effective_to", "price")
 
 
 def part_numbers(part_xref: DataFrame) -> DataFrame:
@@ -81,8 +87,11 @@ def processors(processor_list: DataFrame) -> DataFrame:
     )
 
 
-def register_lines(pos_lines: DataFrame, store_xref: DataFrame | None = None) -> DataFrame:
-    """Typed register lines, with ``store_id`` if the crosswalk is given. The input may be a stream."""
+def register_lines(pos_lines: DataFrame, store_xref: DataFrame | None = None, **extra: str) -> DataFrame:
+    """Typed register lines, with ``store_id`` if the crosswalk is given. The input may be a stream.
+
+    Any ``extra`` expressions see the raw columns.
+    """
     typed = SOURCES["retail_pos_lines"].typed
     keys = ["txn_id"]
     if store_xref is not None:
@@ -101,6 +110,7 @@ def register_lines(pos_lines: DataFrame, store_xref: DataFrame | None = None) ->
         line_discount=typed("line_discount"),
         line_amount=typed("line_amount"),
         tender_type=upper_code("tender_type"),
+        **extra,
     )
 
 

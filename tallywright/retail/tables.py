@@ -1,12 +1,13 @@
 """How the retail tables depend on one another."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from tallywright.functions.text import alphanumeric_key, padded_sku
-from tallywright.operators.frames import project
-from tallywright.plans.tables import TableSet, table
+from tallywright.operators.frames import project, stack
 from tallywright.retail import (
     bank,
     deposits,
@@ -20,36 +21,51 @@ from tallywright.retail import (
     weekly,
 )
 from tallywright.retail.policy import RetailPolicy
+from tallywright.session import in_parallel
 from tallywright.sources.raw import RawTables
 from tallywright.sources.schemas import SOURCES
+from tallywright.sources.scratch import materialize
+from tallywright.table_set import TableSet, table
 
 
 class Retail(TableSet):
     """Everything derived from the registers, cafés, workshops, inventory, ledger and bank of a chain."""
 
+    SHARED_STEPS = (
+        "register_days",
+        "workshop_days",
+        "cafe_days",
+        "ledger_differences",
+        "card_batches_expected",
+        "cash_expected",
+        "bank_deposits",
+    )
+
     def __init__(self, raw: RawTables, policy: RetailPolicy = RetailPolicy()):
         super().__init__(raw)
         self.policy = policy
 
     def reconciling(self) -> Self:
         """Prepare to run all five checks, by keeping the small tables that more than one step reads."""
-        return self.keeping(
-            "register_days",
-            "workshop_days",
-            "cafe_days",
-            "ledger_differences",
-            "card_batches_expected",
-            "cash_expected",
-            "bank_deposits",
-        )
+        return self.keeping(*self.SHARED_STEPS)
 
     def keeping_checks(self) -> Self:
         """Keep the rows of the five checks, for work that reads them more than once."""
         return self.keeping(*findings.CHECK_TABLES.values())
 
-    def checks(self) -> dict[str, DataFrame]:
-        """The rows of each of the five checks, by check name."""
-        return dict(zip(findings.CHECK_TABLES, self.together(*findings.CHECK_TABLES.values()), strict=True))
+    def _from_each_check(self, reduce: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+        """Reduce the rows of each check, given with its name, to something small, and stack the results.
+
+        A check that is not written itself has its result written, so that all five run at the same time
+        instead of waiting for the slowest one's inputs.
+        """
+
+        def run(check: str) -> DataFrame:
+            name = findings.CHECK_TABLES[check]
+            result = reduce(check, self[name])
+            return result if self.is_written(name) else materialize(result, name)
+
+        return stack(in_parallel(self.spark, run, findings.CHECK_TABLES))
 
     # Hand-kept lists with every entry left in, so that checks can see clashes.
 
@@ -90,7 +106,7 @@ class Retail(TableSet):
 
     @table
     def price_periods(self) -> DataFrame:
-        return staging.price_periods(self.raw["price_book"], self.product_master)
+        return staging.price_periods(self.raw["price_book"], self.raw["products"])
 
     @table
     def part_numbers(self) -> DataFrame:
@@ -192,6 +208,11 @@ class Retail(TableSet):
     def cash_expected(self) -> DataFrame:
         return sales.expected_cash(*self.together("register_takings", "workshop_takings", "cafe_tenders_clean"))
 
+    @table
+    def amounts_due(self) -> DataFrame:
+        self.keeping("register_takings", "workshop_takings")
+        return deposits.amounts_due(*self.together("card_batches_expected", "cash_expected"), self.policy)
+
     @table
     def ledger_differences(self) -> DataFrame:
         return ledger.differences(*self.together("daily_department_sales", "journal_lines_clean"))
@@ -200,15 +221,18 @@ class Retail(TableSet):
 
     @table
     def recon_sales_vs_ledger(self) -> DataFrame:
+        self.keeping("ledger_differences")
         return ledger.explain_differences(self.ledger_differences, self.policy.tolerance)
 
     @table
     def recon_card_vs_bank(self) -> DataFrame:
+        self.keeping("card_batches_expected")
         inputs = self.together("card_batches_expected", self._statement, "processors")
         return deposits.reconcile_cards(*inputs, self.policy)
 
     @table
     def recon_cash_vs_bank(self) -> DataFrame:
+        self.keeping("cash_expected")
         return deposits.reconcile_cash(*self.together("cash_expected", self._statement), self.policy)
 
     @table
@@ -222,23 +246,20 @@ class Retail(TableSet):
 
     # Exceptions and the weekly report.
 
-    @table
-    def all_findings(self) -> DataFrame:
-        return findings.all_findings(self.checks(), self.policy)
-
     @table
     def exception_ledger(self) -> DataFrame:
-        return findings.exception_ledger(self.all_findings, self.store_xref)
+        exceptions = self._from_each_check(partial(findings.exceptions, policy=self.policy))
+        return findings.exception_ledger(exceptions, self.store_xref)
 
     @table
     def explained_exceptions(self) -> DataFrame:
         """The ledger with each exception's wording; ids may repeat, so the two cannot be joined later."""
-        explained = explanations.explained_findings(self.checks(), self.policy)
+        explained = self._from_each_check(partial(explanations.explained_exceptions, policy=self.policy))
         return findings.exception_ledger(explained, self.store_xref, *explanations.Wording._fields)
 
     @table
     def weekly_tally(self) -> DataFrame:
-        return findings.weekly_tally(self.all_findings)
+        return self._from_each_check(partial(findings.weekly_tally, policy=self.policy))
 
     @table
     def weekly_sales(self) -> DataFrame:

@@ -155,7 +155,8 @@ def store_scorecard(sales: DataFrame, weeks: DataFrame, tally: DataFrame, stores
         prior_sales=f"if(lag(week_start) {history} = prior_week, lag(net_sales) {history}, NULL)",
     )
     every_total = repeat_for(project(stores, "store_id", line=literal(STORE_TOTAL)), weeks)
-    sums = {name: f"coalesce({total(name)}, if(line = '{STORE_TOTAL}', 0, NULL))" for name in ("net_sales", "prior_sales", "cost")}
+    nothing = f"if(line = '{STORE_TOTAL}', 0, NULL)"
+    sums = {name: f"coalesce({total(name)}, {nothing})" for name in ("net_sales", "prior_sales", "cost")}
     lines = summarize(
         stack([extend(compared, line=own_and_total), every_total]), line, **sums, transactions="sum(transactions)"
     )

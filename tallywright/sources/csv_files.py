@@ -1,6 +1,8 @@
 """Reading and writing CSV so that every value survives.
 
-The dialect is RFC 4180 in UTF-8. An unquoted empty field is null and a quoted one is empty text.
+The dialect is RFC 4180 in UTF-8. An unquoted empty field is null and a quoted one is empty text. Spark's
+parser sets two limits: it may drop a NUL character inside quotes, and it skips blank lines, so a file with a
+single column cannot hold nulls.
 """
 
 import csv

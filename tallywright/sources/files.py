@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,3 +60,14 @@ class Folder:
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
         return location
+
+    @contextmanager
+    def borrowed(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        location = self / f"{prefix}-{uuid4().hex}"
+        made = self._path(location)
+        self._fs.mkdirs(made)
+        try:
+            yield location
+        finally:
+            self._fs.delete(made, True)

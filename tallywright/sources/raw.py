@@ -48,7 +48,7 @@ class RawTables:
         sent_apart = {nested.column for name, nested in NESTED_LISTS.items() if name in frames}
 
         def read(name: str) -> DataFrame:
-            if name not in SOURCES or name == "lookups":
+            if name not in SOURCES:
                 return frames[name]
             types = {column: SOURCES[name].type_of(column) for column in SOURCES[name].columns}
             wanted = {column: kind for column, kind in types.items() if column not in sent_apart}

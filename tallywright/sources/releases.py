@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.sources.files import Folder
 
+Manifest = dict[str, Any]
+
 _MANIFESTS = "[0-9]*.json"
 
 
@@ -39,19 +41,22 @@ class Releases:
         """An unused folder for the tables of one run."""
         return f"{self.root}/runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
-    def publish(self, locations: Mapping[str, str], **notes: Any) -> None:
-        """Make these tables, and only these, the current release. Notes are kept in the manifest."""
-        last = self._manifests.last_name(_MANIFESTS)
-        number = int(last.removesuffix(".json")) + 1 if last else 1
-        manifest = {"tables": {name: self._relative(path) for name, path in locations.items()}, **notes}
+    def publish(self, locations: Mapping[str, str], succeeding: Manifest | None = None, **notes: Any) -> None:
+        """Make these tables, and only these, the current release. Notes are kept in the manifest.
+
+        A release that builds on another names it as ``succeeding``, and fails if a third came in between.
+        """
+        number = (succeeding or self.current())["number"] + 1
+        tables = {name: self._relative(location) for name, location in locations.items()}
+        manifest = {"number": number, "tables": tables, **notes}
         self._manifests.create(f"{number:010d}.json", json.dumps(manifest, indent=1).encode())
 
-    def current(self) -> dict[str, Any]:
+    def current(self) -> Manifest:
         """The current manifest; before the first release, one without tables."""
         last = self._manifests.last_name(_MANIFESTS)
-        return self._manifest(last) if last else {"tables": {}}
+        return self._manifest(last) if last else {"number": 0, "tables": {}}
 
-    def history(self) -> Iterator[dict[str, Any]]:
+    def history(self) -> Iterator[Manifest]:
         """Every manifest, newest first."""
         return map(self._manifest, reversed(self._manifests.names(_MANIFESTS)))
 
@@ -70,11 +75,18 @@ class Releases:
         """Every table of a release that holds only Parquet tables, all from the same manifest."""
         return {name: self.spark.read.parquet(location) for name, location in self.locations().items()}
 
+    def create_views(self, prefix: str = "") -> list[str]:
+        """Make the current Parquet tables whose names start with ``prefix`` visible to SQL, without the prefix."""
+        chosen = {name.removeprefix(prefix): path for name, path in self.locations().items() if name.startswith(prefix)}
+        for name, location in chosen.items():
+            self.spark.read.parquet(location).createOrReplaceTempView(f"`{name}`")
+        return list(chosen)
+
     def _relative(self, location: str) -> str:
         if not location.startswith(f"{self.root}/"):
             raise ValueError(f"{location} lies outside {self.root}")
         return location.removeprefix(f"{self.root}/")
 
-    def _manifest(self, name: str) -> dict[str, Any]:
+    def _manifest(self, name: str) -> Manifest:
         manifest = json.loads(self._manifests.read(name))
         return {**manifest, "tables": {key: f"{self.root}/{path}" for key, path in manifest["tables"].items()}}

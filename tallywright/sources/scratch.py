@@ -5,6 +5,8 @@ true size, which is what decides whether a later join may broadcast it.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 from uuid import uuid4
@@ -31,14 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).make_temporary("tallywright")
+def _folder_in(spark: SparkSession, shared: str) -> Folder:
+    return Folder(spark, Folder(spark, shared).make_temporary("tallywright"))
+
+
+def _own_folder(spark: SparkSession) -> Folder:
+    with _choosing:
+        return _folder_in(spark, shared_folder(spark))
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """An unused location that lasts until the application ends."""
-    with _choosing:
-        return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    return _own_folder(spark) / f"{purpose}-{uuid4().hex[:12]}"
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:
@@ -50,3 +56,14 @@ def store(rows: DataFrame, location: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, for a plan that reads them several times or iterates over them."""
     return store(rows, scratch_location(rows.sparkSession, purpose))
+
+
+@contextmanager
+def briefly_stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block, so that a long-running job does not fill the disk.
+
+    The scan belongs to ``spark``, which need not be the session of the rows.
+    """
+    with _own_folder(spark).borrowed("batch") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywright.attendance.marts import absence_rating
-from tallywright.attendance.staging import MARK_KEY, SENDING_ORDER, clean_marks, judge_marks
+from tallywright.attendance.staging import MARK_KEY, SENDING_ORDER, clean_marks
 from tallywright.attendance.tables import Attendance
 from tallywright.functions.literals import literal
 from tallywright.incremental.merged import MergeRule
@@ -15,10 +15,6 @@ from tallywright.quality.totals import MAX_REJECTED_PCT
 from tallywright.streaming.feeds import keep_merged, sightings
 
 
-def _judge(marks: DataFrame, known: Attendance) -> DataFrame:
-    return judge_marks(marks, known.student_roster_clean, known.school_days, known.reject_null_status)
-
-
 def start_quality_watch(
     feed: DataFrame, known: Attendance, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -29,15 +25,15 @@ def start_quality_watch(
     marks = clean_marks(feed)
     seen_before = sightings(marks, MARK_KEY).where("NOT is_new")
 
-    def label(batch: DataFrame) -> DataFrame:
+    def flag(batch: DataFrame) -> DataFrame:
         # A mark from an earlier batch is in this one as a stand-in that sorts first, making real rows copies.
-        flagged = flag_copies(batch, MARK_KEY, ("is_new", *SENDING_ORDER))
-        return _judge(flagged.where("is_new IS NULL").drop("is_new"), known)
+        return flag_copies(batch, MARK_KEY, ("is_new", *SENDING_ORDER)).where("is_new IS NULL").drop("is_new")
 
     counted = {"row_count": "true", "valid_rows": IS_VALID, "duplicate_rows": f"dq_status = '{DUPLICATE}'"}
 
     def count(rows: DataFrame) -> DataFrame:
-        return project(rows, "attendance_date", **{name: f"if({test}, 1L, 0L)" for name, test in counted.items()})
+        ones = {name: f"if({condition}, 1L, 0L)" for name, condition in counted.items()}
+        return project(known.judge(rows), "attendance_date", **ones)
 
     def add_up(counts: DataFrame) -> DataFrame:
         return extend(
@@ -46,8 +42,8 @@ def start_quality_watch(
             over_limit=f"(row_count - valid_rows) * 100 > row_count * {literal(MAX_REJECTED_PCT)}",
         )
 
-    rule = MergeRule(count, add_up, logs={"rejected": lambda rows: rows.where(f"NOT {IS_VALID}")})
-    return keep_merged(stack([marks, seen_before]), rule, output_dir, interval, prepare=label)
+    rule = MergeRule(count, add_up, logs={"rejected": lambda rows: known.judge(rows).where(f"NOT {IS_VALID}")})
+    return keep_merged(stack([marks, seen_before]), rule, output_dir, interval, prepare=flag)
 
 
 def start_absence_tracking(
@@ -57,7 +53,7 @@ def start_absence_tracking(
 
     def new_days(marks: DataFrame) -> DataFrame:
         return project(
-            _judge(marks, known).where(IS_VALID),
+            known.judge(marks).where(IS_VALID),
             "student_id",
             days_enrolled="1L",
             days_absent="if(attendance_status = 'A', 1L, 0L)",

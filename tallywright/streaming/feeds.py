@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallywright.incremental.merged import MergedTable, MergeRule, Transform
 from tallywright.operators.frames import project, summarize
 from tallywright.sources.schemas import SOURCES
+from tallywright.sources.scratch import briefly_stored
 
 
 def read_feed(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -35,14 +36,17 @@ def checkpointed(stream: DataFrame, output_dir: str, interval: str | None) -> Da
 def keep_merged(
     stream: DataFrame, rule: MergeRule, output_dir: str, interval: str | None, prepare: Transform | None = None
 ) -> StreamingQuery:
-    """Merge each batch exactly once into the :class:`MergedTable` in ``output_dir``, after ``prepare``."""
+    """Merge each batch exactly once into the :class:`MergedTable` in ``output_dir``, after ``prepare``.
+
+    A batch is written down first. That updates the stream's state once, and lets the merge run outside the
+    stream's own session, in which adaptive execution and with it the splitting of hot keys are off.
+    """
+    table = MergedTable(stream.sparkSession, output_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table = MergedTable(batch.sparkSession, output_dir)
-        if table.last_delivery() == batch_id:
-            # The job stopped between merging this batch and recording it. Its state must still be written.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.merge(batch_id, prepare(batch) if prepare else batch, rule)
+        with briefly_stored(table.spark, prepare(batch) if prepare else batch) as rows:
+            # A job that stopped between merging a batch and recording its progress is given that batch again.
+            if table.last_delivery() != batch_id:
+                table.merge(batch_id, rows, rule)
 
     return checkpointed(stream, output_dir, interval).outputMode("update").foreachBatch(merge_batch).start()

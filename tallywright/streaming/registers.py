@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywright.functions.arithmetic import total_or_zero
 from tallywright.functions.labels import all_present
 from tallywright.incremental.merged import MergeRule, by_month
-from tallywright.operators.frames import extend, project, stack, summarize
+from tallywright.operators.frames import project, stack, summarize
 from tallywright.retail.prices import price_alerts
 from tallywright.retail.sales import STORE_DAY
 from tallywright.retail.staging import register_lines, with_product
@@ -18,11 +18,12 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
     """Keep lines, baskets and sales by tender current per store and day.
 
     A basket counts once even if its lines come in several batches. Lines without a store or a date go to
-    the log ``unplaced``.
+    the log ``unplaced`` as they were sent, with the reason.
     """
-    lines = register_lines(feed, known.store_xref)
-    new_baskets = sightings(lines, [*STORE_DAY, "txn_id"]).where("is_new")
     is_line, is_placed = "is_new IS NULL", all_present(STORE_DAY)
+    typed = register_lines(feed, known.store_xref, sent=f"struct({', '.join(feed.columns)})")
+    lines = project(typed, *STORE_DAY, "txn_ts", "line_amount", "tender_type", sent=f"if({is_placed}, NULL, sent)")
+    new_baskets = sightings(typed, [*STORE_DAY, "txn_id"]).where("is_new").drop("txn_id")
 
     def takings(rows: DataFrame) -> DataFrame:
         return project(
@@ -47,8 +48,7 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
         )
 
     def unplaced(rows: DataFrame) -> DataFrame:
-        lost = rows.where(f"{is_line} AND NOT {is_placed}").drop("is_new")
-        return extend(lost, reason="if(store_id IS NULL, 'no_store', 'no_date')")
+        return project(rows.where("sent IS NOT NULL"), "sent.*", reason="if(store_id IS NULL, 'no_store', 'no_date')")
 
     rule = MergeRule(takings, add_up, by_month("business_date"), {"unplaced": unplaced})
     return keep_merged(stack([lines, new_baskets]), rule, output_dir, interval)

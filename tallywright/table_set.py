@@ -33,7 +33,8 @@ class TableSet:
 
     def keeping(self, *names: str) -> Self:
         """Have these tables computed only once, in scratch space."""
-        self._locations = {**dict.fromkeys(names), **self._locations}
+        for name in names:
+            self._locations.setdefault(name, None)
         return self
 
     def storing(self, locations: Mapping[str, str]) -> Self:
@@ -44,7 +45,7 @@ class TableSet:
     def using(self, tables: Mapping[str, DataFrame]) -> Self:
         """Take these tables as given, for instance from a published release."""
         self._tables.update(tables)
-        return self
+        return self.keeping(*tables)
 
     def is_written(self, name: str) -> bool:
         """Whether the table is, or will be, computed once and then scanned."""

@@ -1,11 +1,14 @@
 """Comparing a Spark result with the same thing stated in DuckDB SQL."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tallywright import crosscheck
@@ -16,6 +19,11 @@ RAW_TABLES = [name for name in SOURCES if name not in NESTED_LISTS]
 statements = cache(crosscheck.statements)
 
 
+def sql_text(name: str) -> str:
+    """One SQL file on its own, for a test that supplies the tables it reads."""
+    return crosscheck.read_selects()[name]
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as database:
         for name in RAW_TABLES:
@@ -51,3 +59,15 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     for got, wanted in zip(_in_order(actual), _in_order(expected), strict=False):
         assert got == wanted or all(map(_same, got, wanted)), f"{actual.column_names}\n{got}\nis not\n{wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def run_ahead(request: pytest.FixtureRequest, work: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """For a fixture: do the work for the ``name`` of every selected test that uses it, a few at a time.
+
+    One query on tiny tables keeps only a core or two busy.
+    """
+    users = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in users if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
