@@ -113,7 +113,7 @@ RETAIL = Domain(
     },
     checks=(*suites.RETAIL_SOURCE_CHECKS, *suites.RETAIL_MART_CHECKS),
     total_type=TOTAL,
-    kept=(*Retail.SHARED_STEPS, "weekly_tally"),
+    kept=(*Retail.SHARED_STEPS, *Retail.MARGIN_STEPS, "weekly_tally"),
 )
 
 DOMAINS = {domain.name: domain for domain in (ATTENDANCE, DIAGNOSIS, RETAIL)}

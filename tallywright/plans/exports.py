@@ -129,7 +129,7 @@ def read_explorer_counts(spark: SparkSession, locations: Mapping[str, str]) -> D
 
 def export_weekly_report(tables: Retail, folder: str) -> dict[str, str]:
     """Write the report's figures and list of weeks as Parquet, and each week's exceptions as CSV."""
-    tables.reconciling().keeping_checks().keeping("explained_exceptions", "weekly_tally")
+    tables.reconciling(margins=True).keeping_checks().keeping("explained_exceptions", "weekly_tally")
 
     def write_figures(name: str, location: str) -> None:
         tables[name].write.parquet(location)

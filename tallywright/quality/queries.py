@@ -35,7 +35,7 @@ def retail_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the reconciliation marts keep their grains, statuses, ratios and totals."""
-    tables = Retail.read(spark, data_dir).reconciling().keeping_checks().keeping("weekly_tally")
+    tables = Retail.read(spark, data_dir).reconciling(margins=True).keeping_checks().keeping("weekly_tally")
     return run_checks(tables, suites.RETAIL_MART_CHECKS)
 
 
@@ -89,7 +89,7 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         (CHECKS["range", "weekly_scorecard.gross_margin_pct"], pipe_key("week_start", "store_id", "department")),
         (CHECKS["valid_amount", "exception_ledger.amount"], "exception_id"),
     ]
-    return listings.broken_rows(Retail.read(spark, data_dir).reconciling().keeping_checks(), named_by)
+    return listings.broken_rows(Retail.read(spark, data_dir).reconciling(margins=True), named_by)
 
 
 def check_sales_conserved(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,13 +128,8 @@ def exception_ledger(problems: DataFrame, store_xref: DataFrame, *extra: str) ->
     return look_up(problems, cities, ["store_id"]).selectExpr(*LEDGER_COLUMNS, *extra)
 
 
-def weekly_tally(check: str, rows: DataFrame, policy: RetailPolicy) -> DataFrame:
-    """The dated :func:`findings` of one check, counted and summed at the finest grain that a report needs."""
+def weekly_tally(found: DataFrame) -> DataFrame:
+    """Dated :func:`findings`, counted and summed at the finest grain that a weekly report needs."""
     grain = ("week_start", "check_name", "exception_type", "store_id", "department", "severity")
-    tally = summarize(
-        findings(check, rows, policy),
-        [*grain, "is_exception", "is_timing"],
-        items="count(week_start)",
-        amount=total("amount"),
-    )
+    tally = summarize(found, [*grain, "is_exception", "is_timing"], items="count(week_start)", amount=total("amount"))
     return tally.where("items > 0")

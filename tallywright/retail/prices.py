@@ -10,6 +10,7 @@ from tallywright.operators.series import in_force
 
 STATUSES = ("not_in_master", "price_mismatch", "matched")
 
+IS_PROBLEM = "NOT in_product_master OR off_price"
 _IMPACT = "(unit_price - price) * qty"
 
 
@@ -22,14 +23,14 @@ def _status(listed: str, off_price: str) -> str:
     return first_match({"not_in_master": f"NOT {listed}", "price_mismatch": off_price}, "matched")
 
 
-def reconcile_products(lines: DataFrame, periods: DataFrame) -> DataFrame:
+def reconcile_products(priced_lines: DataFrame) -> DataFrame:
     """Per store, SKU and week, whether the item is listed and was sold at the price in force.
 
     Prices have no tolerance. Over- and undercharges net off in ``price_impact``.
     """
     off_price = "FILTER (WHERE off_price)"
     return summarize(
-        with_book_price(lines, periods),
+        priced_lines,
         ["store_id", "sku", f"{monday_week('business_date')} AS week_start"],
         item_description="max(item_description)",
         in_product_master="bool_and(in_product_master)",
@@ -45,10 +46,10 @@ def reconcile_products(lines: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def price_alerts(lines: DataFrame, periods: DataFrame) -> DataFrame:
+def price_alerts(priced_lines: DataFrame) -> DataFrame:
     """The single lines that sell an unlisted item or at another price than the book's. May be a stream."""
     return project(
-        with_book_price(lines, periods).where("NOT in_product_master OR off_price"),
+        priced_lines.where(IS_PROBLEM),
         "txn_id",
         "store_id",
         "txn_ts",

@@ -156,12 +156,12 @@ def weekly_check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, margin and open exceptions per week, store and department."""
-    return Retail.read(spark, data_dir).reconciling().weekly_scorecard
+    return Retail.read(spark, data_dir).reconciling(margins=True).weekly_scorecard
 
 
 def weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's headline figures and their trend."""
-    return Retail.read(spark, data_dir).reconciling().weekly_kpis
+    return Retail.read(spark, data_dir).reconciling(margins=True).weekly_kpis
 
 
 def weekly_check_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def weekly_check_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's week by department, with a store total."""
-    return Retail.read(spark, data_dir).reconciling().store_scorecard
+    return Retail.read(spark, data_dir).reconciling(margins=True).store_scorecard
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def exception_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_change_effect(spark: SparkSession, data_dir: str, changed_on: date = PROCESS_CHANGE) -> DataFrame:
     """How open money per week changed after a process fix."""
     tables = Retail.read(spark, data_dir).reconciling()
-    return weekly.change_effect(*tables.together("report_weeks", "weekly_tally"), changed_on)
+    return weekly.change_effect(*tables.together("report_weeks", "exception_tally"), changed_on)
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ The selling systems are first reduced to one row per store and day. Sales, card
 all derive from those rows, so a full reconciliation needs a single pass over the lines for the three.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallywright.functions.arithmetic import as_total, cents, from_cents, total
@@ -17,36 +19,31 @@ from tallywright.sources.schemas import SOURCES
 STORE_DAY = ("store_id", "business_date")
 
 
-def _taxed_tenders(
-    lines: DataFrame, keys: tuple[str, ...], store_xref: DataFrame, amount: str, paid_by: dict[str, str], **measures
+def _takings(
+    lines: DataFrame, keys: Sequence[str], store_xref: DataFrame, amount: str, paid_by: dict[str, str], **measures: str
 ) -> DataFrame:
-    """Per key and tender, the number of lines and their unrounded amount with sales tax."""
+    """Net sales per key, and for each tender the number of lines and their unrounded amount with sales tax."""
     for tender, condition in paid_by.items():
         measures |= {f"{tender}_lines": f"count_if({condition})", f"{tender}_net": total(amount, condition)}
     rates = project(store_xref, "store_id", tax_rate=SOURCES["store_xref"].typed("sales_tax_rate"))
-    totals = look_up(summarize(lines, keys, **measures), rates, ["store_id"])
+    totals = look_up(summarize(lines, keys, net_sales=total(amount), **measures), rates, ["store_id"])
     return extend(totals, **{f"{tender}_gross": f"{tender}_net * (1 + tax_rate)" for tender in paid_by})
 
 
 def register_takings(lines: DataFrame, store_xref: DataFrame, **measures: str) -> DataFrame:
-    """Card and cash takings per store and day, with any further aggregates. Tax is added to the day's sum."""
+    """Sales and takings by tender per store and day, with any further aggregates. Tax is added to the day's sum."""
     paid_by = {"card": "tender_type = 'CARD'", "cash": "tender_type = 'CASH'"}
-    return _taxed_tenders(lines, STORE_DAY, store_xref, "line_amount", paid_by, **measures)
+    return _takings(lines, STORE_DAY, store_xref, "line_amount", paid_by, **measures)
 
 
 def workshop_takings(lines: DataFrame, store_xref: DataFrame, **summed: str) -> DataFrame:
-    """Card and cash takings per store and day, with any further sums. Tax is rounded on each bill."""
-    bills = _taxed_tenders(
-        lines,
-        (*STORE_DAY, "wo_number"),
-        store_xref,
-        "amount",
-        {"card": "is_card", "cash": "NOT is_card"},
-        **{name: f"sum({value})" for name, value in summed.items()},
-    )
+    """Sales and takings by tender per store and day, with any further sums. Tax is rounded on each bill."""
+    sums = {name: f"sum({value})" for name, value in summed.items()}
+    paid_by = {"card": "is_card", "cash": "NOT is_card"}
     return summarize(
-        bills,
+        _takings(lines, (*STORE_DAY, "wo_number"), store_xref, "amount", paid_by, **sums),
         STORE_DAY,
+        net_sales=total("net_sales"),
         transactions="count(wo_number)",
         card_gross=total("round(card_gross, 2)"),
         cash_gross=total("round(cash_gross, 2)"),
@@ -55,13 +52,12 @@ def workshop_takings(lines: DataFrame, store_xref: DataFrame, **summed: str) ->
 
 
 def register_days(lines: DataFrame, store_xref: DataFrame, policy: RetailPolicy) -> DataFrame:
-    """The registers' takings, sales, cost and baskets per store and day."""
+    """The :func:`register_takings` with cost and baskets, which take product data and a larger shuffle."""
     known = from_cents(f"sum({cents('unit_cost')} * qty)")
     estimated = f"{total('line_amount', 'unit_cost IS NULL OR qty IS NULL')} * {literal(policy.retail_cost_share)}"
     return register_takings(
         lines,
         store_xref,
-        net_sales=total("line_amount"),
         cost=f"coalesce({known} + {estimated}, {known}, {estimated})",
         transactions="count(DISTINCT txn_id)",
         uncosted_lines="count_if(unit_cost IS NULL)",
@@ -69,13 +65,12 @@ def register_days(lines: DataFrame, store_xref: DataFrame, policy: RetailPolicy)
 
 
 def workshop_days(lines: DataFrame, store_xref: DataFrame, master: DataFrame, policy: RetailPolicy) -> DataFrame:
-    """The workshops' takings, sales, cost and bills per store and day. Fees cost nothing."""
+    """The :func:`workshop_takings` with cost. Fees cost nothing."""
     part_cost = f"coalesce(unit_cost * qty, amount * {literal(policy.part_cost_share)})"
     labor_cost = f"amount * {literal(policy.labor_cost_share)}"
     return workshop_takings(
         look_up(lines, master.selectExpr("sku", "unit_cost"), ["sku"]),
         store_xref,
-        net_sales="amount",
         cost=f"CASE line_type WHEN 'PART' THEN {part_cost} WHEN 'LABOR' THEN {labor_cost} ELSE 0 END",
         uncosted_lines="if(line_type = 'PART' AND unit_cost IS NULL, 1, 0)",
     )
@@ -86,30 +81,34 @@ def cafe_days(item_sales: DataFrame) -> DataFrame:
     return summarize(
         item_sales,
         STORE_DAY,
-        net_sales="sum(net_sales)",
+        net_sales=total("net_sales"),
         cost="sum(net_sales * food_cost_pct)",
         transactions="sum(qty_sold)",
         uncosted_lines="0",
     )
 
 
-def department_sales(registers: DataFrame, cafes: DataFrame, workshops: DataFrame) -> DataFrame:
-    """Sales, cost and volume per store, day and department, from the three systems' store-days."""
+def department_revenue(registers: DataFrame, cafes: DataFrame, workshops: DataFrame, **further: str) -> DataFrame:
+    """Net sales per store, day and department from the three systems' store-days, with any further columns."""
     return stack(
         project(
             days,
             *STORE_DAY,
             week_start=monday_week("business_date"),
             department=literal(department),
-            net_sales=as_total("net_sales"),
-            cost=as_total("cost"),
-            transactions="transactions",
-            cost_estimated="uncosted_lines > 0",
+            net_sales="net_sales",
+            **further,
         )
         for department, days in {RETAIL: registers, CAFE: cafes, AUTO_CENTER: workshops}.items()
     )
 
 
+def department_sales(registers: DataFrame, cafes: DataFrame, workshops: DataFrame) -> DataFrame:
+    """The :func:`department_revenue` with cost and volume."""
+    further = {"cost": as_total("cost"), "transactions": "transactions", "cost_estimated": "uncosted_lines > 0"}
+    return department_revenue(registers, cafes, workshops, **further)
+
+
 def _store_takings(registers: DataFrame, workshops: DataFrame, tender: str) -> DataFrame:
     columns = (*STORE_DAY, f"{tender}_lines AS lines", f"{tender}_gross AS gross")
     takings = stack(days.selectExpr(*columns) for days in (registers, workshops))

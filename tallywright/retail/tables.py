@@ -31,41 +31,37 @@ from tallywright.table_set import TableSet, table
 class Retail(TableSet):
     """Everything derived from the registers, cafés, workshops, inventory, ledger and bank of a chain."""
 
-    SHARED_STEPS = (
-        "register_days",
-        "workshop_days",
-        "cafe_days",
-        "ledger_differences",
-        "card_batches_expected",
-        "cash_expected",
-        "bank_deposits",
-    )
+    # Small tables that more than one step of a full reconciliation reads, and those behind cost and volume.
+    SHARED_STEPS = ("register_takings", "workshop_takings", "cafe_days", "bank_deposits")
+    MARGIN_STEPS = ("register_days", "workshop_days")
 
     def __init__(self, raw: RawTables, policy: RetailPolicy = RetailPolicy()):
         super().__init__(raw)
         self.policy = policy
 
-    def reconciling(self) -> Self:
-        """Prepare to run all five checks, by keeping the small tables that more than one step reads."""
-        return self.keeping(*self.SHARED_STEPS)
+    def reconciling(self, margins: bool = False) -> Self:
+        """Prepare to run all five checks and, with ``margins``, to report cost and volume from the same pass."""
+        return self.keeping(*self.SHARED_STEPS, *(self.MARGIN_STEPS if margins else ()))
 
     def keeping_checks(self) -> Self:
         """Keep the rows of the five checks, for work that reads them more than once."""
         return self.keeping(*findings.CHECK_TABLES.values())
 
-    def _from_each_check(self, reduce: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    def _from_each_check(self, reduce: Callable[[str, DataFrame], DataFrame], matched_too: bool = False) -> DataFrame:
         """Reduce the rows of each check, given with its name, to something small, and stack the results.
 
         A check that is not written itself has its result written, so that all five run at the same time
         instead of waiting for the slowest one's inputs.
         """
+        names = dict(findings.CHECK_TABLES)
+        if not matched_too and not self.is_written("recon_product_master"):
+            names[findings.PRODUCT_CHECK] = "product_problems"
 
         def run(check: str) -> DataFrame:
-            name = findings.CHECK_TABLES[check]
-            result = reduce(check, self[name])
-            return result if self.is_written(name) else materialize(result, name)
+            result = reduce(check, self[names[check]])
+            return result if self.is_written(names[check]) else materialize(result, names[check])
 
-        return stack(in_parallel(self.spark, run, findings.CHECK_TABLES))
+        return stack(in_parallel(self.spark, run, names))
 
     # Hand-kept lists with every entry left in, so that checks can see clashes.
 
@@ -182,14 +178,14 @@ class Retail(TableSet):
 
     @table
     def register_takings(self) -> DataFrame:
-        """Card and cash alone, unless the fuller store-days are being computed anyway."""
+        """Without cost and volume, unless those are being computed anyway."""
         if self.is_written("register_days"):
             return self.register_days
         return sales.register_takings(self.register_lines, self.store_xref)
 
     @table
     def workshop_takings(self) -> DataFrame:
-        """Card and cash alone, unless the fuller store-days are being computed anyway."""
+        """Without cost and volume, unless those are being computed anyway."""
         if self.is_written("workshop_days"):
             return self.workshop_days
         lines = staging.work_order_lines(self.raw["auto_work_order_lines"], self.store_xref)
@@ -199,6 +195,13 @@ class Retail(TableSet):
     def daily_department_sales(self) -> DataFrame:
         return sales.department_sales(*self.together("register_days", "cafe_days", "workshop_days"))
 
+    @table
+    def daily_revenue(self) -> DataFrame:
+        """Without cost and volume, unless those are being computed anyway."""
+        if self.is_written("daily_department_sales"):
+            return self.daily_department_sales
+        return sales.department_revenue(*self.together("register_takings", "cafe_days", "workshop_takings"))
+
     @table
     def card_batches_expected(self) -> DataFrame:
         inputs = self.together("register_takings", "workshop_takings", "cafe_tenders_clean", "processors")
@@ -215,7 +218,7 @@ class Retail(TableSet):
 
     @table
     def ledger_differences(self) -> DataFrame:
-        return ledger.differences(*self.together("daily_department_sales", "journal_lines_clean"))
+        return ledger.differences(*self.together("daily_revenue", "journal_lines_clean"))
 
     # The five checks.
 
@@ -240,16 +243,28 @@ class Retail(TableSet):
         inputs = self.together("work_order_lines_clean", "inventory_movements_clean", "product_master")
         return inventory.reconcile_parts(*inputs)
 
+    @table
+    def priced_lines(self) -> DataFrame:
+        return prices.with_book_price(*self.together("register_lines_clean", "price_periods"))
+
     @table
     def recon_product_master(self) -> DataFrame:
-        return prices.reconcile_products(*self.together("register_lines_clean", "price_periods"))
+        return prices.reconcile_products(self.priced_lines)
+
+    @table
+    def product_problems(self) -> DataFrame:
+        """The product check over the few lines with a problem, which are all that its exceptions depend on."""
+        return prices.reconcile_products(self.priced_lines.where(prices.IS_PROBLEM))
 
     # Exceptions and the weekly report.
 
+    @table
+    def exceptions(self) -> DataFrame:
+        return self._from_each_check(partial(findings.exceptions, policy=self.policy))
+
     @table
     def exception_ledger(self) -> DataFrame:
-        exceptions = self._from_each_check(partial(findings.exceptions, policy=self.policy))
-        return findings.exception_ledger(exceptions, self.store_xref)
+        return findings.exception_ledger(self.exceptions, self.store_xref)
 
     @table
     def explained_exceptions(self) -> DataFrame:
@@ -259,7 +274,15 @@ class Retail(TableSet):
 
     @table
     def weekly_tally(self) -> DataFrame:
-        return self._from_each_check(partial(findings.weekly_tally, policy=self.policy))
+        def tally(check: str, rows: DataFrame) -> DataFrame:
+            return findings.weekly_tally(findings.findings(check, rows, self.policy))
+
+        return self._from_each_check(tally, matched_too=True)
+
+    @table
+    def exception_tally(self) -> DataFrame:
+        """Without the matched items, unless those are being counted anyway."""
+        return self.weekly_tally if self.is_written("weekly_tally") else findings.weekly_tally(self.exceptions)
 
     @table
     def weekly_sales(self) -> DataFrame:
@@ -267,7 +290,7 @@ class Retail(TableSet):
 
     @table
     def report_weeks(self) -> DataFrame:
-        return weekly.report_weeks(self.daily_department_sales)
+        return weekly.report_weeks(self.daily_revenue)
 
     @table
     def weekly_check_summary(self) -> DataFrame:
@@ -275,7 +298,7 @@ class Retail(TableSet):
 
     @table
     def weekly_scorecard(self) -> DataFrame:
-        return weekly.scorecard(*self.together("weekly_sales", "weekly_tally"))
+        return weekly.scorecard(*self.together("weekly_sales", "exception_tally"))
 
     @table
     def weekly_kpis(self) -> DataFrame:
@@ -287,7 +310,8 @@ class Retail(TableSet):
 
     @table
     def store_scorecard(self) -> DataFrame:
-        return weekly.store_scorecard(*self.together("weekly_sales", "report_weeks", "weekly_tally", "store_dimension"))
+        inputs = self.together("weekly_sales", "report_weeks", "exception_tally", "store_dimension")
+        return weekly.store_scorecard(*inputs)
 
     @table
     def weekly_summary(self) -> DataFrame:

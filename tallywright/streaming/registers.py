@@ -7,7 +7,7 @@ from tallywright.functions.arithmetic import total_or_zero
 from tallywright.functions.labels import all_present
 from tallywright.incremental.merged import MergeRule, by_month
 from tallywright.operators.frames import project, stack, summarize
-from tallywright.retail.prices import price_alerts
+from tallywright.retail.prices import price_alerts, with_book_price
 from tallywright.retail.sales import STORE_DAY
 from tallywright.retail.staging import register_lines, with_product
 from tallywright.retail.tables import Retail
@@ -57,7 +57,7 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
 def start_price_alerts(feed: DataFrame, known: Retail, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert for each line that sells an unlisted item or departs from the price on its own date."""
     lines = with_product(register_lines(feed, known.store_xref), known.product_master)
-    writer = checkpointed(price_alerts(lines, known.price_periods), output_dir, interval)
+    writer = checkpointed(price_alerts(with_book_price(lines, known.price_periods)), output_dir, interval)
     return writer.format("parquet").start(f"{output_dir}/alerts")
 
 

@@ -62,13 +62,15 @@ class TableSet:
     def _resolve(self, name: str, define: Callable[[Self], DataFrame]) -> DataFrame:
         with self._building[name]:
             if name not in self._tables:
-                rows = define(self)
-                if self.is_written(name):
-                    location = self._locations[name]
-                    rows = store(rows, location) if location else materialize(rows, name)
-                self._tables[name] = rows
+                self._tables[name] = self._written_if_asked(name, define(self))
         return self._tables[name]
 
+    def _written_if_asked(self, name: str, rows: DataFrame) -> DataFrame:
+        if location := self._locations.get(name):
+            return store(rows, location)
+        is_alias = any(rows is self._tables.get(other) for other in list(self._locations))
+        return materialize(rows, name) if self.is_written(name) and not is_alias else rows
+
 
 def table(define: Callable[[Any], DataFrame]) -> property:
     """Declare a method of a :class:`TableSet` to be the definition of the table of that name."""
