@@ -13,7 +13,6 @@ from tallywright.models.attendance_patterns import group_students
 from tallywright.models.early_warning import early_features, predict_chronic_absence
 from tallywright.models.flu_forecast import forecast_flu_visits
 from tallywright.models.store_anomalies import score_store_weeks, weekly_signals
-from tallywright.retail.prices import with_book_price
 from tallywright.retail.tables import Retail
 from tallywright.sources.scratch import scratch_location
 
@@ -50,8 +49,6 @@ def attendance_pattern_groups(
 def store_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store-weeks ranked for audit by cash shortages, refunds, off-price sales and manual postings."""
     tables = Retail.read(spark, data_dir).keeping("bank_deposits")
-    lines, periods, cash, journal = tables.together(
-        "register_lines", "price_periods", "recon_cash_vs_bank", "journal_lines_clean"
-    )
-    signals = weekly_signals(with_book_price(lines, periods), cash, journal, tables.policy)
+    inputs = tables.together("priced_lines", "recon_cash_vs_bank", "journal_lines_clean")
+    signals = weekly_signals(*inputs, tables.policy)
     return score_store_weeks(signals).publish(output_dir or scratch_location(spark, "store_anomalies"))

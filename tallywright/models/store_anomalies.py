@@ -1,10 +1,14 @@
 """Store-weeks that deserve an audit.
 
 Four signs of loss or tampering are measured as shares of a store's own volume, so that size does not matter.
-What is normal is learnt from all store-weeks with a median and a quantile spread, which the very outliers
-being sought cannot inflate. Only excess counts, and several moderate signs add up to a high score.
+For each, the model learns how often it shows at all and how large it then tends to be. That gives the chance
+of seeing at least a given rate in an ordinary week. A week's score is minus the logarithm of the product of its
+four chances, so a rare signal and a common one weigh fairly, and several moderate signs add up.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tallywright.functions.arithmetic import ratio
@@ -27,10 +31,28 @@ SIGNALS = {
 
 _STORE_WEEK = ("store_id", "week_start")
 
-# In a normal distribution the 90th percentile lies this many standard deviations above the median,
-# and the mean distance from the median is this many.
-_P90_DEVIATIONS = 1.2816
-_MEAN_DISTANCE_DEVIATIONS = 0.7979
+# A signal that has always had much the same size must not make a slightly larger one seem impossible.
+_STEEPEST_TAIL = 4.0
+
+
+class Norm(NamedTuple):
+    """What is normal for a signal: the share of weeks that show it, and a log-logistic law for its rate then."""
+
+    frequency: float
+    median: float
+    steepness: float
+
+    @classmethod
+    def fit(cls, frequency: float, quantiles: list[float] | None) -> "Norm":
+        """From the median and 90th percentile of the rates above 0, which a few outliers cannot move."""
+        median, high = quantiles or (1.0, 1.0)
+        steepness = math.log(9) / math.log(high / median) if high > median else math.inf
+        return cls(frequency, median, min(steepness, _STEEPEST_TAIL))
+
+    def surprise(self, rate: str) -> str:
+        """An expression for minus the logarithm of the chance of at least this rate."""
+        rarity = f"ln(1 + pow({rate} / {literal(self.median)}, {literal(self.steepness)}))"
+        return f"if({rate} > 0, {rarity} - ln({literal(self.frequency)}), 0D)"
 
 
 def weekly_signals(priced_lines: DataFrame, cash: DataFrame, journal: DataFrame, policy: RetailPolicy) -> DataFrame:
@@ -75,35 +97,25 @@ def weekly_signals(priced_lines: DataFrame, cash: DataFrame, journal: DataFrame,
 def score_store_weeks(signals: DataFrame) -> Fitted:
     """Rank store-weeks by ``anomaly_score``, from ``audit_rank`` 1 down, naming the ``main_signal`` of each.
 
-    ``<signal>_excess`` is how many spreads the signal lies above normal, and the score is the length of that
-    vector. Rates are compared by their square roots, which evens out the noise of rare events. The ``norms``
-    detail has the centre and spread that were learnt.
+    The score is the sum of the ``<signal>_surprise`` columns. The ``norms`` detail has what was learnt.
     """
     weeks = materialize(signals, "store_weeks")
-    roots = {signal: f"sqrt({signal}_rate)" for signal in SIGNALS}
-    quantiles = summarize(weeks, **{s: f"approx_percentile({root}, array(0.5, 0.9))" for s, root in roots.items()})
-    middle = {signal: found or (0.0, 0.0) for signal, found in quantiles.first().asDict().items()}
-    distances = summarize(
-        weeks, **{s: f"coalesce(avg(abs({root} - {literal(middle[s][0])})), 0)" for s, root in roots.items()}
-    ).first()
-    # A signal that nine weeks in ten do not show at all has no quantile spread.
-    norms = {
-        signal: (median, (p90 - median) / _P90_DEVIATIONS or distances[signal] / _MEAN_DISTANCE_DEVIATIONS)
-        for signal, (median, p90) in middle.items()
-    }
 
-    excess = {
-        f"{signal}_excess": f"greatest(try_divide({roots[signal]} - {literal(centre)}, {literal(spread)}), 0)"
-        for signal, (centre, spread) in norms.items()
-    }
-    largest = {s: f"{s}_excess > 0 AND {s}_excess = greatest({', '.join(excess)})" for s in SIGNALS}
+    def observed(rate: str) -> str:
+        return f"struct(avg(signum({rate})), approx_percentile(nullif({rate}, 0), array(0.5, 0.9)))"
+
+    figures = summarize(weeks, **{signal: observed(f"{signal}_rate") for signal in SIGNALS}).first()
+    norms = {signal: Norm.fit(*figures[signal]) for signal in SIGNALS}
+
+    surprises = {f"{signal}_surprise": norm.surprise(f"{signal}_rate") for signal, norm in norms.items()}
+    greatest = f"nullif(greatest({', '.join(surprises)}), 0)"
     scored = extend(
         weeks,
-        **excess,
-        anomaly_score=f"sqrt({' + '.join(f'pow({column}, 2)' for column in excess)})",
-        main_signal=first_match(largest, None),
+        **surprises,
+        anomaly_score=" + ".join(surprises),
+        main_signal=first_match({signal: f"{signal}_surprise = {greatest}" for signal in SIGNALS}, None),
     )
     ranked = number_rows(scored, "audit_rank", [*descending("anomaly_score"), *ascending(*_STORE_WEEK)])
     learnt = [(signal, *norm) for signal, norm in norms.items()]
-    schema = "signal STRING, centre DOUBLE, spread DOUBLE"
+    schema = "signal STRING, frequency DOUBLE, median DOUBLE, steepness DOUBLE"
     return Fitted(ranked, {"norms": parameter_table(weeks.sparkSession, learnt, schema)})

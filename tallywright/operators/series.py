@@ -8,6 +8,8 @@ from tallywright.functions.literals import literal
 from tallywright.operators.frames import extend, project, summarize
 from tallywright.operators.joins import look_up
 
+# No date that the readers accept lies before or after these.
+OPEN_START = "DATE '0000-01-01'"
 OPEN_END = "DATE '9999-12-31'"
 
 # Shares and baselines are doubles; this keeps a share that equals its baseline from raising an alert.

@@ -30,7 +30,7 @@ REFERENCE = "reference"
 
 
 def load_extracts(spark: SparkSession, domain: str, folder: str, warehouse: str) -> dict[str, DataFrame]:
-    """Replace a domain's raw tables with the CSV extracts in a folder, and return the stored tables.
+    """Replace one raw table of a domain for each CSV extract in a folder, and return the new tables.
 
     Each ``*.csv`` becomes an all-text table of that name with a ``_load_ts`` column. The tables are
     published together under ``<warehouse>/raw/<domain>``, so one bad file leaves all earlier ones in place.
@@ -53,7 +53,8 @@ def load_extracts(spark: SparkSession, domain: str, folder: str, warehouse: str)
         return store(rows.select("*", loaded_at.alias(LOAD_TIME)), locations[table])
 
     tables = dict(zip(files, in_parallel(spark, load, files), strict=True))
-    releases.publish(locations, source=str(folder))
+    before = releases.current()
+    releases.publish({**before["tables"], **locations}, succeeding=before, source=str(folder))
     return tables
 
 
@@ -131,6 +132,8 @@ def load_reference_lists(spark: SparkSession, folder: str, warehouse: str) -> di
     which lists each null or repeated key. Codes stay text, exactly as they were written.
     """
     files = Folder(spark, folder)
+    if absent := {f"{name}.csv" for name in REFERENCE_TABLES} - set(files.names("*.csv")):
+        raise BadExtract(f"{folder} lacks {', '.join(sorted(absent))}")
     releases = Releases(spark, f"{warehouse}/{REFERENCE}")
     run = releases.new_run()
 

@@ -6,7 +6,7 @@ from tallywright.functions.arithmetic import as_total, total, total_or_zero
 from tallywright.functions.dates import monday_week
 from tallywright.functions.labels import first_match
 from tallywright.operators.frames import extend, project, summarize
-from tallywright.operators.series import in_force
+from tallywright.operators.series import OPEN_START, in_force
 
 STATUSES = ("not_in_master", "price_mismatch", "matched")
 
@@ -14,9 +14,11 @@ IS_PROBLEM = "NOT in_product_master OR off_price"
 _IMPACT = "(unit_price - price) * qty"
 
 
-def with_book_price(lines: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add the ``price`` in force on each line's own date, and ``off_price`` if it was charged another."""
-    return extend(in_force(lines, periods, ["sku"], "business_date"), off_price="unit_price <> price")
+def with_book_price(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``in_product_master``, the ``price`` in force on the line's date, and whether it was ``off_price``."""
+    periods = extend(history, listed="true")
+    priced = in_force(lines.drop("in_product_master"), periods, ["sku"], f"coalesce(business_date, {OPEN_START})")
+    return project(priced, "* EXCEPT (listed)", in_product_master="listed IS NOT NULL", off_price="unit_price <> price")
 
 
 def _status(listed: str, off_price: str) -> str:

@@ -12,7 +12,7 @@ from tallywright.functions.text import alphanumeric_key, lower_code, padded_sku,
 from tallywright.operators.duplicates import master_list
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.joins import look_up
-from tallywright.operators.series import validity_periods
+from tallywright.operators.series import OPEN_START, validity_periods
 from tallywright.sources.schemas import SOURCES
 
 # The crosswalk columns in which the chain's own systems name a store.
@@ -46,16 +46,19 @@ def product_master(products: DataFrame) -> DataFrame:
     )
 
 
-def price_periods(price_book: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's price changes as periods without gaps. Of changes on one date, the last listed counts."""
+def price_history(price_book: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's prices as periods that cover all time. Of changes on one date, the last listed counts.
+
+    Every product has a first period without a price, from ``OPEN_START`` until its first change. A single
+    join thus tells both whether an item is listed and what it should have cost.
+    """
     typed = SOURCES["price_book"].typed
-    # Every product takes part, since the one that owns a padded SKU may have no price book at all.
     entries = project(
         stack([price_book, products.selectExpr("sku")]),
         "entry_no",
         "sku AS stored_sku",
         sku=padded_sku("sku"),
-        effective_from=typed("effective_date"),
+        effective_from=f"if(entry_no IS NULL, {OPEN_START}, {typed('effective_date')})",
         price=typed("price"),
     )
     in_order = "OVER (PARTITION BY sku ORDER BY stored_sku, effective_from, entry_no)"
@@ -65,6 +68,11 @@ def price_periods(price_book: DataFrame, products: DataFrame) -> DataFrame:
     return validity_periods(changes, ["sku"]).selectExpr("sku", "effective_from", "effective_to", "price")
 
 
+def price_periods(history: DataFrame) -> DataFrame:
+    """The periods of the :func:`price_history` that began with an entry of the price book."""
+    return history.where(f"effective_from > {OPEN_START}")
+
+
 def part_numbers(part_xref: DataFrame) -> DataFrame:
     """One row per ``part_key``, a vendor number without case or punctuation, with the SKU that it means."""
     return master_list(

@@ -100,9 +100,13 @@ class Retail(TableSet):
     def product_master(self) -> DataFrame:
         return staging.product_master(self.raw["products"])
 
+    @table
+    def price_history(self) -> DataFrame:
+        return staging.price_history(self.raw["price_book"], self.raw["products"])
+
     @table
     def price_periods(self) -> DataFrame:
-        return staging.price_periods(self.raw["price_book"], self.raw["products"])
+        return staging.price_periods(self.price_history)
 
     @table
     def part_numbers(self) -> DataFrame:
@@ -245,7 +249,8 @@ class Retail(TableSet):
 
     @table
     def priced_lines(self) -> DataFrame:
-        return prices.with_book_price(*self.together("register_lines_clean", "price_periods"))
+        lines = "register_lines_clean" if self.is_written("register_lines_clean") else "register_lines"
+        return prices.with_book_price(*self.together(lines, "price_history"))
 
     @table
     def recon_product_master(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.functions.literals import literal
@@ -34,7 +35,12 @@ class RawTables:
         """The tables stored as ``<folder>/<table>.parquet``, with nested lists and stacked code lists."""
 
         def read(name: str) -> DataFrame:
-            return spark.read.schema(SOURCES[name].schema).parquet(f"{folder}/{name}.parquet")
+            try:
+                return spark.read.schema(SOURCES[name].schema).parquet(f"{folder}/{name}.parquet")
+            except AnalysisException as error:
+                if error.getCondition() == "PATH_NOT_FOUND":
+                    raise MissingSource(f"{folder} has no {name}.parquet.") from error
+                raise
 
         return cls(spark, SOURCES.keys() - NESTED_LISTS.keys(), read)
 

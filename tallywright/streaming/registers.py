@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywright.functions.arithmetic import total_or_zero
 from tallywright.functions.labels import all_present
 from tallywright.incremental.merged import MergeRule, by_month
-from tallywright.operators.frames import project, stack, summarize
+from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.retail.prices import price_alerts, with_book_price
 from tallywright.retail.sales import STORE_DAY
-from tallywright.retail.staging import register_lines, with_product
+from tallywright.retail.staging import register_lines, with_store
 from tallywright.retail.tables import Retail
 from tallywright.streaming.feeds import checkpointed, keep_merged, sightings
 
@@ -18,16 +18,20 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
     """Keep lines, baskets and sales by tender current per store and day.
 
     A basket counts once even if its lines come in several batches. Lines without a store or a date go to
-    the log ``unplaced`` as they were sent, with the reason.
+    the log ``unplaced``, with their store number and time as they were sent.
     """
     is_line, is_placed = "is_new IS NULL", all_present(STORE_DAY)
-    typed = register_lines(feed, known.store_xref, sent=f"struct({', '.join(feed.columns)})")
-    lines = project(typed, *STORE_DAY, "txn_ts", "line_amount", "tender_type", sent=f"if({is_placed}, NULL, sent)")
-    new_baskets = sightings(typed, [*STORE_DAY, "txn_id"]).where("is_new").drop("txn_id")
+    basket = ("store_no", "business_date", "txn_id")
+    typed = register_lines(feed, store_no="trim(store_no)", time_sent="txn_ts")
+    lines = typed.selectExpr(*basket, "txn_ts", "time_sent", "line_amount", "tender_type")
+    new_baskets = sightings(typed, basket).where("is_new")
+
+    def located(rows: DataFrame) -> DataFrame:
+        return with_store(rows, known.store_xref, "retail_store_no", "store_no")
 
     def takings(rows: DataFrame) -> DataFrame:
         return project(
-            rows.where(is_placed),
+            located(rows).where(is_placed),
             *STORE_DAY,
             lines=f"if({is_line}, 1L, 0L)",
             transactions=f"if({is_line}, 0L, 1L)",
@@ -48,7 +52,8 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
         )
 
     def unplaced(rows: DataFrame) -> DataFrame:
-        return project(rows.where("sent IS NOT NULL"), "sent.*", reason="if(store_id IS NULL, 'no_store', 'no_date')")
+        lost = located(rows).where(f"{is_line} AND NOT {is_placed}").drop("is_new")
+        return extend(lost, reason="if(store_id IS NULL, 'no_store', 'no_date')")
 
     rule = MergeRule(takings, add_up, by_month("business_date"), {"unplaced": unplaced})
     return keep_merged(stack([lines, new_baskets]), rule, output_dir, interval)
@@ -56,8 +61,8 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
 
 def start_price_alerts(feed: DataFrame, known: Retail, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert for each line that sells an unlisted item or departs from the price on its own date."""
-    lines = with_product(register_lines(feed, known.store_xref), known.product_master)
-    writer = checkpointed(price_alerts(with_book_price(lines, known.price_periods)), output_dir, interval)
+    lines = with_book_price(register_lines(feed, known.store_xref), known.price_history)
+    writer = checkpointed(price_alerts(lines), output_dir, interval)
     return writer.format("parquet").start(f"{output_dir}/alerts")
 
 

@@ -32,7 +32,7 @@ class TableSet:
         return cls(RawTables.from_parquet(spark, data_dir), *settings)
 
     def keeping(self, *names: str) -> Self:
-        """Have these tables computed only once, in scratch space."""
+        """Have these tables computed only once, in scratch space. Ask before they are first used."""
         for name in names:
             self._locations.setdefault(name, None)
         return self

@@ -49,9 +49,10 @@ def test_a_quoted_nul_character_survives_loading(spark, tmp_path, line_end):
 
 
 def test_a_rerun_replaces_the_tables_and_stamps_them_alike(spark, tmp_path):
-    load(spark, tmp_path, {"a.csv": "x,y\n1,1\n"})
+    load(spark, tmp_path, {"a.csv": "x,y\n1,1\n", "older.csv": "x,y\n0,0\n"})
     load(spark, tmp_path, {"a.csv": "x,y\n2,2\n", "b.csv/1.csv": "x,y\n3,3\n", "b.csv/2.csv": "x,y\n4,4\n"})
     tables = published(spark, tmp_path)
+    assert values(tables.pop("older"), "x") == ["0"]
     assert {name: values(rows, "x") for name, rows in tables.items()} == {"a": ["2"], "b": ["3", "4"]}
     assert len({stamp for rows in tables.values() for stamp in values(rows, "_load_ts")}) == 1
 

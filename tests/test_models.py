@@ -9,7 +9,6 @@ from tallywright.diagnosis.tables import Diagnosis
 from tallywright.models import attendance_patterns, early_warning, queries
 from tallywright.models.flu_forecast import forecast_flu_visits
 from tallywright.models.store_anomalies import SIGNALS, score_store_weeks, weekly_signals
-from tallywright.retail.prices import with_book_price
 from tallywright.retail.tables import Retail
 from tallywright.sources.releases import Releases
 from tests.builders import credit, frame, posting, raw_tables, sale, values, visit
@@ -118,8 +117,7 @@ def test_signals_are_shares_of_a_stores_own_volume(spark):
     bags = [credit("2026-01-06", "ORVAULT LOC 01 BAG 20260105", "12")] * 2
     journal = [{**posting("2026-01-06", "1"), "source": source} for source in ("byhand", *["TILLS"] * 3, None)]
     tables = Retail(raw_tables(spark, retail_pos_lines=lines, bank_transactions=bags, gl_journal=journal))
-    priced = with_book_price(tables.register_lines, tables.price_periods)
-    signals = weekly_signals(priced, tables.recon_cash_vs_bank, tables.journal_lines_clean, tables.policy)
+    signals = weekly_signals(tables.priced_lines, tables.recon_cash_vs_bank, tables.journal_lines_clean, tables.policy)
     assert signals.collect() == [("S1", date(2026, 1, 5), 0.2, 0.25, 0.5, 0.2)]
 
 
@@ -132,6 +130,7 @@ def test_planted_anomalies_are_ranked_first_and_named(spark):
     rows += [
         ("thief", week, 0.3, 0.015, 0.03, 0.0),
         ("refunder", week, 0.0, 0.4, 0.03, 0.0),
+        ("one manual entry", week, 0.0, 0.015, 0.03, 0.01),
         ("spotless", week, 0.0, 0.0, 0.0, 0.0),
     ]
     schema = "store_id STRING, week_start DATE, " + ", ".join(f"{signal}_rate DOUBLE" for signal in SIGNALS)
