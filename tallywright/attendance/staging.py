@@ -83,7 +83,7 @@ def clean_marks(attendance: DataFrame) -> DataFrame:
     )
 
 
-def judge_marks(
+def label_marks(
     marks: DataFrame, roster: DataFrame, days: DataFrame, reject_null_status: bool = False
 ) -> DataFrame:
     """Add ``dq_status``, the first reason to reject a cleaned mark. Rows with ``is_copy`` are duplicates.

@@ -19,10 +19,10 @@ class Attendance(TableSet):
         super().__init__(raw)
         self.reject_null_status = reject_null_status
 
-    def judge(self, marks: DataFrame) -> DataFrame:
+    def label(self, marks: DataFrame) -> DataFrame:
         """Label cleaned marks against this roster and calendar."""
         lists = self.together("student_roster_clean", "school_days")
-        return staging.judge_marks(marks, *lists, self.reject_null_status)
+        return staging.label_marks(marks, *lists, self.reject_null_status)
 
     @table
     def school(self) -> DataFrame:
@@ -53,14 +53,14 @@ class Attendance(TableSet):
     @table
     def attendance_label_rows(self) -> DataFrame:
         """Every cleaned row with exactly one ``dq_status``; of equal marks, all but the first are duplicates."""
-        return self.judge(flag_copies(self.marks, staging.MARK_KEY, staging.SENDING_ORDER))
+        return self.label(flag_copies(self.marks, staging.MARK_KEY, staging.SENDING_ORDER))
 
     @table
     def labelled_marks(self) -> DataFrame:
         """What the marts read: the labelled rows if they are written anyway, else the distinct marks."""
         if self.is_written("attendance_label_rows"):
             return extend(self.attendance_label_rows, copies="1L")
-        return self.judge(collapse_copies(self.marks, staging.MARK_KEY))
+        return self.label(collapse_copies(self.marks, staging.MARK_KEY))
 
     @table
     def school_dimension(self) -> DataFrame:

@@ -11,6 +11,6 @@ SELECT encounter_id, facility_id, encounter_date,
        category AS dx_category,
        @flag(l.is_influenza) AS is_influenza,
        sent_at
-FROM judged_visits
+FROM timed_visit_labels
 JOIN lookups l ON list_name = 'diagnosis' AND code = icd10_code
 WHERE dq_status = 'valid'

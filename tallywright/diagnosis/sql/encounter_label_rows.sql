@@ -1 +1 @@
-SELECT * EXCLUDE (sent_at) FROM judged_visits
+SELECT * EXCLUDE (sent_at) FROM timed_visit_labels

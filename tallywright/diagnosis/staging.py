@@ -62,7 +62,7 @@ def diagnosis_codes(diagnosis_list: DataFrame) -> DataFrame:
     )
 
 
-def judge_visits(
+def label_visits(
     visits: DataFrame, known_facilities: DataFrame, codes: DataFrame, window: ReportingWindow
 ) -> DataFrame:
     """Clean raw visit rows, repair their codes and add ``dq_status``. Rows with ``is_copy`` are duplicates.

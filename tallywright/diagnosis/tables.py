@@ -20,9 +20,9 @@ class Diagnosis(TableSet):
         self.window = window
         self.region = region
 
-    def judge(self, visits: DataFrame) -> DataFrame:
+    def label(self, visits: DataFrame) -> DataFrame:
         """Clean and label raw visit rows against these facilities, codes and dates."""
-        return staging.judge_visits(visits, *self.together("facility_dimension", "codes"), self.window)
+        return staging.label_visits(visits, *self.together("facility_dimension", "codes"), self.window)
 
     @table
     def facility(self) -> DataFrame:
@@ -44,14 +44,14 @@ class Diagnosis(TableSet):
 
     @table
     def encounter_label_rows(self) -> DataFrame:
-        return self.judge(staging.flag_resent(self.raw["encounters"]))
+        return self.label(staging.flag_resent(self.raw["encounters"]))
 
     @table
     def labelled_visits(self) -> DataFrame:
         """What the marts read: the labelled rows if they are written anyway, else the distinct visits."""
         if self.is_written("encounter_label_rows"):
             return extend(self.encounter_label_rows, copies="1L")
-        return self.judge(staging.distinct_visits(self.raw["encounters"]))
+        return self.label(staging.distinct_visits(self.raw["encounters"]))
 
     @table
     def encounter_fact(self) -> DataFrame:

@@ -23,7 +23,7 @@ def epiweek_start(epiweek: str) -> str:
 
 
 def season_start_year(sunday: str) -> str:
-    """The year in which a week's October-to-September flu season began, judged by its Wednesday."""
+    """The year in which a week's October-to-September flu season began, going by its Wednesday."""
     return f"year(add_months(date_add({sunday}, 3), -9))"
 
 

@@ -36,11 +36,11 @@ _RULE = MergeRule(
 
 
 def merge_marks(table: MergedTable, delivery: Delivery, rows: DataFrame, known: Attendance) -> None:
-    """Merge raw attendance rows into the table of current marks, judged by the ``known`` roster and calendar.
+    """Merge raw attendance rows into the table of current marks, checked against the ``known`` roster and calendar.
 
     Rejected rows never replace a mark; they go to the log ``rejected`` with their ``dq_status``.
     """
     if table.has(delivery):
         return
-    with briefly_stored(table.spark, known.judge(clean_marks(rows))) as labelled:
+    with briefly_stored(table.spark, known.label(clean_marks(rows))) as labelled:
         table.merge(delivery, labelled, _RULE)

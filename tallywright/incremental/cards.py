@@ -17,8 +17,8 @@ from tallywright.sources.scratch import briefly_stored
 
 def card_exceptions(tables: Retail, as_of: date | None = None) -> DataFrame:
     """The card exceptions that a run would find with the batches and bank lines known on a day, or with all."""
-    tables.keeping("card_batches_expected", "bank_deposits")
-    batches, bank_lines, processors = tables.together("card_batches_expected", "bank_deposits", "processors")
+    tables.keeping("card_batches_expected", "unnumbered_bank_lines")
+    batches, bank_lines, processors = tables.together("card_batches_expected", "unnumbered_bank_lines", "processors")
     if as_of:
         batches = batches.where(f"batch_date <= {literal(as_of)}")
         bank_lines = bank_lines.where(f"post_date <= {literal(as_of)}")

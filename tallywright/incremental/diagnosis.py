@@ -47,5 +47,5 @@ def merge_visits(table: MergedTable, delivery: int, rows: DataFrame, known: Diag
         )
 
     logs = {"received": lambda accepted: accepted.selectExpr("digest")}
-    with briefly_stored(table.spark, known.judge(visits).where(IS_VALID)) as accepted:
+    with briefly_stored(table.spark, known.label(visits).where(IS_VALID)) as accepted:
         table.merge(delivery, accepted, MergeRule(new_counts, add_up, by_month("month_start"), logs))

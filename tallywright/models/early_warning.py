@@ -1,4 +1,4 @@
-"""Which students will end the year chronically absent, judged from the first weeks of school.
+"""Which students will end the year chronically absent, predicted from the first weeks of school.
 
 Students are split into folds by id, and each is scored by a logistic regression that never saw its fold.
 The scores are therefore an honest measure of how well the warning works.

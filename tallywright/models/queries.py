@@ -48,7 +48,7 @@ def attendance_pattern_groups(
 
 def store_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store-weeks ranked for audit by cash shortages, refunds, off-price sales and manual postings."""
-    tables = Retail.read(spark, data_dir).keeping("bank_deposits")
+    tables = Retail.read(spark, data_dir).without_line_ids()
     inputs = tables.together("priced_lines", "recon_cash_vs_bank", "journal_lines_clean")
     signals = weekly_signals(*inputs, tables.policy)
     return score_store_weeks(signals).publish(output_dir or scratch_location(spark, "store_anomalies"))

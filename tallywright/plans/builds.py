@@ -188,7 +188,7 @@ def build_and_publish(domain: Domain, raw: RawTables, output_dir: str) -> Build:
 
 
 def build_report(spark: SparkSession, built: Build) -> DataFrame:
-    """One row per mart of a :func:`build_and_publish` run, with its size, control total and the verdict."""
+    """One row per mart of a :func:`build_and_publish` run, with its size, control total and the outcome."""
     return extend(
         spark.read.parquet(built.locations["control_totals"]),
         failed_checks=f"{built.failed_checks}L",

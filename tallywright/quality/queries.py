@@ -60,7 +60,9 @@ def check_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in the tables whose grain dirty extracts can break."""
     raw = RawTables.from_parquet(spark, data_dir)
-    retail = Retail(raw).keeping("register_takings", "workshop_takings", "bank_deposits")
+    retail = Retail(raw).reconciling()
+    # The keys of the bill lines do not depend on the parts' SKUs, so the product tables need not be read.
+    retail.using({"work_order_lines_clean": retail.work_order_lines})
     subjects = [
         (Attendance(raw), CHECKS["unique", "attendance_daily_fact.attendance_key"]),
         (Diagnosis(raw), CHECKS["unique", "encounter_fact.encounter_id"]),

@@ -100,7 +100,7 @@ def amounts_due(batches: DataFrame, cash: DataFrame, policy: RetailPolicy) -> Da
 
 
 def split_payments(due: DataFrame, bank_lines: DataFrame, policy: RetailPolicy) -> DataFrame:
-    """The batches and bags that several deposits name, judged by the sum of those deposits.
+    """The batches and bags that several deposits name, compared with the sum of those deposits.
 
     The line-by-line checks report each instalment as short and each repeat of a full payment as matched.
     """

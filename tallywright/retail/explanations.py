@@ -159,7 +159,8 @@ WORDINGS = {
             "The registers charge a different price from the price book.",
             "From {first_date_off_price:date} to {last_date_off_price:date}, {units_off_price} of "
             + _ITEM
-            + " went for {price_charged:money} against a book price of {book_price:money}.",
+            + " went for {price_charged:money} against a book price of {book_price:money},"
+            " a net difference of {abs(price_impact):money}.",
             "Reload the price of SKU {sku} at this store and look for prices keyed in by hand.",
         ),
     },

@@ -32,16 +32,25 @@ class Retail(TableSet):
     """Everything derived from the registers, cafés, workshops, inventory, ledger and bank of a chain."""
 
     # Small tables that more than one step of a full reconciliation reads, and those behind cost and volume.
-    SHARED_STEPS = ("register_takings", "workshop_takings", "cafe_days", "bank_deposits")
+    SHARED_STEPS = ("register_takings", "workshop_takings", "cafe_days")
     MARGIN_STEPS = ("register_days", "workshop_days")
 
     def __init__(self, raw: RawTables, policy: RetailPolicy = RetailPolicy()):
         super().__init__(raw)
         self.policy = policy
+        self._statement = "bank_lines_parse"
+
+    def without_line_ids(self) -> Self:
+        """Leave ``bank_line_id`` null in the two bank checks, which spares them the sort of the statement."""
+        self._statement = "unnumbered_bank_lines"
+        return self.keeping(self._statement)
 
     def reconciling(self, margins: bool = False) -> Self:
-        """Prepare to run all five checks and, with ``margins``, to report cost and volume from the same pass."""
-        return self.keeping(*self.SHARED_STEPS, *(self.MARGIN_STEPS if margins else ()))
+        """Prepare for reports over all five checks, none of which shows a bank line's id.
+
+        With ``margins``, cost and volume are computed in the same pass over the lines as the takings.
+        """
+        return self.without_line_ids().keeping(*self.SHARED_STEPS, *(self.MARGIN_STEPS if margins else ()))
 
     def keeping_checks(self) -> Self:
         """Keep the rows of the five checks, for work that reads them more than once."""
@@ -135,6 +144,11 @@ class Retail(TableSet):
     def cafe_tenders_clean(self) -> DataFrame:
         return staging.cafe_tenders(self.raw["cafe_shifts"], self.store_xref)
 
+    @table
+    def work_order_lines(self) -> DataFrame:
+        """Bill lines with their store but without the parts' SKUs."""
+        return staging.work_order_lines(self.raw["auto_work_order_lines"], self.store_xref)
+
     @table
     def work_order_lines_clean(self) -> DataFrame:
         return staging.work_order_lines(self.raw["auto_work_order_lines"], self.store_xref, self.part_numbers)
@@ -157,15 +171,9 @@ class Retail(TableSet):
         return bank.number_lines(self.bank_lines)
 
     @table
-    def bank_deposits(self) -> DataFrame:
-        """Unnumbered lines for the bank checks. Keeping this table spares them the sort of the statement."""
+    def unnumbered_bank_lines(self) -> DataFrame:
         return project(self.bank_lines, "* EXCEPT (description, stated)", bank_line_id="CAST(NULL AS BIGINT)")
 
-    @property
-    def _statement(self) -> str:
-        unnumbered = self.is_written("bank_deposits") and not self.is_written("bank_lines_parse")
-        return "bank_deposits" if unnumbered else "bank_lines_parse"
-
     # One row per store and day.
 
     @table
@@ -192,8 +200,7 @@ class Retail(TableSet):
         """Without cost and volume, unless those are being computed anyway."""
         if self.is_written("workshop_days"):
             return self.workshop_days
-        lines = staging.work_order_lines(self.raw["auto_work_order_lines"], self.store_xref)
-        return sales.workshop_takings(lines, self.store_xref)
+        return sales.workshop_takings(self.work_order_lines, self.store_xref)
 
     @table
     def daily_department_sales(self) -> DataFrame:

@@ -33,7 +33,7 @@ def start_quality_watch(
 
     def count(rows: DataFrame) -> DataFrame:
         ones = {name: f"if({condition}, 1L, 0L)" for name, condition in counted.items()}
-        return project(known.judge(rows), "attendance_date", **ones)
+        return project(known.label(rows), "attendance_date", **ones)
 
     def add_up(counts: DataFrame) -> DataFrame:
         return extend(
@@ -42,7 +42,7 @@ def start_quality_watch(
             over_limit=f"(row_count - valid_rows) * 100 > row_count * {literal(MAX_REJECTED_PCT)}",
         )
 
-    rule = MergeRule(count, add_up, logs={"rejected": lambda rows: known.judge(rows).where(f"NOT {IS_VALID}")})
+    rule = MergeRule(count, add_up, logs={"rejected": lambda rows: known.label(rows).where(f"NOT {IS_VALID}")})
     return keep_merged(stack([marks, seen_before]), rule, output_dir, interval, prepare=flag)
 
 
@@ -53,7 +53,7 @@ def start_absence_tracking(
 
     def new_days(marks: DataFrame) -> DataFrame:
         return project(
-            known.judge(marks).where(IS_VALID),
+            known.label(marks).where(IS_VALID),
             "student_id",
             days_enrolled="1L",
             days_absent="if(attendance_status = 'A', 1L, 0L)",

@@ -30,7 +30,7 @@ def start_flu_alerts(
     counts = ("total_encounters", "flu_encounters")
 
     def new_weeks(visits: DataFrame) -> DataFrame:
-        return weekly_visits(visit_fact(known.judge(visits), known.codes))
+        return weekly_visits(visit_fact(known.label(visits), known.codes))
 
     def add_up(weeks: DataFrame) -> DataFrame:
         totals = summarize(weeks, ["facility_id", "week_start"], **{count: f"sum({count})" for count in counts})

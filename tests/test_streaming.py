@@ -90,7 +90,7 @@ def test_a_stopped_batch_is_neither_lost_nor_repeated(spark, site, monkeypatch,
     assert values(site.table.log("unplaced"), "store_no", "reason") == [("9", "no_store")]
 
 
-def test_a_late_line_is_judged_by_the_price_of_its_own_day(spark, site):
+def test_a_late_line_is_held_to_the_price_of_its_own_day(spark, site):
     prices = [{"effective_date": "2026-01-01", "price": "10"}, {"effective_date": "2026-02-01", "price": "12"}]
     known = Retail(raw_tables(spark, products=[{"sku": "7", "price_book": prices}]))
     for rows in ([sale("2026-02-01", "10")] * 2, [sale("2026-01-31", "10"), sale("2026-01-31", "10", sku="8")]):
