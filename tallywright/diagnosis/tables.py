@@ -1,5 +1,7 @@
 """How the diagnosis tables depend on one another."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from tallywright.diagnosis import flu, marts, staging, surveillance
@@ -9,6 +11,7 @@ from tallywright.functions.text import upper_code
 from tallywright.operators.frames import extend, project
 from tallywright.operators.statuses import status_profile
 from tallywright.sources.raw import RawTables
+from tallywright.sources.scratch import materialize
 from tallywright.table_set import TableSet, table
 
 
@@ -24,6 +27,14 @@ class Diagnosis(TableSet):
         """Clean and label raw visit rows against these facilities, codes and dates."""
         return staging.label_visits(visits, *self.together("facility_dimension", "codes"), self.window)
 
+    def counting(self) -> Self:
+        """Prepare for several different counts of the visits, by keeping them without the columns that none reads."""
+        if self.is_written("encounter_fact"):
+            return self
+        unread = dict.fromkeys(("encounter_id", "patient_sex", "encounter_type", "raw_dx_code"), "CAST(NULL AS STRING)")
+        narrow = materialize(self.labelled_visits.drop(*unread), "visits")
+        return self.using({"labelled_visits": extend(narrow, **unread)})
+
     @table
     def facility(self) -> DataFrame:
         """Every entry of the facility list, cleaned but not merged, so that checks can see clashes."""

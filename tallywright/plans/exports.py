@@ -82,7 +82,7 @@ def export_explorer(tables: Diagnosis, folder: str) -> dict[str, str]:
     Each monthly count is one array: positions in the facility, month, age group and code dictionaries,
     followed by the number of visits.
     """
-    tables.keeping("labelled_visits", "diagnosis_monthly_counts")
+    tables.counting().keeping("diagnosis_monthly_counts")
     counts, series = tables.together("diagnosis_monthly_counts", "surveillance_series")
     one_row = tables.spark.range(1, numPartitions=1)
     dictionaries = {

@@ -25,7 +25,7 @@ EXPORTS = {
 }
 
 
-@dataclass
+@dataclass(eq=False)
 class RefreshBlocked(Exception):
     """A refresh ran to its end, but some domains failed their checks and nothing was published."""
 
@@ -48,35 +48,44 @@ def refresh(
     The release names its tables ``<domain>/<table>`` and ``<export>/<dataset>``. Domains that are not part
     of this refresh keep the tables they had.
 
-    ``run_id`` names one state of the input, such as a scheduler's logical date. A refresh that is started
-    again under the same id takes over the domains that were finished and builds the rest. Use a new id, or
-    none, after correcting the input.
+    ``run_id`` is for instance a scheduler's logical date. A refresh that was stopped and is started again
+    under the same id takes over the domains that were finished, so their input must not have changed. Once
+    a refresh has run to its end, published or blocked, the next one with that id builds everything anew.
     """
     releases = Releases(spark, output_dir)
     run = releases.new_run()
+    run_id = run_id or run.rpartition("/")[2]
     raw = open_input(spark, input_dir, [domain.name for domain in domains], warehouse=run)
-    builds = build_domains(raw, output_dir, domains, run_id or run.rpartition("/")[2])
+    builds = build_domains(raw, output_dir, domains, run_id)
     blocked = [name for name, built in builds.items() if not built.passed]
 
     groups = {name: built.locations for name, built in builds.items()}
     if not blocked:
         groups |= in_parallel(spark, lambda domain: _export(domain, raw, builds[domain.name], run), domains)
     run_record = store(_run_record(spark, builds, published=not blocked), f"{run}/run_record")
+    if not blocked:
+        before = releases.current()
+        kept = {name: path for name, path in before["tables"].items() if name.partition("/")[0] not in groups}
+        fresh = {f"{group}/{name}": path for group, tables in groups.items() for name, path in tables.items()}
+        releases.publish({**kept, **fresh, "run_record": f"{run}/run_record"}, succeeding=before, run_id=run_id)
+    _endings(spark, output_dir, run_id).publish({}, run_record=f"{run}/run_record", blocked=blocked)
     if blocked:
         raise RefreshBlocked(blocked, run_record)
-
-    before = releases.current()
-    untouched = {name: path for name, path in before["tables"].items() if name.partition("/")[0] not in groups}
-    fresh = {f"{group}/{name}": path for group, tables in groups.items() for name, path in tables.items()}
-    releases.publish({**untouched, **fresh, "run_record": f"{run}/run_record"}, succeeding=before, run_id=run_id)
     return run_record
 
 
+def _endings(spark: SparkSession, output_dir: str, run_id: str) -> Releases:
+    """The list of the times that a refresh with this id ran to its end."""
+    return Releases(spark, f"{str(output_dir).rstrip('/')}/builds/{run_id}")
+
+
 def build_domains(raw: RawTables, output_dir: str, domains: Sequence[Domain], run_id: str) -> dict[str, Build]:
     """Build and test those of the domains that this run has not finished yet. Nothing is published."""
+    endings = _endings(raw.spark, output_dir, run_id)
+    folder = f"{endings.root}/{endings.current()['number'] + 1}"
 
     def build_once(domain: Domain) -> Build:
-        attempts = Releases(raw.spark, f"{str(output_dir).rstrip('/')}/builds/{run_id}/{domain.name}")
+        attempts = Releases(raw.spark, f"{folder}/{domain.name}")
         finished = attempts.current()
         if finished["tables"]:
             log.info("%s was already built in run %s", domain.name, run_id)

@@ -6,7 +6,7 @@ true size, which is what decides whether a later join may broadcast it.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from threading import Lock
 from uuid import uuid4
@@ -47,6 +47,11 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return _own_folder(spark) / f"{purpose}-{uuid4().hex[:12]}"
 
 
+def brief_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty folder that lasts for the length of a block."""
+    return _own_folder(spark).borrowed(purpose)
+
+
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Write rows as a new Parquet table and return a scan of it."""
     rows.write.parquet(location)
@@ -64,6 +69,6 @@ def briefly_stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
     The scan belongs to ``spark``, which need not be the session of the rows.
     """
-    with _own_folder(spark).borrowed("batch") as folder:
+    with brief_folder(spark, "batch") as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

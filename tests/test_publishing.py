@@ -107,15 +107,19 @@ def test_a_blocked_build_keeps_its_tables_but_not_the_readers(spark, tmp_path):
     assert values(results, "rule", "target") == [("unique", "attendance_daily_fact.attendance_key")]
 
 
-def test_one_failing_domain_blocks_the_others_and_all_exports(spark, tmp_path):
+def test_one_failing_domain_blocks_the_others_until_its_input_is_corrected(spark, tmp_path):
+    def run(delivery):
+        return refresh(spark, delivery, f"{tmp_path}/out", [ATTENDANCE, DIAGNOSIS], run_id="monday")
+
     with pytest.raises(RefreshBlocked, match="diagnosis") as blocked:
-        refresh(spark, deliver(tmp_path / "in", encounters=UNREADABLE_AGE), f"{tmp_path}/out", [ATTENDANCE, DIAGNOSIS])
+        run(deliver(tmp_path / "in", encounters=UNREADABLE_AGE))
     assert values(blocked.value.run_record, "domain", "unreadable_values", "passed", "published") == [
         ("attendance", 0, True, False),
         ("diagnosis", 1, False, False),
     ]
     assert not Releases(spark, f"{tmp_path}/out").locations()
     assert not list(tmp_path.glob("out/runs/*/dashboard"))
+    assert values(run(deliver(tmp_path / "in")), "published") == [True, True]
 
 
 def test_a_stopped_refresh_is_finished_without_rebuilding_what_was_done(spark, tmp_path):
@@ -128,9 +132,10 @@ def test_a_stopped_refresh_is_finished_without_rebuilding_what_was_done(spark, t
         refresh(spark, delivery, releases.root, [ATTENDANCE, half_built], run_id="monday")
     assert not releases.locations()
 
-    refresh(spark, delivery, releases.root, [ATTENDANCE], run_id="monday")
-    refresh(spark, delivery, releases.root, [DIAGNOSIS], run_id="monday")
-    assert len(list(tmp_path.glob("out/builds/monday/attendance/runs/*"))) == 1
+    refresh(spark, delivery, releases.root, [ATTENDANCE, DIAGNOSIS], run_id="monday")
+    assert len(list(tmp_path.glob("out/builds/monday/*/attendance/runs/*"))) == 1
+    # A later refresh of one domain leaves the other's tables in the release.
+    refresh(spark, delivery, releases.root, [DIAGNOSIS])
     assert releases.read("attendance/attendance_daily_fact").count() == len(SCHOOL_DAYS)
     assert releases.read("diagnosis/encounter_fact").count() == 2
 
