@@ -6,6 +6,7 @@ from tallywright.functions.arithmetic import total
 from tallywright.functions.dates import monday_week
 from tallywright.functions.sketches import distinct_sketch, merged_estimate
 from tallywright.operators.frames import ALL, project, summarize, summarize_with_all
+from tallywright.retail.staging import located
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -13,12 +14,12 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _RANK_ACCURACY = 2000
 
 
-def value_quantiles(lines: DataFrame) -> DataFrame:
+def value_quantiles(lines: DataFrame, store_xref: DataFrame) -> DataFrame:
     """Typical and extreme basket values per store and for the chain. Counts and extremes are exact."""
-    baskets = summarize(lines.where("store_id IS NOT NULL"), ["store_id", "txn_id"], value=total("line_amount"))
+    baskets = located(summarize(lines, ["store_no", "txn_id"], value=total("line_amount")), store_xref)
     fractions = ", ".join(map(str, QUANTILES.values()))
     stores = summarize_with_all(
-        baskets.where("value IS NOT NULL"),
+        baskets.where("store_id IS NOT NULL AND value IS NOT NULL"),
         ["store_id"],
         {"store_id": ALL},
         baskets="count(*)",

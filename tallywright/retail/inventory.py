@@ -8,6 +8,7 @@ from tallywright.functions.labels import all_present, choose, first_match
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.fuzzy import similar_texts
 from tallywright.operators.joins import look_up
+from tallywright.retail.staging import located
 from tallywright.sources.scratch import materialize
 
 # Each status of a billed part with the money it puts at risk.
@@ -80,19 +81,24 @@ def unbilled_issues(bill_lines: DataFrame, movements: DataFrame, master: DataFra
     )
 
 
-def reconcile_units(register_lines: DataFrame, movements: DataFrame) -> DataFrame:
-    """The store, SKU and day combinations on which registers and inventory disagree about units sold."""
-    keys = ("store_id", "sku", "business_date")
+def reconcile_units(register_lines: DataFrame, movements: DataFrame, store_xref: DataFrame) -> DataFrame:
+    """The store, SKU and day combinations on which registers and inventory disagree about units sold.
+
+    Both systems use the same store number, so only the disagreements need to be looked up.
+    """
+    keys = ("store_no", "sku", "business_date")
     relieved = movements.where("movement_type = 'SALE'")
     sides = [
         project(register_lines, *keys, sold="qty"),
-        project(relieved, "store_id", "sku", business_date="movement_date", moved="qty"),
+        project(relieved, "store_no", "sku", business_date="movement_date", moved="qty"),
     ]
     units = summarize(
         stack(sides), keys, units_sold="coalesce(sum(sold), 0)", units_relieved="-coalesce(sum(moved), 0)"
     )
+    # As one condition, the null tests stay above the aggregation instead of parsing every date twice.
+    disagreeing = units.where(f"CASE WHEN {all_present(keys)} THEN units_sold <> units_relieved END")
     return extend(
-        units.where(f"if({all_present(keys)}, units_sold <> units_relieved, false)"),
+        located(disagreeing, store_xref).where("store_id IS NOT NULL"),
         difference="units_relieved - units_sold",
         match_status=first_match({"not_relieved": "units_relieved = 0", "not_sold": "units_sold = 0"}, "qty_mismatch"),
     )

@@ -10,7 +10,6 @@ from tallywright.operators.series import OPEN_START, in_force
 
 STATUSES = ("not_in_master", "price_mismatch", "matched")
 
-IS_PROBLEM = "NOT in_product_master OR off_price"
 _IMPACT = "(unit_price - price) * qty"
 
 
@@ -21,6 +20,11 @@ def with_book_price(lines: DataFrame, history: DataFrame) -> DataFrame:
     return project(priced, "* EXCEPT (listed)", in_product_master="listed IS NOT NULL", off_price="unit_price <> price")
 
 
+def problem_lines(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """The lines that sell an unlisted item, or at another price than the book's. The input may be a stream."""
+    return with_book_price(lines, history).where("NOT in_product_master OR off_price")
+
+
 def _status(listed: str, off_price: str) -> str:
     return first_match({"not_in_master": f"NOT {listed}", "price_mismatch": off_price}, "matched")
 
@@ -48,10 +52,10 @@ def reconcile_products(priced_lines: DataFrame) -> DataFrame:
     )
 
 
-def price_alerts(priced_lines: DataFrame) -> DataFrame:
-    """The single lines that sell an unlisted item or at another price than the book's. May be a stream."""
+def price_alerts(problems: DataFrame) -> DataFrame:
+    """An alert for each of the :func:`problem_lines`."""
     return project(
-        priced_lines.where(IS_PROBLEM),
+        problems,
         "txn_id",
         "store_id",
         "txn_ts",

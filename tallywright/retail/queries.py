@@ -93,7 +93,7 @@ def recon_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def recon_units_vs_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units rung up against units that inventory recorded as sold."""
     tables = Retail.read(spark, data_dir)
-    return inventory.reconcile_units(*tables.together("register_lines", "inventory_movements_clean"))
+    return inventory.reconcile_units(*tables.together("register_lines", "movements", "store_xref"))
 
 
 def exception_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,11 +192,10 @@ def process_change_effect(spark: SparkSession, data_dir: str, changed_on: date =
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme basket values per store and for the chain."""
-    return baskets.value_quantiles(Retail.read(spark, data_dir).register_lines)
+    return baskets.value_quantiles(*Retail.read(spark, data_dir).together("register_lines", "store_xref"))
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many baskets each product category reaches, by week and overall."""
     tables = Retail.read(spark, data_dir)
-    lines = staging.register_lines(tables.raw["retail_pos_lines"])
-    return baskets.category_reach(staging.with_product(lines, tables.product_master))
+    return baskets.category_reach(staging.with_product(tables.register_lines, tables.product_master))

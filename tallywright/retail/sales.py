@@ -30,6 +30,11 @@ def _takings(
     return extend(totals, **{f"{tender}_gross": f"{tender}_net * (1 + tax_rate)" for tender in paid_by})
 
 
+def tender_totals(lines: DataFrame) -> DataFrame:
+    """Register lines condensed to one per store number, day and tender, which is all that takings depend on."""
+    return summarize(lines, ["store_no", "business_date", "tender_type"], line_amount=total("line_amount"))
+
+
 def register_takings(lines: DataFrame, store_xref: DataFrame, **measures: str) -> DataFrame:
     """Sales and takings by tender per store and day, with any further aggregates. Tax is added to the day's sum."""
     paid_by = {"card": "tender_type = 'CARD'", "cash": "tender_type = 'CASH'"}

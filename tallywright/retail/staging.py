@@ -33,6 +33,16 @@ def with_store(rows: DataFrame, store_xref: DataFrame, system: str, code: str, n
     return look_up(rows, stores, {system: code})
 
 
+def located(rows: DataFrame, store_xref: DataFrame) -> DataFrame:
+    """Replace ``store_no``, the code that registers and inventory share, by ``store_id``.
+
+    A crosswalk that is too large to broadcast makes this a shuffle, so reduce the rows first where possible.
+    Two known codes never map to the same store.
+    """
+    columns = ["store_id" if column == "store_no" else column for column in rows.columns]
+    return with_store(rows, store_xref, "retail_store_no", "store_no").selectExpr(*columns)
+
+
 def product_master(products: DataFrame) -> DataFrame:
     """One row per padded SKU. Of products that pad to the same SKU, the smallest as stored counts."""
     return master_list(
@@ -95,19 +105,13 @@ def processors(processor_list: DataFrame) -> DataFrame:
     )
 
 
-def register_lines(pos_lines: DataFrame, store_xref: DataFrame | None = None, **extra: str) -> DataFrame:
-    """Typed register lines, with ``store_id`` if the crosswalk is given. The input may be a stream.
-
-    Any ``extra`` expressions see the raw columns.
-    """
+def register_lines(pos_lines: DataFrame, **extra: str) -> DataFrame:
+    """Typed register lines, not yet :func:`located`. The input may be a stream; ``extra`` sees its raw columns."""
     typed = SOURCES["retail_pos_lines"].typed
-    keys = ["txn_id"]
-    if store_xref is not None:
-        pos_lines = with_store(pos_lines, store_xref, "retail_store_no", "trim(store_no)")
-        keys.append("store_id")
     return project(
         pos_lines,
-        *keys,
+        "txn_id",
+        store_no="trim(store_no)",
         register_no=typed("register_no"),
         txn_ts=typed("txn_ts"),
         business_date=f"CAST({typed('txn_ts')} AS DATE)",
@@ -195,13 +199,13 @@ def work_order_lines(
     )
 
 
-def inventory_movements(movements: DataFrame, store_xref: DataFrame) -> DataFrame:
-    """Stock movements with the SKUs' leading zeros restored. A negative quantity leaves stock."""
+def inventory_movements(movements: DataFrame) -> DataFrame:
+    """Stock movements with their SKUs' leading zeros restored, not yet :func:`located`. Negative leaves stock."""
     typed = SOURCES["inventory_movements"].typed
     return project(
-        with_store(movements, store_xref, "retail_store_no", "trim(location)"),
+        movements,
         sku=padded_sku("item_no"),
-        store_id="store_id",
+        store_no="trim(location)",
         movement_type=upper_code("movement_type"),
         movement_date=typed("movement_date"),
         qty=typed("qty"),

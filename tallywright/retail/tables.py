@@ -56,6 +56,10 @@ class Retail(TableSet):
         """Keep the rows of the five checks, for work that reads them more than once."""
         return self.keeping(*findings.CHECK_TABLES.values())
 
+    def located(self, rows: DataFrame) -> DataFrame:
+        """Replace the rows' ``store_no`` by ``store_id``."""
+        return staging.located(rows, self.store_xref)
+
     def _from_each_check(self, reduce: Callable[[str, DataFrame], DataFrame], matched_too: bool = False) -> DataFrame:
         """Reduce the rows of each check, given with its name, to something small, and stack the results.
 
@@ -129,12 +133,12 @@ class Retail(TableSet):
 
     @table
     def register_lines(self) -> DataFrame:
-        """Register lines with their store but without product data."""
-        return staging.register_lines(self.raw["retail_pos_lines"], self.store_xref)
+        """Typed, but not yet joined to anything."""
+        return staging.register_lines(self.raw["retail_pos_lines"])
 
     @table
     def register_lines_clean(self) -> DataFrame:
-        return staging.with_product(*self.together("register_lines", "product_master"))
+        return staging.with_product(self.located(self.register_lines), self.product_master)
 
     @table
     def cafe_sales_clean(self) -> DataFrame:
@@ -153,9 +157,14 @@ class Retail(TableSet):
     def work_order_lines_clean(self) -> DataFrame:
         return staging.work_order_lines(self.raw["auto_work_order_lines"], self.store_xref, self.part_numbers)
 
+    @table
+    def movements(self) -> DataFrame:
+        """Typed, but not yet joined to anything."""
+        return staging.inventory_movements(self.raw["inventory_movements"])
+
     @table
     def inventory_movements_clean(self) -> DataFrame:
-        return staging.inventory_movements(self.raw["inventory_movements"], self.store_xref)
+        return self.located(self.movements)
 
     @table
     def journal_lines_clean(self) -> DataFrame:
@@ -193,7 +202,7 @@ class Retail(TableSet):
         """Without cost and volume, unless those are being computed anyway."""
         if self.is_written("register_days"):
             return self.register_days
-        return sales.register_takings(self.register_lines, self.store_xref)
+        return sales.register_takings(self.located(sales.tender_totals(self.register_lines)), self.store_xref)
 
     @table
     def workshop_takings(self) -> DataFrame:
@@ -256,8 +265,9 @@ class Retail(TableSet):
 
     @table
     def priced_lines(self) -> DataFrame:
-        lines = "register_lines_clean" if self.is_written("register_lines_clean") else "register_lines"
-        return prices.with_book_price(*self.together(lines, "price_history"))
+        if self.is_written("register_lines_clean"):
+            return prices.with_book_price(self.register_lines_clean, self.price_history)
+        return prices.with_book_price(self.located(self.register_lines), self.price_history)
 
     @table
     def recon_product_master(self) -> DataFrame:
@@ -266,7 +276,7 @@ class Retail(TableSet):
     @table
     def product_problems(self) -> DataFrame:
         """The product check over the few lines with a problem, which are all that its exceptions depend on."""
-        return prices.reconcile_products(self.priced_lines.where(prices.IS_PROBLEM))
+        return prices.reconcile_products(self.located(prices.problem_lines(self.register_lines, self.price_history)))
 
     # Exceptions and the weekly report.
 

@@ -7,9 +7,9 @@ from tallywright.functions.arithmetic import total_or_zero
 from tallywright.functions.labels import all_present
 from tallywright.incremental.merged import MergeRule, by_month
 from tallywright.operators.frames import extend, project, stack, summarize
-from tallywright.retail.prices import price_alerts, with_book_price
+from tallywright.retail.prices import price_alerts, problem_lines
 from tallywright.retail.sales import STORE_DAY
-from tallywright.retail.staging import register_lines, with_store
+from tallywright.retail.staging import register_lines
 from tallywright.retail.tables import Retail
 from tallywright.streaming.feeds import checkpointed, keep_merged, sightings
 
@@ -22,16 +22,13 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
     """
     is_line, is_placed = "is_new IS NULL", all_present(STORE_DAY)
     basket = ("store_no", "business_date", "txn_id")
-    typed = register_lines(feed, store_no="trim(store_no)", time_sent="txn_ts")
+    typed = register_lines(feed, time_sent="txn_ts")
     lines = typed.selectExpr(*basket, "txn_ts", "time_sent", "line_amount", "tender_type")
     new_baskets = sightings(typed, basket).where("is_new")
 
-    def located(rows: DataFrame) -> DataFrame:
-        return with_store(rows, known.store_xref, "retail_store_no", "store_no")
-
     def takings(rows: DataFrame) -> DataFrame:
         return project(
-            located(rows).where(is_placed),
+            known.located(rows).where(is_placed),
             *STORE_DAY,
             lines=f"if({is_line}, 1L, 0L)",
             transactions=f"if({is_line}, 0L, 1L)",
@@ -52,8 +49,9 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
         )
 
     def unplaced(rows: DataFrame) -> DataFrame:
-        lost = located(rows).where(f"{is_line} AND NOT {is_placed}").drop("is_new")
-        return extend(lost, reason="if(store_id IS NULL, 'no_store', 'no_date')")
+        lost = known.located(extend(rows.where(is_line), number="store_no")).where(f"NOT {is_placed}")
+        reason = "if(store_id IS NULL, 'no_store', 'no_date')"
+        return project(lost, "* EXCEPT (is_new, number)", store_no="number", reason=reason)
 
     rule = MergeRule(takings, add_up, by_month("business_date"), {"unplaced": unplaced})
     return keep_merged(stack([lines, new_baskets]), rule, output_dir, interval)
@@ -61,8 +59,8 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
 
 def start_price_alerts(feed: DataFrame, known: Retail, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert for each line that sells an unlisted item or departs from the price on its own date."""
-    lines = with_book_price(register_lines(feed, known.store_xref), known.price_history)
-    writer = checkpointed(price_alerts(lines), output_dir, interval)
+    problems = known.located(problem_lines(register_lines(feed), known.price_history))
+    writer = checkpointed(price_alerts(problems), output_dir, interval)
     return writer.format("parquet").start(f"{output_dir}/alerts")
 
 

@@ -81,6 +81,13 @@ def test_card_batches_read_only_the_register_columns_that_they_need(spark, sampl
     assert register_scans == ["store_no,txn_ts,line_amount,tender_type"]
 
 
+@pytest.mark.parametrize("name", ["card_batches_expected", "recon_units_vs_inventory", "approx_basket_quantiles"])
+def test_register_lines_are_aggregated_before_they_meet_a_large_crosswalk(spark, sample_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    above_the_scan = re.split(r"FileScan parquet \[[^]]*\bstore_no", plan(QUERIES[name](spark, sample_dir)))[0]
+    assert "partial_sum" in above_the_scan.rpartition("Exchange")[2]
+
+
 def test_the_headline_figures_share_one_scan_of_the_marks(spark, sample_dir):
     scans = re.findall(r"FileScan parquet \[.*?\]", final_plan(QUERIES["attendance_headline"](spark, sample_dir)))
     assert sum("attendance_status" in scan for scan in scans) == 1
