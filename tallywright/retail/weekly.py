@@ -139,34 +139,40 @@ def check_status(weeks: DataFrame, tally: DataFrame) -> DataFrame:
     )
 
 
+def _with_prior_sales(sales: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Add the same store and department's sales in the report week before, if it had any."""
+    calendar = extend(weeks, prior_week="lag(week_start) OVER (ORDER BY week_start)")
+    history = "OVER (PARTITION BY store_id, department ORDER BY week_start)"
+    prior_sales = f"if(lag(week_start) {history} = prior_week, lag(net_sales) {history}, NULL)"
+    return extend(look_up(sales, calendar, ["week_start"]), prior_sales=prior_sales)
+
+
+def _per_scorecard_line(rows: DataFrame, **measures: str) -> DataFrame:
+    """Summarise each row under its store's total and, if it is a selling one, under its department."""
+    lines = f"array(if({one_of('department', DEPARTMENTS)}, department, NULL), '{STORE_TOTAL}')"
+    placed = extend(rows.where("store_id IS NOT NULL"), line=f"explode(array_compact({lines}))")
+    return summarize(placed, ["week_start", "store_id", "line AS department"], **measures)
+
+
 def store_scorecard(sales: DataFrame, weeks: DataFrame, tally: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's departments in each week, and a total that also has the exceptions spanning departments.
 
     A total's prior sales cover only the departments that sold this week, so that like is compared with like.
     """
-    is_total = f"department = '{STORE_TOTAL}'"
-    own_and_total = f"explode(array(if({one_of('department', DEPARTMENTS)}, department, NULL), '{STORE_TOTAL}'))"
-    line = ["week_start", "store_id", "line AS department"]
-
-    history = "OVER (PARTITION BY store_id, department ORDER BY week_start)"
-    calendar = extend(weeks, prior_week="lag(week_start) OVER (ORDER BY week_start)")
-    compared = extend(
-        look_up(sales, calendar, ["week_start"]).where("store_id IS NOT NULL"),
-        prior_sales=f"if(lag(week_start) {history} = prior_week, lag(net_sales) {history}, NULL)",
-    )
-    every_total = repeat_for(project(stores, "store_id", line=literal(STORE_TOTAL)), weeks)
+    every_store_week = repeat_for(stores.selectExpr("store_id"), weeks)
     nothing = f"if(line = '{STORE_TOTAL}', 0, NULL)"
-    sums = {name: f"coalesce({total(name)}, {nothing})" for name in ("net_sales", "prior_sales", "cost")}
-    lines = summarize(
-        stack([extend(compared, line=own_and_total), every_total]), line, **sums, transactions="sum(transactions)"
+    lines = _per_scorecard_line(
+        stack([_with_prior_sales(sales, weeks), every_store_week]),
+        **{name: f"coalesce({total(name)}, {nothing})" for name in ("net_sales", "prior_sales", "cost")},
+        transactions="sum(transactions)",
     )
-    problems = summarize(
-        extend(tally.where(IS_OPEN), line=own_and_total),
-        line,
+    problems = _per_scorecard_line(
+        tally.where(IS_OPEN),
         items="sum(items)",
         amount=total("amount"),
         spanning=_items(f"NOT {one_of('department', DEPARTMENTS)}"),
     )
+    is_total = f"department = '{STORE_TOTAL}'"
     return project(
         look_up(lines, problems, _GRAIN),
         *_GRAIN,
