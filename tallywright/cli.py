@@ -20,6 +20,7 @@ from tallywright.session import get_session
 from tallywright.settings import Settings
 from tallywright.sources.csv_files import BadExtract
 from tallywright.sources.raw import MissingSource, RawTables
+from tallywright.sources.releases import Releases
 from tallywright.sources.scratch import materialize, scratch_location
 from tallywright.streaming import attendance, cafe, flu, registers
 from tallywright.streaming.feeds import read_feed
@@ -148,6 +149,12 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     query.awaitTermination()
 
 
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the folders of an output location that its recent releases no longer use."""
+    for location in Releases(spark, arguments.location).superseded(arguments.keep):
+        print(location)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tallywright",
@@ -188,4 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--feeds", required=True, help="a folder with a subfolder of Parquet files per raw table")
     options.add_argument("--interval", help="such as '5 minutes'; without it, work off what has arrived and stop")
     options.add_argument("--baseline-year", type=int, default=2025, help="the off-season behind the flu baselines")
+
+    options = commands.add_parser("superseded", help=_superseded.__doc__)
+    options.set_defaults(run=_superseded)
+    options.add_argument("location")
+    options.add_argument("--keep", type=int, default=2, help="how many releases readers may still be using")
     return parser

@@ -82,6 +82,13 @@ class Releases:
             self.spark.read.parquet(location).createOrReplaceTempView(f"`{name}`")
         return list(chosen)
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The tables of older releases that none of the newest ``keep`` still uses, for a retention job."""
+        if keep < 1:
+            raise ValueError("The current release is always kept.")
+        tables = [manifest["tables"].values() for manifest in self.history()]
+        return sorted(set().union(*tables[keep:]).difference(*tables[:keep]))
+
     def _relative(self, location: str) -> str:
         if not location.startswith(f"{self.root}/"):
             raise ValueError(f"{location} lies outside {self.root}")

@@ -40,3 +40,10 @@ def test_surveillance_responses_are_published(spark, tmp_path):
     responses = f"{deliver(tmp_path / 'in')}/surveillance"
     assert cli.main(["surveillance", "--input", responses, "--output", f"{tmp_path}/out"]) == cli.DONE
     assert Releases(spark, f"{tmp_path}/out").read("surveillance_weeks").count() == 1
+
+
+def test_only_tables_that_no_recent_release_uses_are_superseded(spark, tmp_path, capsys):
+    for version in (1, 2, 3):
+        Releases(spark, str(tmp_path)).publish({"steady": f"{tmp_path}/1/a", "changing": f"{tmp_path}/{version}/b"})
+    assert cli.main(["superseded", str(tmp_path), "--keep", "2"]) == cli.DONE
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/1/b"]
