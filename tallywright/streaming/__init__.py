@@ -2,7 +2,8 @@
 
 Each ``start_*`` function takes raw streams, the static tables that it needs and an output folder, and returns
 the running query. With an ``interval`` it keeps running; without one it works off what has arrived and ends.
-Started again on the same folder, it carries on where it stopped.
+Started again on the same folder, it carries on where it stopped. It works from its own copy of the static
+tables, so they may be replaced while it runs.
 
 Rows may be weeks late and must still count, so there are no watermarks.
 """

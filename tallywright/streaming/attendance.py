@@ -14,6 +14,8 @@ from tallywright.operators.statuses import DUPLICATE, IS_VALID
 from tallywright.quality.totals import MAX_REJECTED_PCT
 from tallywright.streaming.feeds import keep_merged, sightings
 
+_STATIC_TABLES = ("student_roster_clean", "school_days")
+
 
 def start_quality_watch(
     feed: DataFrame, known: Attendance, output_dir: str, interval: str | None = None
@@ -22,6 +24,7 @@ def start_quality_watch(
 
     Rejected rows go to the log ``rejected`` with their ``dq_status``.
     """
+    known.keeping(*_STATIC_TABLES)
     marks = clean_marks(feed)
     seen_before = sightings(marks, MARK_KEY).where("NOT is_new")
 
@@ -50,6 +53,7 @@ def start_absence_tracking(
     feed: DataFrame, known: Attendance, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each student's days, absences and tier current. A mark counts once, however often it is sent."""
+    known.keeping(*_STATIC_TABLES)
 
     def new_days(marks: DataFrame) -> DataFrame:
         return project(

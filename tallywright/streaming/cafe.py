@@ -25,6 +25,7 @@ def start_settlement_tracking(
     The feeds are stacked and summed rather than joined, so either side may come first by any length of
     time and no rows wait in state. Rows without a store or a batch date go to the log ``unplaced``.
     """
+    known.keeping("store_xref", "processors")
     policy = known.policy
     is_cafe_processor = f"processor = {literal(policy.cafe_card_processor)}"
     closings = extend(cafe_tenders(shift_feed, known.store_xref), feed="'cafe_shifts'")

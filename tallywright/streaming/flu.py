@@ -27,6 +27,7 @@ def start_flu_alerts(
 
     ``baselines`` is read for every batch, so it should be a stored table.
     """
+    known.keeping("facility_dimension", "codes")
     counts = ("total_encounters", "flu_encounters")
 
     def new_weeks(visits: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
     A basket counts once even if its lines come in several batches. Lines without a store or a date go to
     the log ``unplaced``, with their store number and time as they were sent.
     """
+    known.keeping("store_xref")
     is_line, is_placed = "is_new IS NULL", all_present(STORE_DAY)
     basket = ("store_no", "business_date", "txn_id")
     typed = register_lines(feed, time_sent="txn_ts")
@@ -59,6 +60,7 @@ def start_daily_takings(feed: DataFrame, known: Retail, output_dir: str, interva
 
 def start_price_alerts(feed: DataFrame, known: Retail, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert for each line that sells an unlisted item or departs from the price on its own date."""
+    known.keeping("store_xref", "price_history")
     problems = known.located(problem_lines(register_lines(feed), known.price_history))
     writer = checkpointed(price_alerts(problems), output_dir, interval)
     return writer.format("parquet").start(f"{output_dir}/alerts")

@@ -32,9 +32,13 @@ class TableSet:
         return cls(RawTables.from_parquet(spark, data_dir), *settings)
 
     def keeping(self, *names: str) -> Self:
-        """Have these tables computed only once, in scratch space. Ask before they are first used."""
+        """From now on, have these tables computed only once, in scratch space."""
         for name in names:
-            self._locations.setdefault(name, None)
+            if not self.is_written(name):
+                with self._building[name]:
+                    if not self.is_written(name):
+                        self._tables.pop(name, None)
+                        self._locations[name] = None
         return self
 
     def storing(self, locations: Mapping[str, str]) -> Self:
@@ -44,8 +48,8 @@ class TableSet:
 
     def using(self, tables: Mapping[str, DataFrame]) -> Self:
         """Take these tables as given, for instance from a published release."""
-        self._tables.update(tables)
-        return self.keeping(*tables)
+        self.keeping(*tables)._tables.update(tables)
+        return self
 
     def is_written(self, name: str) -> bool:
         """Whether the table is, or will be, computed once and then scanned."""
@@ -63,7 +67,7 @@ class TableSet:
         with self._building[name]:
             if name not in self._tables:
                 self._tables[name] = self._written_if_asked(name, define(self))
-        return self._tables[name]
+            return self._tables[name]
 
     def _written_if_asked(self, name: str, rows: DataFrame) -> DataFrame:
         if location := self._locations.get(name):

@@ -104,6 +104,14 @@ def test_intermediate_tables_go_to_the_shared_folder_and_brief_ones_leave_nothin
     assert all(file.exists() for file in kept) and brief and not any(file.exists() for file in brief)
 
 
+def test_a_kept_table_is_written_once_even_if_it_was_used_before(spark, sample_dir):
+    tables = Retail.read(spark, sample_dir)
+    from_the_source = tables.processors.inputFiles()
+    kept = tables.keeping("processors").processors.inputFiles()
+    assert kept != from_the_source
+    assert tables.keeping("processors").processors.inputFiles() == kept
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
