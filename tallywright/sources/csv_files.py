@@ -1,8 +1,7 @@
 """Reading and writing CSV so that every value survives.
 
-The dialect is RFC 4180 in UTF-8. An unquoted empty field is null and a quoted one is empty text. Spark's
-parser sets two limits: it may drop a NUL character inside quotes, and it skips blank lines, so a file with a
-single column cannot hold nulls.
+The dialect is RFC 4180 in UTF-8. An unquoted empty field is null and a quoted one is empty text. The one
+known loss is that Spark's parser may drop a NUL character inside quotes.
 """
 
 import csv
@@ -53,10 +52,11 @@ def read_extract(spark: SparkSession, folder: Folder, name: str, split_from: int
 
     location = _glob_escape(folder / name)
     options = {**READ_OPTIONS, "enforceSchema": False, "lineSep": header.line_end}
-    if not part and folder.size(name) > split_from:
+    if len(columns) > 1 and not part and folder.size(name) > split_from:
         options["multiLine"] = _has_quoted_line_ends(spark, location, header.line_end)
     schema = StructType([StructField(column, StringType()) for column in header.names])
-    return spark.read.schema(schema).options(**options).csv(location).toDF(*columns)
+    rows = spark.read.schema(schema).options(**options).csv(location).toDF(*columns)
+    return rows if len(columns) > 1 else rows.union(_lone_nulls(spark, location, header.line_end))
 
 
 def _read_header(folder: Folder, name: str) -> Header:
@@ -74,5 +74,13 @@ def _has_quoted_line_ends(spark: SparkSession, location: str, line_end: str) ->
     return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
 
 
+def _lone_nulls(spark: SparkSession, location: str, line_end: str) -> DataFrame:
+    """The null rows of a file with a single column. They are blank lines, which Spark's parser skips."""
+    blank = spark.read.text(location, lineSep=line_end).where("value = ''")
+    if not blank.isEmpty() and _has_quoted_line_ends(spark, location, line_end):
+        raise BadExtract(f"{location} has one column, and its nulls cannot be told from blank lines inside values")
+    return blank.selectExpr("CAST(NULL AS STRING)")
+
+
 def _glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

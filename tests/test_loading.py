@@ -48,6 +48,11 @@ def test_a_quoted_nul_character_survives_loading(spark, tmp_path, line_end):
     assert values(tables["a"], "x", "y") == [("\0", "\0")]
 
 
+def test_a_blank_line_is_a_null_in_a_file_with_one_column(spark, tmp_path):
+    tables = load(spark, tmp_path, {"a.csv": 'x\n1\n\n""\n \n\n'})
+    assert values(tables["a"], "x") == [None, None, "", " ", "1"]
+
+
 def test_a_rerun_replaces_the_tables_and_stamps_them_alike(spark, tmp_path):
     load(spark, tmp_path, {"a.csv": "x,y\n1,1\n", "older.csv": "x,y\n0,0\n"})
     load(spark, tmp_path, {"a.csv": "x,y\n2,2\n", "b.csv/1.csv": "x,y\n3,3\n", "b.csv/2.csv": "x,y\n4,4\n"})
@@ -63,6 +68,7 @@ def test_a_rerun_replaces_the_tables_and_stamps_them_alike(spark, tmp_path):
         {"b.csv": "x,y\n1\n"},
         {"b.csv": "x,y\n1,2,3\n"},
         {"b.csv": ""},
+        {"b.csv": 'x\n"two\n\nparagraphs"\n\n'},
         {"b.csv": "a b,A_B\n"},
         {"b.csv/1.csv": "x,y\n", "b.csv/2.csv": "y,x\n"},
     ],
