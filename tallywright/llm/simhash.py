@@ -1,0 +1,63 @@
+"""SimHash fingerprints of sliding windows, and exact search by Hamming distance."""
+
+import numpy as np
+
+from tallywright.llm.arrays import bounds_of, ranges
+
+BLOCKS = 4
+BLOCK_VALUES = 1 << 16
+
+
+class WindowHasher:
+    """Fingerprints any windows of a sequence of 64-bit feature hashes, each in constant time.
+
+    The running count of every bit is kept in a lane just wide enough for the ``longest`` window, and the lanes are
+    added eight bytes at a time. Carries between lanes cancel when two running counts are subtracted.
+    """
+
+    def __init__(self, features: np.ndarray, longest: int):
+        self._lane = np.min_scalar_type(longest)
+        bits = np.unpackbits(np.append(np.uint64(0), features).view(np.uint8)).reshape(-1, 64)
+        self._running = np.cumsum(bits.astype(self._lane, copy=False).view(np.uint64), axis=0)
+
+    def fingerprints(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Each bit is the majority of that bit among the window's features."""
+        ones = self._running[width:].take(starts, axis=0)
+        ones -= self._running.take(starts, axis=0)
+        return np.packbits(ones.view(self._lane) > width // 2).view(np.uint64)
+
+
+class HammingIndex:
+    """Finds every indexed fingerprint within ``radius`` bits, by multi-index hashing (Norouzi et al., 2012).
+
+    Two fingerprints within the radius differ in at most ``radius // BLOCKS`` bits in one of their blocks. Each block's
+    table lists a fingerprint under all values that near, so one lookup per block misses nothing.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, radius: int):
+        self._fingerprints, self._radius = fingerprints, radius
+        values = np.arange(BLOCK_VALUES, dtype=np.uint16)
+        flips = values[np.bitwise_count(values) <= radius // BLOCKS]
+        self._tables = []
+        for block in _blocks(fingerprints):
+            nearby = np.bitwise_xor.outer(block, flips).ravel()
+            counts = np.bincount(nearby, minlength=BLOCK_VALUES)
+            entries = np.argsort(nearby, kind="stable") // len(flips)
+            self._tables.append([table.astype(np.int32) for table in (bounds_of(counts), counts, entries)])
+
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query's number and an indexed fingerprint's number. A pair may come once for each block."""
+        found = []
+        for block, (starts, counts, entries) in zip(_blocks(queries), self._tables, strict=True):
+            listed = counts.take(block)
+            asking = np.flatnonzero(listed > 0)
+            listed = listed.take(asking)
+            candidates = entries.take(ranges(starts.take(block.take(asking)), listed))
+            asking = np.repeat(asking, listed)
+            near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(candidates)) <= self._radius
+            found.append((asking[near], candidates[near]))
+        return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(fingerprints.view(np.uint16).reshape(-1, BLOCKS).T)
