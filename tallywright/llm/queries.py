@@ -1,10 +1,25 @@
 """The corpus operators with their production settings, each over a whole table of a folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.llm import language, mixing, quality, toxicity
+from tallywright.llm import (
+    decontamination,
+    embeddings,
+    extraction,
+    language,
+    minhash,
+    mixing,
+    pii,
+    quality,
+    token_store,
+    toxicity,
+)
+from tallywright.llm.pii_labelers import BASE_KINDS
 from tallywright.operators.frames import project
-from tallywright.sources.scratch import materialize
+from tallywright.sources.scratch import materialize, scratch_location
 
 # Documents kept out of training, so that a model can be measured on them. A null id is in neither part.
 LANGUAGE_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
@@ -14,6 +29,8 @@ TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_RULE = mixing.MixRule(budget=1.0, max_copies=3)
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,11 +45,58 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.selectExpr("doc_id", f"({LANGUAGE_HELD_OUT}) IS TRUE AS held_out", "lang_pred", "score")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its menus, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extraction.extract_main_text(pages, extraction.fit_extractor(pages)).drop("html")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: counts and a digest of its base spans of personal data, and all spans as kind:start:end."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat(span.kind, ':', span.start, ':', span.end)), ',')"
+
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents, pii.fit_span_classifier(documents))
+    found = project(found, "doc_id", every="spans", base="filter(spans, span -> span.base)")
+    counts = {f"n_{kind}": f"bigint(size(filter(base, span -> span.kind = '{kind}')))" for kind in BASE_KINDS}
+    return project(found, "doc_id", **counts, base_sha256=f"sha2({listed('base')}, 256)", spans=listed("every"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, Jaccard similarity 0.75 or more."""
+    return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group at a cosine of 0.95 or more."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, and report from the files each one's place, length and checksum."""
+    return written_tokens(read_table(spark, data_dir, "documents"))
+
+
+def written_tokens(documents: DataFrame, location: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write a token store and read its checksums back. Without a ``location`` it lasts until the application ends."""
+    spark = documents.sparkSession
+    location = location or scratch_location(spark, "tokens")
+    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    token_store.write_token_store(documents, location, tokenizer_file, END_ID)
+    return token_store.checksums(token_store.read_token_store(spark, location))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     measured = mixing.measure(read_table(spark, data_dir, "documents"), MIX_RULE)
-    plan = mixing.plan_mix(measured, mixing.cycled_weights(measured, SOURCE_WEIGHTS), MIX_RULE)
-    return mixing.allot(measured, plan).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    allotted = mixing.allot(measured, mix_plan(measured))
+    return allotted.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def mix_plan(measured: DataFrame) -> DataFrame:
+    return mixing.plan_mix(measured, mixing.cycled_weights(measured, SOURCE_WEIGHTS), MIX_RULE)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +106,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(toxicity.score_toxicity(documents, model), TOXIC_FROM)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document holds a benchmark item, verbatim or lightly edited, and which."""
+    documents = read_table(spark, data_dir, "documents")
+    matches = decontamination.benchmark_matches(documents, read_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(documents, matches)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be good prose, from a model that never saw the held-out quarter's labels."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
