@@ -129,8 +129,8 @@ def _weighted_shingles(benchmark: DataFrame) -> DataFrame:
     items = materialize(items.drop("text"), "items")
     n_items = items.count()
     placed = items.selectExpr("item", "item_id", "posexplode(shingles) AS (place, shingle)")
-    weights = summarize(placed, ["shingle"], weight=f"ln(1 + {n_items} / count(DISTINCT item))")
-    return materialize(extend(look_up(placed, weights, ["shingle"], "inner"), rarest=f"ln(1 + {n_items})"), "shingles")
+    weights = summarize(placed, ["shingle"], weight=f"ln({n_items + 1} / count(DISTINCT item))")
+    return materialize(extend(look_up(placed, weights, ["shingle"], "inner"), rarest=f"ln({n_items + 1})"), "shingles")
 
 
 class _ItemIndex:
@@ -159,10 +159,9 @@ class _ItemIndex:
         shingled = _Shingled(texts)
         best: dict[tuple[int, int], tuple[int, int, float]] = {}
         for text, item, origin in self._alignments(shingled):
-            so_far = best[text, item][-1] if (text, item) in best else 0
-            if so_far < 1:
-                first = max(origin, shingled.bounds[text])
-                end = min(origin + self.bounds[item + 1] - self.bounds[item], shingled.bounds[text + 1])
+            for first, end in self._passages(shingled, text, item, origin):
+                if (so_far := best[text, item][-1] if (text, item) in best else 0) == 1:
+                    break
                 similarity = self._similarity(item, shingled.hashes[first:end])
                 if similarity > so_far and similarity >= self.matching.threshold:
                     best[text, item] = *shingled.code_points(text, first, end), similarity
@@ -186,6 +185,18 @@ class _ItemIndex:
             origins = in_text - (in_item - self.bounds[items])
             yield from np.unique(np.column_stack([texts, items, origins]), axis=0).tolist()
 
+    def _passages(self, shingled: _Shingled, text: int, item: int, origin: int) -> Iterator[np.ndarray]:
+        """The item-sized passage from ``origin``, then again moved to where its shared shingles line up.
+
+        After edits, the only window within the radius may be one that is a few words off.
+        """
+        own, limits = self.hashes[self.bounds[item] : self.bounds[item + 1]], shingled.bounds[text : text + 2]
+        passage = np.array([origin, origin + len(own)])
+        yield (inside := passage.clip(*limits))
+        _, in_item, in_text = np.intersect1d(own, shingled.hashes[slice(*inside)], return_indices=True)
+        if len(in_item) and (shift := int(np.median(inside[0] + in_text - in_item)) - origin):
+            yield (passage + shift).clip(*limits)
+
     def _similarity(self, item: int, passage: np.ndarray) -> float:
         """Weighted Jaccard similarity. A shingle that the item lacks weighs as much as the rarest."""
         own = slice(self.bounds[item], self.bounds[item + 1])
