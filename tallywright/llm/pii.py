@@ -38,8 +38,9 @@ EM_ROUNDS = 100
 
 FEATURE_SLOTS = 1 << 16
 EPOCHS = 40
-HIDDEN_VOTE_SHARE = 0.3
-PENALTY = 5.0
+LEARNING_RATE = 0.2
+SILENCED_SHARE = 0.3
+PENALTY = 1.0
 
 _SHAPE_CLASSES = ((re.compile(r"[^\W\d]+"), "a"), (re.compile(r"\d"), "0"))
 
@@ -75,9 +76,10 @@ def fit_span_classifier(documents: DataFrame, sample_rows: int = 30_000) -> Span
         return kinds, bases, list(map(_votes, found)), list(map(_features, found))
 
     fields = "kind string, base boolean, votes array<int>, features array<int>"
-    voted = materialize(map_texts(documents.select("text"), "text", fields, described), "votes")
+    voted = map_texts(documents.select("text"), "text", fields, described)
+    voted = materialize(summarize(voted, voted.columns, n="count(*)"), "votes")
     # A kind has at most 2 x 3^labelers patterns, whatever the size of the corpus.
-    patterns = sorted(summarize(voted, ["kind", "base", "votes"], n="count(*)").collect())
+    patterns = sorted(summarize(voted, ["kind", "base", "votes"], n="sum(n)").collect())
     models = {
         kind: fit_label_model([row for row in patterns if row.kind == kind], len(labelers))
         for kind, labelers in LABELERS.items()
@@ -85,7 +87,7 @@ def fit_span_classifier(documents: DataFrame, sample_rows: int = 30_000) -> Span
     return SpanClassifier(models, _fit_weights(sorted(bounded_sample(voted, sample_rows, "kind").collect()), models))
 
 
-def find_personal_data(documents: DataFrame, classifier: SpanClassifier, threshold: float = 0.5) -> DataFrame:
+def find_personal_data(documents: DataFrame, classifier: SpanClassifier, threshold: float = 0.7) -> DataFrame:
     """Add ``spans``: kind, start and end in code points, whether it is a base span, and its probability.
 
     Spans are ordered by start, then as in ``KINDS``. Base spans of different kinds may overlap; an added span overlaps
@@ -105,7 +107,10 @@ def fit_label_model(patterns: Sequence[Row], n_labelers: int) -> LabelModel:
     counts, base = np.array([row.n for row in patterns]), np.array([row.base for row in patterns], bool)
     classes, outcomes = PRIOR_CLASSES, np.repeat(PRIOR_VOTES[:, None], n_labelers, axis=1)
     for _ in range(EM_ROUNDS):
-        model = LabelModel(float(np.log(classes[1] / classes[0])), np.log(outcomes[1] / outcomes[0]))
+        # A labeler may turn out useless, but its vote never counts against its own side.
+        silent, yes, no = np.log(outcomes[1] / outcomes[0]).T
+        evidence = np.column_stack([silent, np.maximum(yes, silent), np.minimum(no, silent)])
+        model = LabelModel(float(np.log(classes[1] / classes[0])), evidence)
         true = np.where(base, 1, sigmoid(model.prior + model.weigh(votes).sum(axis=1)))
         expected = np.stack([1 - true, true]) * counts
         classes = expected.sum(axis=1) + PRIOR_CANDIDATES * PRIOR_CLASSES
@@ -129,23 +134,28 @@ def _features(candidate: Candidate) -> list[int]:
 
 
 def _fit_weights(sample: Sequence[Row], models: dict[str, LabelModel]) -> np.ndarray:
-    """Logistic regression on soft labels. Votes are hidden at random, so the features learn to stand in for them."""
+    """Logistic regression on soft labels, in which repeats of a candidate count logarithmically.
+
+    Labelers are silenced at random, so that the features learn to stand in for them.
+    """
     weights, squares = np.zeros(FEATURE_SLOTS), np.ones(FEATURE_SLOTS)
     if not sample:
         return weights
-    evidence = np.zeros((len(sample), max(map(len, LABELERS.values()))))
-    for weighed, row in zip(evidence, sample, strict=True):
-        weighed[: len(row.votes)] = models[row.kind].weigh(row.votes)
+    voting, silent = np.zeros((2, len(sample), max(map(len, LABELERS.values()))))
+    for number, row in enumerate(sample):
+        voting[number, : len(row.votes)] = models[row.kind].weigh(row.votes)
+        silent[number, : len(row.votes)] = models[row.kind].evidence[:, 0]
     priors, features = np.array([models[row.kind].prior for row in sample]), np.array([row.features for row in sample])
-    targets = np.where([row.base for row in sample], 1, sigmoid(priors + evidence.sum(axis=1)))
+    targets = np.where([row.base for row in sample], 1, sigmoid(priors + voting.sum(axis=1)))
+    importance = 1 + np.log([row.n for row in sample])
 
     random = np.random.default_rng(0)
     for _ in range(EPOCHS):
-        shown = evidence * (random.random(evidence.shape) > HIDDEN_VOTE_SHARE)
-        errors = targets - sigmoid(priors + shown.sum(axis=1) + weights[features].sum(axis=1))
+        heard = np.where(random.random(voting.shape) < SILENCED_SHARE, silent, voting)
+        errors = importance * (targets - sigmoid(priors + heard.sum(axis=1) + weights[features].sum(axis=1)))
         gradient = np.bincount(features.ravel(), errors.repeat(features.shape[1]), FEATURE_SLOTS) - PENALTY * weights
         squares += gradient**2
-        weights += 0.2 * gradient / np.sqrt(squares)
+        weights += LEARNING_RATE * gradient / np.sqrt(squares)
     return weights
 
 
