@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.llm.arrays import distinct_lists, owners, positions_in, reduce_lists, sums
-from tallywright.llm.batches import Columns, annotate, as_lists, as_rows, from_rows, map_texts
+from tallywright.llm.batches import Columns, annotate, as_rows, from_rows, map_texts
 from tallywright.llm.boosting import BoostedTrees, fit_trees
 from tallywright.llm.text import Characters, hash_spans, is_word_character, shingles
 from tallywright.llm.training import binary_labels, bounded_sample
