@@ -5,6 +5,7 @@ Each export writes into a new folder and returns where its datasets lie, ready t
 
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tallywright.diagnosis.flu import nested_series
 from tallywright.diagnosis.marts import AGE_GROUPS
 from tallywright.diagnosis.tables import Diagnosis
 from tallywright.functions.labels import ordinal
-from tallywright.functions.literals import literal, literal_array, one_of
+from tallywright.functions.literals import literal, literal_array
 from tallywright.operators import encoding
 from tallywright.operators.frames import ascending, descending, extend, project, summarize
 from tallywright.operators.joins import look_up
@@ -21,7 +22,7 @@ from tallywright.operators.ranking import number_chunks
 from tallywright.retail.findings import SEVERITIES
 from tallywright.retail.tables import Retail
 from tallywright.session import in_parallel
-from tallywright.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
+from tallywright.sources.single_files import write_one_csv_each
 
 DASHBOARD_DATASETS = (
     "school_dimension",
@@ -57,8 +58,8 @@ EXCEPTION_COLUMNS = {
     "is_timing": "BOOLEAN",
 }
 
-# About as many lines as a spreadsheet opens.
-MAX_LINES_PER_FILE = 1_000_000
+# Spark's default null marker is the empty string, which would turn quoted empty text into null as well.
+_READ_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": True, "nullValue": uuid4().hex}
 
 
 def _write_all(spark: SparkSession, folder: str, writers: Mapping[str, Callable[[str, str], None]]) -> dict[str, str]:
@@ -146,35 +147,21 @@ def export_weekly_report(tables: Retail, folder: str) -> dict[str, str]:
     return _write_all(tables.spark, folder, writers)
 
 
-def write_exception_files(exceptions: DataFrame, location: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
-    """Write one ordered CSV file into a ``week_start=<date>`` folder for each week that has exceptions.
-
-    A week with more than ``max_lines`` is written by many tasks instead, as files whose names give their order.
-    """
+def write_exception_files(exceptions: DataFrame, location: str) -> None:
+    """Write one ordered ``week_start=<date>/exceptions.csv`` for each week that has exceptions."""
     order = [
         *ascending("is_timing", ordinal("severity", SEVERITIES)),
         *descending("amount"),
         *ascending("exception_id", "check_name", "business_date", "store", "department"),
     ]
-
-    def write(lines: DataFrame) -> None:
-        writer = lines.sortWithinPartitions("week_start", *order).write.partitionBy("week_start").mode("append")
-        writer.options(**WRITE_OPTIONS, maxRecordsPerFile=max_lines).csv(location)
-
     lines = exceptions.selectExpr("week_start", *EXCEPTION_COLUMNS)
-    sizes = summarize(lines, ["week_start"], lines="count(*)")
-    long_weeks = [week.week_start for week in sizes.where(f"lines > {max_lines}").collect()]
-    is_long = one_of("week_start", long_weeks)
-    write(lines.where(f"NOT {is_long}").repartition("week_start"))
-    if long_weeks:
-        spread = extend(lines.where(is_long), split="spark_partition_id()")
-        write(spread.repartitionByRange("week_start", *order, "split").drop("split"))
+    write_one_csv_each(lines, "week_start", order, location, "exceptions.csv")
 
 
 def read_exception_files(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the weekly CSV files, typed, with ``week_start`` and ``line_no`` within the week."""
     schema = ", ".join(f"{column} {data_type}" for column, data_type in EXCEPTION_COLUMNS.items())
-    lines = spark.read.schema(f"{schema}, week_start DATE").options(**READ_OPTIONS).csv(location)
+    lines = spark.read.schema(f"{schema}, week_start DATE").options(**_READ_OPTIONS).csv(location)
     # Each file is read whole and in order by one task, so its lines get consecutive serial numbers.
     placed = extend(lines, _chunk="_metadata.file_name", _serial="monotonically_increasing_id()")
     return number_chunks(placed, "line_no", ["week_start"]).selectExpr("week_start", "line_no", *EXCEPTION_COLUMNS)

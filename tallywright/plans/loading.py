@@ -16,11 +16,11 @@ from tallywright.operators.joins import look_up
 from tallywright.quality.extracts import per_column
 from tallywright.retail.staging import SYSTEM_CODES, store_dimension
 from tallywright.session import in_parallel
-from tallywright.sources.csv_files import BadExtract, plain_name, read_extract
+from tallywright.sources.csv_files import BadExtract, plain_name, read_extract, refusing_bad_records
 from tallywright.sources.files import Folder
 from tallywright.sources.raw import RawTables
 from tallywright.sources.releases import Releases
-from tallywright.sources.schemas import Reader
+from tallywright.sources.schemas import NESTED_LISTS, Reader
 from tallywright.sources.scratch import store
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,9 @@ REFERENCE = "reference"
 def load_extracts(spark: SparkSession, domain: str, folder: str, warehouse: str) -> dict[str, DataFrame]:
     """Replace one raw table of a domain for each CSV extract in a folder, and return the new tables.
 
-    Each ``*.csv`` becomes an all-text table of that name with a ``_load_ts`` column. The tables are
-    published together under ``<warehouse>/raw/<domain>``, so one bad file leaves all earlier ones in place.
+    Each ``*.csv`` becomes an all-text table of that name with a ``_load_ts`` column; lists whose order matters,
+    such as the price book, also get ``_load_order``. The tables are published together under
+    ``<warehouse>/raw/<domain>``, so one bad file leaves all earlier ones in place.
     """
     extracts = Folder(spark, folder)
     names = extracts.names("*.[cC][sS][vV]")
@@ -49,8 +50,9 @@ def load_extracts(spark: SparkSession, domain: str, folder: str, warehouse: str)
     loaded_at = F.lit(datetime.now(timezone.utc))
 
     def load(table: str) -> DataFrame:
-        rows = read_extract(spark, extracts, files[table])
-        return store(rows.select("*", loaded_at.alias(LOAD_TIME)), locations[table])
+        rows = read_extract(spark, extracts, files[table], ordered=table in NESTED_LISTS)
+        with refusing_bad_records():
+            return store(rows.select("*", loaded_at.alias(LOAD_TIME)), locations[table])
 
     tables = dict(zip(files, in_parallel(spark, load, files), strict=True))
     before = releases.current()
@@ -141,7 +143,8 @@ def load_reference_lists(spark: SparkSession, folder: str, warehouse: str) -> di
         declared = REFERENCE_TABLES[name]
         text = RawTables.from_frames(spark, {name: read_extract(spark, files, f"{name}.csv")})[declared.source]
         typed = {column: F.expr(read(column)) for column, read in declared.types.items()}
-        return store(text.withColumns(typed), f"{run}/{name}")
+        with refusing_bad_records():
+            return store(text.withColumns(typed), f"{run}/{name}")
 
     tables = dict(zip(REFERENCE_TABLES, in_parallel(spark, load, REFERENCE_TABLES), strict=True))
     derived = {"store_dimension": store_dimension(tables["store_xref"]), "key_problems": _key_problems(tables)}

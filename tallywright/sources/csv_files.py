@@ -1,85 +1,153 @@
-"""Reading and writing CSV so that every value survives.
+"""Reading CSV so that every value survives, or the load fails.
 
-The dialect is RFC 4180 in UTF-8. An unquoted empty field is null and a quoted one is empty text. The one
-known loss is that Spark's parser may drop a NUL character inside quotes.
+The dialect is RFC 4180 in UTF-8, and each record may end in LF or CRLF. An unquoted empty field is null and a
+quoted one is empty text. Spark's own CSV source skips blank lines, drops NUL characters and lets an unclosed quote
+swallow the rest of a file, and it gives a file with line breaks in its values to a single task. So files are read as
+plain lines, which any number of tasks can share, and the lines are joined and split with built-in expressions.
 """
 
 import csv
-import io
 import re
-from typing import NamedTuple
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
+from tallywright.functions.literals import literal
+from tallywright.operators.frames import ascending, extend, project, stack, summarize
+from tallywright.operators.joins import look_up
+from tallywright.operators.ranking import number_chunks, number_rows
 from tallywright.sources.files import Folder
+from tallywright.sources.scratch import materialize
 
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Spark's default null marker is the empty string, which would turn quoted empty text into null as well.
-READ_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": True, "nullValue": uuid4().hex}
+LOAD_ORDER = "_load_order"
 
-# A single file larger than this is worth an extra pass to learn whether several tasks can share it.
-SPLIT_FROM_BYTES = 128 << 20
-_HEADER_BYTES = 64 << 10
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^,"]*+)'
+_OPENS_A_VALUE = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+# Only the first and the last line of a record that spans lines have an odd number of quotes.
+_HAS_ODD_QUOTES = """contains(text, '"') AND (octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
+_BAD_RECORD = "has a record that is not UTF-8, is wrongly quoted or has the wrong number of fields"
 
 
 class BadExtract(ValueError):
     """A folder or file cannot be loaded as it is."""
 
 
-class Header(NamedTuple):
-    names: list[str]
-    line_end: str
-
-
 def plain_name(name: str) -> str:
     """A table or column name in lower case, with an underscore for anything but a letter or digit."""
     return re.sub(r"\W", "_", name.lower())
 
 
-def read_extract(spark: SparkSession, folder: Folder, name: str, split_from: int = SPLIT_FROM_BYTES) -> DataFrame:
+def read_extract(spark: SparkSession, folder: Folder, name: str, ordered: bool = False) -> DataFrame:
     """A CSV file, or a folder of parts with one header, as all-text columns under :func:`plain_name` names.
 
-    Reading all columns fails on a row with the wrong number of fields or a part with another header.
+    A bad record fails the job that reads it; see :func:`refusing_bad_records`. If ``ordered``, the column
+    ``LOAD_ORDER`` sorts the rows as they were delivered: by part, with 2 before 10, and then by line.
+    """
+    source = folder / name
+    parts = len(folder.names(f"{_glob_escape(name)}/[!_.]*")) or 1
+    lines = project(
+        spark.read.text(_glob_escape(source), lineSep="\n"),
+        text="value",
+        part="_metadata.file_name",
+        split="_metadata.file_block_start",
+        line="monotonically_increasing_id()",
+    )
+    headers, records = _single_line_records(lines, parts) or _assembled_records(lines, parts, source)
+    columns = _column_names(headers, source)
+    values = {column: _value(f"_fields[{place}]") for place, column in enumerate(columns)}
+    if ordered:
+        padded = rf"regexp_replace(regexp_replace(_at.part, '([0-9]+)', '{'0' * 20}$1'), '0*([0-9]{{20}})', '$1')"
+        values[LOAD_ORDER] = f"struct({padded} AS part, _at.split, _at.line)"
+    complaint = f"concat({literal(f'<{source} (')}, _at.part, {literal(f')> {_BAD_RECORD}')})"
+    split = project(records, _found=_fields(), _at="struct(part, split, line)")
+    checked = project(split, "_at", _fields=f"if(size(_found) = {len(columns)}, _found, raise_error({complaint}))")
+    return project(checked, **values)
+
+
+@contextmanager
+def refusing_bad_records() -> Iterator[None]:
+    """Turn the failure of a job that met a bad record into :class:`BadExtract`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if complaint := re.search(f"<(.*)> {_BAD_RECORD}", str(error)):
+            raise BadExtract(f"{complaint[1]} {_BAD_RECORD}") from error
+        raise
+
+
+def _single_line_records(lines: DataFrame, parts: int) -> tuple[list[str], DataFrame] | None:
+    """The header and the records, if no value spans lines and the header line stands only atop each part.
+
+    Nothing then has to be numbered or joined, and the load is a plain scan.
     """
-    part = folder.last_name(f"{_glob_escape(name)}/[!_.]*")
-    header = _read_header(folder, f"{name}/{part}" if part else name)
-    columns = [plain_name(column) for column in header.names]
-    if not all(columns) or len(set(columns)) < len(columns):
-        raise BadExtract(f"{folder / name} has empty or clashing column names: {header.names}")
-
-    location = _glob_escape(folder / name)
-    options = {**READ_OPTIONS, "enforceSchema": False, "lineSep": header.line_end}
-    if len(columns) > 1 and not part and folder.size(name) > split_from:
-        options["multiLine"] = _has_quoted_line_ends(spark, location, header.line_end)
-    schema = StructType([StructField(column, StringType()) for column in header.names])
-    rows = spark.read.schema(schema).options(**options).csv(location).toDF(*columns)
-    return rows if len(columns) > 1 else rows.union(_lone_nulls(spark, location, header.line_end))
-
-
-def _read_header(folder: Folder, name: str) -> Header:
-    start = folder.read(name, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    lines = io.StringIO(start, newline="")
-    names = next(csv.reader(lines), None)
-    if not names:
-        raise BadExtract(f"{folder / name} has no header")
-    return Header(names, "\r\n" if start[: lines.tell()].endswith("\r\n") else "\n")
-
-
-def _has_quoted_line_ends(spark: SparkSession, location: str, line_end: str) -> bool:
-    """Whether a value spans lines, which leaves some line with an odd number of quotes."""
-    lines = spark.read.text(location, lineSep=line_end)
-    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
-
-
-def _lone_nulls(spark: SparkSession, location: str, line_end: str) -> DataFrame:
-    """The null rows of a file with a single column. They are blank lines, which Spark's parser skips."""
-    blank = spark.read.text(location, lineSep=line_end).where("value = ''")
-    if not blank.isEmpty() and _has_quoted_line_ends(spark, location, line_end):
-        raise BadExtract(f"{location} has one column, and its nulls cannot be told from blank lines inside values")
-    return blank.selectExpr("CAST(NULL AS STRING)")
+    if not (first := lines.select("text").first()):
+        return None
+    marked = lines.withColumn("is_header", F.col("text") == first.text)
+    on_top = "min(line) FILTER (WHERE split = 0 AND is_header) <=> min(line) FILTER (WHERE split = 0)"
+    simple = f"count_if(is_header) = 1 AND {on_top} AND NOT any({_HAS_ODD_QUOTES})"
+    if sum(part.simple for part in summarize(marked, ["part"], simple=simple).collect()) < parts:
+        return None
+    return [first.text], marked.where("NOT is_header")
+
+
+def _assembled_records(lines: DataFrame, parts: int, source: str) -> tuple[list[str], DataFrame]:
+    """The distinct headers and the records, with the lines of each joined again whichever tasks read them."""
+    # Written down, because a second scan may split the files differently.
+    stored = materialize(project(lines, "part", "text", _chunk="split", _serial="line"), "lines")
+    numbered = number_chunks(stored, "line", ["part"])
+
+    ends = project(numbered.where(_HAS_ODD_QUOTES), "part", "line", opens=f"text RLIKE {literal(_OPENS_A_VALUE)}")
+    ends = number_rows(ends, "nth", ascending("line"), ["part"])
+    closed = "count(*) = 2 AND min_by(opens, line)"
+    spans = summarize(ends, ["part", "(nth + 1) DIV 2"], first="min(line)", last="max(line)", closed=closed)
+    if broken := spans.where("NOT closed").orderBy("part", "first").first():
+        raise BadExtract(f"{source} ({broken.part}) has a stray or unclosed quote in line {broken.first} or before")
+
+    members = project(spans, "part", "first", line="explode(sequence(first, last))")
+    placed = look_up(numbered, members, ["part", "line"])
+    whole = "array_join(sort_array(collect_list(struct(line, text))).text, '\\n')"
+    joined = summarize(placed.where("first IS NOT NULL"), ["part", "first"], text=whole, line="min(line)")
+    records = extend(stack([placed.where("first IS NULL"), joined]), split="0L")
+
+    headers = summarize(records.where("line = 1"), ["text"], parts="count(*)").collect()
+    if sum(header.parts for header in headers) < parts:
+        raise BadExtract(f"{source} has no header, or a part without one")
+    return [header.text for header in headers], records.where("line > 1")
+
+
+def _column_names(headers: list[str], source: str) -> list[str]:
+    try:
+        names, *others = ([plain_name(name) for name in next(csv.reader([text], strict=True))] for text in headers)
+    except csv.Error as error:
+        raise BadExtract(f"{source} has an unreadable header: {error}") from error
+    if any(other != names for other in others):
+        raise BadExtract(f"The parts of {source} have different headers")
+    if not names or not all(names) or len(set(names)) < len(names):
+        raise BadExtract(f"{source} has empty or clashing column names: {names}")
+    return names
+
+
+def _fields() -> str:
+    """The fields of a record, still in their quotes, or none if it is malformed."""
+    record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+    well_formed, next_field = rf"\A{_FIELD}(?:,{_FIELD})*+\z", rf"\G({_FIELD}),"
+    return f"""CASE WHEN NOT is_valid_utf8(text) THEN array()
+                    WHEN NOT contains(text, '"') THEN split({record}, ',')
+                    WHEN {record} RLIKE {literal(well_formed)}
+                        THEN regexp_extract_all({record} || ',', {literal(next_field)})
+                    ELSE array() END"""
+
+
+def _value(field: str) -> str:
+    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {unquoted}, nullif({field}, ''))"""
 
 
 def _glob_escape(path: str) -> str:

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -30,15 +31,18 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self, name: str) -> int:
-        """The length of a file in bytes."""
-        return self._fs.getFileStatus(self._path(self / name)).getLen()
+    def uri(self) -> str:
+        """The full address, for readers that do not know Hadoop's default file system or working folder."""
+        return self._fs.makeQualified(self._path(self.location)).toUri().toASCIIString()
 
-    def read(self, name: str, limit: int | None = None) -> bytes:
-        """The content of a small file, or the first ``limit`` bytes of any file."""
+    def make(self) -> None:
+        self._fs.mkdirs(self._path(self.location))
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path(self / name))
         try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -71,3 +75,11 @@ class Folder:
             yield location
         finally:
             self._fs.delete(made, True)
+
+
+def parquet_columns(spark: SparkSession, file_uri: str) -> list[str]:
+    """The columns that one Parquet file holds or that its ``name=value`` folders give it, without running a job."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(file_uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return [*map(schema.getFieldName, range(schema.getFieldCount())), *re.findall("/([^/=]+)=", file_uri)]

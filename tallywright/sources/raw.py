@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.functions.literals import literal
+from tallywright.sources.csv_files import LOAD_ORDER
+from tallywright.sources.files import parquet_columns
 from tallywright.sources.schemas import CODE_LISTS, NESTED_LISTS, SOURCES
 
 # Other names under which a table or a column is delivered when every source has its own flat file.
@@ -32,15 +34,24 @@ class RawTables:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "RawTables":
-        """The tables stored as ``<folder>/<table>.parquet``, with nested lists and stacked code lists."""
+        """The tables stored as ``<folder>/<table>.parquet``, with nested lists and stacked code lists.
+
+        The first and the last file of a table must have all its declared columns.
+        """
 
         def read(name: str) -> DataFrame:
             try:
-                return spark.read.schema(SOURCES[name].schema).parquet(f"{folder}/{name}.parquet")
+                rows = spark.read.schema(SOURCES[name].schema).parquet(f"{folder}/{name}.parquet")
             except AnalysisException as error:
                 if error.getCondition() == "PATH_NOT_FOUND":
                     raise MissingSource(f"{folder} has no {name}.parquet.") from error
                 raise
+            # Under a declared schema, Spark would read a missing column as nulls.
+            files = rows.inputFiles()
+            for file in {min(files), max(files)} if files else ():
+                if missing := set(SOURCES[name].columns).difference(map(str.lower, parquet_columns(spark, file))):
+                    raise MissingSource(f"The raw table {name} has no column {', '.join(sorted(missing))} in {file}.")
+            return rows
 
         return cls(spark, SOURCES.keys() - NESTED_LISTS.keys(), read)
 
@@ -78,7 +89,9 @@ class RawTables:
 
     def _entries(self, name: str) -> DataFrame:
         if name in self._delivered:
-            return self._read(name).selectExpr("*", "monotonically_increasing_id() AS entry_no")
+            rows = self._read(name)
+            order = LOAD_ORDER if LOAD_ORDER in rows.columns else "monotonically_increasing_id()"
+            return rows.selectExpr("*", f"{order} AS entry_no").drop(LOAD_ORDER)
         nested = NESTED_LISTS[name]
         entries = f"posexplode({nested.column}) AS (entry_no, entry)"
         exploded = self[nested.parent].selectExpr(*nested.parent_columns, entries)
@@ -108,4 +121,5 @@ def _conform(rows: DataFrame, table: str, types: Mapping[str, str], aliases: Map
             return f"from_json({source}, {literal(wanted)}, map('mode', 'FAILFAST'))"
         return f"try_cast({source} AS {wanted})"
 
-    return rows.selectExpr(*(f"{convert(column, wanted)} AS {column}" for column, wanted in types.items()))
+    converted = [f"{convert(column, wanted)} AS {column}" for column, wanted in types.items()]
+    return rows.selectExpr(*converted, *(found.keys() & {LOAD_ORDER}))

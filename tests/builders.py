@@ -1,8 +1,10 @@
 """Small hand-made inputs. All people, places and codes in them are made up for the tests."""
 
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +35,14 @@ def raw_tables(spark: SparkSession, **rows: Iterable) -> RawTables:
     return RawTables(spark, RAW_TABLES, lambda name: raw_frame(spark, name, rows.get(name, [])))
 
 
+def parquet_delivery(folder: Path, **rows: Iterable) -> str:
+    """The tables of :func:`raw_tables` as a folder of Parquet files."""
+    rows = {"lookups": LOOKUPS, "store_xref": STORES, "products": PRODUCTS, **rows}
+    for name in RAW_TABLES:
+        pq.write_table(arrow_table(SOURCES[name].schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns in ascending order with nulls first: tuples, or plain values for a single column."""
     found = [tuple(row) for row in rows.selectExpr(*columns).collect()]

@@ -1,13 +1,17 @@
+from collections import Counter
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallywright import cli
 from tallywright.plans import loading
+from tallywright.retail.tables import Retail
 from tallywright.sources.csv_files import BadExtract, read_extract
 from tallywright.sources.files import Folder
-from tallywright.sources.raw import MissingSource
+from tallywright.sources.raw import MissingSource, RawTables
 from tallywright.sources.releases import Releases
-from tests.builders import values
+from tests.builders import parquet_delivery, student, values
 from tests.clean_delivery import deliver
 
 # Awkward text, made up for the test.
@@ -19,7 +23,7 @@ def load(spark, folder, files):
     inbox.mkdir()
     for name, content in files.items():
         (inbox / name).parent.mkdir(exist_ok=True)
-        (inbox / name).write_bytes(content.encode())
+        (inbox / name).write_bytes(content.encode(errors="surrogateescape"))
     return loading.load_extracts(spark, "retail", str(inbox), f"{folder}/warehouse")
 
 
@@ -33,24 +37,35 @@ def test_every_value_survives_loading(spark, tmp_path, line_end):
     lines = ["\ufeffFirst,Unit Price ($)", *(f"{field},{field}" for field in fields * 2)]
     tables = load(spark, tmp_path, {"Odd [1].CSV": line_end.join(lines), "none.csv": "a,b\n"})
     assert tables["odd__1_"].columns == ["first", "unit_price____", "_load_ts"]
-    assert [tuple(row)[:2] for row in tables["odd__1_"].collect()] == [(text, text) for text in AWKWARD * 2]
+    assert Counter(tuple(row)[:2] for row in tables["odd__1_"].collect()) == {(text, text): 2 for text in AWKWARD}
     report = loading.load_report("retail", tables).where("position = 1")
     counts = values(report, "table_name", "row_count", "null_count", "empty_count")
     assert counts == [("none", 0, 0, 0), ("odd__1_", 28, 2, 2)]
 
 
-@pytest.mark.parametrize(
-    "line_end",
-    ["\n", pytest.param("\r\n", marks=pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops the NUL"))],
-)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_quoted_nul_character_survives_loading(spark, tmp_path, line_end):
     tables = load(spark, tmp_path, {"a.csv": f'x,y{line_end}"\0","\0"{line_end}'})
     assert values(tables["a"], "x", "y") == [("\0", "\0")]
 
 
 def test_a_blank_line_is_a_null_in_a_file_with_one_column(spark, tmp_path):
-    tables = load(spark, tmp_path, {"a.csv": 'x\n1\n\n""\n \n\n'})
+    tables = load(spark, tmp_path, {"a.csv": 'x\n1\n\n""\n \n\n', "b.csv": 'x\n"two\n\nparagraphs"\n\n'})
     assert values(tables["a"], "x") == [None, None, "", " ", "1"]
+    assert values(tables["b"], "x") == [None, "two\n\nparagraphs"]
+
+
+def test_line_ends_may_be_mixed_and_a_header_may_be_long_broken_or_repeated(spark, tmp_path):
+    files = {
+        "mixed.csv": 'x,y\n1,2\r\n3,"4\r"\r\n5,\r\n',
+        "long.csv": f'"two\nlines",{"y" * 70_000}\n1,2\n',
+        "repeated.csv/1.csv": "x,y\nx,y\n",
+        "repeated.csv/2.csv": '"x","y"\r\n1,2',
+    }
+    tables = load(spark, tmp_path, files)
+    assert values(tables["mixed"], "x", "y") == [("1", "2"), ("3", "4\r"), ("5", None)]
+    assert [len(column) for column in tables["long"].columns] == [9, 70_000, 8]
+    assert values(tables["repeated"], "x", "y") == [("1", "2"), ("x", "y")]
 
 
 def test_a_rerun_replaces_the_tables_and_stamps_them_alike(spark, tmp_path):
@@ -68,14 +83,21 @@ def test_a_rerun_replaces_the_tables_and_stamps_them_alike(spark, tmp_path):
         {"b.csv": "x,y\n1\n"},
         {"b.csv": "x,y\n1,2,3\n"},
         {"b.csv": ""},
-        {"b.csv": 'x\n"two\n\nparagraphs"\n\n'},
+        {"b.csv": "x,y\n1,2\n\n3,4\n"},
+        {"b.csv": "x,y\n1,2\n   \n3,4\n"},
+        {"b.csv": 'x,y\n1,"abc\n2,3\n4,5\n'},
+        {"b.csv": 'x,y\n1,"a\nb"\n2,"cut in the mid'},
+        {"b.csv": 'x,y\n1,5" pipe\n2,7" pipe\n'},
+        {"b.csv": 'x,y\n1,"a"b\n'},
+        {"b.csv": "x,y\n1,\udcff\n"},
+        {"b.csv/1.csv": "x,y\n1,2\n", "b.csv/2.csv": ""},
         {"b.csv": "a b,A_B\n"},
         {"b.csv/1.csv": "x,y\n", "b.csv/2.csv": "y,x\n"},
     ],
 )
 def test_one_bad_file_leaves_all_earlier_tables_in_place(spark, tmp_path, bad):
     load(spark, tmp_path, {"a.csv": "x,y\n1,1\n"})
-    with pytest.raises(Exception, match=r"b\.csv"):
+    with pytest.raises(BadExtract, match=r"b\.csv"):
         load(spark, tmp_path, {"a.csv": "x,y\n2,2\n", **bad})
     assert {name: values(rows, "x") for name, rows in published(spark, tmp_path).items()} == {"a": ["1"]}
 
@@ -85,13 +107,25 @@ def test_a_folder_without_extracts_is_an_error(spark, tmp_path):
         load(spark, tmp_path, {"notes.txt": "x"})
 
 
-@pytest.mark.parametrize(("note", "shared"), [('"a ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_shared_among_tasks_unless_a_value_spans_lines(spark, tmp_path, configure, note, shared):
+@pytest.mark.parametrize("note", ['a "b"', 'a\n"b",c\n\nd', "1,2\n" * 600], ids=["one line", "a few", "several splits"])
+def test_one_file_is_shared_among_tasks_wherever_its_values_break(spark, tmp_path, configure, note):
+    count, quoted = 12_000 // (len(note) + 8), note.replace('"', '""')
+    (tmp_path / "big.csv").write_text("n,note\n" + "".join(f'{n},"{quoted}"\n{n},plain\n' for n in range(count)))
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    (tmp_path / "big.csv").write_text("n,note\n" + "".join(f"{n},{note}\n" for n in range(500)))
-    rows = read_extract(spark, Folder(spark, str(tmp_path)), "big.csv", split_from=1000)
-    assert (rows.rdd.getNumPartitions() > 1) == shared
-    assert values(rows, "int(n)") == list(range(500))
+    rows = read_extract(spark, Folder(spark, str(tmp_path)), "big.csv", ordered=True)
+    assert rows.rdd.getNumPartitions() > 4
+    in_order = [row[1:] for row in values(rows, "_load_order", "int(n)", "note")]
+    assert in_order == [(n, text) for n in range(count) for text in (note, "plain")]
+
+
+def test_the_last_price_of_a_date_wins_across_parts_of_any_size(spark, tmp_path):
+    def part(price, others):
+        return "sku,effective_date,price\n" + "8,2025-01-01,5.00\n" * others + f"7,2025-01-01,{price}\n"
+
+    files = {f"price_book.csv/{n}.csv": part(f"{n}.00", others) for n, others in ((1, 0), (2, 50), (10, 900))}
+    files["products.csv"] = "sku,description,category,unit_cost,list_price,auto_part_xref\n7,,,,,\n"
+    periods = Retail(RawTables.from_frames(spark, load(spark, tmp_path, files))).price_periods
+    assert values(periods, "int(sku)", "price") == [(7, 10), (8, 5)]
 
 
 def test_hand_kept_lists_are_typed_and_their_keys_checked(spark, tmp_path):
@@ -116,3 +150,12 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
     for name, missing in {"students": "last_name", "attendance_daily": "attendance_daily", "school": "schools"}.items():
         with pytest.raises(MissingSource, match=missing):
             raw[name]
+
+
+def test_a_parquet_table_without_a_column_is_refused_and_nothing_published(spark, tmp_path):
+    folder, roster = parquet_delivery(tmp_path, students=[student(1)]), tmp_path / "students.parquet"
+    pq.write_table(pq.read_table(roster).drop_columns("withdrawal_date"), roster)
+    with pytest.raises(MissingSource, match="withdrawal_date"):
+        RawTables.from_parquet(spark, folder)["students"]
+    assert cli.main(["build", "attendance", "--input", folder, "--output", f"{tmp_path}/out"]) == 4
+    assert not Releases(spark, f"{tmp_path}/out").locations()
