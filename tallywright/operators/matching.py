@@ -21,7 +21,8 @@ from tallywright.sources.scratch import materialize
 # Ship the one Python helper with the task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 200_000
+BLOCK_ROWS = 50_000
+_TILE_CELLS = 4096
 _ROW = ("pool", "slot", "item", "cents")
 
 
@@ -36,19 +37,60 @@ def pair_greedily(
     and accepting each whose rows are both still free. It has one row per paired ``item``, with its
     ``partner`` and ``residual_cents``.
 
-    The pairs are never listed. A pool of up to ``block_rows`` rows is settled in one task. A larger pool
-    sends one block per pass, always the rows that the order reaches next, until what is left fits.
+    The pairs are never listed. A pool of up to ``block_rows`` rows is settled in one task. From a larger one, exact
+    cancellations are taken by a join and the rest is cut into pieces that cannot compete, which are settled side by
+    side. Only a piece that is still too large sends one block per pass, always the rows that the order reaches next.
     """
     reach = int(tolerance * 100)
+    rows = project(rows, "slot", "item", "cents", pool="struct(pool AS given, 0L AS piece)")
     settled = []
-    while True:
-        crowded = summarize(rows, ["pool"], size="count(*)").where(f"size > {block_rows}")
-        if crowded.isEmpty():
-            return stack([*settled, _settle(extend(rows, reach=str(reach)), steps)])
-        fitting = extend(look_up(rows, crowded, ["pool"], "anti"), reach=str(reach))
-        hopeful = materialize(_with_best_gap(look_up(rows, crowded, ["pool"], "semi"), tolerance, steps), "gaps")
-        settled.append(_settle(stack([fitting, _next_block(hopeful, steps, block_rows)]), steps))
-        rows = materialize(look_up(hopeful, settled[-1], ["item"], "anti").selectExpr(*_ROW), "unpaired")
+    while not (crowded := _crowded(rows, block_rows)).isEmpty():
+        fitting, contested = (look_up(rows, crowded, ["pool"], how) for how in ("anti", "semi"))
+        if len(steps) == 1 and not settled:
+            settled.append(_exact_pairs(contested, steps[0]))
+            contested = look_up(contested, settled[0], ["item"], "anti")
+        pieces = _cut_into_pieces(materialize(_with_best_gap(contested, tolerance, steps), "gaps"), reach)
+        if (crowded := _crowded(pieces, block_rows)).isEmpty():
+            rows = stack([fitting, pieces.drop("gap")])
+            break
+        small, large = (look_up(pieces, crowded, ["pool"], how) for how in ("anti", "semi"))
+        whole = extend(stack([fitting, small.drop("gap")]), reach=str(reach))
+        settled.append(_settle(stack([whole, _next_block(large, steps, block_rows)]), steps))
+        rows = materialize(look_up(large, settled[-1], ["item"], "anti").selectExpr(*_ROW), "unpaired")
+    return stack([*settled, _settle(extend(rows, reach=str(reach)), steps)])
+
+
+def _crowded(rows: DataFrame, block_rows: int) -> DataFrame:
+    return summarize(rows, ["pool"], size="count(*)").where(f"size > {block_rows}")
+
+
+def _exact_pairs(rows: DataFrame, step: int) -> DataFrame:
+    """With a single step, the n-th negative row of an amount takes the n-th positive one that cancels it exactly."""
+    queue = ["pool", "meeting", "amount"]
+    queued = extend(rows, meeting=f"slot + if(cents < 0, {step}, 0)", amount="abs(cents)")
+    queued = number_rows(queued, "place", ascending("item"), [*queue, "cents"])
+    positives = project(queued.where("cents > 0"), *queue, "place", other="item")
+    pairs = look_up(queued.where("cents < 0"), positives, [*queue, "place"], "inner")
+    both_ways = pairs.selectExpr("stack(2, item, other, other, item) AS (item, partner)", "0L AS residual_cents")
+    return materialize(both_ways, "pairs")
+
+
+def _cut_into_pieces(rows: DataFrame, reach: int) -> DataFrame:
+    """Cut each pool wherever its sorted absolute amounts lie more than ``reach`` apart, as no pair spans such a gap.
+
+    Amounts are grouped in cells too narrow to hold a gap, and a piece is named after its first cell. That name is
+    carried along within tiles of cells, and then from tile to tile, so no task passes over a whole pool.
+    """
+    placed = extend(rows, cell=f"abs(cents) DIV {reach + 1}")
+    cells = summarize(placed, ["pool", "cell"], low="min(abs(cents))", high="max(abs(cents))")
+    cells = look_up(cells, project(cells, "pool", "cell + 1 AS cell", before="high"), ["pool", "cell"])
+    cells = extend(cells, tile=f"cell DIV {_TILE_CELLS}", start=f"if(low - before <= {reach}, NULL, cell)")
+    tiles = summarize(cells, ["pool", "tile"], last_start="max(start)")
+    earlier = "OVER (PARTITION BY pool ORDER BY tile ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    cells = look_up(cells, project(tiles, "pool", "tile", carried=f"max(last_start) {earlier}"), ["pool", "tile"])
+    piece = "coalesce(max(start) OVER (PARTITION BY pool, tile ORDER BY cell), carried)"
+    named = look_up(placed, project(cells, "pool", "cell", piece=piece), ["pool", "cell"])
+    return materialize(project(named, "slot", "item", "cents", "gap", pool="struct(pool.given, piece)"), "pieces")
 
 
 def _with_best_gap(rows: DataFrame, tolerance: Decimal, steps: Sequence[int]) -> DataFrame:
