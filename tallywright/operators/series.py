@@ -12,6 +12,9 @@ from tallywright.operators.joins import look_up
 OPEN_START = "DATE '0000-01-01'"
 OPEN_END = "DATE '9999-12-31'"
 
+_BUCKET_DAYS = 16
+_LONG_PERIOD_DAYS = 366
+
 # Shares and baselines are doubles; this keeps a share that equals its baseline from raising an alert.
 _NOISE = 1e-12
 
@@ -23,9 +26,23 @@ def validity_periods(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def in_force(rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Add to each row the columns of the period that has its key and covers its date, if there is one."""
-    covered = look_up(rows, periods, keys, where=f"{day} >= effective_from AND {day} <= effective_to")
-    return covered.drop("effective_from", "effective_to")
+    """Add to each row the columns of the period that has its key and covers its date, if there is one.
+
+    A row never walks through its key's whole history. Short periods, of which a key may have thousands, are joined on
+    the key and a bucket of days. Long ones, such as the two open-ended, would fill too many buckets, but a key has
+    room for only a few, so they are joined on the key alone.
+    """
+    payload = [column for column in periods.columns if column not in (*keys, "effective_from", "effective_to")]
+    is_long = f"datediff(effective_to, effective_from) >= {_LONG_PERIOD_DAYS}"
+    bucket = f"unix_date({{}}) DIV {_BUCKET_DAYS}".format
+    buckets = f"explode(sequence({bucket('effective_from')}, {bucket('effective_to')}))"
+    long = project(periods.where(is_long), *keys, _long="struct(*)")
+    short = project(periods.where(f"NOT {is_long}"), *keys, _short="struct(*)", _bucket=buckets)
+
+    covers = f"{day} >= {{0}}.effective_from AND {day} <= {{0}}.effective_to".format
+    rows = look_up(rows, long, keys, where=covers("_long"))
+    rows = look_up(rows, short, {**{key: key for key in keys}, "_bucket": bucket(day)}, where=covers("_short"))
+    return project(rows, "* EXCEPT (_long, _short)", **{name: f"nvl(_long.{name}, _short.{name})" for name in payload})
 
 
 def count_nearby(

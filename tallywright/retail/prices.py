@@ -35,20 +35,34 @@ def reconcile_products(priced_lines: DataFrame) -> DataFrame:
     Prices have no tolerance. Over- and undercharges net off in ``price_impact``.
     """
     off_price = "FILTER (WHERE off_price)"
-    return summarize(
+    # The maximum of a text would make Spark sort all lines, so the description is first only a key to hash.
+    described = summarize(
         priced_lines,
-        ["store_id", "sku", f"{monday_week('business_date')} AS week_start"],
-        item_description="max(item_description)",
-        in_product_master="bool_and(in_product_master)",
-        units="sum(qty)",
-        net_sales=total("line_amount"),
-        units_off_price=f"sum(qty) {off_price}",
-        first_date_off_price=f"min(business_date) {off_price}",
-        last_date_off_price=f"max(business_date) {off_price}",
-        price_charged=f"max(unit_price) {off_price}",
-        book_price=f"max(price) {off_price}",
-        price_impact=total_or_zero(_IMPACT, "off_price"),
-        match_status=_status("bool_and(in_product_master)", "bool_or(off_price)"),
+        ["store_id", "sku", f"{monday_week('business_date')} AS week_start", "item_description AS description"],
+        listed="bool_and(in_product_master)",
+        sold="sum(qty)",
+        sales=total("line_amount"),
+        sold_off=f"sum(qty) {off_price}",
+        first_off=f"min(business_date) {off_price}",
+        last_off=f"max(business_date) {off_price}",
+        charged=f"max(unit_price) {off_price}",
+        due=f"max(price) {off_price}",
+        impact=total(_IMPACT, "off_price"),
+    )
+    return summarize(
+        described,
+        ["store_id", "sku", "week_start"],
+        item_description="max(description)",
+        in_product_master="bool_and(listed)",
+        units="sum(sold)",
+        net_sales=total("sales"),
+        units_off_price="sum(sold_off)",
+        first_date_off_price="min(first_off)",
+        last_date_off_price="max(last_off)",
+        price_charged="max(charged)",
+        book_price="max(due)",
+        price_impact=total_or_zero("impact"),
+        match_status=_status("bool_and(listed)", "max(due) IS NOT NULL"),
     )
 
 

@@ -3,12 +3,13 @@
 import random
 from datetime import date
 from decimal import Decimal
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallywright.operators import matching
 from tallywright.operators.amounts import search_amounts
 from tallywright.operators.components import connected_components
 from tallywright.operators.duplicates import collapse_copies, earliest, flag_copies
@@ -17,7 +18,7 @@ from tallywright.operators.fuzzy import similar_texts
 from tallywright.operators.joins import look_up, pair_up
 from tallywright.operators.matching import greedy_partners, pair_greedily
 from tallywright.operators.ranking import number_rows
-from tallywright.operators.series import count_nearby
+from tallywright.operators.series import count_nearby, in_force, validity_periods
 from tests.builders import frame, values
 
 
@@ -133,6 +134,31 @@ def test_pools_that_exceed_a_block_are_paired_just_the_same(spark, steps, block_
     assert values(paired, "item", "partner") == sorted(pair_by_hand(rows, steps, 2).items())
 
 
+@pytest.mark.parametrize("pairs", [30, 3000])
+def test_pairs_that_do_not_compete_take_one_pass_of_tiny_tasks_however_many(spark, monkeypatch, pairs):
+    largest_pools, settle = [], matching._settle
+
+    def watched(rows, steps):
+        largest_pools.append(max(values(rows.groupBy("pool").count(), "count")))
+        return settle(rows, steps)
+
+    monkeypatch.setattr(matching, "_settle", watched)
+    amounts = [cents for n in range(pairs) for cents in (-1000 - 317 * n, 1000 + 317 * n + n % 101)]
+    contenders = frame(spark, "item INT, cents BIGINT", enumerate(amounts)).selectExpr("*", "0 AS pool", "0 AS slot")
+    paired = pair_greedily(contenders, Decimal("1.00"), block_rows=20)
+    assert values(paired, "item", "partner") == [(item, item ^ 1) for item in range(2 * pairs)]
+    assert largest_pools == [2]
+
+
+def test_the_period_in_force_equals_a_range_join_for_short_and_long_periods(spark):
+    starts = accumulate([1, 1, 15, 16, 17, 40, 365, 366, 367, 368, 900, 1], initial=-60)
+    changes = frame(spark, "k INT, n INT", [(1, n) for n in starts] + [(2, 5)])
+    periods = validity_periods(changes.selectExpr("*", "date_from_unix_date(n) AS effective_from"), ["k"])
+    days = spark.range(-100, 2600).selectExpr("explode(array(1, 2, 3)) AS k", "date_from_unix_date(id) AS day")
+    covering = look_up(days, periods, ["k"], where="day BETWEEN effective_from AND effective_to")
+    assert values(in_force(days, periods, ["k"], "day"), "k", "day", "n") == values(covering, "k", "day", "n")
+
+
 def test_similar_texts_equal_comparing_all_pairs_at_every_length(spark):
     dice = random.Random(5)
 
