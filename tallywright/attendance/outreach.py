@@ -1,11 +1,15 @@
 """Patterns of absence that call for action before the year's totals show them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tallywright.functions.dates import sunday_week
+from tallywright.functions.literals import literal
 from tallywright.operators.frames import ALL, extend, project, summarize
 from tallywright.operators.joins import look_up
 from tallywright.operators.series import run_id
+from tallywright.sources.scratch import materialize
 
 
 def absence_spells(fact: DataFrame, days: DataFrame, min_days: int = 3) -> DataFrame:
@@ -27,13 +31,18 @@ def absence_spells(fact: DataFrame, days: DataFrame, min_days: int = 3) -> DataF
     return spells.where(f"school_days >= {min_days}").drop("spell")
 
 
-def missing_marks(fact: DataFrame, roster: DataFrame, days: DataFrame) -> DataFrame:
-    """The students who lack an accepted mark for some school day of their enrolment.
+def missing_marks(fact: DataFrame, roster: DataFrame, days: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The students who lack an accepted mark for some school day of their enrolment, up to and including ``as_of``.
 
-    Absence rates count only marked days, so these gaps can hide a student who has stopped coming.
+    Absence rates count only marked days, so these gaps can hide a student who has stopped coming. By default the
+    last day for which anyone has an accepted mark is taken, so that days yet to come are missing for nobody.
     """
+    if as_of:
+        fact = fact.where(f"attendance_date <= {literal(as_of)}")
     marked = summarize(fact, ["student_id"], days="count(DISTINCT attendance_date)", last="max(attendance_date)")
-    calendar = days.selectExpr("collect_list(attendance_date)").scalar()
+    marked = materialize(marked, "marked_days")
+    as_of = as_of or marked.selectExpr("max(last)").first()[0]
+    calendar = days.where(f"attendance_date <= {literal(as_of)}").selectExpr("collect_list(attendance_date)").scalar()
     enrolled = "day -> (day < enrollment_date OR day > withdrawal_date) IS NOT TRUE"
     students = project(
         look_up(roster, marked, ["student_id"]).withColumn("calendar", calendar),

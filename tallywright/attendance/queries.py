@@ -1,5 +1,7 @@
 """Attendance questions, answered straight from a folder of raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.attendance import dashboard, outreach
@@ -87,10 +89,10 @@ def absence_spells(spark: SparkSession, data_dir: str, min_days: int = 3) -> Dat
     return outreach.absence_spells(tables.attendance_daily_fact, tables.school_days, min_days)
 
 
-def attendance_missing_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Students with school days for which no accepted mark exists."""
+def attendance_missing_marks(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Students with school days so far for which no accepted mark exists."""
     tables = Attendance.read(spark, data_dir)
-    return outreach.missing_marks(tables.attendance_daily_fact, tables.student_roster_clean, tables.school_days)
+    return outreach.missing_marks(tables.attendance_daily_fact, tables.student_roster_clean, tables.school_days, as_of)
 
 
 def absence_vs_flu(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ WITH due AS (
     FROM student_roster_clean, days_in_session
     WHERE attendance_date >= coalesce(enrollment_date, attendance_date)
       AND attendance_date <= coalesce(withdrawal_date, attendance_date)
+      AND attendance_date <= (SELECT max(attendance_date) FROM attendance_daily_fact)
 ), marked AS (
     SELECT DISTINCT student_id, attendance_date, attendance_date AS marked_on FROM attendance_daily_fact
 )

@@ -73,5 +73,14 @@ def test_spells_run_across_weekends_but_not_across_unmarked_school_days(spark):
     fact, days = tables.attendance_daily_fact, tables.school_days
     assert outreach.absence_spells(fact, days).collect() == [(1, date(2025, 9, 4), date(2025, 9, 8), 3, 1)]
     assert values(outreach.absence_spells(fact, days, min_days=2), "school_days") == [2, 3]
-    gaps = outreach.missing_marks(fact, tables.student_roster_clean, days)
+    gaps = outreach.missing_marks(fact, tables.student_roster_clean, days, as_of=date(2025, 9, 30))
     assert gaps.collect() == [(1, "SC1", 10, 5, 5, date(2025, 9, 11))]
+
+
+def test_in_mid_year_only_a_student_who_stopped_coming_lacks_marks(spark):
+    marks = [*(mark(1, day) for day in SCHOOL_DAYS[:10]), *(mark(2, day) for day in SCHOOL_DAYS[:4])]
+    tables = attendance(spark, [student(1), student(2), student(3, enrollment_date="2025-09-22")], marks)
+    fact, *lists = tables.together("attendance_daily_fact", "student_roster_clean", "school_days")
+    assert outreach.missing_marks(fact, *lists).collect() == [(2, "SC1", 10, 4, 6, date(2025, 9, 4))]
+    assert outreach.missing_marks(fact, *lists, as_of=date(2025, 9, 3)).isEmpty()
+    assert outreach.missing_marks(fact.limit(0), *lists).isEmpty()
