@@ -1,19 +1,28 @@
 """Merging a delivery into a stored table exactly once.
 
-A merge rewrites only the partitions that the delivery touches, into a new folder, and then publishes a
-release that lists them beside the untouched ones and names the delivery. Until then readers see the table
-as it was, and a merge that was stopped is simply run again.
+A merge writes what the delivery changes into a new folder, and then publishes a release that lists it beside the
+untouched folders and names the delivery. Until then readers see the table as it was, and a merge that was stopped is
+simply run again.
+
+Each finished merge also leaves a receipt, an empty file whose name tells the delivery, the run and its logs. One
+listing thus answers what would otherwise take opening every manifest.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
+from itertools import takewhile
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tallywright.operators.duplicates import first_per_key
 from tallywright.operators.frames import extend, stack
+from tallywright.operators.joins import look_up
 from tallywright.session import in_parallel
-from tallywright.sources.releases import NothingPublished, Releases
+from tallywright.sources.files import Folder
+from tallywright.sources.releases import Manifest, NothingPublished, Releases
 
 Transform = Callable[[DataFrame], DataFrame]
 Delivery = int | str
@@ -29,14 +38,28 @@ class MergeRule:
     """How a delivery's rows change a table.
 
     ``changes`` turns the rows into what is added to the table's rows, and ``combine`` reduces both together
-    to one row per key. ``partition`` is a whole-number expression over the key; without one, each merge
-    rewrites the whole table. Each of the ``logs`` selects rows to file away with the same commit.
+    to one row per key. Each of the ``logs`` selects rows to file away with the same commit.
+
+    What a merge writes depends on which of these the rule has:
+
+    * ``partition``, a whole-number expression over the key: the partitions that the delivery touches.
+    * ``key``, for deliveries that touch keys anywhere: the touched rows, as a layer over the older ones.
+    * Neither: the whole table.
     """
 
     changes: Transform
     combine: Transform
     partition: str | None = None
     logs: Mapping[str, Transform] = field(default_factory=dict)
+    key: Sequence[str] = ()
+
+
+class _Update(NamedTuple):
+    """What a merge writes as ``table``, the folders of the table after it, and its notes for the manifest."""
+
+    writer: DataFrameWriter
+    tables: Mapping[str, str]
+    notes: Mapping[str, Any]
 
 
 class MergedTable:
@@ -45,20 +68,23 @@ class MergedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._releases = Releases(spark, root)
+        self._receipts = Folder(spark, f"{self._releases.root}/receipts")
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
         release = self._releases.current()
         if "schema" not in release:
             raise NothingPublished(f"Nothing has been merged into {self._releases.root}")
-        return self._scan(release["tables"].values(), release["schema"])
+        if "key" not in release:
+            return self._scan(release["tables"].values(), release)
+        return _newest([self._scan([layer], release) for layer in release["tables"].values()], release["key"])
 
     def log(self, name: str) -> DataFrame:
         """The rows that all finished merges filed under this name."""
-        runs = [release["run"] for release in self._releases.history() if name in release["logs"]]
+        runs = [run for _, run, *logs in self._merges() if name in logs]
         if not runs:
             raise NothingPublished(f"No merge into {self._releases.root} has logged {name}")
-        return self.spark.read.parquet(*(f"{self._releases.root}/{run}/{name}" for run in runs))
+        return self.spark.read.parquet(*(f"{self._releases.root}/runs/{run}/{name}" for run in runs))
 
     def last_delivery(self) -> Delivery | None:
         """The delivery that was merged last, if any."""
@@ -66,33 +92,83 @@ class MergedTable:
 
     def has(self, delivery: Delivery) -> bool:
         """Whether this delivery was merged at any time."""
-        return any(release["delivery"] == delivery for release in self._releases.history())
+        return _digest(delivery) in (digest for digest, *_ in self._merges())
 
     def merge(self, delivery: Delivery, rows: DataFrame, rule: MergeRule) -> None:
         """Apply a delivery that the caller knows to be new. Its rows are read several times, so store them."""
         before, run = self._releases.current(), self._releases.new_run()
-        changes = rule.changes(rows)
-        touched = _partitions_of(changes, rule.partition)
-        if existing := [before["tables"][part] for part in touched if part in before["tables"]]:
-            changes = stack([changes, self._scan(existing, before["schema"])])
-        merged = rule.combine(changes)
-        writers = {name: select(rows).write for name, select in rule.logs.items()}
-        if rule.partition:
-            writers["table"] = extend(merged, part=rule.partition).write.partitionBy("part")
-        else:
-            writers["table"] = merged.write
+        update = (self._new_layer if rule.key else self._new_partitions)(rule.changes(rows), rule, before, run)
+        writers = {"table": update.writer, **{name: select(rows).write for name, select in rule.logs.items()}}
         in_parallel(self.spark, lambda name: writers[name].parquet(f"{run}/{name}"), writers)
         self._releases.publish(
-            {**before["tables"], **{part: f"{run}/{part}" for part in touched}},
+            update.tables,
             succeeding=before,
             delivery=delivery,
-            schema=merged.schema.jsonValue(),
             run=run.removeprefix(f"{self._releases.root}/"),
             logs=list(rule.logs),
+            **update.notes,
         )
+        for receipt in reversed(self._owed_receipts()):
+            self._receipts.create(receipt, b"")
+
+    def _new_partitions(self, changes: DataFrame, rule: MergeRule, before: Manifest, run: str) -> _Update:
+        touched = _partitions_of(changes, rule.partition)
+        if existing := [before["tables"][part] for part in touched if part in before["tables"]]:
+            changes = stack([changes, self._scan(existing, before)])
+        merged = rule.combine(changes)
+        writer = extend(merged, part=rule.partition).write.partitionBy("part") if rule.partition else merged.write
+        tables = {**before["tables"], **{part: f"{run}/{part}" for part in touched}}
+        return _Update(writer, tables, {"schema": merged.schema.jsonValue()})
+
+    def _new_layer(self, changes: DataFrame, rule: MergeRule, before: Manifest, run: str) -> _Update:
+        """The touched rows, and with them the newest layers up to twice their size.
+
+        Layers thus halve from old to new, so there are few, and a row is rewritten a logarithmic number of times.
+        """
+        touched = changes.select(*rule.key).distinct()
+        size, sizes = touched.count(), list(before.get("layer_sizes", []))
+        while sizes and sizes[-1] <= 2 * size:
+            size += sizes.pop()
+        staying = dict(list(before["tables"].items())[: len(sizes)])
+
+        def needed(name: str) -> DataFrame:
+            layer = self._scan([before["tables"][name]], before)
+            return look_up(layer, touched, rule.key, "semi", match_nulls=True) if name in staying else layer
+
+        if before["tables"]:
+            changes = stack([changes, _newest(list(map(needed, before["tables"])), rule.key)])
+        merged = rule.combine(changes)
+        notes = {"schema": merged.schema.jsonValue(), "key": list(rule.key), "layer_sizes": [*sizes, size]}
+        return _Update(merged.write, {**staying, f"layer-{len(sizes)}": f"{run}/table"}, notes)
+
+    def _merges(self) -> list[list[str]]:
+        """For each finished merge: its delivery's digest, its run, and the names of its logs."""
+        return [receipt.split(".") for receipt in {*self._owed_receipts(), *self._receipts.names("[!_.]*")}]
+
+    def _owed_receipts(self) -> list[str]:
+        """Those of the latest merges, newest first, that were stopped between publishing and leaving their receipt."""
+        receipts = (
+            ".".join([_digest(release["delivery"]), release["run"].removeprefix("runs/"), *release["logs"]])
+            for release in self._releases.history()
+        )
+        return list(takewhile(lambda receipt: not self._receipts.names(receipt), receipts))
+
+    def _scan(self, locations: Iterable[str], release: Manifest) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(release["schema"])).parquet(*locations)
+
+
+def _digest(delivery: Delivery) -> str:
+    return sha256(repr(delivery).encode()).hexdigest()[:32]
+
 
-    def _scan(self, locations: Iterable[str], schema: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*locations)
+def _newest(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last layer that has one. The oldest and largest layer is only filtered."""
+    oldest, *newer = layers
+    if not newer:
+        return oldest
+    aged = stack(extend(layer, _layer=str(number)) for number, layer in enumerate(newer))
+    recent = first_per_key(aged, key, ["_layer DESC"]).drop("_layer")
+    return stack([look_up(oldest, aged.select(*key), key, "anti", match_nulls=True), recent])
 
 
 def _partitions_of(changes: DataFrame, partition: str | None) -> list[str]:

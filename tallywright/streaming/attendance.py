@@ -75,5 +75,4 @@ def start_absence_tracking(
         return extend(students, **absence_rating("days_absent", "days_enrolled"))
 
     new_marks = sightings(clean_marks(feed), MARK_KEY).where("is_new")
-    # A day's feed touches nearly every student, so partitioning the table would save nothing.
-    return keep_merged(new_marks, MergeRule(new_days, add_up), output_dir, interval)
+    return keep_merged(new_marks, MergeRule(new_days, add_up, key=["student_id"]), output_dir, interval)

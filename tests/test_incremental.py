@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,10 +9,23 @@ from tallywright.diagnosis.tables import Diagnosis
 from tallywright.incremental.attendance import merge_marks
 from tallywright.incremental.cards import merge_run
 from tallywright.incremental.diagnosis import merge_visits
-from tallywright.incremental.merged import MergedTable
+from tallywright.incremental.merged import MergedTable, MergeRule
+from tallywright.operators.frames import summarize
+from tallywright.sources.files import Folder
 from tallywright.sources.releases import Releases
 from tests.builders import frame, mark, raw_frame, raw_tables, student, values, visit
 
+ADDING = MergeRule(
+    changes=lambda rows: rows,
+    combine=lambda rows: summarize(rows, ["k"], n="sum(n)"),
+    logs={"received": lambda rows: rows},
+    key=["k"],
+)
+
+
+def ones(spark, keys):
+    return frame(spark, "k INT, n BIGINT", [(key, 1) for key in keys])
+
 
 @pytest.mark.parametrize("order", [(1, 2, 1), (2, 1, 2)])
 def test_the_latest_valid_mark_wins_in_any_order_of_deliveries(spark, tmp_path, order):
@@ -62,3 +76,32 @@ def test_card_exceptions_are_followed_from_run_to_run(spark, tmp_path):
     states = [("a", "cleared"), ("b", "changed"), ("c", "unchanged"), ("d", "new")]
     assert values(table.read(), "exception_id", "state") == states
     assert table.log("without_id").count() == 1
+
+
+def test_a_small_delivery_writes_only_its_own_keys_and_layers_stay_few(spark, tmp_path):
+    table, releases, totals, layers = MergedTable(spark, str(tmp_path)), Releases(spark, str(tmp_path)), Counter(), []
+    for number, keys in enumerate([range(100), [7], [None], [7], [], [500, None], [8], range(60)]):
+        table.merge(number, ones(spark, keys), ADDING)
+        totals.update(keys)
+        assert dict(table.read().collect()) == totals and table.read().count() == len(totals)
+        layers.append(list(releases.locations().values()))
+    assert spark.read.parquet(layers[1][-1]).collect() == [(7, 2)]
+    assert len({folders[0] for folders in layers[:-1]}) == 1
+    assert max(map(len, layers)) <= 3 and len(layers[-1]) == 1
+
+
+def test_past_deliveries_are_known_without_opening_their_manifests_even_after_a_stop(spark, tmp_path, monkeypatch):
+    table = MergedTable(spark, str(tmp_path))
+    for delivery in ("a/b*", 2, "3"):
+        table.merge(delivery, ones(spark, [1]), ADDING)
+    with monkeypatch.context() as stopping:
+        stopping.setattr(table._receipts, "create", None)
+        with pytest.raises(TypeError):
+            table.merge(4, ones(spark, [1]), ADDING)
+    assert table.has(4)
+    table.merge(5, ones(spark, [1]), ADDING)
+
+    opened, read = set(), Folder.read
+    monkeypatch.setattr(Folder, "read", lambda folder, name: opened.add(name) or read(folder, name))
+    assert [table.has(delivery) for delivery in ("a/b*", 2, 3, 4, 5)] == [True, True, False, True, True]
+    assert table.log("received").count() == 5 and len(opened) == 1
