@@ -30,6 +30,7 @@ class Domain:
     """What a build of one domain reads, stores and tests.
 
     ``marts`` gives each mart the expression whose sum is its control total, of type ``total_type``.
+    ``extras`` are published beside the marts without a total of their own.
     ``kept`` tables are intermediate steps that are worth computing only once, but are not published.
     """
 
@@ -41,6 +42,7 @@ class Domain:
     checks: Sequence[Check]
     total_type: str = "BIGINT"
     kept: Sequence[str] = ()
+    extras: Sequence[str] = ()
 
 
 ATTENDANCE = Domain(
@@ -114,6 +116,7 @@ RETAIL = Domain(
     checks=(*suites.RETAIL_SOURCE_CHECKS, *suites.RETAIL_MART_CHECKS),
     total_type=TOTAL,
     kept=(*Retail.SHARED_STEPS, *Retail.MARGIN_STEPS, "weekly_tally"),
+    extras=("explained_exceptions",),
 )
 
 DOMAINS = {domain.name: domain for domain in (ATTENDANCE, DIAGNOSIS, RETAIL)}
@@ -139,14 +142,14 @@ def build(domain: Domain, raw: RawTables, folder: str) -> Build:
     """
     layers = {
         "staging": domain.staged,
-        "marts": domain.marts,
+        "marts": (*domain.marts, *domain.extras),
         "audit": ("control_totals", "check_results", "unreadable_values"),
     }
     locations = {name: f"{folder}/{layer}/{name}" for layer, names in layers.items() for name in names}
     tables = domain.tables(raw).keeping(*domain.kept).storing(locations)
 
     def control_totals() -> DataFrame:
-        tables.together(*domain.staged, *domain.marts)
+        tables.together(*domain.staged, *domain.marts, *domain.extras)
         return stack(
             project(
                 tables[mart],

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallywright.functions.formatting import date_text, money_text, sentence
 from tallywright.functions.labels import choose
 from tallywright.operators.frames import project
+from tallywright.operators.joins import look_up
 from tallywright.retail.findings import CARD_CHECK, CASH_CHECK, PARTS_CHECK, PRODUCT_CHECK, SALES_CHECK, exceptions
 from tallywright.retail.policy import RetailPolicy
 
@@ -39,8 +40,8 @@ WORDINGS = {
         "wrong_store": Wording(
             "Accounting (store coding)",
             "Revenue was posted to a different store.",
-            _SOLD_AND_BOOKED + "; the other {abs(difference):money} sits with store {counterpart_store}.",
-            "Transfer the amount back from store {counterpart_store}.",
+            _SOLD_AND_BOOKED + "; the other {abs(difference):money} sits with the store in {counterpart_city}.",
+            "Transfer the amount back from the store in {counterpart_city} ({counterpart_store}).",
         ),
         "wrong_department": Wording(
             "Accounting (account mapping)",
@@ -170,8 +171,11 @@ WORDINGS = {
 _CASES = {SALES_CHECK: "if(match_status = 'unexplained' AND difference > 0, 'unexplained_excess', match_status)"}
 
 
-def explained_exceptions(check: str, rows: DataFrame, policy: RetailPolicy) -> DataFrame:
+def explained_exceptions(check: str, rows: DataFrame, store_xref: DataFrame, policy: RetailPolicy) -> DataFrame:
     """The exceptions among the rows of one check, with the four fields of their wording."""
+    if check == SALES_CHECK:
+        cities = project(store_xref, "store_id", counterpart_city="city")
+        rows = look_up(rows, cities, {"store_id": "counterpart_store"})
     case, wordings = _CASES.get(check, "match_status"), WORDINGS[check]
     sentences = {
         field: choose(case, {status: sentence(getattr(words, field)) for status, words in wordings.items()})

@@ -60,13 +60,15 @@ class Retail(TableSet):
         """Replace the rows' ``store_no`` by ``store_id``."""
         return staging.located(rows, self.store_xref)
 
-    def _from_each_check(self, reduce: Callable[[str, DataFrame], DataFrame], matched_too: bool = False) -> DataFrame:
+    def _from_each_check(
+        self, reduce: Callable[[str, DataFrame], DataFrame], matched_too: bool = False, without: str | None = None
+    ) -> DataFrame:
         """Reduce the rows of each check, given with its name, to something small, and stack the results.
 
         A check that is not written itself has its result written, so that all five run at the same time
         instead of waiting for the slowest one's inputs.
         """
-        names = dict(findings.CHECK_TABLES)
+        names = {check: name for check, name in findings.CHECK_TABLES.items() if check != without}
         if not matched_too and not self.is_written("recon_product_master"):
             names[findings.PRODUCT_CHECK] = "product_problems"
 
@@ -291,8 +293,8 @@ class Retail(TableSet):
     @table
     def explained_exceptions(self) -> DataFrame:
         """The ledger with each exception's wording; ids may repeat, so the two cannot be joined later."""
-        explained = self._from_each_check(partial(explanations.explained_exceptions, policy=self.policy))
-        return findings.exception_ledger(explained, self.store_xref, *explanations.Wording._fields)
+        explain = partial(explanations.explained_exceptions, store_xref=self.store_xref, policy=self.policy)
+        return findings.exception_ledger(self._from_each_check(explain), self.store_xref, *explanations.Wording._fields)
 
     @table
     def weekly_tally(self) -> DataFrame:
@@ -306,6 +308,14 @@ class Retail(TableSet):
         """Without the matched items, unless those are being counted anyway."""
         return self.weekly_tally if self.is_written("weekly_tally") else findings.weekly_tally(self.exceptions)
 
+    @table
+    def department_tally(self) -> DataFrame:
+        """Without the cash check, whose exceptions belong to no one department, unless it is being run anyway."""
+        if self.is_written("weekly_tally") or self.is_written("exceptions"):
+            return self.exception_tally
+        found = self._from_each_check(partial(findings.exceptions, policy=self.policy), without=findings.CASH_CHECK)
+        return findings.weekly_tally(found)
+
     @table
     def weekly_sales(self) -> DataFrame:
         return weekly.weekly_sales(self.daily_department_sales)
@@ -320,7 +330,7 @@ class Retail(TableSet):
 
     @table
     def weekly_scorecard(self) -> DataFrame:
-        return weekly.scorecard(*self.together("weekly_sales", "exception_tally"))
+        return weekly.scorecard(*self.together("weekly_sales", "department_tally"))
 
     @table
     def weekly_kpis(self) -> DataFrame:

@@ -43,6 +43,8 @@ def test_a_clean_refresh_publishes_every_mart_and_export_together(spark, release
     release.create_views("retail/")
     exceptions = values(spark.table("exception_ledger"), "exception_type", "amount")
     assert exceptions == [("missing", 5), ("price_mismatch", 2)]
+    sources = values(spark.table("explained_exceptions"), "likely_source")
+    assert len(sources) == 2 and "Store registers (price update)" in sources
     assert values(spark.table("check_results"), "passed") == [True] * 60
 
 
@@ -76,8 +78,8 @@ def test_the_weekly_report_has_one_readable_file_per_week(release):
     assert statuses == ["Action needed", *["Clean"] * 3, "Review"]
 
 
-def test_a_week_too_long_for_one_file_keeps_its_order_across_several(spark, tmp_path, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_week_sorted_by_many_tasks_becomes_one_file_with_one_header(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
     schema = "week_start DATE, " + ", ".join(f"{name} {kind}" for name, kind in exports.EXCEPTION_COLUMNS.items())
     sizes = {date(2026, 1, 5): 50, date(2026, 1, 12): 10}
     rows = [
@@ -85,12 +87,15 @@ def test_a_week_too_long_for_one_file_keeps_its_order_across_several(spark, tmp_
         for week, size in sizes.items()
         for place in range(size)
     ]
-    exports.write_exception_files(frame(spark, schema, rows).repartition(3), f"{tmp_path}/csv", max_lines=10)
-    assert len(list(tmp_path.glob("csv/*=2026-01-05/*.csv"))) >= 5
-    assert len(list(tmp_path.glob("csv/*=2026-01-12/*.csv"))) == 1
-    read = exports.read_exception_files(spark, f"{tmp_path}/csv")
+    exports.write_exception_files(frame(spark, schema, rows).repartition(3), f"{tmp_path}/é csv")
+    files = sorted(tmp_path.glob("é csv/*/*"))
+    assert [(file.name, file.read_text().count("exception_id")) for file in files] == [("exceptions.csv", 1)] * 2
+    read = exports.read_exception_files(spark, f"{tmp_path}/é csv")
     assert values(read, "line_no + amount", "detail") == [(1, 'a\n"b"')] * 60
 
+    exports.write_exception_files(frame(spark, schema, []), f"{tmp_path}/none")
+    assert exports.read_exception_files(spark, f"{tmp_path}/none").isEmpty()
+
 
 def test_a_blocked_build_keeps_its_tables_but_not_the_readers(spark, tmp_path):
     def build(delivery):
