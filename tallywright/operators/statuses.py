@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 from tallywright.functions.arithmetic import rounded_ratio
 from tallywright.functions.labels import decode
-from tallywright.operators.frames import project, summarize
+from tallywright.operators.frames import extend, project, summarize
 
 VALID = "valid"
 DUPLICATE = "duplicate"
 IS_VALID = f"dq_status = '{VALID}'"
 
+_COPIES_PER_RUN = 10_000
+
 
 def status_profile(labelled: DataFrame, descriptions: Mapping[str, str], **flags: str) -> DataFrame:
     """Rows per ``dq_status`` with their percentage of all rows, and a count for each named condition.
@@ -33,3 +35,14 @@ def status_profile(labelled: DataFrame, descriptions: Mapping[str, str], **flags
         *flags,
         pct_of_rows=rounded_ratio("100 * row_count", "sum(row_count) OVER ()", 6, 3),
     )
+
+
+def expand_copies(distinct: DataFrame) -> DataFrame:
+    """Undo the collapsing of labelled rows: each comes once with its ``dq_status`` and then as its duplicates.
+
+    Copies are made in runs, so that no array is as long as a large group.
+    """
+    runs = extend(distinct, _run=f"explode(sequence(0, copies - 1, {_COPIES_PER_RUN}))")
+    repeated = extend(runs, _copy=f"explode(sequence(_run, least(_run + {_COPIES_PER_RUN}, copies) - 1))")
+    status = f"if(_copy = 0, dq_status, '{DUPLICATE}')"
+    return project(repeated, "* EXCEPT (copies, dq_status, _run, _copy)", dq_status=status)

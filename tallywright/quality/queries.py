@@ -7,6 +7,7 @@ from tallywright.diagnosis.tables import Diagnosis
 from tallywright.functions.literals import literal
 from tallywright.functions.text import pipe_key
 from tallywright.operators.frames import stack
+from tallywright.operators.statuses import expand_copies
 from tallywright.quality import extracts, listings, suites, totals
 from tallywright.quality.rules import run_checks
 from tallywright.quality.suites import CHECKS
@@ -19,7 +20,9 @@ from tallywright.sources.schemas import SOURCES
 
 def attendance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every key, value, relationship and range check on the attendance tables."""
-    tables = Attendance.read(spark, data_dir).keeping("attendance_label_rows")
+    tables = Attendance.read(spark, data_dir).keeping("labelled_marks")
+    # No check asks which copy of a mark came first, so counting the copies saves the two shuffles that rank them.
+    tables.using({"attendance_label_rows": expand_copies(tables.labelled_marks)})
     return run_checks(tables, suites.ATTENDANCE_CHECKS)
 
 
@@ -91,7 +94,7 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         (CHECKS["range", "weekly_scorecard.gross_margin_pct"], pipe_key("week_start", "store_id", "department")),
         (CHECKS["valid_amount", "exception_ledger.amount"], "exception_id"),
     ]
-    return listings.broken_rows(Retail.read(spark, data_dir).reconciling(margins=True), named_by)
+    return listings.broken_rows(Retail.read(spark, data_dir).reconciling(margins=True).keeping("exceptions"), named_by)
 
 
 def check_sales_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
