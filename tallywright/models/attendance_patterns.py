@@ -21,6 +21,7 @@ SHARES = {
 }
 
 _AT_REST = 1e-6
+_MAX_ROUNDS = 300
 
 Point = Sequence[float]
 
@@ -32,14 +33,14 @@ def group_students(summary: DataFrame, groups: int = 4) -> Fitted:
     """
     students = materialize(project(summary.where(IS_RATED), "student_id", **SHARES), "attendance_points")
     # Shares are ratios of day counts, so far fewer points than students are distinct.
-    points = summarize(students, list(SHARES), students="count(*)")
+    points = materialize(summarize(students, list(SHARES), students="count(*)"), "distinct_points")
     seeds = [tuple(point) for point in points.drop("students").take(groups + 1)]
     if len(seeds) > groups:
-        seeds = _k_means(materialize(points, "distinct_points"), groups)
+        seeds = _k_means(points, groups)
     else:
         groups = len(seeds)
 
-    seeds, cells = _settle(students, seeds, groups)
+    seeds, cells = _settle(points, seeds, groups)
     cells.sort(key=lambda cell: (sum(cell.centre), cell.centre))
     # The seed numbers are listed in group order, so a seed's place in the list is its group.
     ranked = f"CAST({literal_array(cell.seed for cell in cells)} AS ARRAY<BIGINT>)"
@@ -58,24 +59,25 @@ def group_students(summary: DataFrame, groups: int = 4) -> Fitted:
 
 def _k_means(points: DataFrame, groups: int) -> list[Point]:
     weighted = points.select(array_to_vector(F.expr(array(SHARES))).alias("features"), "students")
-    model = KMeans(k=groups, weightCol="students", maxIter=300, tol=_AT_REST, seed=1).fit(weighted)
+    model = KMeans(k=groups, weightCol="students", maxIter=_MAX_ROUNDS, tol=_AT_REST, seed=1).fit(weighted)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _settle(students: DataFrame, seeds: list[Point], groups: int) -> tuple[list[Point], list[Row]]:
+def _settle(points: DataFrame, seeds: list[Point], groups: int) -> tuple[list[Point], list[Row]]:
     """Seeds that all have students and lie at their means, with their :func:`_cells`.
 
     Those from k-means nearly always do. If it left a group empty, the student who is worst served starts
     a new one, and the seeds move until they are at rest again.
     """
-    while True:
-        cells = _cells(students, seeds)
+    for _ in range(_MAX_ROUNDS):
+        cells = _cells(points, seeds)
         if len(cells) == groups and all(math.dist(seeds[cell.seed], cell.centre) <= _AT_REST for cell in cells):
             return seeds, cells
         seeds = [cell.centre for cell in cells]
         if len(seeds) < groups:
-            worst_served = students.orderBy(*descending(f"array_min({_distances(seeds)})"))
+            worst_served = points.orderBy(*descending(f"array_min({_distances(seeds)})"))
             seeds.append(tuple(worst_served.selectExpr(*SHARES).first()))
+    raise RuntimeError(f"The groups did not come to rest in {_MAX_ROUNDS} rounds.")
 
 
 def _distances(centres: Sequence[Point]) -> str:
@@ -90,7 +92,7 @@ def _nearest(seeds: Sequence[Point]) -> str:
     return f"array_position({_distances(seeds)}, array_min({_distances(seeds)})) - 1"
 
 
-def _cells(students: DataFrame, seeds: Sequence[Point]) -> list[Row]:
+def _cells(points: DataFrame, seeds: Sequence[Point]) -> list[Row]:
     """For each seed that is nearest to someone: its number, and the size and mean of those students."""
-    centre = array(f"avg({share})" for share in SHARES)
-    return summarize(students, [f"{_nearest(seeds)} AS seed"], students="count(*)", centre=centre).collect()
+    centre = array(f"sum({share} * students) / sum(students)" for share in SHARES)
+    return summarize(points, [f"{_nearest(seeds)} AS seed"], centre=centre, students="sum(students)").collect()
