@@ -4,9 +4,9 @@ A written table outlives any executor, cuts the lineage of what follows, and tel
 true size, which is what decides whether a later join may broadcast it.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from threading import Lock
 from uuid import uuid4
@@ -18,18 +18,18 @@ from tallywright.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing = Lock()
+_workbench: ContextVar[Folder | None] = ContextVar("workbench", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, if all executors can reach that."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallywright-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/scratch"
 
 
 @cache
@@ -43,8 +43,8 @@ def _own_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location that lasts until the application ends."""
-    return _own_folder(spark) / f"{purpose}-{uuid4().hex[:12]}"
+    """An unused location that lasts until the application ends, or the :func:`distill` that asks for it."""
+    return (_workbench.get() or _own_folder(spark)) / f"{purpose}-{uuid4().hex[:12]}"
 
 
 def brief_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
@@ -63,6 +63,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, scratch_location(rows.sparkSession, purpose))
 
 
+def distill(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation, and remove whatever that materialized on the way."""
+    location = scratch_location(spark, purpose)
+    with brief_folder(spark, f"{purpose}-steps") as steps:
+        outer = _workbench.set(Folder(spark, steps))
+        try:
+            return store(compute(), location)
+        finally:
+            _workbench.reset(outer)
+
+
 @contextmanager
 def briefly_stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for the length of a block, so that a long-running job does not fill the disk.

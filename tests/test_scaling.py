@@ -11,7 +11,7 @@ from tallywright.operators.duplicates import flag_copies
 from tallywright.operators.frames import extend, summarize
 from tallywright.operators.joins import look_up, pair_up
 from tallywright.retail.tables import Retail
-from tallywright.sources.scratch import CHECKPOINT_SETTING, briefly_stored, materialize, shared_folder
+from tallywright.sources.scratch import CHECKPOINT_SETTING, briefly_stored, distill, materialize, shared_folder
 from tests.builders import values
 
 ROWS = 90_000
@@ -88,6 +88,12 @@ def test_register_lines_are_aggregated_before_they_meet_a_large_crosswalk(spark,
     assert "partial_sum" in above_the_scan.rpartition("Exchange")[2]
 
 
+def test_the_product_check_hashes_the_register_lines_instead_of_sorting_them(spark, sample_dir):
+    whole = plan(QUERIES["recon_product_master"](spark, sample_dir))
+    first_stage = re.split(r"FileScan parquet \[[^]]*\btxn_ts", whole)[0].rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
 def test_the_headline_figures_share_one_scan_of_the_marks(spark, sample_dir):
     scans = re.findall(r"FileScan parquet \[.*?\]", final_plan(QUERIES["attendance_headline"](spark, sample_dir)))
     assert sum("attendance_status" in scan for scan in scans) == 1
@@ -104,6 +110,18 @@ def test_intermediate_tables_go_to_the_shared_folder_and_brief_ones_leave_nothin
     assert all(file.exists() for file in kept) and brief and not any(file.exists() for file in brief)
 
 
+def test_a_distilled_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def doubled():
+        numbers = materialize(spark.range(3), "numbers")
+        steps.extend(Path(file.removeprefix("file://")) for file in numbers.inputFiles())
+        return numbers.selectExpr("2 * id AS id")
+
+    assert values(distill(spark, "doubled", doubled), "id") == [0, 2, 4]
+    assert steps and not any(file.exists() for file in steps)
+
+
 def test_a_kept_table_is_written_once_even_if_it_was_used_before(spark, sample_dir):
     tables = Retail.read(spark, sample_dir)
     from_the_source = tables.processors.inputFiles()
@@ -112,7 +130,12 @@ def test_a_kept_table_is_written_once_even_if_it_was_used_before(spark, sample_d
     assert tables.keeping("processors").processors.inputFiles() == kept
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_the_warehouse_serves_unless_only_one_machine_of_a_cluster_sees_it():
+    def folder(master, warehouse):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context))
+
+    assert folder("local[2]", "file:/data/warehouse") == "file:/data/warehouse/scratch"
+    assert folder("yarn", "hdfs:/warehouse/") == "hdfs:/warehouse/scratch"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        folder("yarn", "file:/data/warehouse")
