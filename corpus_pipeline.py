@@ -7,10 +7,13 @@ All stages but the last return the columns that they were given, whatever else i
 through every stage and gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.llm import decontamination, language, minhash, mixing
 from tallywright.llm.queries import MIX_RULE, mix_plan, read_table, written_tokens
+from tallywright.session import get_session
 from tallywright.sources.scratch import materialize
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
     for name, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return writing(spark, docs, sf_dir, location)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token files and their checksums")
+    options = parser.parse_args()
+    run(get_session(), options.input, options.output).write.parquet(f"{options.output}/checksums")
+
+
+if __name__ == "__main__":
+    main()
