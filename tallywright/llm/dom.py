@@ -30,7 +30,8 @@ _TAG_GROUPS = {
     PROSE_TAG: "p pre blockquote h2 h3 h4 h5 h6 figcaption caption",
     HEADLINE_TAG: "h1",
     LIST_TAG: "ul ol li dl dt dd",
-    ARTICLE_TAG: "article main",
+    ARTICLE_TAG: "article",
+    CONTENT_NAME: "main",
     FURNITURE_TAG: "nav menu header footer aside dialog",
     FORM_TAG: "form",
     UNREAD: "button select datalist label legend template svg canvas audio video object",
@@ -99,6 +100,17 @@ class Forest:
         running = np.append(0, np.cumsum(values))
         return running[self.ends] - running[:-1]
 
+    def having(self, cues: int) -> np.ndarray:
+        return self.cues & cues > 0
+
+    def holding(self, marked: np.ndarray) -> np.ndarray:
+        """The marked nodes and their ancestors."""
+        return self.subtree_sums(marked) > 0
+
+    def within(self, marked: np.ndarray) -> np.ndarray:
+        """The marked nodes and their descendants."""
+        return np.cumsum(marked - np.bincount(self.ends[marked], minlength=len(marked) + 1)[:-1]) > 0
+
 
 class _PageReader:
     """Appends a page's nodes as (text, parent, depth, cues, ancestors' cues, linked characters)."""

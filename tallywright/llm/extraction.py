@@ -27,13 +27,15 @@ FRAME_SHARE = 0.9
 
 
 def fit_extractor(
-    pages: DataFrame, sample_pages: int = 150, sample_page_bytes: int = 100_000, generated_pages: int = 600
+    pages: DataFrame, sample_pages: int = 150, sample_page_bytes: int = 100_000, generated_pages: int = 800
 ) -> BoostedTrees:
     """Fit to generated layouts and to at most ``sample_pages`` of ``html``, each of at most ``sample_page_bytes``."""
     candidates = pages.selectExpr("string(html) AS html").where(f"octet_length(html) <= {sample_page_bytes}")
-    crawled = sorted(row.html for row in bounded_sample(candidates, sample_pages).collect())
-    forest = dom.Forest([*labelled_layouts(generated_pages), *crawled])
+    return _train(sorted(row.html for row in bounded_sample(candidates, sample_pages).collect()), generated_pages)
+
 
+def _train(crawled: list[str], generated_pages: int) -> BoostedTrees:
+    forest = dom.Forest([*labelled_layouts(generated_pages), *crawled])
     page = owners(forest.bounds)
     generated = np.array([MAIN_LETTER in text for text in forest.texts])
     marked = (forest.chars > 0) & (forest.inherited & (dom.ARTICLE_TAG | FURNITURE) == dom.ARTICLE_TAG)
@@ -96,27 +98,36 @@ def node_features(forest: dom.Forest) -> np.ndarray:
     next_chars[has_next], previous_chars[forest.ends[has_next]] = chars[forest.ends[has_next]], chars[has_next]
     siblings = [n_siblings, chars / size[parents], chars[parents] / n_siblings, next_chars, previous_chars]
     above = [values[ancestors] for values in (links, density, page_share) for ancestors in (parents, parents[parents])]
-    return np.column_stack([*own, *siblings, *above, *_cue_features(forest, roots)]).astype(np.float32)
+    furniture = _in_furniture(forest, roots)
+    cues, core = _cue_features(forest, roots, furniture), _core_features(forest, furniture, chars * (1 - links))
+    return np.column_stack([*own, *siblings, *above, *cues, *core]).astype(np.float32)
 
 
-def _cue_features(forest: dom.Forest, roots: np.ndarray) -> list[np.ndarray]:
-    nodes = np.arange(len(roots))
+def _in_furniture(forest: dom.Forest, roots: np.ndarray) -> np.ndarray:
+    sizes = forest.ends - np.arange(len(roots))
+    frames = (sizes >= FRAME_SHARE * (sizes[roots] - 1)) & forest.holding(forest.having(CONTENT | dom.HEADLINE_TAG))
+    return forest.within(forest.having(FURNITURE) & ~frames)
 
-    def within(marked: np.ndarray) -> np.ndarray:
-        return np.cumsum(marked - np.bincount(forest.ends[marked], minlength=len(nodes) + 1)[:-1]) > 0
 
-    def holds(marked: np.ndarray) -> np.ndarray:
-        return forest.subtree_sums(marked) > 0
-
-    frame = (forest.ends - nodes >= FRAME_SHARE * (forest.ends[roots] - roots - 1)) & holds(
-        forest.cues & (CONTENT | dom.HEADLINE_TAG) > 0
-    )
-    furniture = within((forest.cues & FURNITURE > 0) & ~frame)
-    features = [furniture, *(forest.cues & cue > 0 for cue in dom.CUES)]
+def _cue_features(forest: dom.Forest, roots: np.ndarray, furniture: np.ndarray) -> list[np.ndarray]:
+    features = [furniture, *map(forest.having, dom.CUES)]
     features += [forest.inherited & cue > 0 for cue in (dom.PROSE_TAG, dom.HEADLINE_TAG, dom.LIST_TAG)]
     for cue in (dom.ARTICLE_TAG, CONTENT):
-        content = (forest.cues & cue > 0) & ~furniture
-        related = within(content) | holds(content)
-        features += [related & ~furniture, holds(content)[roots] & ~related]
-    headline = holds((forest.cues & dom.HEADLINE_TAG > 0) & ~furniture)
+        content = forest.having(cue) & ~furniture
+        for marked in (content, content & (forest.subtree_sums(content) == 1)):
+            related = forest.within(marked) | forest.holding(marked)
+            features += [related & ~furniture, forest.holding(marked)[roots] & ~related]
+    headline = forest.holding(forest.having(dom.HEADLINE_TAG) & ~furniture)
     return [*features, headline, headline[forest.parents]]
+
+
+def _core_features(forest: dom.Forest, furniture: np.ndarray, unlinked_chars: np.ndarray) -> list[np.ndarray]:
+    """Where a node stands to its page's core: the element whose own paragraphs have the most text outside links."""
+    nodes, parents, pages = np.arange(len(furniture)), forest.parents, owners(forest.bounds)
+    sizes = forest.ends - nodes
+    is_paragraph = (sizes <= 2) & (sizes[parents] > 2) & ~furniture
+    prose = np.bincount(parents, unlinked_chars * is_paragraph, len(nodes))
+    cores = np.lexsort([-prose, pages])[forest.bounds[:-1]][pages]
+    rivalry = prose / np.maximum(prose[cores], 1)
+    related = (forest.within(cores == nodes) | forest.holding(cores == nodes)) & ~furniture
+    return [related, rivalry, rivalry[parents], np.minimum(nodes - cores, 1), forest.depths - forest.depths[cores]]

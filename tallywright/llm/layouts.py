@@ -4,50 +4,54 @@ The extractor looks at the shape of text and never at its letters, so the main t
 letter and everything else in another.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from random import Random
 
 MAIN_LETTER, OTHER_LETTER = "m", "x"
+STYLES = ("elements", "names", "plain")
 
 
 def labelled_layouts(count: int, seed: int = 0) -> list[str]:
-    random = Random(seed)
-    return [_Layout(random).page() for _ in range(count)]
+    random, habits = Random(seed), [*([style] for style in STYLES), STYLES, STYLES]
+    return [_Layout(random, random.choice(habits)).page() for _ in range(count)]
 
 
 class _Layout:
-    """One site's habits: it marks its parts with HTML5 elements, with telling names, or not at all."""
+    """One site's habits: it marks its parts with HTML5 elements, with telling names, not at all, or now and then."""
 
-    def __init__(self, random: Random):
-        self.random = random
-        self.style = random.choices(("elements", "names", "plain"), (4, 4, 3))[0]
+    def __init__(self, random: Random, styles: Sequence[str]):
+        self.random, self.styles = random, styles
 
     def page(self) -> str:
         if self.chance(0.08):
             return self.words(MAIN_LETTER, 1, 80) if self.chance(0.3) else self.some(self.prose, 1, 6)
-        columns = [self.article() + self.maybe(0.4, self.comments), self.maybe(0.5, self.sidebar)]
+        columns = [self.article() + self.maybe(0.5, self.comments), self.maybe(0.6, self.sidebar)]
         self.random.shuffle(columns)
+        frame = self.random.choice(("{}{}", "{}{}", "<main>{}{}</main>", "<table><tr><td>{}<td>{}</table>"))
         before = [self.maybe(0.3, self.notice), self.maybe(0.5, self.header), self.maybe(0.7, self.menu)]
         after = [self.maybe(0.2, self.form), self.maybe(0.8, self.footer), self.maybe(0.2, self.notice)]
-        body = "".join([*before, self.maybe(0.4, self.notice), self.wrapped("".join(columns)), *after])
+        body = "".join([*before, self.maybe(0.4, self.notice), self.wrapped(frame.format(*columns)), *after])
         if self.chance(0.08):
             return self.random.choice(("<form>{}</form>", '<div class="sidebar-left">{}</div>')).format(body)
         return self.wrapped(body)
 
     def article(self) -> str:
-        # Only markup can tell a very short article from what surrounds it.
-        blocks = [self.prose() for _ in range(self.size(1, 25))]
-        if self.style == "plain":
-            blocks += [f"<p>{self.words(MAIN_LETTER, 40, 200)}</p>" for _ in range(2)]
-        else:
-            intruders = (self.insert, self.insert, self.sidebar, self.menu, self.form)
-            blocks += [self.maybe(0.15, part) for part in intruders]
-        blocks.append(self.maybe(0.15, lambda: f"<div hidden>{self.words(OTHER_LETTER, 1, 80)}</div>"))
+        style, blocks = self.style(), [self.prose() for _ in range(self.size(1, 25))]
+        # Only markup can tell a very short article from what surrounds it, or an intruder from the article.
+        if style == "plain":
+            blocks += [f"<p>{self.words(MAIN_LETTER, 25, 200)}</p>" for _ in range(2)]
+        marked = _Layout(self.random, ("elements", "names"))
+        intruders = (marked.notice, marked.notice, marked.sidebar, marked.menu, marked.form, marked.hidden)
+        blocks += [self.maybe(0.15, intruder) for intruder in intruders]
         self.random.shuffle(blocks)
-        body = self.maybe(0.85, lambda: f"<h1>{self.words(MAIN_LETTER, 1, 14)}</h1>") + self.wrapped("".join(blocks))
-        if self.style != "plain":
-            body = self.maybe(0.1, self.byline) + body + self.maybe(0.15, self.footer) + self.maybe(0.2, self.comments)
-        return self.part(self.random.choice(("article", "main")), "post-content", body)
+        if self.chance(0.1 if style == "plain" else 0.35):
+            blocks = ["<div>", *(block + "</div><div>" * self.chance(0.4) for block in blocks), "</div>"]
+        text = self.wrapped("".join(blocks))
+        if style != "plain" and self.chance(0.2):
+            text = f'<div class="entry-text">{text}</div>'
+        headline = self.maybe(0.85, lambda: f"<h1>{self.words(MAIN_LETTER, 1, 14)}</h1>")
+        ending = self.maybe(0.15, marked.footer) + self.maybe(0.15, marked.comments)
+        return self.part(style, "article", "post", self.maybe(0.1, marked.byline) + headline + text + ending)
 
     def prose(self) -> str:
         def text(most: int) -> str:
@@ -69,51 +73,59 @@ class _Layout:
     def menu(self) -> str:
         item, frame = self.random.choice((("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "{}")))
         entries = self.some(lambda: item.format(self.words(OTHER_LETTER, 1, 6)), 2, 8)
-        return self.part("nav", "menu", frame.format(entries))
+        return self.part(self.style(), "nav", "menu", frame.format(entries))
 
     def header(self) -> str:
         tag = self.random.choice(("h1", "div", "p"))
         site_name = f"<{tag}>{self.words(OTHER_LETTER, 1, 8)}</{tag}>"
-        return self.part("header", "masthead", site_name + self.maybe(0.4, self.menu))
+        return self.part(self.style(), "header", "masthead", site_name + self.maybe(0.4, self.menu))
 
     def byline(self) -> str:
-        return self.part("header", "post-header", self.aside_text(10))
+        return self.part(style := self.style(), "header", "post-header", self.aside_text(style, 10))
 
     def footer(self) -> str:
-        return self.part("footer", "footer", self.aside_text(25) + self.maybe(0.3, self.menu))
+        style = self.style()
+        return self.part(style, "footer", "footer", self.aside_text(style, 25) + self.maybe(0.3, self.menu))
 
     def sidebar(self) -> str:
-        teaser = self.maybe(0.2, lambda: self.part("article", "entry", self.aside_text(20)))
-        heading = f"<h3>{self.words(OTHER_LETTER, 1, 4)}</h3>"
-        return self.part("aside", "sidebar", heading + self.aside_text(20) + self.maybe(0.7, self.menu) + teaser)
+        style = self.style()
+        content = self.maybe(0.6, self.heading) + self.aside_text(style, 30) + self.maybe(0.7, self.menu)
+        if style != "plain" and self.chance(0.2):
+            content += self.part(style, "article", "entry", self.aside_text(style, 20))
+        return self.part(style, "aside", "sidebar", content)
 
     def comments(self) -> str:
-        def comment() -> str:
-            return f"<div><div><a>{self.words(OTHER_LETTER, 1, 3)}</a></div>{self.aside_text(40)}</div>"
-
-        def marked() -> str:
-            return f'<article class="comment">{self.aside_text(40)}</article>'
-
-        thread = self.some(marked if self.style == "elements" and self.chance(0.3) else comment, 1, 6)
-        return self.part("section id=comments", "comments", thread)
+        style = self.style()
+        shapes = ["<div><div><a>{}</a></div>{}</div>", "<div><b>{}</b> {}</div>", "<li>{} {}</li>"]
+        shape = self.random.choice(shapes if style == "plain" else [*shapes, "<article>{} {}</article>"])
+        thread = self.some(lambda: shape.format(self.words(OTHER_LETTER, 1, 3), self.aside_text(style, 70)), 1, 8)
+        return self.part(style, "section id=comments", "comments", self.maybe(0.5, self.heading) + thread)
 
     def notice(self) -> str:
-        return f"<div>{self.aside_text(25)}</div>" if self.chance(0.4) else self.insert()
-
-    def insert(self) -> str:
-        tag = self.random.choice(("div", "div", "p"))
-        content = self.aside_text(25) if tag == "div" else self.words(OTHER_LETTER, 1, 25)
-        return self.part(f"{tag} class=ad", "ad", content)
+        style = self.style()
+        if style == "elements" and self.chance(0.4):
+            return f'<p class="notice">{self.words(OTHER_LETTER, 1, 40)}</p>'
+        return self.part(style, "aside", "ad", self.aside_text(style, 30))
 
     def form(self) -> str:
-        return f"<form>{self.aside_text(20)}<button>{self.words(OTHER_LETTER, 1, 3)}</button></form>"
+        return f"<form>{self.aside_text('elements', 10)}<button>{self.words(OTHER_LETTER, 1, 3)}</button></form>"
 
-    def aside_text(self, usual_words: int) -> str:
-        text = self.words(OTHER_LETTER, 1, usual_words * (1 if self.style == "plain" else 8))
+    def hidden(self) -> str:
+        return f"<div hidden>{self.words(OTHER_LETTER, 1, 80)}</div>"
+
+    def heading(self) -> str:
+        return f"<h3>{self.words(OTHER_LETTER, 1, 4)}</h3>"
+
+    def aside_text(self, style: str, usual_words: int) -> str:
+        text = self.words(OTHER_LETTER, 2, usual_words * (1 if style == "plain" else 6))
         return f"<p>{text}</p>" if self.chance(0.5) else text
 
-    def part(self, element: str, name: str, content: str) -> str:
-        opening = {"elements": element, "names": f'div class="{name}"', "plain": "div"}[self.style]
+    def style(self) -> str:
+        return self.random.choice(self.styles)
+
+    @staticmethod
+    def part(style: str, element: str, name: str, content: str) -> str:
+        opening = {"elements": element, "names": f'div class="{name}"', "plain": "div"}[style]
         return f"<{opening}>{content}</{opening.split()[0]}>"
 
     def wrapped(self, content: str) -> str:
@@ -121,8 +133,8 @@ class _Layout:
         return "<div>" * levels + content + "</div>" * levels
 
     def words(self, letter: str, fewest: int, most: int) -> str:
-        stops, count = self.random.choice((0, 0.1, 0.2)), self.size(fewest, most)
-        return " ".join(letter * self.random.randint(1, 9) + "." * self.chance(stops) for _ in range(count))
+        shapes = [letter * length for length in range(1, 10)] + [letter * 4 + "."] * self.random.randrange(3)
+        return " ".join(self.random.choices(shapes, k=self.size(fewest, most)))
 
     def some(self, make: Callable[[], str], fewest: int, most: int) -> str:
         return "".join(make() for _ in range(self.size(fewest, most)))

@@ -61,7 +61,7 @@ def test_a_table_beyond_the_bound_is_not_broadcast(spark, configure, monkeypatch
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert values(annotate(broken, "text", "read string", lambda texts: [texts]), "read") == ["a�b"]
+    assert values(annotate(broken, "text", "read string", lambda texts: [texts]), "read") == ["a\ufffdb"]
 
 
 def test_a_sample_is_bounded_even_and_independent_of_partitioning(spark):

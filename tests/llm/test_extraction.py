@@ -37,7 +37,7 @@ def blocks(page):
         ("<b><p>a</b>b</p>c", ["ab", "c"]),
         ("a<script src='x'/>b<!-->c<SCRIPT>never closed", ["abc"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><p>cut <a href=", ["a", "b", "c", "cut"]),
-        ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["� A"]),
+        ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["\ufffd A"]),
     ],
     ids=range(8),
 )

@@ -65,7 +65,7 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
 
 
 def test_odd_rows_have_defined_results_and_other_columns_survive(spark, model):
-    odd = with_clashes(documents(spark, [*ODD_DOCUMENTS, (1, "́", None, None)]), "SCORE", "lang_pred")
+    odd = with_clashes(documents(spark, [*ODD_DOCUMENTS, (1, "\u0301", None, None)]), "SCORE", "lang_pred")
     identified = language.identify_languages(odd, model)
     assert values(identified, "lang_pred", "round(score)", "`a.b c`") == [
         *[("north", 1, "mine")] * 4,

@@ -45,7 +45,7 @@ def test_groups_equal_comparing_all_pairs(spark):
 
 def test_the_threshold_is_inclusive_and_only_ascii_case_and_space_are_ignored(spark):
     corpus = [numbered(0, 104), numbered(0, 79), numbered(500, 104), numbered(500, 78)]
-    corpus += ["Short É", "short\t\x0b É\n", "short é", "short É"]
+    corpus += ["Short É", "short\t\x0b É\n", "short é", "short\xa0É"]
     grouped = minhash.near_duplicate_groups(texts(spark, corpus))
     assert ordered_by(grouped, "doc_id", "component_id") == [0, 0, 2, 3, 4, 4, 6, 7]
 
