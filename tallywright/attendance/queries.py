@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.attendance import dashboard, outreach
+from tallywright.attendance import dashboard, outreach, transfers
 from tallywright.attendance.dashboard import ANY
 from tallywright.attendance.tables import Attendance
 from tallywright.diagnosis.tables import Diagnosis
@@ -95,6 +95,12 @@ def attendance_missing_marks(spark: SparkSession, data_dir: str, as_of: date | N
     return outreach.missing_marks(tables.attendance_daily_fact, tables.student_roster_clean, tables.school_days, as_of)
 
 
+def student_school_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's stays at schools, so that transfers show and absences fall where they happened."""
+    tables = Attendance.read(spark, data_dir)
+    return transfers.school_history(tables.attendance_daily_fact, tables.schools)
+
+
 def absence_vs_flu(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely weekly school absence follows the clinics' flu share."""
     tables = Attendance.read(spark, data_dir)
