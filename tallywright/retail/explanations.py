@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallywright.functions.formatting import date_text, money_text, sentence
 from tallywright.functions.labels import choose
-from tallywright.operators.frames import project
+from tallywright.operators.frames import extend, project
 from tallywright.operators.joins import look_up
 from tallywright.retail.findings import CARD_CHECK, CASH_CHECK, PARTS_CHECK, PRODUCT_CHECK, SALES_CHECK, exceptions
 from tallywright.retail.policy import RetailPolicy
@@ -40,8 +40,8 @@ WORDINGS = {
         "wrong_store": Wording(
             "Accounting (store coding)",
             "Revenue was posted to a different store.",
-            _SOLD_AND_BOOKED + "; the other {abs(difference):money} sits with the store in {counterpart_city}.",
-            "Transfer the amount back from the store in {counterpart_city} ({counterpart_store}).",
+            _SOLD_AND_BOOKED + "; the other {abs(difference):money} sits with {other_store}.",
+            "Transfer the amount back from {other_store}.",
         ),
         "wrong_department": Wording(
             "Accounting (account mapping)",
@@ -172,16 +172,20 @@ _CASES = {SALES_CHECK: "if(match_status = 'unexplained' AND difference > 0, 'une
 
 
 def explained_exceptions(check: str, rows: DataFrame, store_xref: DataFrame, policy: RetailPolicy) -> DataFrame:
-    """The exceptions among the rows of one check, with the four fields of their wording."""
+    """The exceptions among the rows of one check, with the four fields of their wording and ``counterpart_city``."""
+    city = "CAST(NULL AS STRING)"
     if check == SALES_CHECK:
-        cities = project(store_xref, "store_id", counterpart_city="city")
-        rows = look_up(rows, cities, {"store_id": "counterpart_store"})
+        city = "if(match_status = 'wrong_store', city, NULL)"
+        rows = extend(
+            look_up(rows, store_xref.select("store_id", "city"), {"store_id": "counterpart_store"}),
+            other_store="if(trim(city) <> '', 'the store in ' || city, 'store ' || counterpart_store)",
+        )
     case, wordings = _CASES.get(check, "match_status"), WORDINGS[check]
     sentences = {
         field: choose(case, {status: sentence(getattr(words, field)) for status, words in wordings.items()})
         for field in Wording._fields
     }
-    return exceptions(check, rows, policy, **sentences)
+    return exceptions(check, rows, policy, **sentences, counterpart_city=city)
 
 
 def for_readers(explained: DataFrame) -> DataFrame:

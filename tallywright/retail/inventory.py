@@ -104,6 +104,48 @@ def reconcile_units(register_lines: DataFrame, movements: DataFrame, store_xref:
     )
 
 
+def roll_stock_forward(
+    movements: DataFrame, register_lines: DataFrame, bill_lines: DataFrame, store_xref: DataFrame, master: DataFrame
+) -> DataFrame:
+    """Book stock per store, SKU and week with any activity, starting from 0, and how far it overstates the shelves.
+
+    Stock is overstated by whatever has been billed so far but never booked out. The two large tables are reduced to
+    weeks before they meet the crosswalk, and a window then holds one row per week.
+    """
+    booked = {
+        "received": "if(movement_type = 'RECEIPT', qty, 0)",
+        "sold": "if(movement_type = 'SALE', -bigint(qty), 0)",
+        "issued": f"if({_IS_ISSUE}, -bigint(qty), 0)",
+        "adjusted": "if(movement_type IN ('RECEIPT', 'SALE', 'AUTO_ISSUE'), 0, qty)",
+    }
+
+    def by_week(entries: list[DataFrame], store: str) -> DataFrame:
+        keys, sums = (store, "sku", "week_start"), {name: f"coalesce(sum({name}), 0)" for name in (*booked, "billed")}
+        weeks = summarize(stack(entries), keys, qty="max(qty)", **sums)
+        return weeks.where(f"CASE WHEN {all_present(keys)} THEN qty IS NOT NULL END")
+
+    def billed(lines: DataFrame, store: str) -> DataFrame:
+        return project(lines, store, "sku", "qty", week_start=monday_week("business_date"), billed="qty")
+
+    moved = project(movements, "store_no", "sku", "qty", week_start=monday_week("movement_date"), **booked)
+    numbered = located(by_week([moved, billed(register_lines, "store_no")], "store_no"), store_xref)
+    weeks = by_week([numbered, billed(bill_lines.where(_IS_PART), "store_id")], "store_id")
+
+    change, so_far = "received + adjusted - sold - issued", "OVER (PARTITION BY store_id, sku ORDER BY week_start)"
+    rolled = extend(weeks, closing=f"sum({change}) {so_far}", overstated=f"sum(billed - sold - issued) {so_far}")
+    return look_up(rolled, master.select("sku", "unit_cost"), ["sku"]).selectExpr(
+        "store_id",
+        "sku",
+        "week_start",
+        f"closing - ({change}) AS opening_units",
+        *booked,
+        "closing AS closing_units",
+        "billed",
+        "overstated AS overstated_units",
+        f"{as_total('overstated * unit_cost')} AS overstated_cost",
+    )
+
+
 def suggest_part_numbers(bill_lines: DataFrame, parts: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each part number that maps to no SKU, the nearest listed number within ``max_distance`` typos."""
     unmapped = bill_lines.where("sku IS NULL AND part_key <> ''")

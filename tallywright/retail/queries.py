@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.retail import bank, baskets, deposits, explanations, inventory, ledger, staging, weekly
+from tallywright.retail import bank, baskets, deposits, explanations, inventory, ledger, resends, staging, weekly
 from tallywright.retail.tables import Retail
+from tallywright.sources.raw import RawTables
 
 PROCESS_CHANGE = date(2026, 1, 5)
 
@@ -96,6 +97,19 @@ def recon_units_vs_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reconcile_units(*tables.together("register_lines", "movements", "store_xref"))
 
 
+def stock_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book stock week by week, and how far it overstates the shelves, ahead of the physical count."""
+    sources = ("movements", "register_lines", "work_order_lines_clean", "store_xref", "product_master")
+    return inventory.roll_stock_forward(*Retail.read(spark, data_dir).together(*sources))
+
+
+def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets, postings and stock movements that were delivered more than once, and what the copies add."""
+    raw = RawTables.from_parquet(spark, data_dir)
+    sources = ("retail_pos_lines", "gl_journal", "inventory_movements", "store_xref")
+    return resends.resent_records(*(raw[name] for name in sources))
+
+
 def exception_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problems from all five checks, with stable ids, amounts and severity."""
     return Retail.read(spark, data_dir).reconciling().exception_ledger

@@ -14,7 +14,8 @@ WITH departments AS (
     GROUP BY week_start, store_id
 ), totals AS (
     SELECT s.*, count(amount) AS open_exceptions, @total(coalesce(sum(amount), 0)) AS open_amount,
-           count(*) FILTER (e.department NOT IN ('Retail', 'Café', 'Auto Center')) AS cross_department_exceptions
+           count(*) FILTER (e.store_id IS NOT NULL AND (e.department IN ('Retail', 'Café', 'Auto Center')) IS NOT TRUE)
+               AS cross_department_exceptions
     FROM store_sales s LEFT JOIN open_exceptions e ON e.week_start = s.week_start AND e.store_id = s.store_id
     GROUP BY ALL
 )

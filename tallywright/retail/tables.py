@@ -294,7 +294,8 @@ class Retail(TableSet):
     def explained_exceptions(self) -> DataFrame:
         """The ledger with each exception's wording; ids may repeat, so the two cannot be joined later."""
         explain = partial(explanations.explained_exceptions, store_xref=self.store_xref, policy=self.policy)
-        return findings.exception_ledger(self._from_each_check(explain), self.store_xref, *explanations.Wording._fields)
+        added = (*explanations.Wording._fields, "counterpart_city")
+        return findings.exception_ledger(self._from_each_check(explain), self.store_xref, *added)
 
     @table
     def weekly_tally(self) -> DataFrame:

@@ -170,7 +170,7 @@ def store_scorecard(sales: DataFrame, weeks: DataFrame, tally: DataFrame, stores
         tally.where(IS_OPEN),
         items="sum(items)",
         amount=total("amount"),
-        spanning=_items(f"NOT {one_of('department', DEPARTMENTS)}"),
+        spanning=_items(f"{one_of('department', DEPARTMENTS)} IS NOT TRUE"),
     )
     is_total = f"department = '{STORE_TOTAL}'"
     return project(
