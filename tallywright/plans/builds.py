@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 class Domain:
     """What a build of one domain reads, stores and tests.
 
+    It reads the ``sources``, whose values must be readable, and the ``lists``.
     ``marts`` gives each mart the expression whose sum is its control total, of type ``total_type``.
     ``extras`` are published beside the marts without a total of their own.
     ``kept`` tables are intermediate steps that are worth computing only once, but are not published.
@@ -37,6 +38,7 @@ class Domain:
     name: str
     tables: Callable[[RawTables], TableSet]
     sources: Sequence[str]
+    lists: Sequence[str]
     staged: Sequence[str]
     marts: Mapping[str, str]
     checks: Sequence[Check]
@@ -49,6 +51,7 @@ ATTENDANCE = Domain(
     "attendance",
     Attendance,
     sources=("attendance_daily", "students"),
+    lists=("school", "calendar"),
     staged=("attendance_label_rows",),
     marts={
         "school_dimension": "students_enrolled",
@@ -64,6 +67,7 @@ DIAGNOSIS = Domain(
     "diagnosis",
     Diagnosis,
     sources=("encounters",),
+    lists=("facility", "diagnosis", "surveillance"),
     staged=("encounter_label_rows", "skipped_responses"),
     marts={
         "facility_dimension": "1",
@@ -92,6 +96,7 @@ RETAIL = Domain(
         "price_book",
         "store_xref",
     ),
+    lists=("auto_part_xref", "menu", "account", "processor"),
     staged=(
         "register_lines_clean",
         "cafe_sales_clean",
@@ -138,8 +143,10 @@ class Build:
 def build(domain: Domain, raw: RawTables, folder: str) -> Build:
     """Write a domain's staging tables, marts, control totals and check results into a new folder.
 
-    The checks read the stored tables, so what is tested is what readers would get.
+    The checks read the stored tables, so what is tested is what readers would get. A delivery that lacks a
+    table or column is refused before anything is written.
     """
+    raw.require([*domain.sources, *domain.lists])
     layers = {
         "staging": domain.staged,
         "marts": (*domain.marts, *domain.extras),

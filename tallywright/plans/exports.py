@@ -128,6 +128,12 @@ def read_explorer_counts(spark: SparkSession, locations: Mapping[str, str]) -> D
     return encoding.decode(counts, dictionaries, _INDEXES)
 
 
+def export_explained_exceptions(tables: Retail, folder: str) -> dict[str, str]:
+    """Write the exceptions with their wording, apart from a build, which stores the same table."""
+    tables.reconciling().explained_exceptions.write.parquet(f"{folder}/explained_exceptions")
+    return {"explained_exceptions": f"{folder}/explained_exceptions"}
+
+
 def export_weekly_report(tables: Retail, folder: str) -> dict[str, str]:
     """Write the report's figures and list of weeks as Parquet, and each week's exceptions as CSV."""
     tables.reconciling(margins=True).keeping_checks().keeping("explained_exceptions", "weekly_tally")

@@ -62,6 +62,12 @@ def explorer_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return exports.read_explorer_counts(spark, locations)
 
 
+def explained_exceptions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every exception with its own wording and the other store's city, and read the table back."""
+    locations = _export(exports.export_explained_exceptions, Retail.read(spark, data_dir), output_dir)
+    return spark.read.parquet(locations["explained_exceptions"])
+
+
 def weekly_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the weekly reconciliation report and read back its exception lines, without their wording."""
     locations = _export(exports.export_weekly_report, Retail.read(spark, data_dir), output_dir)

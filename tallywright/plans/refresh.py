@@ -56,6 +56,7 @@ def refresh(
     run = releases.new_run()
     run_id = run_id or run.rpartition("/")[2]
     raw = open_input(spark, input_dir, [domain.name for domain in domains], warehouse=run)
+    raw.require([name for domain in domains for name in (*domain.sources, *domain.lists)])
     builds = build_domains(raw, output_dir, domains, run_id)
     blocked = [name for name, built in builds.items() if not built.passed]
 
@@ -101,7 +102,7 @@ def build_domains(raw: RawTables, output_dir: str, domains: Sequence[Domain], ru
 def _export(domain: Domain, raw: RawTables, built: Build, run: str) -> tuple[str, dict[str, str]]:
     """Write a domain's export from its stored marts."""
     name, export = EXPORTS[domain.name]
-    marts = {mart: raw.spark.read.parquet(built.locations[mart]) for mart in domain.marts}
+    marts = {mart: raw.spark.read.parquet(built.locations[mart]) for mart in (*domain.marts, *domain.extras)}
     return name, export(domain.tables(raw).using(marts), f"{run}/{name}")
 
 

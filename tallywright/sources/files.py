@@ -1,6 +1,5 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -75,11 +74,3 @@ class Folder:
             yield location
         finally:
             self._fs.delete(made, True)
-
-
-def parquet_columns(spark: SparkSession, file_uri: str) -> list[str]:
-    """The columns that one Parquet file holds or that its ``name=value`` folders give it, without running a job."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(file_uri))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
-    return [*map(schema.getFieldName, range(schema.getFieldCount())), *re.findall("/([^/=]+)=", file_uri)]

@@ -1,22 +1,40 @@
 """Access to the raw tables by name, however they were delivered."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import suppress
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.functions.literals import literal
+from tallywright.session import in_parallel
 from tallywright.sources.csv_files import LOAD_ORDER
-from tallywright.sources.files import parquet_columns
+from tallywright.sources.parquet_layout import lacking_anywhere, lacking_in
 from tallywright.sources.schemas import CODE_LISTS, NESTED_LISTS, SOURCES
 
 # Other names under which a table or a column is delivered when every source has its own flat file.
 _TABLE_ALIASES = {"cafe_shifts": "cafe_shift_tenders"}
 _COLUMN_ALIASES = {"auto_part_xref": {"sku": "store_sku"}}
 
+Lacking = Callable[[str], set[str]]
+
 
 class MissingSource(LookupError):
-    """A job needs a raw table or column that was not delivered."""
+    """A job needs raw tables or columns that were not delivered.
+
+    ``missing`` gives each such table's missing columns, in order, or none if the whole table is absent.
+    """
+
+    def __init__(self, missing: Mapping[str, Iterable[str]]):
+        self.missing = {table: sorted(columns) for table, columns in missing.items()}
+        super().__init__(self.missing)
+
+    def __str__(self) -> str:
+        return " ".join(
+            f"The raw table {table} {'has no column ' + ', '.join(columns) if columns else 'was not delivered'}."
+            for table, columns in self.missing.items()
+        )
 
 
 class RawTables:
@@ -24,102 +42,140 @@ class RawTables:
 
     ``raw["encounters"]`` is a table, ``raw["price_book"]`` the entries of a nested list (with ``entry_no``
     giving their order), and ``raw["school"]`` a code list with ``code``, ``name`` and its own attributes.
+
+    ``lacking`` names the declared columns that a table is seen to lack at a glance, and ``audit`` those that it takes
+    a job to notice. Extra columns and the order of columns never matter.
     """
 
-    def __init__(self, spark: SparkSession, delivered: Collection[str], read: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        delivered: Collection[str],
+        read: Callable[[str], DataFrame],
+        lacking: Lacking = lambda _: set(),
+        audit: Lacking = lambda _: set(),
+    ):
         self.spark = spark
         self._delivered = delivered
         self._read = read
+        self._lacking, self._audit = cache(lacking), cache(audit)
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "RawTables":
-        """The tables stored as ``<folder>/<table>.parquet``, with nested lists and stacked code lists.
-
-        The first and the last file of a table must have all its declared columns.
-        """
+        """The tables stored as ``<folder>/<table>.parquet``, with nested lists and stacked code lists."""
 
+        @cache
         def read(name: str) -> DataFrame:
             try:
-                rows = spark.read.schema(SOURCES[name].schema).parquet(f"{folder}/{name}.parquet")
+                return spark.read.schema(SOURCES[name].schema).parquet(f"{folder}/{name}.parquet")
             except AnalysisException as error:
                 if error.getCondition() == "PATH_NOT_FOUND":
-                    raise MissingSource(f"{folder} has no {name}.parquet.") from error
+                    raise MissingSource({name: []}) from error
                 raise
-            # Under a declared schema, Spark would read a missing column as nulls.
-            files = rows.inputFiles()
-            for file in {min(files), max(files)} if files else ():
-                if missing := set(SOURCES[name].columns).difference(map(str.lower, parquet_columns(spark, file))):
-                    raise MissingSource(f"The raw table {name} has no column {', '.join(sorted(missing))} in {file}.")
-            return rows
 
-        return cls(spark, SOURCES.keys() - NESTED_LISTS.keys(), read)
+        def lacking(name: str) -> set[str]:
+            if not (files := read(name).inputFiles()):
+                raise MissingSource({name: []})
+            return lacking_in(read(name), {min(files), max(files)})
+
+        def audit(name: str) -> set[str]:
+            return lacking_anywhere(read(name), f"{folder}/{name}.parquet")
+
+        return cls(spark, SOURCES.keys() - NESTED_LISTS.keys(), read, lacking, audit)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "RawTables":
         """Tables that are already DataFrames, such as loaded CSV extracts. A list column may be JSON text."""
-        frames = dict(frames)
+        frames = {name: _renamed(rows, _COLUMN_ALIASES.get(name, {})) for name, rows in frames.items()}
         for name, alias in _TABLE_ALIASES.items():
             if alias in frames:
                 frames.setdefault(name, frames[alias])
         sent_apart = {nested.column for name, nested in NESTED_LISTS.items() if name in frames}
 
+        def wanted(name: str) -> dict[str, str]:
+            source = SOURCES[name]
+            return {column: source.type_of(column) for column in source.columns if column not in sent_apart}
+
         def read(name: str) -> DataFrame:
-            if name not in SOURCES:
-                return frames[name]
-            types = {column: SOURCES[name].type_of(column) for column in SOURCES[name].columns}
-            wanted = {column: kind for column, kind in types.items() if column not in sent_apart}
-            return _conform(frames[name], name, wanted, _COLUMN_ALIASES.get(name, {}))
+            return _conform(frames[name], wanted(name)) if name in SOURCES else frames[name]
 
-        return cls(spark, frames.keys(), read)
+        return cls(spark, frames.keys(), read, lambda name: wanted(name).keys() - frames[name].columns)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._find(name)
         return self._tables[name]
 
+    def require(self, names: Collection[str]) -> None:
+        """Refuse a delivery in which any file of these tables lacks a needed column, naming all that is missing."""
+
+        def audit(table: str) -> None:
+            with suppress(MissingSource):
+                self._lacking(table).update(self._audit(table))
+
+        in_parallel(self.spark, audit, SOURCES.keys() & self._delivered & set(map(self._holder, names)))
+        missing: dict[str, set[str]] = {}
+        for name in names:
+            try:
+                self._find(name)
+            except MissingSource as problem:
+                for table, columns in problem.missing.items():
+                    missing.setdefault(table, set()).update(columns)
+        if missing:
+            raise MissingSource(missing)
+
+    def _holder(self, name: str) -> str:
+        """The table in which a name's rows should have been delivered."""
+        if name in CODE_LISTS:
+            own = CODE_LISTS[name].file_name
+            return "lookups" if own not in self._delivered and "lookups" in self._delivered else own
+        return NESTED_LISTS[name].parent if name in NESTED_LISTS and name not in self._delivered else name
+
     def _find(self, name: str) -> DataFrame:
+        if (holder := self._holder(name)) not in self._delivered:
+            raise MissingSource({holder: []})
         if name in CODE_LISTS:
-            return self._code_list(name)
-        if name in NESTED_LISTS:
-            return self._entries(name)
-        if name not in self._delivered:
-            raise MissingSource(f"The raw table {name} was not delivered.")
-        return self._read(name)
-
-    def _entries(self, name: str) -> DataFrame:
-        if name in self._delivered:
-            rows = self._read(name)
+            return self._code_list(name, holder)
+        rows = self._with_columns(holder, SOURCES[holder].required)
+        if name not in NESTED_LISTS:
+            return rows
+        if holder == name:
             order = LOAD_ORDER if LOAD_ORDER in rows.columns else "monotonically_increasing_id()"
             return rows.selectExpr("*", f"{order} AS entry_no").drop(LOAD_ORDER)
         nested = NESTED_LISTS[name]
-        entries = f"posexplode({nested.column}) AS (entry_no, entry)"
-        exploded = self[nested.parent].selectExpr(*nested.parent_columns, entries)
+        exploded = rows.selectExpr(*nested.parent_columns, f"posexplode({nested.column}) AS (entry_no, entry)")
         return exploded.selectExpr(*nested.parent_columns, "entry.*", "entry_no")
 
-    def _code_list(self, name: str) -> DataFrame:
+    def _with_columns(self, table: str, needed: Iterable[str]) -> DataFrame:
+        if missing := self._lacking(table).intersection(needed):
+            raise MissingSource({table: missing})
+        return self._read(table)
+
+    def _code_list(self, name: str, holder: str) -> DataFrame:
         listing = CODE_LISTS[name]
         columns = ("code", "name", *listing.attributes)
-        if listing.file_name in self._delivered:
-            aliases = {"code": listing.code_header, "name": listing.name_header}
-            return _conform(self._read(listing.file_name), name, dict.fromkeys(columns, "STRING"), aliases)
-        if "lookups" not in self._delivered:
-            raise MissingSource(f"Neither {listing.file_name} nor lookups was delivered.")
-        return self["lookups"].where(f"list_name = {literal(name)}").selectExpr(*columns)
+        if holder == "lookups":
+            stacked = self._with_columns(holder, ("list_name", "code", *listing.attributes))
+            return stacked.where(f"list_name = {literal(name)}").selectExpr(*columns)
+        rows = _renamed(self._read(holder), {"code": listing.code_header, "name": listing.name_header})
+        if missing := {"code", *listing.attributes}.difference(rows.columns):
+            raise MissingSource({holder: missing})
+        return _conform(rows, dict.fromkeys(columns, "STRING"))
+
+
+def _renamed(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    return rows.withColumnsRenamed({alias: column for column, alias in aliases.items() if column not in rows.columns})
 
 
-def _conform(rows: DataFrame, table: str, types: Mapping[str, str], aliases: Mapping[str, str]) -> DataFrame:
+def _conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The declared columns in their declared types, null where one was not delivered."""
     found = dict(rows.dtypes)
 
     def convert(column: str, wanted: str) -> str:
-        source = column if column in found else aliases.get(column)
-        if source not in found:
-            if column == "name":
-                return "CAST(NULL AS STRING)"
-            raise MissingSource(f"The raw table {table} has no column {column}.")
-        if wanted.startswith("ARRAY") and found[source] == "string":
-            return f"from_json({source}, {literal(wanted)}, map('mode', 'FAILFAST'))"
-        return f"try_cast({source} AS {wanted})"
+        if wanted.startswith("ARRAY") and found.get(column) == "string":
+            return f"from_json({column}, {literal(wanted)}, map('mode', 'FAILFAST'))"
+        return f"try_cast({column if column in found else 'NULL'} AS {wanted})"
 
     converted = [f"{convert(column, wanted)} AS {column}" for column, wanted in types.items()]
     return rows.selectExpr(*converted, *(found.keys() & {LOAD_ORDER}))

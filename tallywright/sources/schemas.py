@@ -24,12 +24,18 @@ class Source:
     """A raw table. Its columns are text unless ``types`` says otherwise.
 
     ``formats`` names the reader of each column that must be readable. Staging types the columns with
-    these readers, and the publishing gate counts the values that the same readers refuse.
+    these readers, and the publishing gate counts the values that the same readers refuse. No build reads
+    the ``optional`` columns, so a delivery may lack them.
     """
 
     columns: tuple[str, ...]
     formats: Mapping[str, Reader] = field(default_factory=dict)
     types: Mapping[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
+
+    @property
+    def required(self) -> set[str]:
+        return set(self.columns) - set(self.optional)
 
     def type_of(self, column: str) -> str:
         return self.types.get(column, "STRING")
@@ -65,8 +71,8 @@ class CodeList:
     attributes: tuple[str, ...]
 
 
-def _source(columns: str, types: Mapping[str, str] | None = None, **formats: Reader) -> Source:
-    return Source(tuple(columns.split()), formats, types or {})
+def _source(columns: str, types: Mapping[str, str] | None = None, optional: str = "", **formats: Reader) -> Source:
+    return Source(tuple(columns.split()), formats, types or {}, tuple(optional.split()))
 
 
 def _list_of(fields: str) -> str:
@@ -77,6 +83,7 @@ SOURCES = {
     "students": _source(
         "student_id first_name last_name school_code grade_level enrollment_date withdrawal_date",
         {"student_id": "BIGINT"},
+        optional="first_name last_name",
         grade_level=grade,
         enrollment_date=iso_date,
         withdrawal_date=iso_date,
@@ -91,6 +98,7 @@ SOURCES = {
     "encounters": _source(
         "encounter_id facility_id encounter_date patient_age patient_sex encounter_type primary_dx_code "
         "source_system extract_ts",
+        optional="source_system",
         patient_age=integer,
     ),
     "store_xref": _source(
@@ -133,11 +141,14 @@ SOURCES = {
     ),
     "gl_journal": _source(
         "entity posting_date account account_name description debit credit source",
+        optional="account_name",
         posting_date=compact_date,
         debit=money,
         credit=money,
     ),
-    "bank_transactions": _source("post_date description amount type", post_date=iso_date, amount=money),
+    "bank_transactions": _source(
+        "post_date description amount type", optional="type", post_date=iso_date, amount=money
+    ),
     "products": _source(
         "sku description category unit_cost list_price price_book auto_part_xref",
         {
@@ -148,7 +159,7 @@ SOURCES = {
         list_price=money,
     ),
     "price_book": _source("sku effective_date price", effective_date=iso_date, price=money),
-    "auto_part_xref": _source("sku vendor_part_no last_updated_by"),
+    "auto_part_xref": _source("sku vendor_part_no last_updated_by", optional="last_updated_by"),
     "lookups": _source(
         "list_name code name school_level cluster title_i school_year term is_school_day day_of_week "
         "facility_type city county category is_influenza menu_price food_cost_pct department is_revenue "

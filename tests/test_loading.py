@@ -147,7 +147,8 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
     (tmp_path / "attendance").mkdir()
     (tmp_path / "attendance" / "students.csv").write_text("student_id,first_name\n")
     raw = loading.open_input(spark, str(tmp_path), ["attendance"], f"{tmp_path}/warehouse")
-    for name, missing in {"students": "last_name", "attendance_daily": "attendance_daily", "school": "schools"}.items():
+    named = {"students": "grade_level, school_code", "attendance_daily": "attendance_daily", "school": "schools"}
+    for name, missing in named.items():
         with pytest.raises(MissingSource, match=missing):
             raw[name]
 
@@ -159,3 +160,19 @@ def test_a_parquet_table_without_a_column_is_refused_and_nothing_published(spark
         RawTables.from_parquet(spark, folder)["students"]
     assert cli.main(["build", "attendance", "--input", folder, "--output", f"{tmp_path}/out"]) == 4
     assert not Releases(spark, f"{tmp_path}/out").locations()
+
+
+def test_the_gate_looks_into_every_file_and_names_all_that_is_missing(spark, tmp_path):
+    (tmp_path / "intact").mkdir()
+    parquet_delivery(tmp_path / "intact", students=[student(1)])
+    dropped = {"students": ["student_id", "last_name", "grade_level"], "products": ["price_book"], "lookups": ["term"]}
+    for name, columns in dropped.items():
+        table, folder = pq.read_table(tmp_path / f"intact/{name}.parquet"), tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        for number, part in enumerate([table, table.drop_columns(columns), table.select(table.column_names[::-1])]):
+            pq.write_table(part, folder / f"{number}.parquet")
+
+    RawTables.from_parquet(spark, str(tmp_path)).require(["school"])
+    with pytest.raises(MissingSource) as refusal:
+        RawTables.from_parquet(spark, str(tmp_path)).require(["students", "price_book", "calendar", "encounters"])
+    assert refusal.value.missing == {**dropped, "students": ["grade_level", "student_id"], "encounters": []}

@@ -112,6 +112,13 @@ def test_groups_that_k_means_leaves_empty_are_refilled(spark, monkeypatch):
     assert_sound_groups(grouped(spark, [*range(0, 30, 2), 45, 90]), 4)
 
 
+def test_groups_that_do_not_come_to_rest_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(attendance_patterns, "_k_means", lambda *_: [(9.0, 9.0, 9.0)])
+    monkeypatch.setattr(attendance_patterns, "_MAX_ROUNDS", 2)
+    with pytest.raises(RuntimeError, match="come to rest"):
+        grouped(spark, range(10))
+
+
 def test_signals_are_shares_of_a_stores_own_volume(spark):
     lines = [sale("2026-01-05", "30", tender_type="CASH"), sale("2026-01-11", "-10", unit_price="9")]
     bags = [credit("2026-01-06", "ORVAULT LOC 01 BAG 20260105", "12")] * 2

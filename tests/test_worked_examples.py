@@ -62,7 +62,12 @@ STORES = {
         bill("W2", "5.00", line_type="FEE"),
         bill("W3", "20.00", item_code="YY"),
     ],
-    "inventory_movements": [issue("W1", 2), stock_sold(OLD, 10), stock_sold(NEW, 18), stock_sold(NEW, 3, "02")],
+    "inventory_movements": [
+        {**issue("W1", 2), "movement_date": NEW},
+        stock_sold(OLD, 10),
+        stock_sold(NEW, 18),
+        stock_sold(NEW, 3, "02"),
+    ],
     # Ten dollars are missing, the café is booked a day late, and the workshop to the other store.
     "gl_journal": [
         posting(OLD, "90.00"),
@@ -184,10 +189,21 @@ EXPECTED = {
         "exceptions_before, exceptions_after, weekly_amount_before, weekly_amount_after, relative_change",
         [(0, 2, 0, 620, None), (1, 0, 10, 0, -1), (1, 6, 10, 1555, 154.5)],
     ),
-    "exception_explanations": (
-        "exception_type = 'wrong_store'",
-        "amount_text, detail LIKE '%the store in Town 2.'",
-        [("$755.00", True)],
+    "explained_exceptions": (
+        f"check_name = '{SALES_CHECK}'",
+        "amount, counterpart_city, detail LIKE '%the store in Town 2.'",
+        [(10, None, False), (50, None, False), (755, "Town 2", True)],
+    ),
+    # In the second week 20 are rung up and 2 fitted, but only 18 and 2 booked out.
+    "stock_roll_forward": (
+        "true",
+        "store_id, int(sku), opening_units, sold, issued, closing_units, billed, overstated_units, overstated_cost",
+        [
+            ("S1", 7, -10, 18, 2, -30, 22, 2, 12),
+            ("S1", 7, 0, 10, 0, -10, 10, 0, 0),
+            ("S1", 9, 0, 0, 0, 0, 1, 1, None),
+            ("S2", 7, 0, 3, 0, -3, 0, -3, -18),
+        ],
     ),
     "recon_units_vs_inventory": (
         "true",
@@ -320,3 +336,43 @@ def test_each_broken_row_rule_names_its_record(spark, tmp_path):
         ("range", "weekly_scorecard.gross_margin_pct", f"{NEW}|S2|Retail", "-1.8000"),
         ("valid_amount", "exception_ledger.amount", refund_id, "-4.00"),
     ]
+
+
+def test_a_basket_is_resent_only_if_all_its_lines_are(spark, tmp_path):
+    two_lines = [sale(NEW, "10.00"), sale(NEW, "5.00", sku="9", qty="2")]
+    lines = [*two_lines * 3, two_lines[0], *[sale(NEW, "1.00", txn_id="scanned twice")] * 2]
+    lines += [{**line, "txn_id": "partly"} for line in (*two_lines, two_lines[0])]
+    journal = [*[posting(NEW, "7.00", entity="nobody")] * 2, posting(NEW, "8.00"), posting(NEW, "8.00 ")]
+    tables = {"retail_pos_lines": lines, "gl_journal": journal, "inventory_movements": [stock_sold("soon", 4)] * 2}
+    resent = QUERIES["resent_records"](spark, parquet_delivery(tmp_path, **tables))
+    assert values(resent, "item", "store_id", "day(business_date)", *resent.columns[-4:]) == [
+        ("51", None, 5, 2, 1, 7, None),
+        ("7", "S1", None, 2, 1, None, -4),
+        ("T1", "S1", 5, 3, 4, 30, 6),
+    ]
+
+
+def test_returning_to_a_school_starts_a_new_stay(spark, tmp_path):
+    days = SCHOOL_DAYS
+    marks = [mark(1, days[0], "A"), mark(1, days[0], "P"), mark(1, days[1], school_code="GONE"), mark(1, days[3])]
+    marks += [mark(1, days[3], "A", school_code="SC2"), mark(1, days[4], school_code="SC2"), mark(1, days[5], None)]
+    folder = parquet_delivery(tmp_path, students=[student(1)], attendance_daily=marks)
+    history = QUERIES["student_school_history"](spark, folder)
+    assert values(history, "stay_no", "school_code", "day(first_date)", "day(last_date)", *history.columns[-4:]) == [
+        (1, "SC1", 1, 4, 2, 1, None, False),
+        (2, "SC2", 5, 5, 1, 0, "SC1", False),
+        (3, "SC1", 8, 8, 1, 0, "SC2", True),
+    ]
+
+
+def test_an_exception_without_a_department_spans_departments(spark, tmp_path):
+    tables = {
+        "retail_pos_lines": [sale(NEW, "10.00", tender_type="GIFT")],
+        "gl_journal": [posting(NEW, "10.00"), posting(NEW, "40.00", account="59")],
+        "lookups": [*LOOKUPS, entry("account", "59", is_revenue="true")],
+    }
+    scorecard = QUERIES["store_scorecard"](spark, parquet_delivery(tmp_path, **tables)).where("store_id = 'S1'")
+    assert values(scorecard, "department", "open_amount", "cross_department_exceptions") == [
+        ("Retail", 0, None),
+        ("Total", 40, 1),
+    ]
