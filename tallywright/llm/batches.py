@@ -55,13 +55,18 @@ def from_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1 if len(lists) else 0)
 
 
+def row_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Runs of non-null rows with about ``size`` bytes of text."""
+    starts = bounds_of(pc.binary_length(texts).to_numpy() + BYTES_PER_ROW)[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
+    return [slice(first, last) for first, last in pairwise([*cuts, len(texts)])]
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[slice, list[str]]]:
-    """Runs of rows with about ``SLICE_BYTES`` of text, and their texts."""
+    """The :func:`row_slices` of a column, each with its texts."""
     encoded = column.cast(pa.large_binary()).fill_null(b"")
-    starts = bounds_of(pc.binary_length(encoded).to_numpy() + BYTES_PER_ROW)[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1)).tolist()
-    for first, last in pairwise([*cuts, len(column)]):
-        yield slice(first, last), [text.decode(errors="replace") for text in encoded[first:last].to_pylist()]
+    for part in row_slices(encoded):
+        yield part, [text.decode(errors="replace") for text in encoded[part].to_pylist()]
 
 
 def annotate(rows: DataFrame, column: str, fields: str, compute: Callable[[list[str]], Columns]) -> DataFrame:

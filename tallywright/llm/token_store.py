@@ -16,10 +16,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.llm.arrays import bounds_of
-from tallywright.llm.batches import arrow_schema, as_lists, from_lists, record_batch, text_slices
+from tallywright.llm.batches import arrow_schema, as_lists, from_lists, record_batch, row_slices
 from tallywright.llm.tokenizing import ID_TYPE, TextEncoder
 from tallywright.operators.frames import ascending, extend, project, summarize
 from tallywright.operators.joins import look_up
@@ -27,6 +28,7 @@ from tallywright.operators.joins import look_up
 TOKEN_FIELDS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 SHARD_FIELDS = "shard int, shard_start long"
 
+SLICE_BYTES = 2 << 20
 SHARD_TEXT_BYTES = 64 << 20
 SMALLEST_SHARD_TEXT_BYTES = 2 << 20
 ORC_OPTIONS = {
@@ -57,7 +59,7 @@ def write_token_store(
     empty store. By default a shard holds about ``SHARD_TEXT_BYTES`` of text.
     """
     spark = documents.sparkSession
-    texts = project(documents, doc_id="bigint(doc_id)", text="string(text)")
+    texts = project(documents, doc_id="bigint(doc_id)", text="coalesce(make_valid_utf8(string(text)), '')")
     # The input split comes last, so that even identical rows spread over several ranges.
     order = ascending("doc_id", "text_hash", "split")
     ranged = extend(texts, text_hash="xxhash64(text)", split="spark_partition_id()")
@@ -107,17 +109,19 @@ def _shard_count(texts: DataFrame) -> int:
 
 
 def _encoded(sharded: DataFrame, definition: str, end_id: int) -> DataFrame:
-    schema, end = arrow_schema(TOKEN_FIELDS), np.array([end_id], ID_TYPE).tobytes()
+    schema = arrow_schema(TOKEN_FIELDS)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, offset = TextEncoder(definition), 0
         for batch in batches:
-            for part, texts in text_slices(batch["text"]):
-                packed = encoder.encode(texts)
-                bounds = bounds_of([len(ids) // ID_TYPE.itemsize + 1 for ids in packed])
-                ids = as_lists(np.frombuffer(end.join([*packed, b""]), ID_TYPE), bounds)
+            texts = batch["text"].cast(pa.string())
+            parts = row_slices(texts, SLICE_BYTES)
+            for part, packed in zip(parts, encoder.encode([texts[part] for part in parts]), strict=True):
+                lengths = pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize
+                ended = np.insert(np.frombuffer(b"".join(packed.to_pylist()), ID_TYPE), lengths.cumsum(), end_id)
+                ids = as_lists(ended, bounds := bounds_of(lengths + 1))
                 places = [offset + bounds[:-1], np.diff(bounds)]
                 yield record_batch([batch["doc_id"][part], batch["shard"][part], *places, ids], schema)
                 offset += bounds[-1]

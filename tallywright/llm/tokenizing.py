@@ -1,23 +1,32 @@
-"""Token ids of whole texts from a ``tokenizers`` file, as little-endian 32-bit integers.
+"""Token ids of whole texts from a ``tokenizers`` file, packed as little-endian 32-bit integers.
 
 Most words of a corpus are repeats. Where the tokenizer lower-cases and treats every word on its own, a task
 therefore encodes each distinct word once and remembers its ids. Any other tokenizer is given whole texts.
 """
 
+from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
+from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<i4")
-REMEMBERED_WORDS = 700_000
-WORDS_PER_CALL = 128
+REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 256
 
 # Stands between the words of one call. No ordinary word yields its id.
 SEPARATOR = "\x01"
 
-# Exercises what the shortcut relies on: white space, case, and commas and full stops after letters.
-PROBE = "  The cat's hat,\tit's Red.\n\nA café, The Café. Über 12.5 km!, x. ΟΔΟΣ é ́ a b\r\n End "
+# "Word," is encoded as "word" and ",", so that the variants of a word share one encoding.
+LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PUNCTUATION = '.,;:!?")#$%&*'
+PLAIN_WORD = f"^[{LETTERS}]+[{PUNCTUATION}]*$"
+
+# Exercises all that the shortcut relies on.
+PROBE = f"  The cat's hat,\tit's Red.\n\nA café, 12.5 km!, ΟΔΟΣ e\u0301 \u0301 a\xa0b\r\n {LETTERS}{PUNCTUATION} "
 
 
 class TextEncoder:
@@ -27,40 +36,46 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._separator_ids = self._ids(SEPARATOR)
-        self.by_word = self._word_by_word([PROBE]) == [self._ids(PROBE).tobytes()]
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._separator = self._ids(SEPARATOR)
+        (probed,) = self._word_by_word([pa.array([PROBE])]) if len(self._separator) == 1 else [None]
+        self.by_word = probed == self._whole(pa.array([PROBE]))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return self._word_by_word(texts) if self.by_word else [self._ids(text).tobytes() for text in texts]
+    def encode(self, slices: Sequence[pa.StringArray]) -> Iterator[pa.BinaryArray]:
+        """The packed ids of the texts of each slice. No text may be null."""
+        return self._word_by_word(slices) if self.by_word else map(self._whole, slices)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    def _word_by_word(self, texts: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        words = [text.encode().split() for text in texts]
-        new = {word: _plain_parts(word) for word in set().union(*words).difference(known)}
-        for parts in batched(set().union(*new.values()).difference(known), WORDS_PER_CALL):
-            known.update(zip(parts, self._each(parts), strict=True))
-        for word, (stem, punctuation) in new.items():
-            if word != stem:
-                known[word] = known[stem] + known[punctuation]
-        return [b"".join(map(known.__getitem__, own)) for own in words]
-
-    def _each(self, words: tuple[bytes, ...]) -> list[bytes]:
+    def _whole(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+    def _word_by_word(self, slices: Sequence[pa.StringArray]) -> Iterator[pa.BinaryArray]:
+        split = [(words.offsets, words.values.dictionary_encode()) for words in map(pc.ascii_split_whitespace, slices)]
+        vocabulary = pa.concat_arrays([words.dictionary for _, words in split]).dictionary_encode()
+        ids, entries = self._word_ids(vocabulary.dictionary), vocabulary.indices
+        for offsets, words in split:
+            own, entries = entries[: len(words.dictionary)], entries[len(words.dictionary) :]
+            yield pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(own).take(words.indices)), b"")
+
+    def _word_ids(self, words: pa.StringArray) -> pa.BinaryArray:
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, PUNCTUATION)), words)
+        endings = pc.if_else(plain, pc.utf8_ltrim(words, LETTERS), "")
+        parts = pa.concat_arrays([self._known, stems, endings]).dictionary_encode()
+        new = parts.dictionary[len(self._known) :].to_pylist()
+        ids = pa.concat_arrays([self._known_ids, *map(self._each, batched(new, WORDS_PER_CALL))])
+        found = ids.take(parts.indices[len(self._known) :])
+        # The words met first are the most frequent ones.
+        self._known, self._known_ids = parts.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return pc.binary_join_element_wise(found[: len(words)], found[len(words) :], b"")
+
+    def _each(self, words: Sequence[str]) -> pa.BinaryArray:
         """The ids of each word, from one call unless a word itself holds the separator."""
-        ids = self._ids(f" {SEPARATOR} ".encode().join(words).decode())
-        cuts = np.flatnonzero(np.isin(ids, self._separator_ids)) * ID_TYPE.itemsize
+        ids = self._ids(f" {SEPARATOR} ".join(words))
+        cuts = np.flatnonzero(ids == self._separator) * ID_TYPE.itemsize
         if len(cuts) != len(words) - 1:
-            return [self._ids(word.decode()).tobytes() for word in words]
+            return self._whole(pa.array(words))
         packed, step = ids.tobytes(), ID_TYPE.itemsize
-        return [packed[cut + step : end] for cut, end in pairwise([-step, *cuts.tolist(), len(packed)])]
-
-
-def _plain_parts(word: bytes) -> tuple[bytes, bytes]:
-    """Split ``Word,`` into ``word`` and ``,``, so that a word's variants share one encoding."""
-    stem, punctuation = (word[:-1], word[-1:]) if word[-1] in b".," and word[-2:-1].isalpha() else (word, b"")
-    return stem.lower() if stem.isalpha() else stem, punctuation
+        return pa.array([packed[cut + step : end] for cut, end in pairwise([-step, *cuts.tolist(), len(packed)])])

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,8 @@ from tallywright.llm import queries, token_store, tokenizing
 from tests.builders import values
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, with_clashes
 
-PIECES = [*" \t\n\x0b\x1c\x85\xa0　.,'!1\x00\x01éİΣß😀́", "Cat", "cat", "IT", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PIECES = [*" \t\n\x0b\x1c\x85\xa0\u3000.,'!$)1\x00\x01éÉÿİΣß😀\u0301", "Cat", "cat", "IT", "'s"]
+PIECES += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
@@ -31,6 +33,11 @@ def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def encoded(encoder, texts):
+    slices = [pa.array(part, pa.string()) for part in (texts[:1], texts[1:])]
+    return [ids for part in encoder.encode(slices) for ids in part.to_pylist()]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(str(tokenizer_file()))
@@ -45,20 +52,20 @@ def encoder():
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text(max_size=12), max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     assert encoder.by_word
-    assert encoder.encode(texts) == [packed(ids_by_hand(tokenizer, text)) for text in texts]
+    assert encoded(encoder, texts) == [packed(ids_by_hand(tokenizer, text)) for text in texts]
 
 
 def test_forgetting_words_changes_nothing(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
     for text in (prose(Random(seed), 400) for seed in range(3)):
-        assert encoder.encode([text]) == [packed(ids_by_hand(tokenizer, text))]
+        assert encoded(encoder, [text]) == [packed(ids_by_hand(tokenizer, text))]
 
 
 def test_a_tokenizer_that_keeps_case_and_spaces_gets_whole_texts():
     file, text = tokenizer_file("byte_bpe_50k.json"), "Two  Words,\n\nmore. "
     encoder = tokenizing.TextEncoder(file.read_text("utf-8"))
     assert not encoder.by_word
-    assert encoder.encode([text]) == [packed(ids_by_hand(Tokenizer.from_file(str(file)), text))]
+    assert encoded(encoder, [text]) == [packed(ids_by_hand(Tokenizer.from_file(str(file)), text))]
 
 
 def test_odd_rows_make_the_round_trip_in_order_of_id(spark, tmp_path, tokenizer):
