@@ -25,7 +25,7 @@ from tallywright.llm.set_links import links_between_groups
 from tallywright.llm.text import Characters, shingles
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.joins import look_up
-from tallywright.sources.scratch import materialize
+from tallywright.sources.scratch import distill, materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -107,7 +107,10 @@ def _digests(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
 
 def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's ``doc_id``, ``text_hash`` and ``n_shingles``, and as ``keeper`` the first row of its group."""
+    return distill(documents.sparkSession, "keepers", lambda: _find_keepers(documents, similarity))
 
+
+def _find_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: list[str]) -> Columns:
         values, bounds = shingle_sets(texts, similarity.shingle_words)
         return np.diff(bounds), _digests(values, bounds), as_rows(half_keys(values, bounds, similarity))
@@ -123,7 +126,8 @@ def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     found = _linked_nodes(shared, _full_sets(texts, shared, similarity), similarity)
     grouped = materialize(with_component(nodes.drop("halves"), found), "groups")
     keepers = look_up(grouped, summarize(grouped, ["component"], best="min(first)"), ["component"], "inner")
-    return extend(look_up(rows, keepers.select("digest", "best"), ["digest"]), keeper="coalesce(best, row)")
+    placed = look_up(rows, keepers.select("digest", "best"), ["digest"])
+    return project(placed, "doc_id", "text_hash", "n_shingles", keeper="coalesce(best, row)")
 
 
 def _shared_halves(nodes: DataFrame) -> DataFrame:

@@ -43,19 +43,20 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     Order each set with the shingles that only its component has first, and the others from rare to common. The
     first shingle that two linked sets share then leaves enough of both to reach the threshold.
     """
-    postings = project(sets, "node", "component", size="size(shingles)", shingle="explode(shingles)")
+    # Sizes are taken before exploding, or every element would carry its whole array along.
+    postings = project(extend(sets, size="size(shingles)"), "node", "component", "size", shingle="explode(shingles)")
     spread = summarize(postings, ["shingle"], holders="count(*)", crossing="min(component) < max(component)")
     crossing = look_up(postings, spread.where("crossing").drop("crossing"), ["shingle"], "inner")
     tails = summarize(crossing, ["node", "component", "size"], tail="collect_list(struct(holders, shingle))")
-    tails = tails.where(f"100L * size(tail) >= {percent}L * size")
-    prefix = f"slice(sort_array(tail).shingle, 1, size(tail) - int(ceil({percent}L * size / 100)) + 1)"
+    tails = extend(tails, length="size(tail)").where(f"100L * length >= {percent}L * size")
+    prefix = f"slice(sort_array(tail).shingle, 1, length - int(ceil({percent}L * size / 100)) + 1)"
     prefixes = project(
         tails.selectExpr("*", f"posexplode({prefix}) AS (skipped, key)"),
         "node",
         "component",
         "key",
         # The smaller set of a pair must share even more of itself.
-        as_smaller=f"{100 + percent}L * (size(tail) - skipped) >= {2 * percent}L * size",
+        as_smaller=f"{100 + percent}L * (length - skipped) >= {2 * percent}L * size",
     )
     prefixes = materialize(prefixes, "prefixes")
     live = "min(component) < max(component) AND any(as_smaller)"

@@ -69,6 +69,11 @@ def test_a_neighbourhood_cut_into_many_tiles_loses_no_link(spark):
     assert smallest_reachable(70, edges) == expected and 1 < len(set(expected)) < 70
 
 
+def test_sets_larger_than_a_block_leave_some_tiles_one_sided(spark):
+    rows = frame(spark, SET_FIELDS, [(node, node, list(range(100 * node, 100 * node + 1000))) for node in range(3)])
+    assert smallest_reachable(3, set_links.links_between_groups(rows, 75, block_shingles=500).collect()) == [0, 0, 0]
+
+
 def test_sets_that_only_share_a_passage_are_never_compared(spark):
     rows = [(node, node, [*range(80), *range(1000 + 20 * node, 1020 + 20 * node)]) for node in range(300)]
     assert set_links._neighbourhoods(frame(spark, SET_FIELDS, rows), 75).isEmpty()
