@@ -42,12 +42,16 @@ class Quantizer:
         rotated = (unit_vectors(vectors) @ self.rotations(vectors.shape[1]).mT).swapaxes(0, 1)
         return rotated > 0, np.abs(rotated).sum(axis=2)
 
-    def estimates(
-        self, bits: np.ndarray, factors: np.ndarray, dimensions: int, cosine: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For all pairs, the estimated inner product, and its standard error if the true one were ``cosine``."""
-        signs = bits.swapaxes(0, 1) * 2.0 - 1
-        first, second = decoded = signs @ self.rotations(dimensions) / factors.T[:, :, None]
-        first_error, second_error = np.maximum((decoded**2).sum(axis=2) - 1, 1e-6)
-        variances = (1 - cosine**2) * np.add.outer(first_error, second_error) + np.outer(first_error, second_error)
-        return first @ second.T, np.sqrt(variances / max(dimensions - 1, 1))
+    def decode(self, bits: np.ndarray, factors: np.ndarray, dimensions: int) -> np.ndarray:
+        """Two unbiased approximations of each vector, of shape ``(2, vectors, dimensions)``."""
+        return (bits.swapaxes(0, 1) * 2.0 - 1) @ self.rotations(dimensions) / factors.T[:, :, None]
+
+
+def estimated_cosines(first: np.ndarray, second: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """From some vectors' first approximations and others' second ones, the estimated cosine of every pair.
+
+    Also gives its standard error if the true one were ``cosine``.
+    """
+    first_error, second_error = (np.maximum(np.vecdot(side, side) - 1, 1e-6) for side in (first, second))
+    variances = (1 - cosine**2) * np.add.outer(first_error, second_error) + np.outer(first_error, second_error)
+    return first @ second.T, np.sqrt(variances / max(first.shape[1] - 1, 1))

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 
 from tallywright.llm.arrays import positions_in, spanning_stars
 from tallywright.llm.batches import arrow_schema, as_rows, from_rows, record_batch
-from tallywright.llm.binary_codes import MIN_CODE_BITS, Quantizer, safely_scaled
+from tallywright.llm.binary_codes import MIN_CODE_BITS, Quantizer, estimated_cosines, safely_scaled
 from tallywright.llm.graphs import EDGE_FIELDS, components, with_component
 from tallywright.operators.frames import extend, project, summarize
 from tallywright.operators.joins import look_up
-from tallywright.sources.scratch import materialize
+from tallywright.sources.scratch import distill, materialize
 
 TILE = ["dimensions", "layer", "cell", "low_block", "high_block"]
 VALUES_PER_STEP = 1 << 20
@@ -56,6 +56,10 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     vectors of different lengths. Repeated rows each get a result and count as each other's links. A null id names a
     group only if it has no other. Other columns are ignored, and an empty table gives an empty result.
     """
+    return distill(vectors.sparkSession, "vector-duplicates", lambda: _find_duplicates(vectors, search))
+
+
+def _find_duplicates(vectors: DataFrame, search: Search) -> DataFrame:
     usable = "forall(embedding, x -> (abs(x) < double('inf')) IS TRUE) AND exists(embedding, x -> x <> 0)"
     digest = f"if({usable}, named_struct('a', xxhash64(0, embedding), 'b', xxhash64(1, embedding)), NULL)"
     rows = extend(project(vectors, "vec_id", embedding="cast(embedding AS array<double>)"), digest=digest)
@@ -103,11 +107,14 @@ class CodeIndex:
         """Row numbers of the pairs that belong to this tile and that the codes cannot rule out."""
         dimensions, layer, _, low_block, high_block = (tile[name][0].as_py() for name in TILE)
         bits = np.unpackbits(np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8)).reshape(len(tile), 2, -1)
-        threshold = self.search.threshold
-        estimates, errors = self.quantizer.estimates(bits, from_rows(tile["factors"]), dimensions, threshold)
-        order = tile["node" if low_block == high_block else "block"].to_numpy()
-        possible = estimates + self.search.standard_errors * errors >= threshold
-        left, right = np.nonzero(possible & np.less.outer(order, order))
+        first, second = self.quantizer.decode(bits, from_rows(tile["factors"]), dimensions)
+        rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
+        estimates, errors = estimated_cosines(first[rows], second[columns], self.search.threshold)
+        possible = estimates + self.search.standard_errors * errors >= self.search.threshold
+        if low_block == high_block:
+            possible &= np.less.outer(tile["node"].to_numpy(), tile["node"].to_numpy())
+        row, column = np.nonzero(possible)
+        left, right = rows[row], columns[column]
         for earlier in self.cells(bits).T[:layer]:
             apart = earlier[left] != earlier[right]
             left, right = left[apart], right[apart]

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallywright.llm import embeddings, queries
-from tallywright.llm.binary_codes import Quantizer, unit_vectors
+from tallywright.llm.binary_codes import Quantizer, estimated_cosines, unit_vectors
 from tests.builders import frame, ordered_by, values
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
@@ -31,7 +31,8 @@ def test_estimates_are_unbiased_and_their_standard_errors_honest():
     first = unit_vectors(np.eye(64)[:1] + 0.01)
     pair, results = np.vstack([first, at_cosine(random, first, 0.95)]), []
     for quantizer in map(Quantizer, range(300)):
-        results.append([matrix[0, 1] for matrix in quantizer.estimates(*quantizer.encode(pair), 64, 0.95)])
+        approximations = quantizer.decode(*quantizer.encode(pair), 64)
+        results.append([matrix[0, 1] for matrix in estimated_cosines(*approximations, 0.95)])
     estimates, errors = np.transpose(results)
     assert estimates.mean() == pytest.approx(0.95, abs=0.005)
     assert estimates.std() == pytest.approx(errors.mean(), rel=0.15)
