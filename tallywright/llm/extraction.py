@@ -22,8 +22,11 @@ from tallywright.llm.training import bounded_sample
 CONTENT = dom.ARTICLE_TAG | dom.CONTENT_NAME
 FURNITURE = dom.FURNITURE_TAG | dom.FURNITURE_NAME | dom.FORM_TAG | dom.UNREAD
 
-# An element with this share of a page's nodes frames the page, whatever its name suggests.
+# An element with this share of a page's nodes, and an article or this many in it, frames the page whatever its name.
 FRAME_SHARE = 0.9
+FRAME_NODES = 15
+# With this much text beside it, a headline is an article's rather than the site's name.
+TITLED_CHARS = 150
 
 
 def fit_extractor(
@@ -105,20 +108,25 @@ def node_features(forest: dom.Forest) -> np.ndarray:
 
 def _in_furniture(forest: dom.Forest, roots: np.ndarray) -> np.ndarray:
     sizes = forest.ends - np.arange(len(roots))
-    frames = (sizes >= FRAME_SHARE * (sizes[roots] - 1)) & forest.holding(forest.having(CONTENT | dom.HEADLINE_TAG))
+    is_page = forest.holding(forest.having(CONTENT | dom.HEADLINE_TAG)) | (sizes >= FRAME_NODES)
+    frames = is_page & (sizes >= FRAME_SHARE * (sizes[roots] - 1)) & ~forest.having(dom.FURNITURE_TAG)
     return forest.within(forest.having(FURNITURE) & ~frames)
 
 
 def _cue_features(forest: dom.Forest, roots: np.ndarray, furniture: np.ndarray) -> list[np.ndarray]:
     features = [furniture, *map(forest.having, dom.CUES)]
     features += [forest.inherited & cue > 0 for cue in (dom.PROSE_TAG, dom.HEADLINE_TAG, dom.LIST_TAG)]
-    for cue in (dom.ARTICLE_TAG, CONTENT):
-        content = forest.having(cue) & ~furniture
+    headlines = forest.having(dom.HEADLINE_TAG) & ~furniture
+    articles, named = (forest.having(cues) & ~furniture for cues in (dom.ARTICLE_TAG, CONTENT))
+    # On a page that marks no article, the element around a headline stands in for one.
+    titled = np.bincount(forest.parents[headlines], minlength=len(roots)) > 0
+    titled &= forest.subtree_sums(forest.chars - forest.link_chars) >= TITLED_CHARS
+    for content in (articles, named, np.where(forest.holding(articles)[roots], articles, titled)):
         for marked in (content, content & (forest.subtree_sums(content) == 1)):
             related = forest.within(marked) | forest.holding(marked)
             features += [related & ~furniture, forest.holding(marked)[roots] & ~related]
-    headline = forest.holding(forest.having(dom.HEADLINE_TAG) & ~furniture)
-    return [*features, headline, headline[forest.parents]]
+    headed = forest.holding(headlines)
+    return [*features, headed, headed[forest.parents]]
 
 
 def _core_features(forest: dom.Forest, furniture: np.ndarray, unlinked_chars: np.ndarray) -> list[np.ndarray]:

@@ -23,8 +23,11 @@ class _Layout:
         self.random, self.styles = random, styles
 
     def page(self) -> str:
-        if self.chance(0.08):
-            return self.words(MAIN_LETTER, 1, 80) if self.chance(0.3) else self.some(self.prose, 1, 6)
+        if self.chance(0.03):
+            return self.words(MAIN_LETTER, 1, 80)
+        if self.chance(0.1):
+            text = self.maybe(0.6, self.headline) + self.some(self.prose, 1, 15)
+            return self.maybe(0.5, self.menu) + text + self.maybe(0.4, self.menu)
         columns = [self.article() + self.maybe(0.5, self.comments), self.maybe(0.6, self.sidebar)]
         self.random.shuffle(columns)
         frame = self.random.choice(("{}{}", "{}{}", "<main>{}{}</main>", "<table><tr><td>{}<td>{}</table>"))
@@ -36,22 +39,31 @@ class _Layout:
         return self.wrapped(body)
 
     def article(self) -> str:
-        style, blocks = self.style(), [self.prose() for _ in range(self.size(1, 25))]
-        # Only markup can tell a very short article from what surrounds it, or an intruder from the article.
+        style, marked = self.style(), _Layout(self.random, ("elements", "names"))
+        blocks = [self.prose() for _ in range(self.size(1, 25))]
+        # Only markup can tell a very short article from what surrounds it, or a wordy intruder from the article.
         if style == "plain":
             blocks += [f"<p>{self.words(MAIN_LETTER, 25, 200)}</p>" for _ in range(2)]
-        marked = _Layout(self.random, ("elements", "names"))
-        intruders = (marked.notice, marked.notice, marked.sidebar, marked.menu, marked.form, marked.hidden)
+        if self.chance(0.1):
+            blocks = [self.words(MAIN_LETTER, 80, 800)]
+        intruders = (marked.notice, marked.notice, marked.sidebar, marked.form, marked.hidden, self.menu)
         blocks += [self.maybe(0.15, intruder) for intruder in intruders]
         self.random.shuffle(blocks)
+
+        headline = self.maybe(0.75, self.headline)
+        if self.chance(0.4):
+            blocks, headline = [headline, *blocks], ""
         if self.chance(0.1 if style == "plain" else 0.35):
-            blocks = ["<div>", *(block + "</div><div>" * self.chance(0.4) for block in blocks), "</div>"]
+            blocks = ["<div>", *(block + "</div><div>" * self.chance(0.4) for block in blocks if block), "</div>"]
         text = self.wrapped("".join(blocks))
         if style != "plain" and self.chance(0.2):
             text = f'<div class="entry-text">{text}</div>'
-        headline = self.maybe(0.85, lambda: f"<h1>{self.words(MAIN_LETTER, 1, 14)}</h1>")
         ending = self.maybe(0.15, marked.footer) + self.maybe(0.15, marked.comments)
-        return self.part(style, "article", "post", self.maybe(0.1, marked.byline) + headline + text + ending)
+        content = self.maybe(0.1, marked.byline) + headline + text + ending
+        return self.part(style, "article", "post", content)
+
+    def headline(self) -> str:
+        return f"<h1>{self.words(MAIN_LETTER, 1, 14)}</h1>"
 
     def prose(self) -> str:
         def text(most: int) -> str:
