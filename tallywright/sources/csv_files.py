@@ -8,27 +8,27 @@ plain lines, which any number of tasks can share, and the lines are joined and s
 
 import csv
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywright.functions.literals import literal
-from tallywright.operators.frames import ascending, extend, project, stack, summarize
-from tallywright.operators.joins import look_up
-from tallywright.operators.ranking import number_chunks, number_rows
+from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.sources.files import Folder
 from tallywright.sources.scratch import materialize
 
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 LOAD_ORDER = "_load_order"
+_MAX_BROADCAST_LINES = 1_000_000
 
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^,"]*+)'
+_INSIDE_QUOTES = '(?>[^"]*)(?:""(?>[^"]*))*+'
+_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^,"]*)'
+_NEXT_FIELD = rf"\G({_FIELD}),"
 _OPENS_A_VALUE = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 # Only the first and the last line of a record that spans lines have an odd number of quotes.
 _HAS_ODD_QUOTES = """contains(text, '"') AND (octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
@@ -52,23 +52,20 @@ def read_extract(spark: SparkSession, folder: Folder, name: str, ordered: bool =
     """
     source = folder / name
     parts = len(folder.names(f"{_glob_escape(name)}/[!_.]*")) or 1
-    lines = project(
-        spark.read.text(_glob_escape(source), lineSep="\n"),
-        text="value",
-        part="_metadata.file_name",
-        split="_metadata.file_block_start",
-        line="monotonically_increasing_id()",
-    )
-    headers, records = _single_line_records(lines, parts) or _assembled_records(lines, parts, source)
+    headers, records = _records(_lines(spark, source), parts, source)
     columns = _column_names(headers, source)
+
     values = {column: _value(f"_fields[{place}]") for place, column in enumerate(columns)}
     if ordered:
-        padded = rf"regexp_replace(regexp_replace(_at.part, '([0-9]+)', '{'0' * 20}$1'), '0*([0-9]{{20}})', '$1')"
-        values[LOAD_ORDER] = f"struct({padded} AS part, _at.split, _at.line)"
-    complaint = f"concat({literal(f'<{source} (')}, _at.part, {literal(f')> {_BAD_RECORD}')})"
-    split = project(records, _found=_fields(), _at="struct(part, split, line)")
-    checked = project(split, "_at", _fields=f"if(size(_found) = {len(columns)}, _found, raise_error({complaint}))")
-    return project(checked, **values)
+        padded = rf"regexp_replace(regexp_replace(_part, '([0-9]+)', '{'0' * 20}$1'), '0*([0-9]{{20}})', '$1')"
+        values[LOAD_ORDER] = f"struct({padded} AS part, _split AS split, _line AS line)"
+    unended = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+    records = project(records, _part="part", _split="split", _line="line", _record=unended)
+    records = extend(records, _found=f"regexp_extract_all(_record || ',', {literal(_NEXT_FIELD)})")
+    # Splitting stops at a malformed field and replaces what is not UTF-8, so then the fields do not add up.
+    sound = f"size(_found) = {len(columns)} AND concat_ws(',', _found) = _record"
+    complaint = f"concat({literal(f'<{source} (')}, _part, {literal(f')> {_BAD_RECORD}')})"
+    return project(extend(records, _fields=f"if({sound}, _found, raise_error({complaint}))"), **values)
 
 
 @contextmanager
@@ -82,47 +79,82 @@ def refusing_bad_records() -> Iterator[None]:
         raise
 
 
-def _single_line_records(lines: DataFrame, parts: int) -> tuple[list[str], DataFrame] | None:
-    """The header and the records, if no value spans lines and the header line stands only atop each part.
+def _lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every line's ``text``, ``part`` and ``split``, and a unique ``line`` that counts up by one within a split."""
+    lines = project(
+        spark.read.text(_glob_escape(source), lineSep="\n"),
+        bytes="binary(value)",
+        part="_metadata.file_name",
+        split="_metadata.file_block_start",
+        line="monotonically_increasing_id()",
+    )
+    # Each job would split the files anew, by the cores that it has. A JVM-side RDD keeps its splits and numbers.
+    pinned = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+    return project(pinned, "part", "split", "line", text="string(bytes)")
+
+
+def _survey(lines: DataFrame) -> DataFrame:
+    """One stored row per split, with the ``spans`` of its lines that are a header or part of a longer record.
 
-    Nothing then has to be numbered or joined, and the load is a plain scan.
+    Whether a split starts inside a value follows from the number of odd lines in the splits before it.
     """
-    if not (first := lines.select("text").first()):
-        return None
-    marked = lines.withColumn("is_header", F.col("text") == first.text)
-    on_top = "min(line) FILTER (WHERE split = 0 AND is_header) <=> min(line) FILTER (WHERE split = 0)"
-    simple = f"count_if(is_header) = 1 AND {on_top} AND NOT any({_HAS_ODD_QUOTES})"
-    if sum(part.simple for part in summarize(marked, ["part"], simple=simple).collect()) < parts:
-        return None
-    return [first.text], marked.where("NOT is_header")
+    odd_line = f"if({_HAS_ODD_QUOTES}, struct(line, text RLIKE {literal(_OPENS_A_VALUE)} AS opens), NULL)"
+    splits = summarize(
+        extend(lines, odd_line=odd_line),
+        ["part", "split"],
+        first="min(line)",
+        last="max(line)",
+        header="min_by(text, line) FILTER (WHERE split = 0)",
+        odd="sort_array(collect_list(odd_line))",
+    )
+    splits = extend(splits, before="sum(size(odd)) OVER (PARTITION BY part ORDER BY split) - size(odd)")
+
+    def span(record: str, first: str, last: str) -> str:
+        return f"named_struct('record', {record}, 'first', {first}, 'last', {last})"
+
+    # The record that holds the header is number 0, whether or not it spans lines.
+    plain_header = "any(split = 0 AND NOT get(odd.line, 0) <=> first) OVER (PARTITION BY part)"
+    edges = "if(before % 2 = 1, array(first), array()) || odd.line || array(last)"
+    splits = extend(extend(splits, plain_header=plain_header), edges=edges)
+    pair = span("(before + i) DIV 2 + int(plain_header)", "edge", "get(edges, i + 1)")
+    paired = f"filter(transform(edges, (edge, i) -> {pair}), (span, i) -> i % 2 = 0 AND span.last IS NOT NULL)"
+    surveyed = project(
+        splits,
+        "part",
+        "header",
+        n_odd="size(odd)",
+        stray="exists(filter(odd, (_, i) -> (before + i) % 2 = 0), opening -> NOT opening.opens)",
+        spans=f"if(split = 0 AND plain_header, array({span('0L', 'first', 'first')}), array()) || {paired}",
+    )
+    spanned = "aggregate(spans, 0L, (n, span) -> n + span.last - span.first + 1)"
+    return materialize(extend(surveyed, spanned=spanned), "splits")
 
 
-def _assembled_records(lines: DataFrame, parts: int, source: str) -> tuple[list[str], DataFrame]:
+def _records(lines: DataFrame, parts: int, source: str) -> tuple[set[str], DataFrame]:
     """The distinct headers and the records, with the lines of each joined again whichever tasks read them."""
-    # Written down, because a second scan may split the files differently.
-    stored = materialize(project(lines, "part", "text", _chunk="split", _serial="line"), "lines")
-    numbered = number_chunks(stored, "line", ["part"])
-
-    ends = project(numbered.where(_HAS_ODD_QUOTES), "part", "line", opens=f"text RLIKE {literal(_OPENS_A_VALUE)}")
-    ends = number_rows(ends, "nth", ascending("line"), ["part"])
-    closed = "count(*) = 2 AND min_by(opens, line)"
-    spans = summarize(ends, ["part", "(nth + 1) DIV 2"], first="min(line)", last="max(line)", closed=closed)
-    if broken := spans.where("NOT closed").orderBy("part", "first").first():
-        raise BadExtract(f"{source} ({broken.part}) has a stray or unclosed quote in line {broken.first} or before")
-
-    members = project(spans, "part", "first", line="explode(sequence(first, last))")
-    placed = look_up(numbered, members, ["part", "line"])
-    whole = "array_join(sort_array(collect_list(struct(line, text))).text, '\\n')"
-    joined = summarize(placed.where("first IS NOT NULL"), ["part", "first"], text=whole, line="min(line)")
-    records = extend(stack([placed.where("first IS NULL"), joined]), split="0L")
-
-    headers = summarize(records.where("line = 1"), ["text"], parts="count(*)").collect()
-    if sum(header.parts for header in headers) < parts:
+    surveyed = _survey(lines)
+    splits, odd_lines = surveyed.drop("spans").collect(), Counter()
+    for split in splits:
+        odd_lines[split.part] += split.n_odd
+    if broken := sorted({split.part for split in splits if split.stray or odd_lines[split.part] % 2}):
+        raise BadExtract(f"{source} ({broken[0]}) has a stray or unclosed quote")
+    headers = [split.header for split in splits if split.header is not None]
+    if len(headers) < parts:
         raise BadExtract(f"{source} has no header, or a part without one")
-    return [header.text for header in headers], records.where("line > 1")
+
+    members = project(surveyed.selectExpr("inline(spans)"), "record", line="explode(sequence(first, last))")
+    members = members.hint("broadcast" if sum(split.spanned for split in splits) <= _MAX_BROADCAST_LINES else "merge")
+    records = lines.join(members, "line", "left").where("coalesce(record, -1) < 0")
+    if odd_lines.total():
+        whole = "array_join(sort_array(collect_list(struct(split, line, text))).text, '\\n')"
+        joined = summarize(lines.join(members, "line"), ["part", "record"], text=whole, at="min(struct(split, line))")
+        records = stack([records, joined.where("record > 0").select("part", "text", "at.*")])
+        if any(header.count('"') % 2 for header in headers):
+            headers = [header.text for header in joined.where("record = 0").collect()]
+    return set(headers), records
 
 
-def _column_names(headers: list[str], source: str) -> list[str]:
+def _column_names(headers: set[str], source: str) -> list[str]:
     try:
         names, *others = ([plain_name(name) for name in next(csv.reader([text], strict=True))] for text in headers)
     except csv.Error as error:
@@ -134,17 +166,6 @@ def _column_names(headers: list[str], source: str) -> list[str]:
     return names
 
 
-def _fields() -> str:
-    """The fields of a record, still in their quotes, or none if it is malformed."""
-    record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    well_formed, next_field = rf"\A{_FIELD}(?:,{_FIELD})*+\z", rf"\G({_FIELD}),"
-    return f"""CASE WHEN NOT is_valid_utf8(text) THEN array()
-                    WHEN NOT contains(text, '"') THEN split({record}, ',')
-                    WHEN {record} RLIKE {literal(well_formed)}
-                        THEN regexp_extract_all({record} || ',', {literal(next_field)})
-                    ELSE array() END"""
-
-
 def _value(field: str) -> str:
     unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""if(startswith({field}, '"'), {unquoted}, nullif({field}, ''))"""
