@@ -27,6 +27,9 @@ from tallywright.sources.releases import Manifest, NothingPublished, Releases
 Transform = Callable[[DataFrame], DataFrame]
 Delivery = int | str
 
+# Up to so many touched keys are sent to the stored rows. For more, both are shuffled.
+MAX_BROADCAST_KEYS = 200_000
+
 
 def by_month(day: str) -> str:
     """A partition per calendar month, and one for null dates."""
@@ -127,6 +130,8 @@ class MergedTable:
         """
         touched = changes.select(*rule.key).distinct()
         size, sizes = touched.count(), list(before.get("layer_sizes", []))
+        if size <= MAX_BROADCAST_KEYS:
+            touched = touched.hint("broadcast")
         while sizes and sizes[-1] <= 2 * size:
             size += sizes.pop()
         staying = dict(list(before["tables"].items())[: len(sizes)])
