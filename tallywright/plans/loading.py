@@ -16,7 +16,7 @@ from tallywright.operators.joins import look_up
 from tallywright.quality.extracts import per_column
 from tallywright.retail.staging import SYSTEM_CODES, store_dimension
 from tallywright.session import in_parallel
-from tallywright.sources.csv_files import BadExtract, plain_name, read_extract, refusing_bad_records
+from tallywright.sources.csv_files import LOAD_ORDER, BadExtract, plain_name, read_extract, refusing_bad_records
 from tallywright.sources.files import Folder
 from tallywright.sources.raw import RawTables
 from tallywright.sources.releases import Releases
@@ -73,7 +73,7 @@ def load_report(domain: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         }
 
     def describe(table: str, rows: DataFrame) -> DataFrame:
-        header = [column for column in rows.columns if column != LOAD_TIME]
+        header = [column for column in rows.columns if column not in (LOAD_TIME, LOAD_ORDER)]
         return per_column(rows, table, {column: measures(place, column) for place, column in enumerate(header, 1)})
 
     report = stack(describe(table, rows) for table, rows in tables.items())
