@@ -93,7 +93,7 @@ def _lines(spark: SparkSession, source: str) -> DataFrame:
     return project(pinned, "part", "split", "line", text="string(bytes)")
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _outline(lines: DataFrame) -> DataFrame:
     """One stored row per split, with the ``spans`` of its lines that are a header or part of a longer record.
 
     Whether a split starts inside a value follows from the number of odd lines in the splits before it.
@@ -118,7 +118,7 @@ def _survey(lines: DataFrame) -> DataFrame:
     splits = extend(extend(splits, plain_header=plain_header), edges=edges)
     pair = span("(before + i) DIV 2 + int(plain_header)", "edge", "get(edges, i + 1)")
     paired = f"filter(transform(edges, (edge, i) -> {pair}), (span, i) -> i % 2 = 0 AND span.last IS NOT NULL)"
-    surveyed = project(
+    outline = project(
         splits,
         "part",
         "header",
@@ -127,13 +127,13 @@ def _survey(lines: DataFrame) -> DataFrame:
         spans=f"if(split = 0 AND plain_header, array({span('0L', 'first', 'first')}), array()) || {paired}",
     )
     spanned = "aggregate(spans, 0L, (n, span) -> n + span.last - span.first + 1)"
-    return materialize(extend(surveyed, spanned=spanned), "splits")
+    return materialize(extend(outline, spanned=spanned), "splits")
 
 
 def _records(lines: DataFrame, parts: int, source: str) -> tuple[set[str], DataFrame]:
     """The distinct headers and the records, with the lines of each joined again whichever tasks read them."""
-    surveyed = _survey(lines)
-    splits, odd_lines = surveyed.drop("spans").collect(), Counter()
+    outline = _outline(lines)
+    splits, odd_lines = outline.drop("spans").collect(), Counter()
     for split in splits:
         odd_lines[split.part] += split.n_odd
     if broken := sorted({split.part for split in splits if split.stray or odd_lines[split.part] % 2}):
@@ -142,7 +142,7 @@ def _records(lines: DataFrame, parts: int, source: str) -> tuple[set[str], DataF
     if len(headers) < parts:
         raise BadExtract(f"{source} has no header, or a part without one")
 
-    members = project(surveyed.selectExpr("inline(spans)"), "record", line="explode(sequence(first, last))")
+    members = project(outline.selectExpr("inline(spans)"), "record", line="explode(sequence(first, last))")
     members = members.hint("broadcast" if sum(split.spanned for split in splits) <= _MAX_BROADCAST_LINES else "merge")
     records = lines.join(members, "line", "left").where("coalesce(record, -1) < 0")
     if odd_lines.total():
