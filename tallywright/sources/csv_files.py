@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywright.functions.literals import literal
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.sources.files import Folder
-from tallywright.sources.scratch import materialize
 
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -79,22 +78,30 @@ def refusing_bad_records() -> Iterator[None]:
         raise
 
 
+def _pinned(rows: DataFrame) -> DataFrame:
+    """The same rows, planned once: later jobs get the same splits and reuse any shuffle output.
+
+    Otherwise each job would split the files anew, by the cores that it has. The rows stay in the JVM, and what a lost
+    executor held is computed again.
+    """
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
+
+
 def _lines(spark: SparkSession, source: str) -> DataFrame:
     """Every line's ``text``, ``part`` and ``split``, and a unique ``line`` that counts up by one within a split."""
     lines = project(
         spark.read.text(_glob_escape(source), lineSep="\n"),
-        bytes="binary(value)",
+        text="value",
         part="_metadata.file_name",
         split="_metadata.file_block_start",
         line="monotonically_increasing_id()",
     )
-    # Each job would split the files anew, by the cores that it has. A JVM-side RDD keeps its splits and numbers.
-    pinned = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
-    return project(pinned, "part", "split", "line", text="string(bytes)")
+    return _pinned(lines)
 
 
 def _outline(lines: DataFrame) -> DataFrame:
-    """One stored row per split, with the ``spans`` of its lines that are a header or part of a longer record.
+    """One row per split, with the ``spans`` of its lines that are a header or part of a longer record.
 
     Whether a split starts inside a value follows from the number of odd lines in the splits before it.
     """
@@ -127,7 +134,7 @@ def _outline(lines: DataFrame) -> DataFrame:
         spans=f"if(split = 0 AND plain_header, array({span('0L', 'first', 'first')}), array()) || {paired}",
     )
     spanned = "aggregate(spans, 0L, (n, span) -> n + span.last - span.first + 1)"
-    return materialize(extend(outline, spanned=spanned), "splits")
+    return _pinned(extend(outline, spanned=spanned))
 
 
 def _records(lines: DataFrame, parts: int, source: str) -> tuple[set[str], DataFrame]:

@@ -118,6 +118,14 @@ def test_one_file_is_shared_among_tasks_wherever_its_values_break(spark, tmp_pat
     assert in_order == [(n, text) for n in range(count) for text in (note, "plain")]
 
 
+def test_an_extract_keeps_its_splits_when_the_cluster_changes_between_jobs(spark, tmp_path, configure):
+    (tmp_path / "notes.csv").write_text("n,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(300)))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    rows = read_extract(spark, Folder(spark, str(tmp_path)), "notes.csv")
+    configure({"spark.sql.files.maxPartitionBytes": "1900"})
+    assert values(rows, "int(n)", "note") == [(n, "two\nlines") for n in range(300)]
+
+
 def test_the_last_price_of_a_date_wins_across_parts_of_any_size(spark, tmp_path):
     def part(price, others):
         return "sku,effective_date,price\n" + "8,2025-01-01,5.00\n" * others + f"7,2025-01-01,{price}\n"
