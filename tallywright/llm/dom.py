@@ -24,7 +24,8 @@ CUES = (
     UNREAD,
     CONTENT_NAME,
     FURNITURE_NAME,
-) = tuple(1 << bit for bit in range(10))
+    ARTICLE_HEADER,
+) = tuple(1 << bit for bit in range(11))
 
 _TAG_GROUPS = {
     PROSE_TAG: "p pre blockquote h2 h3 h4 h5 h6 figcaption caption",
@@ -44,18 +45,25 @@ IGNORED_TAGS = frozenset("area base col embed img input link meta param source t
 IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Words that sites commonly use in class, id, role and itemprop values.
-CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main prose text".split())
 FURNITURE_WORDS = frozenset(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer
-    gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond responses search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget
+    ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
+    feedback foot footer gdpr header login masthead menu modal nav navigation newsletter notice pager pagination paywall
+    popup promo recommended related replies reply respond responses search share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar trending widget
     """.split()
 )
 # A name such as "has-sidebar" or "tag-cookies" describes a state or a topic, not the element.
 QUALIFIERS = frozenset("has no with without tag category".split())
+# Names are often run together, as in "sitefooter" and "commentlist".
+_COMPOUND = re.compile(
+    "(?:bottom|global|left|main|page|reader|right|site|top|user)??"
+    f"({'|'.join(sorted(CONTENT_WORDS | FURNITURE_WORDS))})"
+    "(?:area|bar|block|body|box|container|content|form|links|list|panel|section|slot|text|unit|wrap|wrapper)?"
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -69,7 +77,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_MAY_HAVE_CUES = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
+_MAY_HAVE_CUES = re.compile("class|id|role|itemprop|style|aria-label|data-ad", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
@@ -159,6 +167,8 @@ class _PageReader:
     def _start_block(self, tag: str, cues: int) -> None:
         self._end_run()
         _, _, parent, depth, inherited = self.stack[-1]
+        if tag == "header" and inherited & ARTICLE_TAG:
+            cues |= ARTICLE_HEADER
         self.stack.append((tag, len(self.stack), len(self.nodes), depth + 1, inherited | cues))
         self.nodes.append(("", parent, depth + 1, cues, inherited, 0))
 
@@ -189,8 +199,19 @@ def _attribute_cues(attributes: str) -> int:
         name, value = name.lower(), "".join(spellings)
         if name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(value):
             cues |= UNREAD
-        elif name in ("class", "id", "role", "itemprop"):
-            for words in ({part.lower() for part in _NAME_PARTS.findall(label)} for label in value.split()):
-                if words.isdisjoint(QUALIFIERS):
-                    cues |= FURNITURE_NAME if words & FURNITURE_WORDS else CONTENT_NAME if words & CONTENT_WORDS else 0
+        elif name == "data-ad" or name.startswith("data-ad-"):
+            cues |= FURNITURE_NAME
+        elif name in ("class", "id", "role", "itemprop") or name == "aria-label" and value.isalpha():
+            for label in value.split():
+                cues |= _name_cues(label)
     return cues
+
+
+def _name_cues(label: str) -> int:
+    parts = map(str.lower, _NAME_PARTS.findall(label))
+    words = {known[1] if (known := _COMPOUND.fullmatch(part)) else part for part in parts}
+    if words & QUALIFIERS:
+        return 0
+    if furniture := words & FURNITURE_WORDS:
+        return FURNITURE_NAME | (ARTICLE_HEADER if furniture == {"header"} and words & ARTICLE_WORDS else 0)
+    return CONTENT_NAME if words & CONTENT_WORDS else 0

@@ -7,6 +7,7 @@ Nobody has to label pages. Those of the crawl that mark their article explicitly
 teach the trees to do without such marks.
 """
 
+import re
 from itertools import compress, pairwise
 
 import numpy as np
@@ -28,6 +29,18 @@ FRAME_NODES = 15
 # With this much text beside it, a headline is an article's rather than the site's name.
 TITLED_CHARS = 150
 
+# What sites write above threads and teasers: English, German, French and Spanish, a line each.
+_CAPTION = re.compile(
+    r"[\W\d]*(?:"
+    "(?:reader |user )?comments|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    "|(?:leser)?kommentare|ähnliche artikel"
+    "|commentaires|articles similaires"
+    "|comentarios|artículos relacionados"
+    r")[\W\d]*",
+    re.IGNORECASE,
+)
+CAPTION_CHARS = 30
+
 
 def fit_extractor(
     pages: DataFrame, sample_pages: int = 150, sample_page_bytes: int = 100_000, generated_pages: int = 800
@@ -107,10 +120,40 @@ def node_features(forest: dom.Forest) -> np.ndarray:
 
 
 def _in_furniture(forest: dom.Forest, roots: np.ndarray) -> np.ndarray:
+    """The nodes that markup or a caption places outside the article."""
     sizes = forest.ends - np.arange(len(roots))
     is_page = forest.holding(forest.having(CONTENT | dom.HEADLINE_TAG)) | (sizes >= FRAME_NODES)
     frames = is_page & (sizes >= FRAME_SHARE * (sizes[roots] - 1)) & ~forest.having(dom.FURNITURE_TAG)
-    return forest.within(forest.having(FURNITURE) & ~frames)
+    marked = forest.having(FURNITURE) & ~frames
+    headlines, own_headers = forest.having(dom.HEADLINE_TAG), forest.having(dom.ARTICLE_HEADER)
+
+    # A name such as "content-sidebar-wrap" must not hide the only article of a page that has a headline.
+    is_story = forest.having(dom.ARTICLE_TAG) | forest.having(dom.CONTENT_NAME) & _wordy(forest)
+    wrappers = forest.holding(is_story & forest.holding(headlines)) & ~forest.having(dom.FURNITURE_TAG | dom.UNREAD)
+    in_sight = (headlines | forest.having(dom.ARTICLE_TAG)) & ~forest.within(marked & ~own_headers)
+    marked &= ~wrappers | forest.holding(in_sight)[roots]
+
+    # A thread follows its article, so a caption with no text before it may as well stand above the article itself.
+    prose = (forest.chars - forest.link_chars) * ~forest.within(marked | headlines)
+    before = np.cumsum(prose) - prose
+    marked |= _captioned(forest) & (before > before[roots]) & ~forest.holding(headlines)
+
+    titles = headlines & ~forest.within(marked & ~own_headers)
+    return forest.within(marked) & ~forest.within(titles) & ~forest.holding(titles)
+
+
+def _captioned(forest: dom.Forest) -> np.ndarray:
+    """The unmarked elements whose first block is only an unlinked caption such as "3 comments"."""
+    parents, captioned = forest.parents, np.zeros(len(forest.parents), bool)
+    short = np.flatnonzero((forest.chars > 0) & (forest.chars <= CAPTION_CHARS))
+    leading = short[(parents[short] == short - 1) & (parents[short - 1] == short - 2)]
+    leading = leading[(forest.inherited[leading] & dom.LIST_TAG == 0) & (forest.link_chars[leading] == 0)]
+    captioned[[node - 2 for node in leading.tolist() if _CAPTION.fullmatch(forest.texts[node])]] = True
+    return captioned & ~forest.having(CONTENT)
+
+
+def _wordy(forest: dom.Forest) -> np.ndarray:
+    return forest.subtree_sums(forest.chars - forest.link_chars) >= TITLED_CHARS
 
 
 def _cue_features(forest: dom.Forest, roots: np.ndarray, furniture: np.ndarray) -> list[np.ndarray]:
@@ -120,13 +163,16 @@ def _cue_features(forest: dom.Forest, roots: np.ndarray, furniture: np.ndarray)
     articles, named = (forest.having(cues) & ~furniture for cues in (dom.ARTICLE_TAG, CONTENT))
     # On a page that marks no article, the element around a headline stands in for one.
     titled = np.bincount(forest.parents[headlines], minlength=len(roots)) > 0
-    titled &= forest.subtree_sums(forest.chars - forest.link_chars) >= TITLED_CHARS
+    titled &= _wordy(forest)
     for content in (articles, named, np.where(forest.holding(articles)[roots], articles, titled)):
         for marked in (content, content & (forest.subtree_sums(content) == 1)):
             related = forest.within(marked) | forest.holding(marked)
             features += [related & ~furniture, forest.holding(marked)[roots] & ~related]
     headed = forest.holding(headlines)
-    return [*features, headed, headed[forest.parents]]
+    # Beside an article with the headline, other articles are mostly teasers.
+    lead = articles & headed
+    rivals = articles & ~forest.within(lead) & forest.holding(lead)[roots]
+    return [*features, headed, headed[forest.parents], (forest.within(rivals) | forest.holding(rivals)) & ~headed]
 
 
 def _core_features(forest: dom.Forest, furniture: np.ndarray, unlinked_chars: np.ndarray) -> list[np.ndarray]:

@@ -1,7 +1,7 @@
 """Generated page layouts whose main text is known, to train the extractor on more than one crawl's habits.
 
-The extractor looks at the shape of text and never at its letters, so the main text of these pages is written in one
-letter and everything else in another.
+Captions apart, the extractor looks at the shape of text and not at its letters, so the main text of these pages is
+written in one letter and everything else in another.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,9 +28,13 @@ class _Layout:
         if self.chance(0.1):
             text = self.maybe(0.6, self.headline) + self.some(self.prose, 1, 15)
             return self.maybe(0.5, self.menu) + text + self.maybe(0.4, self.menu)
-        columns = [self.article() + self.maybe(0.5, self.comments), self.maybe(0.6, self.sidebar)]
+        article, frames = self.article(), ["{}{}", "{}{}", "<main>{}{}</main>", "<table><tr><td>{}<td>{}</table>"]
+        if article.startswith("<article>") and "<h1>" in article:
+            article += self.maybe(0.3, self.teasers)
+            frames.append('<div class="content-sidebar-wrap">{}{}</div>')
+        columns = [article + self.maybe(0.5, self.comments), self.maybe(0.6, self.sidebar)]
         self.random.shuffle(columns)
-        frame = self.random.choice(("{}{}", "{}{}", "<main>{}{}</main>", "<table><tr><td>{}<td>{}</table>"))
+        frame = self.random.choice(frames)
         before = [self.maybe(0.3, self.notice), self.maybe(0.5, self.header), self.maybe(0.7, self.menu)]
         after = [self.maybe(0.2, self.form), self.maybe(0.8, self.footer), self.maybe(0.2, self.notice)]
         body = "".join([*before, self.maybe(0.4, self.notice), self.wrapped(frame.format(*columns)), *after])
@@ -51,7 +55,9 @@ class _Layout:
         self.random.shuffle(blocks)
 
         headline = self.maybe(0.75, self.headline)
-        if self.chance(0.4):
+        if headline and style != "plain" and self.chance(0.3):
+            headline = self.part(style, "header", "post-header", headline + self.maybe(0.5, self.heading))
+        elif self.chance(0.4):
             blocks, headline = [headline, *blocks], ""
         if self.chance(0.1 if style == "plain" else 0.35):
             blocks = ["<div>", *(block + "</div><div>" * self.chance(0.4) for block in blocks if block), "</div>"]
@@ -111,8 +117,17 @@ class _Layout:
         shapes = ["<div><div><a>{}</a></div>{}</div>", "<div><b>{}</b> {}</div>", "<li>{} {}</li>"]
         shape = self.random.choice(shapes if style == "plain" else [*shapes, "<article>{} {}</article>"])
         thread = self.some(lambda: shape.format(self.words(OTHER_LETTER, 1, 3), self.aside_text(style, 70)), 1, 8)
+        if self.chance(0.2):
+            return f"<div><h3>Replies</h3>{thread}</div>"
         return self.part(style, "section id=comments", "comments", self.maybe(0.5, self.heading) + thread)
 
+    def teasers(self) -> str:
+        def teaser() -> str:
+            title, opening = self.words(OTHER_LETTER, 2, 10), self.aside_text("plain", 50)
+            return f"<article><h3><a>{title}</a></h3>{opening}</article>"
+
+        return self.wrapped(self.some(teaser, 1, 5))
+
     def notice(self) -> str:
         style = self.style()
         if style == "elements" and self.chance(0.4):

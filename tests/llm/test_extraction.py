@@ -73,8 +73,14 @@ def test_decoding_finds_the_best_labelling_without_orphans():
         f"<div><ul>{MENU}</ul></div><div>@</div><div><a>Terms</a> | <a>Privacy</a> | <a>Imprint</a></div>",
         "<div>We use cookies to count visitors.</div><article>@</article><div>All rights reserved.</div>",
         "@",
+        f"<div class=topnav><ul>{MENU}</ul></div><div class=articlebody>@<div class=adbox>Buy boots now.</div></div>"
+        f"<div class=commentlist><p>{COMMENT}</div><div id=sitefooter>{COMMENT}</div>",
+        f"<article>@<div aria-label=Advertisement>{COMMENT}</div><div data-ad-slot=7>{COMMENT}</div></article>",
+        f"<nav><ul>{MENU}</ul></nav><main>@<section><h2>2 Comments</h2><p>{COMMENT}<p>{COMMENT}</section></main>",
+        f"<article>@</article><section>{f'<article><h3><a>Dry again</a></h3><p>{STORY}</article>' * 3}</section>",
+        f"<div class=content-sidebar-wrap><article>@</article><aside>{MENU}</aside></div><footer>{MENU}</footer>",
     ],
-    ids=["elements", "names", "intruders", "framed", "unmarked", "notices", "bare"],
+    ids="elements names intruders framed unmarked notices bare compounds labels captions teasers wrapper".split(),
 )
 def test_only_the_article_is_kept_however_a_site_marks_it(model, page):
     article = f"<h1>Flood</h1><p>{STORY * 3}</p><p>No.</p><ul><li>Sand<li>Rope</ul><p>See <a>the map</a>. {STORY}</p>"
@@ -82,6 +88,24 @@ def test_only_the_article_is_kept_however_a_site_marks_it(model, page):
     assert extraction.main_texts([page.replace("@", article)], model) == [expected]
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article><header><h1>Flood</h1><p>Monday</p></header>@</article>",
+        "<div class=post><div class=entry-header><h1>Flood</h1></div><div class=entry-content>@</div></div>",
+    ],
+)
+def test_the_header_of_an_article_keeps_its_headline_and_that_of_the_site_does_not(model, article):
+    page = f"<header><h1>Site</h1><ul>{MENU}</ul></header>" + article.replace("@", f"<p>{STORY}</p>" * 3)
+    assert extraction.main_texts([page], model) == [f"Flood {STORY} {STORY} {STORY}"]
+
+
+@pytest.mark.parametrize("caption", ["Advertisement", "3 comments", "<a>3 comments</a>"])
+def test_a_caption_above_the_text_itself_does_not_cost_the_text(model, caption):
+    page = f"<nav>{MENU}</nav><article><h1>Flood</h1><div><p>{caption}<p>{STORY}<p>{STORY}</div></article>"
+    assert extraction.main_texts([page], model)[0].endswith(f"{STORY} {STORY}")
+
+
 def test_accuracy_on_layouts_that_were_not_trained_on(model):
     pages = layouts.labelled_layouts(300, seed=99)
     extracted = "".join(extraction.main_texts(pages, model))
