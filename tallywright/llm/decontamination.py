@@ -36,12 +36,14 @@ MATCH_FIELDS = "doc_id long, text_hash long, item_id long, start long, end long,
 class Matching:
     """Windows within ``radius`` of 64 bits are verified, and match from a similarity of ``threshold``.
 
-    One scan of the corpus holds about ``block_shingles`` of the benchmark in memory.
+    One scan of the corpus holds about ``block_shingles`` of the benchmark in memory. From ``compact_from`` shingles on,
+    where the faster kind of index takes about 170 MB, the index is compact. Neither bound changes a result.
     """
 
     radius: int = 11
     threshold: float = 0.5
-    block_shingles: int = 50_000
+    block_shingles: int = 1_000_000
+    compact_from: int = 250_000
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -117,6 +119,16 @@ class _Shingled:
         return self.words.starts[first + shift] - origin, self.words.ends[end + shift] - origin
 
 
+def _fingerprinted(hashes: np.ndarray, windows: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A width, some of its windows' ascending starts and their fingerprints, in steps of bounded size."""
+    for first in range(0, len(hashes) if windows else 0, SHINGLES_PER_STEP):
+        end = first + SHINGLES_PER_STEP
+        hasher = WindowHasher(hashes[first : end + max(windows)], max(windows))
+        for width, starts in windows.items():
+            starts = starts[slice(*np.searchsorted(starts, [first, end]))]
+            yield width, starts, hasher.fingerprints(starts - first, width)
+
+
 def _weighted_shingles(benchmark: DataFrame) -> DataFrame:
     """One stored row per shingle of each distinct ``item``, weighted by its inverse frequency among all items."""
 
@@ -149,10 +161,11 @@ class _ItemIndex:
         """For each window width, where its items' windows start, and the index of their fingerprints."""
         lengths = np.diff(self.bounds)
         widths = np.array([window_width(length) for length in lengths], np.int64)
-        hasher, indexes = WindowHasher(self.hashes, widths.max(initial=1)), {}
+        compact, indexes = len(self.hashes) >= self.matching.compact_from, {}
         for width in np.unique(widths).tolist():
             starts = ranges(self.bounds[:-1][widths == width], lengths[widths == width] - width + 1)
-            indexes[width] = starts, HammingIndex(hasher.fingerprints(starts, width), self.matching.radius)
+            fingerprints = np.concatenate([part for *_, part in _fingerprinted(self.hashes, {width: starts})])
+            indexes[width] = starts, HammingIndex(fingerprints, self.matching.radius, compact)
         return indexes
 
     def matches(self, texts: list[str], rows: pa.RecordBatch) -> Columns:
@@ -172,14 +185,10 @@ class _ItemIndex:
     def _alignments(self, shingled: _Shingled) -> Iterator[list[int]]:
         """A text, an item and the shingle at which the item would begin, for all windows within the radius."""
         windows = {width: shingled.window_starts(width) for width in self.by_width}
-        for first in range(0, len(shingled.hashes) if windows else 0, SHINGLES_PER_STEP):
-            end, found = first + SHINGLES_PER_STEP, []
-            hasher = WindowHasher(shingled.hashes[first : end + max(windows)], max(windows))
-            for width, (item_starts, index) in self.by_width.items():
-                starts = windows[width][slice(*np.searchsorted(windows[width], [first, end]))]
-                asking, entries = index.search(hasher.fingerprints(starts - first, width))
-                found.append([starts[asking], item_starts[entries]])
-            in_text, in_item = np.concatenate(found, axis=1)
+        for width, starts, fingerprints in _fingerprinted(shingled.hashes, windows):
+            item_starts, index = self.by_width[width]
+            asking, entries = index.search(fingerprints)
+            in_text, in_item = starts[asking], item_starts[entries]
             texts = np.searchsorted(shingled.bounds, in_text, side="right") - 1
             items = np.searchsorted(self.bounds, in_item, side="right") - 1
             origins = in_text - (in_item - self.bounds[items])

@@ -6,6 +6,7 @@ from tallywright.llm.arrays import bounds_of, ranges
 
 BLOCKS = 4
 BLOCK_VALUES = 1 << 16
+PROBES_PER_STEP = 16
 
 
 class WindowHasher:
@@ -31,31 +32,36 @@ class HammingIndex:
     """Finds every indexed fingerprint within ``radius`` bits, by multi-index hashing (Norouzi et al., 2012).
 
     Two fingerprints within the radius differ in at most ``radius // BLOCKS`` bits in one of their blocks. Each block's
-    table lists a fingerprint under all values that near, so one lookup per block misses nothing.
+    table lists a fingerprint under all values that near, so one lookup per block misses nothing. A ``compact`` index
+    lists it once and looks all those values up instead, which finds the same pairs in far less memory.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
+    def __init__(self, fingerprints: np.ndarray, radius: int, compact: bool = False):
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // BLOCKS]
+        listed, probed = (flips[:1], flips) if compact else (flips, flips[:1])
+        self._probes = np.array_split(probed, len(probed) // PROBES_PER_STEP + 1)
         self._tables = []
         for block in _blocks(fingerprints):
-            nearby = np.bitwise_xor.outer(block, flips).ravel()
+            nearby = np.bitwise_xor.outer(block, listed).ravel()
             counts = np.bincount(nearby, minlength=BLOCK_VALUES)
-            entries = np.argsort(nearby, kind="stable") // len(flips)
+            entries = np.argsort(nearby, kind="stable") // len(listed)
             self._tables.append([table.astype(np.int32) for table in (bounds_of(counts), counts, entries)])
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query's number and an indexed fingerprint's number. A pair may come once for each block."""
         found = []
         for block, (starts, counts, entries) in zip(_blocks(queries), self._tables, strict=True):
-            listed = counts.take(block)
-            asking = np.flatnonzero(listed > 0)
-            listed = listed.take(asking)
-            candidates = entries.take(ranges(starts.take(block.take(asking)), listed))
-            asking = np.repeat(asking, listed)
-            near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(candidates)) <= self._radius
-            found.append((asking[near], candidates[near]))
+            for probes in self._probes:
+                values = np.bitwise_xor.outer(block, probes).ravel()
+                listed = counts.take(values)
+                hits = np.flatnonzero(listed > 0)
+                listed = listed.take(hits)
+                candidates = entries.take(ranges(starts.take(values.take(hits)), listed))
+                asking = np.repeat(hits // len(probes), listed)
+                near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(candidates)) <= self._radius
+                found.append((asking[near], candidates[near]))
         return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 

@@ -25,13 +25,15 @@ def test_window_fingerprints_equal_counting_each_bit(width):
 
 
 @pytest.mark.parametrize("radius", [0, 5, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
+@pytest.mark.parametrize("compact", [False, True])
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, compact):
     random = np.random.default_rng(radius)
     indexed = random.integers(0, 2**64, 100, np.uint64)
     flips = np.packbits(random.random(4000 * 64) < radius / 64).view(np.uint64)
     asked = indexed[random.integers(100, size=4000)] ^ flips
     expected = np.argwhere(np.bitwise_count(np.bitwise_xor.outer(asked, indexed)) <= radius)
-    assert np.array_equal(np.unique(np.column_stack(HammingIndex(indexed, radius).search(asked)), axis=0), expected)
+    found = HammingIndex(indexed, radius, compact).search(asked)
+    assert np.array_equal(np.unique(np.column_stack(found), axis=0), expected)
 
 
 def test_every_copy_of_an_item_holds_a_whole_strided_window():
@@ -40,7 +42,7 @@ def test_every_copy_of_an_item_holds_a_whole_strided_window():
         assert 0.5 * length < width and width + decontamination.stride_of(width) - 1 <= length
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_shingles=400)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_shingles=400), Matching(compact_from=0)])
 def test_items_of_every_length_are_found_at_every_offset_whatever_their_case(spark, matching):
     random = Random(0)
     items = [prose(random, length, "south") for length in (2, 3, 9, 14, 23, 37, 59, 140, 600)]
