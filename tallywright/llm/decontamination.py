@@ -1,49 +1,49 @@
 """Benchmark passages inside documents, verbatim or lightly edited.
 
-Texts are compared as sequences of word pairs, ignoring case and punctuation. Items of about the same length share a
-window size a little below theirs, and all their windows of that size are indexed by SimHash. A document's windows
-advance by a stride short enough that one of them lies wholly inside any copy of an item, so a verbatim copy is always
-found. A window within the Hamming radius aligns the item with the document, and the aligned passage is then verified
-by its exact weighted Jaccard similarity. Pairs that many items share, such as a question template, weigh little.
+Texts are compared as sequences of word pairs, ignoring case and punctuation. A passage is a run of as many pairs as the
+item has, or fewer where the document begins or ends, and it matches by its weighted Jaccard similarity. Pairs that many
+items share, such as a question template, weigh little.
+
+The search is exact. A passage can only reach the threshold if it holds that share of the item's weight, so the items'
+pairs are looked up in the document, and every passage is verified wherever enough of their weight stands together.
 
 The corpus is only scanned. A benchmark too large for one index is cut into blocks, with one scan for each.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.llm.arrays import positions_in, ranges
+from tallywright.llm.arrays import bounds_of, owners, positions_in, ranges, sums
 from tallywright.llm.batches import Columns, annotate, as_lists, map_texts
 from tallywright.llm.graphs import join_stored
-from tallywright.llm.simhash import HammingIndex, WindowHasher
 from tallywright.llm.text import Characters, is_word_character, shingles
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.joins import look_up
 from tallywright.sources.scratch import materialize
 
 SHINGLE_WORDS = 2
-SHINGLES_PER_STEP = 1 << 14
+# Weights are whole numbers of this unit, so that their sums are exact and equally similar passages tie.
+WEIGHT_UNIT = 2.0**-32
 MATCH_FIELDS = "doc_id long, text_hash long, item_id long, start long, end long, similarity double"
 
 
 @dataclass(frozen=True)
 class Matching:
-    """Windows within ``radius`` of 64 bits are verified, and match from a similarity of ``threshold``.
+    """Passages match from a similarity of ``threshold``.
 
-    One scan of the corpus holds about ``block_shingles`` of the benchmark in memory. From ``compact_from`` shingles on,
-    where the faster kind of index takes about 170 MB, the index is compact. Neither bound changes a result.
+    One scan of the corpus holds about ``block_shingles`` of the benchmark in memory, and works through about
+    ``hits_per_step`` of their occurrences at a time. Neither bound changes a result.
     """
 
-    radius: int = 11
     threshold: float = 0.5
     block_shingles: int = 1_000_000
-    compact_from: int = 250_000
+    hits_per_step: int = 500_000
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -85,18 +85,6 @@ def drop_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
     return join_stored(packed, matches.select(*identity), identity, "anti").select("document.*")
 
 
-def stride_of(width: int) -> int:
-    return max(1, width // 5)
-
-
-def window_width(item_shingles: int) -> int:
-    """The greatest width of a geometric series such that any copy of the item holds one whole strided window."""
-    width = 1
-    while (wider := width + max(1, width // 3)) + stride_of(wider) - 1 <= item_shingles:
-        width = wider
-    return width
-
-
 class _Shingled:
     """The word pairs of some texts, in order. A text of one word has none."""
 
@@ -108,27 +96,12 @@ class _Shingled:
         lone = self.words.per_text == 1
         self.hashes, self.bounds = np.delete(hashes, bounds[:-1][lone]), bounds - np.append(0, lone.cumsum())
 
-    def window_starts(self, width: int) -> np.ndarray:
-        """Counted from the start of each text, so that a result never depends on the neighbouring rows."""
-        counts = np.maximum((np.diff(self.bounds) - width) // stride_of(width) + 1, 0)
-        return np.repeat(self.bounds[:-1], counts) + ranges(0, counts) * stride_of(width)
-
     def code_points(self, text: int, first: int, end: int) -> tuple[int, int]:
         """Where the shingles from ``first`` up to ``end`` lie in their text."""
         shift, origin = self.words.bounds[text] - self.bounds[text], self.characters.bounds[text]
         return self.words.starts[first + shift] - origin, self.words.ends[end + shift] - origin
 
 
-def _fingerprinted(hashes: np.ndarray, windows: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A width, some of its windows' ascending starts and their fingerprints, in steps of bounded size."""
-    for first in range(0, len(hashes) if windows else 0, SHINGLES_PER_STEP):
-        end = first + SHINGLES_PER_STEP
-        hasher = WindowHasher(hashes[first : end + max(windows)], max(windows))
-        for width, starts in windows.items():
-            starts = starts[slice(*np.searchsorted(starts, [first, end]))]
-            yield width, starts, hasher.fingerprints(starts - first, width)
-
-
 def _weighted_shingles(benchmark: DataFrame) -> DataFrame:
     """One stored row per shingle of each distinct ``item``, weighted by its inverse frequency among all items."""
 
@@ -145,71 +118,105 @@ def _weighted_shingles(benchmark: DataFrame) -> DataFrame:
     return materialize(extend(look_up(placed, weights, ["shingle"], "inner"), rarest=f"ln({n_items + 1})"), "shingles")
 
 
+def _in_units(weights: pa.ChunkedArray) -> np.ndarray:
+    return np.ceil(weights.to_numpy() / WEIGHT_UNIT).astype(np.int64)
+
+
+def _distinct_sums(hashes: np.ndarray, amounts: np.ndarray, width: int) -> np.ndarray:
+    """For every window that overlaps ``hashes``, in order, the sum of the rows of ``amounts`` of its distinct ones."""
+    order = np.argsort(hashes, kind="stable")
+    repeats = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    # Window i ends with hash i. A repeat counts only from the window that the copy before it has left.
+    entering = np.arange(len(hashes))
+    entering[order[repeats + 1]] = np.maximum(order[repeats + 1], order[repeats] + width)
+    changes = np.zeros((len(hashes) + width, amounts.shape[1]), np.int64)
+    np.add.at(changes, entering, amounts)
+    changes[width:] -= amounts
+    return changes[:-1].cumsum(axis=0)
+
+
 class _ItemIndex:
-    """One block of the benchmark. Each task builds the Hamming tables itself, as they are larger than the block."""
+    """One block of the benchmark: each item's distinct shingles in ascending order, and the keys to look up."""
 
     def __init__(self, weighted_shingles: pa.Table, matching: Matching):
         table = weighted_shingles.sort_by([("item", "ascending"), ("place", "ascending")])
         firsts = np.flatnonzero(table["place"].to_numpy() == 0)
-        self.matching, self.bounds = matching, np.append(firsts, len(table))
-        self.item_ids = table["item_id"].take(firsts).to_pylist()
-        self.hashes, self.weights = table["shingle"].to_numpy().view(np.uint64), table["weight"].to_numpy()
-        self.rarest = table["rarest"].to_numpy().max(initial=0)
-
-    @cached_property
-    def by_width(self) -> dict[int, tuple[np.ndarray, HammingIndex]]:
-        """For each window width, where its items' windows start, and the index of their fingerprints."""
-        lengths = np.diff(self.bounds)
-        widths = np.array([window_width(length) for length in lengths], np.int64)
-        compact, indexes = len(self.hashes) >= self.matching.compact_from, {}
-        for width in np.unique(widths).tolist():
-            starts = ranges(self.bounds[:-1][widths == width], lengths[widths == width] - width + 1)
-            fingerprints = np.concatenate([part for *_, part in _fingerprinted(self.hashes, {width: starts})])
-            indexes[width] = starts, HammingIndex(fingerprints, self.matching.radius, compact)
-        return indexes
+        self.matching, self.item_ids = matching, table["item_id"].take(firsts).to_pylist()
+        items, hashes = owners(np.append(firsts, len(table))), table["shingle"].to_numpy().view(np.uint64)
+        order = np.lexsort([hashes, items])
+        distinct = np.delete(order, 1 + np.flatnonzero((np.diff(items) == 0) & (np.diff(hashes[order]) == 0)))
+        self.lengths, self.bounds = np.bincount(items), bounds_of(np.bincount(items[distinct]))
+        self.hashes, self.weights = hashes[distinct], _in_units(table["weight"])[distinct]
+        self.totals, self.rarest = sums(self.weights, self.bounds), _in_units(table["rarest"]).max(initial=0)
+        self.keys, self.needed = self._keys()
+        self.vocabulary, self.key_numbers = np.unique(self.hashes[self.keys], return_inverse=True)
+
+    def _keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles to look up, item by item, and for each item the weight of them that any match must hold.
+
+        An item's lightest shingles, up to half the weight that a match needs, would hit most often and tell least.
+        The search takes them to be present everywhere, so it loses nothing by not looking them up.
+        """
+        items, needed = owners(self.bounds), (self.matching.threshold * self.totals).astype(np.int64)
+        order = np.lexsort([self.weights, items])
+        running = bounds_of(self.weights[order])
+        granted = running[1:] - running[self.bounds[items]] < needed[items] // 2
+        return order[~granted], needed - sums(self.weights[order] * granted, self.bounds)
 
     def matches(self, texts: list[str], rows: pa.RecordBatch) -> Columns:
         shingled = _Shingled(texts)
         best: dict[tuple[int, int], tuple[int, int, float]] = {}
-        for text, item, origin in self._alignments(shingled):
-            for first, end in self._passages(shingled, text, item, origin):
+        for keys, places in self._hits(shingled.hashes):
+            for text, item, *stretch in self._stretches(shingled, keys, places):
                 if (so_far := best[text, item][-1] if (text, item) in best else 0) == 1:
-                    break
-                similarity = self._similarity(item, shingled.hashes[first:end])
+                    continue
+                first, end, similarity = self._best_passage(shingled, text, item, *stretch)
                 if similarity > so_far and similarity >= self.matching.threshold:
                     best[text, item] = *shingled.code_points(text, first, end), similarity
-        owners = rows.select(["doc_id", "text_hash"]).take(pa.array([text for text, _ in best], pa.int64()))
+        found_in = rows.select(["doc_id", "text_hash"]).take(pa.array([text for text, _ in best], pa.int64()))
         passages = [[passage[field] for passage in best.values()] for field in range(3)]
-        return *owners.columns, [self.item_ids[item] for _, item in best], *passages
-
-    def _alignments(self, shingled: _Shingled) -> Iterator[list[int]]:
-        """A text, an item and the shingle at which the item would begin, for all windows within the radius."""
-        windows = {width: shingled.window_starts(width) for width in self.by_width}
-        for width, starts, fingerprints in _fingerprinted(shingled.hashes, windows):
-            item_starts, index = self.by_width[width]
-            asking, entries = index.search(fingerprints)
-            in_text, in_item = starts[asking], item_starts[entries]
-            texts = np.searchsorted(shingled.bounds, in_text, side="right") - 1
-            items = np.searchsorted(self.bounds, in_item, side="right") - 1
-            origins = in_text - (in_item - self.bounds[items])
-            yield from np.unique(np.column_stack([texts, items, origins]), axis=0).tolist()
-
-    def _passages(self, shingled: _Shingled, text: int, item: int, origin: int) -> Iterator[np.ndarray]:
-        """The item-sized passage from ``origin``, then again moved to where its shared shingles line up.
-
-        After edits, the only window within the radius may be one that is a few words off.
+        return *found_in.columns, [self.item_ids[item] for _, item in best], *passages
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a key and a place where it stands in ``hashes``, in steps of whole items."""
+        numbers = positions_in(self.vocabulary, hashes)
+        places = np.flatnonzero(numbers < len(self.vocabulary))
+        places = places[np.argsort(numbers[places])]
+        counts = np.bincount(numbers[places], minlength=len(self.vocabulary))
+        seen = np.flatnonzero((counts > 0)[self.key_numbers])
+        keys, numbers = self.keys[seen], self.key_numbers[seen]
+        starts, counts = bounds_of(counts)[numbers], counts[numbers]
+        items = np.searchsorted(self.bounds, keys, side="right") - 1
+        steps = bounds_of(counts)[np.searchsorted(items, items)] // self.matching.hits_per_step
+        for first, end in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(keys)]):
+            yield keys[first:end].repeat(counts[first:end]), places[ranges(starts[first:end], counts[first:end])]
+
+    def _stretches(self, shingled: _Shingled, keys: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """A text, an item, and the first and last of some nearby places that could each be a match's first key."""
+        items, size = np.searchsorted(self.bounds, keys, side="right") - 1, len(shingled.hashes)
+        order = np.argsort(items * size + places)
+        items, places, running = items[order], places[order], bounds_of(self.weights[keys[order]])
+        texts = np.searchsorted(shingled.bounds, places, side="right") - 1
+        ends = np.minimum(places + self.lengths[items], shingled.bounds[texts + 1])
+        at_most = running[np.searchsorted(items * size + places, items * size + ends)] - running[:-1]
+        enough = at_most >= self.needed[items]
+        texts, items, places = texts[enough], items[enough], places[enough]
+        fresh = np.ones(len(places), bool)
+        fresh[1:] = (np.diff(texts) != 0) | (np.diff(items) != 0) | (np.diff(places) > self.lengths[items[1:]])
+        for first, end in pairwise([*np.flatnonzero(fresh), len(places)]):
+            yield int(texts[first]), int(items[first]), int(places[first]), int(places[end - 1])
+
+    def _best_passage(self, shingled: _Shingled, text: int, item: int, first: int, last: int) -> tuple[int, int, float]:
+        """The start, end and similarity of the best of all passages that hold a shingle from ``first`` to ``last``.
+
+        A shingle that the item lacks weighs as much as the rarest.
         """
-        own, limits = self.hashes[self.bounds[item] : self.bounds[item + 1]], shingled.bounds[text : text + 2]
-        passage = np.array([origin, origin + len(own)])
-        yield (inside := passage.clip(*limits))
-        _, in_item, in_text = np.intersect1d(own, shingled.hashes[slice(*inside)], return_indices=True)
-        if len(in_item) and (shift := int(np.median(inside[0] + in_text - in_item)) - origin):
-            yield (passage + shift).clip(*limits)
-
-    def _similarity(self, item: int, passage: np.ndarray) -> float:
-        """Weighted Jaccard similarity. A shingle that the item lacks weighs as much as the rarest."""
-        own = slice(self.bounds[item], self.bounds[item + 1])
-        distinct, firsts = np.unique(self.hashes[own], return_index=True)
-        weights, theirs = self.weights[own][firsts], np.unique(passage)
-        shared = positions_in(theirs, distinct) < len(theirs)
-        return float(weights[shared].sum() / (weights.sum() + self.rarest * (len(theirs) - shared.sum())))
+        own, length = slice(self.bounds[item], self.bounds[item + 1]), self.lengths[item]
+        low, high = max(first - length + 1, shingled.bounds[text]), min(last + length, shingled.bounds[text + 1])
+        theirs = shingled.hashes[low:high]
+        weights = np.append(self.weights[own], 0)[positions_in(self.hashes[own], theirs)]
+        windows = _distinct_sums(theirs, np.column_stack([weights, weights == 0]), length)
+        shared, foreign = windows[first - low : last + length - low].T
+        similarities = shared / (self.totals[item] + self.rarest * foreign)
+        end = first + similarities.argmax() + 1
+        return max(end - length, low), min(end, high), float(similarities.max())

@@ -1,20 +1,49 @@
-from math import log
+from collections import Counter
+from itertools import pairwise
+from math import fsum, log
 from random import Random
 
 import numpy as np
 import pytest
 
-from tallywright.llm import decontamination, queries
+from tallywright.llm import queries
 from tallywright.llm.decontamination import Matching, benchmark_matches, contamination_report, drop_contaminated
 from tallywright.llm.simhash import HammingIndex, WindowHasher
 from tests.builders import frame, ordered_by, values
-from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents, edited, prose, texts, with_clashes
+from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents, edited, prose, texts, with_clashes, words
 
 
 def benchmark(spark, items):
     return frame(spark, "item_id long, text string", enumerate(items))
 
 
+def matches_by_hand(corpus, items, threshold):
+    """The best similarity of each document and item that match, from trying every item at every place."""
+    item_pairs = [list(pairwise(item.split())) for item in items]
+    holders, rarest = Counter(pair for pairs in item_pairs for pair in set(pairs)), log(len(items) + 1)
+
+    def similarity(own, passage):
+        shared, whole = (fsum(rarest - log(holders[pair]) for pair in pairs) for pairs in (own & passage, own))
+        return round(shared / (whole + rarest * len(passage - own)), 12)
+
+    best = {}
+    for doc_id, text in enumerate(corpus):
+        pairs = list(pairwise(text.split()))
+        for item_id, own in enumerate(item_pairs):
+            if set(own) & set(pairs):
+                passages = (pairs[max(end - len(own), 0) : end] for end in range(1, len(pairs) + len(own)))
+                best[doc_id, item_id] = max(similarity(set(own), set(passage)) for passage in passages)
+    return {key: value for key, value in best.items() if value >= threshold}
+
+
+def assert_matches_equal_brute_force(spark, corpus, items, matching):
+    matches = benchmark_matches(texts(spark, corpus), benchmark(spark, items), matching).collect()
+    expected = matches_by_hand(corpus, items, matching.threshold)
+    assert min(expected.values()) < matching.threshold + 0.02
+    assert len(matches) == len(expected)
+    assert {(row.doc_id, row.item_id): row.similarity for row in matches} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("width", [1, 12, 255, 256, 700])
 def test_window_fingerprints_equal_counting_each_bit(width):
     features = np.random.default_rng(0).integers(0, 2**64, 1500, np.uint64)
@@ -36,13 +65,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, comp
     assert np.array_equal(np.unique(np.column_stack(found), axis=0), expected)
 
 
-def test_every_copy_of_an_item_holds_a_whole_strided_window():
-    for length in range(1, 2000):
-        width = decontamination.window_width(length)
-        assert 0.5 * length < width and width + decontamination.stride_of(width) - 1 <= length
-
-
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_shingles=400), Matching(compact_from=0)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_shingles=400), Matching(hits_per_step=1)])
 def test_items_of_every_length_are_found_at_every_offset_whatever_their_case(spark, matching):
     random = Random(0)
     items = [prose(random, length, "south") for length in (2, 3, 9, 14, 23, 37, 59, 140, 600)]
@@ -59,13 +82,35 @@ def test_lightly_edited_items_are_found_with_their_exact_weighted_similarity(spa
     items = [" ".join(f"w{item}x{place}" for place in range(40)) for item in range(100)]
     corpus = [f"{prose(random, 50)} {edited(random, item, 2)} {prose(random, 50)}" for item in items]
     found = values(benchmark_matches(texts(spark, corpus), benchmark(spark, items)), "doc_id", "item_id", "similarity")
-    assert len(found) >= 90
+    assert len(found) == 100
     for doc_id, item_id, similarity in found:
         own, words = items[item_id].split(), corpus[doc_id].split()
         shared = len(set(zip(own, own[1:], strict=False)) & set(zip(words, words[1:], strict=False)))
         assert doc_id == item_id and similarity == pytest.approx(shared / (78 - shared))
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.3), Matching(threshold=0.8, block_shingles=200)])
+def test_every_edited_passage_down_to_the_threshold_is_found(spark, matching):
+    # Items and their damaged copies are made up for the test.
+    random, corpus = Random(3), []
+    items = [" ".join(words(random, length, "south")) for length in (5, 10, 20, 30, 40, 60, 90)]
+    for item in items * 60:
+        copy = edited(random, item, random.randint(0, len(item.split()) // 5)).split()
+        for _ in range(random.randint(0, 2)):
+            place = random.randrange(len(copy))
+            copy[place : place + random.randint(0, 1)] = words(random, random.randint(0, 1))
+        before, after = (words(random, random.choice([0, random.randint(1, 25)])) for _ in range(2))
+        corpus.append(" ".join(before + copy + after))
+    assert_matches_equal_brute_force(spark, corpus, items, matching)
+
+
+def test_repeated_and_shared_word_pairs_match_as_by_brute_force(spark):
+    random = Random(4)
+    items = [" ".join(random.choices("abcdef", k=random.randint(2, 25))) for _ in range(15)]
+    corpus = [" ".join(random.choices("abcdefg", k=random.randint(0, 80))) for _ in range(80)]
+    assert_matches_equal_brute_force(spark, corpus, items, Matching())
+
+
 def test_a_template_that_all_items_share_weighs_little(spark):
     template = " ".join(f"t{place}" for place in range(31))
     items = [f"{template} a{item} b{item} c{item} d{item} e{item}" for item in range(20)]
