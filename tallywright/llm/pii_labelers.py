@@ -137,6 +137,8 @@ _LOCAL_PART_CHARACTERS = ascii_letters + digits + "._%+-"
 _SPELLED_EMAIL = re.compile(
     rf"{_ALONE}[\w.+-]{{1,64}}+(?: ?[\[(]at[\])] ?| at )[\w-]{{1,63}}+(?:(?: ?[\[(]dot[\])] ?| dot |\.)[a-z]{{2,63}}+)+"
 )
+# Every match of that pattern holds one of these.
+_SPELLED_AT_SIGNS = (" at ", "[at", "(at")
 # Looks ahead for the second word, so that "Ask Jane Doe" offers both of its pairs.
 _CAPITALISED_PAIR = re.compile(rf"([A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{{1,20}}+)(?= (?!\1\b)((?:[A-Z]\. )?{_NAME})\b)")
 
@@ -150,7 +152,7 @@ def candidates(text: str) -> Iterator[Candidate]:
             for match in pattern.finditer(text, line_start, rest.end()):
                 if is_candidate(match[0]):
                     yield Candidate(kind, text, *match.span(), is_base(match[0]))
-    if any(sign in text for sign in ("[at]", "(at)", " dot ")):
+    if any(sign in text for sign in _SPELLED_AT_SIGNS):
         yield from (Candidate("email", text, *match.span()) for match in _SPELLED_EMAIL.finditer(text))
     yield from (Candidate("name", text, match.start(), match.end(2)) for match in _CAPITALISED_PAIR.finditer(text))
 
@@ -189,7 +191,7 @@ _OTHER_NUMBERS = "build invoice isbn item order part release serial sku tracking
 
 LABELERS: dict[str, tuple[Labeler, ...]] = {
     "email": (
-        _pattern(r"@|[\[(]at[\])]| dot (?:com|org|net|edu|de|fr|es)$"),
+        _pattern(r"@|[\[(](?:at|dot)[\])]| dot (?:com|org|net|edu|de|fr|es)$"),
         _gazetteer(MAIL_PROVIDERS, slice(1, None)),
         _context("contact correo courriel email mail reach write"),
     ),

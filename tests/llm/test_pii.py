@@ -92,6 +92,14 @@ def test_labelers_add_what_the_fixed_rules_miss(spark, untaught):
     assert found_in(spark, untaught, expected) == [[span] for span in expected.values()]
 
 
+def test_every_spelling_of_an_email_is_found_whatever_else_the_text_holds(spark, untaught):
+    # Addresses made up for the test.
+    emails = ["jane at gmail[dot]com", "jane at gmail (dot) com", "jane at gmail.com"]
+    emails += ["jane[at)gmail.com", "jane at example[dot]com"]
+    sentences = [f"Write to {email} soon" for email in emails]
+    assert found_in(spark, untaught, sentences) == [[("email", email)] for email in emails]
+
+
 def test_look_alikes_are_left_alone(spark, untaught):
     clean = [
         "Licensed under the GNU General Public License, version 3.",
