@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywright.functions.literals import literal
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.sources.files import Folder
+from tallywright.sources.scratch import materialize
 
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -78,18 +79,11 @@ def refusing_bad_records() -> Iterator[None]:
         raise
 
 
-def _pinned(rows: DataFrame) -> DataFrame:
-    """The same rows, planned once: later jobs get the same splits and reuse any shuffle output.
+def _lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every line's ``text``, ``part`` and ``split``, and a unique ``line`` that counts up by one within a split.
 
-    Otherwise each job would split the files anew, by the cores that it has. The rows stay in the JVM, and what a lost
-    executor held is computed again.
+    The lines are stored, because each job would otherwise split and number them anew, by the cores that it has.
     """
-    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
-
-
-def _lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every line's ``text``, ``part`` and ``split``, and a unique ``line`` that counts up by one within a split."""
     lines = project(
         spark.read.text(_glob_escape(source), lineSep="\n"),
         text="value",
@@ -97,7 +91,7 @@ def _lines(spark: SparkSession, source: str) -> DataFrame:
         split="_metadata.file_block_start",
         line="monotonically_increasing_id()",
     )
-    return _pinned(lines)
+    return materialize(lines, "lines")
 
 
 def _outline(lines: DataFrame) -> DataFrame:
@@ -134,7 +128,7 @@ def _outline(lines: DataFrame) -> DataFrame:
         spans=f"if(split = 0 AND plain_header, array({span('0L', 'first', 'first')}), array()) || {paired}",
     )
     spanned = "aggregate(spans, 0L, (n, span) -> n + span.last - span.first + 1)"
-    return _pinned(extend(outline, spanned=spanned))
+    return materialize(extend(outline, spanned=spanned), "outline")
 
 
 def _records(lines: DataFrame, parts: int, source: str) -> tuple[set[str], DataFrame]:

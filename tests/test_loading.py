@@ -126,6 +126,13 @@ def test_an_extract_keeps_its_splits_when_the_cluster_changes_between_jobs(spark
     assert values(rows, "int(n)", "note") == [(n, "two\nlines") for n in range(300)]
 
 
+def test_an_extract_keeps_its_records_when_the_file_is_replaced_between_jobs(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('n,note\n1,"two\nlines"\n2,plain\n')
+    rows = read_extract(spark, Folder(spark, str(tmp_path)), "notes.csv")
+    (tmp_path / "notes.csv").write_text('n,note\n3,plain\n4,"new\nlines"\n')
+    assert values(rows, "int(n)", "note") == [(1, "two\nlines"), (2, "plain")]
+
+
 def test_the_last_price_of_a_date_wins_across_parts_of_any_size(spark, tmp_path):
     def part(price, others):
         return "sku,effective_date,price\n" + "8,2025-01-01,5.00\n" * others + f"7,2025-01-01,{price}\n"
