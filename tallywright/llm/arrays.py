@@ -60,6 +60,12 @@ def distinct_lists(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return ordered[firsts[:-1]], np.searchsorted(firsts, bounds), np.diff(firsts)
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    distinct, _, counts = distinct_lists(values, np.array([0, len(values)]))
+    return distinct, counts
+
+
 def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value stands in an ascending array, or that array's length if it is absent."""
     if not len(ordered):

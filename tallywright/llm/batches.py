@@ -11,6 +11,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -45,6 +46,21 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
 
 
+def as_packed(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of each list as one value, which Spark moves without looking at its elements."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def from_packed(packed: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in non-null binary values, end to end, and their bounds."""
+    wide = packed.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
 def as_rows(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of a matrix."""
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
@@ -62,10 +78,10 @@ def row_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, last) for first, last in pairwise([*cuts, len(texts)])]
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[slice, list[str]]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, list[str]]]:
     """The :func:`row_slices` of a column, each with its texts."""
     encoded = column.cast(pa.large_binary()).fill_null(b"")
-    for part in row_slices(encoded):
+    for part in row_slices(encoded, size):
         yield part, [text.decode(errors="replace") for text in encoded[part].to_pylist()]
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.llm import (
+    alignment,
     decontamination,
     embeddings,
     extraction,
@@ -13,12 +14,17 @@ from tallywright.llm import (
     minhash,
     mixing,
     pii,
+    prefix_trie,
     quality,
     token_store,
     toxicity,
+    vector_search,
 )
+from tallywright.llm.digests import id_digests
 from tallywright.llm.pii_labelers import BASE_KINDS
+from tallywright.llm.vocabularies import read_vocabulary
 from tallywright.operators.frames import project
+from tallywright.operators.joins import look_up
 from tallywright.sources.scratch import materialize, scratch_location
 
 # Documents kept out of training, so that a model can be measured on them. A null id is in neither part.
@@ -31,6 +37,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_RULE = mixing.MixRule(budget=1.0, max_copies=3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+GRID_SCALE = 64
+NEIGHBOURS = 20
+IS_QUERY = "vec_id % 20 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -121,6 +131,29 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(quality.score_quality(measured, model), GOOD_FROM)
 
 
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a checksum of the conversations that end there."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    nodes = look_up(trie.nodes, id_digests(trie.endings, "node", "conv_id"), ["node"])
+    figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    return project(nodes, *figures, ends_sha256="coalesce(sha256, sha2('', 256))")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    pair = alignment.TokenizerPair.of(*(read_vocabulary(folder / name) for name in ALIGNED_TOKENIZER_FILES))
+    encoded = materialize(alignment.encode_both(read_table(spark, data_dir, "documents"), pair), "encoded")
+    scored = alignment.score_alignments(encoded, pair, alignment.link_counts(encoded, pair))
+    return project(scored, "* EXCEPT (groups)", groups_sha256="if(n_groups = 0, '', sha2(groups, 256))")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, on a grid of 1/64."""
+    points = vector_search.on_grid(read_table(spark, data_dir, "embeddings"), GRID_SCALE)
+    return vector_search.top_k(vector_search.build_index(points), points.where(IS_QUERY), NEIGHBOURS)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return project(read_table(spark, data_dir, "labels").where(f"NOT ({LABELS_HELD_OUT})"), "doc_id", label=column)
 
