@@ -16,7 +16,7 @@ from tallywright.operators.joins import look_up
 from tallywright.quality.extracts import per_column
 from tallywright.retail.staging import SYSTEM_CODES, store_dimension
 from tallywright.session import in_parallel
-from tallywright.sources.csv_files import LOAD_ORDER, BadExtract, plain_name, read_extract, refusing_bad_records
+from tallywright.sources.csv_files import LOAD_ORDER, BadExtract, plain_name, read_extract
 from tallywright.sources.files import Folder
 from tallywright.sources.raw import RawTables
 from tallywright.sources.releases import Releases
@@ -49,10 +49,11 @@ def load_extracts(spark: SparkSession, domain: str, folder: str, warehouse: str)
     locations = {table: f"{run}/raw_{table}" for table in files}
     loaded_at = F.lit(datetime.now(timezone.utc))
 
+    def stamped(rows: DataFrame) -> DataFrame:
+        return rows.select("*", loaded_at.alias(LOAD_TIME))
+
     def load(table: str) -> DataFrame:
-        rows = read_extract(spark, extracts, files[table], ordered=table in NESTED_LISTS)
-        with refusing_bad_records():
-            return store(rows.select("*", loaded_at.alias(LOAD_TIME)), locations[table])
+        return read_extract(spark, extracts, files[table], table in NESTED_LISTS, locations[table], stamped)
 
     tables = dict(zip(files, in_parallel(spark, load, files), strict=True))
     before = releases.current()
@@ -141,10 +142,12 @@ def load_reference_lists(spark: SparkSession, folder: str, warehouse: str) -> di
 
     def load(name: str) -> DataFrame:
         declared = REFERENCE_TABLES[name]
-        text = RawTables.from_frames(spark, {name: read_extract(spark, files, f"{name}.csv")})[declared.source]
-        typed = {column: F.expr(read(column)) for column, read in declared.types.items()}
-        with refusing_bad_records():
-            return store(text.withColumns(typed), f"{run}/{name}")
+        types = {column: F.expr(read(column)) for column, read in declared.types.items()}
+
+        def typed(rows: DataFrame) -> DataFrame:
+            return RawTables.from_frames(spark, {name: rows})[declared.source].withColumns(types)
+
+        return read_extract(spark, files, f"{name}.csv", location=f"{run}/{name}", shape=typed)
 
     tables = dict(zip(REFERENCE_TABLES, in_parallel(spark, load, REFERENCE_TABLES), strict=True))
     derived = {"store_dimension": store_dimension(tables["store_xref"]), "key_problems": _key_problems(tables)}

@@ -3,40 +3,39 @@
 The dialect is RFC 4180 in UTF-8, and each record may end in LF or CRLF. An unquoted empty field is null and a
 quoted one is empty text. Spark's own CSV source skips blank lines, drops NUL characters and lets an unclosed quote
 swallow the rest of a file, and it gives a file with line breaks in its values to a single task. So files are read as
-plain lines, which any number of tasks can share, and the lines are joined and split with built-in expressions.
+plain lines, which any number of tasks can share, and records are split with built-in expressions.
 """
 
 import csv
 import re
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.functions.literals import literal
-from tallywright.operators.frames import extend, project, stack, summarize
+from tallywright.operators.frames import extend, project
+from tallywright.sources.csv_records import BAD_RECORD, FIELD, BadExtract, find_records, read_lines
 from tallywright.sources.files import Folder
-from tallywright.sources.scratch import materialize
+from tallywright.sources.scratch import scratch_location
 
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 LOAD_ORDER = "_load_order"
-_MAX_BROADCAST_LINES = 1_000_000
 
-_INSIDE_QUOTES = '(?>[^"]*)(?:""(?>[^"]*))*+'
-_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^,"]*)'
-_NEXT_FIELD = rf"\G({_FIELD}),"
-_OPENS_A_VALUE = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
-# Only the first and the last line of a record that spans lines have an odd number of quotes.
-_HAS_ODD_QUOTES = """contains(text, '"') AND (octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
-_BAD_RECORD = "has a record that is not UTF-8, is wrongly quoted or has the wrong number of fields"
-
-
-class BadExtract(ValueError):
-    """A folder or file cannot be loaded as it is."""
+_NEXT_FIELD = literal(rf"\G({FIELD}),")
+_WELL_QUOTED = literal(rf"\A(?:{FIELD},)*+{FIELD}\z")
+_BARE_VALUE = "if(field = '', NULL, field)"
+_VALUE = f"""if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), {_BARE_VALUE})"""
+# The values of a record, or null if it is malformed.
+_VALUES = f"""
+    CASE WHEN NOT is_valid_utf8(record) THEN NULL
+         WHEN NOT contains(record, '"') THEN transform(split(record, ','), field -> {_BARE_VALUE})
+         WHEN record RLIKE {_WELL_QUOTED}
+         THEN transform(regexp_extract_all(record || ',', {_NEXT_FIELD}), field -> {_VALUE})
+    END
+"""
 
 
 def plain_name(name: str) -> str:
@@ -44,115 +43,51 @@ def plain_name(name: str) -> str:
     return re.sub(r"\W", "_", name.lower())
 
 
-def read_extract(spark: SparkSession, folder: Folder, name: str, ordered: bool = False) -> DataFrame:
-    """A CSV file, or a folder of parts with one header, as all-text columns under :func:`plain_name` names.
+def read_extract(
+    spark: SparkSession,
+    folder: Folder,
+    name: str,
+    ordered: bool = False,
+    location: str | None = None,
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Store a CSV file, or a folder of parts with one header, as a new Parquet table and return a scan of that.
+
+    The columns are text under :func:`plain_name` names, unless ``shape`` changes them on the way. If ``ordered``, the
+    column ``LOAD_ORDER`` sorts the rows as they were delivered: by part, with 2 before 10, and then by line. The table
+    goes to ``location``, or else to scratch space, and is all that is written.
 
-    A bad record fails the job that reads it; see :func:`refusing_bad_records`. If ``ordered``, the column
-    ``LOAD_ORDER`` sorts the rows as they were delivered: by part, with 2 before 10, and then by line.
+    A bad header or record raises :class:`BadExtract`, and so does a file that changes while it is being read.
     """
-    source = folder / name
-    parts = len(folder.names(f"{_glob_escape(name)}/[!_.]*")) or 1
-    headers, records = _records(_lines(spark, source), parts, source)
-    columns = _column_names(headers, source)
+    source, pattern = folder / name, _glob_escape(name)
+    location = location or scratch_location(spark, "extract")
 
-    values = {column: _value(f"_fields[{place}]") for place, column in enumerate(columns)}
-    if ordered:
-        padded = rf"regexp_replace(regexp_replace(_part, '([0-9]+)', '{'0' * 20}$1'), '0*([0-9]{{20}})', '$1')"
-        values[LOAD_ORDER] = f"struct({padded} AS part, _split AS split, _line AS line)"
-    unended = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    records = project(records, _part="part", _split="split", _line="line", _record=unended)
-    records = extend(records, _found=f"regexp_extract_all(_record || ',', {literal(_NEXT_FIELD)})")
-    # Splitting stops at a malformed field and replaces what is not UTF-8, so then the fields do not add up.
-    sound = f"size(_found) = {len(columns)} AND concat_ws(',', _found) = _record"
-    complaint = f"concat({literal(f'<{source} (')}, _part, {literal(f')> {_BAD_RECORD}')})"
-    return project(extend(records, _fields=f"if({sound}, _found, raise_error({complaint}))"), **values)
-
-
-@contextmanager
-def refusing_bad_records() -> Iterator[None]:
-    """Turn the failure of a job that met a bad record into :class:`BadExtract`."""
+    def versions() -> dict[str, tuple[int, int]]:
+        return folder.versions(f"{pattern}/[!_.]*") or folder.versions(pattern)
+
+    parts = versions()
     try:
-        yield
+        headers, records = find_records(read_lines(spark, _glob_escape(source)), len(parts), source)
+        rows = shape(_split_records(records, _column_names(headers, source), ordered))
+        rows.write.parquet(location)
     except (PySparkException, Py4JJavaError) as error:
-        if complaint := re.search(f"<(.*)> {_BAD_RECORD}", str(error)):
-            raise BadExtract(f"{complaint[1]} {_BAD_RECORD}") from error
+        if complaint := re.search(f"<([^<]*)> {BAD_RECORD}", str(error)):
+            raise BadExtract(f"{source} ({complaint[1]}) {BAD_RECORD}") from error
         raise
+    if versions() != parts:
+        raise BadExtract(f"{source} changed while it was being loaded")
+    return spark.read.schema(rows.schema).parquet(location)
 
 
-def _lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every line's ``text``, ``part`` and ``split``, and a unique ``line`` that counts up by one within a split.
-
-    The lines are stored, because each job would otherwise split and number them anew, by the cores that it has.
-    """
-    lines = project(
-        spark.read.text(_glob_escape(source), lineSep="\n"),
-        text="value",
-        part="_metadata.file_name",
-        split="_metadata.file_block_start",
-        line="monotonically_increasing_id()",
-    )
-    return materialize(lines, "lines")
-
-
-def _outline(lines: DataFrame) -> DataFrame:
-    """One row per split, with the ``spans`` of its lines that are a header or part of a longer record.
-
-    Whether a split starts inside a value follows from the number of odd lines in the splits before it.
-    """
-    odd_line = f"if({_HAS_ODD_QUOTES}, struct(line, text RLIKE {literal(_OPENS_A_VALUE)} AS opens), NULL)"
-    splits = summarize(
-        extend(lines, odd_line=odd_line),
-        ["part", "split"],
-        first="min(line)",
-        last="max(line)",
-        header="min_by(text, line) FILTER (WHERE split = 0)",
-        odd="sort_array(collect_list(odd_line))",
-    )
-    splits = extend(splits, before="sum(size(odd)) OVER (PARTITION BY part ORDER BY split) - size(odd)")
-
-    def span(record: str, first: str, last: str) -> str:
-        return f"named_struct('record', {record}, 'first', {first}, 'last', {last})"
-
-    # The record that holds the header is number 0, whether or not it spans lines.
-    plain_header = "any(split = 0 AND NOT get(odd.line, 0) <=> first) OVER (PARTITION BY part)"
-    edges = "if(before % 2 = 1, array(first), array()) || odd.line || array(last)"
-    splits = extend(extend(splits, plain_header=plain_header), edges=edges)
-    pair = span("(before + i) DIV 2 + int(plain_header)", "edge", "get(edges, i + 1)")
-    paired = f"filter(transform(edges, (edge, i) -> {pair}), (span, i) -> i % 2 = 0 AND span.last IS NOT NULL)"
-    outline = project(
-        splits,
-        "part",
-        "header",
-        n_odd="size(odd)",
-        stray="exists(filter(odd, (_, i) -> (before + i) % 2 = 0), opening -> NOT opening.opens)",
-        spans=f"if(split = 0 AND plain_header, array({span('0L', 'first', 'first')}), array()) || {paired}",
-    )
-    spanned = "aggregate(spans, 0L, (n, span) -> n + span.last - span.first + 1)"
-    return materialize(extend(outline, spanned=spanned), "outline")
-
-
-def _records(lines: DataFrame, parts: int, source: str) -> tuple[set[str], DataFrame]:
-    """The distinct headers and the records, with the lines of each joined again whichever tasks read them."""
-    outline = _outline(lines)
-    splits, odd_lines = outline.drop("spans").collect(), Counter()
-    for split in splits:
-        odd_lines[split.part] += split.n_odd
-    if broken := sorted({split.part for split in splits if split.stray or odd_lines[split.part] % 2}):
-        raise BadExtract(f"{source} ({broken[0]}) has a stray or unclosed quote")
-    headers = [split.header for split in splits if split.header is not None]
-    if len(headers) < parts:
-        raise BadExtract(f"{source} has no header, or a part without one")
-
-    members = project(outline.selectExpr("inline(spans)"), "record", line="explode(sequence(first, last))")
-    members = members.hint("broadcast" if sum(split.spanned for split in splits) <= _MAX_BROADCAST_LINES else "merge")
-    records = lines.join(members, "line", "left").where("coalesce(record, -1) < 0")
-    if odd_lines.total():
-        whole = "array_join(sort_array(collect_list(struct(split, line, text))).text, '\\n')"
-        joined = summarize(lines.join(members, "line"), ["part", "record"], text=whole, at="min(struct(split, line))")
-        records = stack([records, joined.where("record > 0").select("part", "text", "at.*")])
-        if any(header.count('"') % 2 for header in headers):
-            headers = [header.text for header in joined.where("record = 0").collect()]
-    return set(headers), records
+def _split_records(records: DataFrame, columns: list[str], ordered: bool) -> DataFrame:
+    values = {column: f"get(fields, {place})" for place, column in enumerate(columns)}
+    if ordered:
+        padded = rf"regexp_replace(regexp_replace(part, '([0-9]+)', '{'0' * 20}$1'), '0*([0-9]{{20}})', '$1')"
+        values[LOAD_ORDER] = f"struct({padded} AS part, split, line)"
+    records = extend(records, record=r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    complaint = f"raise_error(concat('<', part, {literal(f'> {BAD_RECORD}')}))"
+    sound = extend(extend(records, found=_VALUES), fields=f"if(size(found) = {len(columns)}, found, {complaint})")
+    return project(sound, **values)
 
 
 def _column_names(headers: set[str], source: str) -> list[str]:
@@ -167,10 +102,5 @@ def _column_names(headers: set[str], source: str) -> list[str]:
     return names
 
 
-def _value(field: str) -> str:
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {unquoted}, nullif({field}, ''))"""
-
-
 def _glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

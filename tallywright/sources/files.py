@@ -25,6 +25,10 @@ class Folder:
         """The names of the entries that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def versions(self, pattern: str) -> dict[str, tuple[int, int]]:
+        """The size and the time of last change of each of :meth:`names`."""
+        return {one.getPath().getName(): (one.getLen(), one.getModificationTime()) for one in self._matches(pattern)}
+
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
         matches = self._matches(pattern)
