@@ -1,23 +1,27 @@
 """Which declared columns the files of a Parquet table lack. Spark itself would read those as nulls without a word."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tallywright.functions.literals import literal
 
+FOOTERS_ON_THE_DRIVER = 8
+
 # Values beyond any real one, so that the statistics of a row group rule them out.
 _NO_TEXT, _NO_NUMBER = literal("\U0010ffff no such column"), f"{2**63 - 1}L"
 
 
-def lacking_in(table: DataFrame, files: Iterable[str]) -> set[str]:
-    """The columns that any of a few files lacks. This reads their footers and runs no job."""
-    return {column for file in files for column in set(table.columns) - _columns_of(table.sparkSession, file)}
+def lacking_columns(table: DataFrame, location: str, files: Sequence[str]) -> set[str]:
+    """The columns that any file of a table lacks. A few footers are read here; more files than that take a job."""
+    footers = [_columns_of(table.sparkSession, file) for file in sorted(files)[:FOOTERS_ON_THE_DRIVER]]
+    lacking = {column for columns in footers for column in set(table.columns) - columns}
+    return lacking | _lacking_anywhere(table, location) if len(files) > len(footers) else lacking
 
 
-def lacking_anywhere(table: DataFrame, location: str) -> set[str]:
+def _lacking_anywhere(table: DataFrame, location: str) -> set[str]:
     """The columns that any file with rows lacks.
 
     Each column is given a marker as its default value, and executors look for the markers. The filter is pushed down,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywright.functions.literals import literal
 from tallywright.session import in_parallel
 from tallywright.sources.csv_files import LOAD_ORDER
-from tallywright.sources.parquet_layout import lacking_anywhere, lacking_in
+from tallywright.sources.parquet_layout import lacking_columns
 from tallywright.sources.schemas import CODE_LISTS, NESTED_LISTS, SOURCES
 
 # Other names under which a table or a column is delivered when every source has its own flat file.
@@ -43,8 +43,7 @@ class RawTables:
     ``raw["encounters"]`` is a table, ``raw["price_book"]`` the entries of a nested list (with ``entry_no``
     giving their order), and ``raw["school"]`` a code list with ``code``, ``name`` and its own attributes.
 
-    ``lacking`` names the declared columns that a table is seen to lack at a glance, and ``audit`` those that it takes
-    a job to notice. Extra columns and the order of columns never matter.
+    ``lacking`` names the declared columns that any file of a table lacks. Extra columns and their order never matter.
     """
 
     def __init__(
@@ -53,12 +52,11 @@ class RawTables:
         delivered: Collection[str],
         read: Callable[[str], DataFrame],
         lacking: Lacking = lambda _: set(),
-        audit: Lacking = lambda _: set(),
     ):
         self.spark = spark
         self._delivered = delivered
         self._read = read
-        self._lacking, self._audit = cache(lacking), cache(audit)
+        self._lacking = cache(lacking)
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -77,12 +75,9 @@ class RawTables:
         def lacking(name: str) -> set[str]:
             if not (files := read(name).inputFiles()):
                 raise MissingSource({name: []})
-            return lacking_in(read(name), {min(files), max(files)})
+            return lacking_columns(read(name), f"{folder}/{name}.parquet", files)
 
-        def audit(name: str) -> set[str]:
-            return lacking_anywhere(read(name), f"{folder}/{name}.parquet")
-
-        return cls(spark, SOURCES.keys() - NESTED_LISTS.keys(), read, lacking, audit)
+        return cls(spark, SOURCES.keys() - NESTED_LISTS.keys(), read, lacking)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "RawTables":
@@ -112,7 +107,7 @@ class RawTables:
 
         def audit(table: str) -> None:
             with suppress(MissingSource):
-                self._lacking(table).update(self._audit(table))
+                self._lacking(table)
 
         in_parallel(self.spark, audit, SOURCES.keys() & self._delivered & set(map(self._holder, names)))
         missing: dict[str, set[str]] = {}

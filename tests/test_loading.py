@@ -1,11 +1,15 @@
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallywright import cli
+from tallywright.attendance.queries import student_roster_clean
 from tallywright.plans import loading
+from tallywright.plans.queries import attendance_dashboard_export
 from tallywright.retail.tables import Retail
 from tallywright.sources.csv_files import BadExtract, read_extract
 from tallywright.sources.files import Folder
@@ -92,6 +96,8 @@ def test_a_rerun_replaces_the_tables_and_stamps_them_alike(spark, tmp_path):
         {"b.csv": "x,y\n1,\udcff\n"},
         {"b.csv/1.csv": "x,y\n1,2\n", "b.csv/2.csv": ""},
         {"b.csv": "a b,A_B\n"},
+        {"b.csv": "x,\udcff\n1,2\n"},
+        {"b.csv": 'x,y\n1,"two\n\udcff"\n'},
         {"b.csv/1.csv": "x,y\n", "b.csv/2.csv": "y,x\n"},
     ],
 )
@@ -133,6 +139,45 @@ def test_an_extract_keeps_its_records_when_the_file_is_replaced_between_jobs(spa
     assert values(rows, "int(n)", "note") == [(1, "two\nlines"), (2, "plain")]
 
 
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(23, 2), (150, 3), (900, 10_000)])
+def test_records_survive_wherever_splits_and_batches_cut_them(spark, tmp_path, configure, split_bytes, batch_rows):
+    random, header = Random(split_bytes), ["the\n\nvery first column", "y"] if split_bytes < 100 else ["x", "y"]
+    choices = [*AWKWARD, "\n", '"\n"', "x,y\nx,y\nx,y", *["x", "y", "plain"] * 8]
+    parts = [[tuple(random.choices(choices, k=2)) for _ in range(size)] for size in (40, 0, 25)]
+
+    def written(text):
+        return text if text in ("x", "y", "plain") else "" if text is None else '"' + text.replace('"', '""') + '"'
+
+    (tmp_path / "a.csv").mkdir()
+    for number, rows in enumerate(parts):
+        lines = [",".join(map(written, row)) + random.choice(["\n", "\r\n"]) for row in [header, *rows]]
+        (tmp_path / "a.csv" / f"{number}.csv").write_bytes("".join(lines).encode())
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    loaded = read_extract(spark, Folder(spark, str(tmp_path)), "a.csv", ordered=True)
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert [row[1:] for row in values(loaded, "_load_order", *loaded.columns[:2])] == sum(parts, [])
+
+
+def test_a_load_writes_nothing_but_its_tables(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    load(spark, tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv/1.csv": 'x\n"two\nlines"\n', "b.csv/2.csv": "x\nplain\n"})
+    assert set(shared.glob("*/*")) == before
+    assert values(published(spark, tmp_path)["b"], "x") == ["plain", "two\nlines"]
+
+
+def test_a_file_that_changes_during_its_load_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x\n1\n")
+
+    def replacing_the_file(rows):
+        (tmp_path / "a.csv").write_text("x\n2\n3\n")
+        return rows
+
+    with pytest.raises(BadExtract, match="changed"):
+        read_extract(spark, Folder(spark, str(tmp_path)), "a.csv", shape=replacing_the_file)
+
+
 def test_the_last_price_of_a_date_wins_across_parts_of_any_size(spark, tmp_path):
     def part(price, others):
         return "sku,effective_date,price\n" + "8,2025-01-01,5.00\n" * others + f"7,2025-01-01,{price}\n"
@@ -177,6 +222,22 @@ def test_a_parquet_table_without_a_column_is_refused_and_nothing_published(spark
     assert not Releases(spark, f"{tmp_path}/out").locations()
 
 
+@pytest.mark.parametrize("files", [3, 30])
+def test_a_column_absent_from_one_inner_file_stops_a_query_and_an_export(spark, tmp_path, files):
+    folder, roster = parquet_delivery(tmp_path, students=[student(1)]), tmp_path / "students.parquet"
+    table = pq.read_table(roster)
+    roster.unlink()
+    roster.mkdir()
+    for number in range(files):
+        part = table.drop_columns("enrollment_date") if number == files - 2 else table
+        pq.write_table(part, roster / f"{number:02}.parquet")
+    with pytest.raises(MissingSource, match="enrollment_date"):
+        student_roster_clean(spark, folder)
+    with pytest.raises(MissingSource, match="enrollment_date"):
+        attendance_dashboard_export(spark, folder, f"{tmp_path}/out")
+    assert not Releases(spark, f"{tmp_path}/out").locations()
+
+
 def test_the_gate_looks_into_every_file_and_names_all_that_is_missing(spark, tmp_path):
     (tmp_path / "intact").mkdir()
     parquet_delivery(tmp_path / "intact", students=[student(1)])
