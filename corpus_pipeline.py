@@ -1,20 +1,24 @@
 """From raw documents to token files that a trainer can read.
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the folder of input tables. Its result is
-written to the cluster's shared folder and read back, so a lost executor never repeats an earlier stage.
+written to the cluster's shared folder and read back, so a lost executor never repeats an earlier stage. A result is
+removed once the next is stored, so the folder never holds more than two copies of the corpus.
 
 All stages but the last return the columns that they were given, whatever else is among them. An empty table passes
-through every stage and gives an empty result.
+through every stage and gives an empty result. Every stage takes a very long text whole: one of 10 MB costs a task some
+seconds and at most about 300 MB.
 """
 
 import argparse
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.llm import decontamination, language, minhash, mixing
 from tallywright.llm.queries import MIX_RULE, mix_plan, read_table, written_tokens
 from tallywright.session import get_session
-from tallywright.sources.scratch import materialize
+from tallywright.sources.scratch import briefly_distilled
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +63,11 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
     """Apply the stages to ``documents``. The token files go to ``location``, or last until the application ends."""
     *preparing, (_, writing) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return writing(spark, docs, sf_dir, location)
+    with ExitStack() as latest:
+        for name, stage in preparing:
+            with latest.pop_all():
+                docs = latest.enter_context(briefly_distilled(spark, name, partial(stage, spark, docs, sf_dir)))
+        return writing(spark, docs, sf_dir, location)
 
 
 def main() -> None:

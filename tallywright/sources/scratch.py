@@ -63,9 +63,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, scratch_location(rows.sparkSession, purpose))
 
 
-def distill(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+def distill(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame], location: str = "") -> DataFrame:
     """Materialize the result of a computation, and remove whatever that materialized on the way."""
-    location = scratch_location(spark, purpose)
+    location = location or scratch_location(spark, purpose)
     with brief_folder(spark, f"{purpose}-steps") as steps:
         outer = _workbench.set(Folder(spark, steps))
         try:
@@ -74,6 +74,13 @@ def distill(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame])
             _workbench.reset(outer)
 
 
+@contextmanager
+def briefly_distilled(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """Like :func:`distill`, for the length of a block."""
+    with brief_folder(spark, purpose) as folder:
+        yield distill(spark, purpose, compute, f"{folder}/rows")
+
+
 @contextmanager
 def briefly_stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for the length of a block, so that a long-running job does not fill the disk.
