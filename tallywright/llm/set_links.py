@@ -2,20 +2,20 @@
 
 This settles hash buckets that hold several groups, however crowded. Prefix filtering (Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008) first proves that most sets cannot link outside their group;
-documents that merely share a passage end there. The others fall into neighbourhoods, which are compared in tiles of
-bounded size. A tile returns a spanning forest of the links it finds, and no link is lost.
+documents that merely share a passage end there. The others are compared only with sets near one of their prefix keys,
+and only a crowded key takes more than one tile of bounded size. A tile returns a spanning forest of the links it finds,
+and no link is lost.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallywright.llm.arrays import owners, positions_in, spanning_stars
+from tallywright.llm.arrays import owners, positions_in, spanning_stars, tally
 from tallywright.llm.batches import from_lists
-from tallywright.llm.graphs import EDGE_FIELDS, components, with_component
+from tallywright.llm.graphs import EDGE_FIELDS
 from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.joins import look_up
 from tallywright.sources.scratch import materialize
@@ -32,13 +32,57 @@ def links_between_groups(sets: DataFrame, percent: int, block_shingles: int = BL
 
     ``sets`` is a stored table of ``node``, ``component`` and ``shingles``.
     """
-    members = materialize(look_up(sets, _neighbourhoods(sets, percent), ["node"], "inner"), "neighbourhoods")
-    tiles = _tiles(members, block_shingles).groupBy(*TILE)
+    tiles = dealt_into_tiles(sets, percent, block_shingles).groupBy(*TILE)
     return tiles.applyInArrow(_tile_linker(percent), EDGE_FIELDS)
 
 
-def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``neighbourhood``, such that linked sets of different components share a neighbourhood.
+def dealt_into_tiles(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Each set once for every tile in which it is a row, a column or both.
+
+    Rows leave out the largest component of each neighbourhood, which needs no links within itself.
+    """
+    members = materialize(_neighbourhoods(sets, percent, block_shingles), "neighbourhoods")
+    shapes = summarize(
+        summarize(members, ["neighbourhood", "component"], load="sum(load)"),
+        ["neighbourhood"],
+        largest="max(struct(load, component)).component",
+        row_blocks=f"ceil((sum(load) - max(load)) / {block_shingles})",
+        column_blocks=f"ceil(sum(load) / {block_shingles})",
+    )
+    shaped = extend(
+        look_up(members, shapes, ["neighbourhood"], "inner"),
+        own_row="if(component = largest, NULL, pmod(xxhash64(node), row_blocks))",
+        own_column="pmod(xxhash64(node), column_blocks)",
+    )
+
+    def tile(row: str, column: str) -> str:
+        return f"named_struct('row_block', {row}, 'column_block', {column})"
+
+    down = f"transform(sequence(0, row_blocks - 1), block -> {tile('block', 'own_column')})"
+    across = f"transform(sequence(0, column_blocks - 1), block -> {tile('own_row', 'block')})"
+    places = shaped.selectExpr("*", f"inline(if(own_row IS NULL, {down}, array_union({down}, {across})))")
+    places = project(places, *TILE, "node", is_row="row_block <=> own_row", is_column="column_block = own_column")
+    return look_up(sets, materialize(places, "tiles"), ["node"], "inner").drop("node")
+
+
+def _neighbourhoods(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Each ``node`` in every ``neighbourhood`` that it belongs to. Linked sets of different components share one.
+
+    The holders of a key are a neighbourhood. The keys of a crowd of similar sets would compare much the same sets again
+    and again, so keys that have the same leader become one wherever that moves fewer shingles. Nothing spreads further:
+    every member shares a key with the leader itself.
+    """
+    held = materialize(_live_keys(sets, percent), "live-keys")
+    cost = f"sum(load) * ceil(sum(load) / {block_shingles}) * 1D"
+    apart = summarize(summarize(held, ["leader", "key"], cost=cost), ["leader"], apart="sum(cost)")
+    together = summarize(held.select("leader", "node", "load").distinct(), ["leader"], together=cost)
+    too_wide = together.join(apart, "leader").where("together > apart").select("leader", "apart")
+    chosen = extend(look_up(held, too_wide, ["leader"]), neighbourhood="if(apart IS NULL, leader, key)")
+    return chosen.select("neighbourhood", "node", "component", "load").distinct()
+
+
+def _live_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix keys through which a ``node`` may link with another component, and each key's ``leader`` among them.
 
     Order each set with the shingles that only its component has first, and the others from rare to common. The
     first shingle that two linked sets share then leaves enough of both to reach the threshold.
@@ -55,38 +99,26 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         "node",
         "component",
         "key",
+        load=f"bigint(size) + {SET_OVERHEAD}",
         # The smaller set of a pair must share even more of itself.
         as_smaller=f"{100 + percent}L * (length - skipped) >= {2 * percent}L * size",
     )
     prefixes = materialize(prefixes, "prefixes")
-    live = "min(component) < max(component) AND any(as_smaller)"
-    keys = summarize(prefixes, ["key"], neighbor="min(node)", live=live)
-    edges = look_up(prefixes, keys.where("live"), ["key"], "inner").select("node", "neighbor").distinct()
-    edges = materialize(edges, "nearby")
-    return with_component(edges.select("node").distinct(), components(edges), "neighbourhood")
-
-
-def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the sets into tiles. Rows leave out each neighbourhood's largest component, which needs no more links."""
-    groups = summarize(members, ["neighbourhood", "component"], load=f"sum(size(shingles) + {SET_OVERHEAD})")
-    shapes = summarize(
-        groups,
-        ["neighbourhood"],
-        largest="max(struct(load, component)).component",
-        row_blocks=f"ceil((sum(load) - max(load)) / {block_shingles})",
-        column_blocks=f"ceil(sum(load) / {block_shingles})",
+    keys = summarize(
+        prefixes,
+        ["key"],
+        live="min(component) < max(component) AND any(as_smaller)",
+        leader="min(xxhash64(node))",
+        holders="bit_xor(xxhash64(node))",
     )
-    shaped = look_up(members, shapes, ["neighbourhood"], "inner")
-    own, every = "pmod(xxhash64(node), {})".format, "explode(sequence(0, {} - 1))".format
-    outsiders = shaped.where("component <> largest")
-    rows = extend(outsiders, is_row="true", row_block=own("row_blocks"), column_block=every("column_blocks"))
-    columns = extend(shaped, is_row="false", row_block=every("row_blocks"), column_block=own("column_blocks"))
-    return stack([rows, columns]).select(*TILE, "is_row", "component", "shingles")
+    # A key is renamed after its holders, so that keys with the same holders become one.
+    held = look_up(prefixes, keys.where("live"), ["key"], "inner")
+    return project(held, "node", "component", "load", "leader", key="holders").distinct()
 
 
 def _tile_linker(percent: int) -> Callable[[pa.Table], pa.Table]:
     def linked(tile: pa.Table) -> pa.Table:
-        rows, columns = tile.filter(tile["is_row"]), tile.filter(pc.invert(tile["is_row"]))
+        rows, columns = tile.filter(tile["is_row"]), tile.filter(tile["is_column"])
         left, right = from_lists(rows["shingles"]), from_lists(columns["shingles"])
         shared = intersection_sizes(left, right)
         unions = np.add.outer(np.diff(left[1]), np.diff(right[1])) - shared
@@ -99,7 +131,7 @@ def _tile_linker(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 def intersection_sizes(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """How many values each left set shares with each right one, as a product of incidence matrices."""
-    common = np.intersect1d(left[0], right[0])
+    common = np.intersect1d(tally(left[0])[0], tally(right[0])[0], assume_unique=True)
 
     def incidences(values: np.ndarray, bounds: np.ndarray):
         places = positions_in(common, values)

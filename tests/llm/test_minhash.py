@@ -3,6 +3,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallywright.llm import minhash, queries, set_links
 from tallywright.llm.arrays import bounds_of
@@ -79,6 +80,32 @@ def test_sets_that_only_share_a_passage_are_never_compared(spark):
     assert set_links._neighbourhoods(frame(spark, SET_FIELDS, rows), 75).isEmpty()
 
 
+def overlapping_chunks(spark, count):
+    """Chunks of 200 words of one text, 50 words apart. Each overlaps six others and links with none."""
+    return spark.range(count).selectExpr("id AS node", "id AS component", "sequence(50 * id, 50 * id + 195) AS shingles")
+
+
+def test_compared_rows_grow_in_proportion_to_overlapping_chunks(spark):
+    few, many = (set_links.dealt_into_tiles(overlapping_chunks(spark, count), 75).count() for count in (2500, 10_000))
+    assert many == pytest.approx(4 * few, rel=0.05) and many < 3 * 10_000
+
+
+def test_crowds_that_only_have_one_set_in_common_are_not_compared_with_each_other(spark):
+    hub = spark.range(121).orderBy(F.xxhash64("id")).first().id
+    others = [node for node in range(121) if node != hub]
+    rows = [(node, node, [place % 4, *range(10, 20)]) for place, node in enumerate(others)]
+    sets = frame(spark, SET_FIELDS, [*rows, (hub, hub, [*range(4), *range(10, 20)])])
+    sizes = set_links._neighbourhoods(sets, 75, 2000).groupBy("neighbourhood").count()
+    assert sum(size**2 for size in values(sizes, "count")) <= 4 * 31**2 + 120**2
+    assert set(smallest_reachable(121, set_links.links_between_groups(sets, 75, 2000).collect())) == {0}
+
+
+def test_texts_of_ten_megabytes_are_compared_whole(spark):
+    corpus = [numbered(0, 1_300_000), numbered(100_000, 1_300_000), numbered(0, 9)]
+    grouped = minhash.near_duplicate_groups(texts(spark, corpus))
+    assert values(grouped, "doc_id", "n_shingles", "component_id") == [(0, 1_299_996, 0), (1, 1_299_996, 0), (2, 5, 2)]
+
+
 def test_odd_rows_have_defined_results(spark):
     namesakes = [(5, numbered(0, 50), None, None), (5, numbered(100, 60), None, None), (3, numbered(1, 50), None, None)]
     nameless_copy = (None, "Tarlok  dunka", None, None)
