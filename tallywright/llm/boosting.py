@@ -31,8 +31,14 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(examples: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float) -> BoostedTrees:
-    """Newton boosting of the logistic loss over binned features. Without both classes the model is a constant."""
+def fit_trees(
+    examples: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float, row_share: float = 1.0
+) -> BoostedTrees:
+    """Newton boosting of the logistic loss over binned features. Without both classes the model is a constant.
+
+    With a ``row_share`` below 1, each tree's splits are chosen on about that share of the rows, drawn in proportion to
+    their gradients and weighted to make up for it.
+    """
     base = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     shape = (trees if 0 < labels.sum() < len(labels) else 0, 1 << depth)
     model = BoostedTrees(base, np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape))
@@ -40,26 +46,34 @@ def fit_trees(examples: np.ndarray, labels: np.ndarray, trees: int, depth: int,
         return model
 
     cuts = np.stack([_cuts(column) for column in examples.T])
-    binned = np.stack([np.searchsorted(edges, column) for edges, column in zip(cuts, examples.T, strict=True)])
+    binned = np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(cuts, examples.T, strict=True)])
     random, rows = np.random.default_rng(0), np.arange(len(labels))
     margins = np.full(len(labels), base)
     for tree in range(trees):
         predicted = sigmoid(margins)
         slopes, curvatures = labels - predicted, predicted * (1 - predicted)
         offered = random.permutation(len(cuts))[: int(np.ceil(FEATURE_SHARE * len(cuts)))]
-        nodes = np.zeros(len(labels), np.int64)
+        drawn, weights = _drawn_rows(random, np.abs(slopes), row_share) if row_share < 1 else (rows, 1)
+        cells, nodes = binned[offered].take(drawn, axis=1), np.zeros(len(labels), np.int64)
+        weighted = slopes[drawn] * weights, curvatures[drawn] * weights
         for width in (1 << level for level in range(depth)):
-            choices, bins = _best_splits(binned[offered] + nodes * BINS, width, slopes, curvatures)
+            choices, bins = _best_splits(cells + nodes[drawn] * BINS, width, *weighted)
             features = offered[choices]
             model.features[tree, width : 2 * width] = features
             model.thresholds[tree, width : 2 * width] = cuts[features, bins]
-            nodes = 2 * nodes + (binned[features[nodes], rows] > bins[nodes])
+            nodes = 2 * nodes + (binned.take((features * len(rows)).take(nodes) + rows) > bins.take(nodes))
         slope, curvature = (np.bincount(nodes, values, 1 << depth) for values in (slopes, curvatures))
         model.leaves[tree] = rate * slope / (curvature + LEAF_PENALTY)
         margins += model.leaves[tree, nodes]
     return model
 
 
+def _drawn_rows(random: np.random.Generator, sizes: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    chances = np.minimum(share * sizes / max(sizes.mean(), np.finfo(float).tiny), 1)
+    drawn = np.flatnonzero(random.random(len(sizes)) < chances)
+    return drawn, 1 / chances[drawn]
+
+
 def _cuts(column: np.ndarray) -> np.ndarray:
     """Upper edges of the bins, halfway between distinct values. The last one is infinite."""
     values = np.unique(column).astype(np.float64)

@@ -1,8 +1,9 @@
 """The block structure of HTML pages, as flat arrays in document order.
 
-A node is a page, a block element, or a run of text between block boundaries. Inline markup dissolves into its run.
-Scripts, styles and comments leave nothing. Broken markup is read as browsers would, near enough: unclosed elements
-end with their parent, stray end tags are ignored, and time is linear in the length of the page.
+A node is a page, a block element, or a run of text between block boundaries. Inline markup dissolves into its run, and
+lends the run its names only if none of the run's text lies outside named elements, so a sentence is never taken apart.
+Scripts, styles, comments, controls and hidden elements leave no text. Broken markup is read as browsers would, near
+enough: unclosed elements end with their parent, stray end tags are ignored, and time is linear in the length of the page.
 """
 
 import re
@@ -12,31 +13,37 @@ from html import unescape
 
 import numpy as np
 
-# What a node's own markup says about it, one bit each.
+# What a node's tag says about it, one bit each.
 CUES = (
     TEXT,
     PROSE_TAG,
     HEADLINE_TAG,
+    HEADING_TAG,
     LIST_TAG,
+    TABLE_TAG,
+    SECTION_TAG,
     ARTICLE_TAG,
+    MAIN_TAG,
+    HEADER_TAG,
     FURNITURE_TAG,
     FORM_TAG,
     UNREAD,
-    CONTENT_NAME,
-    FURNITURE_NAME,
-    ARTICLE_HEADER,
-) = tuple(1 << bit for bit in range(11))
+) = tuple(1 << bit for bit in range(13))
 
 _TAG_GROUPS = {
-    PROSE_TAG: "p pre blockquote h2 h3 h4 h5 h6 figcaption caption",
+    PROSE_TAG: "p pre blockquote figure figcaption caption",
     HEADLINE_TAG: "h1",
+    HEADING_TAG: "h2 h3 h4 h5 h6",
     LIST_TAG: "ul ol li dl dt dd",
+    TABLE_TAG: "table thead tbody tfoot tr td th",
+    SECTION_TAG: "section",
     ARTICLE_TAG: "article",
-    CONTENT_NAME: "main",
-    FURNITURE_TAG: "nav menu header footer aside dialog",
+    MAIN_TAG: "main",
+    HEADER_TAG: "header",
+    FURNITURE_TAG: "nav menu footer aside dialog",
     FORM_TAG: "form",
     UNREAD: "button select datalist label legend template svg canvas audio video object",
-    0: "div section center table thead tbody tfoot tr td th figure details summary address fieldset hgroup",
+    0: "div center details summary address fieldset hgroup",
 }
 BLOCK_TAGS = {tag: cue for cue, tags in _TAG_GROUPS.items() for tag in tags.split()}
 # Elements that have no content, and those whose content is simply the page's.
@@ -44,27 +51,6 @@ IGNORED_TAGS = frozenset("area base col embed img input link meta param source t
 # The open elements that a start tag ends.
 IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Words that sites commonly use in class, id, role and itemprop values.
-ARTICLE_WORDS = frozenset("article entry post story".split())
-CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main prose text".split())
-FURNITURE_WORDS = frozenset(
-    """
-    ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
-    feedback foot footer gdpr header login masthead menu modal nav navigation newsletter notice pager pagination paywall
-    popup promo recommended related replies reply respond responses search share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar trending widget
-    """.split()
-)
-# A name such as "has-sidebar" or "tag-cookies" describes a state or a topic, not the element.
-QUALIFIERS = frozenset("has no with without tag category".split())
-# Names are often run together, as in "sitefooter" and "commentlist".
-_COMPOUND = re.compile(
-    "(?:bottom|global|left|main|page|reader|right|site|top|user)??"
-    f"({'|'.join(sorted(CONTENT_WORDS | FURNITURE_WORDS))})"
-    "(?:area|bar|block|body|box|container|content|form|links|list|panel|section|slot|text|unit|wrap|wrapper)?"
-)
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -78,14 +64,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAY_HAVE_CUES = re.compile("class|id|role|itemprop|style|aria-label|data-ad", re.IGNORECASE)
-_NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Forest:
-    """The nodes of some pages. A parent precedes its children, and ``range(node, ends[node])`` is its subtree."""
+    """The nodes of some pages. A parent precedes its children, and ``range(node, ends[node])`` is its subtree.
+
+    ``names`` has each node's classes, id, role and label, separated by spaces.
+    """
 
     def __init__(self, pages: Sequence[str]):
         nodes: list[tuple] = []
@@ -93,50 +81,69 @@ class Forest:
         for number, html in enumerate(pages, start=1):
             _PageReader(nodes).read(html)
             self.bounds[number] = len(nodes)
-        self.texts, *columns = zip(*nodes, strict=True)
-        self.parents, self.depths, self.cues, self.inherited, self.link_chars = map(np.array, columns)
+        self.texts, self.names, *columns = zip(*nodes, strict=True)
+        self.parents, self.cues, self.inherited, self.link_chars = map(np.array, columns)
         self.chars = np.fromiter(map(len, self.texts), np.int64)
         self.link_chars = np.minimum(self.link_chars, self.chars)
+        self.is_root = self.parents == np.arange(len(nodes))
 
         ends, parents = list(range(1, len(nodes) + 1)), columns[0]
         for node in reversed(range(len(nodes))):
             if ends[parents[node]] < ends[node]:
                 ends[parents[node]] = ends[node]
         self.ends = np.array(ends)
+        self._by_parent = np.argsort(self.parents, kind="stable")
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         running = np.append(0, np.cumsum(values))
         return running[self.ends] - running[:-1]
 
+    def path_sums(self, values: np.ndarray) -> np.ndarray:
+        """Sums of integers over each node and its ancestors."""
+        changes = np.append(values, 0)
+        np.subtract.at(changes, self.ends, changes[:-1].copy())
+        return np.cumsum(changes[:-1])
+
+    def sibling_sums(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sums of integers over each node's earlier siblings, and over its later ones."""
+        values = values * ~self.is_root
+        totals = np.bincount(self.parents, values, len(values)).astype(np.int64)
+        through = np.empty(len(values), np.int64)
+        through[self._by_parent] = np.cumsum(values[self._by_parent])
+        later = (np.cumsum(totals)[self.parents] - through) * ~self.is_root
+        return (totals[self.parents] - values - later) * ~self.is_root, later
+
+    def nearest(self, marked: np.ndarray) -> np.ndarray:
+        """For each node, the first marked one on the way from it to its root, or else that root."""
+        found = np.where(marked, np.arange(len(marked)), self.parents)
+        while not np.array_equal(further := found[found], found):
+            found = further
+        return found
+
     def having(self, cues: int) -> np.ndarray:
         return self.cues & cues > 0
 
-    def holding(self, marked: np.ndarray) -> np.ndarray:
-        """The marked nodes and their ancestors."""
-        return self.subtree_sums(marked) > 0
-
-    def within(self, marked: np.ndarray) -> np.ndarray:
-        """The marked nodes and their descendants."""
-        return np.cumsum(marked - np.bincount(self.ends[marked], minlength=len(marked) + 1)[:-1]) > 0
-
 
 class _PageReader:
-    """Appends a page's nodes as (text, parent, depth, cues, ancestors' cues, linked characters)."""
+    """Appends a page's nodes as (text, names, parent, cues, ancestors' cues, linked characters)."""
 
     def __init__(self, nodes: list[tuple]):
         self.nodes = nodes
-        # Open elements as (tag, place in this stack of the innermost block, that block's node, depth and all cues).
-        self.stack = [("", 0, len(nodes), 0, 0)]
+        # Open elements as (tag, place here of the innermost block, that block's node, all cues, inline names).
+        self.stack = [("", 0, len(nodes), 0, "")]
         self.places: dict[str, list[int]] = defaultdict(list)
         self.run: list[str] = []
+        self.run_names: dict[str, None] = {}
         self.link_chars = 0
-        nodes.append(("", len(nodes), 0, 0, 0, 0))
+        nodes.append(("", "", len(nodes), 0, 0, 0))
 
     def read(self, html: str) -> None:
         pieces, links = _MARKUP.split(html), self.places["a"]
         for text, tag, attributes in zip(pieces[::4], [*pieces[2::4], ""], [*pieces[3::4], ""], strict=True):
-            if text:
+            if text and not self.stack[-1][3] & UNREAD:
                 self.run.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+                if not text.isspace():
+                    self.run_names[self.stack[-1][4]] = None
                 if links:
                     self.link_chars += len(text)
             if tag and tag[0] == "/":
@@ -149,14 +156,15 @@ class _PageReader:
         if tag == "br" or tag == "hr":
             self.run.append(" ")
         elif tag not in IGNORED_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            cues = _attribute_cues(attributes) if attributes and _MAY_HAVE_CUES.search(attributes) else 0
+            cues, names = _read_attributes(attributes) if attributes and _MAY_HAVE_CUES.search(attributes) else (0, "")
             if tag in BLOCK_TAGS:
                 self._end_implied(tag)
-                self._start_block(tag, cues | BLOCK_TAGS[tag])
-            elif cues & (UNREAD | FURNITURE_NAME) and not (self.places["pre"] or self.places["code"]):
-                self._start_block(tag, cues)
+                self._start_block(tag, cues | BLOCK_TAGS[tag], names)
             else:
-                self.stack.append((tag, *self.stack[-1][1:]))
+                _, place, block, inherited, outer = self.stack[-1]
+                # In source code a class such as "comment" only chooses a colour. A custom element's tag is a name.
+                names = "" if self.places["pre"] or self.places["code"] else f"{tag} {names}" if "-" in tag else names
+                self.stack.append((tag, place, block, inherited | cues, names or outer))
             self.places[tag].append(len(self.stack) - 1)
 
     def _end_implied(self, tag: str) -> None:
@@ -164,13 +172,11 @@ class _PageReader:
         while self.stack[block := self.stack[-1][1]][0] in ended:
             self._close_from(block)
 
-    def _start_block(self, tag: str, cues: int) -> None:
+    def _start_block(self, tag: str, cues: int, names: str) -> None:
         self._end_run()
-        _, _, parent, depth, inherited = self.stack[-1]
-        if tag == "header" and inherited & ARTICLE_TAG:
-            cues |= ARTICLE_HEADER
-        self.stack.append((tag, len(self.stack), len(self.nodes), depth + 1, inherited | cues))
-        self.nodes.append(("", parent, depth + 1, cues, inherited, 0))
+        _, _, parent, inherited, outer = self.stack[-1]
+        self.stack.append((tag, len(self.stack), len(self.nodes), inherited | cues, ""))
+        self.nodes.append(("", names or outer, parent, cues, inherited, 0))
 
     def _end_tag(self, tag: str) -> None:
         places = self.places[tag]
@@ -187,31 +193,22 @@ class _PageReader:
 
     def _end_run(self) -> None:
         if self.run:
-            _, _, parent, depth, inherited = self.stack[-1]
+            _, _, parent, inherited, _ = self.stack[-1]
             if text := " ".join("".join(self.run).split()):
-                self.nodes.append((text, parent, depth + 1, TEXT, inherited, self.link_chars))
-            self.run, self.link_chars = [], 0
+                names = "" if "" in self.run_names else next(iter(self.run_names))
+                self.nodes.append((text, names, parent, TEXT, inherited, self.link_chars))
+            self.run, self.run_names, self.link_chars = [], {}, 0
 
 
-def _attribute_cues(attributes: str) -> int:
-    cues = 0
+def _read_attributes(attributes: str) -> tuple[int, str]:
+    """``UNREAD`` if the attributes hide their element, and the names that they give it."""
+    cues, names = 0, []
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(spellings)
         if name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(value):
-            cues |= UNREAD
-        elif name == "data-ad" or name.startswith("data-ad-"):
-            cues |= FURNITURE_NAME
-        elif name in ("class", "id", "role", "itemprop") or name == "aria-label" and value.isalpha():
-            for label in value.split():
-                cues |= _name_cues(label)
-    return cues
-
-
-def _name_cues(label: str) -> int:
-    parts = map(str.lower, _NAME_PARTS.findall(label))
-    words = {known[1] if (known := _COMPOUND.fullmatch(part)) else part for part in parts}
-    if words & QUALIFIERS:
-        return 0
-    if furniture := words & FURNITURE_WORDS:
-        return FURNITURE_NAME | (ARTICLE_HEADER if furniture == {"header"} and words & ARTICLE_WORDS else 0)
-    return CONTENT_NAME if words & CONTENT_WORDS else 0
+            cues = UNREAD
+        elif name in ("class", "id", "role", "itemprop"):
+            names += value.split()
+        elif name == "aria-label" or name.startswith("data-ad"):
+            names.append("-".join(value.split()) if name == "aria-label" else name.removeprefix("data-"))
+    return cues, " ".join(names)

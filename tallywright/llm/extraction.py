@@ -1,71 +1,60 @@
 """The main text of web pages, chosen by gradient-boosted trees over the nodes of their block structure.
 
-The trees give each node the log odds that its subtree holds main text. Decoding then finds the most probable labelling
-in which no node is kept without its parent, so a wordy paragraph inside a comment thread goes with the thread.
-
-Nobody has to label pages. Those of the crawl that mark their article explicitly label themselves, and generated layouts
-teach the trees to do without such marks.
+1. Learned token weights turn each node's classes, ids and opening words into evidence for roles such as advert or thread.
+2. A first set of trees weighs that evidence against the node's density, tags, siblings and surroundings, and says
+   whether the node holds main text *if its parent does*. No name decides anything by itself.
+3. A second set sees those verdicts along the node's whole path and across its page, and gives the node's log odds.
+4. Decoding finds the most probable labelling in which no node is kept without its parent, so a wordy paragraph inside a
+   comment thread goes with the thread.
+
+Nobody has to label pages. Generated layouts teach all three models, and pages of the crawl join them where their tags
+alone leave no doubt.
 """
 
-import re
+from dataclasses import dataclass
 from itertools import compress, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tallywright.llm import dom
-from tallywright.llm.arrays import owners, sums
+from tallywright.llm.arrays import owners, reduce_lists, sums
 from tallywright.llm.batches import Columns, annotate
 from tallywright.llm.boosting import BoostedTrees, fit_trees
-from tallywright.llm.layouts import MAIN_LETTER, labelled_layouts
+from tallywright.llm.layouts import MAIN_LETTER, labelled_layouts, labelled_names
+from tallywright.llm.page_features import NodeView
+from tallywright.llm.page_names import NameModel, fit_names
 from tallywright.llm.training import bounded_sample
 
-CONTENT = dom.ARTICLE_TAG | dom.CONTENT_NAME
-FURNITURE = dom.FURNITURE_TAG | dom.FURNITURE_NAME | dom.FORM_TAG | dom.UNREAD
+TRAINING_NAMES = 6000
+# One training page in so many is kept from the first trees, so that the second ones learn from honest verdicts.
+HELD_BACK = 5
+# The share of the nodes, mostly those that are still judged wrongly, from which each tree is grown.
+TREE_SHARE = 0.08
 
-# An element with this share of a page's nodes, and an article or this many in it, frames the page whatever its name.
-FRAME_SHARE = 0.9
-FRAME_NODES = 15
-# With this much text beside it, a headline is an article's rather than the site's name.
-TITLED_CHARS = 150
 
-# What sites write above threads and teasers: English, German, French and Spanish, a line each.
-_CAPTION = re.compile(
-    r"[\W\d]*(?:"
-    "(?:reader |user )?comments|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
-    "|(?:leser)?kommentare|ähnliche artikel"
-    "|commentaires|articles similaires"
-    "|comentarios|artículos relacionados"
-    r")[\W\d]*",
-    re.IGNORECASE,
-)
-CAPTION_CHARS = 30
+@dataclass(frozen=True)
+class Extractor:
+    names: NameModel
+    given_parent: BoostedTrees
+    overall: BoostedTrees
 
 
 def fit_extractor(
-    pages: DataFrame, sample_pages: int = 150, sample_page_bytes: int = 100_000, generated_pages: int = 800
-) -> BoostedTrees:
+    pages: DataFrame, sample_pages: int = 150, sample_page_bytes: int = 100_000, generated_pages: int = 5000
+) -> Extractor:
     """Fit to generated layouts and to at most ``sample_pages`` of ``html``, each of at most ``sample_page_bytes``."""
     candidates = pages.selectExpr("string(html) AS html").where(f"octet_length(html) <= {sample_page_bytes}")
     return _train(sorted(row.html for row in bounded_sample(candidates, sample_pages).collect()), generated_pages)
 
 
-def _train(crawled: list[str], generated_pages: int) -> BoostedTrees:
-    forest = dom.Forest([*labelled_layouts(generated_pages), *crawled])
-    page = owners(forest.bounds)
-    generated = np.array([MAIN_LETTER in text for text in forest.texts])
-    marked = (forest.chars > 0) & (forest.inherited & (dom.ARTICLE_TAG | FURNITURE) == dom.ARTICLE_TAG)
-    main = np.where(page < generated_pages, generated, marked)
-    labelled = (sums(main, forest.bounds) > 0)[page]
-    return fit_trees(node_features(forest)[labelled], forest.subtree_sums(main)[labelled] > 0, 60, depth=5, rate=0.3)
-
-
-def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """Add ``text``, the main text of each whole ``html``, and ``n_chars``, its length in code points.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by one space in
     page order. A null or empty page, or one without main text, gives an empty text. Rows are judged one by one, so
-    repeated rows stay and an empty table stays empty. Other columns pass through, unless they have those names.
+    repeated rows stay and an empty table stays empty. Other columns pass through, unless they have those names. Time
+    and memory are linear in a page's length: 10 MB of paragraphs take a task a few seconds and about 200 MB.
     """
 
     def extracted(documents: list[str]) -> Columns:
@@ -75,9 +64,11 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     return annotate(pages, "html", "text string, n_chars long", extracted)
 
 
-def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
-    forest = dom.Forest(pages)
-    kept = (decode(forest.parents, model.log_odds(node_features(forest))) & (forest.chars > 0)).tolist()
+def main_texts(pages: list[str], model: Extractor) -> list[str]:
+    view = NodeView(forest := dom.Forest(pages), model.names)
+    log_odds = np.zeros(len(forest.parents))
+    log_odds[view.undecided] = model.overall.log_odds(_verdict_features(view, view.features(), model.given_parent))
+    kept = (decode(forest.parents, log_odds[forest.nearest(view.undecided)] * (view.chars > 0)) & (forest.chars > 0)).tolist()
     return [" ".join(compress(forest.texts[first:end], kept[first:end])) for first, end in pairwise(forest.bounds)]
 
 
@@ -96,92 +87,38 @@ def decode(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     return np.array(kept)
 
 
-def node_features(forest: dom.Forest) -> np.ndarray:
-    """One row per node: subtree densities, position, sibling statistics, and cues on, above and below it."""
-    nodes, parents = np.arange(len(forest.parents)), forest.parents
-    roots = forest.bounds[owners(forest.bounds)]
-    chars, n_nodes = forest.subtree_sums(forest.chars), forest.ends - nodes
-    size = np.maximum(chars, 1)
-    links = forest.subtree_sums(forest.link_chars) / size
-    stops = forest.subtree_sums([text.count(".") + text.count(",") for text in forest.texts])
-    before = np.cumsum(forest.chars) - forest.chars
-    page_share, density = chars / size[roots], chars / n_nodes
-    own = [chars, density, links, stops / size, page_share, forest.depths, (before - before[roots]) / size[roots]]
-
-    n_siblings = np.bincount(parents, minlength=len(nodes))[parents]
-    has_next = forest.ends < forest.ends[parents]
-    next_chars, previous_chars = np.zeros((2, len(nodes)))
-    next_chars[has_next], previous_chars[forest.ends[has_next]] = chars[forest.ends[has_next]], chars[has_next]
-    siblings = [n_siblings, chars / size[parents], chars[parents] / n_siblings, next_chars, previous_chars]
-    above = [values[ancestors] for values in (links, density, page_share) for ancestors in (parents, parents[parents])]
-    furniture = _in_furniture(forest, roots)
-    cues, core = _cue_features(forest, roots, furniture), _core_features(forest, furniture, chars * (1 - links))
-    return np.column_stack([*own, *siblings, *above, *cues, *core]).astype(np.float32)
-
-
-def _in_furniture(forest: dom.Forest, roots: np.ndarray) -> np.ndarray:
-    """The nodes that markup or a caption places outside the article."""
-    sizes = forest.ends - np.arange(len(roots))
-    is_page = forest.holding(forest.having(CONTENT | dom.HEADLINE_TAG)) | (sizes >= FRAME_NODES)
-    frames = is_page & (sizes >= FRAME_SHARE * (sizes[roots] - 1)) & ~forest.having(dom.FURNITURE_TAG)
-    marked = forest.having(FURNITURE) & ~frames
-    headlines, own_headers = forest.having(dom.HEADLINE_TAG), forest.having(dom.ARTICLE_HEADER)
-
-    # A name such as "content-sidebar-wrap" must not hide the only article of a page that has a headline.
-    is_story = forest.having(dom.ARTICLE_TAG) | forest.having(dom.CONTENT_NAME) & _wordy(forest)
-    wrappers = forest.holding(is_story & forest.holding(headlines)) & ~forest.having(dom.FURNITURE_TAG | dom.UNREAD)
-    in_sight = (headlines | forest.having(dom.ARTICLE_TAG)) & ~forest.within(marked & ~own_headers)
-    marked &= ~wrappers | forest.holding(in_sight)[roots]
-
-    # A thread follows its article, so a caption with no text before it may as well stand above the article itself.
-    prose = (forest.chars - forest.link_chars) * ~forest.within(marked | headlines)
-    before = np.cumsum(prose) - prose
-    marked |= _captioned(forest) & (before > before[roots]) & ~forest.holding(headlines)
-
-    titles = headlines & ~forest.within(marked & ~own_headers)
-    return forest.within(marked) & ~forest.within(titles) & ~forest.holding(titles)
-
-
-def _captioned(forest: dom.Forest) -> np.ndarray:
-    """The unmarked elements whose first block is only an unlinked caption such as "3 comments"."""
-    parents, captioned = forest.parents, np.zeros(len(forest.parents), bool)
-    short = np.flatnonzero((forest.chars > 0) & (forest.chars <= CAPTION_CHARS))
-    leading = short[(parents[short] == short - 1) & (parents[short - 1] == short - 2)]
-    leading = leading[(forest.inherited[leading] & dom.LIST_TAG == 0) & (forest.link_chars[leading] == 0)]
-    captioned[[node - 2 for node in leading.tolist() if _CAPTION.fullmatch(forest.texts[node])]] = True
-    return captioned & ~forest.having(CONTENT)
-
-
-def _wordy(forest: dom.Forest) -> np.ndarray:
-    return forest.subtree_sums(forest.chars - forest.link_chars) >= TITLED_CHARS
-
-
-def _cue_features(forest: dom.Forest, roots: np.ndarray, furniture: np.ndarray) -> list[np.ndarray]:
-    features = [furniture, *map(forest.having, dom.CUES)]
-    features += [forest.inherited & cue > 0 for cue in (dom.PROSE_TAG, dom.HEADLINE_TAG, dom.LIST_TAG)]
-    headlines = forest.having(dom.HEADLINE_TAG) & ~furniture
-    articles, named = (forest.having(cues) & ~furniture for cues in (dom.ARTICLE_TAG, CONTENT))
-    # On a page that marks no article, the element around a headline stands in for one.
-    titled = np.bincount(forest.parents[headlines], minlength=len(roots)) > 0
-    titled &= _wordy(forest)
-    for content in (articles, named, np.where(forest.holding(articles)[roots], articles, titled)):
-        for marked in (content, content & (forest.subtree_sums(content) == 1)):
-            related = forest.within(marked) | forest.holding(marked)
-            features += [related & ~furniture, forest.holding(marked)[roots] & ~related]
-    headed = forest.holding(headlines)
-    # Beside an article with the headline, other articles are mostly teasers.
-    lead = articles & headed
-    rivals = articles & ~forest.within(lead) & forest.holding(lead)[roots]
-    return [*features, headed, headed[forest.parents], (forest.within(rivals) | forest.holding(rivals)) & ~headed]
-
-
-def _core_features(forest: dom.Forest, furniture: np.ndarray, unlinked_chars: np.ndarray) -> list[np.ndarray]:
-    """Where a node stands to its page's core: the element whose own paragraphs have the most text outside links."""
-    nodes, parents, pages = np.arange(len(furniture)), forest.parents, owners(forest.bounds)
-    sizes = forest.ends - nodes
-    is_paragraph = (sizes <= 2) & (sizes[parents] > 2) & ~furniture
-    prose = np.bincount(parents, unlinked_chars * is_paragraph, len(nodes))
-    cores = np.lexsort([-prose, pages])[forest.bounds[:-1]][pages]
-    rivalry = prose / np.maximum(prose[cores], 1)
-    related = (forest.within(cores == nodes) | forest.holding(cores == nodes)) & ~furniture
-    return [related, rivalry, rivalry[parents], np.minimum(nodes - cores, 1), forest.depths - forest.depths[cores]]
+def _train(crawled: list[str], generated_pages: int) -> Extractor:
+    names = fit_names(labelled_names(TRAINING_NAMES))
+    view = NodeView(forest := dom.Forest([*labelled_layouts(generated_pages), *crawled]), names)
+    page = owners(forest.bounds)
+    marked, beyond_doubt = _plainly_marked(forest)
+    main = np.where(page < generated_pages, [MAIN_LETTER in text for text in forest.texts], marked)
+    holds_main, labelled = forest.subtree_sums(main) > 0, (page < generated_pages) | beyond_doubt[page]
+
+    features, labels = view.features(), holds_main[view.undecided]
+    first = (labelled & (page % HELD_BACK > 0) & (holds_main[forest.parents] | forest.is_root))[view.undecided]
+    given_parent = fit_trees(features[first], labels[first], trees=150, depth=6, rate=0.2, row_share=TREE_SHARE)
+    second = (labelled & (page % HELD_BACK == 0))[view.undecided]
+    verdicts = _verdict_features(view, features, given_parent)
+    return Extractor(names, given_parent, fit_trees(verdicts[second], labels[second], trees=25, depth=3, rate=0.3))
+
+
+def _plainly_marked(forest: dom.Forest) -> tuple[np.ndarray, np.ndarray]:
+    """The texts inside an ``<article>``, and the pages that have just one, with nothing but unnamed prose in it."""
+    inside = forest.inherited & dom.ARTICLE_TAG > 0
+    is_prose = forest.having(dom.TEXT | dom.PROSE_TAG | dom.HEADLINE_TAG | dom.HEADING_TAG)
+    doubts = inside & (~is_prose | np.fromiter(map(bool, forest.names), bool))
+    headed = sums(inside & forest.having(dom.HEADLINE_TAG), forest.bounds) > 0
+    single = sums(forest.having(dom.ARTICLE_TAG), forest.bounds) == 1
+    return inside & (forest.chars > 0), single & headed & (sums(doubts, forest.bounds) == 0)
+
+
+def _verdict_features(view: NodeView, features: np.ndarray, given_parent: BoostedTrees) -> np.ndarray:
+    """For each undecided node: its own verdict, the doubt along its path, and how that compares within its page."""
+    forest, verdicts = view.forest, np.full(len(view.chars), np.inf)
+    verdicts[view.undecided] = given_parent.log_odds(features)
+    doubts = forest.path_sums((1000 * np.logaddexp(0, -verdicts)).astype(np.int64)) / 1000
+    least = reduce_lists(np.minimum, np.where(forest.chars > 0, doubts, np.inf), forest.bounds)[owners(forest.bounds)]
+    expected = forest.subtree_sums((forest.chars * np.exp(-doubts)).round().astype(np.int64))
+    columns = [verdicts, doubts, doubts - least, expected / view.size, expected / np.maximum(expected[view.roots], 1)]
+    return np.column_stack([column[view.undecided] for column in columns])

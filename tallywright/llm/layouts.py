@@ -1,125 +1,272 @@
 """Generated page layouts whose main text is known, to train the extractor on more than one crawl's habits.
 
-Captions apart, the extractor looks at the shape of text and not at its letters, so the main text of these pages is
-written in one letter and everything else in another.
+Openings apart, the extractor looks at the shape of text and not at its letters, so the main text of these pages is
+written in one letter and everything else in another. As on real sites, names mislead: words that usually mark page
+furniture also turn up on the article, as its state or its topic, and furniture often has no name at all.
 """
 
 from collections.abc import Callable, Sequence
 from random import Random
+from string import ascii_lowercase
 
-MAIN_LETTER, OTHER_LETTER = "m", "x"
+from tallywright.llm import page_names as roles
+from tallywright.llm.page_names import opening_name
+
+MAIN_LETTER, OTHER_LETTER = "μ", "χ"
 STYLES = ("elements", "names", "plain")
 
+# Words that sites commonly use in the class, id and role of each kind of part.
+NAMES = {
+    roles.ARTICLE: "article article body content content entry main post post prose story text",
+    roles.MENU: "breadcrumb breadcrumbs links menu menu nav nav navbar navigation pager pagination toolbar",
+    roles.HEADER: "banner branding head header header logo masthead topbar",
+    roles.FOOTER: "colophon contentinfo copyright foot footer footer legal",
+    roles.SIDEBAR: "aside complementary popular rail recommended related side sidebar sidebar teaser trending widget",
+    roles.ADVERT: "ad ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored",
+    roles.NOTICE: "alert consent cookie cookies dialog disclaimer gdpr modal newsletter notice overlay popup subscribe",
+    roles.TOOLS: "feedback login search share sharing signup social tags",
+    roles.THREAD: "comment comment comments comments discussion disqus replies reply respond responses thread",
+}
+PREFIXES = "bottom global inline js left main page post primary reader right site top user".split()
+SUFFIXES = "area bar block body box container content inner item list panel section slot text unit wrap wrapper".split()
+# Names that say nothing about a part, and the shapes of those that describe a state or a topic.
+NEUTRAL_NAMES = "active block box card clearfix col container flex grid inner page row section wide wrap wrapper".split()
+STATES = "has-{} no-{} with-{} without-{} tag-{} category-{} {}-open {}-closed {}-enabled {}-free {}-active".split()
+PARAGRAPH_NAMES = "dropcap intro lead locked members-only note paragraph paywall premium subscriber-only summary".split()
+# The names of furniture that are everyday words too, and so occur in the ids that sections take from their headings.
+TOPICS = """
+    advertising alert consent cookie cookies copyright dialog discussion feedback header legal links login menu modal
+    navigation popular rail recommended related responses search share sharing side social tags thread
+""".split()
+# What furniture says of itself, in English, German, French and Spanish.
+OPENINGS = {
+    roles.THREAD: """3 comments, Comments, 1 comment, Reader comments, User comments, Replies, 2 responses, Leave a reply,
+        Leave a comment, Join the discussion, Kommentare, Leserkommentare, Commentaires, Comentarios""",
+    roles.SIDEBAR: """Related articles, Related posts, Related stories, Most read, Read next, You may also like,
+        More stories, Ähnliche Artikel, Articles similaires, Artículos relacionados""",
+    roles.ADVERT: """Advertisement, Advertisement, Ad, Advert, Sponsored, Sponsored content, Sponsored links,
+        Story continues below, Anzeige, Werbung, Publicité, Publicidad""",
+    roles.NOTICE: """We use cookies, This site uses, This website uses, Subscribe to our, Sign up for,
+        Wir verwenden Cookies, Ce site utilise, Este sitio utiliza""",
+    roles.TOOLS: "Share, Share this, Share this article, Follow us, Back to top, Teilen, Partager, Compartir",
+    roles.FOOTER: "©, ©, All rights reserved, Alle Rechte vorbehalten, Tous droits réservés, Todos los derechos",
+}
+
 
 def labelled_layouts(count: int, seed: int = 0) -> list[str]:
-    random, habits = Random(seed), [*([style] for style in STYLES), STYLES, STYLES]
+    random, habits = Random(seed), [*([style] for style in STYLES), STYLES[:2], STYLES[:2], STYLES, STYLES]
     return [_Layout(random, random.choice(habits)).page() for _ in range(count)]
 
 
-class _Layout:
+def labelled_names(count: int, seed: int = 0) -> list[tuple[str, int]]:
+    """Names as the layouts use them, each with the role of its part."""
+    namer, examples = _Namer(Random(seed)), []
+    for role in namer.random.choices(list(NAMES), k=count):
+        idle = namer.random.choice((namer.neutral, namer.state, namer.topic, namer.paragraph))
+        examples += [(namer.telling(role), role), (idle(), roles.NO_ROLE)]
+        if role in OPENINGS:
+            examples += [(opening_name(namer.opening(role)), role), (opening_name(namer.invented()), roles.NO_ROLE)]
+    return examples
+
+
+class _Namer:
+    def __init__(self, random: Random):
+        self.random = random
+
+    def telling(self, role: int) -> str:
+        words = [self.random.choice(NAMES[role].split())]
+        if self.chance(0.3):
+            usual = NAMES[role].split() if role == roles.ARTICLE else PREFIXES
+            words.insert(0, self.invented() if self.chance(0.25) else self.random.choice(usual))
+        if self.chance(0.4):
+            usual = NAMES[role].split() if self.chance(0.25) else SUFFIXES
+            words.append(self.invented() if self.chance(0.2) else self.random.choice(usual))
+        return "-".join(words)
+
+    def neutral(self) -> str:
+        words = self.random.choices([*NEUTRAL_NAMES, *[self.invented()] * 8], k=self.random.choice((1, 1, 2)))
+        return "-".join(words)
+
+    def state(self) -> str:
+        return self.random.choice(STATES).format(self.random.choice(self.random.choice([*NAMES.values()]).split()))
+
+    def topic(self) -> str:
+        words = [self.random.choice(TOPICS), *(self.invented() for _ in range(self.random.choice((1, 1, 2))))]
+        return "-".join(self.random.sample(words, len(words)))
+
+    def paragraph(self) -> str:
+        return self.random.choice(PARAGRAPH_NAMES)
+
+    def opening(self, role: int) -> str:
+        return self.random.choice(OPENINGS[role].split(",")).strip()
+
+    def invented(self) -> str:
+        return "".join(self.random.choices(ascii_lowercase, k=7))
+
+    def chance(self, probability: float) -> bool:
+        return self.random.random() < probability
+
+
+class _Layout(_Namer):
     """One site's habits: it marks its parts with HTML5 elements, with telling names, not at all, or now and then."""
 
     def __init__(self, random: Random, styles: Sequence[str]):
-        self.random, self.styles = random, styles
+        super().__init__(random)
+        self.styles = styles
 
     def page(self) -> str:
-        if self.chance(0.03):
+        if self.chance(0.02):
             return self.words(MAIN_LETTER, 1, 80)
-        if self.chance(0.1):
-            text = self.maybe(0.6, self.headline) + self.some(self.prose, 1, 15)
-            return self.maybe(0.5, self.menu) + text + self.maybe(0.4, self.menu)
-        article, frames = self.article(), ["{}{}", "{}{}", "<main>{}{}</main>", "<table><tr><td>{}<td>{}</table>"]
-        if article.startswith("<article>") and "<h1>" in article:
-            article += self.maybe(0.3, self.teasers)
-            frames.append('<div class="content-sidebar-wrap">{}{}</div>')
-        columns = [article + self.maybe(0.5, self.comments), self.maybe(0.6, self.sidebar)]
-        self.random.shuffle(columns)
-        frame = self.random.choice(frames)
-        before = [self.maybe(0.3, self.notice), self.maybe(0.5, self.header), self.maybe(0.7, self.menu)]
-        after = [self.maybe(0.2, self.form), self.maybe(0.8, self.footer), self.maybe(0.2, self.notice)]
-        body = "".join([*before, self.maybe(0.4, self.notice), self.wrapped(frame.format(*columns)), *after])
         if self.chance(0.08):
-            return self.random.choice(("<form>{}</form>", '<div class="sidebar-left">{}</div>')).format(body)
+            text = self.maybe(0.6, self.headline) + self.body(self.style())
+            return self.maybe(0.5, self.menu) + text + self.maybe(0.3, self.menu) + self.maybe(0.3, self.marked.footer)
+        article = self.maybe(0.96, self.article)
+        if article.startswith("<article") and "<h1>" in article:
+            article += self.maybe(0.25, self.teasers) + self.maybe(0.15, self.nested_comments)
+        columns = [article + self.maybe(0.45, self.comments), self.maybe(0.6, self.sidebar), self.maybe(0.1, self.advert)]
+        self.random.shuffle(columns)
+        frames = ["{}{}{}"] * 4 + ["<main>{}{}{}</main>", "<table><tr><td>{}<td>{}<td>{}</table>"]
+        frames.append(f'<div id="{self.random.choice(("main", "content", "page-body"))}">{{}}{{}}{{}}</div>')
+        if "<h1>" in article:
+            frames.append(f'<div class="content-{self.telling(roles.SIDEBAR)}">{{}}{{}}{{}}</div>')
+        before = [(0.3, self.notice), (0.5, self.header), (0.7, self.menu), (0.3, self.advert), (0.1, self.tools)]
+        after = [(0.1, self.comments), (0.2, self.form), (0.8, self.footer), (0.2, self.notice)]
+        before, after = ("".join(self.maybe(*part) for part in parts) for parts in (before, after))
+        body = before + self.wrapped(self.random.choice(frames).format(*columns)) + after
+        if self.chance(0.1):
+            misnamed = f'<div class="{self.telling(self.random.choice((roles.SIDEBAR, roles.MENU)))}">{{}}</div>'
+            return self.random.choice(("<form>{}</form>", misnamed)).format(body)
         return self.wrapped(body)
 
     def article(self) -> str:
-        style, marked = self.style(), _Layout(self.random, ("elements", "names"))
-        blocks = [self.prose() for _ in range(self.size(1, 25))]
-        # Only markup can tell a very short article from what surrounds it, or a wordy intruder from the article.
-        if style == "plain":
-            blocks += [f"<p>{self.words(MAIN_LETTER, 25, 200)}</p>" for _ in range(2)]
-        if self.chance(0.1):
-            blocks = [self.words(MAIN_LETTER, 80, 800)]
-        intruders = (marked.notice, marked.notice, marked.sidebar, marked.form, marked.hidden, self.menu)
-        blocks += [self.maybe(0.15, intruder) for intruder in intruders]
-        self.random.shuffle(blocks)
-
-        headline = self.maybe(0.75, self.headline)
-        if headline and style != "plain" and self.chance(0.3):
-            headline = self.part(style, "header", "post-header", headline + self.maybe(0.5, self.heading))
+        style = self.style()
+        headline, text = self.maybe(0.8, self.headline), self.body(style)
+        if headline and style != "plain" and self.chance(0.25):
+            headline = self.article_header(style, headline + self.maybe(0.5, lambda: self.aside_text(style, 4)))
         elif self.chance(0.4):
-            blocks, headline = [headline, *blocks], ""
-        if self.chance(0.1 if style == "plain" else 0.35):
-            blocks = ["<div>", *(block + "</div><div>" * self.chance(0.4) for block in blocks if block), "</div>"]
-        text = self.wrapped("".join(blocks))
+            text, headline = headline + text, ""
+        text = self.wrapped(text) if self.chance(0.5) else text
         if style != "plain" and self.chance(0.2):
-            text = f'<div class="entry-text">{text}</div>'
-        ending = self.maybe(0.15, marked.footer) + self.maybe(0.15, marked.comments)
-        content = self.maybe(0.1, marked.byline) + headline + text + ending
-        return self.part(style, "article", "post", content)
+            text = self.part("names", "div", roles.ARTICLE, text)
+        ending = [(0.1, self.marked.tools), (0.1, self.marked.footer), (0.15, self.marked.comments)]
+        ending = "".join(self.maybe(*part) for part in [*ending, (0.2 * (style == "elements"), self.nested_comments)])
+        byline = self.maybe(0.08, lambda: self.article_header(self.marked.style(), self.aside_text("plain", 10)))
+        return self.part(style, "article", roles.ARTICLE, byline + headline + text + ending, self.maybe(0.3, self.states))
+
+    def article_header(self, style: str, content: str) -> str:
+        name = self.random.choice(("article", "entry", "post", "story"))
+        return f"<header>{content}</header>" if style == "elements" else f'<div class="{name}-header">{content}</div>'
 
     def headline(self) -> str:
-        return f"<h1>{self.words(MAIN_LETTER, 1, 14)}</h1>"
+        tag = "h1" if self.chance(0.8) else "h2"
+        return f"<{tag}>{self.words(MAIN_LETTER, 1, 14)}</{tag}>"
+
+    def body(self, style: str) -> str:
+        longest, marked = self.random.choice((30, 80, 250)), self.marked
+        blocks = [self.prose(longest) for _ in range(self.size(1, 16))]
+        # Only markup can tell a very short article from what surrounds it, or a wordy intruder from the article.
+        if style == "plain":
+            blocks += [f"<p>{self.words(MAIN_LETTER, 20, 200)}</p>" for _ in range(2)]
+        if self.chance(0.08):
+            blocks = [self.words(MAIN_LETTER, 60, 800)]
+        intruders = (marked.advert, marked.advert, marked.notice, marked.sidebar, marked.tools, marked.form)
+        blocks += filter(None, (self.maybe(0.1, one) for one in (*intruders, self.hidden, self.menu, self.label)))
+        self.random.shuffle(blocks)
 
-    def prose(self) -> str:
-        def text(most: int) -> str:
-            return self.words(MAIN_LETTER, 1, most)
+        first = self.random.randrange(min(len(blocks), 3))
+        if self.chance(0.2):
+            named = f'<p class="{self.random.choice((self.paragraph, self.paragraph, self.state, self.neutral))()}">'
+            blocks[first:] = [named + block[3:] if block.startswith(f"<p>{MAIN_LETTER}") else block for block in blocks[first:]]
+        if self.chance(0.12 if style == "plain" else 0.45):
+            size, rest = self.size(1, 6), blocks[first:]
+            blocks[first:] = [self.section("".join(rest[at : at + size])) for at in range(0, len(rest), size)]
+        return "".join(blocks)
+
+    def section(self, content: str) -> str:
+        if MAIN_LETTER not in content or self.chance(0.2):
+            return content
+        tag, heading = self.random.choice(("section", "div")), f"<h2>{self.words(MAIN_LETTER, 1, 6)}</h2>"
+        names = [f' id="{self.topic()}"'] * 3 + ["", f' class="{self.neutral()}"', f' class="{self.paragraph()}"']
+        if self.chance(0.5):
+            return f"<{tag}{self.random.choice(names)}>{content}</{tag}>"
+        return f"<{tag}{self.random.choice([*names, f' class={self.topic()}'])}>{heading}{content}</{tag}>"
+
+    def prose(self, longest: int) -> str:
+        def text(most: int, fewest: int = 1) -> str:
+            return self.words(MAIN_LETTER, fewest, most)
 
         shapes = {
-            lambda: f"<p>{text(250)}</p>": 12,
+            lambda: f"<p>{text(longest)}</p>": 5,
+            lambda: f"<p>{text(longest, 12)}</p>": 10,
             lambda: f"<p>{text(60)} <a>{text(6)}</a> {text(60)}</p>": 3,
             lambda: f"<h2>{text(8)}</h2>": 1,
-            lambda: f"<ul>{self.some(lambda: f'<li>{text(25)}', 1, 6)}</ul>": 1,
+            lambda: f'<h3 id="{self.topic()}">{text(8)}</h3>': 0.4,
+            lambda: f"<ul>{self.some(lambda: f'<li>{text(25)}', 1, 5)}</ul>": 1,
+            lambda: f"<ol>{self.some(lambda: f'<li><a>{text(4)}</a> {text(25, 5)}', 1, 4)}</ol>": 0.3,
             lambda: f"<blockquote><p>{text(60)}</p></blockquote>": 1,
-            lambda: f"<div>{text(150)}</div>": 1,
-            lambda: f" {text(100)} ": 1,
-            lambda: f"<table>{self.some(lambda: f'<tr><td>{text(4)}<td>{text(10)}', 1, 4)}</table>": 0.4,
+            lambda: f"<figure><img><figcaption>{text(20)}</figcaption></figure>": 0.5,
+            lambda: f"<div>{text(longest, 3)}</div>": 1,
+            lambda: f" {text(longest)} ": 1,
+            lambda: f"<table>{self.some(lambda: f'<tr><td>{text(4)}<td class={self.topic()}>{text(9)}', 1, 3)}</table>": 0.5,
+            lambda: f"<p><span class={self.topic()}>{text(20)}</span></p>": 0.2,
             lambda: f"<p><a>{text(10)}</a></p>": 0.4,
         }
         return self.random.choices(list(shapes), list(shapes.values()))[0]()
 
     def menu(self) -> str:
-        item, frame = self.random.choice((("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "{}")))
-        entries = self.some(lambda: item.format(self.words(OTHER_LETTER, 1, 6)), 2, 8)
-        return self.part(self.style(), "nav", "menu", frame.format(entries))
+        return self.part(self.style(), "nav", roles.MENU, self.links())
 
-    def header(self) -> str:
-        tag = self.random.choice(("h1", "div", "p"))
-        site_name = f"<{tag}>{self.words(OTHER_LETTER, 1, 8)}</{tag}>"
-        return self.part(self.style(), "header", "masthead", site_name + self.maybe(0.4, self.menu))
+    def links(self) -> str:
+        item, frame = self.random.choice((("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "{}"), ("<a>{}</a> ", "{}")))
+        longest = self.random.choice((1, 3, 10))
+        return frame.format(self.some(lambda: item.format(self.words(OTHER_LETTER, 1, longest)), 2, 8))
 
-    def byline(self) -> str:
-        return self.part(style := self.style(), "header", "post-header", self.aside_text(style, 10))
+    def header(self) -> str:
+        tag, style = self.random.choice(("h1", "div", "p")), self.style()
+        content = f"<{tag}>{self.words(OTHER_LETTER, 1, 8)}</{tag}>" + self.maybe(0.2, lambda: self.aside_text(style, 10))
+        return self.part(style, "header", roles.HEADER, content + self.maybe(0.4, self.menu))
 
     def footer(self) -> str:
         style = self.style()
-        return self.part(style, "footer", "footer", self.aside_text(style, 25) + self.maybe(0.3, self.menu))
+        return self.part(style, "footer", roles.FOOTER, self.aside_text(style, 25, roles.FOOTER) + self.maybe(0.3, self.menu))
 
     def sidebar(self) -> str:
         style = self.style()
-        content = self.maybe(0.6, self.heading) + self.aside_text(style, 30) + self.maybe(0.7, self.menu)
+        heading = self.maybe(0.6, lambda: self.heading(roles.SIDEBAR if self.chance(0.3) else None))
+        content = heading + (self.maybe(0.7, lambda: self.aside_text(style, 30)) + self.maybe(0.7, self.links) or self.links())
         if style != "plain" and self.chance(0.2):
-            content += self.part(style, "article", "entry", self.aside_text(style, 20))
-        return self.part(style, "aside", "sidebar", content)
+            content += self.part(style, "article", roles.ARTICLE, self.aside_text(style, 20))
+        return self.part(style, "aside", roles.SIDEBAR, content)
 
     def comments(self) -> str:
-        style = self.style()
-        shapes = ["<div><div><a>{}</a></div>{}</div>", "<div><b>{}</b> {}</div>", "<li>{} {}</li>"]
-        shape = self.random.choice(shapes if style == "plain" else [*shapes, "<article>{} {}</article>"])
-        thread = self.some(lambda: shape.format(self.words(OTHER_LETTER, 1, 3), self.aside_text(style, 70)), 1, 8)
-        if self.chance(0.2):
-            return f"<div><h3>Replies</h3>{thread}</div>"
-        return self.part(style, "section id=comments", "comments", self.maybe(0.5, self.heading) + thread)
+        style, captioned = self.style(), self.chance(0.4)
+        shapes = ["<div><div><a>{}</a></div>{}</div>", "<div><b>{}</b> {}</div>", "<div><h4>{}</h4>{}<a>χχχχχ</a></div>"]
+        if style != "plain" or captioned:
+            shapes += ["<article>{} {}</article>", "<li>{} {}</li>", "<p>{1}</p>", "<div>{1}</div>"]
+        named_items = f'<div class="{self.telling(roles.THREAD)}">{self.random.choice(("{1}", "<b>{}</b>{}"))}</div>'
+        shape = named_items if style != "plain" and self.chance(0.35) else self.random.choice(shapes)
+        usual = 70 if style == "plain" and not captioned else 250
+
+        def comment() -> str:
+            text = self.words(OTHER_LETTER, 3, usual)
+            return shape.format(self.words(OTHER_LETTER, 1, 3), f"<p>{text}</p>" if in_paragraphs else text)
+
+        in_paragraphs = self.chance(0.6) and "<p>" not in shape
+        thread = self.some(comment, 1, 10)
+        if captioned:
+            thread = self.heading(roles.THREAD) + thread
+            return thread if self.chance(0.15) else self.part(self.random.choice((style, "plain")), "", roles.THREAD, thread)
+        if shape == named_items and self.chance(0.5):
+            return self.wrapped(thread)
+        return self.part(style, "", roles.THREAD, self.maybe(0.3, self.heading) + thread + self.maybe(0.2, self.form))
+
+    def nested_comments(self) -> str:
+        """As the HTML standard suggests: articles in or after the article, with no name."""
+        shapes = ("{1}", "{1}", "<footer>{}</footer>{}", "<header>{}</header>{}", "<h4>{}</h4>{}")
+        shape = self.random.choice(("<article>{}</article>", "<section><article>{}</article></section>"))
+        shape = shape.format(self.random.choice(shapes))
+        thread = self.some(lambda: shape.format(self.words(OTHER_LETTER, 1, 4), self.aside_text("elements", 30)), 1, 6)
+        return self.random.choice(("{1}", "<section>{}{}</section>")).format(self.maybe(0.3, self.heading), thread)
 
     def teasers(self) -> str:
         def teaser() -> str:
@@ -130,34 +277,63 @@ class _Layout:
 
     def notice(self) -> str:
         style = self.style()
-        if style == "elements" and self.chance(0.4):
-            return f'<p class="notice">{self.words(OTHER_LETTER, 1, 40)}</p>'
-        return self.part(style, "aside", "ad", self.aside_text(style, 30))
+        content = self.aside_text(style, 30, roles.NOTICE) + self.maybe(0.4, self.button)
+        return self.part(style, self.random.choice(("aside", "dialog", "", "")), roles.NOTICE, content)
+
+    def advert(self) -> str:
+        style = self.style()
+        content = f"<a>{self.words(OTHER_LETTER, 2, 15)}</a>" if self.chance(0.25) else self.aside_text(style, 20)
+        return self.part(style, self.random.choice(("aside", "", "")), roles.ADVERT, self.maybe(0.15, self.label) + content)
+
+    def tools(self) -> str:
+        content = self.random.choice((self.links, self.links, self.form, lambda: self.words(OTHER_LETTER, 1, 12)))()
+        return self.part(self.style(), "", roles.TOOLS, content)
+
+    def label(self) -> str:
+        tag = self.random.choice(("div", "div", "p"))
+        return f"<{tag}>{self.opening(roles.ADVERT if self.chance(0.75) else roles.TOOLS)}</{tag}>"
 
     def form(self) -> str:
-        return f"<form>{self.aside_text('elements', 10)}<button>{self.words(OTHER_LETTER, 1, 3)}</button></form>"
+        return f"<form>{self.aside_text('elements', 10)}<input>{self.maybe(0.7, self.button)}</form>"
+
+    def button(self) -> str:
+        return f"<button>{self.words(OTHER_LETTER, 1, 3)}</button>"
 
     def hidden(self) -> str:
         return f"<div hidden>{self.words(OTHER_LETTER, 1, 80)}</div>"
 
-    def heading(self) -> str:
-        return f"<h3>{self.words(OTHER_LETTER, 1, 4)}</h3>"
+    def heading(self, role: int | None = None) -> str:
+        return f"<h3>{self.words(OTHER_LETTER, 1, 4) if role is None else self.opening(role)}</h3>"
 
-    def aside_text(self, style: str, usual_words: int) -> str:
-        text = self.words(OTHER_LETTER, 2, usual_words * (1 if style == "plain" else 6))
+    def aside_text(self, style: str, usual_words: int, role: int | None = None) -> str:
+        text = self.words(OTHER_LETTER, 2, usual_words * (1 if style == "plain" else 8))
+        text = f"{self.opening(role)} {text}" if role is not None and self.chance(0.4) else text
         return f"<p>{text}</p>" if self.chance(0.5) else text
 
+    @property
+    def marked(self) -> "_Layout":
+        return _Layout(self.random, STYLES[:2])
+
     def style(self) -> str:
         return self.random.choice(self.styles)
 
-    @staticmethod
-    def part(style: str, element: str, name: str, content: str) -> str:
-        opening = {"elements": element, "names": f'div class="{name}"', "plain": "div"}[style]
-        return f"<{opening}>{content}</{opening.split()[0]}>"
+    def states(self) -> str:
+        return " ".join(self.random.choice((self.state, self.state, self.topic))() for _ in range(self.size(1, 3)))
+
+    def part(self, style: str, element: str, role: int, content: str, further: str = "") -> str:
+        """A part under its own element, if there is one and the site uses it, or else under a telling name or none."""
+        by_element = style == "elements" and element
+        tags = ["div"] * 5 + ["section"] + ["p", "span"] * ("<" not in content and role not in (roles.ARTICLE, roles.THREAD))
+        tag = element if by_element else "div" if style == "plain" else self.random.choice(tags)
+        named = self.chance(0.3) if by_element else style != "plain"
+        names = f"{self.telling(role) if named else ''} {further} {self.maybe(0.2, self.neutral)}".strip()
+        whole = f'<{tag} class="{names}">{content}</{tag}>' if names else f"<{tag}>{content}</{tag}>"
+        return f"<div>{whole}</div>" if tag == "span" or self.chance(0.05) else whole
 
     def wrapped(self, content: str) -> str:
-        levels = self.random.choice((0, 0, 1, 2))
-        return "<div>" * levels + content + "</div>" * levels
+        for _ in range(self.random.choice((0, 0, 1, 2))):
+            content = f'<div class="{self.maybe(0.5, self.neutral)} {self.maybe(0.15, self.state)}">{content}</div>'
+        return content
 
     def words(self, letter: str, fewest: int, most: int) -> str:
         shapes = [letter * length for length in range(1, 10)] + [letter * 4 + "."] * self.random.randrange(3)
@@ -171,6 +347,3 @@ class _Layout:
 
     def size(self, fewest: int, most: int) -> int:
         return round(fewest * (most / fewest) ** self.random.random())
-
-    def chance(self, probability: float) -> bool:
-        return self.random.random() < probability

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from tallywright.llm import extraction, layouts, queries
+from tallywright.llm.boosting import BoostedTrees
 from tallywright.llm.dom import Forest
-from tests.builders import frame, values
+from tallywright.llm.page_names import THREAD
+from tests.builders import frame, ordered_by, values
 from tests.llm.corpora import with_clashes
 
 STORY = "The river rose in the night, and by morning the lower road was gone. Crews worked until dark to shore it up."
@@ -106,6 +108,74 @@ def test_a_caption_above_the_text_itself_does_not_cost_the_text(model, caption):
     assert extraction.main_texts([page], model)[0].endswith(f"{STORY} {STORY}")
 
 
+FIRST = "The council met on Tuesday to settle the budget, and the vote was closer than anyone had thought it would be."
+SECOND = "Most of the money goes to roads and schools, while the library will have to wait another year for its roof."
+THIRD = "The mayor said afterwards that nobody had got all they wanted, which was surely a sign of a fair result."
+P1, P2, P3 = (f"<p>{text}</p>" for text in (FIRST, SECOND, THIRD))
+MISLEADING = {
+    "nested comments": f"<article><h1>Budget</h1>{P1}{P2}{P3}<section>{f'<article><p>{COMMENT}</article>' * 2}</section>",
+    "comments in sections": f"<article><h1>Budget</h1>{P1}{P2}{P3}{f'<section><article>{STORY}</article></section>' * 2}",
+    "state": f'<aside><p>{COMMENT}</aside><article class="post comments-open"><h2>Budget</h2>{P1}{P2}{P3}',
+    "topic": f'<article><h1>Budget</h1>{P1}<section id="binary-search">{P2}{P3}</section>',
+    "paywall": f'<article><h1>Budget</h1>{P1}<p class="paywall">{SECOND}</p><p class="paywall">{THIRD}</p>',
+    "inline": f"<article><h1>Budget</h1>{P1}{P2.replace('the money', '<span class=share-price>the money</span>')}{P3}",
+    "advert label": f"<article><h1>Budget</h1>{P1}<div>Advertisement</div>{P2}{P3}",
+}
+
+
+@pytest.mark.parametrize("article", MISLEADING.values(), ids=MISLEADING)
+def test_misleading_names_and_unnamed_intruders_neither_cost_nor_add_text(model, article):
+    page = f"<nav><ul>{MENU}</ul></nav>{article}</article><footer>Town Crier, since 1911</footer>"
+    assert extraction.main_texts([page], model) == [f"Budget {FIRST} {SECOND} {THIRD}"]
+
+
+def test_the_weight_of_a_word_depends_on_its_place_in_a_name(model):
+    threads = model.names.roles(["commentList", "user_comments", "comments-open", "has-comments", "zebra"])[THREAD]
+    assert (threads > 0.5).tolist() == [True, True, False, False, False]
+
+
+def test_pages_in_batches_equal_walking_each_tree_for_each_page_alone(spark, model, monkeypatch):
+    def walked(trees, examples):
+        def leaf(example, features, thresholds, leaves):
+            node = 1
+            while node < len(leaves):
+                node = 2 * node + (float(example[features[node]]) > thresholds[node])
+            return leaves[node - len(leaves)]
+
+        parts = list(zip(trees.features, trees.thresholds, trees.leaves, strict=True))
+        return np.array([trees.base + sum(leaf(example, *tree) for tree in parts) for example in examples])
+
+    pages = layouts.labelled_layouts(40, seed=7)
+    extracted = extraction.extract_main_text(frame(spark, "page long, html string", enumerate(pages)), model)
+    in_batches = ordered_by(extracted, "page", "text")
+    monkeypatch.setattr(BoostedTrees, "log_odds", walked)
+    assert in_batches == [extraction.main_texts([page], model)[0] for page in pages]
+
+
+def test_sums_over_the_forest_equal_following_parents_by_hand():
+    forest = Forest(layouts.labelled_layouts(5, seed=3))
+    nodes, weights = range(len(forest.parents)), np.random.default_rng(0).integers(0, 9, len(forest.parents))
+
+    def path(node):
+        return [node] if forest.is_root[node] else [node, *path(forest.parents[node])]
+
+    def siblings(node):
+        return [other for other in nodes if path(other)[1:2] == path(node)[1:2] and not forest.is_root[node]]
+
+    assert forest.path_sums(weights).tolist() == [weights[path(node)].sum() for node in nodes]
+    assert forest.subtree_sums(weights).tolist() == [sum(weights[n] for n in nodes if top in path(n)) for top in nodes]
+    assert forest.nearest(weights > 6).tolist() == [[*(n for n in path(m) if weights[n] > 6), path(m)[-1]][0] for m in nodes]
+    for node, earlier, later in zip(nodes, *forest.sibling_sums(weights), strict=True):
+        assert earlier == sum(weights[other] for other in siblings(node) if other < node)
+        assert later == sum(weights[other] for other in siblings(node) if other > node)
+
+
+def test_a_page_of_ten_megabytes_comes_out_whole(model):
+    copies = 10_000_000 // len(P1)
+    (text,) = extraction.main_texts([f"<nav>{MENU}</nav><article>{P1 * copies}</article><footer>Imprint"], model)
+    assert text == " ".join([FIRST] * copies)
+
+
 def test_accuracy_on_layouts_that_were_not_trained_on(model):
     pages = layouts.labelled_layouts(300, seed=99)
     extracted = "".join(extraction.main_texts(pages, model))
