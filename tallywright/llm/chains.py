@@ -1,43 +1,66 @@
-"""Exact forward-backward inference on one long chain of states.
+"""Forward-backward inference on one long chain of states, at a cost per position that is quadratic in the states.
 
-The chain is cut into about sqrt(n) pieces that advance side by side. A first sweep finds each piece's transfer
-matrix; those give the exact messages at the cuts; two more sweeps fill in the positions between.
+The chain is cut into pieces whose message vectors advance side by side, each from a guess. A piece is then run again
+from the message that its predecessor really ends with, until the new messages meet the old ones, and so on until all
+cuts agree. A chain soon forgets where it began, so that takes a few positions per piece; where it does not, the
+corrections simply travel further.
 """
 
 from math import isqrt
 
 import numpy as np
 
+TOLERANCE = 1e-12
+STEPS_PER_COMPARISON = 4
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The normalised forward messages and the marginals, both ``(states, positions)`` like ``emissions``.
 
-    Both arguments are potentials, not logarithms, and ``transitions[i, j]`` leads from state i to state j. The
-    first and the last position must each allow one state only.
+def sweep(emissions: np.ndarray, transitions: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """The message that reaches each position from those before it, starting with ``entering``, and the one that leaves.
+
+    ``emissions`` is ``(states, positions)``. Both it and ``transitions[i, j]``, from state i to state j, are potentials
+    and not logarithms. Messages are known up to a factor.
     """
     n_states, length = emissions.shape
-    steps = isqrt(length)
-    pieces = -(-length // steps)
-    padded = np.pad(emissions, ((0, 0), (0, pieces * steps - length)), mode="edge")
+    steps = isqrt(length) // 2 + 1
+    pieces = length // steps + 1
+    padded = np.pad(emissions, ((0, 0), (0, pieces * steps - length)), constant_values=1)
     by_step = np.ascontiguousarray(padded.reshape(n_states, pieces, steps).transpose(2, 0, 1))
-    ahead, behind = _messages_at_cuts(by_step, transitions)
+    messages = np.empty((steps + 1, n_states, pieces))
+    messages[0], messages[0, :, 0] = 1, entering
+
+    def advanced(step: int, chosen: np.ndarray | slice) -> np.ndarray:
+        weighed = messages[step][:, chosen] * by_step[step][:, chosen]
+        return transitions.T @ (weighed / weighed.sum(axis=0))
 
-    forward, marginals = np.empty_like(by_step), np.empty_like(by_step)
     for step in range(steps):
-        ahead = (transitions.T @ ahead) * by_step[step]
-        ahead /= ahead.sum(axis=0)
-        forward[step] = ahead
-    for step in reversed(range(steps)):
-        marginals[step] = behind
-        behind = transitions @ (behind * by_step[step])
-        behind /= behind.sum(axis=0)
-    marginals *= forward
-    marginals /= marginals.sum(axis=1, keepdims=True)
+        messages[step + 1] = advanced(step, slice(None))
+    while len(stale := np.flatnonzero(_differ(messages[-1, :, :-1], messages[0, :, 1:])) + 1):
+        messages[0][:, stale] = messages[-1][:, stale - 1]
+        for step in range(steps):
+            corrected = advanced(step, stale)
+            if step % STEPS_PER_COMPARISON == 0:
+                moved = _differ(corrected, messages[step + 1][:, stale])
+                stale, corrected = stale[moved], corrected[:, moved]
+            if not len(stale):
+                break
+            messages[step + 1][:, stale] = corrected
+    return messages[:-1].transpose(1, 2, 0).reshape(n_states, -1)[:, : length + 1]
+
 
-    def in_chain_order(values: np.ndarray) -> np.ndarray:
-        return values.transpose(1, 2, 0).reshape(n_states, -1)[:, :length]
+def sweep_back(emissions: np.ndarray, transitions: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """The message that leaves at the front, and the one that reaches each position from those after it."""
+    return sweep(emissions[:, ::-1], transitions.T, entering)[:, ::-1]
 
-    return in_chain_order(forward), in_chain_order(marginals)
+
+def normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=0)
+
+
+def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The normalised forward messages and the marginals of a whole chain, both shaped like ``emissions``."""
+    free = np.ones(len(transitions))
+    forward = normalised(sweep(emissions, transitions, free)[:, :-1] * emissions)
+    return forward, normalised(forward * sweep_back(emissions, transitions, free)[:, 1:])
 
 
 def expected_transitions(forward: np.ndarray, marginals: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -46,17 +69,5 @@ def expected_transitions(forward: np.ndarray, marginals: np.ndarray, transitions
     return transitions * (before @ (marginals[:, 1:] / (transitions.T @ before)).T)
 
 
-def _messages_at_cuts(by_step: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forward message that enters each piece, and the backward message at its last position."""
-    _, n_states, pieces = by_step.shape
-    transfers = np.repeat(np.eye(n_states)[:, :, None], pieces, axis=2)
-    for emissions in by_step:
-        transfers = (transitions.T @ transfers) * emissions
-        transfers /= transfers.sum(axis=(0, 1))
-    transfers = np.ascontiguousarray(transfers.transpose(2, 0, 1))
-
-    ahead, behind = np.ones((2, pieces, n_states))
-    for piece in range(1, pieces):
-        entering, leaving = ahead[piece - 1] @ transfers[piece - 1], transfers[-piece] @ behind[-piece]
-        ahead[piece], behind[-piece - 1] = entering / entering.sum(), leaving / leaving.sum()
-    return ahead.T, behind.T
+def _differ(new: np.ndarray, old: np.ndarray) -> np.ndarray:
+    return (np.abs(new - old) > TOLERANCE * new).any(axis=0)

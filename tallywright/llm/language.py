@@ -1,64 +1,28 @@
 """Language identification, word by word, with a linear-chain conditional random field.
 
-A word is a run of letters and combining marks. Its features are its prefixes and suffixes, its character
-n-grams and its entry in a learned lexicon. Learned transitions make neighbours agree unless the evidence says
-otherwise, so a quotation in another language becomes a span of its own and an ambiguous word does not.
+Affixes, n-grams and a lexicon speak for each word's language. Learned transitions make neighbours agree unless the
+evidence says otherwise, so a quotation in another language becomes a span of its own and an ambiguous word does not.
 
-Training needs only one label per document: excerpts of different documents are chained into code-switched
-sequences in which the language of every word is known.
+Many short texts advance side by side. A long one is read window by window, twice: forwards to note the message that
+enters each window, then backwards to label its words. Time per word is quadratic in the number of languages.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import batched, cycle, islice
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallywright.llm.arrays import owners, positions_in, ranges, scramble, sums
+from tallywright.llm.arrays import owners, sums
 from tallywright.llm.batches import Columns, annotate, as_lists, keep_texts
-from tallywright.llm.chains import expected_transitions, forward_backward
-from tallywright.llm.text import Characters, hash_spans, is_letter_or_mark
-from tallywright.llm.training import bounded_sample
-from tallywright.operators.frames import project
+from tallywright.llm.chains import normalised, sweep, sweep_back
+from tallywright.llm.language_training import fit_language_model
+from tallywright.llm.word_chains import LanguageModel, WordChain, Words, windows, word_safe_cuts
 
-UNDETERMINED = "und"
-MAX_LANGUAGES = 200
-HASHED_FEATURES = 1 << 16
-AFFIX_LENGTHS = (2, 3, 4)
-
-EXCERPTS_PER_STEP = 48
-EXCERPTS_PER_SEQUENCE = 3
-LEARNING_RATE = 0.1
-TRANSITION_LEARNING_RATE = 0.5
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """``weights`` has a row per language. ``transitions`` has one more state, the boundary between texts."""
+__all__ = ["UNDETERMINED", "LanguageModel", "fit_language_model", "identify_languages", "keep_identified"]
 
-    languages: tuple[str, ...]
-    lexicon: np.ndarray
-    weights: np.ndarray
-    transitions: np.ndarray
-
-
-def fit_language_model(
-    documents: DataFrame, sample_rows: int = 6000, excerpt_chars: int = 300, steps: int = 200
-) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` by maximising the conditional likelihood with AdaGrad.
-
-    The sample has at most ``sample_rows`` excerpts, shared equally among the languages. Each is ``excerpt_chars``
-    long and taken from a pseudo-random place in its document. Rows without a label or a text are ignored; with no
-    other rows the model knows no language. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
-    """
-    labelled = project(documents, text="string(text)", lang="string(lang)").where("lang IS NOT NULL AND text <> ''")
-    place = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {excerpt_chars} + 1, 1)))"
-    excerpts = project(labelled, "lang", excerpt=f"substring(text, {place}, {excerpt_chars})")
-    sample = sorted(bounded_sample(excerpts, sample_rows, stratum="lang").collect())
-    np.random.default_rng(0).shuffle(sample)
-    return _train([row.excerpt for row in sample], [row.lang for row in sample], steps)
+UNDETERMINED = "und"
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -70,7 +34,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0.
     Rows are judged one by one, so repeated rows stay and an empty table stays empty. Other columns pass through,
-    unless they bear one of the three names.
+    unless they bear one of the three names. However long a text is, a task works on one window of it at a time, which
+    takes under 50 MB with a few languages and about 150 MB with many.
     """
     fields = "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
     return annotate(documents, "text", fields, lambda texts: _identify(model, texts))
@@ -94,112 +59,49 @@ def keep_identified(
     return keep_texts(documents, "text", accepted)
 
 
-class _Words:
-    """The words of some texts. Features are listed once for each distinct word."""
-
-    def __init__(self, texts: Sequence[str]):
-        self.characters = Characters(texts)
-        self.codes = self.characters.folded(is_letter_or_mark)
-        self.spans = self.characters.runs(self.codes > 0)
-        self.vocabulary, self.entries = np.unique(self.spans.hashes(self.codes), return_inverse=True)
-
-    def features(self, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vocabulary entry and a column of the weights."""
-        entries = np.arange(len(self.vocabulary))
-        starts, lengths = np.empty((2, len(entries)), np.int64)
-        starts[self.entries], lengths[self.entries] = self.spans.starts, self.spans.lengths
-
-        # Three code points of 21 bits fit one integer. The 0 on either side of a word marks its edges.
-        places = ranges(starts, lengths)
-        before, letter, after = (self.codes[places + shift].astype(np.int64) + 1 for shift in (-1, 0, 1))
-        grams = [letter, letter | before << 21, letter | before << 21 | after << 42]
-        affixes = []
-        for longest in AFFIX_LENGTHS:
-            kept = np.minimum(lengths, longest)
-            affixes += [hash_spans(self.codes, starts, kept), ~hash_spans(self.codes, starts + lengths - kept, kept)]
-
-        hashed = [(scramble(keys) & (HASHED_FEATURES - 1)).view(np.int64) for keys in (*grams, *affixes)]
-        listed = HASHED_FEATURES + positions_in(lexicon, self.vocabulary)
-        holders = [np.repeat(entries, lengths)] * len(grams) + [entries] * (len(affixes) + 1)
-        return np.concatenate(holders), np.concatenate([*hashed, listed])
-
-
-class _Chain:
-    """Sequences of words as one chain, with a position in the boundary state before and after each."""
-
-    def __init__(self, words: _Words, sequence_bounds: np.ndarray, lexicon: np.ndarray):
-        self.words = words
-        self.holders, self.columns = words.features(lexicon)
-        self.places = np.arange(len(words.entries)) + owners(sequence_bounds) + 1
-        self.length = len(self.places) + len(sequence_bounds)
-
-    def infer(self, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-        scores = np.stack([np.bincount(self.holders, weights.take(self.columns)) for weights in model.weights])
-        potentials = np.pad(np.exp(scores - scores.max(axis=0)), (0, 1))
-        potentials[-1, -1] = 1
-        entries = np.full(self.length, -1)
-        entries[self.places] = self.words.entries
-        return forward_backward(potentials.take(entries, axis=1), np.exp(model.transitions))
-
-    def gradients(self, model: LanguageModel, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected counts, of the features and of the transitions."""
-        forward, marginals = self.infer(model)
-        states = np.full(self.length, len(model.languages))
-        states[self.places] = labels
-        observed = np.eye(len(model.transitions))[:, states]
-        surprises = [np.bincount(self.words.entries, row) for row in (observed - marginals)[:-1, self.places]]
-        by_feature = [np.bincount(self.columns, row[self.holders], model.weights.shape[1]) for row in surprises]
-        expected = expected_transitions(forward, marginals, np.exp(model.transitions))
-        return np.stack(by_feature), observed[:, :-1] @ observed[:, 1:].T - expected
-
-
-def _train(excerpts: list[str], labels: list[str], steps: int) -> LanguageModel:
-    languages = tuple(sorted(set(labels)))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} different labels are too many to be languages")
-    groups = [_Words(group) for group in batched(excerpts, EXCERPTS_PER_STEP)]
-    occurrences = np.concatenate([np.empty(0, np.uint64), *(words.vocabulary[words.entries] for words in groups)])
-    vocabulary, counts = np.unique(occurrences, return_counts=True)
-    lexicon = vocabulary[counts > 1]
-    weights = np.zeros((len(languages), HASHED_FEATURES + len(lexicon) + 1))
-    model = LanguageModel(languages, lexicon, weights, np.zeros((len(languages) + 1, len(languages) + 1)))
-
-    examples = []
-    for words, names in zip(groups, batched(labels, EXCERPTS_PER_STEP), strict=True):
-        sequences = np.append(words.spans.bounds[:-1:EXCERPTS_PER_SEQUENCE], words.spans.bounds[-1])
-        states = np.repeat([languages.index(name) for name in names], words.spans.per_text)
-        examples.append((_Chain(words, sequences, lexicon), states))
-
-    parameters = ((model.weights, LEARNING_RATE), (model.transitions, TRANSITION_LEARNING_RATE))
-    squares = [np.ones_like(values) for values, _ in parameters]
-    for chain, states in islice(cycle(examples), steps):
-        for (values, rate), square, gradient in zip(parameters, squares, chain.gradients(model, states), strict=True):
-            square += gradient**2
-            values += rate * gradient / np.sqrt(square)
-    return model
-
-
 def _identify(model: LanguageModel, texts: list[str]) -> Columns:
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
-    words = _Words(texts)
-    chain = _Chain(words, words.spans.bounds, model.lexicon)
-    marginals = chain.infer(model)[1][:-1].take(chain.places, axis=1)
-    shares = sums(marginals, words.spans.bounds) / np.maximum(words.spans.per_text, 1)
+    expected, stretches = np.zeros((len(model.languages), len(texts))), []
+    for window in reversed(list(windows(texts, model.window_chars))):
+        for skipped, words, marginals in _labelled_backwards(model, texts[window]):
+            expected[:, window] += sums(marginals, words.spans.bounds)
+            own = owners(words.spans.bounds)
+            starts, ends = np.stack([words.spans.starts, words.spans.ends]) - words.characters.bounds[own] + skipped
+            stretches.append(_merged(np.stack([own + window.start, marginals.argmax(axis=0), starts, ends])))
+
+    own, labels, starts, ends = _merged(np.hstack(stretches[::-1]))
+    names, shares = np.array(model.languages, object), (expected / np.maximum(expected.sum(axis=0), 0.5)).round(9)
+    spans = pa.StructArray.from_arrays([starts, ends, pa.array(names[labels], "string")], ["start", "end", "lang"])
     lettered = np.array([any(map(str.isalpha, text)) for text in texts])
-    names = np.array(model.languages, object)
     return (
         np.where(lettered, names[shares.argmax(axis=0)], UNDETERMINED),
-        np.where(lettered, shares.max(axis=0).round(9), 0.0),
-        _language_spans(words, marginals.argmax(axis=0), names),
+        np.where(lettered, shares.max(axis=0), 0.0),
+        as_lists(spans, np.searchsorted(own, np.arange(len(texts) + 1))),
     )
 
 
-def _language_spans(words: _Words, labels: np.ndarray, names: np.ndarray) -> pa.ListArray:
-    texts = owners(words.spans.bounds)
-    changes = np.flatnonzero(np.diff(texts * len(names) + labels, prepend=-1, append=-1))
-    firsts, lasts = changes[:-1], changes[1:] - 1
-    origins = words.characters.bounds[texts[firsts]]
-    columns = [words.spans.starts[firsts] - origins, words.spans.ends[lasts] - origins]
-    spans = pa.StructArray.from_arrays([*columns, pa.array(names[labels[firsts]], "string")], ["start", "end", "lang"])
-    return as_lists(spans, np.searchsorted(firsts, words.spans.bounds))
+def _labelled_backwards(model: LanguageModel, texts: list[str]) -> Iterator[tuple[int, Words, np.ndarray]]:
+    """For short texts together, or for each window of one long text from the last: its offset, words and marginals."""
+    cuts, transitions = word_safe_cuts(texts[0], model.window_chars), np.exp(model.transitions, dtype=float)
+
+    def read(start: int, end: int) -> tuple[WordChain, np.ndarray]:
+        """The boundaries at the two ends are left out, for the messages from outside to stand in their place."""
+        words = Words([texts[0][start:end], *texts[1:]])
+        chain = WordChain(words, words.spans.bounds, model.lexicon)
+        return chain, chain.emissions(model)[:, 1:-1]
+
+    checkpoints, behind = [transitions[-1]], transitions[:, -1:]
+    for start, end in pairwise(cuts[:-1]):
+        checkpoints.append(sweep(read(start, end)[1], transitions, checkpoints[-1])[:, -1].copy())
+    for end, start in pairwise(reversed(cuts)):
+        chain, emissions = read(start, end)
+        ahead, behind = sweep(emissions, transitions, checkpoints.pop()), sweep_back(emissions, transitions, behind[:, 0])
+        joint = ahead[:, :-1] * emissions * behind[:, 1:]
+        yield start, chain.words, normalised(joint[:-1].take(chain.places - 1, axis=1))
+
+
+def _merged(stretches: np.ndarray) -> np.ndarray:
+    """Of stretches with the rows text, language, start and end, join neighbours that agree in the first two."""
+    changes = np.flatnonzero(np.diff(stretches[:2], prepend=-1, append=-1).any(axis=0))
+    return np.vstack([stretches[:3, changes[:-1]], stretches[3, changes[1:] - 1]])

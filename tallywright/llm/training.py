@@ -1,11 +1,18 @@
-"""Labels and bounded samples for fitting models."""
+"""Labels, bounded samples and distributed sums for fitting models."""
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallywright.llm.batches import arrow_schema, record_batch
 from tallywright.operators.frames import extend, summarize
 from tallywright.operators.joins import look_up
 from tallywright.sources.scratch import materialize
 
+CELLS_PER_BLOCK = 1 << 19
+
 
 def uniform(hashed: str) -> str:
     """A number strictly between 0 and 1, from a 64-bit hash."""
@@ -31,3 +38,38 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` for each ``doc_id``. Nulls and values other than 0 and 1 are ignored; in a conflict 1 wins."""
     usable = labels.selectExpr("doc_id", "try_cast(label AS int) AS label").where("label IN (0, 1)")
     return summarize(usable.where("doc_id IS NOT NULL"), ["doc_id"], label="max(label)")
+
+
+def summed_matrix(
+    rows: DataFrame, partial_sums: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of one single-precision matrix from each task, such as a gradient.
+
+    Tasks send only their rows that are not zero, and other tasks add those up in blocks, so the driver receives one
+    matrix however many tasks there are.
+    """
+    fields, block_rows = "block long, places binary, cells binary", max(CELLS_PER_BLOCK // shape[1], 1)
+    schema = arrow_schema(fields)
+
+    def packed(block: int, matrix: np.ndarray) -> pa.RecordBatch:
+        places = np.flatnonzero(matrix.any(axis=1)).astype(np.int32)
+        return record_batch([[block], [places.tobytes()], [matrix[places].astype(np.float32).tobytes()]], schema)
+
+    def add(total: np.ndarray, part: pa.StructScalar) -> None:
+        places, cells = (part[name].as_buffer() for name in ("places", "cells"))
+        total[np.frombuffer(places, np.int32)] += np.frombuffer(cells, np.float32).reshape(-1, shape[1])
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = partial_sums(batches)
+        return (packed(first, matrix[first : first + block_rows]) for first in range(0, shape[0], block_rows))
+
+    def added(parts: pa.Table) -> pa.Table:
+        total = np.zeros((block_rows, shape[1]))
+        for part in parts.to_struct_array():
+            add(total, part)
+        return pa.table(packed(parts["block"][0].as_py(), total))
+
+    result = np.zeros(shape, np.float32)
+    for part in rows.mapInArrow(in_blocks, fields).groupBy("block").applyInArrow(added, fields).toArrow().to_struct_array():
+        add(result[part["block"].as_py() :], part)
+    return result

@@ -1,11 +1,14 @@
+import re
+import tracemalloc
 import zlib
-from itertools import product
+from itertools import groupby, product
 from random import Random
 
 import numpy as np
 import pytest
 
-from tallywright.llm import language, queries
+from tallywright.llm import language, queries, word_chains
+from tallywright.llm.arrays import scramble
 from tallywright.llm.chains import expected_transitions, forward_backward
 from tests.builders import ordered_by, values
 from tests.llm import corpora
@@ -37,6 +40,80 @@ def test_inference_in_pieces_equals_summing_over_all_paths(length):
     assert np.allclose(expected_transitions(*inferred, transitions), taken / total)
 
 
+def marginals_by_hand(emissions, transitions):
+    """The textbook recursions, one position at a time."""
+    forward, backward = [emissions[0]], [np.ones(len(transitions))]
+    for ahead, behind in zip(emissions[1:], emissions[:0:-1], strict=True):
+        forward.append(forward[-1] @ transitions * ahead / forward[-1].sum())
+        backward.append(transitions @ (behind * backward[-1]) / backward[-1].sum())
+    joint = np.array(forward) * backward[::-1]
+    return joint / joint.sum(axis=1, keepdims=True)
+
+
+def test_corrections_travel_along_a_chain_that_hardly_forgets():
+    emissions, transitions = np.ones((3000, 3)), np.eye(3) + 1e-6
+    emissions[[0, 1700, -1]] = [[1, 0, 0], [1, 2, 1], [0, 0, 1]]
+    assert np.allclose(forward_backward(emissions.T, transitions)[1].T, marginals_by_hand(emissions, transitions), 1e-8)
+
+
+def features_by_hand(model, word):
+    def mixed(number):
+        return int(scramble(np.array([number], np.uint64))[0])
+
+    def hashed(letters):
+        return sum(mixed(place << 21 | ord(letter)) for place, letter in enumerate(letters)) % 2**64
+
+    codes = [1, *map(ord, word), 1]
+    keys = [key for size in (2, 3, 4) for key in (hashed(word[:size]), 2**64 - 1 - hashed(word[-size:]))]
+    for before, letter, after in zip(codes, codes[1:], codes[2:], strict=False):
+        keys += [letter, letter | before << 21, letter | before << 21 | after << 42]
+    listed = model.lexicon.languages[model.lexicon.words == hashed(word)]
+    return [*(mixed(key) % 2**16 for key in keys), 2**16 + sum(listed + 1)]
+
+
+def identified_by_hand(model, text):
+    words, boundary = list(re.finditer(r"[^\W\d_]{1,32}", text)), np.eye(len(model.languages) + 1)[-1]
+    scores = [model.weights[features_by_hand(model, word[0].lower()), :-1].astype(float).sum(axis=0) for word in words]
+    emissions = np.array([boundary, *(np.append(np.exp(own - own.max()), 0) for own in scores), boundary])
+    marginals = marginals_by_hand(emissions, np.exp(model.transitions.astype(float)))[1:-1, :-1]
+    runs = [(label, [*run]) for label, run in groupby(range(len(words)), lambda place: marginals[place].argmax())]
+    spans = [(words[run[0]].start(), words[run[-1]].end(), model.languages[label]) for label, run in runs]
+    shares = marginals.mean(axis=0)
+    return model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-6), spans
+
+
+@pytest.mark.parametrize("window_chars", [word_chains.WINDOW_CHARS, 100])
+def test_texts_in_batches_and_in_windows_equal_each_text_by_hand(spark, model, monkeypatch, window_chars):
+    random = Random(4)
+    corpus = [" ".join(prose(random, random.randint(1, 12), name) for name in random.choices([*SYLLABLES], k=3)) for _ in range(25)]
+    corpus += ["ka", "balomia" * 40 + "karitus" * 30, f"tarlok {'1 ' * 200} neçãoze"]
+    monkeypatch.setattr(word_chains, "WINDOW_CHARS", window_chars)
+    rows = sorted(language.identify_languages(texts(spark, corpus), model).collect())
+    found = [(row.lang_pred, row.score, list(map(tuple, row.lang_spans))) for row in rows]
+    assert found == [identified_by_hand(model, text) for text in corpus]
+
+
+def test_a_text_of_ten_megabytes_needs_little_memory(model):
+    text = (prose(Random(5), 7000, "east") + " " + prose(Random(6), 21_000, "south") + " ") * 55
+    tracemalloc.start()
+    (name,), (score,), (spans,) = language._identify(model, [text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 10_000_000 and peak < 50 << 20
+    assert (name, round(score, 2), len(spans)) == ("south", 0.75, 110)
+
+
+def test_two_hundred_and_fifty_languages_are_learned_from_the_ends_of_their_texts(spark):
+    def sentence(number):
+        return " ".join("".join(chr(0x4E00 + 8 * number + random.randrange(8)) for _ in range(4)) for _ in range(10))
+
+    random = Random(7)
+    rows = [(number, "1234567890 " * 40 + sentence(number), f"l{number:03}", None) for number in [*range(250)] * 2]
+    model = language.fit_language_model(documents(spark, rows), steps=1)
+    identified = language.identify_languages(texts(spark, map(sentence, range(250))).coalesce(1), model)
+    assert ordered_by(identified, "doc_id", "lang_pred") == [f"l{number:03}" for number in range(250)]
+
+
 def test_a_code_switched_text_is_cut_where_its_language_changes(spark, model):
     random = Random(1)
     parts = [prose(random, 20, "north"), prose(random, 60, "south"), prose(random, 20, "east")]
