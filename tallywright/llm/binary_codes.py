@@ -7,6 +7,7 @@ of another give an unbiased estimate of their inner product, with a variance tha
 """
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 MIN_CODE_BITS = 256
 
@@ -44,14 +45,40 @@ class Quantizer:
 
     def decode(self, bits: np.ndarray, factors: np.ndarray, dimensions: int) -> np.ndarray:
         """Two unbiased approximations of each vector, of shape ``(2, vectors, dimensions)``."""
-        return (bits.swapaxes(0, 1) * 2.0 - 1) @ self.rotations(dimensions) / factors.T[:, :, None]
+        signs = bits.swapaxes(0, 1) * np.float32(2) - 1
+        return signs @ self.rotations(dimensions).astype(np.float32) / factors.T[:, :, None]
 
 
-def estimated_cosines(first: np.ndarray, second: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """From some vectors' first approximations and others' second ones, the estimated cosine of every pair.
+def squared_errors(approximations: np.ndarray) -> np.ndarray:
+    """How far each approximation is from its unit vector, squared, which its own length tells."""
+    return np.maximum(np.vecdot(approximations, approximations) - 1, 1e-6)
 
-    Also gives its standard error if the true one were ``cosine``.
+
+def standard_error(first_error: ArrayLike, second_error: ArrayLike, cosine: ArrayLike, dimensions: int) -> np.ndarray:
+    """That of the inner product of two approximations with these squared errors, if the true one is ``cosine``."""
+    variances = (1 - np.square(cosine)) * np.add(first_error, second_error) + np.multiply(first_error, second_error)
+    return np.sqrt(variances / max(dimensions - 1, 1))
+
+
+def possibly_within(
+    reach: float, first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray], standard_errors: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of residuals, given as approximate directions and exact lengths, that may be at most ``reach`` apart.
+
+    That takes an inner product of ``(r² + s² - reach²) / 2``. One matrix product holds the widest confidence bound of
+    any pair against it, and only the few pairs that pass are given their own.
     """
-    first_error, second_error = (np.maximum(np.vecdot(side, side) - 1, 1e-6) for side in (first, second))
-    variances = (1 - cosine**2) * np.add.outer(first_error, second_error) + np.outer(first_error, second_error)
-    return first @ second.T, np.sqrt(variances / max(first.shape[1] - 1, 1))
+    (left, left_lengths), (right, right_lengths) = first, second
+    left_error, right_error = squared_errors(left), squared_errors(right)
+    left_part, right_part = (lengths**2 / 2 - reach**2 / 4 for lengths in (left_lengths, right_lengths))
+    widest = standard_error(left_error.max(initial=0), right_error.max(initial=0), 0, left.shape[1])
+    rows = [left * left_lengths[:, None], standard_errors * widest * left_lengths, -left_part, -np.ones(len(left))]
+    columns = [right * right_lengths[:, None], right_lengths, np.ones(len(right)), right_part]
+    to_spare = np.column_stack(rows).astype(np.float32) @ np.column_stack(columns).astype(np.float32).T
+    row, column = np.divmod(np.flatnonzero(to_spare >= 0), max(len(right), 1))
+
+    scales = np.maximum(left_lengths[row] * right_lengths[column], 1e-12)
+    needed = ((left_part[row] + right_part[column]) / scales).clip(0, 1)
+    own = standard_error(left_error[row], right_error[column], needed, left.shape[1])
+    possible = to_spare[row, column] >= standard_errors * (widest - own) * scales
+    return row[possible], column[possible]

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed by exact cosines.
 
-Equal vectors become one node with a count. Samples of the code bits put the nodes into the cells of several tables,
-and a crowded cell is cut into tiles of bounded size. The tiles are visited twice:
+Equal vectors become one node with a count. A node's code is that of its residual from a centroid, stored with its
+correction factors and the residual's length. Samples of the code bits put the nodes into the cells of several tables (see
+:mod:`tallywright.llm.code_tables`), and a crowded cell is cut into tiles of bounded size. The tiles are visited twice:
 
 1. With codes alone. A pair is ruled out when the upper confidence bound of its estimate is below the threshold, or
    when an earlier table has had it.
@@ -10,44 +11,30 @@ and a crowded cell is cut into tiles of bounded size. The tiles are visited twic
 A tile returns a count of links and one edge for each of its nodes, never the pairs.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallywright.llm.arrays import positions_in, spanning_stars
-from tallywright.llm.batches import arrow_schema, as_rows, from_rows, record_batch
-from tallywright.llm.binary_codes import MIN_CODE_BITS, Quantizer, estimated_cosines, safely_scaled
+from tallywright.llm.arrays import bounds_of, positions_in, spanning_stars
+from tallywright.llm.batches import Columns, arrow_schema, as_lists, as_rows, from_rows, record_batch
+from tallywright.llm.binary_codes import MIN_CODE_BITS, Quantizer, possibly_within, safely_scaled, unit_vectors
+from tallywright.llm.code_tables import POOL_BITS, Atlas, Region, Search, memberships, plan_atlas
 from tallywright.llm.graphs import EDGE_FIELDS, components, with_component
+from tallywright.llm.training import bounded_sample
 from tallywright.operators.frames import extend, project, summarize
 from tallywright.operators.joins import look_up
 from tallywright.sources.scratch import distill, materialize
 
-TILE = ["dimensions", "layer", "cell", "low_block", "high_block"]
+CELL = ["dimensions", "region", "layer", "cell"]
+TILE = [*CELL, "low_block", "high_block"]
+CODE_FIELDS = "node long, dimensions int, region int, is_guest boolean, code binary, factors array<float>, cells array<long>"
+ROWS_PER_STEP = 512
 VALUES_PER_STEP = 1 << 20
 
 
-@dataclass(frozen=True)
-class Search:
-    """Link cosines from ``threshold`` on, missing a pair right at it with ``miss_probability`` at every size.
-
-    Cells aim at ``cell_rows`` nodes, and one of over ``block_rows`` is cut into blocks. The confidence bound lies
-    ``standard_errors`` above the estimate.
-    """
-
-    threshold: float = 0.95
-    miss_probability: float = 1e-4
-    standard_errors: float = 5.0
-    cell_rows: int = 256
-    block_rows: int = 512
-    seed: int = 0
-
-
 def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     """For every row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -67,8 +54,7 @@ def _find_duplicates(vectors: DataFrame, search: Search) -> DataFrame:
     distinct = summarize(rows.where("digest IS NOT NULL"), ["digest"], **measures)
     nodes = materialize(extend(distinct, node="monotonically_increasing_id()"), "vectors")
 
-    index = CodeIndex(search, nodes.count())
-    links = materialize(_links(nodes, materialize(_codes(nodes, index), "codes"), index), "vector-links")
+    links = materialize(_links(nodes, plan_index(nodes, search)), "vector-links")
     counted = look_up(nodes.drop("embedding"), summarize(links, ["node"], linked="sum(linked)"), ["node"])
     grouped = materialize(with_component(counted, components(links)), "vector-groups")
     named = look_up(grouped, summarize(grouped, ["component"], smallest_id="min(first_id)"), ["component"], "inner")
@@ -81,43 +67,61 @@ def _find_duplicates(vectors: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def table_shape(search: Search, n_nodes: int) -> tuple[int, int]:
-    """The bits of a cell's key, and the fewest tables with which a pair at the threshold is missed rarely enough."""
-    key_bits, pool = max(1, math.ceil(math.log2(max(n_nodes, 1) / search.cell_rows))), 2 * MIN_CODE_BITS
-    flip = math.acos(search.threshold) / math.pi
-    chances = np.array([math.comb(pool, n) * flip**n * (1 - flip) ** (pool - n) for n in range(pool + 1)])
-    apart = np.array([1 - math.comb(pool - n, key_bits) / math.comb(pool, key_bits) for n in range(pool + 1)])
-    return key_bits, next(tables for tables in count(1) if chances @ apart**tables <= search.miss_probability)
-
-
 class CodeIndex:
-    """What tasks need to code vectors and to judge the pairs of a tile. It holds no data."""
-
-    def __init__(self, search: Search, n_nodes: int):
-        self.search, self.quantizer = search, Quantizer(search.seed)
-        key_bits, tables = table_shape(search, n_nodes)
-        place_values = np.pad(2.0 ** np.arange(key_bits), (0, 2 * MIN_CODE_BITS - key_bits))
-        self._bit_samples = np.random.default_rng(search.seed).permuted(np.tile(place_values, (tables, 1)), axis=1).T
-
-    def cells(self, bits: np.ndarray) -> np.ndarray:
-        """Each vector's cell in every table."""
-        return (bits[:, :, :MIN_CODE_BITS].reshape(len(bits), -1) @ self._bit_samples).astype(np.int64)
+    """What tasks need to code vectors and to judge the pairs of a tile: an atlas for each length of vector."""
+
+    def __init__(self, search: Search, atlases: dict[int, Atlas]):
+        self.search, self.atlases, self.quantizer = search, atlases, Quantizer(search.seed)
+        regions = [region for atlas in atlases.values() for region in atlas.regions]
+        pools = np.tile(np.arange(POOL_BITS, dtype=np.int16), (max((one.tables[0] for one in regions), default=0), 1))
+        longest = max((region.key_bits for region in regions), default=0)
+        self._key_bits = np.random.default_rng(search.seed).permuted(pools, axis=1)[:, :longest].copy()
+
+    def cells(self, bits: np.ndarray, lengths: np.ndarray, region: Region, tables: int) -> np.ndarray:
+        """A row per layer with each vector's cell: first 0 in the core and -1 outside it, then one for each table."""
+        pool = np.ascontiguousarray(bits[:, :, :MIN_CODE_BITS].reshape(len(bits), POOL_BITS).T)
+        cells = np.zeros((tables + 1, len(bits)), np.int64)
+        cells[0] -= lengths >= region.radii[0]
+        for drawn in self._key_bits[:tables, : region.key_bits].T:
+            cells[1:] += cells[1:] + pool[drawn]
+        return cells
+
+    def coded(self, nodes: np.ndarray, vectors: np.ndarray) -> Iterator[Columns]:
+        """The ``CODE_FIELDS`` of vectors of one length, for each region that any of them is in."""
+        atlas, units = self.atlases[vectors.shape[1]], unit_vectors(vectors)
+        homes, present = memberships(units, atlas.centroids, self.search.reach)
+        for number in np.flatnonzero(present.any(axis=0)):
+            own, region = present[:, number], atlas.regions[number]
+            residuals = units[own] - atlas.centroids[number]
+            lengths = np.linalg.norm(residuals, axis=1).astype(np.float32)
+            # The centroid itself may point anywhere.
+            bits, factors = self.quantizer.encode(np.where(lengths[:, None] > 0, residuals, 1))
+            tables = region.tables_for(lengths)
+            cells = self.cells(bits, lengths, region, tables.max()).T[np.arange(tables.max() + 1) <= tables[:, None]]
+            places = (np.full(len(bits), place) for place in (vectors.shape[1], number))
+            stored = [row.tobytes() for row in np.packbits(bits, axis=2)], as_rows(np.column_stack([factors, lengths]))
+            yield nodes[own], *places, homes[own] != number, *stored, as_lists(cells, bounds_of(tables + 1))
 
     def undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of the pairs that belong to this tile and that the codes cannot rule out."""
-        dimensions, layer, _, low_block, high_block = (tile[name][0].as_py() for name in TILE)
+        dimensions, region, layer, _, low_block, high_block = (tile[name][0].as_py() for name in TILE)
         bits = np.unpackbits(np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8)).reshape(len(tile), 2, -1)
-        first, second = self.quantizer.decode(bits, from_rows(tile["factors"]), dimensions)
+        factors, nodes, guests = from_rows(tile["factors"]), tile["node"].to_numpy(), tile["is_guest"].to_numpy()
+        (first, second), lengths = self.quantizer.decode(bits, factors[:, :2], dimensions), factors[:, 2]
         rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
-        estimates, errors = estimated_cosines(first[rows], second[columns], self.search.threshold)
-        possible = estimates + self.search.standard_errors * errors >= self.search.threshold
-        if low_block == high_block:
-            possible &= np.less.outer(tile["node"].to_numpy(), tile["node"].to_numpy())
-        row, column = np.nonzero(possible)
+        sides = (first[rows], lengths[rows]), (second[columns], lengths[columns])
+        row, column = possibly_within(self.search.reach, *sides, self.search.standard_errors)
         left, right = rows[row], columns[column]
-        for earlier in self.cells(bits).T[:layer]:
-            apart = earlier[left] != earlier[right]
-            left, right = left[apart], right[apart]
+        ours = ((low_block < high_block) | (nodes[left] < nodes[right])) & ~(guests[left] & guests[right])
+        left, right = left[ours], right[ours]
+        if layer and len(left):
+            involved = np.flatnonzero(np.bincount(np.append(left, right)))
+            pairs = np.searchsorted(involved, [left, right])
+            for earlier in self.cells(bits[involved], lengths[involved], self.atlases[dimensions].regions[region], layer - 1):
+                one, other = earlier[pairs]
+                if not (pairs := pairs[:, (one != other) | (one < 0)]).size:
+                    break
+            left, right = involved[pairs]
         return left, right
 
     def linked(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -131,32 +135,44 @@ class CodeIndex:
         return left[close], right[close]
 
 
-def _codes(nodes: DataFrame, index: CodeIndex) -> DataFrame:
-    fields = "node long, dimensions int, code binary, factors array<float>, cells array<long>"
-    schema = arrow_schema(fields)
+def plan_index(nodes: DataFrame, search: Search) -> CodeIndex:
+    """Plan the cells for a stored table of ``node`` and ``embedding``, on at most ``search.sample_rows`` of them."""
+    sized = project(nodes, "embedding", dimensions="size(embedding)")
+    counts = dict(summarize(sized, ["dimensions"], n="count(*)").collect())
+    # So few vectors share one cell, whatever they are like.
+    crowded = [dimensions for dimensions, count in counts.items() if count > search.block_rows]
+    drawn = bounded_sample(sized.where(sized["dimensions"].isin(crowded)), search.sample_rows, "dimensions")
+    sample = drawn.toArrow()
+
+    def atlas(dimensions: int) -> Atlas:
+        own = from_rows(sample.filter(pc.equal(sample["dimensions"], dimensions))["embedding"]).reshape(-1, dimensions)
+        return plan_atlas(unit_vectors(own), counts[dimensions], search)
+
+    return CodeIndex(search, {dimensions: atlas(dimensions) for dimensions in counts})
+
+
+def coded_tiles(nodes: DataFrame, index: CodeIndex) -> DataFrame:
+    """Each node's code in every tile that it belongs to: one per table, and more only in a crowded cell."""
+    schema = arrow_schema(CODE_FIELDS)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for dimensions in batch["dimensions"].unique():
-                alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
-                bits, factors = index.quantizer.encode(from_rows(alike["embedding"]))
-                packed = [row.tobytes() for row in np.packbits(bits, axis=2)]
-                columns = [alike["node"], alike["dimensions"], packed, as_rows(factors), as_rows(index.cells(bits))]
-                yield record_batch(columns, schema)
-
-    return project(nodes, "node", "embedding", dimensions="size(embedding)").mapInArrow(coded, fields)
-
-
-def _tiles(codes: DataFrame, block_rows: int) -> DataFrame:
-    """Each node in every tile that it belongs to: one per table, and more only in a crowded cell."""
-    placed = codes.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (layer, cell)")
-    crowded = summarize(placed, TILE[:3], blocks=f"ceil(count(*) / {block_rows})").where("blocks > 1")
-    placed = look_up(placed, materialize(crowded, "crowded-cells"), TILE[:3]).fillna({"blocks": 1})
+        for step in (batch[first:][:ROWS_PER_STEP] for batch in batches for first in range(0, len(batch), ROWS_PER_STEP)):
+            for dimensions in step["dimensions"].unique():
+                alike = step.filter(pc.equal(step["dimensions"], dimensions))
+                for columns in index.coded(alike["node"].to_numpy(), from_rows(alike["embedding"])):
+                    yield record_batch(columns, schema)
+
+    codes = project(nodes, "node", "embedding", dimensions="size(embedding)").mapInArrow(coded, CODE_FIELDS)
+    placed = materialize(codes, "codes").selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (layer, cell)")
+    placed = placed.where("cell >= 0")
+    crowded = summarize(placed, CELL, blocks=f"ceil(count(*) / {index.search.block_rows})").where("blocks > 1")
+    placed = look_up(placed, materialize(crowded, "crowded-cells"), CELL).fillna({"blocks": 1})
     paired = extend(placed, block="pmod(xxhash64(node), blocks)", other_block="explode(sequence(0, blocks - 1))")
-    return extend(paired, low_block="least(block, other_block)", high_block="greatest(block, other_block)")
+    paired = extend(paired, low_block="least(block, other_block)", high_block="greatest(block, other_block)")
+    return paired.select(*TILE, "node", "block", "is_guest", "code", "factors")
 
 
-def _links(nodes: DataFrame, codes: DataFrame, index: CodeIndex) -> DataFrame:
+def _links(nodes: DataFrame, index: CodeIndex) -> DataFrame:
     """For each tile and each ``node`` linked in it, the rows ``linked`` to it there and a ``neighbor`` it reaches."""
 
     def screened(tile: pa.Table) -> pa.Table:
@@ -171,7 +187,7 @@ def _links(nodes: DataFrame, codes: DataFrame, index: CodeIndex) -> DataFrame:
         neighbors[positions_in(members, leaves)] = roots
         return pa.table([names[members], names[neighbors], linked[members].astype(int)], ["node", "neighbor", "linked"])
 
-    tiles = _tiles(codes, index.search.block_rows).select(*TILE, "node", "block", "code", "factors")
+    tiles = coded_tiles(nodes, index)
     needed = tiles.groupBy(*TILE).applyInArrow(screened, tiles.schema)
     with_vectors = look_up(needed, nodes.select("node", "copies", "embedding"), ["node"], "inner")
     return with_vectors.groupBy(*TILE).applyInArrow(confirmed, f"{EDGE_FIELDS}, linked long")

@@ -1,14 +1,20 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tallywright.llm import embeddings, queries
-from tallywright.llm.binary_codes import Quantizer, estimated_cosines, unit_vectors
+from tallywright.llm import code_tables, embeddings, queries
+from tallywright.llm.batches import as_rows
+from tallywright.llm.binary_codes import Quantizer, squared_errors, standard_error, unit_vectors
+from tallywright.llm.code_tables import memberships, plan_atlas
 from tests.builders import frame, ordered_by, values
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import smallest_reachable, with_clashes
 
 FIELDS = "vec_id long, embedding array<double>"
+# With these, a few thousand vectors need tables as a hundred thousand would.
+SMALL_CELLS = embeddings.Search(cell_rows=32, block_rows=128)
 
 
 def at_cosine(random, vectors, cosine):
@@ -26,13 +32,25 @@ def clustered(seed, dimensions=32):
     return random.permutation(np.vstack([centres, crowd, crowd[:20], at_cosine(random, centres[:60], 0.97)]))
 
 
+def leaning(random, count, mean_cosine, directions=1):
+    """Unit vectors that lean towards one of some directions, with this mean cosine among those that share theirs."""
+    axes = np.eye(64)[random.integers(directions, size=count)]
+    return unit_vectors(np.sqrt(mean_cosine) * axes + np.sqrt((1 - mean_cosine) / 64) * random.normal(size=(count, 64)))
+
+
+def stored(spark, folder, vectors, name="vec_id"):
+    table = pa.table({name: np.arange(len(vectors)), "embedding": as_rows(vectors)})
+    pq.write_table(table, folder / f"{len(vectors)}.parquet", row_group_size=10_000, use_dictionary=False)
+    return spark.read.parquet(f"{folder}/{len(vectors)}.parquet")
+
+
 def test_estimates_are_unbiased_and_their_standard_errors_honest():
     random = np.random.default_rng(0)
     first = unit_vectors(np.eye(64)[:1] + 0.01)
     pair, results = np.vstack([first, at_cosine(random, first, 0.95)]), []
     for quantizer in map(Quantizer, range(300)):
-        approximations = quantizer.decode(*quantizer.encode(pair), 64)
-        results.append([matrix[0, 1] for matrix in estimated_cosines(*approximations, 0.95)])
+        (one, _), (_, other) = quantizer.decode(*quantizer.encode(pair), 64)
+        results.append([one @ other, standard_error(squared_errors(one), squared_errors(other), 0.95, 64)])
     estimates, errors = np.transpose(results)
     assert estimates.mean() == pytest.approx(0.95, abs=0.005)
     assert estimates.std() == pytest.approx(errors.mean(), rel=0.15)
@@ -57,9 +75,55 @@ def test_recall_right_at_the_threshold_and_no_link_just_below_it(spark):
     assert np.mean(links[:2000]) >= 0.998 and not any(links[2000:3000])
 
 
-def test_cells_stay_small_and_tables_few_as_the_data_grows():
-    shapes = [embeddings.table_shape(embeddings.Search(), 10**power) for power in (3, 6, 9)]
-    assert [bits for bits, _ in shapes] == [2, 12, 22] and shapes[-1][1] < (10**9) ** 0.25
+@pytest.mark.parametrize(("mean_cosine", "directions"), [(0.0, 1), (0.7, 1), (0.7, 5)])
+def test_recall_at_the_threshold_among_vectors_that_share_directions(spark, tmp_path, mean_cosine, directions):
+    random = np.random.default_rng(4)
+    centres = leaning(random, 3000, mean_cosine, directions)
+    vectors = np.vstack([centres, at_cosine(random, centres, 0.95 + np.resize([1e-9, 1e-9, -1e-9], (3000, 1)))])
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    found = embeddings.near_duplicate_vectors(stored(spark, tmp_path, vectors), SMALL_CELLS)
+    links = ordered_by(found, "vec_id", "n_links")
+    assert (links <= expected).all() and sum(links) >= 0.998 * expected.sum() > 3000
+
+
+def test_tile_rows_per_vector_grow_slowly_when_vectors_share_a_direction(spark, tmp_path):
+    def rows_per_vector(count):
+        nodes = stored(spark, tmp_path, leaning(np.random.default_rng(5), count, 0.7).astype(np.float32), "node")
+        return embeddings.coded_tiles(nodes, embeddings.plan_index(nodes, SMALL_CELLS)).count() / count
+
+    few, many = rows_per_vector(5000), rows_per_vector(40_000)
+    assert many < 8**0.5 * few
+
+
+@pytest.mark.parametrize(("mean_cosine", "directions", "power"), [(0.0, 1, 0.27), (0.7, 1, 0.53), (0.7, 12, 0.53)])
+def test_cells_stay_small_and_tables_few_as_the_data_grows(mean_cosine, directions, power):
+    sample = leaning(np.random.default_rng(6), 4096, mean_cosine, directions)
+    million, billion = (
+        sum(region.cost for region in plan_atlas(sample, count, embeddings.Search()).regions) / count
+        for count in (10**6, 10**9)
+    )
+    assert million < 250 and billion < 1000**power * million
+
+
+def test_every_close_pair_has_exactly_one_region_in_which_one_of_them_is_at_home():
+    random = np.random.default_rng(7)
+    vectors, centroids = unit_vectors(random.normal(size=(5000, 4))), random.normal(size=(9, 4)) / 3
+    (homes, present), (other_homes, others_present) = (
+        memberships(side, centroids, embeddings.Search().reach) for side in (vectors, at_cosine(random, vectors, 0.95))
+    )
+    hosting = np.equal.outer(homes, range(9)) | np.equal.outer(other_homes, range(9))
+    assert ((present & others_present & hosting).sum(axis=1) == 1).all() and (homes != other_homes).sum() > 500
+
+
+def test_links_across_regions_and_out_of_a_core_are_counted_once(spark, tmp_path, monkeypatch):
+    def three_regions(sample, *_):
+        region = code_tables.Region(2, np.array([0.45, 0.8]), np.array([25, 15]), cost=0)
+        return code_tables.Atlas(0.9 * sample[:3], [region] * 3)
+
+    monkeypatch.setattr(embeddings, "plan_atlas", three_regions)
+    vectors = unit_vectors(np.random.default_rng(8).normal(size=(1100, 4)))
+    found = embeddings.near_duplicate_vectors(stored(spark, tmp_path, vectors), SMALL_CELLS)
+    assert ordered_by(found, "vec_id", "n_links") == ((vectors @ vectors.T >= 0.95).sum(axis=1) - 1).tolist()
 
 
 def test_odd_rows_have_defined_results(spark):
