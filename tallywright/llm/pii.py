@@ -8,34 +8,42 @@ addresses and names, and labelers vote on each. Nobody labels anything:
 2. Expectation-maximisation estimates from those counts how each labeler votes on true and on false candidates.
 3. The resulting soft labels train a logistic span classifier, which also learns from a span's words, shape and
    neighbours, and so can decide where labelers have no opinion.
+
+Candidates are small beside their texts. Store the result of :func:`with_candidates`, and fitting and choosing spans both
+work on arrays of numbers, so the corpus is searched once.
 """
 
 import re
 import zlib
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tallywright.llm.arrays import sigmoid
-from tallywright.llm.batches import Columns, annotate, map_texts
-from tallywright.llm.pii_labelers import LABELERS, Candidate, candidates, words_of
+from tallywright.llm.arrays import bounds_of, sigmoid
+from tallywright.llm.batches import annotate, as_lists, as_rows, from_rows
+from tallywright.llm.pii_labelers import GIVEAWAY, LABELERS, Belief, Candidate, candidates, words_of
 from tallywright.llm.training import bounded_sample
 from tallywright.operators.frames import summarize
 from tallywright.sources.scratch import materialize
 
 KINDS = tuple(LABELERS)
-SPAN_FIELDS = "spans array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>"
+MOST_LABELERS = max(map(len, LABELERS.values()))
+CANDIDATE_TYPE = "array<struct<kind: int, start: long, end: long, base: boolean, votes: array<int>, features: array<int>>>"
+SPAN_TYPE = "array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>"
 
-# What is assumed of a labeler before any data, and how many candidates that belief is worth. The rows are false and
-# true candidates; the columns are the votes 0, 1 and -1, so that a vote is its own index.
-PRIOR_VOTES = np.array([[0.60, 0.05, 0.35], [0.45, 0.50, 0.05]])
+# The share of false and of true candidates before any data, and how many candidates all such beliefs are worth.
 PRIOR_CLASSES = np.array([0.8, 0.2])
 PRIOR_CANDIDATES = 50
+BASE_CANDIDATES = 10
 EM_ROUNDS = 100
 
+N_FEATURES = 6
 FEATURE_SLOTS = 1 << 16
 EPOCHS = 40
 LEARNING_RATE = 0.2
@@ -61,66 +69,118 @@ class SpanClassifier:
     label_models: dict[str, LabelModel]
     weights: np.ndarray
 
+    def probabilities(self, kinds: np.ndarray, votes: np.ndarray, features: np.ndarray) -> np.ndarray:
+        log_odds = self.weights[features].sum(axis=1)
+        for number in np.unique(kinds):
+            model, own = self.label_models[KINDS[number]], kinds == number
+            log_odds[own] += model.prior + model.weigh(votes[own, : len(model.evidence)]).sum(axis=1)
+        return sigmoid(log_odds)
+
     def probability(self, candidate: Candidate) -> float:
-        model = self.label_models[candidate.kind]
-        voted = model.prior + model.weigh(_votes(candidate)).sum()
-        return float(sigmoid(voted + self.weights[_features(candidate)].sum()))
+        return float(self.probabilities(*_evidence(_described([candidate])))[0])
 
 
-def fit_span_classifier(documents: DataFrame, sample_rows: int = 30_000) -> SpanClassifier:
-    """Fit the label models to all candidates in ``text``, and the classifier to at most ``sample_rows`` of them."""
+def with_candidates(documents: DataFrame) -> DataFrame:
+    """Add ``candidates``: the place, votes and features of all that could be personal data in each whole ``text``."""
+    return annotate(documents, "text", f"candidates {CANDIDATE_TYPE}", lambda texts: [_candidate_lists(texts)])
 
-    def described(texts: list[str], _: pa.RecordBatch) -> Columns:
-        found = [candidate for text in texts for candidate in candidates(text)]
-        kinds, bases = [candidate.kind for candidate in found], [candidate.base for candidate in found]
-        return kinds, bases, list(map(_votes, found)), list(map(_features, found))
 
-    fields = "kind string, base boolean, votes array<int>, features array<int>"
-    voted = map_texts(documents.select("text"), "text", fields, described)
+def fit_to_candidates(searched: DataFrame, sample_rows: int = 30_000) -> SpanClassifier:
+    """Fit the label models to all ``candidates``, and the classifier to at most ``sample_rows`` of them."""
+    voted = searched.selectExpr("inline(candidates)").drop("start", "end")
     voted = materialize(summarize(voted, voted.columns, n="count(*)"), "votes")
     # A kind has at most 2 x 3^labelers patterns, whatever the size of the corpus.
     patterns = sorted(summarize(voted, ["kind", "base", "votes"], n="sum(n)").collect())
     models = {
-        kind: fit_label_model([row for row in patterns if row.kind == kind], len(labelers))
+        kind: fit_label_model([row for row in patterns if KINDS[row.kind] == kind], [one.belief for one in labelers])
         for kind, labelers in LABELERS.items()
     }
     return SpanClassifier(models, _fit_weights(sorted(bounded_sample(voted, sample_rows, "kind").collect()), models))
 
 
+def choose_spans(searched: DataFrame, classifier: SpanClassifier, threshold: float = 0.7) -> DataFrame:
+    """Replace ``candidates`` by the ``spans`` of :func:`find_personal_data`."""
+
+    @F.arrow_udf(SPAN_TYPE)
+    def chosen(lists: pa.Array) -> pa.Array:
+        return _chosen(lists, classifier, threshold)
+
+    return searched.withColumn("spans", chosen("candidates")).drop("candidates")
+
+
+def fit_span_classifier(documents: DataFrame, sample_rows: int = 30_000) -> SpanClassifier:
+    """Search ``text`` and fit, for a classifier that is to be used on other documents."""
+    return fit_to_candidates(with_candidates(documents.select("text")), sample_rows)
+
+
 def find_personal_data(documents: DataFrame, classifier: SpanClassifier, threshold: float = 0.7) -> DataFrame:
     """Add ``spans``: kind, start and end in code points, whether it is a base span, and its probability.
 
     Spans are ordered by start, then as in ``KINDS``. Base spans of different kinds may overlap; an added span overlaps
     nothing, and of rivals the more probable, then the earlier, wins. A null or empty text has none. Rows are judged one
     by one, so repeated rows stay and an empty table stays empty. Other columns pass through, but ``spans`` is replaced.
+    A long text costs only its candidates, some 200 bytes each: about 50 MB for 10 MB with a name in every sentence.
     """
+    return annotate(
+        documents, "text", f"spans {SPAN_TYPE}", lambda texts: [_chosen(_candidate_lists(texts), classifier, threshold)]
+    )
 
-    def found(texts: list[str]) -> Columns:
-        return [[_spans(text, classifier, threshold) for text in texts]]
-
-    return annotate(documents, "text", SPAN_FIELDS, found)
 
+def fit_label_model(patterns: Sequence[Row], beliefs: Sequence[Belief]) -> LabelModel:
+    """Expectation-maximisation over counted patterns (``votes``, ``base``, ``n``), given a belief for each labeler.
 
-def fit_label_model(patterns: Sequence[Row], n_labelers: int) -> LabelModel:
-    """Expectation-maximisation over counted patterns (``votes``, ``base``, ``n``). Base spans are known to be true."""
-    votes = np.array([row.votes for row in patterns], np.int64).reshape(-1, n_labelers)
+    Votes that seldom coincide could be explained with the classes any way round. Three things anchor them: base spans
+    are true, a giveaway raises no more false alarms than is believed, and a candidate that no labeler speaks for is at
+    most as likely as one about which nothing is known.
+    """
+    votes = np.array([row.votes[: len(beliefs)] for row in patterns], np.int64).reshape(-1, len(beliefs))
     counts, base = np.array([row.n for row in patterns]), np.array([row.base for row in patterns], bool)
-    classes, outcomes = PRIOR_CLASSES, np.repeat(PRIOR_VOTES[:, None], n_labelers, axis=1)
+    # Base spans say a little of how labelers vote on the looser true ones, and nothing of how many those are.
+    counts = np.where(base, counts * min(BASE_CANDIDATES / max(counts[base].sum(), 1), 1), counts)
+    believed = np.array(beliefs).swapaxes(0, 1)
+    most_alarms = np.where([belief == GIVEAWAY for belief in beliefs], believed[0, :, 1], 1)
+    most_likely = np.where((votes > 0).any(axis=1), 1, PRIOR_CLASSES[1])
+    classes, outcomes = PRIOR_CLASSES, believed
     for _ in range(EM_ROUNDS):
         # A labeler may turn out useless, but its vote never counts against its own side.
         silent, yes, no = np.log(outcomes[1] / outcomes[0]).T
         evidence = np.column_stack([silent, np.maximum(yes, silent), np.minimum(no, silent)])
         model = LabelModel(float(np.log(classes[1] / classes[0])), evidence)
-        true = np.where(base, 1, sigmoid(model.prior + model.weigh(votes).sum(axis=1)))
+        true = np.where(base, 1, np.minimum(sigmoid(model.prior + model.weigh(votes).sum(axis=1)), most_likely))
         expected = np.stack([1 - true, true]) * counts
-        classes = expected.sum(axis=1) + PRIOR_CANDIDATES * PRIOR_CLASSES
-        outcomes = np.einsum("cp,plv->clv", expected, np.eye(3)[votes]) + PRIOR_CANDIDATES * PRIOR_VOTES[:, None]
+        classes = expected[:, ~base].sum(axis=1) + PRIOR_CANDIDATES * PRIOR_CLASSES
+        outcomes = np.einsum("cp,plv->clv", expected, np.eye(3)[votes]) + PRIOR_CANDIDATES * believed
         outcomes /= outcomes.sum(axis=2, keepdims=True)
+        outcomes[0, :, 1] = np.minimum(outcomes[0, :, 1], most_alarms)
     return model
 
 
-def _votes(candidate: Candidate) -> list[int]:
-    return [labeler(candidate) for labeler in LABELERS[candidate.kind]]
+def _described(found: Iterable[Candidate]) -> pa.StructArray:
+    numbers = array("q")
+    for candidate in found:
+        votes = [labeler.vote(candidate) for labeler in LABELERS[candidate.kind]]
+        place = KINDS.index(candidate.kind), candidate.start, candidate.end, candidate.base
+        numbers.extend([*place, *votes, *[0] * (MOST_LABELERS - len(votes)), *_features(candidate)])
+    table = np.array(numbers).reshape(-1, 4 + MOST_LABELERS + N_FEATURES)
+    (kinds, starts, ends, bases), lists = table.T[:4], np.split(table[:, 4:].astype(np.int32), [MOST_LABELERS], axis=1)
+    columns = [kinds.astype(np.int32), starts, ends, bases > 0, *map(as_rows, lists)]
+    return pa.StructArray.from_arrays(columns, ["kind", "start", "end", "base", "votes", "features"])
+
+
+def _candidate_lists(texts: list[str]) -> pa.ListArray:
+    counts = [0] * len(texts)
+
+    def counted() -> Iterator[Candidate]:
+        for number, text in enumerate(texts):
+            for candidate in candidates(text):
+                counts[number] += 1
+                yield candidate
+
+    return as_lists(_described(counted()), bounds_of(counts))
+
+
+def _evidence(described: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return described.field("kind").to_numpy(), from_rows(described.field("votes")), from_rows(described.field("features"))
 
 
 def _features(candidate: Candidate) -> list[int]:
@@ -128,8 +188,8 @@ def _features(candidate: Candidate) -> list[int]:
     shape = candidate.value
     for pattern, sign in _SHAPE_CLASSES:
         shape = pattern.sub(sign, shape)
-    own = words_of(candidate.value) or [""]
-    names = [shape, own[0], own[-1], *["", "", *words_of(candidate.before)][-2:], [*words_of(candidate.after), ""][0]]
+    own = candidate.words or [""]
+    names = [shape, own[0], own[-1], *["", "", *candidate.words_before][-2:], [*words_of(candidate.after), ""][0]]
     return [zlib.crc32(f"{candidate.kind} {place} {name}".encode()) % FEATURE_SLOTS for place, name in enumerate(names)]
 
 
@@ -141,11 +201,12 @@ def _fit_weights(sample: Sequence[Row], models: dict[str, LabelModel]) -> np.nda
     weights, squares = np.zeros(FEATURE_SLOTS), np.ones(FEATURE_SLOTS)
     if not sample:
         return weights
-    voting, silent = np.zeros((2, len(sample), max(map(len, LABELERS.values()))))
+    voting, silent = np.zeros((2, len(sample), MOST_LABELERS))
+    priors, features = np.zeros(len(sample)), np.array([row.features for row in sample])
     for number, row in enumerate(sample):
-        voting[number, : len(row.votes)] = models[row.kind].weigh(row.votes)
-        silent[number, : len(row.votes)] = models[row.kind].evidence[:, 0]
-    priors, features = np.array([models[row.kind].prior for row in sample]), np.array([row.features for row in sample])
+        model = models[KINDS[row.kind]]
+        own = slice(len(model.evidence))
+        priors[number], voting[number, own], silent[number, own] = model.prior, model.weigh(row.votes[own]), model.evidence[:, 0]
     targets = np.where([row.base for row in sample], 1, sigmoid(priors + voting.sum(axis=1)))
     importance = 1 + np.log([row.n for row in sample])
 
@@ -159,11 +220,25 @@ def _fit_weights(sample: Sequence[Row], models: dict[str, LabelModel]) -> np.nda
     return weights
 
 
-def _spans(text: str, classifier: SpanClassifier, threshold: float) -> list[tuple]:
-    scored = [(1.0 if found.base else classifier.probability(found), found) for found in candidates(text)]
-    spans, covered = [], bytearray(len(text))
-    for probability, found in sorted(scored, key=lambda pair: (not pair[1].base, -pair[0], pair[1].start)):
-        if found.base or probability >= threshold and not any(covered[found.start : found.end]):
-            covered[found.start : found.end] = b"\1" * (found.end - found.start)
-            spans.append((found.kind, found.start, found.end, found.base, probability))
-    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+def _chosen(lists: pa.ListArray, classifier: SpanClassifier, threshold: float) -> pa.ListArray:
+    found, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    kinds, starts, ends, bases = (found.field(name).to_numpy(False) for name in ("kind", "start", "end", "base"))
+    probabilities = np.where(bases, 1.0, classifier.probabilities(*_evidence(found)))
+    likely = np.flatnonzero(bases | (probabilities >= threshold))
+    likely = likely[np.lexsort([starts[likely], -probabilities[likely], ~bases[likely]])]
+    apart = rows[likely] * (ends.max(initial=0) + 1)
+    kept = likely[_unrivalled(starts[likely] + apart, ends[likely] + apart, bases[likely])]
+    kept = kept[np.lexsort([kinds[kept], starts[kept], rows[kept]])]
+    columns = [pa.array(KINDS).take(kinds[kept]), starts[kept], ends[kept], bases[kept], probabilities[kept]]
+    spans = pa.StructArray.from_arrays(columns, ["kind", "start", "end", "base", "probability"])
+    return as_lists(spans, np.searchsorted(rows[kept], np.arange(len(lists) + 1)))
+
+
+def _unrivalled(starts: np.ndarray, ends: np.ndarray, certain: np.ndarray) -> np.ndarray:
+    """Of spans in order of precedence, those that are certain or overlap none that was kept before them."""
+    edges, places = np.unique([starts, ends], return_inverse=True)
+    covered, kept = bytearray(len(edges)), certain.copy()
+    for number, (first, last) in enumerate(places.T.tolist()):
+        if certain[number] or covered.find(1, first, last) < 0:
+            covered[first:last], kept[number] = b"\1" * (last - first), True
+    return kept

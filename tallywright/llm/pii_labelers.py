@@ -6,8 +6,9 @@ checksums, gazetteers, and words in the context. None has to be reliable; see :m
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from string import ascii_letters, digits
 
 CONTEXT_CHARS = 40
@@ -33,36 +34,47 @@ NOT_NAMES = """
     frau hospital hotel inc institute license ltd madame monsieur mr mrs ms museum national new park public road saint
     san school señor señora station street the united university
 """
+# What stands right before a name. A short title may have a full stop.
+SHORT_TITLES = "Mr Mrs Ms Mx Dr Dra Prof Rev Mme Mlle Sr Sra Srta".split()
+TITLES = "Miss Sir Doctor Professor Judge Herr Herrn Frau Monsieur Madame Señor Señora".split()
+GREETINGS = "Dear Hello Hi Liebe Lieber Hallo Chère Bonjour Estimado Estimada Hola".split()
+INTRODUCTIONS = "name is|name was|Name:|name:|signed by|Signed,|Name ist|ch heiße|m'appelle|e llamo|nombre es".split("|")
+FAREWELLS = "egards,|incerely,|aithfully,|Grüßen,|ordialement,|tentamente,".split("|")
+ANYBODY = "all colleague colleagues customer everyone friend friends madam member reader team there user world".split()
+NAME_PARTICLES = "al bin da de del der di dos du ibn van von".split()
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton protonmail yahoo"
 STREET_WORDS = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Place|Way|Terrace"
 STREET_ENDINGS = "straße|strasse|weg|platz|allee|gasse"
 STREET_OPENINGS = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida|[Pp]laza"
 
 
-@dataclass(frozen=True)
 class Candidate:
-    """A span of a text, in code points. ``base`` marks one that passes the fixed rule of its kind."""
+    """A span of a text, in code points, with its words and neighbours. ``base`` marks one that passes its fixed rule."""
+
+    def __init__(self, kind: str, text: str, start: int, end: int, base: bool = False):
+        self.kind, self.start, self.end, self.base = kind, start, end, base
+        self.before, self.value = text[max(start - CONTEXT_CHARS, 0) : start], text[start:end]
+        self.after = text[end : end + CONTEXT_CHARS]
+        self.words, self.words_before = words_of(self.value), words_of(self.before)
 
-    kind: str
-    text: str
-    start: int
-    end: int
-    base: bool = False
 
-    @property
-    def value(self) -> str:
-        return self.text[self.start : self.end]
+# What is assumed of a labeler before any data. The rows are false and true candidates; the columns are the votes 0, 1
+# and -1, so that a vote is its own index. Most labelers speak often. A hint or a veto is rare, so that its silence means
+# little, and a giveaway is rare and hardly ever wrong.
+Belief = tuple[tuple[float, float, float], tuple[float, float, float]]
+USUAL: Belief = (0.60, 0.05, 0.35), (0.45, 0.50, 0.05)
+HINT: Belief = (0.98, 0.01, 0.01), (0.79, 0.20, 0.01)
+VETO: Belief = (0.69, 0.01, 0.30), (0.985, 0.01, 0.005)
+GIVEAWAY: Belief = (0.9895, 0.0005, 0.01), (0.74, 0.25, 0.01)
 
-    @property
-    def before(self) -> str:
-        return self.text[max(self.start - CONTEXT_CHARS, 0) : self.start]
+Vote = Callable[[Candidate], int]
 
-    @property
-    def after(self) -> str:
-        return self.text[self.end : self.end + CONTEXT_CHARS]
 
+@dataclass(frozen=True)
+class Labeler:
+    vote: Vote
+    belief: Belief = USUAL
 
-Labeler = Callable[[Candidate], int]
 
 _WORD = re.compile(r"[^\W\d_]+")
 _NOT_DIGITS = re.compile("[^0-9]+")
@@ -108,53 +120,92 @@ def _never(_: str) -> bool:
 _NAME = "[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
 _ALONE, _ENDS = r"(?<![\w.+-])", r"(?![\w]|[.-][0-9])"
 
-# Shapes that hold a digit: kind, pattern, which matches are candidates, and which of those pass the fixed rule.
-_NUMERIC_SHAPES = [
-    (kind, re.compile(pattern), is_candidate, is_base)
-    for kind, pattern, is_candidate, is_base in (
-        ("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", bool, _is_ipv4),
-        ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", bool, _never),
-        ("card", "[0-9](?:[ -]?[0-9])++", _has_digits(13, 19), lambda v: len(_digits(v)) >= 14 and _passes_luhn(v)),
-        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(7, 15), _has_digits(10, 15)),
-        ("phone", rf"{_ALONE}\(?[0-9]{{2,5}}\)?(?:[ ./-]?[0-9]){{4,9}}+{_ENDS}", _has_digits(7, 12), _never),
-        ("national_id", rf"{_ALONE}[0-9]{{3}}[ -]?[0-9]{{2}}[ -]?[0-9]{{4}}{_ENDS}", bool, _never),
-        ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", bool, _never),
-        ("birth_date", rf"{_ALONE}[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}{_ENDS}", bool, _never),
-        ("address", rf"\b[0-9]{{1,5}}(?: {_NAME}){{1,3}} (?:{STREET_WORDS})\b", bool, _never),
-        ("address", rf"\b{_NAME}(?:{STREET_ENDINGS}) [0-9]{{1,4}}[a-z]?\b", bool, _never),
-        (
-            "address",
-            rf"\b(?:[0-9]{{1,4}},? )?(?:{STREET_OPENINGS})(?: d[eu][ls]?| la)*(?: {_NAME}){{1,3}}"
-            r"(?:,? [0-9]{1,4}\b)?",
-            _has_digits(1, 8),
-            _never,
-        ),
-    )
-]
+_UPPER, _LOWER = ("".join(filter(test, map(chr, range(0x180)))) for test in (str.isupper, str.islower))
+
+Shape = tuple[str, re.Pattern, Callable[[str], bool], Callable[[str], bool]]
+
+
+def _shape(kind: str, pattern: str, is_candidate: Callable = bool, is_base: Callable = _never) -> Shape:
+    """A pattern, which of its matches are candidates, and which of those pass the fixed rule."""
+    return kind, re.compile(pattern), is_candidate, is_base
+
+
+# Every match of these shapes lies in such a stretch, but for a leading sign.
+_NUMERIC_STRETCH = re.compile("[0-9][0-9 ()./+-]{3,}[0-9]")
+_NUMERIC_SHAPES = (
+    _shape("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", is_base=_is_ipv4),
+    _shape("card", "[0-9](?:[ -]?[0-9])++", _has_digits(13, 19), lambda v: len(_digits(v)) >= 14 and _passes_luhn(v)),
+    _shape("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(7, 15), _has_digits(10, 15)),
+    _shape("phone", rf"{_ALONE}\(?[0-9]{{2,5}}\)?(?:[ ./-]?[0-9]){{4,9}}+{_ENDS}", _has_digits(7, 12)),
+    _shape("national_id", rf"{_ALONE}[0-9]{{3}}[ -]?[0-9]{{2}}[ -]?[0-9]{{4}}{_ENDS}"),
+    _shape("birth_date", rf"{_ALONE}[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}{_ENDS}"),
+)
+# Shapes with letters too, each with a quick sign without which a line cannot hold it.
+_MIXED_SHAPES = {
+    _shape("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"): re.compile(":[0-9A-Fa-f]{0,4}:"),
+    _shape("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"): re.compile("[0-9](?<=[A-Z].)"),
+    _shape("address", rf"\b[0-9]{{1,5}}(?: {_NAME}){{1,3}} (?:{STREET_WORDS})\b"): re.compile(rf"(?:{STREET_WORDS})\b"),
+    _shape("address", rf"\b{_NAME}(?:{STREET_ENDINGS}) [0-9]{{1,4}}[a-z]?\b"): re.compile("[0-9](?<=[ßset][egz] .)"),
+    _shape(
+        "address",
+        rf"\b(?:[0-9]{{1,4}},? )?(?:{STREET_OPENINGS})(?: d[eu][ls]?| la)*(?: {_NAME}){{1,3}}(?:,? [0-9]{{1,4}}\b)?",
+        _has_digits(1, 8),
+    ): re.compile(" (?<=ue |rd |le |da |za )[dlA-ZÀ-Þ]"),
+}
 _DIGIT_TO_LINE_END = re.compile("[0-9].*")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _LOCAL_PART_CHARACTERS = ascii_letters + digits + "._%+-"
 _SPELLED_EMAIL = re.compile(
     rf"{_ALONE}[\w.+-]{{1,64}}+(?: ?[\[(]at[\])] ?| at )[\w-]{{1,63}}+(?:(?: ?[\[(]dot[\])] ?| dot |\.)[a-z]{{2,63}}+)+"
 )
-# Every match of that pattern holds one of these.
-_SPELLED_AT_SIGNS = (" at ", "[at", "(at")
-# Looks ahead for the second word, so that "Ask Jane Doe" offers both of its pairs.
-_CAPITALISED_PAIR = re.compile(rf"([A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{{1,20}}+)(?= (?!\1\b)((?:[A-Z]\. )?{_NAME})\b)")
+_SPELLED_EMAIL_SIGN = re.compile(r"at(?<=[ \[(]at)[\]) ] ?[\w-]{1,63}+(?: ?[\[(]dot| dot |\.[a-z])")
+
+_TITLE_CUES = [f"{title} " for title in (*TITLES, *SHORT_TITLES, *(f"{short}." for short in SHORT_TITLES))]
+_ADDRESS_CUES = [f"{cue} " for cue in (*GREETINGS, *INTRODUCTIONS, *FAREWELLS)] + [f"{cue}\n" for cue in FAREWELLS]
+_LEAD_INS = frozenset((*TITLES, *SHORT_TITLES, *GREETINGS))
+_CUED = "|".join(
+    f"(?<=(?:{'|'.join(map(re.escape, cues))}).)" for _, cues in groupby(sorted(_TITLE_CUES + _ADDRESS_CUES, key=len), len)
+)
+_WORD_REST = rf"(?:['’][{_UPPER}])?[{_LOWER}]{{1,20}}+(?:-?[{_UPPER}][{_LOWER}]{{1,20}}+)?(?!\w)"
+_NAME_WORD = re.compile(f"[{_UPPER}]{_WORD_REST}")
+_NEXT_WORD = rf" (?:[{_UPPER}]\. |(?:(?:{'|'.join(NAME_PARTICLES)}) ){{1,2}})?{_NAME_WORD.pattern}"
+# Several capitalised words, or a single one after a cue.
+_CAPITALISED = re.compile(rf"[{_UPPER}](?<!\w.)(?:{_WORD_REST}(?:{_NEXT_WORD})++|(?:{_CUED}){_WORD_REST})")
+LONGEST_NAME = 4
 
 
 def candidates(text: str) -> Iterator[Candidate]:
     """Every span of a whole text that could be personal data, in time linear in its length."""
     yield from _emails(text)
     for rest in _DIGIT_TO_LINE_END.finditer(text):
-        line_start = text.rfind("\n", 0, rest.start()) + 1
-        for kind, pattern, is_candidate, is_base in _NUMERIC_SHAPES:
-            for match in pattern.finditer(text, line_start, rest.end()):
-                if is_candidate(match[0]):
-                    yield Candidate(kind, text, *match.span(), is_base(match[0]))
-    if any(sign in text for sign in _SPELLED_AT_SIGNS):
+        for stretch in _NUMERIC_STRETCH.finditer(text, *rest.span()):
+            yield from _matches(_NUMERIC_SHAPES, text, stretch.start() - 1, stretch.end() + 2)
+        line = text.rfind("\n", 0, rest.start()) + 1, rest.end()
+        yield from _matches([shape for shape, sign in _MIXED_SHAPES.items() if sign.search(text, *line)], text, *line)
+    if _SPELLED_EMAIL_SIGN.search(text):
         yield from (Candidate("email", text, *match.span()) for match in _SPELLED_EMAIL.finditer(text))
-    yield from (Candidate("name", text, match.start(), match.end(2)) for match in _CAPITALISED_PAIR.finditer(text))
+    for run in _CAPITALISED.finditer(text):
+        yield from (Candidate("name", text, *span) for span in _name_spans(text, run))
+
+
+def _matches(shapes: Iterable[Shape], text: str, start: int, end: int) -> Iterator[Candidate]:
+    for kind, pattern, is_candidate, is_base in shapes:
+        for match in pattern.finditer(text, start, end):
+            if is_candidate(match[0]):
+                yield Candidate(kind, text, *match.span(), is_base(match[0]))
+
+
+def _name_spans(text: str, run: re.Match) -> Iterator[tuple[int, int]]:
+    """After a cue a name takes all the words that follow. Without one, as in "Ask Jane Doe", any pair may be it too."""
+    for is_lead_in, group in groupby(_NAME_WORD.finditer(text, *run.span()), lambda word: word[0] in _LEAD_INS):
+        words = list(group)
+        if is_lead_in:
+            continue
+        is_cued = text.endswith((*_TITLE_CUES, *_ADDRESS_CUES), 0, words[0].start())
+        if is_cued or 2 < len(words) <= LONGEST_NAME:
+            yield words[0].start(), words[:LONGEST_NAME][-1].end()
+        pairs = pairwise(words[LONGEST_NAME if is_cued else 0 :])
+        yield from ((first.start(), second.end()) for first, second in pairs if first[0] != second[0])
 
 
 def _emails(text: str) -> Iterator[Candidate]:
@@ -168,23 +219,28 @@ def _emails(text: str) -> Iterator[Candidate]:
 
 
 def _check(test: Callable[[str], object]) -> Labeler:
-    return lambda candidate: 1 if test(candidate.value) else -1
+    return Labeler(lambda candidate: 1 if test(candidate.value) else -1)
 
 
-def _pattern(pattern: str, part: str = "value", otherwise: int = 0) -> Labeler:
+def _pattern(pattern: str, part: str = "value", otherwise: int = 0, belief: Belief = USUAL) -> Labeler:
     compiled = re.compile(pattern)
-    return lambda candidate: 1 if compiled.search(getattr(candidate, part)) else otherwise
+    return Labeler(lambda candidate: 1 if compiled.search(getattr(candidate, part)) else otherwise, belief)
 
 
-def _gazetteer(entries: str, which: slice = slice(None), vote: int = 1) -> Labeler:
-    listed = frozenset(entries.split())
-    return lambda candidate: 0 if listed.isdisjoint(words_of(candidate.value)[which]) else vote
+def _gazetteer(entries: str, which: slice = slice(None), belief: Belief = USUAL) -> Labeler:
+    listed, vote = frozenset(entries.split()), -1 if belief == VETO else 1
+    return Labeler(lambda candidate: 0 if listed.isdisjoint(candidate.words[which]) else vote, belief)
 
 
-def _context(speaks_for: str, speaks_against: str = "") -> Labeler:
-    """The vote of the nearest of the four preceding words that has one."""
+def _context(speaks_for: str, speaks_against: str = "", reach: int = 4, belief: Belief = USUAL) -> Labeler:
+    """The vote of the nearest preceding word within ``reach`` that has one."""
     votes = dict.fromkeys(speaks_for.split(), 1) | dict.fromkeys(speaks_against.split(), -1)
-    return lambda candidate: next((votes[word] for word in words_of(candidate.before)[:-5:-1] if word in votes), 0)
+    return Labeler(lambda found: next(filter(None, map(votes.get, found.words_before[: -reach - 1 : -1])), 0), belief)
+
+
+def _right_after(cues: list[str]) -> Labeler:
+    endings = tuple(cues)
+    return Labeler(lambda found: int(found.before.endswith(endings) and found.words[-1] not in ANYBODY), GIVEAWAY)
 
 
 _OTHER_NUMBERS = "build invoice isbn item order part release serial sku tracking version"
@@ -192,7 +248,7 @@ _OTHER_NUMBERS = "build invoice isbn item order part release serial sku tracking
 LABELERS: dict[str, tuple[Labeler, ...]] = {
     "email": (
         _pattern(r"@|[\[(](?:at|dot)[\])]| dot (?:com|org|net|edu|de|fr|es)$"),
-        _gazetteer(MAIL_PROVIDERS, slice(1, None)),
+        _gazetteer(MAIL_PROVIDERS, slice(1, None), HINT),
         _context("contact correo courriel email mail reach write"),
     ),
     "ip": (
@@ -207,7 +263,7 @@ LABELERS: dict[str, tuple[Labeler, ...]] = {
     ),
     "phone": (
         _pattern(r"^(?:\+.{10,}|(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4})$"),
-        _pattern(r"^(?:\+(?:1|33|34|44|49)|\(?0[1-9]\d{0,3}[ )/])"),
+        _pattern(r"^(?:\+(?:1|33|34|44|49)|\(?0[1-9]\d{0,3}[ )/](?!\d\d?/))"),
         _context("call cell fax handy mobile móvil phone tel telefon telephone teléfono téléphone", _OTHER_NUMBERS),
     ),
     "national_id": (
@@ -220,18 +276,24 @@ LABELERS: dict[str, tuple[Labeler, ...]] = {
         _context("account compte cuenta iban konto transfer", _OTHER_NUMBERS),
     ),
     "birth_date": (
-        _context("birth birthday born dob geboren nacida nacido nacimiento naissance née", "posted published updated"),
+        _context("birth birthday born dob geboren nacida nacido nacimiento naissance née", belief=GIVEAWAY),
+        _context("", "posted published updated", belief=VETO),
     ),
     "address": (
-        _pattern(rf"^,? (?:\d{{5}} {_NAME}|{_NAME}(?: {_NAME})?,? [A-Z]{{2}}\b|(?:Apt|Flat|Suite)\b)", "after"),
-        _gazetteer("avenida avenue boulevard calle lane road rue street terrace"),
-        _context("address adresse dirección habite live lived lives ship vive wohnt"),
+        _pattern(rf"^,? (?:\d{{5}} {_NAME}|{_NAME}(?: {_NAME})?,? [A-Z]{{2}}\b|(?:Apt|Flat|Suite)\b)", "after", belief=HINT),
+        _gazetteer("avenida avenue boulevard calle lane road rue street terrace", belief=HINT),
+        _context("address adresse dirección habite live lived lives ship vive wohnt", belief=HINT),
     ),
     "name": (
-        _pattern(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra|Señor|Señora)\.? $", "before"),
-        _gazetteer(GIVEN_NAMES, slice(1)),
-        _gazetteer(SURNAMES, slice(-1, None)),
-        _gazetteer(NOT_NAMES, vote=-1),
-        _context("appelle contact dear heiße llamo name named nombre patient regards signed sincerely"),
+        _right_after(_TITLE_CUES),
+        _right_after(_ADDRESS_CUES),
+        _pattern(r"^(?:, (?:aged )?[1-9][0-9],| \((?:born|née) |,? (?:Jr|PhD|MD)\b| was born\b)", "after", belief=GIVEAWAY),
+        _pattern(r"^(?:, who| said| says| wrote| told| asked| replied| sagte| a dit| dijo| <\S+@)", "after", belief=HINT),
+        _context("attn author brother colleague contact friend named patient said says sister", reach=1, belief=HINT),
+        _pattern(r" \w\. ", belief=HINT),
+        _gazetteer(GIVEN_NAMES, slice(1), HINT),
+        _gazetteer(SURNAMES, slice(-1, None), HINT),
+        _gazetteer(NOT_NAMES, belief=VETO),
+        _context("", "a an at in near the this", reach=1, belief=VETO),
     ),
 }

@@ -68,7 +68,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, span -> concat(span.kind, ':', span.start, ':', span.end)), ',')"
 
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = pii.find_personal_data(documents, pii.fit_span_classifier(documents))
+    searched = materialize(pii.with_candidates(documents).drop("text"), "candidates")
+    found = pii.choose_spans(searched, pii.fit_to_candidates(searched))
     found = project(found, "doc_id", every="spans", base="filter(spans, span -> span.base)")
     counts = {f"n_{kind}": f"bigint(size(filter(base, span -> span.kind = '{kind}')))" for kind in BASE_KINDS}
     return project(found, "doc_id", **counts, base_sha256=f"sha2({listed('base')}, 256)", spans=listed("every"))

@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from tallywright.llm import pii, queries
-from tallywright.llm.pii_labelers import BASE_KINDS, Candidate, candidates
+from tallywright.llm.pii_labelers import BASE_KINDS, USUAL, Candidate, candidates
 from tests.builders import values
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents, texts, with_clashes, words
+from tests.llm.planted_data import PLANTED, planted_corpus
 
 
 def base_spans_by_hand(text):
@@ -73,7 +74,7 @@ def test_em_tells_a_reliable_labeler_from_a_coin_without_any_label():
     votes = truth[:, None] * np.where(random.random((50_000, 4)) < accuracies, 1, -1)
     votes *= random.random(votes.shape) < 0.8
     patterns = [Row(votes=pattern, base=False, n=n) for pattern, n in Counter(map(tuple, votes.tolist())).items()]
-    model = pii.fit_label_model(patterns, 4)
+    model = pii.fit_label_model(patterns, [USUAL] * 4)
     assert np.allclose(model.evidence[:, 1], np.log(accuracies / (1 - accuracies)), atol=0.15)
     assert model.prior == pytest.approx(np.log(0.3 / 0.7), abs=0.1)
 
@@ -119,6 +120,47 @@ def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark):
     assert classifier.probability(rung) > 2 * classifier.probability(counted)
 
 
+def test_recall_and_precision_of_the_fitted_model_for_each_added_kind(spark):
+    corpus, planted = planted_corpus(Random(0), 1500)
+    searched = pii.with_candidates(texts(spark, corpus)).drop("text")
+    chosen = pii.choose_spans(searched, pii.fit_to_candidates(searched))
+    found = set(values(chosen.selectExpr("doc_id", "inline(spans)"), "kind", "doc_id", "start", "end"))
+    wanted, reported, right = (Counter(span[0] for span in spans) for spans in (planted, found, planted & found))
+    measured = {kind: (right[kind] / wanted[kind], right[kind] / max(reported[kind], 1)) for kind in PLANTED}
+    assert all(recall >= 0.9 and precision >= 0.9 for recall, precision in measured.values()), measured
+
+
+def test_a_model_fitted_on_a_corpus_without_names_still_finds_unlisted_ones(spark, sample_dir):
+    classifier = pii.fit_span_classifier(queries.read_table(spark, sample_dir, "documents"))
+    expected = {
+        "My name is Priya Raman": ["Priya Raman"],
+        "Dr. Wei Zhang will see you": ["Wei Zhang"],
+        "Dear Mrs. Okafor, thank you": ["Okafor"],
+        "Kind regards,\nŁucja van der Berg-Ngata": ["Łucja van der Berg-Ngata"],
+        "Dear Customer, welcome to Lake Tanganyika": [],
+    }
+    assert found_in(spark, classifier, expected) == [[("name", name) for name in own] for own in expected.values()]
+
+
+def test_spans_chosen_in_batches_equal_choosing_them_one_by_one(spark, untaught):
+    def by_hand(text):
+        scored = [(1.0 if found.base else untaught.probability(found), found) for found in candidates(text)]
+        kept = []
+        for probability, found in sorted(scored, key=lambda pair: (not pair[1].base, -pair[0], pair[1].start)):
+            if found.base or probability >= 0.1 and all(found.end <= start or end <= found.start for start, _, end in kept):
+                kept.append((found.start, pii.KINDS.index(found.kind), found.end))
+        return [(pii.KINDS[kind], start, end) for start, kind, end in sorted(kept)]
+
+    corpus = [*planted_corpus(Random(1), 60)[0], "", "call +4111 1111 1111 111 or Ask Anna Maria Smith"]
+    rows = sorted(pii.find_personal_data(texts(spark, corpus), untaught, threshold=0.1).collect())
+    assert [[span[:3] for span in row.spans] for row in rows] == list(map(by_hand, corpus))
+
+
+def test_a_text_of_ten_megabytes_is_searched_to_its_end(spark, untaught):
+    text = (LONG_TEXT + "Dr. Okafor has a@b.org. ") * 15
+    assert found_in(spark, untaught, [text]) == [[("name", "Okafor"), ("email", "a@b.org")] * 15]
+
+
 def test_odd_rows_have_defined_results_and_other_columns_survive(spark):
     ending = (7, LONG_TEXT + "😀 a@b.org", None, None)
     odd = with_clashes(documents(spark, [*ODD_DOCUMENTS, ending, ending]), "spans", "kind", "votes")
