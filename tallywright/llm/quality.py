@@ -1,8 +1,8 @@
 """Document quality by regularised quadratic discriminant analysis (Friedman, 1989).
 
 Good prose keeps to a narrow range of statistics, while junk strays from it in many directions: symbols, shouting,
-keyword lists, repetition. One Gaussian per class, each with its own covariance, captures exactly that. The class
-moments are summed in Spark over every labelled row, so nothing is sampled.
+numbers, keyword lists, repetition. One Gaussian per class, each with its own covariance, captures exactly that. The
+class moments are summed in Spark over every labelled row, so nothing is sampled.
 """
 
 from collections.abc import Iterator
@@ -23,9 +23,14 @@ from tallywright.operators.joins import look_up
 # Rates are taken as if a text had this many more unremarkable words, so that a short text is not an outlier by chance.
 PRIOR_WORDS = 10
 PRIOR_WORD_LENGTH = 5
+PRIOR_WORD_SPREAD = 3
 PRIOR_SHORT_WORD_SHARE = 0.35
 SHORT_WORD_LENGTH = 3
 MIN_VARIANCE = 1e-4
+# In every direction, junk is given at least this many times the variance of prose.
+MIN_JUNK_SPREAD = 1.5
+SENTENCE_ENDS = ".!?…。！？\"')»”"
+LETTER_SHARE = -1
 
 
 @dataclass(frozen=True)
@@ -50,13 +55,15 @@ class QualityModel:
     def probability(self, statistics: np.ndarray) -> np.ndarray:
         if len(self.classes) < 2:
             return np.full(len(statistics), float(next(iter(self.classes), 0.5)))
-        return sigmoid(self.classes[1].log_density(statistics) - self.classes[0].log_density(statistics)).round(9)
+        log_odds = self.classes[1].log_density(statistics) - self.classes[0].log_density(statistics)
+        return np.where(statistics[:, LETTER_SHARE] > 0, sigmoid(log_odds).round(9), 0.0)
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
     """Add ``statistics``, the transformed statistics of each whole ``text``. Null counts as empty.
 
-    They are small beside the text: store them, and fitting and scoring need not read the corpus again.
+    They are small beside the text: store them, and fitting and scoring need not read the corpus again. A text of
+    10 MB takes a task about 200 MB.
     """
     return annotate(documents, "text", "statistics array<double>", lambda texts: [as_rows(text_statistics(texts))])
 
@@ -67,8 +74,10 @@ def fit_quality_model(
     """Fit to the rows of ``measured`` (``doc_id``, ``statistics``) that ``labels`` (``doc_id``, ``label``) covers.
 
     Each class covariance is moved by ``pooling`` towards the pooled one, and then by ``shrinkage`` towards the
-    pooled variances alone. That keeps it invertible even for one example or a statistic that never varies. Null
-    labels are ignored, of conflicting labels 1 wins, and repeated documents all count.
+    pooled variances alone. That keeps it invertible even for one example or a statistic that never varies. Junk is
+    then widened wherever it varies less than prose does, so that a text unlike anything labelled is taken for junk.
+
+    Null labels are ignored, of conflicting labels 1 wins, and repeated documents all count.
     """
     labelled = look_up(measured.select("doc_id", "statistics"), binary_labels(labels), ["doc_id"], "inner")
     moments = _class_moments(labelled.select("label", "statistics"))
@@ -76,11 +85,14 @@ def fit_quality_model(
     means = {label: matrix[0, 1:] / counts[label] for label, matrix in moments.items()}
     scatters = {label: matrix[1:, 1:] - np.outer(matrix[0, 1:], means[label]) for label, matrix in moments.items()}
 
-    def density(label: int) -> Gaussian:
+    def covariance(label: int) -> np.ndarray:
         pooled = sum(scatters.values()) / sum(counts.values())
         blended = (1 - pooling) * scatters[label] / counts[label] + pooling * pooled
-        covariance = (1 - shrinkage) * blended + np.diag(shrinkage * pooled.diagonal() + MIN_VARIANCE)
-        whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+        return (1 - shrinkage) * blended + np.diag(shrinkage * pooled.diagonal() + MIN_VARIANCE)
+
+    def density(label: int) -> Gaussian:
+        spread = _widened(covariance(0), covariance(1)) if label == 0 and 1 in moments else covariance(label)
+        whitening = np.linalg.inv(np.linalg.cholesky(spread))
         return Gaussian(means[label], whitening, float(np.log(counts[label] / sum(counts.values()))))
 
     return QualityModel({label: density(label) for label in moments})
@@ -89,8 +101,8 @@ def fit_quality_model(
 def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, to every row of :func:`with_statistics`.
 
-    Null and empty texts get one and the same score. A model that saw one label only gives that label as the
-    score, and one that saw none gives 0.5. Repeated rows stay and an empty table stays empty. Other columns pass
+    A text that is null or has no letter scores 0. However, a model that saw one label only gives every text that label
+    as its score, and one that saw none gives 0.5. Repeated rows stay and an empty table stays empty. Other columns pass
     through, except that ``statistics`` and ``score`` are replaced.
     """
 
@@ -119,7 +131,15 @@ def text_statistics(texts: list[str]) -> np.ndarray:
         return sums(counts - 1, bounds) / n_words, reduce_lists(np.maximum, counts - 1, bounds) / n_words
 
     short_words = sums(words.lengths <= SHORT_WORD_LENGTH, words.bounds)
-    sizes = [n_words, n_characters / n_words, n_words / (lines.per_text + 1)]
+    spread = sums((words.lengths - PRIOR_WORD_LENGTH) ** 2.0, words.bounds) + PRIOR_WORDS * PRIOR_WORD_SPREAD**2
+    sizes = [n_words, n_characters / n_words, n_words / (lines.per_text + 1), np.sqrt(spread / n_words)]
+
+    # Even a single word shows whether it is written as a sentence and in letters, so these shares have no prior.
+    line_of_word = np.searchsorted(lines.starts, words.starts, side="right")
+    opens, closes = np.diff(line_of_word, prepend=0) != 0, np.diff(line_of_word, append=0) != 0
+    lower_case, stops = characters.map(str.islower), characters.map(SENTENCE_ENDS.__contains__)
+    loose_ends = sums(opens & lower_case[words.starts], words.bounds) + sums(closes & ~stops[words.ends - 1], words.bounds)
+    letters = characters.count(characters.map(str.isalpha))
     rates = [
         character_rate(str.isupper),
         character_rate(lambda character: character in ".,;:"),
@@ -128,10 +148,19 @@ def text_statistics(texts: list[str]) -> np.ndarray:
         (short_words + PRIOR_WORDS * PRIOR_SHORT_WORD_SHARE) / n_words,
         *repeats(1),
         *repeats(3),
+        character_rate(str.isdigit),
+        loose_ends / np.maximum(2 * sums(opens, words.bounds), 1),
+        letters / np.maximum(sums(words.lengths, words.bounds) - characters.count(stops), 1),
     ]
     return np.column_stack([*np.log(sizes), *np.arcsin(np.sqrt(rates))])
 
 
+def _widened(junk: np.ndarray, prose: np.ndarray) -> np.ndarray:
+    factor = np.linalg.cholesky(prose)
+    ratios, axes = np.linalg.eigh(np.linalg.solve(factor, np.linalg.solve(factor, junk).T))
+    return (factor @ axes * np.maximum(ratios, MIN_JUNK_SPREAD)) @ (factor @ axes).T
+
+
 def _class_moments(labelled: DataFrame) -> dict[int, np.ndarray]:
     """For each label, the sum of ``outer(v, v)`` with ``v = (1, *statistics)``: count, sums and cross products."""
     fields = "label int, cell long, total double"

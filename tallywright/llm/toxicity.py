@@ -74,13 +74,11 @@ class ToxicityModel:
         return np.interp(self.trees.log_odds(text_features(texts, self.lexicon)), *self.calibration)
 
 
-def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000, lexicon_terms: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> ToxicityModel:
     """Fit to at most ``sample_rows`` of the ``documents`` (``doc_id``, ``text``) that ``labels`` covers.
 
     ``labels`` has ``doc_id`` and ``label``. Null labels are ignored and of conflicting ones 1 wins. A repeated
-    ``doc_id`` counts once, with its greatest text. The lexicon keeps the ``lexicon_terms`` most telling terms.
+    ``doc_id`` counts once, with its greatest text. The lexicon keeps every term that is telling enough.
     """
     known = look_up(binary_labels(labels), documents.select("doc_id").distinct(), ["doc_id"], "semi")
     chosen = F.broadcast(bounded_sample(materialize(known, "labels"), sample_rows))
@@ -89,7 +87,7 @@ def fit_toxicity_model(
     profiled = annotate(texts, "text", "family long, vocabulary long", _family_and_vocabulary)
     families = summarize(profiled, ["family", "label"], first="min(struct(doc_id, text, vocabulary))")
     sample = materialize(project(families, "label", "first.*", fold=f"int(pmod(family, {FOLDS}))"), "toxicity-sample")
-    *without_fold, lexicon = _learn_lexicons(sample, lexicon_terms)
+    *without_fold, lexicon = _learn_lexicons(sample)
     features, targets, folds = _out_of_fold_features(sample, without_fold)
 
     def trees(rows: np.ndarray) -> BoostedTrees:
@@ -106,7 +104,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null text is scored as an empty one. A model that saw one label only gives that label as the score, and one
     that saw none gives 0. Rows are judged one by one, so repeated rows stay, equal texts tie and an empty table
-    stays empty. Other columns pass through, except that ``score`` is replaced.
+    stays empty. Other columns pass through, except that ``score`` is replaced. A text of 10 MB takes a task about 250 MB.
     """
     return annotate(documents, "text", "score double", lambda texts: [model.probability(texts)])
 
@@ -219,7 +217,7 @@ def _term_counts(texts: list[str], rows: pa.RecordBatch) -> Columns:
     return *rows.select(["fold", "label"]).take(owners(bounds)).columns, distinct, counts
 
 
-def _learn_lexicons(sample: DataFrame, size: int) -> list[Lexicon]:
+def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     """A lexicon from the sample without each of its folds in turn, and last one from all of it."""
     sizes = summarize(sample, ["fold", "label"], n="sum(vocabulary)").collect()
     occurrences = map_texts(sample, "text", "fold int, label int, term long, n long", _term_counts)
@@ -232,7 +230,7 @@ def _learn_lexicons(sample: DataFrame, size: int) -> list[Lexicon]:
         weights.append(_term_weight(*names, *totals))
     counted = summarize(look_up(occurrences, candidates, ["term"], "semi"), ["term"], **counts)
     weighed = project(counted, "term", weights=f"array({', '.join(weights)})", best="array_max(weights)")
-    table = weighed.where("best > 0").orderBy(F.desc("best"), "term").limit(size).toArrow().sort_by("term")
+    table = weighed.where("best > 0").toArrow().sort_by("term")
     terms, columns = table["term"].to_numpy(), from_rows(table["weights"]).reshape(-1, FOLDS + 1).T
     return [Lexicon(terms[column > 0], column[column > 0]) for column in columns]
 

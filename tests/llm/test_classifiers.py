@@ -1,15 +1,20 @@
 """Toxicity and quality. The abuse and the junk in these corpora are made up for the tests."""
 
+import math
+import re
 import zlib
+from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pytest
 
 from tallywright.llm import quality, queries, toxicity
+from tallywright.llm.boosting import fit_trees
 from tests.builders import frame, ordered_by, values
 from tests.llm import corpora
-from tests.llm.corpora import DOCUMENT_FIELDS, ODD_DOCUMENTS, documents, prose, texts, with_clashes
+from tests.llm.corpora import DOCUMENT_FIELDS, LONG_TEXT, ODD_DOCUMENTS, documents, prose, texts, with_clashes
 
 LABEL_FIELDS = "doc_id long, label int"
 NO_LEXICON = toxicity.Lexicon(np.empty(0, np.int64), np.empty(0))
@@ -66,6 +71,116 @@ def test_a_learned_stem_catches_words_that_training_never_saw(spark):
     assert ordered_by(scored, "doc_id", "score") == pytest.approx([1, 0], abs=0.1)
 
 
+def toxicity_features_by_hand(text, weights):
+    """``weights`` has whole words, and stems with a trailing hyphen."""
+    disguised = [a in toxicity.LOOK_ALIKES and b.isalpha() for a, b in zip(text, f"{text[1:]} ", strict=False)]
+    plain = "".join(toxicity.LOOK_ALIKES.get(sign, sign).lower() for sign in text)
+    words = "".join(c if sign.isalnum() or hidden else " " for c, sign, hidden in zip(plain, text, disguised, strict=True))
+    words = words.split()
+    stems = [[word, *(f"{word[:size]}-" for size in range(4, 8) if size <= len(word))] for word in words]
+    learned = [max(weights.get(term, 0) for term in terms) for terms in stems]
+    strong = [weight >= math.log(30) for weight in learned]
+    insults, addressed = ([word in listed.split() for word in words] for listed in (toxicity.INSULTS, toxicity.SECOND_PERSON))
+    hits = list(map(max, strong, insults))
+    gaps = [[abs(n - m) for m in range(len(words)) if addressed[m] and hits[n]] for n in range(len(words))]
+    nearness = [1 / max(min(own), 1) if own and min(own) <= 4 else 0 for own in gaps]
+
+    def density(found):
+        return sum(found) / (len(words) + 5)
+
+    def rate(pattern, searched=text):
+        return len(re.findall(f"(?={pattern})", searched)) / (len(text) + 1)
+
+    stretched = [text[n].isalpha() and plain[n - 2 : n] == 2 * plain[n] for n in range(2, len(text))]
+    return [
+        *map(density, (learned, map(bool, learned), strong, insults, hits)),
+        max(learned, default=0),
+        *map(density, (addressed, nearness)),
+        max(nearness, default=0),
+        *map(rate, ("[A-Z]", "[A-Z][A-Z]", r"[^\w\s]", "[!?]")),
+        sum(disguised) / (len(text) + 1),
+        rate(r"[A-Za-z][^\w\s][A-Za-z]"),
+        sum(stretched) / (len(text) + 1),
+    ]
+
+
+def test_toxicity_scores_equal_scoring_each_text_by_hand(spark):
+    random, weights = Random(3), {"grub-": 4.0, "ka": 2.0}
+    pieces = "You you ur 1d10t STUPID loser!! grubza GRUBZO ka d.o.l.t sooo ?".split() + prose(random, 30).split()
+    corpus = [" ".join(random.choices(pieces, k=random.randrange(25))) for _ in range(200)]
+    features = np.array([toxicity_features_by_hand(text, weights) for text in corpus])
+    labels = np.array([random.random() < 3 * row[4] + row[9] for row in features])
+    trees = fit_trees(features, labels, trees=20, depth=3, rate=0.2)
+
+    terms = {toxicity._Words([term]).terms()[0, 0]: weight for term, weight in weights.items()}
+    model = toxicity.ToxicityModel(NO_LEXICON, trees, toxicity.isotonic_fit(trees.log_odds(features), labels))
+    model = replace(model, lexicon=toxicity.Lexicon(*map(np.array, zip(*sorted(terms.items()), strict=True))))
+
+    def by_hand(example):
+        total = trees.base
+        for chosen, thresholds, leaves in zip(trees.features, trees.thresholds, trees.leaves, strict=True):
+            node = 1
+            while node < 8:
+                node = 2 * node + (example[chosen[node]] > thresholds[node])
+            total += leaves[node - 8]
+        return np.interp(total, *model.calibration)
+
+    assert np.allclose(toxicity.text_features(corpus, model.lexicon), features)
+    scores = ordered_by(toxicity.score_toxicity(texts(spark, corpus), model), "doc_id", "score")
+    assert scores == pytest.approx(list(map(by_hand, features))) and len(set(scores)) > 3
+
+
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    abuse, chat = (" ".join("".join(Random(n).choices(letters, k=9)) for n in range(9000)) for letters in ("bcdfghjkl", "mnpqrvwxz"))
+    rows = [(number, int(number < 12), 0, abuse if number < 12 else chat, 9000) for number in range(24)]
+    sample = frame(spark, "doc_id long, label int, fold int, text string, vocabulary long", rows)
+    assert len(toxicity._learn_lexicons(sample)[-1].terms) == len(np.unique(toxicity._Words([abuse]).terms())) > 30_000
+
+
+def statistics_by_hand(text):
+    words, lines = text.split(), [line.split() for line in text.split("\n") if line]
+    signs, worded = "".join(words), [line for line in lines if line]
+    n_words, n_signs = len(words) + 10, len(signs) + 50
+
+    def rate(pattern):
+        return len(re.findall(pattern, signs)) / n_signs
+
+    def repeats(width):
+        grams = Counter(tuple(words[start : start + width]) for start in range(len(words) - width + 1))
+        return (grams.total() - len(grams)) / n_words, (max(grams.values(), default=1) - 1) / n_words
+
+    spread = math.sqrt((sum((len(word) - 5) ** 2 for word in words) + 90) / n_words)
+    loose_ends = sum(line[0][0].islower() + (line[-1][-1] not in ".!?") for line in worded)
+    rates = [*map(rate, ("[A-Z]", "[.,;:]", "[!?]", r"[^\w.,;:!?]"))]
+    rates += [(sum(len(word) <= 3 for word in words) + 3.5) / n_words, *repeats(1), *repeats(3), rate("[0-9]")]
+    rates += [loose_ends / max(2 * len(worded), 1), sum(map(str.isalpha, signs)) / max(len(re.sub("[.!?]", "", signs)), 1)]
+    sizes = n_words, n_signs / n_words, n_words / (len(lines) + 1), spread
+    return [*map(math.log, sizes), *(math.asin(math.sqrt(share)) for share in rates)]
+
+
+def test_quality_statistics_equal_counting_each_text_by_hand():
+    random = Random(4)
+    corpus = ["", " \n ", "asdf", "12 345", "One.\n\n two, 3 \n", *(junk(random) for _ in range(9)), prose(random, 50)]
+    assert np.allclose(quality.text_statistics(corpus), list(map(statistics_by_hand, corpus)))
+
+
+def test_junk_unlike_any_that_was_labelled_is_rejected(spark, sample_dir):
+    random = Random(5)
+    numbers, digests = (" ".join(form % random.getrandbits(40) for _ in range(300)) for form in ("%d", "%x"))
+    unseen = [None, "", " \n", "asdf", numbers, f"Readings {numbers}.", digests, "a" * 3000, "x " * 400]
+    labels = queries.read_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality AS label")
+    model = quality.fit_quality_model(quality.with_statistics(queries.read_table(spark, sample_dir, "documents")), labels)
+    scores = ordered_by(quality.score_quality(quality.with_statistics(texts(spark, unseen)), model), "doc_id", "score")
+    assert scores[:3] == [0, 0, 0] and max(scores) < 0.1
+
+
+def test_the_end_of_a_text_of_ten_megabytes_counts(spark):
+    text = LONG_TEXT * 15 + "you idiot 7"
+    assert toxicity.text_features([text], NO_LEXICON)[0, [3, 8]].tolist() == [1 / (len(text.split()) + 5), 1]
+    (statistics,) = values(quality.with_statistics(texts(spark, [text])), "statistics")
+    assert statistics == pytest.approx(statistics_by_hand(text))
+
+
 def test_quality_scores_equal_the_textbook_formula(spark):
     random = Random(1)
     corpus = [junk(random) if number % 3 else prose(random, random.randint(1, 90)) for number in range(150)]
@@ -74,15 +189,20 @@ def test_quality_scores_equal_the_textbook_formula(spark):
     classes = [statistics[labels == label] for label in (0, 1)]
     pooled = sum(len(rows) * np.cov(rows.T, bias=True) for rows in classes) / 150
 
-    def log_density(rows):
-        covariance = 0.9 * (0.95 * np.cov(rows.T, bias=True) + 0.05 * pooled)
-        covariance += np.diag(0.1 * pooled.diagonal() + quality.MIN_VARIANCE)
+    def shrunk(rows):
+        blended = 0.9 * (0.95 * np.cov(rows.T, bias=True) + 0.05 * pooled)
+        return blended + np.diag(0.1 * pooled.diagonal() + quality.MIN_VARIANCE)
+
+    def log_density(rows, covariance):
         centred = statistics - rows.mean(axis=0)
         distances = np.einsum("ni,ij,nj->n", centred, np.linalg.inv(covariance), centred)
         return np.log(len(rows)) - (np.linalg.slogdet(covariance)[1] + distances) / 2
 
     scored = quality_scores(texts(spark, corpus), frame(spark, LABEL_FIELDS, enumerate(labels.tolist())))
-    expected = 1 / (1 + np.exp(log_density(classes[0]) - log_density(classes[1])))
+    bad, good = classes
+    ratios, axes = np.linalg.eig(shrunk(bad) @ np.linalg.inv(shrunk(good)))
+    widened = (axes @ np.diag(np.maximum(ratios.real, 1.5)) @ np.linalg.inv(axes)).real @ shrunk(good)
+    expected = 1 / (1 + np.exp(log_density(bad, widened) - log_density(good, shrunk(good))))
     assert ordered_by(scored, "doc_id", "score") == pytest.approx(expected, abs=1e-6)
 
 
