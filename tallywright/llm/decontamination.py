@@ -52,7 +52,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
     The stored result has ``doc_id``, ``text_hash``, ``item_id``, ``similarity``, and ``start`` and ``end`` in code
     points. ``text_hash`` tells apart rows whose id is repeated or null. Of equally similar passages the first counts.
     Null texts and items of fewer than two words match nothing. Repeated items count once and repeated documents each
-    match. Other columns are ignored, and an empty table on either side gives no match.
+    match. Other columns are ignored, and an empty table on either side gives no match. A text of 10 MB takes a task
+    about 200 MB.
     """
     items = _weighted_shingles(benchmark)
     texts = project(documents, "text", doc_id="bigint(doc_id)", text_hash="xxhash64(text)")

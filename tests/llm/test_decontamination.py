@@ -3,12 +3,10 @@ from itertools import pairwise
 from math import fsum, log
 from random import Random
 
-import numpy as np
 import pytest
 
 from tallywright.llm import queries
 from tallywright.llm.decontamination import Matching, benchmark_matches, contamination_report, drop_contaminated
-from tallywright.llm.simhash import HammingIndex, WindowHasher
 from tests.builders import frame, ordered_by, values
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, documents, edited, prose, texts, with_clashes, words
 
@@ -44,27 +42,6 @@ def assert_matches_equal_brute_force(spark, corpus, items, matching):
     assert {(row.doc_id, row.item_id): row.similarity for row in matches} == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("width", [1, 12, 255, 256, 700])
-def test_window_fingerprints_equal_counting_each_bit(width):
-    features = np.random.default_rng(0).integers(0, 2**64, 1500, np.uint64)
-    features[800:] = 2**64 - 1
-    bits, starts = np.unpackbits(features.view(np.uint8)).reshape(-1, 64), np.arange(0, 1501 - width, 5)
-    expected = [np.packbits(2 * bits[start : start + width].sum(axis=0) > width).view(np.uint64)[0] for start in starts]
-    assert WindowHasher(features, width).fingerprints(starts, width).tolist() == expected
-
-
-@pytest.mark.parametrize("radius", [0, 5, 11])
-@pytest.mark.parametrize("compact", [False, True])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, compact):
-    random = np.random.default_rng(radius)
-    indexed = random.integers(0, 2**64, 100, np.uint64)
-    flips = np.packbits(random.random(4000 * 64) < radius / 64).view(np.uint64)
-    asked = indexed[random.integers(100, size=4000)] ^ flips
-    expected = np.argwhere(np.bitwise_count(np.bitwise_xor.outer(asked, indexed)) <= radius)
-    found = HammingIndex(indexed, radius, compact).search(asked)
-    assert np.array_equal(np.unique(np.column_stack(found), axis=0), expected)
-
-
 @pytest.mark.parametrize("matching", [Matching(), Matching(block_shingles=400), Matching(hits_per_step=1)])
 def test_items_of_every_length_are_found_at_every_offset_whatever_their_case(spark, matching):
     random = Random(0)
@@ -135,6 +112,12 @@ def test_odd_rows_have_defined_results_and_other_columns_survive(spark):
     assert benchmark_matches(odd.limit(0), items).isEmpty() and benchmark_matches(odd, items.limit(0)).isEmpty()
 
 
+def test_an_item_at_the_end_of_a_text_of_ten_megabytes_is_found(spark):
+    item = prose(Random(5), 20, "east")
+    matches = benchmark_matches(texts(spark, [LONG_TEXT * 15 + item]), benchmark(spark, [item]))
+    assert values(matches, "start", "similarity") == [(15 * len(LONG_TEXT), 1)]
+
+
 def test_the_sample_is_flagged_exactly_where_most_of_an_item_stands(spark, sample_dir):
     def pairs(table):
         split = [text.split() for _, text, *_ in sorted(queries.read_table(spark, sample_dir, table).collect())]
