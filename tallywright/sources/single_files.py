@@ -16,12 +16,27 @@ from tallywright.sources.scratch import brief_folder
 COPY_BYTES = 8 << 20
 
 
+class UnreachableStore(OSError):
+    """PyArrow cannot open a location, so executors could not join the parts of a file there."""
+
+
+def _arrow_uri(folder: Folder) -> str:
+    # Hadoop and PyArrow have different names for the same store.
+    uri = folder.uri().replace("s3a://", "s3://")
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException) as error:
+        raise UnreachableStore(f"Single CSV files need a store that PyArrow can open, unlike {uri}: {error}") from error
+    return uri
+
+
 def write_one_csv_each(rows: DataFrame, column: str, order: Sequence[Column], location: str, name: str) -> None:
     """Write ``<location>/<column>=<value>/<name>`` for each of a calendar's worth of values, at any size.
 
     All tasks share the sorting and the formatting, and write ranges of lines as parts without a header. One task per
     file then only copies those parts' bytes behind a header. It reaches the storage through PyArrow, and gives the
-    file its name when it is whole, so a lost task leaves nothing that a reader would see.
+    file its name when it is whole, so a lost task leaves nothing that a reader would see. A location that only Spark's
+    own connectors can open raises :class:`UnreachableStore` before any row is read.
     """
     spark = rows.sparkSession
     header = (",".join(other for other in rows.columns if other != column) + "\n").encode()
@@ -29,17 +44,15 @@ def write_one_csv_each(rows: DataFrame, column: str, order: Sequence[Column], lo
     ranged = extend(rows, _split="spark_partition_id()").repartitionByRange(column, *order, "_split").drop("_split")
 
     with brief_folder(spark, "parts") as work:
+        sorted_parts, target = Folder(spark, f"{work}/sorted"), Folder(spark, location)
+        uris = _arrow_uri(sorted_parts), _arrow_uri(target)
         writer = ranged.sortWithinPartitions(column, *order).write.partitionBy(column)
         writer.options(**WRITE_OPTIONS, maxRecordsPerFile=0).csv(f"{work}/sorted", header=False)
-        sorted_parts, target = Folder(spark, f"{work}/sorted"), Folder(spark, location)
-        groups, source_uri, target_uri = sorted_parts.names(f"{column}=*"), sorted_parts.uri(), target.uri()
+        groups = sorted_parts.names(f"{column}=*")
         target.make()
 
         def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Hadoop and PyArrow have different names for the same store.
-            (source, source_root), (sink, sink_root) = (
-                fs.FileSystem.from_uri(uri.replace("s3a://", "s3://")) for uri in (source_uri, target_uri)
-            )
+            (source, source_root), (sink, sink_root) = map(fs.FileSystem.from_uri, uris)
             for batch in batches:
                 for group in (groups[number] for number in batch["id"].to_pylist()):
                     files = source.get_file_info(fs.FileSelector(f"{source_root}/{group}"))

@@ -13,7 +13,9 @@ from tallywright import cli
 from tallywright.plans import exports
 from tallywright.plans.builds import ATTENDANCE, DIAGNOSIS, DOMAINS
 from tallywright.plans.refresh import RefreshBlocked, refresh
+from tallywright.sources.files import Folder
 from tallywright.sources.releases import NothingPublished, Releases
+from tallywright.sources.single_files import UnreachableStore, write_one_csv_each
 from tests.builders import SCHOOL_DAYS, frame, values
 from tests.clean_delivery import deliver
 
@@ -97,6 +99,13 @@ def test_a_week_sorted_by_many_tasks_becomes_one_file_with_one_header(spark, tmp
     assert exports.read_exception_files(spark, f"{tmp_path}/none").isEmpty()
 
 
+def test_a_store_that_only_spark_can_open_is_refused_before_any_row_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", lambda folder: f"unheard-of://store{folder.location}")
+    unreadable = spark.range(1).selectExpr("id AS week", "string(raise_error('read')) AS detail")
+    with pytest.raises(UnreachableStore, match="unheard-of"):
+        write_one_csv_each(unreadable, "week", [], f"{tmp_path}/out", "week.csv")
+
+
 def test_a_blocked_build_keeps_its_tables_but_not_the_readers(spark, tmp_path):
     def build(delivery):
         assert cli.main(["load", "attendance", "--input", f"{delivery}/attendance", "--output", f"{tmp_path}/dw"]) == 0
