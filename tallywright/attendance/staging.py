@@ -68,11 +68,12 @@ def school_days(calendar_list: DataFrame) -> DataFrame:
     return days.where("is_school_day AND attendance_date IS NOT NULL")
 
 
-def clean_marks(attendance: DataFrame) -> DataFrame:
-    """The raw attendance rows with standard codes and typed dates. The input may be a stream."""
+def clean_marks(attendance: DataFrame, *carried: str) -> DataFrame:
+    """The raw attendance rows, or a stream of them, with standard codes, typed dates and any ``carried`` columns."""
     typed = SOURCES["attendance_daily"].typed
     return project(
         attendance,
+        *carried,
         "student_id",
         school_code=upper_code("school_code"),
         attendance_date=typed("attendance_date"),

@@ -15,12 +15,15 @@ from tallywright.incremental.diagnosis import merge_visits
 from tallywright.incremental.merged import MergedTable
 from tallywright.plans import loading
 from tallywright.plans.builds import DOMAINS, build_and_publish, build_report
+from tallywright.plans.quarantine import quarantine_and_publish, quarantine_report
+from tallywright.plans.reclassification import reclassify
 from tallywright.plans.refresh import RefreshBlocked, refresh
+from tallywright.plans.restatements import SUMMARIES, compare_releases
 from tallywright.session import get_session
 from tallywright.settings import Settings
 from tallywright.sources.csv_files import BadExtract
 from tallywright.sources.raw import MissingSource, RawTables
-from tallywright.sources.releases import Releases
+from tallywright.sources.releases import NothingPublished, Releases
 from tallywright.sources.scratch import materialize, scratch_location
 from tallywright.streaming import attendance, cafe, flu, registers
 from tallywright.streaming.feeds import read_feed
@@ -52,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return DONE
     try:
         return arguments.run(SparkSession.getActiveSession() or get_session(), arguments) or DONE
-    except (BadExtract, MissingSource) as problem:
+    except (BadExtract, MissingSource, NothingPublished) as problem:
         log.error("%s", problem)
         return BAD_INPUT
 
@@ -98,6 +101,25 @@ def _build(spark: SparkSession, arguments: Arguments) -> int:
     return DONE if built.passed else BLOCKED
 
 
+def _quarantine(spark: SparkSession, arguments: Arguments) -> int:
+    """Set aside the attendance rows that block publishing, then build, test and publish the rest."""
+    domain = arguments.settings.domain("attendance")
+    run = quarantine_and_publish(_raw(spark, arguments, domain.name), arguments.output, domain)
+    _show(quarantine_report(spark, run))
+    return DONE if run.published else BLOCKED
+
+
+def _reclassify(spark: SparkSession, arguments: Arguments) -> None:
+    """Write journal entries for revenue booked under the wrong store or department, and reconcile again."""
+    _show(reclassify(arguments.settings.retail_tables(_raw(spark, arguments, "retail")), arguments.output))
+
+
+def _diff(spark: SparkSession, arguments: Arguments) -> None:
+    """Compare the summary marts of two releases, value by value."""
+    differences = compare_releases(spark, arguments.old, arguments.new, arguments.output, arguments.marts)
+    _show(differences.groupBy("table_name", "change", "column_name").count().orderBy("table_name", "change"))
+
+
 def _refresh(spark: SparkSession, arguments: Arguments) -> int:
     """Build and test the domains, then export and publish all of them or none."""
     domains = [arguments.settings.domain(name) for name in arguments.domains]
@@ -181,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     command("load-lists", _load_lists)
     command("surveillance", _surveillance)
     command("build", _build, configurable=True).add_argument("domain", choices=DOMAINS)
+    command("quarantine", _quarantine, configurable=True)
+    command("reclassify", _reclassify, configurable=True)
 
     options = command("refresh", _refresh, configurable=True)
     options.add_argument("--domains", nargs="+", choices=DOMAINS, default=list(DOMAINS))
@@ -196,6 +220,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--interval", help="such as '5 minutes'; without it, work off what has arrived and stop")
     options.add_argument("--baseline-year", type=int, default=2025, help="the off-season behind the flu baselines")
 
+    options = commands.add_parser("diff", help=_diff.__doc__, description=_diff.__doc__)
+    options.set_defaults(run=_diff)
+    for release in ("--old", "--new"):
+        options.add_argument(release, required=True, help="an output folder, or a manifest under its releases/")
+    options.add_argument("--marts", nargs="+", choices=SUMMARIES, default=list(SUMMARIES))
+    options.add_argument("--output", required=True, help="where to write")
+
     options = commands.add_parser("superseded", help=_superseded.__doc__)
     options.set_defaults(run=_superseded)
     options.add_argument("location")

@@ -4,7 +4,8 @@ Each ``sql/<name>.sql`` beside a query's code is one SELECT over the raw tables
 name. It favours the obvious formulation (all pairs, whole-table windows) over one that scales. A file named
 ``<query>_figures.sql`` states only the columns of its query that are not free wording or estimates.
 
-``@money(column)`` and the like stand for the expressions below.
+``@money(column)`` and the like stand for the expressions below. ``FROM name[table := other]`` is the file ``name``
+evaluated with other rows in place of a raw table.
 """
 
 import re
@@ -44,7 +45,8 @@ _SHORTHANDS = {
 }
 
 _SHORTHAND = re.compile(r"@(\w+)\(")
-_TABLE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_TABLE = re.compile(r"\b(?:FROM|JOIN)\s+(\w++)(?!\[)")
+_ON_OTHER_ROWS = re.compile(r"(\w+)\[(\w+ := .*?)\]")
 
 
 def read_selects(*more_folders: Path) -> dict[str, str]:
@@ -61,9 +63,12 @@ def statements(*more_folders: Path) -> dict[str, str]:
         direct = dict.fromkeys(table for table in _TABLE.findall(selects[name]) if table in selects)
         return list(dict.fromkeys([*(needed for table in direct for needed in needs(table)), name]))
 
-    def statement(name: str) -> str:
-        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{selects[step]})" for step in needs(name))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+    def statement(name: str, replacements: str = "") -> str:
+        steps = [f"{table} AS (FROM {other})" for table, other in re.findall(r"(\w+) := (\w+)", replacements)]
+        for step in needs(name):
+            select = _ON_OTHER_ROWS.sub(lambda use: f"({statement(*use.groups())})", selects[step])
+            steps.append(f"{step} AS MATERIALIZED (\n{select})")
+        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in selects}
 

@@ -10,25 +10,25 @@ from tallywright.operators.frames import project, summarize
 from tallywright.operators.statuses import IS_VALID
 from tallywright.sources.scratch import briefly_stored
 
-_KEY = ("student_id", "attendance_date")
+STUDENT_DAY = ("student_id", "attendance_date")
 _MARK = ("school_code", "attendance_status", "absence_type", "extract_ts")
 
 # The latest sending wins. The rest of the order only makes the choice independent of how rows arrive.
-_PRECEDENCE = ("TIMESTAMP_NTZ '1970-01-01' - extract_ts", "attendance_status", "absence_type", "school_code")
+MARK_PRECEDENCE = ("TIMESTAMP_NTZ '1970-01-01' - extract_ts", "attendance_status", "absence_type", "school_code")
 
 
 def _current_marks(marks: DataFrame) -> DataFrame:
     chosen = summarize(
         marks,
-        _KEY,
-        mark=earliest(f"struct({', '.join(_MARK)})", _PRECEDENCE),
+        STUDENT_DAY,
+        mark=earliest(f"struct({', '.join(_MARK)})", MARK_PRECEDENCE),
         first_extract_ts="min(first_extract_ts)",
     )
-    return chosen.selectExpr(*_KEY, "mark.*", "first_extract_ts")
+    return chosen.selectExpr(*STUDENT_DAY, "mark.*", "first_extract_ts")
 
 
 _RULE = MergeRule(
-    changes=lambda rows: project(rows.where(IS_VALID), *_KEY, *_MARK, first_extract_ts="extract_ts"),
+    changes=lambda rows: project(rows.where(IS_VALID), *STUDENT_DAY, *_MARK, first_extract_ts="extract_ts"),
     combine=_current_marks,
     partition=by_month("attendance_date"),
     logs={"rejected": lambda rows: rows.where(f"NOT {IS_VALID}")},

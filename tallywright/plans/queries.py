@@ -4,6 +4,7 @@ Each job writes under ``output_dir``. Without one it makes a trial run in scratc
 """
 
 from collections.abc import Callable
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -13,9 +14,13 @@ from tallywright.attendance.tables import Attendance
 from tallywright.diagnosis.tables import Diagnosis
 from tallywright.plans import exports
 from tallywright.plans.builds import ATTENDANCE, DIAGNOSIS, RETAIL, Domain, build_and_publish, build_report
+from tallywright.plans.quarantine import quarantine_and_publish, quarantine_report
+from tallywright.plans.reclassification import reclassify
 from tallywright.plans.refresh import RefreshBlocked, build_domains, refresh
+from tallywright.plans.restatements import compare_releases, publish_summaries
 from tallywright.retail.explanations import Wording
 from tallywright.retail.tables import Retail
+from tallywright.session import in_parallel
 from tallywright.sources.raw import RawTables
 from tallywright.sources.releases import Releases
 from tallywright.sources.scratch import scratch_location
@@ -50,6 +55,27 @@ def retail_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _build(RETAIL, spark, data_dir, output_dir)
 
 
+def attendance_quarantine_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set aside the rows that block the attendance build, publish the rest if it passes, and count each outcome."""
+    raw = RawTables.from_parquet(spark, data_dir)
+    return quarantine_report(spark, quarantine_and_publish(raw, output_dir or scratch_location(spark, "quarantine")))
+
+
+def ledger_reclass_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the entries that move revenue to the right store or department, and show what they clear."""
+    return reclassify(Retail.read(spark, data_dir), output_dir or scratch_location(spark, "reclassification"))
+
+
+def release_diff(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = date(2026, 3, 1)
+) -> DataFrame:
+    """Every figure of the summary marts that rows sent since a day have added, removed or restated."""
+    raw, output_dir = RawTables.from_parquet(spark, data_dir), output_dir or scratch_location(spark, "releases")
+    releases = {f"{output_dir}/old": since, f"{output_dir}/new": None}
+    in_parallel(spark, lambda location: publish_summaries(raw, location, releases[location]), releases)
+    return compare_releases(spark, *releases, f"{output_dir}/diff")
+
+
 def attendance_dashboard_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the attendance dashboard's datasets and read back its school-day totals."""
     locations = _export(exports.export_dashboard, Attendance.read(spark, data_dir), output_dir)

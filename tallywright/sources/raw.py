@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import suppress
+from copy import copy
 from functools import cache
 
 from pyspark.errors import AnalysisException
@@ -102,6 +103,12 @@ class RawTables:
             self._tables[name] = self._find(name)
         return self._tables[name]
 
+    def replacing(self, **tables: DataFrame) -> "RawTables":
+        """The same delivery with other rows in some of its tables."""
+        changed = copy(self)
+        changed._tables = self._tables | tables
+        return changed
+
     def require(self, names: Collection[str]) -> None:
         """Refuse a delivery in which any file of these tables lacks a needed column, naming all that is missing."""
 
