@@ -4,11 +4,11 @@ Real embeddings share directions, so their own signs would put most of them into
 coded by its residual from the nearest of some centroids. It is also a guest of any earlier centroid whose region begins
 within *reach*, the distance at which vectors link, so every close pair has exactly one region where one is at home.
 
-Close vectors with a residual of length ``r`` lie at most ``asin(reach / r)`` apart as seen from the centroid. That gives
-each vector the number of tables that it needs for the promised miss probability. Those in the *core*, where that number
-would be too high, share one cell as well.
+Close vectors with a residual of length ``r`` lie at most ``asin(reach / r)`` apart as seen from the centroid. That
+gives each vector the number of tables that it needs for the promised miss probability. Those in the *core*, where that
+number would be too high, share one cell as well.
 
-The sample chooses centroids, key lengths and cores by the cell loads that it predicts. It decides the cost, never recall.
+The sample chooses centroids, key lengths and cores by the cell loads that it predicts. It decides cost, never recall.
 """
 
 import math

@@ -3,7 +3,8 @@
 A node is a page, a block element, or a run of text between block boundaries. Inline markup dissolves into its run, and
 lends the run its names only if none of the run's text lies outside named elements, so a sentence is never taken apart.
 Scripts, styles, comments, controls and hidden elements leave no text. Broken markup is read as browsers would, near
-enough: unclosed elements end with their parent, stray end tags are ignored, and time is linear in the length of the page.
+enough: unclosed elements end with their parent, stray end tags are ignored, and time is linear in the length of the
+page.
 """
 
 import re

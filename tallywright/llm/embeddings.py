@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed by exact cosines.
 
 Equal vectors become one node with a count. A node's code is that of its residual from a centroid, stored with its
-correction factors and the residual's length. Samples of the code bits put the nodes into the cells of several tables (see
-:mod:`tallywright.llm.code_tables`), and a crowded cell is cut into tiles of bounded size. The tiles are visited twice:
+correction factors and the residual's length. Samples of the code bits put the nodes into the cells of several tables
+(see :mod:`tallywright.llm.code_tables`), and a crowded cell is cut into tiles of bounded size. The tiles are visited
+twice:
 
 1. With codes alone. A pair is ruled out when the upper confidence bound of its estimate is below the threshold, or
    when an earlier table has had it.
@@ -30,7 +31,9 @@ from tallywright.sources.scratch import distill, materialize
 
 CELL = ["dimensions", "region", "layer", "cell"]
 TILE = [*CELL, "low_block", "high_block"]
-CODE_FIELDS = "node long, dimensions int, region int, is_guest boolean, code binary, factors array<float>, cells array<long>"
+CODE_FIELDS = (
+    "node long, dimensions int, region int, is_guest boolean, code binary, factors array<float>, cells array<long>"
+)
 ROWS_PER_STEP = 512
 VALUES_PER_STEP = 1 << 20
 
@@ -117,7 +120,8 @@ class CodeIndex:
         if layer and len(left):
             involved = np.flatnonzero(np.bincount(np.append(left, right)))
             pairs = np.searchsorted(involved, [left, right])
-            for earlier in self.cells(bits[involved], lengths[involved], self.atlases[dimensions].regions[region], layer - 1):
+            own_region = self.atlases[dimensions].regions[region]
+            for earlier in self.cells(bits[involved], lengths[involved], own_region, layer - 1):
                 one, other = earlier[pairs]
                 if not (pairs := pairs[:, (one != other) | (one < 0)]).size:
                     break
@@ -156,7 +160,8 @@ def coded_tiles(nodes: DataFrame, index: CodeIndex) -> DataFrame:
     schema = arrow_schema(CODE_FIELDS)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in (batch[first:][:ROWS_PER_STEP] for batch in batches for first in range(0, len(batch), ROWS_PER_STEP)):
+        steps = (batch.slice(at, ROWS_PER_STEP) for batch in batches for at in range(0, len(batch), ROWS_PER_STEP))
+        for step in steps:
             for dimensions in step["dimensions"].unique():
                 alike = step.filter(pc.equal(step["dimensions"], dimensions))
                 for columns in index.coded(alike["node"].to_numpy(), from_rows(alike["embedding"])):

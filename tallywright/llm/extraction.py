@@ -1,6 +1,6 @@
 """The main text of web pages, chosen by gradient-boosted trees over the nodes of their block structure.
 
-1. Learned token weights turn each node's classes, ids and opening words into evidence for roles such as advert or thread.
+1. Learned token weights turn a node's classes, ids and opening words into evidence for roles such as advert or thread.
 2. A first set of trees weighs that evidence against the node's density, tags, siblings and surroundings, and says
    whether the node holds main text *if its parent does*. No name decides anything by itself.
 3. A second set sees those verdicts along the node's whole path and across its page, and gives the node's log odds.
@@ -68,7 +68,8 @@ def main_texts(pages: list[str], model: Extractor) -> list[str]:
     view = NodeView(forest := dom.Forest(pages), model.names)
     log_odds = np.zeros(len(forest.parents))
     log_odds[view.undecided] = model.overall.log_odds(_verdict_features(view, view.features(), model.given_parent))
-    kept = (decode(forest.parents, log_odds[forest.nearest(view.undecided)] * (view.chars > 0)) & (forest.chars > 0)).tolist()
+    log_odds = log_odds[forest.nearest(view.undecided)] * (view.chars > 0)
+    kept = (decode(forest.parents, log_odds) & (forest.chars > 0)).tolist()
     return [" ".join(compress(forest.texts[first:end], kept[first:end])) for first, end in pairwise(forest.bounds)]
 
 

@@ -1,4 +1,4 @@
-"""A KD-tree over integer points, searched best first for the largest inner products (Bentley, 1975; Ram and Gray, 2012).
+"""A KD-tree over integer points (Bentley, 1975), searched best first for the largest inner products.
 
 Nodes are in heap order: node ``i`` has the children ``2i`` and ``2i + 1``. Many queries walk the tree side by side.
 In each step every query takes its own most promising node, so the arithmetic is a few matrix operations per step.

@@ -96,7 +96,8 @@ def _labelled_backwards(model: LanguageModel, texts: list[str]) -> Iterator[tupl
         checkpoints.append(sweep(read(start, end)[1], transitions, checkpoints[-1])[:, -1].copy())
     for end, start in pairwise(reversed(cuts)):
         chain, emissions = read(start, end)
-        ahead, behind = sweep(emissions, transitions, checkpoints.pop()), sweep_back(emissions, transitions, behind[:, 0])
+        ahead = sweep(emissions, transitions, checkpoints.pop())
+        behind = sweep_back(emissions, transitions, behind[:, 0])
         joint = ahead[:, :-1] * emissions * behind[:, 1:]
         yield start, chain.words, normalised(joint[:-1].take(chain.places - 1, axis=1))
 

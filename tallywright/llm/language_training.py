@@ -1,7 +1,7 @@
 """Fitting the conditional random field over languages, with all counts and gradients summed by Spark.
 
-One label per document is enough. Every sampled text is cut, from its first word to its last, into passages, and passages
-of different texts are chained into code-switched sequences in which the language of each word is known.
+One label per document is enough. Every sampled text is cut, from its first word to its last, into passages, and
+passages of different texts are chained into code-switched sequences in which the language of each word is known.
 
 The weights start where smoothed feature and transition counts put them. AdaGrad then raises the conditional likelihood,
 with one Spark job for each step. The driver holds the parameters and never sees a text.
@@ -43,12 +43,12 @@ Contribution = Callable[[LanguageModel, WordChain, np.ndarray], tuple[np.ndarray
 
 
 def fit_language_model(documents: DataFrame, sample_rows: int = 6000, steps: int = 4) -> LanguageModel:
-    """Learn from the whole ``text`` and the ``lang`` of at most ``sample_rows`` rows, shared equally among the languages.
+    """Learn from the whole ``text`` and the ``lang`` of at most ``sample_rows`` rows, as many for each language.
 
     Each of the ``steps`` takes another part of that sample. Rows without a label or a text are ignored, and with no
     other rows the model knows no language. There may be any number of languages; the model takes 260 KB for each.
     """
-    with briefly_distilled(documents.sparkSession, "language-sample", lambda: _sample(documents, sample_rows)) as sample:
+    with briefly_distilled(documents.sparkSession, "sample", lambda: _sample(documents, sample_rows)) as sample:
         sizes = dict(summarize(sample, ["lang"], chars="sum(length(text))").collect())
         model = LanguageModel.blank(sorted(sizes), Lexicon(np.empty(0, np.uint64), np.empty(0, np.int32)))
         if not sizes:
@@ -111,7 +111,7 @@ def _learn_lexicon(sample: DataFrame, model: LanguageModel, n_chars: int) -> Lex
 
 
 def _summed(sample: DataFrame, model: LanguageModel, contribution: Contribution) -> LanguageModel:
-    """A model whose parameters are sums over the sample, of amounts for each word's features and for the transitions."""
+    """A model whose parameters are the contributions of all words and transitions of the sample, added up."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = LanguageModel.blank(model.languages, model.lexicon)

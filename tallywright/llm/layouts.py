@@ -5,6 +5,7 @@ written in one letter and everything else in another. As on real sites, names mi
 furniture also turn up on the article, as its state or its topic, and furniture often has no name at all.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from random import Random
 from string import ascii_lowercase
@@ -30,9 +31,12 @@ NAMES = {
 PREFIXES = "bottom global inline js left main page post primary reader right site top user".split()
 SUFFIXES = "area bar block body box container content inner item list panel section slot text unit wrap wrapper".split()
 # Names that say nothing about a part, and the shapes of those that describe a state or a topic.
-NEUTRAL_NAMES = "active block box card clearfix col container flex grid inner page row section wide wrap wrapper".split()
+NEUTRAL_NAMES = """
+    active area block box card clearfix col container flex grid inner item js left list page panel primary right row
+    section site top wide wrap wrapper
+""".split()
 STATES = "has-{} no-{} with-{} without-{} tag-{} category-{} {}-open {}-closed {}-enabled {}-free {}-active".split()
-PARAGRAPH_NAMES = "dropcap intro lead locked members-only note paragraph paywall premium subscriber-only summary".split()
+PARAGRAPH_NAMES = "dropcap intro lead locked members-only note para paragraph paywall premium subscriber-only".split()
 # The names of furniture that are everyday words too, and so occur in the ids that sections take from their headings.
 TOPICS = """
     advertising alert consent cookie cookies copyright dialog discussion feedback header legal links login menu modal
@@ -40,8 +44,8 @@ TOPICS = """
 """.split()
 # What furniture says of itself, in English, German, French and Spanish.
 OPENINGS = {
-    roles.THREAD: """3 comments, Comments, 1 comment, Reader comments, User comments, Replies, 2 responses, Leave a reply,
-        Leave a comment, Join the discussion, Kommentare, Leserkommentare, Commentaires, Comentarios""",
+    roles.THREAD: """3 comments, Comments, 1 comment, Reader comments, User comments, Replies, 2 responses,
+        Leave a reply, Leave a comment, Join the discussion, Kommentare, Leserkommentare, Commentaires, Comentarios""",
     roles.SIDEBAR: """Related articles, Related posts, Related stories, Most read, Read next, You may also like,
         More stories, Ähnliche Artikel, Articles similaires, Artículos relacionados""",
     roles.ADVERT: """Advertisement, Advertisement, Ad, Advert, Sponsored, Sponsored content, Sponsored links,
@@ -51,6 +55,7 @@ OPENINGS = {
     roles.TOOLS: "Share, Share this, Share this article, Follow us, Back to top, Teilen, Partager, Compartir",
     roles.FOOTER: "©, ©, All rights reserved, Alle Rechte vorbehalten, Tous droits réservés, Todos los derechos",
 }
+_PARAGRAPH = re.compile(f"^<p>({MAIN_LETTER}.*)</p>$")
 
 
 def labelled_layouts(count: int, seed: int = 0) -> list[str]:
@@ -84,7 +89,7 @@ class _Namer:
         return "-".join(words)
 
     def neutral(self) -> str:
-        words = self.random.choices([*NEUTRAL_NAMES, *[self.invented()] * 8], k=self.random.choice((1, 1, 2)))
+        words = self.random.choices([*NEUTRAL_NAMES, *[self.invented()] * 8], k=1 + self.chance(0.35))
         return "-".join(words)
 
     def state(self) -> str:
@@ -123,7 +128,8 @@ class _Layout(_Namer):
         article = self.maybe(0.96, self.article)
         if article.startswith("<article") and "<h1>" in article:
             article += self.maybe(0.25, self.teasers) + self.maybe(0.15, self.nested_comments)
-        columns = [article + self.maybe(0.45, self.comments), self.maybe(0.6, self.sidebar), self.maybe(0.1, self.advert)]
+        article += self.maybe(0.45, self.comments)
+        columns = [article, self.maybe(0.6, self.sidebar), self.maybe(0.1, self.advert)]
         self.random.shuffle(columns)
         frames = ["{}{}{}"] * 4 + ["<main>{}{}{}</main>", "<table><tr><td>{}<td>{}<td>{}</table>"]
         frames.append(f'<div id="{self.random.choice(("main", "content", "page-body"))}">{{}}{{}}{{}}</div>')
@@ -151,15 +157,17 @@ class _Layout(_Namer):
         ending = [(0.1, self.marked.tools), (0.1, self.marked.footer), (0.15, self.marked.comments)]
         ending = "".join(self.maybe(*part) for part in [*ending, (0.2 * (style == "elements"), self.nested_comments)])
         byline = self.maybe(0.08, lambda: self.article_header(self.marked.style(), self.aside_text("plain", 10)))
-        return self.part(style, "article", roles.ARTICLE, byline + headline + text + ending, self.maybe(0.3, self.states))
+        content = byline + headline + text + ending
+        return self.part(style, "article", roles.ARTICLE, content, self.maybe(0.3, self.states))
 
     def article_header(self, style: str, content: str) -> str:
         name = self.random.choice(("article", "entry", "post", "story"))
         return f"<header>{content}</header>" if style == "elements" else f'<div class="{name}-header">{content}</div>'
 
     def headline(self) -> str:
-        tag = "h1" if self.chance(0.8) else "h2"
-        return f"<{tag}>{self.words(MAIN_LETTER, 1, 14)}</{tag}>"
+        named = f'class="{self.random.choice(("article", "entry", "post", "story"))}-title"'
+        (opening,) = self.random.choices(("h1", "h2", f"h1 {named}", f"div {named}"), (13, 4, 2, 1))
+        return f"<{opening}>{self.words(MAIN_LETTER, 1, 14)}</{opening.split()[0]}>"
 
     def body(self, style: str) -> str:
         longest, marked = self.random.choice((30, 80, 250)), self.marked
@@ -174,19 +182,21 @@ class _Layout(_Namer):
         self.random.shuffle(blocks)
 
         first = self.random.randrange(min(len(blocks), 3))
-        if self.chance(0.2):
-            named = f'<p class="{self.random.choice((self.paragraph, self.paragraph, self.state, self.neutral))()}">'
-            blocks[first:] = [named + block[3:] if block.startswith(f"<p>{MAIN_LETTER}") else block for block in blocks[first:]]
+        if self.chance(0.3):
+            name = self.random.choice((self.paragraph, self.paragraph, self.state, self.neutral))()
+            tag = "div" if style != "plain" and self.chance(0.4) else "p"
+            blocks[first:] = [_PARAGRAPH.sub(rf'<{tag} class="{name}">\1</{tag}>', block) for block in blocks[first:]]
         if self.chance(0.12 if style == "plain" else 0.45):
             size, rest = self.size(1, 6), blocks[first:]
             blocks[first:] = [self.section("".join(rest[at : at + size])) for at in range(0, len(rest), size)]
-        return "".join(blocks)
+        return self.maybe(0.04, lambda: f"<p>{self.opening(roles.THREAD)}</p>") + "".join(blocks)
 
     def section(self, content: str) -> str:
         if MAIN_LETTER not in content or self.chance(0.2):
             return content
         tag, heading = self.random.choice(("section", "div")), f"<h2>{self.words(MAIN_LETTER, 1, 6)}</h2>"
-        names = [f' id="{self.topic()}"'] * 3 + ["", f' class="{self.neutral()}"', f' class="{self.paragraph()}"']
+        classes = self.neutral(), self.paragraph(), self.telling(roles.ARTICLE), ""
+        names = [f' id="{self.topic()}"'] * 3 + [f' class="{name}"' for name in classes]
         if self.chance(0.5):
             return f"<{tag}{self.random.choice(names)}>{content}</{tag}>"
         return f"<{tag}{self.random.choice([*names, f' class={self.topic()}'])}>{heading}{content}</{tag}>"
@@ -195,10 +205,14 @@ class _Layout(_Namer):
         def text(most: int, fewest: int = 1) -> str:
             return self.words(MAIN_LETTER, fewest, most)
 
+        def table_row() -> str:
+            return f"<tr><td>{text(4)}<td class={self.topic()}>{text(9)}"
+
         shapes = {
             lambda: f"<p>{text(longest)}</p>": 5,
             lambda: f"<p>{text(longest, 12)}</p>": 10,
             lambda: f"<p>{text(60)} <a>{text(6)}</a> {text(60)}</p>": 3,
+            lambda: f"<p>{self.opening(self.random.choice((roles.FOOTER, roles.NOTICE)))}. {text(40)}</p>": 0.6,
             lambda: f"<h2>{text(8)}</h2>": 1,
             lambda: f'<h3 id="{self.topic()}">{text(8)}</h3>': 0.4,
             lambda: f"<ul>{self.some(lambda: f'<li>{text(25)}', 1, 5)}</ul>": 1,
@@ -207,7 +221,7 @@ class _Layout(_Namer):
             lambda: f"<figure><img><figcaption>{text(20)}</figcaption></figure>": 0.5,
             lambda: f"<div>{text(longest, 3)}</div>": 1,
             lambda: f" {text(longest)} ": 1,
-            lambda: f"<table>{self.some(lambda: f'<tr><td>{text(4)}<td class={self.topic()}>{text(9)}', 1, 3)}</table>": 0.5,
+            lambda: f"<table>{self.some(table_row, 1, 3)}</table>": 0.5,
             lambda: f"<p><span class={self.topic()}>{text(20)}</span></p>": 0.2,
             lambda: f"<p><a>{text(10)}</a></p>": 0.4,
         }
@@ -217,30 +231,35 @@ class _Layout(_Namer):
         return self.part(self.style(), "nav", roles.MENU, self.links())
 
     def links(self) -> str:
-        item, frame = self.random.choice((("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "{}"), ("<a>{}</a> ", "{}")))
+        shapes = ("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "{}"), ("<a>{}</a> ", "{}")
+        item, frame = self.random.choice(shapes)
         longest = self.random.choice((1, 3, 10))
         return frame.format(self.some(lambda: item.format(self.words(OTHER_LETTER, 1, longest)), 2, 8))
 
     def header(self) -> str:
         tag, style = self.random.choice(("h1", "div", "p")), self.style()
-        content = f"<{tag}>{self.words(OTHER_LETTER, 1, 8)}</{tag}>" + self.maybe(0.2, lambda: self.aside_text(style, 10))
+        content = f"<{tag}>{self.words(OTHER_LETTER, 1, 8)}</{tag}>"
+        content += self.maybe(0.2, lambda: self.aside_text(style, 10))
         return self.part(style, "header", roles.HEADER, content + self.maybe(0.4, self.menu))
 
     def footer(self) -> str:
         style = self.style()
-        return self.part(style, "footer", roles.FOOTER, self.aside_text(style, 25, roles.FOOTER) + self.maybe(0.3, self.menu))
+        content = self.aside_text(style, 25, roles.FOOTER) + self.maybe(0.3, self.menu)
+        return self.part(style, "footer", roles.FOOTER, content)
 
     def sidebar(self) -> str:
         style = self.style()
         heading = self.maybe(0.6, lambda: self.heading(roles.SIDEBAR if self.chance(0.3) else None))
-        content = heading + (self.maybe(0.7, lambda: self.aside_text(style, 30)) + self.maybe(0.7, self.links) or self.links())
+        entries = self.maybe(0.7, lambda: self.aside_text(style, 30)) + self.maybe(0.7, self.links)
+        content = heading + (entries or self.links())
         if style != "plain" and self.chance(0.2):
             content += self.part(style, "article", roles.ARTICLE, self.aside_text(style, 20))
         return self.part(style, "aside", roles.SIDEBAR, content)
 
     def comments(self) -> str:
         style, captioned = self.style(), self.chance(0.4)
-        shapes = ["<div><div><a>{}</a></div>{}</div>", "<div><b>{}</b> {}</div>", "<div><h4>{}</h4>{}<a>χχχχχ</a></div>"]
+        shapes = ["<div><div><a>{}</a></div>{}</div>", "<div><b>{}</b> {}</div>"]
+        shapes.append("<div><h4>{}</h4>{}<a>Reply</a></div>")
         if style != "plain" or captioned:
             shapes += ["<article>{} {}</article>", "<li>{} {}</li>", "<p>{1}</p>", "<div>{1}</div>"]
         named_items = f'<div class="{self.telling(roles.THREAD)}">{self.random.choice(("{1}", "<b>{}</b>{}"))}</div>'
@@ -255,7 +274,8 @@ class _Layout(_Namer):
         thread = self.some(comment, 1, 10)
         if captioned:
             thread = self.heading(roles.THREAD) + thread
-            return thread if self.chance(0.15) else self.part(self.random.choice((style, "plain")), "", roles.THREAD, thread)
+            style = self.random.choice((style, "plain"))
+            return thread if self.chance(0.15) else self.part(style, "", roles.THREAD, thread)
         if shape == named_items and self.chance(0.5):
             return self.wrapped(thread)
         return self.part(style, "", roles.THREAD, self.maybe(0.3, self.heading) + thread + self.maybe(0.2, self.form))
@@ -283,7 +303,8 @@ class _Layout(_Namer):
     def advert(self) -> str:
         style = self.style()
         content = f"<a>{self.words(OTHER_LETTER, 2, 15)}</a>" if self.chance(0.25) else self.aside_text(style, 20)
-        return self.part(style, self.random.choice(("aside", "", "")), roles.ADVERT, self.maybe(0.15, self.label) + content)
+        element = self.random.choice(("aside", "", ""))
+        return self.part(style, element, roles.ADVERT, self.maybe(0.15, self.label) + content)
 
     def tools(self) -> str:
         content = self.random.choice((self.links, self.links, self.form, lambda: self.words(OTHER_LETTER, 1, 12)))()
@@ -323,11 +344,14 @@ class _Layout(_Namer):
     def part(self, style: str, element: str, role: int, content: str, further: str = "") -> str:
         """A part under its own element, if there is one and the site uses it, or else under a telling name or none."""
         by_element = style == "elements" and element
-        tags = ["div"] * 5 + ["section"] + ["p", "span"] * ("<" not in content and role not in (roles.ARTICLE, roles.THREAD))
+        is_phrase = "<" not in content and role not in (roles.ARTICLE, roles.THREAD)
+        tags = ["div"] * 6 + ["section", "td"] + ["p", "span"] * is_phrase
         tag = element if by_element else "div" if style == "plain" else self.random.choice(tags)
         named = self.chance(0.3) if by_element else style != "plain"
         names = f"{self.telling(role) if named else ''} {further} {self.maybe(0.2, self.neutral)}".strip()
         whole = f'<{tag} class="{names}">{content}</{tag}>' if names else f"<{tag}>{content}</{tag}>"
+        if tag == "td":
+            return f"<table><tr>{whole}</table>"
         return f"<div>{whole}</div>" if tag == "span" or self.chance(0.05) else whole
 
     def wrapped(self, content: str) -> str:

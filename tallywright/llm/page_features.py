@@ -1,4 +1,6 @@
-"""What the extractor's trees see of each node. All sums are of integers, so no page depends on its neighbours in a batch."""
+"""What the extractor's trees see of each node. Sums are of integers, so no page depends on the others in its batch."""
+
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
@@ -47,7 +49,7 @@ class NodeView:
         screened = np.bincount(self._screens, values, len(values)).astype(np.int64) * self.suspect
         return self.forest.subtree_sums(values - screened) + screened
 
-    def _densities(self) -> map:
+    def _densities(self) -> Iterable[np.ndarray]:
         forest, parents = self.forest, self.forest.parents
         runs = forest.subtree_sums(forest.chars > 0)
         links = forest.subtree_sums(forest.link_chars) / self.size
@@ -59,7 +61,7 @@ class NodeView:
         place = [forest.path_sums(self.undecided.astype(int)), (before - before[self.roots]) / self.size[self.roots]]
         return map(self._column, [*own, *place, share, share[parents], links[parents], self.chars / self.size[parents]])
 
-    def _names(self) -> map:
+    def _names(self) -> Iterable[np.ndarray]:
         forest, nodes = self.forest, np.arange(len(self.chars))
         first_runs = np.minimum.accumulate(np.where(forest.chars > 0, nodes, nodes[-1])[::-1])[::-1]
         own = [self._over_chain(role) for role in self.named]
@@ -75,27 +77,29 @@ class NodeView:
         after_caption, _ = forest.sibling_sums(announced[first_runs] * forest.having(dom.HEADING_TAG))
         return map(self._column, [*own, furniture, *above, below, *captions, after_caption])
 
-    def _tags(self) -> map:
+    def _tags(self) -> Iterable[np.ndarray]:
         forest = self.forest
         own = {cue: self._over_chain(forest.having(cue)) for cue in dom.CUES[1:-1]}
         parents = self._leaders[forest.parents]
         above = [own[cue][parents] for cue in (dom.ARTICLE_TAG, dom.HEADER_TAG, dom.LIST_TAG, dom.TABLE_TAG)]
         in_article = forest.path_sums((self.named[page_names.ARTICLE] >= LIKELY).astype(int))[forest.parents]
         around = [forest.inherited & cues for cues in (dom.ARTICLE_TAG, dom.MAIN_TAG, dom.PROSE_TAG)]
-        held = [forest.subtree_sums(forest.having(cues)) for cues in (dom.UNREAD | dom.FORM_TAG, dom.HEADLINE_TAG, dom.ARTICLE_TAG)]
+        telling = dom.UNREAD | dom.FORM_TAG, dom.HEADLINE_TAG, dom.ARTICLE_TAG
+        held = [forest.subtree_sums(forest.having(cues)) for cues in telling]
         return map(self._column, [*own.values(), forest.having(dom.TEXT), *above, in_article, *around, *held])
 
-    def _siblings(self) -> map:
+    def _siblings(self) -> Iterable[np.ndarray]:
         forest = self.forest
         looks = np.fromiter(map(_numbering(forest.names).get, forest.names), np.int64) << len(dom.CUES) | forest.cues
-        _, kinds = np.unique(np.unique(looks, return_inverse=True)[1] * len(looks) + forest.parents, return_inverse=True)
-        alike = np.bincount(kinds, self.undecided)[kinds], np.bincount(kinds, self.chars)[kinds] / self.size[forest.parents]
+        _, looks = np.unique(looks, return_inverse=True)
+        _, kinds = np.unique(looks * len(looks) + forest.parents, return_inverse=True)
+        n_alike, chars_alike = (np.bincount(kinds, values)[kinds] for values in (self.undecided, self.chars))
         paragraphs = forest.subtree_sums(self.unlinked) * (forest.having(dom.PROSE_TAG | dom.TEXT) & ~self.suspect)
         titles = forest.having(dom.HEADLINE_TAG | dom.HEADING_TAG) & self.undecided
-        counts = (*forest.sibling_sums(self.undecided), *forest.sibling_sums(paragraphs), forest.sibling_sums(titles)[0])
-        return map(self._column, [*alike, *counts])
+        counts = (count for values in (self.undecided, paragraphs, titles) for count in forest.sibling_sums(values))
+        return map(self._column, [n_alike, chars_alike / self.size[forest.parents], *counts])
 
-    def _surroundings(self) -> list[np.ndarray]:
+    def _surroundings(self) -> Iterable[np.ndarray]:
         """How much text, and how many headlines and articles, are in sight in a node, beside it and elsewhere."""
         forest, worded = self.forest, self.chars > 0
         columns = [self._in_sight(forest.chars) * ~self.suspect / self.size]
@@ -109,14 +113,14 @@ class NodeView:
             earlier, later = forest.sibling_sums(inside * ~self.suspect)
             inside, elsewhere = self._over_chain(inside), forest.path_sums(earlier + later)
             columns += [inside, earlier, later, elsewhere, inside / np.maximum(inside + elsewhere, 1)]
-        return list(map(self._column, columns))
+        return map(self._column, columns)
 
 
-def _numbering(values: list[str]) -> dict[str, int]:
+def _numbering(values: Sequence[str]) -> dict[str, int]:
     return {value: number for number, value in enumerate(dict.fromkeys(values))}
 
 
-def _roles(model: NameModel, labels: list[str], split) -> np.ndarray:
+def _roles(model: NameModel, labels: Sequence[str], split: Callable[[str], list[str]]) -> np.ndarray:
     """For each role and node, the highest probability that any of the names in the node's label gives it."""
     distinct = _numbering(labels)
     names = list(map(split, distinct))

@@ -27,7 +27,7 @@ LEARNING_RATE = 0.8
 PENALTY = 0.02
 
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_TEXT_PARTS = re.compile(r"[^\W\d_]+|©")
+_TEXT_PARTS = re.compile(r"[^\W\d_]+|[©.]")
 
 
 def opening_name(text: str) -> str:

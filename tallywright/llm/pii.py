@@ -9,8 +9,8 @@ addresses and names, and labelers vote on each. Nobody labels anything:
 3. The resulting soft labels train a logistic span classifier, which also learns from a span's words, shape and
    neighbours, and so can decide where labelers have no opinion.
 
-Candidates are small beside their texts. Store the result of :func:`with_candidates`, and fitting and choosing spans both
-work on arrays of numbers, so the corpus is searched once.
+Candidates are small beside their texts. Store the result of :func:`with_candidates`, and fitting and choosing spans
+both work on arrays of numbers, so the corpus is searched once.
 """
 
 import re
@@ -34,7 +34,7 @@ from tallywright.sources.scratch import materialize
 
 KINDS = tuple(LABELERS)
 MOST_LABELERS = max(map(len, LABELERS.values()))
-CANDIDATE_TYPE = "array<struct<kind: int, start: long, end: long, base: boolean, votes: array<int>, features: array<int>>>"
+CANDIDATE_TYPE = "array<struct<kind int, start long, end long, base boolean, votes array<int>, features array<int>>>"
 SPAN_TYPE = "array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>"
 
 # The share of false and of true candidates before any data, and how many candidates all such beliefs are worth.
@@ -180,7 +180,8 @@ def _candidate_lists(texts: list[str]) -> pa.ListArray:
 
 
 def _evidence(described: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return described.field("kind").to_numpy(), from_rows(described.field("votes")), from_rows(described.field("features"))
+    kinds, votes, features = map(described.field, ("kind", "votes", "features"))
+    return kinds.to_numpy(), from_rows(votes), from_rows(features)
 
 
 def _features(candidate: Candidate) -> list[int]:
@@ -206,7 +207,8 @@ def _fit_weights(sample: Sequence[Row], models: dict[str, LabelModel]) -> np.nda
     for number, row in enumerate(sample):
         model = models[KINDS[row.kind]]
         own = slice(len(model.evidence))
-        priors[number], voting[number, own], silent[number, own] = model.prior, model.weigh(row.votes[own]), model.evidence[:, 0]
+        priors[number] = model.prior
+        voting[number, own], silent[number, own] = model.weigh(row.votes[own]), model.evidence[:, 0]
     targets = np.where([row.base for row in sample], 1, sigmoid(priors + voting.sum(axis=1)))
     importance = 1 + np.log([row.n for row in sample])
 

@@ -38,8 +38,8 @@ NOT_NAMES = """
 SHORT_TITLES = "Mr Mrs Ms Mx Dr Dra Prof Rev Mme Mlle Sr Sra Srta".split()
 TITLES = "Miss Sir Doctor Professor Judge Herr Herrn Frau Monsieur Madame Señor Señora".split()
 GREETINGS = "Dear Hello Hi Liebe Lieber Hallo Chère Bonjour Estimado Estimada Hola".split()
-INTRODUCTIONS = "name is|name was|Name:|name:|signed by|Signed,|Name ist|ch heiße|m'appelle|e llamo|nombre es".split("|")
-FAREWELLS = "egards,|incerely,|aithfully,|Grüßen,|ordialement,|tentamente,".split("|")
+INTRODUCTIONS = ["name is", "name was", "name:", "signed by", "Name ist", "heiße", "m'appelle", "llamo", "nombre es"]
+FAREWELLS = "regards, sincerely, faithfully, signed, Grüßen, cordialement, atentamente,".split()
 ANYBODY = "all colleague colleagues customer everyone friend friends madam member reader team there user world".split()
 NAME_PARTICLES = "al bin da de del der di dos du ibn van von".split()
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton protonmail yahoo"
@@ -49,7 +49,7 @@ STREET_OPENINGS = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida|[Pp]laza"
 
 
 class Candidate:
-    """A span of a text, in code points, with its words and neighbours. ``base`` marks one that passes its fixed rule."""
+    """A span of a text, in code points, with its words and neighbours. A ``base`` one passes its fixed rule."""
 
     def __init__(self, kind: str, text: str, start: int, end: int, base: bool = False):
         self.kind, self.start, self.end, self.base = kind, start, end, base
@@ -59,7 +59,7 @@ class Candidate:
 
 
 # What is assumed of a labeler before any data. The rows are false and true candidates; the columns are the votes 0, 1
-# and -1, so that a vote is its own index. Most labelers speak often. A hint or a veto is rare, so that its silence means
+# and -1, so that a vote is its own index. Most labelers speak often. A hint or a veto is rare, so its silence means
 # little, and a giveaway is rare and hardly ever wrong.
 Belief = tuple[tuple[float, float, float], tuple[float, float, float]]
 USUAL: Belief = (0.60, 0.05, 0.35), (0.45, 0.50, 0.05)
@@ -162,10 +162,10 @@ _SPELLED_EMAIL_SIGN = re.compile(r"at(?<=[ \[(]at)[\]) ] ?[\w-]{1,63}+(?: ?[\[(]
 
 _TITLE_CUES = [f"{title} " for title in (*TITLES, *SHORT_TITLES, *(f"{short}." for short in SHORT_TITLES))]
 _ADDRESS_CUES = [f"{cue} " for cue in (*GREETINGS, *INTRODUCTIONS, *FAREWELLS)] + [f"{cue}\n" for cue in FAREWELLS]
+_ADDRESS_CUES += [cue.capitalize() for cue in _ADDRESS_CUES if cue.islower()]
+_NAME_CUES = tuple(sorted(_TITLE_CUES + _ADDRESS_CUES, key=len))
 _LEAD_INS = frozenset((*TITLES, *SHORT_TITLES, *GREETINGS))
-_CUED = "|".join(
-    f"(?<=(?:{'|'.join(map(re.escape, cues))}).)" for _, cues in groupby(sorted(_TITLE_CUES + _ADDRESS_CUES, key=len), len)
-)
+_CUED = "|".join(f"(?<=(?:{'|'.join(map(re.escape, cues))}).)" for _, cues in groupby(_NAME_CUES, len))
 _WORD_REST = rf"(?:['’][{_UPPER}])?[{_LOWER}]{{1,20}}+(?:-?[{_UPPER}][{_LOWER}]{{1,20}}+)?(?!\w)"
 _NAME_WORD = re.compile(f"[{_UPPER}]{_WORD_REST}")
 _NEXT_WORD = rf" (?:[{_UPPER}]\. |(?:(?:{'|'.join(NAME_PARTICLES)}) ){{1,2}})?{_NAME_WORD.pattern}"
@@ -201,7 +201,7 @@ def _name_spans(text: str, run: re.Match) -> Iterator[tuple[int, int]]:
         words = list(group)
         if is_lead_in:
             continue
-        is_cued = text.endswith((*_TITLE_CUES, *_ADDRESS_CUES), 0, words[0].start())
+        is_cued = text.endswith(_NAME_CUES, 0, words[0].start())
         if is_cued or 2 < len(words) <= LONGEST_NAME:
             yield words[0].start(), words[:LONGEST_NAME][-1].end()
         pairs = pairwise(words[LONGEST_NAME if is_cued else 0 :])
@@ -238,6 +238,10 @@ def _context(speaks_for: str, speaks_against: str = "", reach: int = 4, belief:
     return Labeler(lambda found: next(filter(None, map(votes.get, found.words_before[: -reach - 1 : -1])), 0), belief)
 
 
+def _followed_by(pattern: str, belief: Belief = HINT) -> Labeler:
+    return _pattern(f"^(?:{pattern})", "after", belief=belief)
+
+
 def _right_after(cues: list[str]) -> Labeler:
     endings = tuple(cues)
     return Labeler(lambda found: int(found.before.endswith(endings) and found.words[-1] not in ANYBODY), GIVEAWAY)
@@ -280,15 +284,15 @@ LABELERS: dict[str, tuple[Labeler, ...]] = {
         _context("", "posted published updated", belief=VETO),
     ),
     "address": (
-        _pattern(rf"^,? (?:\d{{5}} {_NAME}|{_NAME}(?: {_NAME})?,? [A-Z]{{2}}\b|(?:Apt|Flat|Suite)\b)", "after", belief=HINT),
+        _followed_by(rf",? (?:\d{{5}} {_NAME}|{_NAME}(?: {_NAME})?,? [A-Z]{{2}}\b|(?:Apt|Flat|Suite)\b)"),
         _gazetteer("avenida avenue boulevard calle lane road rue street terrace", belief=HINT),
         _context("address adresse dirección habite live lived lives ship vive wohnt", belief=HINT),
     ),
     "name": (
         _right_after(_TITLE_CUES),
         _right_after(_ADDRESS_CUES),
-        _pattern(r"^(?:, (?:aged )?[1-9][0-9],| \((?:born|née) |,? (?:Jr|PhD|MD)\b| was born\b)", "after", belief=GIVEAWAY),
-        _pattern(r"^(?:, who| said| says| wrote| told| asked| replied| sagte| a dit| dijo| <\S+@)", "after", belief=HINT),
+        _followed_by(r", (?:aged )?[1-9][0-9],| \((?:born|née) |,? (?:Jr|PhD|MD)\b| was born\b", GIVEAWAY),
+        _followed_by(r", who| said| says| wrote| told| asked| replied| sagte| a dit| dijo| <\S+@"),
         _context("attn author brother colleague contact friend named patient said says sister", reach=1, belief=HINT),
         _pattern(r" \w\. ", belief=HINT),
         _gazetteer(GIVEN_NAMES, slice(1), HINT),

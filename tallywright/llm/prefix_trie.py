@@ -83,7 +83,7 @@ def _digested(turns: DataFrame) -> DataFrame:
 
 def _blocks(turns: DataFrame, conversations: DataFrame | None, block_turns: int) -> DataFrame:
     """A row per ``conv_id`` and ``block``: its turns, the conversation's ``length``, and the ``anchor`` node before."""
-    digests = materialize(project(_digested(turns), "conv_id", "turn", "digest", words=f"bigint({WORD_COUNT})"), "turns")
+    digests = materialize(project(_digested(turns), "conv_id", "turn", "digest", words=WORD_COUNT), "turns")
     numbered = number_rows(digests, "depth", [F.asc_nulls_first("turn"), F.asc("digest")], within=["conv_id"])
     identified = extend(
         numbered, block=f"(depth - 1) DIV {block_turns}", high="xxhash64(depth, digest)", low="xxhash64(digest, depth)"

@@ -138,7 +138,8 @@ def text_statistics(texts: list[str]) -> np.ndarray:
     line_of_word = np.searchsorted(lines.starts, words.starts, side="right")
     opens, closes = np.diff(line_of_word, prepend=0) != 0, np.diff(line_of_word, append=0) != 0
     lower_case, stops = characters.map(str.islower), characters.map(SENTENCE_ENDS.__contains__)
-    loose_ends = sums(opens & lower_case[words.starts], words.bounds) + sums(closes & ~stops[words.ends - 1], words.bounds)
+    loose = np.stack([opens & lower_case[words.starts], closes & ~stops[words.ends - 1]])
+    loose_ends = sums(loose, words.bounds).sum(axis=0)
     letters = characters.count(characters.map(str.isalpha))
     rates = [
         character_rate(str.isupper),

@@ -56,7 +56,8 @@ def write_token_store(
 
     Only this process reads ``tokenizer_file``. A null or empty text is the end id alone. Null ids come last. Rows that
     share an id are all written, ordered by a hash of the text. Other columns are ignored, and an empty table gives an
-    empty store. By default a shard holds about ``SHARD_TEXT_BYTES`` of text.
+    empty store. By default a shard holds about ``SHARD_TEXT_BYTES`` of text. A text of 10 MB is one row, and
+    takes a task about 100 MB.
     """
     spark = documents.sparkSession
     texts = project(documents, doc_id="bigint(doc_id)", text="coalesce(make_valid_utf8(string(text)), '')")

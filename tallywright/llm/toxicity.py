@@ -104,7 +104,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null text is scored as an empty one. A model that saw one label only gives that label as the score, and one
     that saw none gives 0. Rows are judged one by one, so repeated rows stay, equal texts tie and an empty table
-    stays empty. Other columns pass through, except that ``score`` is replaced. A text of 10 MB takes a task about 250 MB.
+    stays empty. Other columns pass through, except that ``score`` is replaced. A text of 10 MB takes a task about 250
+    MB.
     """
     return annotate(documents, "text", "score double", lambda texts: [model.probability(texts)])
 

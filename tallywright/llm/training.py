@@ -70,6 +70,7 @@ def summed_matrix(
         return pa.table(packed(parts["block"][0].as_py(), total))
 
     result = np.zeros(shape, np.float32)
-    for part in rows.mapInArrow(in_blocks, fields).groupBy("block").applyInArrow(added, fields).toArrow().to_struct_array():
+    blocks = rows.mapInArrow(in_blocks, fields).groupBy("block").applyInArrow(added, fields)
+    for part in blocks.toArrow().to_struct_array():
         add(result[part["block"].as_py() :], part)
     return result

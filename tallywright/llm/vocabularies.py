@@ -27,7 +27,7 @@ WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
 _SPACE_AFTER_A_SIGN = re.compile(rb"[!-\x7f] ")
 
 # Exercises all that encoding word by word relies on.
-PROBE = "  The cat's   hat,\tit 's Red. \n\n A café, 12.5 km!, ΟΔΟΣ e\u0301 \u0301 a\xa0 b\u3000 \r\n <s> <|endoftext|> a "
+PROBE = "  cat's   hat,\tit 's Red. \n\n A café, 12.5 km!, ΟΔΟΣ e\u0301 \u0301 a\xa0 b\u3000 \r\n <s> <|endoftext|> a "
 
 Encode = Callable[[Sequence[str]], list[list[int]]]
 
@@ -155,8 +155,8 @@ def _words(spaced: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray
     data, bounds = from_packed(spaced, np.uint8)
     starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data == ord(" "))
-    before = data[spaces - 1]
-    starts[spaces] = (before > 0x20) & ((before < 0x80) | ~np.isin(data.take(spaces - 2, mode="clip"), WIDE_SPACE_BYTES))
+    last, last_but_one = (data.take(spaces - back, mode="clip") for back in (1, 2))
+    starts[spaces] = (last > 0x20) & ((last < 0x80) | ~np.isin(last_but_one, WIDE_SPACE_BYTES))
     starts[bounds[1:] - 1] = False
     starts[bounds] = True
     cuts = np.flatnonzero(starts)

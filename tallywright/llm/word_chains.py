@@ -1,7 +1,8 @@
 """Words, their features, and the chain that a conditional random field over languages makes of them.
 
-A word is a run of letters and combining marks; a run of over ``LONGEST_WORD``, as in scripts without spaces, is several.
-Its features are its prefixes and suffixes, its character n-grams, and the language under which a learned lexicon lists it.
+A word is a run of letters and combining marks; a run of over ``LONGEST_WORD``, as in scripts without spaces, is
+several. Its features are its prefixes and suffixes, its character n-grams, and the language under which a learned
+lexicon lists it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -100,7 +101,7 @@ class Words:
         self.vocabulary, self.entries, self._examples = vocabulary[order], places[entries], examples[order]
 
     def features(self, lexicon: Lexicon) -> list[np.ndarray]:
-        """Arrays of rows of the weights. Each gives one feature to as many entries, from the first on, as it is long."""
+        """Arrays of rows of the weights. Each gives one feature to as many of the first entries as it is long."""
         starts, lengths = self.spans.starts[self._examples], self.spans.lengths[self._examples]
         keys = []
         for longest in AFFIX_LENGTHS:

@@ -17,6 +17,10 @@ def _name(random: Random) -> str:
     return f"{_word(random)} {_word(random)}"
 
 
+def _phone(random: Random) -> str:
+    return _digits(random, random.choice(["(###) ###-####", "###-###-####", "0# ## ## ## ##", "0## #######"]))
+
+
 def _iban(random: Random) -> str:
     account = _digits(random, "#" * 18)
     return f"DE{98 - int(f'{account}131400') % 97:02}{account}"
@@ -43,12 +47,9 @@ PLANTED = {
         ["My name is {}.", "Dr. {} will see you.", "Dear Mrs. {}, thank you.", "Kind regards,\n{}", "Hello {}!"]
         + ["Then came {}, 43, with a dog.", "Our colleague {} said so.", "Ich heiße {}.", "It was signed by {} today."],
     ),
-    "phone": (
-        lambda random: _digits(random, random.choice(["(###) ###-####", "###-###-####", "0# ## ## ## ##", "0## #######"])),
-        ["Please call {} today.", "My phone number is {}.", "Tel: {}"],
-    ),
+    "phone": (_phone, ["Please call {} today.", "My phone number is {}.", "Tel: {}"]),
     "email": (_email, ["Write to {} soon.", "Her email is {}, she says.", "You can reach me under {} now."]),
-    "ip": (lambda random: _digits(random, "2001:db8::#a#e:###:####"), ["The client {} left.", "A login from {} failed."]),
+    "ip": (lambda random: _digits(random, "2001:db8::#a#e:###:####"), ["The client {} left.", "Login from {} now."]),
     "national_id": (lambda random: _digits(random, "1##-##-####"), ["Her SSN is {}.", "Social security number: {}"]),
     "iban": (_iban, ["Transfer it to {} now.", "IBAN: {}", "It went to {} instead."]),
     "birth_date": (_date, ["He was born on {} in a storm.", "Date of birth: {}", "Sie ist geboren am {}."]),

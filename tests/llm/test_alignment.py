@@ -110,7 +110,8 @@ def test_a_full_memory_or_a_token_across_words_changes_no_id(pair, monkeypatch):
     forgetful = vocabularies.JointEncoder([pair.a, pair.b])
     phrases = pa.concat_arrays([pair.b.tokens, pa.array([b"of the"], pa.large_binary())])
     whole = vocabularies.JointEncoder([pair.a, vocabularies.PieceVocabulary(pair.b.definition, phrases)])
-    assert not whole.by_word and whole.encode(corpus) == forgetful.encode(corpus) == forgetful.encode(corpus) == expected
+    assert not whole.by_word
+    assert whole.encode(corpus) == forgetful.encode(corpus) == forgetful.encode(corpus) == expected
 
 
 @pytest.mark.parametrize("broadcast_pairs", [alignment.BROADCAST_PAIRS, 40])
@@ -131,7 +132,8 @@ def test_twins_inside_an_irregular_group_count_once_with_those_that_stand_alone(
     pair = alignment.TokenizerPair.of(vocabulary, vocabulary)
     rows = [[np.array(ids, "<u2").tobytes() for ids in both] for both in (([1, 1, 0], [1, 0, 1]), ([1, 0], [0, 1]))]
     counts = alignment.link_counts(frame(spark, "a_ids binary, b_ids binary", rows), pair)
-    assert values(counts, "a_id", "b_id", "n_documents", "is_twin") == [(0, 1, 2, False), (1, 0, 2, False), (1, 1, 2, True)]
+    expected = [(0, 1, 2, False), (1, 0, 2, False), (1, 1, 2, True)]
+    assert values(counts, "a_id", "b_id", "n_documents", "is_twin") == expected
 
 
 def test_a_text_of_ten_megabytes_is_aligned_whole(spark, pair):

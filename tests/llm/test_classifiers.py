@@ -75,12 +75,12 @@ def toxicity_features_by_hand(text, weights):
     """``weights`` has whole words, and stems with a trailing hyphen."""
     disguised = [a in toxicity.LOOK_ALIKES and b.isalpha() for a, b in zip(text, f"{text[1:]} ", strict=False)]
     plain = "".join(toxicity.LOOK_ALIKES.get(sign, sign).lower() for sign in text)
-    words = "".join(c if sign.isalnum() or hidden else " " for c, sign, hidden in zip(plain, text, disguised, strict=True))
-    words = words.split()
+    words = "".join(plain[n] if sign.isalnum() or disguised[n] else " " for n, sign in enumerate(text)).split()
     stems = [[word, *(f"{word[:size]}-" for size in range(4, 8) if size <= len(word))] for word in words]
     learned = [max(weights.get(term, 0) for term in terms) for terms in stems]
     strong = [weight >= math.log(30) for weight in learned]
-    insults, addressed = ([word in listed.split() for word in words] for listed in (toxicity.INSULTS, toxicity.SECOND_PERSON))
+    insults = [word in toxicity.INSULTS.split() for word in words]
+    addressed = [word in toxicity.SECOND_PERSON.split() for word in words]
     hits = list(map(max, strong, insults))
     gaps = [[abs(n - m) for m in range(len(words)) if addressed[m] and hits[n]] for n in range(len(words))]
     nearness = [1 / max(min(own), 1) if own and min(own) <= 4 else 0 for own in gaps]
@@ -131,7 +131,10 @@ def test_toxicity_scores_equal_scoring_each_text_by_hand(spark):
 
 
 def test_every_telling_term_is_learned_however_many_there_are(spark):
-    abuse, chat = (" ".join("".join(Random(n).choices(letters, k=9)) for n in range(9000)) for letters in ("bcdfghjkl", "mnpqrvwxz"))
+    def invented(letters):
+        return " ".join("".join(Random(seed).choices(letters, k=9)) for seed in range(9000))
+
+    abuse, chat = invented("bcdfghjkl"), invented("mnpqrvwxz")
     rows = [(number, int(number < 12), 0, abuse if number < 12 else chat, 9000) for number in range(24)]
     sample = frame(spark, "doc_id long, label int, fold int, text string, vocabulary long", rows)
     assert len(toxicity._learn_lexicons(sample)[-1].terms) == len(np.unique(toxicity._Words([abuse]).terms())) > 30_000
@@ -153,7 +156,8 @@ def statistics_by_hand(text):
     loose_ends = sum(line[0][0].islower() + (line[-1][-1] not in ".!?") for line in worded)
     rates = [*map(rate, ("[A-Z]", "[.,;:]", "[!?]", r"[^\w.,;:!?]"))]
     rates += [(sum(len(word) <= 3 for word in words) + 3.5) / n_words, *repeats(1), *repeats(3), rate("[0-9]")]
-    rates += [loose_ends / max(2 * len(worded), 1), sum(map(str.isalpha, signs)) / max(len(re.sub("[.!?]", "", signs)), 1)]
+    letter_share = sum(map(str.isalpha, signs)) / max(len(re.sub("[.!?]", "", signs)), 1)
+    rates += [loose_ends / max(2 * len(worded), 1), letter_share]
     sizes = n_words, n_signs / n_words, n_words / (len(lines) + 1), spread
     return [*map(math.log, sizes), *(math.asin(math.sqrt(share)) for share in rates)]
 
@@ -169,7 +173,8 @@ def test_junk_unlike_any_that_was_labelled_is_rejected(spark, sample_dir):
     numbers, digests = (" ".join(form % random.getrandbits(40) for _ in range(300)) for form in ("%d", "%x"))
     unseen = [None, "", " \n", "asdf", numbers, f"Readings {numbers}.", digests, "a" * 3000, "x " * 400]
     labels = queries.read_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality AS label")
-    model = quality.fit_quality_model(quality.with_statistics(queries.read_table(spark, sample_dir, "documents")), labels)
+    measured = quality.with_statistics(queries.read_table(spark, sample_dir, "documents"))
+    model = quality.fit_quality_model(measured, labels)
     scores = ordered_by(quality.score_quality(quality.with_statistics(texts(spark, unseen)), model), "doc_id", "score")
     assert scores[:3] == [0, 0, 0] and max(scores) < 0.1
 

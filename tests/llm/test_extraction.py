@@ -3,7 +3,9 @@
 import html
 import re
 import time
+from collections import Counter
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from tallywright.llm.dom import Forest
 from tallywright.llm.page_names import THREAD
 from tests.builders import frame, ordered_by, values
 from tests.llm.corpora import with_clashes
+from tests.llm.site_layouts import SITES, filled
 
 STORY = "The river rose in the night, and by morning the lower road was gone. Crews worked until dark to shore it up."
 MENU = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "World news", "Sport", "About us"))
@@ -112,9 +115,10 @@ FIRST = "The council met on Tuesday to settle the budget, and the vote was close
 SECOND = "Most of the money goes to roads and schools, while the library will have to wait another year for its roof."
 THIRD = "The mayor said afterwards that nobody had got all they wanted, which was surely a sign of a fair result."
 P1, P2, P3 = (f"<p>{text}</p>" for text in (FIRST, SECOND, THIRD))
+WHOLE = f"<article><h1>Budget</h1>{P1}{P2}{P3}"
 MISLEADING = {
-    "nested comments": f"<article><h1>Budget</h1>{P1}{P2}{P3}<section>{f'<article><p>{COMMENT}</article>' * 2}</section>",
-    "comments in sections": f"<article><h1>Budget</h1>{P1}{P2}{P3}{f'<section><article>{STORY}</article></section>' * 2}",
+    "nested comments": f"{WHOLE}<section>{f'<article><p>{COMMENT}</article>' * 2}</section>",
+    "comments in sections": f"{WHOLE}{f'<section><article>{STORY}</article></section>' * 2}",
     "state": f'<aside><p>{COMMENT}</aside><article class="post comments-open"><h2>Budget</h2>{P1}{P2}{P3}',
     "topic": f'<article><h1>Budget</h1>{P1}<section id="binary-search">{P2}{P3}</section>',
     "paywall": f'<article><h1>Budget</h1>{P1}<p class="paywall">{SECOND}</p><p class="paywall">{THIRD}</p>',
@@ -164,7 +168,8 @@ def test_sums_over_the_forest_equal_following_parents_by_hand():
 
     assert forest.path_sums(weights).tolist() == [weights[path(node)].sum() for node in nodes]
     assert forest.subtree_sums(weights).tolist() == [sum(weights[n] for n in nodes if top in path(n)) for top in nodes]
-    assert forest.nearest(weights > 6).tolist() == [[*(n for n in path(m) if weights[n] > 6), path(m)[-1]][0] for m in nodes]
+    nearest = [next((above for above in path(node) if weights[above] > 6), path(node)[-1]) for node in nodes]
+    assert forest.nearest(weights > 6).tolist() == nearest
     for node, earlier, later in zip(nodes, *forest.sibling_sums(weights), strict=True):
         assert earlier == sum(weights[other] for other in siblings(node) if other < node)
         assert later == sum(weights[other] for other in siblings(node) if other > node)
@@ -183,6 +188,15 @@ def test_accuracy_on_layouts_that_were_not_trained_on(model):
     assert found > 0.99 * wanted and extracted.count(layouts.OTHER_LETTER) < 0.01 * found
 
 
+def test_accuracy_on_hand_written_sites(model):
+    random = Random(0)
+    pages, expected = zip(*(filled(site, random) for site in SITES for _ in range(50)), strict=True)
+    pairs = list(zip(extraction.main_texts(pages, model), expected, strict=True))
+    lost = sum((Counter(wanted.split()) - Counter(found.split())).total() for found, wanted in pairs)
+    assert np.mean([found == wanted for found, wanted in pairs]) > 0.95
+    assert lost < 0.005 * len(" ".join(expected).split())
+
+
 def test_odd_rows_have_defined_results_and_other_columns_survive(spark, model):
     long_page = "<article>" + f"<p>{STORY}" * 5000
     rows = [None, "", "<nav><a>Home</a></nav>", "<article>é😀</article>", "<article>é😀</article>", long_page]

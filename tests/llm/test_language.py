@@ -85,7 +85,8 @@ def identified_by_hand(model, text):
 @pytest.mark.parametrize("window_chars", [word_chains.WINDOW_CHARS, 100])
 def test_texts_in_batches_and_in_windows_equal_each_text_by_hand(spark, model, monkeypatch, window_chars):
     random = Random(4)
-    corpus = [" ".join(prose(random, random.randint(1, 12), name) for name in random.choices([*SYLLABLES], k=3)) for _ in range(25)]
+    mixes = [random.choices(list(SYLLABLES), k=3) for _ in range(25)]
+    corpus = [" ".join(prose(random, random.randint(1, 12), name) for name in mix) for mix in mixes]
     corpus += ["ka", "balomia" * 40 + "karitus" * 30, f"tarlok {'1 ' * 200} neçãoze"]
     monkeypatch.setattr(word_chains, "WINDOW_CHARS", window_chars)
     rows = sorted(language.identify_languages(texts(spark, corpus), model).collect())

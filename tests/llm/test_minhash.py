@@ -82,7 +82,8 @@ def test_sets_that_only_share_a_passage_are_never_compared(spark):
 
 def overlapping_chunks(spark, count):
     """Chunks of 200 words of one text, 50 words apart. Each overlaps six others and links with none."""
-    return spark.range(count).selectExpr("id AS node", "id AS component", "sequence(50 * id, 50 * id + 195) AS shingles")
+    shingles = "sequence(50 * id, 50 * id + 195) AS shingles"
+    return spark.range(count).selectExpr("id AS node", "id AS component", shingles)
 
 
 def test_compared_rows_grow_in_proportion_to_overlapping_chunks(spark):

@@ -147,7 +147,8 @@ def test_spans_chosen_in_batches_equal_choosing_them_one_by_one(spark, untaught)
         scored = [(1.0 if found.base else untaught.probability(found), found) for found in candidates(text)]
         kept = []
         for probability, found in sorted(scored, key=lambda pair: (not pair[1].base, -pair[0], pair[1].start)):
-            if found.base or probability >= 0.1 and all(found.end <= start or end <= found.start for start, _, end in kept):
+            is_free = all(found.end <= start or end <= found.start for start, _, end in kept)
+            if found.base or probability >= 0.1 and is_free:
                 kept.append((found.start, pii.KINDS.index(found.kind), found.end))
         return [(pii.KINDS[kind], start, end) for start, kind, end in sorted(kept)]
 

@@ -1,3 +1,4 @@
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -7,7 +8,7 @@ from tallywright.llm.token_store import read_token_store
 from tallywright.sources.scratch import materialize
 from tests.builders import values
 from tests.llm import corpora
-from tests.llm.corpora import DOCUMENT_FIELDS, ODD_DOCUMENTS, SYLLABLES, edited, prose, with_clashes
+from tests.llm.corpora import DOCUMENT_FIELDS, LONG_TEXT, ODD_DOCUMENTS, SYLLABLES, edited, prose, with_clashes
 
 ITEM = prose(Random(0), 30)
 BABEL, COPY, NEAR_COPY, LEAK = 101, 102, 103, 104
@@ -52,3 +53,23 @@ def test_a_run_leaves_token_files_where_it_is_told_to(spark, tmp_path, rows):
     stored = values(read_token_store(spark, f"{tmp_path}/output"), "start", "doc_id", "size(ids)")
     assert values(report, "start", "doc_id", "n_tokens") == stored and bool(stored) == bool(rows)
     assert {doc_id for _, doc_id, _ in stored} <= set(range(60))
+
+
+def test_a_text_of_ten_megabytes_comes_through_and_each_stage_frees_the_one_before(spark, tmp_path, monkeypatch):
+    shared, standing = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(shared.glob("*/*"))
+
+    def watched(stage):
+        def noting_copies(*arguments):
+            folders = set(shared.glob("*/*")) - before
+            standing.append([folder.name.split("-")[0] for folder in folders if any(folder.iterdir())])
+            return stage(*arguments)
+
+        return noting_copies
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    rows = [(1, LONG_TEXT * 15, "north", "web"), (2, "karitus meksol vanpir.", "north", "web")]
+    short, long = values(corpus_pipeline.run(spark, folder_with(tmp_path, rows), f"{tmp_path}/output"), "n_tokens - 1")
+    assert long == 450_000 * short
+    assert standing == [[], *([name] for name in names[:-1])] and set(shared.glob("*/*")) == before

@@ -81,7 +81,7 @@ def test_odd_rows_have_defined_results(spark):
     unusable = [(1, None), (2, [1.0, None]), (3, [float("nan")]), (4, [float("inf"), 1.0]), (None, [1.0])]
     usable = [(10, [0.5, -0.01]), (11, [1.0, 1.0, 7.0]), (11, [1.0, 1.0, 7.0]), (12, []), (13, [1e300]), (14, [-1e9])]
     on_grid = [(10, [1, -1]), (11, [2, 2, 14]), (11, [2, 2, 14]), (12, []), (13, [HIGHEST]), (14, [-2 * 10**9])]
-    odd = with_clashes(frame(spark, "vec_id long, embedding array<double>", unusable + usable), "point", "score", "rank")
+    odd = with_clashes(frame(spark, "vec_id long, embedding array<double>", unusable + usable), "point", "score")
     points = vector_search.on_grid(odd, 2)
     index = vector_search.build_index(points)
     assert values(vector_search.top_k(index, points, 20), *RESULT) == best_by_hand(on_grid, on_grid, 20)
