@@ -47,7 +47,8 @@ class QuarantineRun:
 def judge_students(known: Attendance) -> DataFrame:
     """The raw roster without names, and each row's ``outcome``."""
     roster = known.raw["students"].drop("first_name", "last_name")
-    located = look_up(roster, project(known.schools, "school_code", listed="true"), {"school_code": upper_code("school_code")})
+    schools = project(known.schools, "school_code", listed="true")
+    located = look_up(roster, schools, {"school_code": upper_code("school_code")})
     return project(located, *roster.columns, outcome=_outcome("students", "enrollment_date", "listed IS NULL"))
 
 
@@ -83,7 +84,8 @@ def quarantine_and_publish(raw: RawTables, output_dir: str, domain: Domain = ATT
     marks = parted("attendance_daily", judge_marks(known, students[1]))
     built = build(domain, raw.replacing(students=students[0], attendance_daily=marks[0]), run)
     locations |= {**built.locations, "outcomes": f"{run}/audit/outcomes"}
-    outcomes = store(stack([_counted("students", *students), _counted("attendance_daily", *marks)]), locations["outcomes"])
+    counted = stack([_counted("students", *students), _counted("attendance_daily", *marks)])
+    outcomes = store(counted, locations["outcomes"])
 
     counts = {row.outcome: row.row_count for row in outcomes.collect() if row.table_name == "attendance_daily"}
     total = sum(counts.values())

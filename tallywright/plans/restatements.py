@@ -49,7 +49,9 @@ def publish_summaries(raw: RawTables, output_dir: str, sent_before: date | None
     releases.publish(dict(zip(SUMMARIES, in_parallel(raw.spark, write, SUMMARIES), strict=True)))
 
 
-def compare_releases(spark: SparkSession, old: str, new: str, output_dir: str, marts: Iterable[str] = SUMMARIES) -> DataFrame:
+def compare_releases(
+    spark: SparkSession, old: str, new: str, output_dir: str, marts: Iterable[str] = SUMMARIES
+) -> DataFrame:
     """Publish and return ``differences``: the :func:`table_diff` of each mart, under its ``table_name``.
 
     A release is named by the output folder of a build or refresh, for its current one, or by one of that folder's

@@ -12,7 +12,7 @@ WITH judged_students AS MATERIALIZED (
         WHEN @trim(a.attendance_date) <> '' AND @date(a.attendance_date) IS NULL
           OR @trim(a.extract_ts) <> '' AND @time(a.extract_ts) IS NULL THEN 'unreadable'
         WHEN @date(a.attendance_date) IS NULL THEN 'undated'
-        WHEN a.student_id IN (SELECT s.student_id FROM judged_students AS s WHERE s.outcome <> 'kept') THEN 'held_student'
+        WHEN a.student_id IN (SELECT student_id FROM judged_students WHERE outcome <> 'kept') THEN 'held_student'
         -- On a day that has a merged mark, only its own status can make a row invalid.
         WHEN m.student_id IS NOT NULL AND coalesce(@upper(a.attendance_status), 'P') IN ('P', 'A', 'T')
          AND [@upper(a.school_code), @upper(a.attendance_status), nullif(@trim(a.absence_type), '')]
@@ -36,5 +36,6 @@ WITH judged_students AS MATERIALIZED (
     UNION ALL
     SELECT table_name, 'built', row_count, control_total FROM built
 )
-SELECT *, failed_checks = 0 AND (SELECT 100 * count(*) FILTER (outcome <> 'kept') <= 2 * count(*) FROM judged_marks) AS published
+SELECT *, failed_checks = 0
+          AND (SELECT 100 * count(*) FILTER (outcome <> 'kept') <= 2 * count(*) FROM judged_marks) AS published
 FROM report, (SELECT DISTINCT failed_checks FROM built)

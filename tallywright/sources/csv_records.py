@@ -113,7 +113,8 @@ def _outline(lines: DataFrame, looks_usual: str, source: str) -> list[_Split]:
             inside = begun_in is not None
             ends_inside = inside != row.odd_lines % 2
             # A header can be dropped by its text only if no record of the split reads the same.
-            is_plain = not (inside or row.odd_lines) and (row.split > 0 or row.has_usual_header and row.usual_lines == 1)
+            plainly_headed = row.split > 0 or row.has_usual_header and row.usual_lines == 1
+            is_plain = plainly_headed and not (inside or row.odd_lines)
             splits.append(_Split(part, row.split, begun_in, ends_inside, is_plain, row.has_usual_header))
             if row.odd_lines:
                 begun_in = row.split if ends_inside else None

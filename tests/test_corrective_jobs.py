@@ -17,7 +17,8 @@ def test_a_few_bad_rows_are_set_aside_and_too_many_keep_the_earlier_release(spar
     roster = [student(number, first_name="Ada") for number in range(10)]
     roster += [student(10, grade_level="nine"), student(11, enrollment_date=" "), student(12, school_code=None)]
     marks = [mark(number, day, extract_ts=SENT) for number in range(10) for day in SCHOOL_DAYS]
-    bad = [mark(0, "2025-09-31"), mark(0, None), mark(10, SCHOOL_DAYS[0]), mark(0, SCHOOL_DAYS[0], "A", extract_ts=CORRECTED)]
+    bad = [mark(0, "2025-09-31"), mark(0, None), mark(10, SCHOOL_DAYS[0])]
+    bad.append(mark(0, SCHOOL_DAYS[0], "A", extract_ts=CORRECTED))
     folder, output = parquet_delivery(tmp_path, students=roster, attendance_daily=marks + bad), f"{tmp_path}/out"
     assert cli.main(["quarantine", "--input", folder, "--output", output]) == cli.DONE
     assert not quarantine_and_publish(raw_tables(spark, students=roster, attendance_daily=bad), output).published
@@ -39,7 +40,7 @@ def test_a_few_bad_rows_are_set_aside_and_too_many_keep_the_earlier_release(spar
 def test_misposted_revenue_is_moved_once_however_often_the_job_runs(spark, tmp_path):
     days = [f"2026-01-{day:02}" for day in (5, 10, 15, 16, 20)]
     sales = [sale(days[0], "100.00"), sale(days[1], "40.00"), sale(days[2], "70.00"), sale(days[4], "9.00")]
-    journal = [posting(days[0], "100.50", entity="602"), posting(days[1], "40.00", account="52"), posting(days[3], "70.00")]
+    journal = [posting(days[0], "100.50", entity="602"), posting(days[1], "40", account="52"), posting(days[3], "70")]
     folder, output = parquet_delivery(tmp_path, retail_pos_lines=sales, gl_journal=journal), f"{tmp_path}/out"
     assert cli.main(["reclassify", "--input", folder, "--output", output]) == cli.DONE
     entries = queries.ledger_reclass_run(spark, folder, output)
@@ -65,7 +66,7 @@ def test_a_diff_shows_values_as_text_and_takes_nulls_for_equal(spark):
     same = (1, None, None, day, True)
     old = frame(spark, fields, [same, (2, "a", Decimal(0), None, True), (3, "a", None, None, None)])
     new = frame(spark, fields, [same, (2, "a", Decimal("0.5"), day, False), (4, None, None, None, None)])
-    assert values(table_diff(old, new, ["id", "part"]), "row_key", "column_name", "change", "old_value", "new_value") == [
+    assert values(table_diff(old, new, ["id", "part"]), "*") == [
         ("2|a", "due", "changed", None, "2026-01-05"),
         ("2|a", "late", "changed", "true", "false"),
         ("2|a", "rate", "changed", "0.0000", "0.5000"),
@@ -81,7 +82,8 @@ def test_late_rows_restate_a_stored_release(spark, tmp_path):
     visits = [visit(1, "2025-09-01", extract_ts=SENT), visit(2, "2025-09-01", "J11.1")]
     folder = parquet_delivery(tmp_path, students=[student(1)], attendance_daily=marks, encounters=visits)
     changes = queries.release_diff(spark, folder, f"{tmp_path}/out").where("table_name = 'student_attendance_summary'")
-    assert values(changes, "column_name", "old_value", "new_value") == [("days_enrolled", "1", "2"), ("days_present", "1", "2")]
+    restated = [("days_enrolled", "1", "2"), ("days_present", "1", "2")]
+    assert values(changes, "column_name", "old_value", "new_value") == restated
 
     def compare(old):
         releases = ["--old", f"{tmp_path}/{old}", "--new", f"{tmp_path}/out/new"]
