@@ -42,7 +42,7 @@ ID_SLICE_BYTES = 1 << 18
 HELD_PAIRS = 2_000_000
 BROADCAST_PAIRS = 2_000_000
 
-COUNT_FIELDS = "a_id int, b_id int, n_documents long"
+COUNT_FIELDS = "a_id int, b_id int, n_documents long, is_twin boolean"
 GROUP_FIELDS = "groups array<struct<end: long, a: array<int>, b: array<int>>>"
 SCORE_FIELDS = (
     "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string, "
@@ -72,7 +72,6 @@ def encode_both(documents: DataFrame, pair: TokenizerPair, keep: Sequence[str] =
     special tokens are plain text. Repeated rows stay, other columns are ignored and an empty table stays empty. A text
     of 10 MB takes a task about 300 MB in any step; one without spaces takes what the tokenizers need for it whole.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(pair)
     fields = "a_ids binary, b_ids binary"
     schema = arrow_schema(fields)
 
@@ -81,7 +80,7 @@ def encode_both(documents: DataFrame, pair: TokenizerPair, keep: Sequence[str] =
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for batch in batches:
-            encoder = encoder or JointEncoder([shared.value.a, shared.value.b])
+            encoder = encoder or JointEncoder([pair.a, pair.b])
             for part, texts in text_slices(batch.columns[-1], TEXT_SLICE_BYTES):
                 yield _beside(batch[part].select(range(len(keep))), record_batch(encoder.encode(texts), schema))
 
@@ -91,10 +90,10 @@ def encode_both(documents: DataFrame, pair: TokenizerPair, keep: Sequence[str] =
 
 def token_groups(encoded: DataFrame, pair: TokenizerPair) -> DataFrame:
     """Replace the ids of :func:`encode_both` by ``groups``: the byte at which each ends, and its ids of A and of B."""
-    shared, schema = encoded.sparkSession.sparkContext.broadcast(pair), arrow_schema(GROUP_FIELDS)
+    schema = arrow_schema(GROUP_FIELDS)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, aligned in _alignments(batches, shared.value):
+        for rows, aligned in _alignments(batches, pair):
             yield _beside(rows, record_batch([aligned.nested()], schema))
 
     return encoded.mapInArrow(grouped, _with_fields(encoded.drop("a_ids", "b_ids"), GROUP_FIELDS))
@@ -105,17 +104,15 @@ def link_counts(encoded: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     ``is_best`` marks the highest count of each ``a_id``, ties included, and ``is_twin`` the pairs of equal bytes.
     """
-    shared, fields = encoded.sparkSession.sparkContext.broadcast(pair), f"{COUNT_FIELDS}, is_twin boolean"
-    schema, b_size = arrow_schema(fields), len(pair.b.tokens)
+    schema, twins, b_size = arrow_schema(COUNT_FIELDS), pair.twins, len(pair.b.tokens)
 
     def combined(held: list[np.ndarray]) -> pa.RecordBatch:
         pairs, counts = tally(np.concatenate([np.empty(0, np.int64), *held]))
         return record_batch([*np.divmod(pairs, b_size), counts, np.zeros(len(pairs), bool)], schema)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twins = shared.value.twins
         twin_counts, held = np.zeros(len(twins), np.int64), []
-        for _, aligned in _alignments(batches, shared.value):
+        for _, aligned in _alignments(batches, pair):
             twin_counts += np.bincount(aligned.once_per_text(aligned.is_twin, aligned.linked_a)[0], None, len(twins))
             held.append(aligned.irregular_pairs()[0])
             if sum(map(len, held)) >= HELD_PAIRS:
@@ -126,7 +123,7 @@ def link_counts(encoded: DataFrame, pair: TokenizerPair) -> DataFrame:
         yield record_batch([seen, twins[seen], twin_counts[seen], np.ones(len(seen), bool)], schema)
 
     def judged() -> DataFrame:
-        partial = encoded.select("a_ids", "b_ids").mapInArrow(counted, fields)
+        partial = encoded.select("a_ids", "b_ids").mapInArrow(counted, COUNT_FIELDS)
         counts = materialize(summarize(partial, ["a_id", "b_id", "is_twin"], n_documents="sum(n_documents)"), "pairs")
         highest = look_up(counts, summarize(counts, ["a_id"], highest="max(n_documents)"), ["a_id"], "inner")
         return project(highest, "* EXCEPT (highest)", is_best="n_documents = highest")
@@ -150,14 +147,13 @@ def score_alignments(
     has_rare = irregular.count() > broadcast_pairs
     frequent = irregular.orderBy(F.desc("n_documents")).limit(broadcast_pairs) if has_rare else irregular
     known = _KnownPairs(counts.where("is_twin").union(frequent).toArrow(), pair)
-    shared, schema = encoded.sparkSession.sparkContext.broadcast((pair, known)), arrow_schema(SCORE_FIELDS)
+    schema = arrow_schema(SCORE_FIELDS)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, lookup = shared.value
-        numerals = _numerals(max(len(tokenizers.a.tokens), len(tokenizers.b.tokens)))
-        for rows, aligned in _alignments(batches, tokenizers):
+        numerals = _numerals(max(len(pair.a.tokens), len(pair.b.tokens)))
+        for rows, aligned in _alignments(batches, pair):
             sizes = map(np.diff, (aligned.a_bounds, aligned.b_bounds, aligned.group_bounds(), aligned.link_bounds))
-            n_best, count_sum, rare = lookup.weigh(aligned)
+            n_best, count_sum, rare = known.weigh(aligned)
             yield _beside(rows, record_batch([*sizes, n_best, count_sum, aligned.listed(numerals), rare], schema))
 
     rows = encoded.mapInArrow(scored, _with_fields(encoded.drop("a_ids", "b_ids"), SCORE_FIELDS))
