@@ -10,6 +10,7 @@ lines in each input split, which tells whether a split starts inside a value. Af
 
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import attrgetter, itemgetter
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,9 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     steady, settings = spark.newSession(), spark.conf.getAll
     settings.setdefault(_FEWEST_SPLITS, str(spark.sparkContext.defaultParallelism))
     for key, value in settings.items() - steady.conf.getAll.items():
-        steady.conf.set(key, value)
+        # A session may list settings of the whole application, which cannot and need not be copied.
+        with suppress(AnalysisException):
+            steady.conf.set(key, value)
     return project(
         steady.read.text(pattern, lineSep="\n"),
         part="_metadata.file_name",

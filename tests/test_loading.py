@@ -167,6 +167,11 @@ def test_a_load_writes_nothing_but_its_tables(spark, tmp_path):
     assert values(published(spark, tmp_path)["b"], "x") == ["plain", "two\nlines"]
 
 
+def test_a_session_that_was_asked_for_twice_can_load(spark, tmp_path):
+    assert spark.builder.config("spark.executor.memory", "2g").getOrCreate() is spark
+    assert values(load(spark, tmp_path, {"a.csv": "x\n1\n"})["a"], "x") == ["1"]
+
+
 def test_a_file_that_changes_during_its_load_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x\n1\n")
 
