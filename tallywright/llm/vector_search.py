@@ -22,7 +22,7 @@ from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.operators.joins import look_up
 from tallywright.sources.scratch import distill, materialize
 
-LEAF_FIELDS = "shard long, leaf long, ids array<long>, value_type string, points binary"
+LEAF_FIELDS = "shard int, leaf long, ids array<long>, value_type string, points binary"
 FOUND_FIELDS = "query long, query_id long, vec_id long, score long"
 SMALLEST_SHARD_ROWS = 4096
 WAVE_GROWTH = 16
@@ -78,9 +78,10 @@ def build_index(points: DataFrame, layout: Layout = Layout()) -> VectorIndex:
         return pa.table(record_batch(columns, schema))
 
     def trees() -> DataFrame:
+        dealt = extend(usable, shard=f"int(pmod(xxhash64(monotonically_increasing_id()), {n_shards}))")
         # Stored first, because a task that is run again may number its rows differently.
-        dealt = materialize(extend(usable, shard=f"pmod(xxhash64(monotonically_increasing_id()), {n_shards})"), "points")
-        return dealt.repartition(n_shards, "shard").groupBy("shard").applyInArrow(tree_of, LEAF_FIELDS)
+        shards = materialize(dealt, "points").repartitionById(n_shards, "shard")
+        return shards.groupBy("shard").applyInArrow(tree_of, LEAF_FIELDS)
 
     return VectorIndex(distill(points.sparkSession, "kd-trees", trees), n_shards, layout)
 
@@ -134,10 +135,13 @@ def _as_matrix(points: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    return extend(found, rank="row_number() OVER (PARTITION BY query ORDER BY score DESC, vec_id)").where(f"rank <= {k}")
+    ranked = extend(found, rank="row_number() OVER (PARTITION BY query ORDER BY score DESC, vec_id)")
+    return ranked.where(f"rank <= {k}")
 
 
-def _search_wave(index: VectorIndex, asked: DataFrame, wave: range, blocks: int, k: int, skip_own_id: bool) -> DataFrame:
+def _search_wave(
+    index: VectorIndex, asked: DataFrame, wave: range, blocks: int, k: int, skip_own_id: bool
+) -> DataFrame:
     """What beats each query's floor in the shards that lie ``wave`` places after its first one."""
     schema = arrow_schema(FOUND_FIELDS)
 
@@ -157,8 +161,9 @@ def _search_wave(index: VectorIndex, asked: DataFrame, wave: range, blocks: int,
 
     routed = extend(asked, step=f"explode(sequence({wave.start}L, {wave.stop - 1}L))")
     first = f"pmod(xxhash64(query), {index.n_shards})"
-    routed = extend(routed, shard=f"({first} + step) % {index.n_shards}", block=f"pmod(xxhash64(query, 1), {blocks})")
-    trees = extend(index.leaves, block=f"explode(sequence(0L, {blocks - 1}L))")
-    # A tile is small but takes long, so tiles are not left for adaptive execution to merge.
-    trees, routed = (side.repartition(index.n_shards, "shard", "block") for side in (trees, routed))
-    return trees.groupBy("shard", "block").cogroup(routed.groupBy("shard", "block")).applyInArrow(searched, FOUND_FIELDS)
+    shard, block = f"int(({first} + step) % {index.n_shards})", f"pmod(xxhash64(query, 1), {blocks})"
+    every_block = f"explode(sequence(0L, {blocks - 1}L))"
+    sides = extend(index.leaves, block=every_block), extend(routed, shard=shard, block=block)
+    # Tiles are small but slow. Hashing would give some tasks several shards, and adaptive execution merge the rest.
+    trees, tiles = (side.repartitionById(index.n_shards, "shard").groupBy("shard", "block") for side in sides)
+    return trees.cogroup(tiles).applyInArrow(searched, FOUND_FIELDS)
