@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and blocks are joined by one space in
     page order. A null or empty page, or one without main text, gives an empty text. Rows are judged one by one, so
     repeated rows stay and an empty table stays empty. Other columns pass through, unless they have those names. Time
-    and memory are linear in a page's length: 10 MB of paragraphs take a task a few seconds and about 200 MB.
+    and memory are linear in a page's length: 10 MB of paragraphs take a task a few seconds and about 60 MB.
     """
 
     def extracted(documents: list[str]) -> Columns:

@@ -119,7 +119,7 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier, thresho
     Spans are ordered by start, then as in ``KINDS``. Base spans of different kinds may overlap; an added span overlaps
     nothing, and of rivals the more probable, then the earlier, wins. A null or empty text has none. Rows are judged one
     by one, so repeated rows stay and an empty table stays empty. Other columns pass through, but ``spans`` is replaced.
-    A long text costs only its candidates, some 200 bytes each: about 50 MB for 10 MB with a name in every sentence.
+    A long text costs only its candidates: about 100 MB for 10 MB with a name in every sentence.
     """
     return annotate(
         documents, "text", f"spans {SPAN_TYPE}", lambda texts: [_chosen(_candidate_lists(texts), classifier, threshold)]
