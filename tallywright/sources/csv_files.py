@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.functions.literals import literal
 from tallywright.operators.frames import extend, project
-from tallywright.sources.csv_records import BAD_RECORD, FIELD, BadExtract, find_records, read_lines
+from tallywright.sources.csv_joining import BAD_RECORD
+from tallywright.sources.csv_records import FIELD, BadExtract, find_records, read_lines
 from tallywright.sources.files import Folder
 from tallywright.sources.scratch import scratch_location
 
@@ -90,11 +91,12 @@ def _split_records(records: DataFrame, columns: list[str], ordered: bool) -> Dat
     return project(sound, **values)
 
 
-def _column_names(headers: set[str], source: str) -> list[str]:
+def _column_names(headers: set[bytes], source: str) -> list[str]:
     try:
-        names, *others = ([plain_name(name) for name in next(csv.reader([text], strict=True))] for text in headers)
-    except csv.Error as error:
+        rows = [next(csv.reader([header.decode()], strict=True)) for header in headers]
+    except (csv.Error, UnicodeDecodeError) as error:
         raise BadExtract(f"{source} has an unreadable header: {error}") from error
+    names, *others = ([plain_name(name) for name in row] for row in rows)
     if any(other != names for other in others):
         raise BadExtract(f"The parts of {source} have different headers")
     if not names or not all(names) or len(set(names)) < len(names):

@@ -1,41 +1,33 @@
 """Where the records of a CSV extract begin and end, found by any number of tasks and without a copy of the extract.
 
 Only the first and the last line of a record that spans lines have an odd number of quotes. A read-only pass counts such
-lines in each input split, which tells whether a split starts inside a value. After that:
-
-* In a split that starts outside a value and has no odd line, every line is a record. Most extracts have no others.
-* In any other split, the task that reads it joins the lines of each record as they stream by.
-* The pieces of records that cross from one split into the next, at most two a split, are all that is shuffled.
+lines in each input split, which tells whether a split starts inside a value. Without any, every line is a record. If
+few lines belong to longer records, just those are shuffled and joined. If many do, each task joins the lines that it
+reads, and only the pieces of records that cross into another split are shuffled. The records are the same either way.
 """
 
-import sys
-from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import attrgetter, itemgetter
+from functools import lru_cache
+from itertools import groupby
+from operator import attrgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywright.functions.literals import literal
-from tallywright.operators.frames import project, stack, summarize
+from tallywright.functions.literals import literal, one_of
+from tallywright.operators.frames import extend, project, stack, summarize
+from tallywright.sources.csv_joining import PIECE_FIELDS, join_lines
 
-# The code of a task travels with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MAX_BROADCAST_LINES = 200_000
 
 _INSIDE_QUOTES = '(?>[^"]*)(?:""(?>[^"]*))*+'
 FIELD = f'(?>"{_INSIDE_QUOTES}"|[^,"]*)'
-BAD_RECORD = "has a record that is not UTF-8, is wrongly quoted or has the wrong number of fields"
 
-_OPENS_A_VALUE = rf'\A(?:{FIELD},)*+"{_INSIDE_QUOTES}\z'
 _IS_ODD = """contains(text, '"') AND (octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
-_PIECE_FIELDS = "part string, split long, line long, text binary, begun_in long, is_header boolean"
+_OPENS_A_VALUE = "text RLIKE " + literal(rf'\A(?:{FIELD},)*+"{_INSIDE_QUOTES}\z')
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -49,26 +41,30 @@ class _Split:
 
     part: str
     split: int
-    begun_in: int | None
-    ends_inside: bool
-    is_plain: bool
+    first_line: int
+    last_line: int
+    odd_lines: int
     has_usual_header: bool
+    begun_in: int | None
+
+    @property
+    def starts_inside(self) -> bool:
+        return self.begun_in is not None
+
+    @property
+    def ends_inside(self) -> bool:
+        return self.starts_inside != self.odd_lines % 2
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every line's ``text``, ``part`` and ``split``, and a ``line`` that ascends within a split.
+    """Every line's ``text``, ``part`` and ``split``, and a unique ``line`` that counts up by one within a split.
 
     Spark sizes splits by the cores that it has when a job starts. These lines belong to a copy of the session in which
-    that number is fixed, so that all jobs over them see the same splits however many executors come and go.
+    that number is fixed, so that all jobs split and number them alike however many executors come and go.
     """
-    steady, settings = spark.newSession(), spark.conf.getAll
-    settings.setdefault(_FEWEST_SPLITS, str(spark.sparkContext.defaultParallelism))
-    for key, value in settings.items() - steady.conf.getAll.items():
-        # A session may list settings of the whole application, which cannot and need not be copied.
-        with suppress(AnalysisException):
-            steady.conf.set(key, value)
+    settings = {_FEWEST_SPLITS: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
     return project(
-        steady.read.text(pattern, lineSep="\n"),
+        _session_with(spark, frozenset(settings.items())).read.text(pattern, lineSep="\n"),
         part="_metadata.file_name",
         split="_metadata.file_block_start",
         line="monotonically_increasing_id()",
@@ -76,114 +72,104 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def find_records(lines: DataFrame, parts: int, source: str) -> tuple[set[str], DataFrame]:
+def find_records(lines: DataFrame, parts: int, source: str) -> tuple[set[bytes], DataFrame]:
     """The distinct headers of the parts, and all other records with the columns of their first line."""
-    some_header = lines.selectExpr("hex(text) AS digits", f"{_IS_ODD} AS is_odd").head()
-    usual = "" if some_header is None or some_header.is_odd else some_header.digits
-    looks_usual = f"split = 0 AND text = string(X'{usual}')"
-    splits = _outline(lines, looks_usual, source)
-    if len(firsts := [split for split in splits if split.split == 0]) < parts:
+    some_header = lines.selectExpr("binary(text) AS bytes", f"{_IS_ODD} AS is_odd").head()
+    usual = b"" if some_header is None or some_header.is_odd else bytes(some_header.bytes)
+    splits = _outline(lines, usual, source)
+    if len(firsts := [split for split in splits if split.split == 0]) < max(parts, 1):
         raise BadExtract(f"{source} has no header, or a part without one")
 
-    headers = {bytes.fromhex(usual) for split in firsts if split.has_usual_header}
-    plain = lines.where(f"NOT ({looks_usual})")
-    if tangled := [split for split in splits if not split.is_plain]:
-        joined = _joined_records(lines, tangled)
-        if not all(split.has_usual_header for split in firsts):
-            headers |= {bytes(row.text) for row in joined.where("is_header").select("text").distinct().collect()}
-        records = project(joined.where("NOT is_header"), "part", "split", "line", text="string(text)")
-        if len(tangled) < len(splits):
-            records = stack([records, plain.join(_listed(lines, tangled), ["part", "split"], "anti")])
-    else:
-        records = plain
-    try:
-        return {header.decode() for header in headers}, records
-    except UnicodeDecodeError as error:
-        raise BadExtract(f"{source} has a header that is not UTF-8") from error
-
-
-def _outline(lines: DataFrame, looks_usual: str, source: str) -> list[_Split]:
+    records = lines
+    if tangled := [split for split in splits if split.odd_lines or split.starts_inside]:
+        spans = _few_spans(lines, tangled, source)
+        records = _joined_by_list(lines, spans) if spans else _joined_in_tasks(lines, tangled, len(splits))
+    is_header = one_of("line", [split.first_line for split in firsts])
+    if all(split.has_usual_header for split in firsts):
+        return {usual}, records.where(f"NOT {is_header}")
+    headers = records.where(is_header).selectExpr("binary(text)").distinct().collect()
+    return {bytes(header) for (header,) in headers}, records.where(f"NOT {is_header}")
+
+
+@lru_cache(maxsize=1)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings:
+        # Settings of the whole application cannot be copied, and need not be.
+        with suppress(AnalysisException):
+            if session.conf.get(key, None) != value:
+                session.conf.set(key, value)
+    return session
+
+
+def _outline(lines: DataFrame, usual_header: bytes, source: str) -> list[_Split]:
+    usual = f"if(split = 0 AND text = string(X'{usual_header.hex()}'), line, NULL)"
     counted = summarize(
-        project(lines, "part", "split", "line", is_odd=_IS_ODD, usual=f"if({looks_usual}, line, NULL)"),
+        extend(lines, is_odd=_IS_ODD, usual=usual),
         ["part", "split"],
+        first_line="min(line)",
+        last_line="max(line)",
         odd_lines="count_if(is_odd)",
-        usual_lines="count(usual)",
         has_usual_header="min(usual) <=> min(line)",
     )
     splits = []
     for part, own in groupby(sorted(counted.collect()), attrgetter("part")):
         begun_in = None
         for row in own:
-            inside = begun_in is not None
-            ends_inside = inside != row.odd_lines % 2
-            # A header can be dropped by its text only if no record of the split reads the same.
-            plainly_headed = row.split > 0 or row.has_usual_header and row.usual_lines == 1
-            is_plain = plainly_headed and not (inside or row.odd_lines)
-            splits.append(_Split(part, row.split, begun_in, ends_inside, is_plain, row.has_usual_header))
-            if row.odd_lines:
-                begun_in = row.split if ends_inside else None
+            splits.append(split := _Split(*row, begun_in))
+            if split.odd_lines:
+                begun_in = split.split if split.ends_inside else None
         if begun_in is not None:
             raise BadExtract(f"{source} ({part}) has a stray or unclosed quote")
     return splits
 
 
-def _listed(lines: DataFrame, splits: list[_Split]) -> DataFrame:
-    """Splits as a table to broadcast. It is shorter than the list of splits that Spark itself holds for the scan."""
-    columns = {name: [getattr(split, name) for split in splits] for name in ("part", "split", "begun_in")}
-    schema = pa.schema({"part": pa.string(), "split": pa.int64(), "begun_in": pa.int64()})
-    return F.broadcast(lines.sparkSession.createDataFrame(pa.table(columns, schema)))
+def _few_spans(lines: DataFrame, tangled: list[_Split], source: str) -> list[tuple[int, int, int]] | None:
+    """For each record of several lines, its number and its first and last line in each split, unless they are many."""
+    if sum(split.odd_lines for split in tangled) > MAX_BROADCAST_LINES:
+        return None
+    found = sorted(project(lines.where(_IS_ODD), "part", "split", "line", opens=_OPENS_A_VALUE).collect())
+    if strays := [odd.part for odd in found[::2] if not odd.opens]:
+        raise BadExtract(f"{source} ({strays[0]}) has a stray or unclosed quote")
+    spans, passed = [], 0
+    for split in tangled:
+        own = [odd.line for odd in found[passed : passed + split.odd_lines]]
+        edges = [split.first_line] * split.starts_inside + own + [split.last_line] * split.ends_inside
+        spans += [((passed + place) // 2, *edges[place : place + 2]) for place in range(0, len(edges), 2)]
+        passed += split.odd_lines
+    return spans if sum(last - first + 1 for _, first, last in spans) <= MAX_BROADCAST_LINES else None
 
 
-def _joined_records(lines: DataFrame, tangled: list[_Split]) -> DataFrame:
+def _joined_by_list(lines: DataFrame, spans: list[tuple[int, int, int]]) -> DataFrame:
+    records = {line: record for record, first, last in spans for line in range(first, last + 1)}
+    members = _broadcast(lines, pa.table({"line": list(records), "record": list(records.values())}))
+    return stack([lines.join(members, "line", "anti"), _whole(lines.join(members, "line"), "record")])
+
+
+def _joined_in_tasks(lines: DataFrame, tangled: list[_Split], n_splits: int) -> DataFrame:
+    def listed(splits: list[_Split]) -> DataFrame:
+        """Shorter than the list of splits that Spark itself holds for the scan."""
+        schema = pa.schema({"part": pa.string(), "split": pa.int64(), "begun_in": pa.int64()})
+        return _broadcast(lines, pa.Table.from_pylist(list(map(vars, splits)), schema))
+
     def pieces(splits: list[_Split]) -> DataFrame:
-        chosen = lines.join(_listed(lines, splits), ["part", "split"])
-        opens = f"is_odd AND text RLIKE {literal(_OPENS_A_VALUE)}"
-        marked = project(chosen, "part", "split", "line", "begun_in", is_odd=_IS_ODD, opens=opens, bytes="binary(text)")
-        return marked.mapInArrow(_join_lines, _PIECE_FIELDS)
-
-    records = pieces(tangled).where("begun_in IS NULL")
-    if crossed := [split for split in tangled if split.ends_inside or split.begun_in is not None]:
-        whole = "binary(array_join(sort_array(collect_list(struct(split, string(text) AS text))).text, '\\n'))"
-        measures = {"text": whole, "at": "min(struct(split, line))", "is_header": "any(is_header)"}
-        crossing = summarize(pieces(crossed).where("begun_in IS NOT NULL"), ["part", "begun_in"], **measures)
-        records = stack([records, crossing.select("part", "at.*", "text", "is_header")])
-    return records
-
-
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of each split. A piece of one that goes beyond the split names the split where that was begun."""
-    for (part, split, begun_in), runs in groupby(_runs(batches), itemgetter(0)):
-        inside, is_header, unfinished = begun_in is not None, split == 0, []
-        for _, run in runs:
-            is_odd, opens = (run[name].to_numpy(zero_copy_only=False) for name in ("is_odd", "opens"))
-            left_inside = np.logical_xor.accumulate(is_odd) ^ inside
-            # A stray quote must stop the load before it makes one record of all that follows.
-            if (is_odd & left_inside & ~opens).any():
-                raise ValueError(f"<{part}> {BAD_RECORD}")
-            inside, ends = left_inside[-1], np.flatnonzero(~left_inside) + 1
-            if len(ends):
-                finished = pa.concat_batches([*unfinished, run[: ends[-1]]])
-                yield _as_records(finished, ends + len(finished) - ends[-1], begun_in, is_header)
-                run, begun_in, is_header, unfinished = run[ends[-1] :], None, False, []
-            unfinished.append(run)
-        if inside:
-            rest = pa.concat_batches(unfinished)
-            yield _as_records(rest, np.array([len(rest)]), split if begun_in is None else begun_in, is_header)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """The batches, cut wherever another split starts, each with its ``part``, ``split`` and ``begun_in``."""
-    for batch in batches:
-        cuts = {end for name in ("part", "split") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
-        for first, end in pairwise(sorted({0, *cuts})):
-            yield tuple(batch[name][first].as_py() for name in ("part", "split", "begun_in")), batch[first:end]
-
-
-def _as_records(lines: pa.RecordBatch, ends: np.ndarray, begun_in: int | None, is_header: bool) -> pa.RecordBatch:
-    """The lines joined up to each of ``ends``. The last two arguments describe the first record."""
-    bounds, is_first = np.append(0, ends), np.arange(len(ends)) == 0
-    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines["bytes"]), b"\n")
-    origins = pc.if_else(is_first, pa.scalar(begun_in, pa.int64()), None)
-    places = lines.select(["part", "split", "line"]).take(bounds[:-1])
-    names = [*places.column_names, "text", "begun_in", "is_header"]
-    return pa.record_batch([*places.columns, texts, origins, pa.array(is_first & is_header)], names)
+        chosen = lines.join(listed(splits), ["part", "split"])
+        marked = extend(chosen, is_odd=_IS_ODD, opens=f"is_odd AND {_OPENS_A_VALUE}", bytes="binary(text)")
+        return extend(marked.drop("text").mapInArrow(join_lines, PIECE_FIELDS), text="string(bytes)")
+
+    records = [pieces(tangled).where("begun_in IS NULL")]
+    if crossed := [split for split in tangled if split.starts_inside or split.ends_inside]:
+        records.append(_whole(pieces(crossed).where("begun_in IS NOT NULL"), "begun_in"))
+    if len(tangled) < n_splits:
+        records.append(lines.join(listed(tangled), ["part", "split"], "anti"))
+    return stack(part.select(lines.columns) for part in records)
+
+
+def _whole(pieces: DataFrame, record: str) -> DataFrame:
+    joined = summarize(pieces, ["part", record], pieces="sort_array(collect_list(struct(split, line, text)))")
+    place = {name: f"pieces[0].{name}" for name in ("split", "line")}
+    return project(joined, "part", **place, text=r"array_join(pieces.text, '\n')")
+
+
+def _broadcast(lines: DataFrame, table: pa.Table) -> DataFrame:
+    return F.broadcast(lines.sparkSession.createDataFrame(table))

@@ -11,6 +11,7 @@ from tallywright.attendance.queries import student_roster_clean
 from tallywright.plans import loading
 from tallywright.plans.queries import attendance_dashboard_export
 from tallywright.retail.tables import Retail
+from tallywright.sources import csv_records
 from tallywright.sources.csv_files import BadExtract, read_extract
 from tallywright.sources.files import Folder
 from tallywright.sources.raw import MissingSource, RawTables
@@ -22,6 +23,11 @@ from tests.clean_delivery import deliver
 AWKWARD = [None, "", " a ", "007", "a,b", '"', '""', "\\", '\\"', "two\nlines", "two\r\nlines", "#", "\t", "Ñ😀"]
 
 
+@pytest.fixture(params=[csv_records.MAX_BROADCAST_LINES, 0], ids=["listed", "joined in tasks"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_LINES", request.param)
+
+
 def load(spark, folder, files):
     inbox = folder / f"inbox-{len(list(folder.iterdir()))}"
     inbox.mkdir()
@@ -36,6 +42,7 @@ def published(spark, folder):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.usefixtures("either_plan")
 def test_every_value_survives_loading(spark, tmp_path, line_end):
     fields = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in AWKWARD]
     lines = ["\ufeffFirst,Unit Price ($)", *(f"{field},{field}" for field in fields * 2)]
@@ -59,6 +66,7 @@ def test_a_blank_line_is_a_null_in_a_file_with_one_column(spark, tmp_path):
     assert values(tables["b"], "x") == [None, "two\n\nparagraphs"]
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_line_ends_may_be_mixed_and_a_header_may_be_long_broken_or_repeated(spark, tmp_path):
     files = {
         "mixed.csv": 'x,y\n1,2\r\n3,"4\r"\r\n5,\r\n',
@@ -108,6 +116,13 @@ def test_one_bad_file_leaves_all_earlier_tables_in_place(spark, tmp_path, bad):
     assert {name: values(rows, "x") for name, rows in published(spark, tmp_path).items()} == {"a": ["1"]}
 
 
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("records", ['1,5" pipe\n2,plain\n3,7" pipe\n', '1,"two\n\udcff"\n', '1,"two\nlines",3\n'])
+def test_a_bad_record_of_several_lines_is_refused_with_its_part(spark, tmp_path, records):
+    with pytest.raises(BadExtract, match=r"b\.csv \(2\.csv\)"):
+        load(spark, tmp_path, {"b.csv/1.csv": "x,y\n1,2\n", "b.csv/2.csv": f"x,y\n{records}"})
+
+
 def test_a_folder_without_extracts_is_an_error(spark, tmp_path):
     with pytest.raises(BadExtract, match="no CSV"):
         load(spark, tmp_path, {"notes.txt": "x"})
@@ -140,6 +155,7 @@ def test_an_extract_keeps_its_records_when_the_file_is_replaced_between_jobs(spa
 
 
 @pytest.mark.parametrize(("split_bytes", "batch_rows"), [(23, 2), (150, 3), (900, 10_000)])
+@pytest.mark.usefixtures("either_plan")
 def test_records_survive_wherever_splits_and_batches_cut_them(spark, tmp_path, configure, split_bytes, batch_rows):
     random, header = Random(split_bytes), ["the\n\nvery first column", "y"] if split_bytes < 100 else ["x", "y"]
     choices = [*AWKWARD, "\n", '"\n"', "x,y\nx,y\nx,y", *["x", "y", "plain"] * 8]
