@@ -21,7 +21,8 @@ def sweep(emissions: np.ndarray, transitions: np.ndarray, entering: np.ndarray)
     and not logarithms. Messages are known up to a factor.
     """
     n_states, length = emissions.shape
-    steps = isqrt(length) // 2 + 1
+    # With many states a step is costly even for a few pieces, and longer pieces need fewer corrections.
+    steps = isqrt(length * n_states) // 5 + 1
     pieces = length // steps + 1
     padded = np.pad(emissions, ((0, 0), (0, pieces * steps - length)), constant_values=1)
     by_step = np.ascontiguousarray(padded.reshape(n_states, pieces, steps).transpose(2, 0, 1))

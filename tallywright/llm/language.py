@@ -35,7 +35,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0.
     Rows are judged one by one, so repeated rows stay and an empty table stays empty. Other columns pass through,
     unless they bear one of the three names. However long a text is, a task works on one window of it at a time, which
-    takes under 50 MB with a few languages and about 150 MB with many.
+    takes under 50 MB beside the model.
     """
     fields = "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
     return annotate(documents, "text", fields, lambda texts: _identify(model, texts))
