@@ -35,7 +35,10 @@ CODE_FIELDS = (
     "node long, dimensions int, region int, is_guest boolean, code binary, factors array<float>, cells array<long>"
 )
 ROWS_PER_STEP = 512
-VALUES_PER_STEP = 1 << 20
+PAIRS_PER_STRIP = 1 << 19
+
+# Two rows of equal length, with the two ends of each pair.
+Pairs = np.ndarray
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> DataFrame:
@@ -105,38 +108,46 @@ class CodeIndex:
             stored = [row.tobytes() for row in np.packbits(bits, axis=2)], as_rows(np.column_stack([factors, lengths]))
             yield nodes[own], *places, homes[own] != number, *stored, as_lists(cells, bounds_of(tables + 1))
 
-    def undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers of the pairs that belong to this tile and that the codes cannot rule out."""
-        dimensions, region, layer, _, low_block, high_block = (tile[name][0].as_py() for name in TILE)
+    def undecided(self, tile: pa.Table) -> Iterator[Pairs]:
+        """Row numbers of the pairs that belong to this tile and that the codes cannot rule out, a strip at a time."""
+        dimensions, number, layer, _, low_block, high_block = (tile[name][0].as_py() for name in TILE)
         bits = np.unpackbits(np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8)).reshape(len(tile), 2, -1)
         factors, nodes, guests = from_rows(tile["factors"]), tile["node"].to_numpy(), tile["is_guest"].to_numpy()
         (first, second), lengths = self.quantizer.decode(bits, factors[:, :2], dimensions), factors[:, 2]
         rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
-        sides = (first[rows], lengths[rows]), (second[columns], lengths[columns])
-        row, column = possibly_within(self.search.reach, *sides, self.search.standard_errors)
-        left, right = rows[row], columns[column]
-        ours = ((low_block < high_block) | (nodes[left] < nodes[right])) & ~(guests[left] & guests[right])
-        left, right = left[ours], right[ours]
-        if layer and len(left):
-            involved = np.flatnonzero(np.bincount(np.append(left, right)))
-            pairs = np.searchsorted(involved, [left, right])
-            own_region = self.atlases[dimensions].regions[region]
-            for earlier in self.cells(bits[involved], lengths[involved], own_region, layer - 1):
-                one, other = earlier[pairs]
-                if not (pairs := pairs[:, (one != other) | (one < 0)]).size:
-                    break
-            left, right = involved[pairs]
-        return left, right
-
-    def linked(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        others, region = (second[columns], lengths[columns]), self.atlases[dimensions].regions[number]
+        for strip in np.array_split(rows, len(rows) * len(columns) // PAIRS_PER_STRIP + 1):
+            own = first[strip], lengths[strip]
+            row, column = possibly_within(self.search.reach, own, others, self.search.standard_errors)
+            left, right = strip[row], columns[column]
+            ours = ((low_block < high_block) | (nodes[left] < nodes[right])) & ~(guests[left] & guests[right])
+            if ours.any():
+                involved, pairs = _renumbered(np.stack([left[ours], right[ours]]))
+                earlier = self.cells(bits[involved], lengths[involved], region, layer)[:layer]
+                yield involved[_never_met(pairs, earlier)]
+
+    def linked(self, tile: pa.Table) -> Iterator[Pairs]:
         """The undecided pairs whose cosine, in double precision, reaches the threshold."""
-        left, right = self.undecided(tile)
         vectors = safely_scaled(from_rows(tile["embedding"]))
-        norms, dots = np.linalg.norm(vectors, axis=1), np.empty(len(left))
-        for part in np.array_split(np.arange(len(left)), len(left) * vectors.shape[1] // VALUES_PER_STEP + 1):
-            dots[part] = np.vecdot(vectors[left[part]], vectors[right[part]])
-        close = dots / (norms[left] * norms[right]) >= self.search.threshold
-        return left[close], right[close]
+        norms = np.linalg.norm(vectors, axis=1)
+        for pairs in self.undecided(tile):
+            (rows, row), (columns, column) = map(_renumbered, pairs)
+            cosines = (vectors[rows] @ vectors[columns].T)[row, column] / norms[pairs].prod(axis=0)
+            yield pairs[:, cosines >= self.search.threshold]
+
+
+def _renumbered(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some small numbers, and the place of each number among them."""
+    present = np.bincount(numbers.ravel()) > 0
+    return np.flatnonzero(present), (np.cumsum(present) - 1)[numbers]
+
+
+def _never_met(pairs: Pairs, layers: np.ndarray) -> Pairs:
+    for cells in layers:
+        one, other = cells[pairs]
+        if not (pairs := pairs[:, (one != other) | (one < 0)]).size:
+            break
+    return pairs
 
 
 def plan_index(nodes: DataFrame, search: Search) -> CodeIndex:
@@ -181,13 +192,18 @@ def _links(nodes: DataFrame, index: CodeIndex) -> DataFrame:
     """For each tile and each ``node`` linked in it, the rows ``linked`` to it there and a ``neighbor`` it reaches."""
 
     def screened(tile: pa.Table) -> pa.Table:
-        return tile.take(np.union1d(*index.undecided(tile)))
+        needed = np.zeros(len(tile), bool)
+        for pairs in index.undecided(tile):
+            needed[pairs] = True
+        return tile.filter(needed)
 
     def confirmed(tile: pa.Table) -> pa.Table:
-        left, right = index.linked(tile)
         names, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        linked = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        members, (leaves, roots) = np.flatnonzero(linked), spanning_stars(left, right)
+        linked, stars = np.zeros(len(tile)), np.empty((2, 0), int)
+        for pairs in index.linked(tile):
+            linked += np.bincount(pairs.ravel(), copies[pairs[::-1]].ravel(), len(tile))
+            stars = spanning_stars(*np.hstack([stars, pairs]))
+        members, (leaves, roots) = np.flatnonzero(linked), stars
         neighbors = members.copy()
         neighbors[positions_in(members, leaves)] = roots
         return pa.table([names[members], names[neighbors], linked[members].astype(int)], ["node", "neighbor", "linked"])

@@ -126,6 +126,14 @@ def test_links_across_regions_and_out_of_a_core_are_counted_once(spark, tmp_path
     assert ordered_by(found, "vec_id", "n_links") == ((vectors @ vectors.T >= 0.95).sum(axis=1) - 1).tolist()
 
 
+def test_a_crowd_of_distinct_vectors_that_all_link_is_counted_exactly(spark, tmp_path):
+    random = np.random.default_rng(9)
+    vectors = np.vstack([leaning(random, 3000, 0.99), leaning(random, 6000, 0)])
+    found = embeddings.near_duplicate_vectors(stored(spark, tmp_path, vectors))
+    expected = [(2999, 0)] * 3000 + [(0, number) for number in range(3000, 9000)]
+    assert ordered_by(found, "vec_id", "(n_links, component_id)") == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [2.0, 4.1]), (21, [1.0, 2.0, 0.0]), (23, [3.0]), (22, [1.0])]
