@@ -37,7 +37,7 @@ from tallywright.operators.frames import extend, project, summarize
 from tallywright.operators.joins import look_up
 from tallywright.sources.scratch import distill, materialize
 
-TEXT_SLICE_BYTES = 8 << 20
+TEXT_SLICE_BYTES = 4 << 20
 ID_SLICE_BYTES = 1 << 18
 HELD_PAIRS = 2_000_000
 BROADCAST_PAIRS = 2_000_000
