@@ -25,18 +25,27 @@ WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False
 
 LOAD_ORDER = "_load_order"
 
-_NEXT_FIELD = literal(rf"\G({FIELD}),")
-_WELL_QUOTED = literal(rf"\A(?:{FIELD},)*+{FIELD}\z")
 _BARE_VALUE = "if(field = '', NULL, field)"
-_VALUE = f"""if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), {_BARE_VALUE})"""
-# The values of a record, or null if it is malformed.
-_VALUES = f"""
-    CASE WHEN NOT is_valid_utf8(record) THEN NULL
-         WHEN NOT contains(record, '"') THEN transform(split(record, ','), field -> {_BARE_VALUE})
-         WHEN record RLIKE {_WELL_QUOTED}
-         THEN transform(regexp_extract_all(record || ',', {_NEXT_FIELD}), field -> {_VALUE})
-    END
+# With a NUL in place of each doubled quote, the stretches between quotes are in turn bare fields and one quoted value.
+# That leaves null for a malformed record, and for one with a NUL of its own or a value that starts with two quotes.
+_SPLIT_AT_QUOTES = rf"""
+    if(contains(record, '\0'), NULL,
+       flatten(transform(split(concat(',', replace(record, '""', '\0'), ','), '"'), (stretch, place) ->
+           CASE WHEN place % 2 = 1 THEN array(replace(stretch, '\0', '"'))
+                WHEN stretch = ',' THEN array()
+                WHEN startswith(stretch, ',') AND endswith(stretch, ',') AND NOT contains(stretch, '\0')
+                THEN transform(split(substring(stretch, 2, length(stretch) - 2), ','), field -> {_BARE_VALUE})
+           END)))
+"""
+# The grammar itself, which is slower and so only decides the other records.
+_SPLIT_BY_GRAMMAR = f"""
+    if(record RLIKE {literal(rf"\A(?:{FIELD},)*+{FIELD}\z")},
+       transform(regexp_extract_all(record || ',', {literal(rf"\G({FIELD}),")}), field ->
+           if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), {_BARE_VALUE})),
+       NULL)
 """
+# The values of a record, or null if it is malformed.
+_VALUES = f"if(is_valid_utf8(record), coalesce({_SPLIT_AT_QUOTES}, {_SPLIT_BY_GRAMMAR}), NULL)"
 
 
 def plain_name(name: str) -> str:
@@ -68,7 +77,8 @@ def read_extract(
 
     parts = versions()
     try:
-        headers, records = find_records(read_lines(spark, _glob_escape(source)), len(parts), source)
+        lines = read_lines(spark, _glob_escape(source))
+        headers, records = find_records(lines, [size for size, _ in parts.values()], source)
         rows = shape(_split_records(records, _column_names(headers, source), ordered))
         rows.write.parquet(location)
     except (PySparkException, Py4JJavaError) as error:

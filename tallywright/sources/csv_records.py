@@ -37,14 +37,18 @@ class BadExtract(ValueError):
 
 @dataclass(frozen=True)
 class _Split:
-    """``begun_in`` is the split in which the record began that this one starts inside, if it does."""
+    """``begun_in`` is the split in which the record began that this one starts inside, if it does.
+
+    ``header`` is the first line of a part. ``odd`` lists each odd line and whether it opens a value, if they are few.
+    """
 
     part: str
     split: int
     first_line: int
     last_line: int
     odd_lines: int
-    has_usual_header: bool
+    odd: list[tuple[int, bool]] | None
+    header: bytes | None
     begun_in: int | None
 
     @property
@@ -67,28 +71,27 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
         _session_with(spark, frozenset(settings.items())).read.text(pattern, lineSep="\n"),
         part="_metadata.file_name",
         split="_metadata.file_block_start",
+        split_bytes="_metadata.file_block_length",
         line="monotonically_increasing_id()",
         text="value",
     )
 
 
-def find_records(lines: DataFrame, parts: int, source: str) -> tuple[set[bytes], DataFrame]:
+def find_records(lines: DataFrame, part_sizes: list[int], source: str) -> tuple[set[bytes], DataFrame]:
     """The distinct headers of the parts, and all other records with the columns of their first line."""
-    some_header = lines.selectExpr("binary(text) AS bytes", f"{_IS_ODD} AS is_odd").head()
-    usual = b"" if some_header is None or some_header.is_odd else bytes(some_header.bytes)
-    splits = _outline(lines, usual, source)
-    if len(firsts := [split for split in splits if split.split == 0]) < max(parts, 1):
+    splits = _outline(lines, sum(part_sizes), source)
+    if len(firsts := [split for split in splits if split.split == 0]) < max(len(part_sizes), 1):
         raise BadExtract(f"{source} has no header, or a part without one")
 
-    records = lines
+    lines = lines.drop("split_bytes")
+    records, headers = lines, {bytes(split.header) for split in firsts}
     if tangled := [split for split in splits if split.odd_lines or split.starts_inside]:
-        spans = _few_spans(lines, tangled, source)
+        spans = _few_spans(tangled, source)
         records = _joined_by_list(lines, spans) if spans else _joined_in_tasks(lines, tangled, len(splits))
     is_header = one_of("line", [split.first_line for split in firsts])
-    if all(split.has_usual_header for split in firsts):
-        return {usual}, records.where(f"NOT {is_header}")
-    headers = records.where(is_header).selectExpr("binary(text)").distinct().collect()
-    return {bytes(header) for (header,) in headers}, records.where(f"NOT {is_header}")
+    if any(header.count(b'"') % 2 for header in headers):
+        headers = {bytes(text) for (text,) in records.where(is_header).selectExpr("binary(text)").collect()}
+    return headers, records.where(f"NOT {is_header}")
 
 
 @lru_cache(maxsize=1)
@@ -102,15 +105,16 @@ def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) ->
     return session
 
 
-def _outline(lines: DataFrame, usual_header: bytes, source: str) -> list[_Split]:
-    usual = f"if(split = 0 AND text = string(X'{usual_header.hex()}'), line, NULL)"
+def _outline(lines: DataFrame, size: int, source: str) -> list[_Split]:
+    allowance = f"max(split_bytes) * {literal(MAX_BROADCAST_LINES / max(size, 1))}"
     counted = summarize(
-        extend(lines, is_odd=_IS_ODD, usual=usual),
+        extend(lines, odd_line=f"if({_IS_ODD}, struct(line, {_OPENS_A_VALUE}), NULL)"),
         ["part", "split"],
         first_line="min(line)",
         last_line="max(line)",
-        odd_lines="count_if(is_odd)",
-        has_usual_header="min(usual) <=> min(line)",
+        odd_lines="count(odd_line)",
+        odd=f"if(count(odd_line) <= {allowance}, sort_array(collect_list(odd_line)), NULL)",
+        header="binary(min_by(text, line) FILTER (WHERE split = 0))",
     )
     splits = []
     for part, own in groupby(sorted(counted.collect()), attrgetter("part")):
@@ -124,16 +128,15 @@ def _outline(lines: DataFrame, usual_header: bytes, source: str) -> list[_Split]
     return splits
 
 
-def _few_spans(lines: DataFrame, tangled: list[_Split], source: str) -> list[tuple[int, int, int]] | None:
+def _few_spans(tangled: list[_Split], source: str) -> list[tuple[int, int, int]] | None:
     """For each record of several lines, its number and its first and last line in each split, unless they are many."""
-    if sum(split.odd_lines for split in tangled) > MAX_BROADCAST_LINES:
+    if any(split.odd is None for split in tangled):
         return None
-    found = sorted(project(lines.where(_IS_ODD), "part", "split", "line", opens=_OPENS_A_VALUE).collect())
-    if strays := [odd.part for odd in found[::2] if not odd.opens]:
-        raise BadExtract(f"{source} ({strays[0]}) has a stray or unclosed quote")
     spans, passed = [], 0
     for split in tangled:
-        own = [odd.line for odd in found[passed : passed + split.odd_lines]]
+        if not all(opens for _, opens in split.odd[split.starts_inside :: 2]):
+            raise BadExtract(f"{source} ({split.part}) has a stray or unclosed quote")
+        own = [line for line, _ in split.odd]
         edges = [split.first_line] * split.starts_inside + own + [split.last_line] * split.ends_inside
         spans += [((passed + place) // 2, *edges[place : place + 2]) for place in range(0, len(edges), 2)]
         passed += split.odd_lines

@@ -66,7 +66,8 @@ def test_a_diff_shows_values_as_text_and_takes_nulls_for_equal(spark):
     same = (1, None, None, day, True)
     old = frame(spark, fields, [same, (2, "a", Decimal(0), None, True), (3, "a", None, None, None)])
     new = frame(spark, fields, [same, (2, "a", Decimal("0.5"), day, False), (4, None, None, None, None)])
-    assert values(table_diff(old, new, ["id", "part"]), "*") == [
+    changes = table_diff(old, new, ["id", "part"])
+    assert values(changes, "row_key", "column_name", "change", "old_value", "new_value") == [
         ("2|a", "due", "changed", None, "2026-01-05"),
         ("2|a", "late", "changed", "true", "false"),
         ("2|a", "rate", "changed", "0.0000", "0.5000"),

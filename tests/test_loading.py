@@ -1,5 +1,6 @@
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -11,12 +12,12 @@ from tallywright.attendance.queries import student_roster_clean
 from tallywright.plans import loading
 from tallywright.plans.queries import attendance_dashboard_export
 from tallywright.retail.tables import Retail
-from tallywright.sources import csv_records
+from tallywright.sources import csv_files, csv_records
 from tallywright.sources.csv_files import BadExtract, read_extract
 from tallywright.sources.files import Folder
 from tallywright.sources.raw import MissingSource, RawTables
 from tallywright.sources.releases import Releases
-from tests.builders import parquet_delivery, student, values
+from tests.builders import frame, parquet_delivery, student, values
 from tests.clean_delivery import deliver
 
 # Awkward text, made up for the test.
@@ -175,6 +176,13 @@ def test_records_survive_wherever_splits_and_batches_cut_them(spark, tmp_path, c
     assert [row[1:] for row in values(loaded, "_load_order", *loaded.columns[:2])] == sum(parts, [])
 
 
+def test_splitting_at_quotes_agrees_with_the_grammar_on_every_short_record(spark):
+    texts = ["".join(signs) for length in range(8) for signs in product('",é\0', repeat=length)]
+    records = frame(spark, "record string", [(text,) for text in texts if text.count('"') % 2 == 0])
+    both = records.selectExpr(f"{csv_files._SPLIT_AT_QUOTES} AS quick", f"{csv_files._SPLIT_BY_GRAMMAR} AS exact")
+    assert set(values(both.where("quick IS NOT NULL"), "quick <=> exact")) == {True}
+
+
 def test_a_load_writes_nothing_but_its_tables(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/*"))
