@@ -67,11 +67,12 @@ def fit_language_model(documents: DataFrame, sample_rows: int = 6000, steps: int
 
 def _sample(documents: DataFrame, size: int) -> DataFrame:
     """Rows are chosen by their hashes, so that no task has to gather the texts."""
-    labelled = project(documents, text="make_valid_utf8(string(text))", lang="make_valid_utf8(string(lang))")
+    labelled = project(documents, text="string(text)", lang="make_valid_utf8(string(lang))")
     labelled = extend(labelled.where("lang IS NOT NULL AND text <> ''"), key="xxhash64(text, lang)")
     chosen = bounded_sample(materialize(labelled.select("lang", "key"), "keys"), size, stratum="lang")
     texts = labelled.join(F.broadcast(chosen), ["lang", "key"], "semi").distinct()
-    return extend(texts, shard=f"int(pmod(key, {SHARDS}))").repartitionById(SHARDS, "shard")
+    sample = project(texts, "lang", "key", text="make_valid_utf8(text)", shard=f"int(pmod(key, {SHARDS}))")
+    return sample.repartitionById(SHARDS, "shard")
 
 
 def _passages(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[tuple[Words, np.ndarray]]:
