@@ -1,19 +1,20 @@
 """The trie of conversations' openings: what a prefix cache would share, or what training would see several times.
 
-A turn's id is a 128-bit hash of its position, role and text, and a node's id is the XOR of the turn ids on its path
-(Zobrist, 1970). A conversation is laid out as rows of ``block_turns`` positional id columns. ``ROLLUP`` over those
-columns aggregates every prefix at once, and ``grouping_id`` tells which prefix a result row is. A longer conversation
-continues in further rows, each keyed by the node at which its prior block ended. That node is a running XOR, so all
-blocks go through the same aggregation, however long a conversation is.
+A turn's id is a 128-bit hash of its role and text, and a node's id is the XOR of the turn ids on its path, each
+hashed with its depth (Zobrist, 1970). A conversation is laid out as rows of ``block_turns`` positional id columns.
+``ROLLUP`` over those columns aggregates every prefix at once, and ``grouping_id`` tells which prefix a result row is. A
+longer conversation continues in further rows, each keyed by the node at which its prior block ended. That node is a
+running XOR, so all blocks go through the same aggregation, however long a conversation is.
 
-Subtree sums need no walk either. A node belongs to its smallest member, and what a conversation owns is an end of its
-path. A subtree therefore holds all that its top's members own, less what the top's owner has further up.
+Subtree sums need no walk either. Below a node with one member lies one leaf and no saving, so only shared nodes count.
+Each belongs to its smallest member, and what a conversation owns is a stretch of its path. A subtree therefore holds
+all that its top's members own, less what the top's owner has further up: a second ``ROLLUP``, over the owners alone.
 
 Texts are hashed where they are read and never shuffled. Members of a crowded node are combined before each shuffle,
 and a conversation of any length is numbered and summed in ranges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,9 @@ from tallywright.sources.scratch import distill, materialize
 BLOCK_TURNS = 8
 ROWS_PER_RANGE = 4096
 
+_ROOT = "named_struct('high', 0L, 'low', 0L)"
+_HALVES = {"high": "xxhash64(bigint({depth}), {turn}.digest)", "low": "xxhash64({turn}.digest, bigint({depth}))"}
+
 
 @dataclass(frozen=True)
 class PrefixTrie:
@@ -56,7 +60,7 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, block_t
     blocks = distill(turns.sparkSession, "turn-blocks", lambda: _blocks(turns, conversations, block_turns))
     nodes = distill(turns.sparkSession, "trie", lambda: _nodes(blocks, block_turns))
     last_blocks = blocks.where(f"length <= (block + 1) * {block_turns}")
-    return PrefixTrie(nodes, project(last_blocks, "conv_id", node=_xor(["anchor", *_columns(block_turns)])))
+    return PrefixTrie(nodes, project(last_blocks, "conv_id", node=_xor("anchor", _columns(block_turns))))
 
 
 def with_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
@@ -66,14 +70,19 @@ def with_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
     return look_up(nodes, wanted.distinct(), ["conv_id", "digest"], match_nulls=True)
 
 
-def _columns(block_turns: int) -> list[str]:
-    return [f"turn_{place}" for place in range(block_turns)]
+def _columns(block_turns: int) -> dict[str, str]:
+    """The positional columns of a block, each with the depth of its turn."""
+    return {f"turn_{place}": f"block * {block_turns} + {place + 1}" for place in range(block_turns)}
+
 
+def _xor(node: str, depths: Mapping[str, str]) -> str:
+    """The node reached from ``node`` by adding turns at their depths, or taking them back. Null turns are skipped."""
 
-def _xor(ids: Sequence[str]) -> str:
-    """The XOR of ids, of which the null ones change nothing."""
-    high, low = (" ^ ".join(f"coalesce({one}.{half}, 0L)" for one in ids) for half in ("high", "low"))
-    return f"named_struct('high', {high}, 'low', {low})"
+    def half(name: str) -> str:
+        hashes = {turn: _HALVES[name].format(turn=turn, depth=depth) for turn, depth in depths.items()}
+        return " ^ ".join([f"{node}.{name}", *(f"if({turn} IS NULL, 0L, {hashes[turn]})" for turn in hashes)])
+
+    return f"named_struct('high', {half('high')}, 'low', {half('low')})"
 
 
 def _digested(turns: DataFrame) -> DataFrame:
@@ -85,23 +94,21 @@ def _blocks(turns: DataFrame, conversations: DataFrame | None, block_turns: int)
     """A row per ``conv_id`` and ``block``: its turns, the conversation's ``length``, and the ``anchor`` node before."""
     digests = materialize(project(_digested(turns), "conv_id", "turn", "digest", words=WORD_COUNT), "turns")
     numbered = number_rows(digests, "depth", [F.asc_nulls_first("turn"), F.asc("digest")], within=["conv_id"])
-    identified = extend(
-        numbered, block=f"(depth - 1) DIV {block_turns}", high="xxhash64(depth, digest)", low="xxhash64(digest, depth)"
-    )
+    placed = extend(numbered, block=f"(depth - 1) DIV {block_turns}")
     columns = _columns(block_turns)
     laid_out = {
-        column: f"any_value(struct(high, low, words, digest)) FILTER (WHERE (depth - 1) % {block_turns} = {place})"
+        column: f"any_value(struct(digest, words)) FILTER (WHERE (depth - 1) % {block_turns} = {place})"
         for place, column in enumerate(columns)
     }
-    blocks = summarize(identified, ["conv_id", "block"], **laid_out, reached="max(depth)")
-    blocks = materialize(extend(blocks, step=_xor(columns)), "blocks")
+    blocks = summarize(placed, ["conv_id", "block"], **laid_out, reached="max(depth)")
+    blocks = materialize(extend(blocks, step=_xor(_ROOT, columns)), "blocks")
     anchored = _with_earlier(blocks, "block", "bit_xor", high="step.high", low="step.low")
     lengths = summarize(blocks, ["conv_id"], length="max(reached)")
     measured = look_up(anchored, lengths, ["conv_id"], match_nulls=True)
     parts = [project(measured, "conv_id", "block", *columns, "length", anchor="struct(high, low)")]
     if conversations is not None:
         turnless = look_up(conversations.select("conv_id").distinct(), lengths, ["conv_id"], "anti", match_nulls=True)
-        parts.append(extend(turnless, block="0L", length="0L", anchor="named_struct('high', 0L, 'low', 0L)"))
+        parts.append(extend(turnless, block="0L", length="0L", anchor=_ROOT))
     return stack(parts)
 
 
@@ -129,7 +136,7 @@ def _by_prefix(blocks: DataFrame, block_turns: int, /, **measures: str) -> DataF
     rolled = extend(rolled, last=f"get(array({', '.join(columns)}), level - 1)")
     # The prefix without a turn is the root in the first block, and the prior block's last node in any other.
     prefixes = rolled.where("last IS NOT NULL OR level = 0 AND block = 0")
-    return project(prefixes, *measures, "last", node=_xor(["anchor", *columns]), depth=f"block * {block_turns} + level")
+    return project(prefixes, *measures, "last", node=_xor("anchor", columns), depth=f"block * {block_turns} + level")
 
 
 def _nodes(blocks: DataFrame, block_turns: int) -> DataFrame:
@@ -141,22 +148,15 @@ def _nodes(blocks: DataFrame, block_turns: int) -> DataFrame:
         "conv_id",
         "n_convs",
         "last.digest",
-        parent=f"if(depth > 0, {_xor(['node', 'last'])}, NULL)",
+        parent=f"if(depth > 0, {_xor('node', {'last': 'depth'})}, NULL)",
         is_leaf="longest = depth",
         words="coalesce(last.words, 0L)",
         saving="(n_convs - 1) * words",
     )
     prefixes = materialize(prefixes, "prefixes")
-
-    # Below a node with one member there is only that member's path, so only shared nodes have anything to look up.
     shared = materialize(prefixes.where("n_convs > 1").select("node", "conv_id", "depth", "saving"), "shared-prefixes")
     placed = look_up(prefixes, project(shared, parent="node", shared_with="struct(conv_id)"), ["parent"])
-    families = summarize(placed.where("shared_with IS NOT NULL"), ["parent AS node"], children="count(*)")
-    owned = summarize(prefixes, ["conv_id"], own_leaves="count_if(is_leaf)", own_saving="sum(saving)")
-    owners = look_up(blocks, owned, ["conv_id"], match_nulls=True)
-    totals = _by_prefix(owners, block_turns, members="count(*)", leaves="sum(own_leaves)", saved="sum(own_saving)")
-    subtrees = totals.where("members > 1").select("node", "leaves", "saved").join(families, "node", "left")
-    subtrees = subtrees.join(_with_earlier(shared, "depth", "sum", above="saving").select("node", "above"), "node")
+    subtrees = _subtrees(shared, placed.where("shared_with IS NOT NULL"), blocks, block_turns)
     return project(
         look_up(placed, materialize(subtrees, "subtrees"), ["node"]),
         "node",
@@ -169,5 +169,19 @@ def _nodes(blocks: DataFrame, block_turns: int) -> DataFrame:
         parent_conv_id="if(depth > 0, coalesce(shared_with, struct(conv_id)).conv_id, NULL)",
         n_children="coalesce(children, bigint(NOT is_leaf))",
         n_leaves="coalesce(leaves, 1L)",
-        saved_tokens="coalesce(saved - above, 0L)",
+        saved_tokens="coalesce(saved, 0L)",
     )
+
+
+def _subtrees(shared: DataFrame, children: DataFrame, blocks: DataFrame, block_turns: int) -> DataFrame:
+    """For each ``shared`` node: how many ``children`` it has, and the ``leaves`` and words ``saved`` in its subtree."""
+    families = summarize(children, ["parent AS node"], children="count(*)", lone_children="count_if(n_convs = 1)")
+    # A node answers for the leaf below each child with one member, or for itself if it has no child.
+    forks = extend(shared.join(families, "node", "left"), tips="coalesce(lone_children, 1L)")
+    forks = materialize(forks, "forks")
+    owned = summarize(forks, ["conv_id"], own_tips="sum(tips)", own_saving="sum(saving)")
+    owners = look_up(blocks, owned, ["conv_id"], "inner")
+    totals = _by_prefix(owners, block_turns, all_tips="sum(own_tips)", all_savings="sum(own_saving)")
+    above = _with_earlier(forks, "depth", "sum", tips_above="tips", savings_above="saving")
+    both = above.join(totals.select("node", "all_tips", "all_savings"), "node")
+    return project(both, "node", "children", leaves="all_tips - tips_above", saved="all_savings - savings_above")

@@ -71,6 +71,13 @@ def test_neither_the_width_of_blocks_nor_that_of_ranges_changes_a_figure(spark,
     assert values(trie.nodes, *FIGURES[:-1]) == [row[:-1] for row in report_by_hand(conversations)]
 
 
+def test_copies_swapped_turns_and_conversations_that_stop_early_are_counted_as_by_hand(spark):
+    paths = ["ab", "abc", "abc", "abcde", "ba", "ba", "bad", "aa", "bb", "bb", "abdd", "abde"]
+    conversations = {number: [("user", f"say {sign}") for sign in path] for number, path in enumerate(paths)}
+    trie = prefix_trie.build_trie(*as_rows(spark, conversations), block_turns=2)
+    assert values(trie.nodes, *FIGURES[:-1]) == [row[:-1] for row in report_by_hand(conversations)]
+
+
 def test_two_very_long_conversations_share_all_but_their_last_turn(spark):
     said = "if(id < 79998, 'two words', string(id))"
     turns = spark.range(80_000).selectExpr("id % 2 AS conv_id", "id DIV 2 AS turn", "'user' AS role", f"{said} AS text")
