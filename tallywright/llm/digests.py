@@ -13,20 +13,21 @@ from tallywright.llm.batches import record_batch
 from tallywright.operators.frames import project, summarize
 
 IDS_PER_RUN = 1 << 10
+MOST_IDS_HELD = 1 << 16
 GROUPS_PER_BATCH = 10_000
 
 
-def id_digests(rows: DataFrame, group: str, ids: str) -> DataFrame:
+def id_digests(rows: DataFrame, group: str, ids: str, largest_group: int | None = None) -> DataFrame:
     """For each ``group``: ``sha256``, in hex, of its decimal ``ids`` in ascending order and joined by commas.
 
     Null ids are skipped, and an id occurs once in a group. All tasks share the sorting and printing, in runs of
     neighbouring ids. SHA-256 cannot be split, so one task then streams a group's runs through it without holding them.
+    Where the ``largest_group`` is known to have at most ``MOST_IDS_HELD`` rows, one aggregation gives the same result.
     """
-    runs = summarize(
-        rows.where(f"{ids} IS NOT NULL"),
-        [group, f"{ids} DIV {IDS_PER_RUN} AS _run"],
-        _listed=f"array_join(sort_array(collect_list({ids})), ',')",
-    )
+    known, listed = rows.where(f"{ids} IS NOT NULL"), f"array_join(sort_array(collect_list({ids})), ',')"
+    if largest_group is not None and largest_group <= MOST_IDS_HELD:
+        return summarize(known, [group], sha256=f"sha2({listed}, 256)")
+    runs = summarize(known, [group, f"{ids} DIV {IDS_PER_RUN} AS _run"], _listed=listed)
     ordered = runs.repartition(group).sortWithinPartitions(group, "_run")
     fields = project(rows, group, sha256="''").schema
     schema = to_arrow_schema(fields)
@@ -38,8 +39,8 @@ def id_digests(rows: DataFrame, group: str, ids: str) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, own in groupby(listed_runs(batches), itemgetter(0)):
             digest = sha256(next(own)[1].encode())
-            for _, listed in own:
-                digest.update(f",{listed}".encode())
+            for _, run in own:
+                digest.update(f",{run}".encode())
             yield key, digest.hexdigest()
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

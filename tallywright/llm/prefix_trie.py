@@ -10,8 +10,8 @@ Subtree sums need no walk either. Below a node with one member lies one leaf and
 Each belongs to its smallest member, and what a conversation owns is a stretch of its path. A subtree therefore holds
 all that its top's members own, less what the top's owner has further up: a second ``ROLLUP``, over the owners alone.
 
-Texts are hashed where they are read and never shuffled. Members of a crowded node are combined before each shuffle,
-and a conversation of any length is numbered and summed in ranges.
+Texts are hashed where they are read and never shuffled. Members of a crowded node are combined before each shuffle.
+One shuffle lays out all conversations of up to ``ROWS_PER_RANGE`` turns; a longer one is numbered and summed in ranges.
 """
 
 from collections.abc import Mapping
@@ -31,6 +31,7 @@ ROWS_PER_RANGE = 4096
 
 _ROOT = "named_struct('high', 0L, 'low', 0L)"
 _HALVES = {"high": "xxhash64(bigint({depth}), {turn}.digest)", "low": "xxhash64({turn}.digest, bigint({depth}))"}
+_STEP = {"high": "step.high", "low": "step.low"}
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class PrefixTrie:
 
     * ``node``, ``parent`` and ``depth``; the root has depth 0 and a null parent.
     * ``conv_id`` and ``parent_conv_id``: the smallest conversation that starts with the node, and with its parent.
-    * ``n_convs``, ``n_children``, and ``n_leaves``, the childless nodes in the subtree.
+    * ``n_convs`` that start with the node, and ``n_ends``, those of them that end there.
+    * ``n_children``, and ``n_leaves``, the childless nodes in the subtree.
     * ``words`` in the node's own turn, and ``saved_tokens``: over the subtree, those words times ``n_convs - 1``.
     * ``digest`` of the turn's role and text, for :func:`with_turns`.
     """
@@ -92,39 +94,61 @@ def _digested(turns: DataFrame) -> DataFrame:
 
 def _blocks(turns: DataFrame, conversations: DataFrame | None, block_turns: int) -> DataFrame:
     """A row per ``conv_id`` and ``block``: its turns, the conversation's ``length``, and the ``anchor`` node before."""
-    digests = materialize(project(_digested(turns), "conv_id", "turn", "digest", words=WORD_COUNT), "turns")
-    numbered = number_rows(digests, "depth", [F.asc_nulls_first("turn"), F.asc("digest")], within=["conv_id"])
-    placed = extend(numbered, block=f"(depth - 1) DIV {block_turns}")
+    spoken = project(_digested(turns), "conv_id", "turn", "digest", words=WORD_COUNT)
+    # A listed conversation enters as a row without a digest, which stays at depth 0.
+    listed = [] if conversations is None else [conversations.select("conv_id")]
+    digests = materialize(stack([spoken, *listed]), "turns")
+    sizes = summarize(digests, ["conv_id"], n_rows="count(*)", length="count(digest)")
+    lengthy = sizes.where(f"n_rows > {ROWS_PER_RANGE}").drop("n_rows")
+    if lengthy.count():
+        lengthy = materialize(lengthy, "long-conversations")
+        short, long = (look_up(digests, lengthy, ["conv_id"], how, match_nulls=True) for how in ("anti", "semi"))
+        blocks = stack([_short_blocks(short, block_turns), _long_blocks(long, lengthy, block_turns)])
+    else:
+        blocks = _short_blocks(digests, block_turns)
+    return project(blocks, "conv_id", "block", *_columns(block_turns), "length", anchor="struct(high, low)")
+
+
+def _short_blocks(digests: DataFrame, block_turns: int) -> DataFrame:
+    so_far = "PARTITION BY conv_id ORDER BY turn NULLS FIRST, digest NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    blocks = _laid_out(extend(digests, depth=f"count(digest) OVER ({so_far})"), block_turns)
+    return extend(_with_earlier(blocks, "block", "bit_xor", _STEP), length="max(reached) OVER (PARTITION BY conv_id)")
+
+
+def _long_blocks(digests: DataFrame, lengths: DataFrame, block_turns: int) -> DataFrame:
+    order = [F.asc_nulls_first("turn"), F.asc("digest")]
+    numbered = number_rows(digests.where("digest IS NOT NULL"), "depth", order, within=["conv_id"])
+    blocks = materialize(_laid_out(stack([numbered, project(lengths, "conv_id", depth="0L")]), block_turns), "blocks")
+    return look_up(_with_earlier_in_ranges(blocks, "block", "bit_xor", _STEP), lengths, ["conv_id"], match_nulls=True)
+
+
+def _laid_out(numbered: DataFrame, block_turns: int) -> DataFrame:
+    """The blocks of numbered turns, each with the depth ``reached`` and the ``step`` from its anchor to its end."""
     columns = _columns(block_turns)
-    laid_out = {
-        column: f"any_value(struct(digest, words)) FILTER (WHERE (depth - 1) % {block_turns} = {place})"
-        for place, column in enumerate(columns)
-    }
-    blocks = summarize(placed, ["conv_id", "block"], **laid_out, reached="max(depth)")
-    blocks = materialize(extend(blocks, step=_xor(_ROOT, columns)), "blocks")
-    anchored = _with_earlier(blocks, "block", "bit_xor", high="step.high", low="step.low")
-    lengths = summarize(blocks, ["conv_id"], length="max(reached)")
-    measured = look_up(anchored, lengths, ["conv_id"], match_nulls=True)
-    parts = [project(measured, "conv_id", "block", *columns, "length", anchor="struct(high, low)")]
-    if conversations is not None:
-        turnless = look_up(conversations.select("conv_id").distinct(), lengths, ["conv_id"], "anti", match_nulls=True)
-        parts.append(extend(turnless, block="0L", length="0L", anchor=_ROOT))
-    return stack(parts)
-
-
-def _with_earlier(rows: DataFrame, place: str, aggregate: str, /, **values: str) -> DataFrame:
-    """Add aggregates over a conversation's rows at earlier places, or 0. No window spans a whole long conversation."""
-
-    def before(value: str, group: str, order: str) -> str:
-        frame = f"PARTITION BY {group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"coalesce({aggregate}({value}) OVER ({frame}), 0L)"
+    placed = extend(numbered, block=f"greatest(depth - 1, 0) DIV {block_turns}")
+    turns = {column: f"any_value(struct(digest, words)) FILTER (WHERE depth = {at})" for column, at in columns.items()}
+    return extend(summarize(placed, ["conv_id", "block"], **turns, reached="max(depth)"), step=_xor(_ROOT, columns))
 
+
+def _before(aggregate: str, value: str, group: str, order: str) -> str:
+    frame = f"PARTITION BY {group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"coalesce({aggregate}({value}) OVER ({frame}), 0L)"
+
+
+def _with_earlier(rows: DataFrame, place: str, aggregate: str, values: Mapping[str, str]) -> DataFrame:
+    """Add aggregates over a short conversation's rows at earlier places, or 0."""
+    return extend(rows, **{name: _before(aggregate, value, "conv_id", place) for name, value in values.items()})
+
+
+def _with_earlier_in_ranges(rows: DataFrame, place: str, aggregate: str, values: Mapping[str, str]) -> DataFrame:
+    """Like :func:`_with_earlier`, without a window that spans a whole long conversation."""
     ranged = extend(rows, _range=f"{place} DIV {ROWS_PER_RANGE}", **{f"_{name}": values[name] for name in values})
     totals = summarize(ranged, ["conv_id", "_range"], **{name: f"{aggregate}(_{name})" for name in values})
     # What earlier ranges add up to enters each range as a first row without a place.
-    carried = project(totals, "conv_id", "_range", **{f"_{name}": before(name, "conv_id", "_range") for name in values})
-    running = {name: before(f"_{name}", "conv_id, _range", f"{place} NULLS FIRST") for name in values}
-    summed = extend(stack([ranged, carried.where("_range > 0")]), **running)
+    earlier = {f"_{name}": _before(aggregate, name, "conv_id", "_range") for name in values}
+    carried = project(totals, "conv_id", "_range", **earlier).where("_range > 0")
+    running = {name: _before(aggregate, f"_{name}", "conv_id, _range", f"{place} NULLS FIRST") for name in values}
+    summed = extend(stack([ranged, carried]), **running)
     return summed.where(f"{place} IS NOT NULL").drop("_range", *(f"_{name}" for name in values))
 
 
@@ -154,7 +178,8 @@ def _nodes(blocks: DataFrame, block_turns: int) -> DataFrame:
         saving="(n_convs - 1) * words",
     )
     prefixes = materialize(prefixes, "prefixes")
-    shared = materialize(prefixes.where("n_convs > 1").select("node", "conv_id", "depth", "saving"), "shared-prefixes")
+    shared = prefixes.where("n_convs > 1").select("node", "conv_id", "depth", "n_convs", "saving")
+    shared = materialize(shared, "shared-prefixes")
     placed = look_up(prefixes, project(shared, parent="node", shared_with="struct(conv_id)"), ["parent"])
     subtrees = _subtrees(shared, placed.where("shared_with IS NOT NULL"), blocks, block_turns)
     return project(
@@ -167,21 +192,35 @@ def _nodes(blocks: DataFrame, block_turns: int) -> DataFrame:
         "words",
         "digest",
         parent_conv_id="if(depth > 0, coalesce(shared_with, struct(conv_id)).conv_id, NULL)",
+        n_ends="coalesce(ends, bigint(is_leaf))",
         n_children="coalesce(children, bigint(NOT is_leaf))",
         n_leaves="coalesce(leaves, 1L)",
         saved_tokens="coalesce(saved, 0L)",
     )
 
 
+def _forks(shared: DataFrame, children: DataFrame) -> DataFrame:
+    """The ``shared`` nodes with their numbers of ``children``, of ``ends`` of conversations, and of ``tips``."""
+    links = project(children, node="parent", continuing="n_convs")
+    return summarize(
+        stack([shared, links]),
+        ["node"],
+        **{name: f"max({name})" for name in ("conv_id", "depth", "saving")},
+        children="count(continuing)",
+        ends="max(n_convs) - coalesce(sum(continuing), 0L)",
+        # A node answers for the leaf below each child with one member, or for itself if it has no child.
+        tips="if(count(continuing) = 0, 1L, count_if(continuing = 1))",
+    )
+
+
 def _subtrees(shared: DataFrame, children: DataFrame, blocks: DataFrame, block_turns: int) -> DataFrame:
-    """For each ``shared`` node: how many ``children`` it has, and the ``leaves`` and words ``saved`` in its subtree."""
-    families = summarize(children, ["parent AS node"], children="count(*)", lone_children="count_if(n_convs = 1)")
-    # A node answers for the leaf below each child with one member, or for itself if it has no child.
-    forks = extend(shared.join(families, "node", "left"), tips="coalesce(lone_children, 1L)")
-    forks = materialize(forks, "forks")
+    """For each ``shared`` node: its ``children`` and ``ends``, and its subtree's ``leaves`` and words ``saved``."""
+    forks = materialize(_forks(shared, children), "forks")
     owned = summarize(forks, ["conv_id"], own_tips="sum(tips)", own_saving="sum(saving)")
     owners = look_up(blocks, owned, ["conv_id"], "inner")
     totals = _by_prefix(owners, block_turns, all_tips="sum(own_tips)", all_savings="sum(own_saving)")
-    above = _with_earlier(forks, "depth", "sum", tips_above="tips", savings_above="saving")
+    with_earlier = _with_earlier if shared.where(f"depth > {ROWS_PER_RANGE}").isEmpty() else _with_earlier_in_ranges
+    above = with_earlier(forks, "depth", "sum", {"tips_above": "tips", "savings_above": "saving"})
     both = above.join(totals.select("node", "all_tips", "all_savings"), "node")
-    return project(both, "node", "children", leaves="all_tips - tips_above", saved="all_savings - savings_above")
+    sums = {"leaves": "all_tips - tips_above", "saved": "all_savings - savings_above"}
+    return project(both, "node", "children", "ends", **sums)

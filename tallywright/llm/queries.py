@@ -135,9 +135,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Every node of the conversations' prefix trie, with a checksum of the conversations that end there."""
     trie = prefix_trie.build_trie(turns, conversations)
-    nodes = look_up(trie.nodes, id_digests(trie.endings, "node", "conv_id"), ["node"])
+    (most_ends,) = trie.nodes.selectExpr("coalesce(max(n_ends), 0)").first()
+    # A node with one member already names it, so only the endings at shared nodes are gathered.
+    gathered = look_up(trie.endings, trie.nodes.where("n_convs > 1 AND n_ends > 0").select("node"), ["node"], "semi")
+    digests = materialize(id_digests(gathered, "node", "conv_id", most_ends), "endings")
     figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
-    return project(nodes, *figures, ends_sha256="coalesce(sha256, sha2('', 256))")
+    checksum = "coalesce(sha256, sha2(concat_ws('', if(n_ends > 0, string(conv_id), NULL)), 256))"
+    return project(look_up(trie.nodes, digests, ["node"]), *figures, ends_sha256=checksum)
 
 
 def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,7 @@ from random import Random
 
 import pytest
 
-from tallywright.llm import prefix_trie, queries
-from tallywright.llm.digests import id_digests
+from tallywright.llm import digests, prefix_trie, queries
 from tests.builders import frame, values
 from tests.llm.corpora import with_clashes
 
@@ -76,6 +75,17 @@ def test_copies_swapped_turns_and_conversations_that_stop_early_are_counted_as_b
     conversations = {number: [("user", f"say {sign}") for sign in path] for number, path in enumerate(paths)}
     trie = prefix_trie.build_trie(*as_rows(spark, conversations), block_turns=2)
     assert values(trie.nodes, *FIGURES[:-1]) == [row[:-1] for row in report_by_hand(conversations)]
+    ends = values(trie.nodes, "conv_id", "depth", "n_ends")
+    assert all(n_ends == paths.count(paths[number][:depth]) for number, depth, n_ends in ends)
+
+
+def test_crowded_endings_and_conversations_listed_many_times_change_no_figure(spark, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "ROWS_PER_RANGE", 4)
+    monkeypatch.setattr(digests, "MOST_IDS_HELD", 4)
+    conversations = {number: [("user", "hello there")] * (number % 3) for number in range(30)}
+    turns, listed = as_rows(spark, conversations)
+    listed = listed.union(spark.range(30).selectExpr("id % 2 AS conv_id"))
+    assert values(queries.trie_report(turns, listed), *FIGURES) == report_by_hand(conversations)
 
 
 def test_two_very_long_conversations_share_all_but_their_last_turn(spark):
@@ -114,4 +124,5 @@ def test_a_crowded_group_is_digested_in_numerical_order_across_batches(spark, co
     rows = spark.range(-30_000, 30_000).selectExpr("id % 1000 = 0 AS rare", "nullif(id, 5) AS member")
     ids = [number for number in range(-30_000, 30_000) if number != 5]
     expected = [(rare, checksum(number for number in ids if (number % 1000 == 0) == rare)) for rare in (False, True)]
-    assert values(id_digests(rows, "rare", "member"), "rare", "sha256") == expected
+    assert values(digests.id_digests(rows, "rare", "member"), "rare", "sha256") == expected
+    assert values(digests.id_digests(rows, "rare", "member", len(ids)), "rare", "sha256") == expected
