@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.functions.literals import literal
 from tallywright.operators.frames import extend, project
+from tallywright.sources.csv_fields import value_of, with_fields
 from tallywright.sources.csv_joining import BAD_RECORD
-from tallywright.sources.csv_records import FIELD, BadExtract, find_records, read_lines
+from tallywright.sources.csv_records import BadExtract, find_records, read_lines
 from tallywright.sources.files import Folder
 from tallywright.sources.scratch import scratch_location
 
@@ -25,28 +26,6 @@ WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False
 
 LOAD_ORDER = "_load_order"
 
-_BARE_VALUE = "if(field = '', NULL, field)"
-# With a NUL in place of each doubled quote, the stretches between quotes are in turn bare fields and one quoted value.
-# That leaves null for a malformed record, and for one with a NUL of its own or a value that starts with two quotes.
-_SPLIT_AT_QUOTES = rf"""
-    if(contains(record, '\0'), NULL,
-       flatten(transform(split(concat(',', replace(record, '""', '\0'), ','), '"'), (stretch, place) ->
-           CASE WHEN place % 2 = 1 THEN array(replace(stretch, '\0', '"'))
-                WHEN stretch = ',' THEN array()
-                WHEN startswith(stretch, ',') AND endswith(stretch, ',') AND NOT contains(stretch, '\0')
-                THEN transform(split(substring(stretch, 2, length(stretch) - 2), ','), field -> {_BARE_VALUE})
-           END)))
-"""
-# The grammar itself, which is slower and so only decides the other records.
-_SPLIT_BY_GRAMMAR = f"""
-    if(record RLIKE {literal(rf"\A(?:{FIELD},)*+{FIELD}\z")},
-       transform(regexp_extract_all(record || ',', {literal(rf"\G({FIELD}),")}), field ->
-           if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), {_BARE_VALUE})),
-       NULL)
-"""
-# The values of a record, or null if it is malformed.
-_VALUES = f"if(is_valid_utf8(record), coalesce({_SPLIT_AT_QUOTES}, {_SPLIT_BY_GRAMMAR}), NULL)"
-
 
 def plain_name(name: str) -> str:
     """A table or column name in lower case, with an underscore for anything but a letter or digit."""
@@ -91,13 +70,12 @@ def read_extract(
 
 
 def _split_records(records: DataFrame, columns: list[str], ordered: bool) -> DataFrame:
-    values = {column: f"get(fields, {place})" for place, column in enumerate(columns)}
+    values = {column: value_of(f"get(checked, {place})") for place, column in enumerate(columns)}
     if ordered:
         padded = rf"regexp_replace(regexp_replace(part, '([0-9]+)', '{'0' * 20}$1'), '0*([0-9]{{20}})', '$1')"
         values[LOAD_ORDER] = f"struct({padded} AS part, split, line)"
-    records = extend(records, record=r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
     complaint = f"raise_error(concat('<', part, {literal(f'> {BAD_RECORD}')}))"
-    sound = extend(extend(records, found=_VALUES), fields=f"if(size(found) = {len(columns)}, found, {complaint})")
+    sound = extend(with_fields(records), checked=f"if(size(fields) = {len(columns)}, fields, {complaint})")
     return project(sound, **values)
 
 

@@ -29,6 +29,8 @@ FIELD = f'(?>"{_INSIDE_QUOTES}"|[^,"]*)'
 _IS_ODD = """contains(text, '"') AND (octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
 _OPENS_A_VALUE = "text RLIKE " + literal(rf'\A(?:{FIELD},)*+"{_INSIDE_QUOTES}\z')
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+# The JVM never compiles a longer method, which the code generated for an extract of many columns would be.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 class BadExtract(ValueError):
@@ -66,7 +68,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     Spark sizes splits by the cores that it has when a job starts. These lines belong to a copy of the session in which
     that number is fixed, so that all jobs split and number them alike however many executors come and go.
     """
-    settings = {_FEWEST_SPLITS: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    settings = {_FEWEST_SPLITS: str(spark.sparkContext.defaultParallelism), **_SHORT_METHODS, **spark.conf.getAll}
     return project(
         _session_with(spark, frozenset(settings.items())).read.text(pattern, lineSep="\n"),
         part="_metadata.file_name",

@@ -12,7 +12,7 @@ from tallywright.attendance.queries import student_roster_clean
 from tallywright.plans import loading
 from tallywright.plans.queries import attendance_dashboard_export
 from tallywright.retail.tables import Retail
-from tallywright.sources import csv_files, csv_records
+from tallywright.sources import csv_fields, csv_records
 from tallywright.sources.csv_files import BadExtract, read_extract
 from tallywright.sources.files import Folder
 from tallywright.sources.raw import MissingSource, RawTables
@@ -176,11 +176,48 @@ def test_records_survive_wherever_splits_and_batches_cut_them(spark, tmp_path, c
     assert [row[1:] for row in values(loaded, "_load_order", *loaded.columns[:2])] == sum(parts, [])
 
 
-def test_splitting_at_quotes_agrees_with_the_grammar_on_every_short_record(spark):
+def split_by_hand(record):
+    """The values of a record, read sign by sign, or None if it is malformed."""
+    found, value, state = [], None, "bare"
+    for sign in record + ",":
+        if state == "quoted":
+            state, value = ("closed", value) if sign == '"' else (state, value + sign)
+        elif sign == ",":
+            found, value, state = [*found, value], None, "bare"
+        elif sign == '"' and (value is None or state == "closed"):
+            state, value = "quoted", "" if value is None else value + sign
+        elif sign == '"' or state == "closed":
+            return None
+        else:
+            value = (value or "") + sign
+    return None if state == "quoted" else found
+
+
+def test_every_short_record_is_split_or_refused_as_by_hand(spark):
     texts = ["".join(signs) for length in range(8) for signs in product('",é\0', repeat=length)]
-    records = frame(spark, "record string", [(text,) for text in texts if text.count('"') % 2 == 0])
-    both = records.selectExpr(f"{csv_files._SPLIT_AT_QUOTES} AS quick", f"{csv_files._SPLIT_BY_GRAMMAR} AS exact")
-    assert set(values(both.where("quick IS NOT NULL"), "quick <=> exact")) == {True}
+    records = csv_fields.with_fields(frame(spark, "text string", [(text,) for text in texts]))
+    split = records.selectExpr("text", f"transform(fields, field -> {csv_fields.value_of('field')})")
+    assert dict(split.collect()) == {text: split_by_hand(text) for text in texts}
+
+
+@pytest.mark.parametrize("cut", ["\udcc3", "\udce2\udc82", "\udcc0\udc80", "\udced\udca0\udc80"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_cut_overlong_and_surrogate_characters_are_refused(spark, tmp_path, cut, line_end):
+    with pytest.raises(BadExtract, match="UTF-8"):
+        load(spark, tmp_path, {"a.csv": f"x,y\n1,{cut}{line_end}"})
+
+
+def test_columns_may_bear_the_names_that_the_reader_uses_itself(spark, tmp_path):
+    names = ["quoted", "checked", "fields", "part", "text", "record"]
+    tables = load(spark, tmp_path, {"a.csv": ",".join(names) + '\n1,2,"3,",4,,6\n'})
+    assert values(tables["a"], *names) == [("1", "2", "3,", "4", None, "6")]
+
+
+def test_an_extract_may_have_hundreds_of_columns_and_a_value_of_many_quotes(spark, tmp_path):
+    header, row = ",".join(f"c{n}" for n in range(300)), ",".join(f'"{n},\ufffd"' for n in range(300))
+    tables = load(spark, tmp_path, {"wide.csv": f"{header}\n{row}\n", "deep.csv": 'x\n"' + 'a""' * 200_000 + '"\n'})
+    assert list(tables["wide"].first())[:300] == [f"{n},\ufffd" for n in range(300)]
+    assert values(tables["deep"], "x") == ['a"' * 200_000]
 
 
 def test_a_load_writes_nothing_but_its_tables(spark, tmp_path):
