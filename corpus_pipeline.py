@@ -16,37 +16,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.llm import decontamination, language, minhash, mixing
+from tallywright.llm.batches import use_small_batches
 from tallywright.llm.queries import MIX_RULE, mix_plan, read_table, written_tokens
 from tallywright.session import get_session
 from tallywright.sources.scratch import briefly_distilled
 
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    """Text on its way to Python is held several times outside an executor's heap. A limit that is set stays."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, and those in which no language has half of the words.
 
     The model learns from the rows that have a ``lang``; the others are judged like them.
     """
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies: the one with the smallest id, null last."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return minhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds an item of the ``benchmark`` table. Null and empty texts hold none."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     matches = decontamination.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, matches)
 
@@ -58,7 +51,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, location: str | None = None) -> DataFrame:
     """Write every row, repeats included, as token ids, and return each one's place and checksum from the files."""
-    _use_small_batches(spark)
     return written_tokens(docs, location)
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,10 +21,17 @@ from tallywright.llm.arrays import bounds_of
 
 SLICE_BYTES = 1 << 18
 BYTES_PER_ROW = 16
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Text on its way to Python is held several times outside an executor's heap. A limit that is set stays."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 

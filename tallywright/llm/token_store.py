@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.llm.arrays import bounds_of
-from tallywright.llm.batches import arrow_schema, as_lists, from_lists, record_batch, row_slices
+from tallywright.llm.batches import arrow_schema, as_lists, from_lists, record_batch, row_slices, use_small_batches
 from tallywright.llm.tokenizing import ID_TYPE, TextEncoder
 from tallywright.operators.frames import ascending, extend, project, summarize
 from tallywright.operators.joins import look_up
@@ -57,9 +57,10 @@ def write_token_store(
     Only this process reads ``tokenizer_file``. A null or empty text is the end id alone. Null ids come last. Rows that
     share an id are all written, ordered by a hash of the text. Other columns are ignored, and an empty table gives an
     empty store. By default a shard holds about ``SHARD_TEXT_BYTES`` of text. A text of 10 MB is one row, and
-    takes a task about 100 MB.
+    takes a task about 100 MB. Unless the session limits the size of Arrow batches already, it does from here on.
     """
     spark = documents.sparkSession
+    use_small_batches(spark)
     texts = project(documents, doc_id="bigint(doc_id)", text="coalesce(make_valid_utf8(string(text)), '')")
     # The input split comes last, so that even identical rows spread over several ranges.
     order = ascending("doc_id", "text_hash", "split")

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tallywright.llm import graphs
 from tallywright.llm.arrays import bounds_of, distinct_lists, spanning_stars, sums
-from tallywright.llm.batches import annotate
+from tallywright.llm.batches import BATCH_BYTES, BATCH_SETTING, annotate, use_small_batches
 from tallywright.llm.boosting import fit_trees
 from tallywright.llm.text import Characters
 from tallywright.llm.training import binary_labels, bounded_sample
@@ -81,3 +81,11 @@ def test_trees_learn_an_interaction_that_no_single_feature_shows():
     labels = (examples[:, 0] > 0.3) ^ (examples[:, 1] > 0.6)
     model = fit_trees(examples[:2000], labels[:2000], trees=40, depth=3, rate=0.3)
     assert np.mean((model.log_odds(examples[2000:]) > 0) == labels[2000:]) > 0.97
+
+
+def test_batches_are_made_small_unless_the_session_has_a_limit_of_its_own(spark):
+    fresh, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_SETTING, "32m")
+    for session in (fresh, tuned):
+        use_small_batches(session)
+    assert [session.conf.get(BATCH_SETTING) for session in (fresh, tuned)] == [BATCH_BYTES, "32m"]
