@@ -29,6 +29,7 @@ TOKEN_FIELDS = "doc_id long, shard int, offset long, n_tokens long, ids array<in
 SHARD_FIELDS = "shard int, shard_start long"
 
 SLICE_BYTES = 2 << 20
+GATHERED_BYTES = 48 << 20
 SHARD_TEXT_BYTES = 64 << 20
 SMALLEST_SHARD_TEXT_BYTES = 2 << 20
 ORC_OPTIONS = {
@@ -117,15 +118,27 @@ def _encoded(sharded: DataFrame, definition: str, end_id: int) -> DataFrame:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, offset = TextEncoder(definition), 0
-        for batch in batches:
-            texts = batch["text"].cast(pa.string())
-            parts = row_slices(texts, SLICE_BYTES)
-            for part, packed in zip(parts, encoder.encode([texts[part] for part in parts]), strict=True):
+        for parts in _gathered_slices(batches):
+            texts = [part["text"].cast(pa.string()) for part in parts]
+            for part, packed in zip(parts, encoder.encode(texts), strict=True):
                 lengths = pc.binary_length(packed).to_numpy() // ID_TYPE.itemsize
                 ended = np.insert(np.frombuffer(b"".join(packed.to_pylist()), ID_TYPE), lengths.cumsum(), end_id)
                 ids = as_lists(ended, bounds := bounds_of(lengths + 1))
                 places = [offset + bounds[:-1], np.diff(bounds)]
-                yield record_batch([batch["doc_id"][part], batch["shard"][part], *places, ids], schema)
+                yield record_batch([part["doc_id"], part["shard"], *places, ids], schema)
                 offset += bounds[-1]
 
     return sharded.mapInArrow(encoded, TOKEN_FIELDS)
+
+
+def _gathered_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Slices with about ``GATHERED_BYTES`` in all, because each call of the encoder hashes all words that it knows."""
+    held, size = [], 0
+    for batch in batches:
+        held += [batch[part] for part in row_slices(batch["text"], SLICE_BYTES)]
+        size += batch.nbytes
+        if size >= GATHERED_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

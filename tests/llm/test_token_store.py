@@ -117,3 +117,14 @@ def test_checksums_of_the_sample_equal_those_of_the_tokenizer(spark, data_root,
     starts = accumulate(map(len, ids), initial=0)
     expected = [(start, len(own), zlib.crc32(packed(own))) for start, own in zip(starts, ids, strict=False)]
     assert values(queries.token_files(spark, folder), "start", "n_tokens", "ids_crc32") == expected
+
+
+def test_offsets_and_ids_carry_on_across_batches_and_gatherings(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(token_store, "GATHERED_BYTES", 400)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = spark.range(50).selectExpr("id AS doc_id", "repeat(concat('Word', id, ', '), id % 7) AS text")
+    token_store.write_token_store(rows, str(tmp_path), tokenizer_file(), queries.END_ID, shards=1)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    ids = [[*ids_by_hand(tokenizer, f"Word{n}, " * (n % 7)), queries.END_ID] for n in range(50)]
+    expected = list(zip(range(50), accumulate(map(len, ids), initial=0), ids, strict=False))
+    assert values(token_store.read_token_store(spark, str(tmp_path)), "doc_id", "start", "ids") == expected
