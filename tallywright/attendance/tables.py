@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallywright.attendance import marts, staging
 from tallywright.functions.parsing import iso_date
 from tallywright.functions.text import upper_code
-from tallywright.operators.duplicates import collapse_copies, flag_copies
+from tallywright.operators.duplicates import collapse_copies, flag_copies, may_have_large_groups
 from tallywright.operators.frames import extend, project
 from tallywright.operators.statuses import IS_VALID, status_profile
 from tallywright.sources.raw import RawTables
@@ -53,7 +53,8 @@ class Attendance(TableSet):
     @table
     def attendance_label_rows(self) -> DataFrame:
         """Every cleaned row with exactly one ``dq_status``; of equal marks, all but the first are duplicates."""
-        return self.label(flag_copies(self.marks, staging.MARK_KEY, staging.SENDING_ORDER))
+        salted = may_have_large_groups(self.marks, staging.MARK_KEY)
+        return self.label(flag_copies(self.marks, staging.MARK_KEY, staging.SENDING_ORDER, salted))
 
     @table
     def labelled_marks(self) -> DataFrame:

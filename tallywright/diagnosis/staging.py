@@ -9,7 +9,7 @@ from tallywright.functions.labels import first_match
 from tallywright.functions.literals import literal
 from tallywright.functions.parsing import flag, iso_date, iso_timestamp
 from tallywright.functions.text import dotted_code, upper_code
-from tallywright.operators.duplicates import collapse_copies, earliest, flag_copies, master_list
+from tallywright.operators.duplicates import collapse_copies, earliest, flag_copies, master_list, may_have_large_groups
 from tallywright.operators.frames import extend, project
 from tallywright.operators.joins import look_up
 from tallywright.operators.statuses import DUPLICATE, VALID
@@ -100,7 +100,7 @@ def label_visits(
 def flag_resent(encounters: DataFrame) -> DataFrame:
     """Every raw row with ``is_copy``, which is false only for the first sending of a visit."""
     timed = extend(encounters, sent_at=iso_timestamp("extract_ts"))
-    return flag_copies(timed, VISIT_KEY, _SENDING_ORDER).drop("sent_at")
+    return flag_copies(timed, VISIT_KEY, _SENDING_ORDER, may_have_large_groups(encounters, VISIT_KEY)).drop("sent_at")
 
 
 def distinct_visits(encounters: DataFrame) -> DataFrame:

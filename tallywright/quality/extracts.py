@@ -6,13 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallywright.functions.labels import choose
 from tallywright.functions.literals import array, literal, record
+from tallywright.functions.parsing import iso_timestamp, us_timestamp
 from tallywright.functions.sketches import distinct_estimate
 from tallywright.functions.text import lower_code, padded_sku, upper_code
-from tallywright.operators.frames import extend, stack, summarize
+from tallywright.operators.duplicates import collapse_copies
+from tallywright.operators.frames import extend, project, stack, summarize
 from tallywright.session import in_parallel
 from tallywright.sources.raw import RawTables
-from tallywright.sources.schemas import NESTED_LISTS, SOURCES
+from tallywright.sources.schemas import NESTED_LISTS, SOURCES, Reader
+
+_TIMES = (iso_timestamp, us_timestamp)
 
 
 def per_column(rows: DataFrame, table: str, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -29,25 +34,34 @@ def _reported_as(source: str) -> str:
     return NESTED_LISTS[source].parent if source in NESTED_LISTS else source
 
 
+def _refusal(text: str, read: Reader) -> str:
+    """The text if its reader refuses it, empty text if it is readable, and null if it is missing."""
+    return f"CASE WHEN {read(text)} IS NOT NULL THEN '' WHEN trim({text}) <> '' THEN {text} END"
+
+
 def unreadable_values(raw: RawTables, sources: Iterable[str]) -> DataFrame:
-    """For each column with a declared format, how many values are missing or refused, and one example."""
+    """For each column with a declared format, how many values are missing or refused, and one example.
+
+    Counting a value costs far less than reading it, so each distinct value of a column is read once. Times seldom
+    repeat, and are read before they are counted.
+    """
+
+    def measures(place: int) -> dict[str, str]:
+        counted = f"coalesce(sum(copies) FILTER (WHERE place = {place} AND {{}}), 0)".format
+        return {
+            "value_count": counted("true"),
+            "missing": counted("refusal IS NULL"),
+            "unreadable": counted("refusal <> ''"),
+            "example": f"min(refusal) FILTER (WHERE place = {place} AND refusal <> '')",
+        }
 
     def examine(source: str) -> DataFrame:
         formats = SOURCES[source].formats
-        refused = {
-            f"refused_{column}": f"if({read(column)} IS NULL AND trim({column}) <> '', {column}, NULL)"
-            for column, read in formats.items()
-        }
-        measures = {
-            column: {
-                "value_count": "count(*)",
-                "missing": f"count_if(coalesce(trim({column}), '') = '')",
-                "unreadable": f"count(refused_{column})",
-                "example": f"min(refused_{column})",
-            }
-            for column in formats
-        }
-        return per_column(extend(raw[source], **refused), _reported_as(source), measures)
+        texts = array(_refusal(column, read) if read in _TIMES else column for column, read in formats.items())
+        distinct = collapse_copies(project(raw[source], f"posexplode({texts}) AS (place, text)"), ["place", "text"])
+        refusals = ("text" if read in _TIMES else _refusal("text", read) for read in formats.values())
+        judged = extend(distinct, refusal=choose("place", dict(enumerate(refusals))))
+        return per_column(judged, _reported_as(source), {name: measures(place) for place, name in enumerate(formats)})
 
     return stack(in_parallel(raw.spark, examine, [source for source in sources if SOURCES[source].formats]))
 

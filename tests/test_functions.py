@@ -55,6 +55,13 @@ def test_readers_take_their_own_format_and_nothing_else(spark, configure, reader
     assert dict(zip(expected, evaluate(spark, reader("x"), expected), strict=True)) == expected
 
 
+def test_short_integers_are_read_as_strictly_as_long_ones(spark):
+    # The malformed values here are made up for the test.
+    expected = {"0": 0, "9": 9, "-0": 0, "-9": -9, "+1": 1, "1 ": 1}
+    expected |= dict.fromkeys(["/", ":", "-", "-:", "1\t", "١"])
+    assert evaluate(spark, parsing.integer("x"), expected) == list(expected.values())
+
+
 def test_flag_is_three_valued(spark):
     inputs = [" TRUE ", "t", "1", "yes", "", None]
     assert evaluate(spark, parsing.flag("x"), inputs) == [True, True, True, False, False, None]

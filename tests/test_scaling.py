@@ -7,12 +7,14 @@ from types import SimpleNamespace
 import pytest
 
 from tallywright.catalog import QUERIES
-from tallywright.operators.duplicates import flag_copies
+from tallywright.operators.duplicates import flag_copies, may_have_large_groups
 from tallywright.operators.frames import extend, summarize
 from tallywright.operators.joins import look_up, pair_up
+from tallywright.quality.extracts import unreadable_values
 from tallywright.retail.tables import Retail
+from tallywright.sources.raw import RawTables
 from tallywright.sources.scratch import CHECKPOINT_SETTING, briefly_stored, distill, materialize, shared_folder
-from tests.builders import values
+from tests.builders import SCHOOL_DAYS, mark, parquet_delivery, posting, sale, values, visit
 
 ROWS = 90_000
 
@@ -58,6 +60,38 @@ def test_a_large_group_of_copies_is_spread_over_many_tasks(skewed):
     assert largest_task_share(flag_copies(skewed.select("k"), ["k"], ["k"])) < 0.1
 
 
+def test_a_large_group_of_copies_is_noticed(skewed):
+    assert may_have_large_groups(skewed, ["k"])
+    assert may_have_large_groups(skewed, ["nullif(k, 0)"])
+    assert not may_have_large_groups(skewed, ["k", "payload"])
+    assert not may_have_large_groups(skewed.limit(0), ["k"])
+
+
+def test_rows_without_a_large_group_of_copies_are_sorted_once(spark, tmp_path):
+    marks = [mark(number // 2, SCHOOL_DAYS[0]) for number in range(ROWS)]
+    visits = [visit(number // 2, "2026-01-05") for number in range(ROWS)]
+    folder = parquet_delivery(tmp_path, attendance_daily=marks, encounters=visits)
+    for name in ("attendance_label_rows", "encounter_label_rows"):
+        labelled = QUERIES[name](spark, folder)
+        assert plan(labelled).count("Window [") == 1
+        assert labelled.where("dq_status = 'duplicate'").count() == ROWS // 2
+
+
+def test_a_repeated_value_is_read_once_but_counted_every_time(spark, tmp_path):
+    # The malformed values here are made up for the test.
+    postings = [posting("2026-01-05", amount) for amount in ("1.50", "n/a", "1e3", " ", None) * 3]
+    sales = [sale("2026-01-05", "1", txn_ts=time) for time in ("2026-01-05T10:00:00", "noon", "", None) * 2]
+    raw = RawTables.from_parquet(spark, parquet_delivery(tmp_path, gl_journal=postings, retail_pos_lines=sales))
+    assert "RLIKE" not in plan(unreadable_values(raw, ["gl_journal"])).rpartition("Exchange")[2]
+    report = unreadable_values(raw, ["gl_journal", "retail_pos_lines", "encounters"])
+    assert set(values(report, "column_name", "value_count", "missing", "unreadable", "example")) >= {
+        ("credit", 15, 6, 6, "1e3"),
+        ("debit", 15, 0, 0, None),
+        ("txn_ts", 8, 4, 2, "noon"),
+        ("patient_age", 0, 0, 0, None),
+    }
+
+
 @pytest.mark.parametrize(
     "name",
     [
