@@ -120,7 +120,7 @@ RETAIL = Domain(
     },
     checks=(*suites.RETAIL_SOURCE_CHECKS, *suites.RETAIL_MART_CHECKS),
     total_type=TOTAL,
-    kept=(*Retail.SHARED_STEPS, *Retail.MARGIN_STEPS, "weekly_tally"),
+    kept=(*Retail.SHARED_STEPS, *Retail.MARGIN_STEPS, "bank_lines", "weekly_tally"),
     extras=("explained_exceptions",),
 )
 
